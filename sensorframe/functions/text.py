@@ -1,0 +1,81 @@
+"""SQL expressions that read class names, recording paths and settings typed as text."""
+
+import re
+from collections.abc import Iterable, Sequence
+
+from sensorframe.functions.signals import finite
+
+# A subject or record number: no leading zero, and short enough for 64 bits.
+_NUMBER = "([1-9][0-9]{0,17})"
+
+
+def quote(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote_all(texts: Iterable[str]) -> str:
+    """The literals of ``texts``, comma separated, for ``IN (...)`` or ``array(...)``."""
+    return ", ".join(map(quote, texts))
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole of ``text`` matches the regular expression."""
+    return f"regexp_like({text}, {_whole(pattern)})"
+
+
+def label_of(activity: str, classes: Sequence[str]) -> str:
+    """The position of ``activity`` in ``classes``, or null. Names compare exactly."""
+    if not classes or len(set(classes)) < len(classes):
+        raise ValueError(f"classes must be one or more distinct names, not {list(classes)}")
+    cases = " ".join(f"WHEN {quote(name)} THEN {label}" for label, name in enumerate(classes))
+    return f"CASE {activity} {cases} END"
+
+
+def activity_of(label: str, classes: Sequence[str]) -> str:
+    """The class name at position ``label``, or null."""
+    return f"string(get(array({quote_all(classes)}), {label}))"
+
+
+def subject_of_folder(folder: str) -> str:
+    """The subject that a folder belongs to, or null. Folder ``S1`` holds subject 0."""
+    return f"try_cast(regexp_extract({folder}, {_whole('S' + _NUMBER)}, 1) AS bigint) - 1"
+
+
+def recording_path_fields(path: str, classes: Sequence[str]) -> dict[str, str]:
+    """The fields of a path ``S<n>/<activity><r>_<sensor>.mat`` by name; all are null for any other path."""
+    activities = "|".join(map(re.escape, classes))
+    pattern = _whole(rf"S{_NUMBER}/({activities}){_NUMBER}_(acc|ppg)\.mat")
+    number, activity, record, sensor = (f"regexp_extract({path}, {pattern}, {n})" for n in (1, 2, 3, 4))
+    return {
+        "subject_id": f"try_cast({number} AS bigint) - 1",
+        "activity": f"nullif({activity}, '')",
+        "label": label_of(activity, classes),
+        "record_id": f"try_cast({record} AS bigint)",
+        "sensor": f"nullif({sensor}, '')",
+    }
+
+
+def parse_id(text: str) -> str:
+    """Up to 18 digits as a ``bigint``. Spaces around them are allowed; anything else gives null."""
+    return _parse(text, "[0-9]{1,18}", "bigint")
+
+
+def parse_int(text: str) -> str:
+    """An optional minus and up to 9 digits as an ``int``, or null."""
+    return _parse(text, "-?[0-9]{1,9}", "int")
+
+
+def parse_number(text: str) -> str:
+    """A finite number in decimal-point or exponent notation as a ``double``, or null."""
+    return finite(_parse(text, r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", "double"))
+
+
+def _parse(text: str, pattern: str, kind: str) -> str:
+    # A bare cast is too kind: it also takes tabs, "NaN" and "1d".
+    return f"IF({matches(f'trim({text})', pattern)}, try_cast({text} AS {kind}), NULL)"
+
+
+def _whole(pattern: str) -> str:
+    # Unlike $, \z does not let a final line break pass.
+    return quote(rf"\A(?:{pattern})\z")

@@ -1,0 +1,101 @@
+"""The usable examples of a dataset, spread evenly and cached for the many passes of training."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorframe.functions import arrow_lists
+from sensorframe.functions.text import quote
+from sensorframe.model.network import Moments
+from sensorframe.model.scoring import slices, to_signals
+from sensorframe.operators.examples import example_key, is_usable, spread
+from sensorframe.operators.frames import extend, project, summarize
+from sensorframe.operators.skew import task_count
+from sensorframe.schemas import CHANNELS, CLASSES
+from sensorframe.settings import Windowing
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Usable examples. ``rows`` also hold a ``draw``, which seeds their randomness, and their ``moments``."""
+
+    rows: DataFrame
+    window_size: int
+    n_classes: int
+    n_partitions: int
+
+    def where(self, condition: str) -> Examples:
+        """The examples that meet a SQL condition."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def split(self, split_name: str) -> Examples:
+        """The examples with this ``split_name``."""
+        return self.where(f"split_name = {quote(split_name)}")
+
+    def count_by(self, column: str) -> Counter:
+        """The number of examples for each value of a column with few values, such as the split."""
+        return Counter(dict(self.rows.groupBy(column).count().collect()))
+
+    def moments(self) -> Moments | None:
+        """The channels' moments over all examples and steps, or None if there are no examples."""
+        return self.moments_by(["0"]).get(0)
+
+    def moments_by(self, groups: Sequence[str]) -> dict[int, Moments]:
+        """The moments of a few groups in one pass. Each SQL expression names a group that the example is in.
+
+        A group's covariance is the mean covariance within its examples plus the covariance of their means.
+        """
+        n = len(CHANNELS)
+        members = project(self.rows, "moments", member_of=f"explode(array({', '.join(groups)}))")
+        cells = summarize(
+            extend(members, cell=f"explode(sequence(0, {n * n - 1}))"),
+            ["member_of", "cell"],
+            mean=f"avg(moments[cell % {n}])",
+            covariance=f"avg(moments[{n} + cell]) + covar_pop(moments[cell % {n}], moments[int(cell / {n})])",
+        ).collect()
+        found = {cell.member_of: Moments(np.zeros(n), np.zeros((n, n))) for cell in cells}
+        for member_of, cell, mean, covariance in cells:
+            found[member_of].mean[cell % n] = mean
+            found[member_of].covariance.flat[cell] = covariance
+        return found
+
+
+def usable_examples(
+    examples: DataFrame, window_size: int = Windowing.size, n_classes: int = len(CLASSES)
+) -> Examples:
+    """The examples that a network can learn from, spread by their keys so that no subject weighs on one task."""
+    usable = spread(examples.where(is_usable(window_size, n_classes)))
+    moments = F.arrow_udf(_example_moments, "array<double>")(*CHANNELS)
+    rows = usable.withColumns({"draw": F.xxhash64(*example_key(examples)), "moments": moments})
+    return Examples(rows, window_size, n_classes, task_count(examples))
+
+
+@contextmanager
+def cached(examples: Examples) -> Iterator[Examples]:
+    """Keep the examples on the executors for a ``with`` block. A lost executor's part is computed again."""
+    examples.rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        yield examples
+    finally:
+        examples.rows.unpersist()
+
+
+def _example_moments(*channels: pa.Array) -> pa.Array:
+    """Per example, the channels' means followed by their covariance matrix."""
+    rows = []
+    for part in slices(len(channels[0])):
+        signals = to_signals([channel[part] for channel in channels]).T
+        means = signals.mean(axis=2)
+        centred = signals - means[..., None]
+        covariances = centred @ centred.transpose(0, 2, 1) / signals.shape[2]
+        rows.extend(np.hstack([means, covariances.reshape(len(means), -1)]))
+    return arrow_lists.from_rows(rows)

@@ -1,0 +1,174 @@
+"""Which positions the two sensor feeds hold, and what follows from that alone.
+
+Nothing here reads a channel value: sizes, holes and window counts all come from the key columns.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorframe.functions.text import label_of, quote_all
+from sensorframe.operators import ranges
+from sensorframe.operators.frames import extend, project, summarize
+from sensorframe.operators.skew import explode_range, lookup_join, with_group_totals
+from sensorframe.schemas import CLASSES, RAW_RECORDING_KEY, RECORDING_KEY, WINDOW_KEY
+from sensorframe.settings import Windowing
+
+_ALIGNMENT_STATUS = """
+    CASE WHEN n_ppg = 0 THEN 'acc_only'
+         WHEN n_acc = 0 THEN 'ppg_only'
+         WHEN n_acc <> n_ppg THEN 'unequal_length'
+         WHEN n_shared < n_acc THEN 'other_positions'
+         ELSE 'matched' END"""
+
+
+def labelled(rows: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Keep the rows whose ``activity`` is exactly one of ``classes``, and add its ``label``."""
+    return extend(rows.where(f"activity IN ({quote_all(classes)})"), label=label_of("activity", classes))
+
+
+def position_words(acc: DataFrame, ppg: DataFrame, keys: Sequence[str] = RAW_RECORDING_KEY) -> DataFrame:
+    """Per recording and ``word`` of 64 positions, those that each feed holds: ``acc_bits``, ``ppg_bits``."""
+    acc_bits = project(acc, *keys, word=ranges.WORD, acc_bit=ranges.BIT, ppg_bit="0L")
+    ppg_bits = project(ppg, *keys, word=ranges.WORD, acc_bit="0L", ppg_bit=ranges.BIT)
+    both = acc_bits.unionByName(ppg_bits)
+    return summarize(both, [*keys, "word"], acc_bits="bit_or(acc_bit)", ppg_bits="bit_or(ppg_bit)")
+
+
+def align_recordings(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """One row per recording in either feed: its positions in each and in both, and its ``status``.
+
+    It is ``kept`` if its activity is a class and both feeds hold the same positions.
+    """
+    counts = {"n_acc": "acc_bits", "n_ppg": "ppg_bits", "n_shared": "acc_bits & ppg_bits"}
+    sums = {name: f"sum(bit_count({bits}))" for name, bits in counts.items()}
+    return _judge(summarize(position_words(acc, ppg), RAW_RECORDING_KEY, **sums), classes)
+
+
+def find_stretches(acc: DataFrame, ppg: DataFrame) -> DataFrame:
+    """Each recording's maximal runs of positions in either feed, with the ``n_acc`` and ``n_ppg`` in them."""
+    runs = ranges.word_ranges(position_words(acc, ppg), "(acc_bits | ppg_bits)")
+    runs = extend(runs, n_acc=ranges.ones_in_range("acc_bits"), n_ppg=ranges.ones_in_range("ppg_bits"))
+    return ranges.merge_ranges(runs, RAW_RECORDING_KEY, summed=("n_acc", "n_ppg"))
+
+
+def measure_recordings(
+    stretches: DataFrame, windowing: Windowing = Windowing(), classes: Sequence[str] = CLASSES
+) -> DataFrame:
+    """The rows of ``align_recordings``, plus ``n_windows`` and the ``n_unused`` positions that lie in none.
+
+    A recording that is not kept has no windows.
+    """
+    size, stride = windowing.size, windowing.stride
+    recordings = summarize(
+        extend(stretches, n_windows=_windows_in_stretch(size, stride)),
+        RAW_RECORDING_KEY,
+        n_acc="sum(n_acc)",
+        n_ppg="sum(n_ppg)",
+        n_shared=f"sum(n_acc + n_ppg - {ranges.LENGTH})",
+        n_windows="sum(n_windows)",
+        n_used=f"sum(IF(n_windows = 0, 0, {size} + (n_windows - 1) * {min(size, stride)}))",
+    )
+    yields = {"n_windows": "IF(kept, n_windows, 0)", "n_unused": "n_shared - IF(kept, n_used, 0)"}
+    return extend(_judge(recordings, classes), **yields).drop("n_used")
+
+
+def window_keys(
+    stretches: DataFrame, windowing: Windowing = Windowing(), classes: Sequence[str] = CLASSES
+) -> DataFrame:
+    """The key of every window of the kept recordings, without cutting any."""
+    first = _first_window(windowing.stride)
+    count = _windows_in_stretch(windowing.size, windowing.stride)
+    windows = explode_range(_kept_stretches(stretches, classes), RECORDING_KEY, "window_idx", first, count)
+    return project(windows, *WINDOW_KEY)
+
+
+def window_yield(stretches: DataFrame, settings: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """For each distinct ``window_size`` and ``overlap`` and each class, the windows that it would give.
+
+    The counts are null for a setting that is not valid.
+    """
+    setting = ["window_size", "overlap"]
+    settings = extend(settings, is_valid="window_size > 0 AND overlap < window_size")
+    # A setting meets only stretches that may hold its window: those of at least as many binary digits.
+    reach = project(settings.where("is_valid"), *setting, digits="explode(sequence(length(bin(window_size)), 63))")
+    kept = extend(_kept_stretches(stretches, classes), digits=f"length(bin({ranges.LENGTH}))")
+    tried = lookup_join(kept, reach, ["digits"], "inner", spread_by=[*RECORDING_KEY, "first_idx"])
+    count = _windows_in_stretch("window_size", "(bigint(window_size) - overlap)")
+    recordings = summarize(tried, [*setting, *RECORDING_KEY], n=f"sum({count})")
+    totals = summarize(recordings, [*setting, "label"], n_windows="sum(n)", n_recordings="count_if(n > 0)")
+    grid = extend(settings, label=f"explode(sequence(0, {len(classes) - 1}))")
+    counts = {name: f"IF(is_valid, coalesce({name}, 0), NULL)" for name in ("n_windows", "n_recordings")}
+    return project(grid.join(totals, [*setting, "label"], "left"), *setting, "label", "is_valid", **counts)
+
+
+def count_samples(recordings: DataFrame) -> DataFrame:
+    """The number and size of the kept recordings per subject and label, per subject, per label and in all."""
+    sizes = project(recordings.where("kept"), *RECORDING_KEY, n="n_shared")
+    # A cube over no rows has no total, so a row without a key is added, and dropped from the other grains.
+    blank = project(recordings.sparkSession.range(1, numPartitions=1), n="0L")
+    cube = sizes.unionByName(blank, allowMissingColumns=True).cube("subject_id", "label")
+    totals = cube.agg(
+        F.expr("array('subject_label', 'subject', 'label', 'total')[int(grouping_id())] AS grain"),
+        F.expr("count(record_id) AS n_recordings"),
+        F.expr("sum(n) AS n_samples"),
+        F.expr("max(n) AS longest"),
+    ).where("n_recordings > 0 OR grain = 'total'")
+    return project(totals, "grain", "subject_id", "label", "n_recordings", "n_samples", "longest")
+
+
+def audit_alignment(acc: DataFrame, ppg: DataFrame) -> DataFrame:
+    """Per recording, how the feeds' positions agree and how far their clocks differ at a shared one."""
+    sample = [*RAW_RECORDING_KEY, "sample_idx"]
+    acc_clocks = project(acc, *sample, "sampled_at", from_acc="true")
+    ppg_clocks = project(ppg, *sample, "sampled_at", from_acc="false")
+    # Repeated rows are copies, so a position has at most one clock reading from each feed.
+    positions = summarize(
+        acc_clocks.unionByName(ppg_clocks),
+        sample,
+        in_acc="any(from_acc)",
+        in_ppg="any(NOT from_acc)",
+        gap="abs(max(IF(from_acc, sampled_at, NULL)) - max(IF(from_acc, NULL, sampled_at)))",
+    )
+    recordings = summarize(
+        positions,
+        RAW_RECORDING_KEY,
+        n_acc="count_if(in_acc)",
+        n_ppg="count_if(in_ppg)",
+        n_shared="count_if(in_acc AND in_ppg)",
+        gap_seconds="CAST(CAST(max(gap) AS INTERVAL SECOND) AS decimal(19, 6))",
+    )
+    counts = (*RAW_RECORDING_KEY, "n_acc", "n_ppg", "n_shared")
+    return project(recordings, *counts, status=_ALIGNMENT_STATUS, max_clock_gap_us="bigint(gap_seconds * 1000000)")
+
+
+def lost_ranges(acc: DataFrame, ppg: DataFrame) -> DataFrame:
+    """Per recording and ``sensor``, the ranges it lacks up to the last position that either feed holds."""
+    by_sensor = "stack(2, 'acc', acc_bits, 'ppg', ppg_bits) AS (sensor, bits)"
+    held = ranges.word_ranges(project(position_words(acc, ppg), *RAW_RECORDING_KEY, "word", by_sensor), "bits")
+    ends = summarize(held, RAW_RECORDING_KEY, last_idx="max(last_idx)")
+    ends = extend(ends, sensor="explode(array('acc', 'ppg'))")
+    return extend(ranges.gaps_between(held, ends, [*RAW_RECORDING_KEY, "sensor"]), n_lost=ranges.LENGTH)
+
+
+def _judge(recordings: DataFrame, classes: Sequence[str]) -> DataFrame:
+    recordings = extend(recordings, label=label_of("activity", classes), status=_ALIGNMENT_STATUS)
+    return extend(recordings, kept="label IS NOT NULL AND status = 'matched'")
+
+
+def _kept_stretches(stretches: DataFrame, classes: Sequence[str]) -> DataFrame:
+    stretches = extend(labelled(stretches, classes), shared=f"least(n_acc, n_ppg) = {ranges.LENGTH}")
+    judged = with_group_totals(stretches, RECORDING_KEY, spread_by=["first_idx"], kept="every(shared)")
+    return project(judged.where("shared AND kept"), *RECORDING_KEY, "first_idx", "last_idx")
+
+
+def _first_window(stride: int | str) -> str:
+    return f"((first_idx + {stride} - 1) div {stride})"
+
+
+def _windows_in_stretch(size: int | str, stride: int | str) -> str:
+    last_window = f"(last_idx + 1 - {size}) div {stride}"
+    return f"IF({ranges.LENGTH} < {size}, 0, {last_window} - {_first_window(stride)} + 1)"

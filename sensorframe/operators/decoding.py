@@ -1,0 +1,171 @@
+"""From recording files to verdicts, samples and windows.
+
+Tasks decode one file at a time and hand it on in blocks. Pairing is a join of those blocks, so the work on a
+long recording is spread out as soon as its file is decoded. A bad file gives no rows and never stops a job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from sensorframe.functions import arrow_lists
+from sensorframe.operators.blocks import BlockLayout, cut_windows, unpack_blocks
+from sensorframe.operators.frames import extend, over, project
+from sensorframe.operators.inventory import identify_files, recording_files
+from sensorframe.schemas import ACC_CHANNELS, CLASSES, PPG_CHANNELS, RAW_RECORDING_KEY, RECORDING_KEY
+from sensorframe.settings import Windowing
+from sensorframe.sources.input_store import content_column, file_contents
+from sensorframe.sources.matfile import CorruptFile, read_matrix
+
+ROWS_PER_BATCH = 64
+
+
+@dataclass(frozen=True)
+class SensorFormat:
+    """The matrix that a sensor's file holds: one row per sample."""
+
+    variable: str
+    columns: tuple[str, ...]
+    allows_more_columns: bool
+
+    def load(self, content: bytes) -> tuple[np.ndarray | None, str | None]:
+        """The file's matrix, if it has one, and its fault, if it has one."""
+        if not content:
+            return None, "empty"
+        try:
+            matrix = read_matrix(content, self.variable)
+        except CorruptFile:
+            return None, "corrupt"
+        if matrix is None:
+            return None, "no_matrix"
+        spare = matrix.shape[1] - len(self.columns)
+        fits = spare >= 0 if self.allows_more_columns else spare == 0
+        return matrix, None if fits else "wrong_columns"
+
+
+FORMATS = {
+    "acc": SensorFormat("ACC", ("time_ms", *ACC_CHANNELS), allows_more_columns=False),
+    "ppg": SensorFormat("PPG", ("time_ms", *PPG_CHANNELS), allows_more_columns=True),
+}
+
+
+def inspect_files(identified: DataFrame) -> DataFrame:
+    """Replace the content of recording files by their own ``fault``, ``n_rows`` and ``n_columns``."""
+    findings = pa.schema([("fault", pa.string()), ("n_rows", pa.int64()), ("n_columns", pa.int32())])
+
+    def inspect_one(row: pa.RecordBatch, content: bytes) -> tuple[pa.RecordBatch, dict]:
+        matrix, fault = FORMATS[row["sensor"][0].as_py()].load(content)
+        return row, dict(zip(findings.names, (fault, *(() if matrix is None else matrix.shape))))
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in batched((inspect_one(*file) for file in file_contents(batches)), ROWS_PER_BATCH):
+            rows, found = zip(*group)
+            yield _side_by_side(pa.concat_batches(rows), pa.RecordBatch.from_pylist(found, findings))
+
+    kept = identified.drop(content_column(identified)).schema.toDDL()
+    return identified.mapInArrow(inspect, f"{kept}, fault string, n_rows bigint, n_columns int")
+
+
+def judge_recording_files(identified: DataFrame) -> DataFrame:
+    """``inspect_files``, plus a ``status`` that also weighs the other sensor's file."""
+    pair = over(RECORDING_KEY)
+    status = f"""
+        CASE WHEN fault IS NOT NULL THEN fault
+             WHEN count(*) {pair} = 1 THEN 'unpaired'
+             WHEN count(fault) {pair} > 0 THEN 'bad_partner'
+             WHEN min(n_rows) {pair} < max(n_rows) {pair} THEN 'unequal_length'
+             ELSE 'ok' END"""
+    return extend(inspect_files(identified), status=status)
+
+
+def validate_files(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Every file's ``status`` and matrix shape. Stray files are not opened."""
+    strays = project(identify_files(files, classes).where("sensor IS NULL"), "file_path", status="'stray'")
+    judged = judge_recording_files(recording_files(files, classes))
+    verdicts = project(judged, "file_path", "status", "n_rows", "n_columns")
+    return verdicts.unionByName(strays, allowMissingColumns=True)
+
+
+def rejected_files(judged: DataFrame) -> DataFrame:
+    """The rows of ``judge_recording_files`` that cannot be fused, each with its ``reason``."""
+    kept = ("file_path", *RAW_RECORDING_KEY, "sensor", "n_rows", "n_columns")
+    return project(judged.where("status <> 'ok'"), *kept, reason="status")
+
+
+def count_windows(judged: DataFrame, windowing: Windowing) -> DataFrame:
+    """``n_windows`` of each sound recording in ``judge_recording_files``, from its length alone."""
+    long_enough = judged.where(f"status = 'ok' AND sensor = 'acc' AND n_rows >= {windowing.size}")
+    return project(long_enough, *RECORDING_KEY, n_windows=f"(n_rows - {windowing.size}) div {windowing.stride} + 1")
+
+
+def decode_samples(files: DataFrame, sensor: str, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """One row per sample of one sensor's readable files, paired or not, with its ``time_ms``."""
+    layout = BlockLayout()
+    identified = recording_files(files, classes)
+    blocks = _decode_blocks(identified, sensor, RAW_RECORDING_KEY, FORMATS[sensor].columns, layout)
+    return unpack_blocks(_with_positions(blocks), RAW_RECORDING_KEY, layout)
+
+
+def fuse_file_samples(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """One labelled row per sample of the recordings whose two files are sound and equally long."""
+    layout = BlockLayout()
+    return unpack_blocks(_fuse_blocks(files, layout, classes), RECORDING_KEY, layout)
+
+
+def fuse_file_windows(
+    files: DataFrame, windowing: Windowing = Windowing(), classes: Sequence[str] = CLASSES
+) -> DataFrame:
+    """One row per whole window of the recordings of ``fuse_file_samples``, unrepaired."""
+    blocks = _fuse_blocks(files, BlockLayout.for_windows(windowing), classes)
+    return cut_windows(blocks, RECORDING_KEY, windowing)
+
+
+def _fuse_blocks(files: DataFrame, layout: BlockLayout, classes: Sequence[str]) -> DataFrame:
+    identified = recording_files(files, classes)
+    acc = _decode_blocks(identified, "acc", RECORDING_KEY, ACC_CHANNELS, layout)
+    ppg = _decode_blocks(identified, "ppg", RECORDING_KEY, PPG_CHANNELS, layout)
+    # With the file's length in the key, an unequal pair matches in no block and is dropped whole. The hint
+    # rules out a broadcast, which Spark would size by the compressed files.
+    return _with_positions(acc.join(ppg.hint("merge"), [*RECORDING_KEY, "block", "n_rows"]))
+
+
+def _with_positions(blocks: DataFrame) -> DataFrame:
+    return extend(blocks, positions=f"sequence(0, size({blocks.columns[-1]}) - 1)").drop("n_rows")
+
+
+def _decode_blocks(
+    identified: DataFrame, sensor: str, keys: Sequence[str], columns: Sequence[str], layout: BlockLayout
+) -> DataFrame:
+    """The ``columns`` of one sensor's readable files in blocks, each with its file's ``n_rows``."""
+    sensor_format = FORMATS[sensor]
+    places = [sensor_format.columns.index(name) for name in columns]
+    length, reach = layout.length, layout.length + layout.after
+
+    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for row, content in file_contents(batches):
+            matrix, fault = sensor_format.load(content)
+            for start in range(0, 0 if fault else len(matrix), length):
+                values = matrix[start : start + reach, places].T.astype(float)
+                values[np.isinf(values)] = np.nan
+                yield row, start // length, len(matrix), *values
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in batched(blocks_of(batches), ROWS_PER_BATCH):
+            rows, numbers, sizes, *channels = zip(*group)
+            arrays = [pa.array(numbers), pa.array(sizes), *map(arrow_lists.from_rows, channels)]
+            decoded = pa.record_batch(arrays, names=["block", "n_rows", *columns])
+            yield _side_by_side(pa.concat_batches(rows).select(keys), decoded)
+
+    files = project(identified.where(f"sensor = '{sensor}'"), *keys, "file_path", content_column(identified))
+    arrays = ", ".join(f"{name} array<double>" for name in columns)
+    return files.mapInArrow(decode, f"{files.schema[: len(keys)].toDDL()}, block bigint, n_rows bigint, {arrays}")
+
+
+def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch(left.columns + right.columns, names=left.schema.names + right.schema.names)

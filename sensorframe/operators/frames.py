@@ -1,0 +1,47 @@
+"""Shorthand for projections and aggregates whose columns are SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def project(rows: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
+    """Select the ``kept`` columns, followed by each ``name=expression``."""
+    return rows.selectExpr(*kept, *(f"{value} AS {name}" for name, value in computed.items()))
+
+
+def extend(rows: DataFrame, /, **computed: str) -> DataFrame:
+    """Add each ``name=expression`` as a column, or replace the column of that name in its place."""
+    return rows.withColumns({name: F.expr(value) for name, value in computed.items()})
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """One row per value of ``keys``, with each ``name=aggregate expression``."""
+    measures = (F.expr(f"{value} AS {name}") for name, value in aggregates.items())
+    return rows.groupBy(*map(F.expr, keys)).agg(*measures)
+
+
+def over(partition_by: Sequence[str], order_by: Sequence[str] = (), *, earlier_rows: bool = False) -> str:
+    """An ``OVER`` clause. With ``earlier_rows`` the frame ends just before the current row."""
+    partition = f"PARTITION BY {', '.join(partition_by)}" if partition_by else ""
+    order = f"ORDER BY {', '.join(order_by)}" if order_by else ""
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING" if earlier_rows else ""
+    return f"OVER ({partition} {order} {frame})"
+
+
+def per_class(rows: DataFrame, keys: Sequence[str], n_classes: int, /, **aggregates: str) -> DataFrame:
+    """Summarize by ``keys`` and ``label``, with a row for every class, also those that a key lacks.
+
+    Each aggregate must be a single call of an aggregate function. Rows without a label only make their key
+    appear.
+    """
+
+    def cell(label: int) -> str:
+        fields = (f"{value} FILTER (WHERE label = {label}) AS {name}" for name, value in aggregates.items())
+        return f"struct({label} AS label, {', '.join(fields)})"
+
+    cells = summarize(rows, keys, cells=f"array({', '.join(map(cell, range(n_classes)))})")
+    return project(cells, *keys, "inline(cells)")
