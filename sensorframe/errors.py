@@ -1,16 +1,24 @@
-"""Strict mode: jobs set bad data aside by default, and fail on it only when asked to."""
+"""The library's errors. Jobs set bad data aside by default, and fail on it only in strict mode."""
 
 from pyspark.sql import DataFrame
 
 EXAMPLES_SHOWN = 5
 
 
+class SchemaError(ValueError):
+    """A table lacks a declared column or holds it with another type."""
+
+
 class DataError(ValueError):
     """The data breaks a rule that the caller asked to have enforced."""
 
 
+class UnknownVersion(LookupError):
+    """The dataset or model version that was asked for does not exist."""
+
+
 def fail_on(faults: DataFrame, problem: str) -> None:
-    """Raise a ``DataError`` that quotes a few of ``faults``, unless there are none."""
+    """Raise a ``DataError`` that quotes a few rows of ``faults``, unless it has none."""
     examples = [row.asDict() for row in faults.take(EXAMPLES_SHOWN)]
     if examples:
         raise DataError(f"{problem}, for example: {examples}")

@@ -1,5 +1 @@
-"""Row-level building blocks.
-
-Most take column names or SQL expressions and return a SQL expression, so they nest freely and work in
-``selectExpr``, ``where``, ``expr`` and ``spark.sql`` alike.
-"""
+"""Row-level building blocks. Like those of ``pyspark.sql.functions``, most take and return columns."""

@@ -25,6 +25,6 @@ def to_rows(lists: pa.ListArray) -> list[np.ndarray]:
     return [values[start:end] for start, end in zip(borders, borders[1:])]
 
 
-def from_rows(rows: Sequence[np.ndarray]) -> pa.ListArray:
+def from_rows(rows: Sequence[np.ndarray | None]) -> pa.ListArray:
     """An ``array<double>`` column with the given rows."""
-    return unflatten(np.concatenate([np.empty(0), *rows]), np.cumsum([0, *map(len, rows)]))
+    return pa.array(rows, pa.list_(pa.float64()), from_pandas=True)

@@ -1,39 +1,45 @@
-"""SQL expressions over a classifier's raw scores, an ``array<double>`` with one logit per class."""
+"""Functions of a classifier's raw scores: an ``array<double>`` with one logit per class.
+
+Null logits give null. Pass logits that may be malformed, such as logged ones, through ``sound`` first.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from sensorframe.functions.signals import all_finite
 
 
-def is_class(label: str, n_classes: int | str) -> str:
-    """Whether ``label`` names one of the classes; false for null."""
-    return f"coalesce({label} >= 0 AND {label} < {n_classes}, false)"
+def sound(logits: Column, n_classes: int) -> Column:
+    """The logits if there is exactly one finite value per class, else null."""
+    return F.when((F.size(logits) == n_classes) & all_finite(logits), logits)
 
 
-def argmax(logits: str, n_classes: int) -> str:
-    """The position of the first greatest logit; null unless there is one finite logit per class."""
-    return _if_sound(logits, n_classes, f"int(array_position({logits}, array_max({logits})) - 1)")
+def argmax(logits: Column) -> Column:
+    """The position, from 0, of the first greatest element."""
+    return (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
 
 
-def probability(logits: str, label: int, n_classes: int) -> str:
+def probability(logits: Column, label: int, n_classes: int) -> Column:
     """The softmax probability of class ``label``."""
-    share = f"exp(get({logits}, {label}) - array_max({logits})) / {_shifted_exp_sum(logits, n_classes)}"
-    return _if_sound(logits, n_classes, share)
+    return F.exp(F.get(logits, label) - F.array_max(logits)) / _shifted_exp_sum(logits, n_classes)
 
 
-def confidence(logits: str, n_classes: int) -> str:
+def confidence(logits: Column, n_classes: int) -> Column:
     """The softmax probability of the predicted class."""
-    return _if_sound(logits, n_classes, f"1 / {_shifted_exp_sum(logits, n_classes)}")
+    return 1 / _shifted_exp_sum(logits, n_classes)
 
 
-def cross_entropy(logits: str, label: str, n_classes: int) -> str:
+def cross_entropy(logits: Column, label: Column, n_classes: int) -> Column:
     """Minus the natural logarithm of the probability of ``label``; null if that is no class."""
-    loss = f"array_max({logits}) - get({logits}, {label}) + ln({_shifted_exp_sum(logits, n_classes)})"
-    return _if_sound(logits, n_classes, loss)
+    return F.array_max(logits) - F.get(logits, label) + F.log(_shifted_exp_sum(logits, n_classes))
 
 
-def _shifted_exp_sum(logits: str, n_classes: int) -> str:
-    # Subtracting the greatest logit keeps exp finite for the huge scores of a diverged run.
-    return "(" + " + ".join(f"exp(get({logits}, {i}) - array_max({logits}))" for i in range(n_classes)) + ")"
+def logit_columns(n_classes: int) -> list[Column]:
+    """The column ``logits`` spread over ``logit_0``, ``logit_1`` and so on."""
+    return [F.get("logits", label).alias(f"logit_{label}") for label in range(n_classes)]
 
 
-def _if_sound(logits: str, n_classes: int, value: str) -> str:
-    return f"IF(size({logits}) = {n_classes} AND {all_finite(logits)}, {value}, NULL)"
+def _shifted_exp_sum(logits: Column, n_classes: int) -> Column:
+    # Subtracting the greatest logit keeps exp finite for the huge scores of a diverged run.
+    greatest = F.array_max(logits)
+    return sum(F.exp(F.get(logits, label) - greatest) for label in range(n_classes))

@@ -75,7 +75,7 @@ def repair_windows(windows: pa.ListArray, rule: Rule, wrap: bool) -> pa.StructAr
     return pa.StructArray.from_arrays(columns, ["repaired", "n_repairs"])
 
 
-def window_repair(rule: Rule, *, wrap: bool) -> Callable[[Column | str], Column]:
+def window_repair(rule: Rule, *, wrap: bool) -> Callable[[Column], Column]:
     """``repair_windows`` as a column function."""
 
     @F.arrow_udf("repaired array<double>, n_repairs int")

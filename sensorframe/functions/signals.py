@@ -1,62 +1,90 @@
-"""SQL expressions over one channel of one window, an ``array<double>`` in which null means missing."""
+"""Functions of one channel of one window: an ``array<double>`` in which null means missing."""
 
+import math
+from collections.abc import Callable
 
-def finite(value: str) -> str:
-    """``value``, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def all_finite(values: str) -> str:
+def finite(value: Column) -> Column:
+    """``value``, or null if it is NaN or infinite."""
+    # Spark orders NaN above infinity, so one comparison rules out all three.
+    return F.when(F.abs(value) < math.inf, value)
+
+
+def all_finite(values: Column) -> Column:
     """Whether the array exists and has no null, NaN or infinite element."""
     # array_contains gives null when it meets a null element, and unlike forall it is compiled.
-    searches = (f"array_contains({values}, double('{odd}'))" for odd in ("nan", "inf", "-inf"))
-    return f"(({' OR '.join(searches)}) IS FALSE)"
+    has_nan, has_high, has_low = (F.array_contains(values, odd) for odd in (math.nan, math.inf, -math.inf))
+    return (has_nan | has_high | has_low).eqNullSafe(False)
 
 
-def finite_elements(values: str) -> str:
+def finite_elements(values: Column) -> Column:
     """The array with null in place of its NaN and infinite elements."""
-    return f"IF({all_finite(values)}, {values}, transform({values}, x -> {finite('x')}))"
+    return F.when(all_finite(values), values).otherwise(F.transform(values, finite))
 
 
-def count_missing(values: str) -> str:
+def count_missing(values: Column) -> Column:
     """The number of null elements."""
-    return f"(size({values}) - size({_present(values)}))"
+    return F.size(values) - F.size(_present(values))
 
 
-def fill_gaps(values: str) -> str:
+def fill_gaps(values: Column) -> Column:
     """Give each missing value the mean of its two neighbours, if both are there.
 
-    The first value's left neighbour is the last value. The last value has no right one and stays.
+    The first value's left neighbour is the last value. The last value has no right neighbour and stays.
     """
-    mean = f"({values}[pmod(i - 1, size({values}))] + get({values}, i + 1)) / 2"
-    return f"IF({all_finite(values)}, {values}, transform({values}, (x, i) -> coalesce(x, {mean})))"
 
+    def fill(value: Column, index: Column) -> Column:
+        left, right = F.get(values, F.pmod(index - 1, F.size(values))), F.get(values, index + 1)
+        return F.coalesce(value, (left + right) / 2)
+
+    return _if_any_missing(values, F.transform(values, fill))
 
-def centered(values: str) -> str:
+
+def centered(values: Column) -> Column:
     """The values minus their mean. One missing value leaves no mean, and so voids them all."""
-    return _let("mean", _mean(values, "x"), f"transform({values}, x -> x - mean)")
+    return _bind(_mean(values), lambda mean: F.transform(values, lambda value: value - mean))
 
 
-def standardized(values: str) -> str:
+def standardized(values: Column) -> Column:
     """A struct of the z-``scores``, and the ``mean`` and population ``sd`` of the values present.
 
-    Missing values stay in place. Equal values all become 0, with no rounding noise to blow up.
+    Missing values stay in place. Equal values all become 0.
     """
-    mean = f"IF(array_min(present) = array_max(present), array_min(present), {_mean('present', 'x')})"
-    sd = f"sqrt({_mean('present', '(x - mean) * (x - mean)')})"
-    scores = _let("unit", "IF(sd = 0, 1D, sd)", f"transform({values}, x -> (x - mean) / unit)")
-    result = f"named_struct('scores', {scores}, 'mean', mean, 'sd', sd)"
-    return _let("present", _present(values), _let("mean", mean, _let("sd", sd, result)))
+
+    def moments(present: Column) -> Column:
+        def with_sd(mean: Column) -> Column:
+            variance = _mean(present, lambda value: (value - mean) * (value - mean))
+            return F.struct(mean.alias("mean"), F.sqrt(variance).alias("sd"))
+
+        # Summing equal values can round, and scaling would blow that noise up.
+        least = F.array_min(present)
+        return _bind(F.when(least == F.array_max(present), least).otherwise(_mean(present)), with_sd)
+
+    def scale(found: Column) -> Column:
+        mean, sd = found["mean"], found["sd"]
+        unit = F.when(sd > 0, sd).otherwise(1.0)
+        scores = _bind(unit, lambda divisor: F.transform(values, lambda value: (value - mean) / divisor))
+        return found.withField("scores", scores)
+
+    return _bind(_bind(_present(values), moments), scale)
+
+
+def _present(values: Column) -> Column:
+    return _if_any_missing(values, F.array_compact(values))
 
 
-def _present(values: str) -> str:
-    return f"IF({all_finite(values)}, {values}, array_compact({values}))"
+def _if_any_missing(values: Column, replacement: Column) -> Column:
+    """Most windows are complete, and skip ``replacement``, whose lambda Spark would interpret for each element."""
+    return F.when(F.array_contains(values, math.nan).isNull(), replacement).otherwise(values)
 
 
-def _mean(values: str, term: str) -> str:
-    return f"try_divide(aggregate({values}, 0D, (total, x) -> total + {term}), size({values}))"
+def _mean(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value)), F.size(values))
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once. As a column it would be inlined into lambdas and redone for each element."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once. As a plain column it would be inlined into lambdas and redone for each element."""
+    return F.transform(F.array(value), body)[0]

@@ -2,8 +2,10 @@
 
 A *stack* is a list of matrices. Each LSTM layer has one whose rows are its input kernel, its recurrent kernel
 and its bias, and whose columns are the gates i, f, g and o. The last matrix is the output layer's kernel and
-bias. Sequences are laid out as (step, unit, example). See Hochreiter and Schmidhuber (1997) and Gers et al.
-(2000) for the cell, and Chen et al. (2016) for recomputing activations in place of storing them.
+bias. Sequences are laid out as (step, unit, example), and all arithmetic is done in the stack's precision.
+
+See Hochreiter and Schmidhuber (1997) and Gers et al. (2000) for the cell, Srivastava et al. (2014) for dropout,
+and Chen et al. (2016) for recomputing activations in place of storing them.
 """
 
 from __future__ import annotations
@@ -13,13 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Only the states between segments are kept, so the memory of a task hardly grows with the window.
-SEGMENT_STEPS = 12
-
-# A gradient this small adds nothing to a sum of doubles, and would soon turn into slow subnormal numbers.
-VANISHED = 1e-30
+# Only the states between segments of this many steps are kept, so a task's memory hardly grows with the window.
+SEGMENT_STEPS = 24
 
 Stack = Sequence[np.ndarray]
+# A layer's output and its cell.
 State = tuple[np.ndarray, np.ndarray]
 
 
@@ -34,140 +34,158 @@ class Dropout:
     def draw(cls, stack: Stack, rates: Sequence[float], n_steps: int, seeds: np.ndarray) -> Dropout:
         """Draw from one seed per example, so that the outcome does not depend on how examples are grouped."""
         generators = [np.random.default_rng(seed) for seed in seeds.view(np.uint64)]
-        *inner, last = map(_width, stack[:-1])
-        shapes = [*((n_steps, width) for width in inner), (last,)]
+        *inner_widths, last_width = (matrix.shape[1] // 4 for matrix in stack[:-1])
+        shapes = [*((n_steps, width) for width in inner_widths), (last_width,)]
         kept = [
-            np.stack([generator.random(shape, np.float32) >= rate for generator in generators], axis=-1)
+            np.moveaxis(np.array([generator.random(shape, np.float32) >= rate for generator in generators]), 0, -1)
             for shape, rate in zip(shapes, rates)
         ]
         return cls(rates, kept)
 
     def apply(self, values: np.ndarray, layer: int, steps: slice = slice(None)) -> np.ndarray:
         """Zero the dropped values of a layer's output, or of its gradient, and scale up the others."""
-        return values * self.kept[layer][steps] / (1 - self.rates[layer]) if self.kept else values
+        if not self.kept:
+            return values
+        return values * np.ascontiguousarray(self.kept[layer][steps]) / (1 - self.rates[layer])
 
 
 NO_DROPOUT = Dropout((), ())
 
 
-class _LayerRun:
-    """One LSTM layer run over one segment, with what is needed to go back through it."""
+@dataclass(frozen=True)
+class _Trace:
+    """What a layer computed over one segment. ``joined`` has each step's input, previous output and a one."""
+
+    joined: np.ndarray
+    gates: np.ndarray
+    cells: np.ndarray
+    outputs: np.ndarray
 
-    def __init__(self, matrix: np.ndarray, inputs: np.ndarray, state: State) -> None:
-        (n_steps, n_inputs, n_examples), width = inputs.shape, _width(matrix)
-        self.matrix, self.own = matrix, slice(n_inputs, -1)
-        self.joined = np.ones((n_steps + 1, len(matrix), n_examples))
-        self.gates = np.empty((n_steps, 4 * width, n_examples))
-        self.cells = np.empty((n_steps + 1, width, n_examples))
-        self.joined[:-1, :n_inputs] = inputs
-        self.joined[0, self.own], self.cells[0] = state
-        self.outputs = self.joined[1:, self.own]
 
+class _Layer:
+    """One LSTM layer, set up for a fixed number of examples."""
+
+    def __init__(self, matrix: np.ndarray, n_examples: int) -> None:
+        width = matrix.shape[1] // 4
+        self.matrix = matrix
+        self.n_inputs = len(matrix) - width - 1
+        self.zero_state = tuple(np.zeros((2, width, n_examples), matrix.dtype))
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one call of tanh serves all four gates.
-        scale = np.repeat([0.5, 0.5, 1.0, 0.5], width)[:, None] * np.ones(n_examples)
-        shift, scaled = 1 - scale, matrix.T * scale[:, :1]
-        steps = zip(self.joined, self.gates, *np.split(self.gates, 4, axis=1), self.cells, self.cells[1:], self.outputs)
-        for joined, gates, i, f, g, o, old_cell, cell, output in steps:
-            np.tanh(np.dot(scaled, joined, out=gates), out=gates)
-            gates *= scale
-            gates += shift
+        halves = np.array([0.5, 0.5, 1, 0.5], matrix.dtype).repeat(width)[:, None]
+        self.halved_matrix = np.ascontiguousarray(matrix.T * halves)
+        self.scale = halves.repeat(n_examples, axis=1)
+        self.shift = 1 - self.scale
+
+    def forward(self, inputs: np.ndarray, state: State) -> _Trace:
+        """Run the layer over a segment, starting from ``state``."""
+        n_steps, _, n_examples = inputs.shape
+        joined = np.empty((n_steps + 1, len(self.matrix), n_examples), self.matrix.dtype)
+        gates = np.empty((n_steps, *self.scale.shape), self.matrix.dtype)
+        cells = np.empty((n_steps + 1, *state[1].shape), self.matrix.dtype)
+        outputs = joined[:, self.n_inputs : -1]
+        joined[:-1, : self.n_inputs], joined[:, -1] = inputs, 1
+        outputs[0], cells[0] = state
+
+        by_step = zip(joined, gates, *np.split(gates, 4, axis=1), cells, cells[1:], outputs[1:])
+        for step_joined, step_gates, i, f, g, o, old_cell, cell, output in by_step:
+            np.tanh(np.dot(self.halved_matrix, step_joined, out=step_gates), out=step_gates)
+            step_gates *= self.scale
+            step_gates += self.shift
             np.multiply(f, old_cell, out=cell)
             cell += i * g
             np.multiply(o, np.tanh(cell), out=output)
+        return _Trace(joined[:-1], gates, cells, outputs[1:])
 
-    def final_state(self) -> State:
-        return self.outputs[-1].copy(), self.cells[-1].copy()
-
-    def backward(self, d_outputs: np.ndarray, d_state: State) -> tuple[np.ndarray, np.ndarray, State]:
-        """From the gradients of the outputs and final state, those of the matrix, inputs and first state."""
-        i, f, g, o = np.split(self.gates, 4, axis=1)
-        squashed = np.tanh(self.cells[1:])
+    def backward(self, trace: _Trace, d_outputs: np.ndarray, d_state: State) -> tuple[np.ndarray, np.ndarray, State]:
+        """From the gradients of a segment's outputs and final state, those of the matrix, inputs and first state."""
+        i, f, g, o = np.split(trace.gates, 4, axis=1)
+        squashed = np.tanh(trace.cells[1:])
         cell_slopes = o * (1 - squashed**2)
-        slopes = [g * i * (1 - i), self.cells[:-1] * f * (1 - f), i * (1 - g**2), squashed * o * (1 - o)]
-        by_gate = np.stack(slopes, axis=1)
-        d_gates, d_joined = by_gate.reshape(self.gates.shape), np.empty_like(self.joined[:-1])
-        d_hidden, d_cell = d_state
+        gate_slopes = [g * i * (1 - i), trace.cells[:-1] * f * (1 - f), i * (1 - g**2), squashed * o * (1 - o)]
+        d_by_gate = np.stack(gate_slopes, axis=1)
+        d_gates, d_joined = d_by_gate.reshape(trace.gates.shape), np.empty_like(trace.joined)
+
+        d_output, d_cell = d_state
         for step in reversed(range(len(d_gates))):
-            d_hidden = d_hidden + d_outputs[step]
-            d_cell = d_cell + d_hidden * cell_slopes[step]
-            by_gate[step, :3] *= d_cell
-            by_gate[step, 3] *= d_hidden
+            d_output = d_output + d_outputs[step]
+            d_cell = d_cell + d_output * cell_slopes[step]
+            d_by_gate[step, :3] *= d_cell
+            d_by_gate[step, 3] *= d_output
             d_cell *= f[step]
-            d_hidden = np.dot(self.matrix, d_gates[step], out=d_joined[step])[self.own]
-        d_matrix = (self.joined[:-1] @ d_gates.transpose(0, 2, 1)).sum(axis=0)
-        return d_matrix, d_joined[:, : self.own.start], (d_hidden, d_cell)
+            d_output = np.dot(self.matrix, d_gates[step], out=d_joined[step])[self.n_inputs : -1]
+        d_matrix = (trace.joined @ d_gates.transpose(0, 2, 1)).sum(axis=0)
+        return d_matrix, d_joined[:, : self.n_inputs], (d_output, d_cell)
+
+
+class _ForwardPass:
+    """The LSTM layers run over whole windows. ``states[k]`` has each layer's state before segment ``k``."""
+
+    def __init__(self, stack: Stack, signals: np.ndarray, dropout: Dropout) -> None:
+        self.signals, self.dropout = signals, dropout
+        self.layers = [_Layer(matrix, signals.shape[-1]) for matrix in stack[:-1]]
+        self.segments = [slice(start, start + SEGMENT_STEPS) for start in range(0, len(signals), SEGMENT_STEPS)]
+        self.states = [[layer.zero_state for layer in self.layers]]
+        for segment in range(len(self.segments)):
+            self.states.append([(trace.outputs[-1].copy(), trace.cells[-1].copy()) for trace in self.traces(segment)])
+        self.features = dropout.apply(self.states[-1][-1][0], -1).T
+
+    def traces(self, segment: int) -> list[_Trace]:
+        """Run all layers over one segment."""
+        steps, traces = self.segments[segment], []
+        for number, (layer, state) in enumerate(zip(self.layers, self.states[segment])):
+            inputs = self.dropout.apply(traces[-1].outputs, number - 1, steps) if traces else self.signals[steps]
+            traces.append(layer.forward(inputs, state))
+        return traces
+
+    def backward(self, d_features: np.ndarray) -> list[np.ndarray]:
+        """From the gradient of ``features``, that of each layer's matrix."""
+        d_matrices = [np.zeros_like(layer.matrix) for layer in self.layers]
+        d_states = [layer.zero_state for layer in self.layers]
+        d_states[-1] = (self.dropout.apply(d_features.T, -1), d_states[-1][1])
+        # Below this a gradient is lost in the rounding of the sums, and would soon turn into slow subnormal numbers.
+        vanished = np.finfo(d_features.dtype).eps ** 2
+        for segment, steps in reversed(list(enumerate(self.segments))):
+            traces = self.traces(segment)
+            d_outputs = np.zeros_like(traces[-1].outputs)
+            for number, layer in reversed(list(enumerate(self.layers))):
+                d_matrix, d_inputs, d_states[number] = layer.backward(traces[number], d_outputs, d_states[number])
+                d_matrices[number] += d_matrix
+                if number > 0:
+                    d_outputs = self.dropout.apply(d_inputs, number - 1, steps)
+            if all(np.abs(d_state).max() < vanished for d_state in d_states):
+                break
+        return d_matrices
 
 
 def features(stack: Stack, signals: np.ndarray) -> np.ndarray:
     """The last LSTM layer's last output, one row per example."""
-    hidden, _ = _states_between_segments(stack, signals, NO_DROPOUT)[-1][-1]
-    return hidden.T
+    return _ForwardPass(stack, signals, NO_DROPOUT).features
 
 
 def logits(stack: Stack, signals: np.ndarray) -> np.ndarray:
     """The raw class scores, one row per example."""
-    return _output_layer(stack, features(stack, signals))
-
-
-def log_softmax(scores: np.ndarray) -> np.ndarray:
-    """From ``logits``, the logarithm of each class's probability."""
-    shifted = scores - scores.max(axis=1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    return with_ones(features(stack, signals)) @ stack[-1]
 
 
 def loss_and_gradient(
     stack: Stack, signals: np.ndarray, labels: np.ndarray, dropout: Dropout = NO_DROPOUT
 ) -> tuple[float, int, list[np.ndarray]]:
     """The examples' summed cross-entropy, their number of right predictions, and the sum's gradient."""
-    borders = _states_between_segments(stack, signals, dropout)
-    top = len(stack) - 2
-    rows = dropout.apply(borders[-1][top][0], top).T
-    scores = _output_layer(stack, rows)
-    log_shares, truth = log_softmax(scores), np.eye(scores.shape[1])[labels]
+    forward = _ForwardPass(stack, signals, dropout)
+    rows = with_ones(forward.features)
+    log_shares = log_softmax(rows @ stack[-1])
+    truth = labels[:, None] == np.arange(log_shares.shape[1])
     d_logits = np.exp(log_shares) - truth
+    d_stack = [*forward.backward(d_logits @ stack[-1][:-1].T), rows.T @ d_logits]
+    return -log_shares[truth].sum(), int((log_shares.argmax(axis=1) == labels).sum()), d_stack
 
-    d_stack = [*map(np.zeros_like, stack[:-1]), np.vstack([rows.T @ d_logits, d_logits.sum(axis=0)])]
-    d_states = _zero_states(stack, len(labels))
-    d_states[top] = (dropout.apply(stack[-1][:-1] @ d_logits.T, top), d_states[top][1])
-    for steps, states in reversed(list(zip(_segments(len(signals)), borders))):
-        runs = _run_segment(stack, signals, steps, states, dropout)
-        flowing = np.zeros_like(runs[top].outputs)
-        for layer in range(top, -1, -1):
-            d_outputs = flowing if layer == top else dropout.apply(flowing, layer, steps)
-            d_matrix, flowing, d_states[layer] = runs[layer].backward(d_outputs, d_states[layer])
-            d_stack[layer] += d_matrix
-        if all(np.abs(state).max() < VANISHED for state in d_states):
-            break
-    return -(log_shares * truth).sum(), int((scores.argmax(axis=1) == labels).sum()), d_stack
 
+def with_ones(rows: np.ndarray) -> np.ndarray:
+    """Append a column of ones, which meets the bias in a layer's matrix."""
+    return np.pad(rows, ((0, 0), (0, 1)), constant_values=1)
 
-def _output_layer(stack: Stack, rows: np.ndarray) -> np.ndarray:
-    return rows @ stack[-1][:-1] + stack[-1][-1]
 
-
-def _states_between_segments(stack: Stack, signals: np.ndarray, dropout: Dropout) -> list[list[State]]:
-    borders = [_zero_states(stack, signals.shape[-1])]
-    for steps in _segments(len(signals)):
-        borders.append([run.final_state() for run in _run_segment(stack, signals, steps, borders[-1], dropout)])
-    return borders
-
-
-def _run_segment(
-    stack: Stack, signals: np.ndarray, steps: slice, states: Sequence[State], dropout: Dropout
-) -> list[_LayerRun]:
-    runs = [_LayerRun(stack[0], signals[steps], states[0])]
-    for below, (matrix, state) in enumerate(zip(stack[1:-1], states[1:])):
-        runs.append(_LayerRun(matrix, dropout.apply(runs[below].outputs, below, steps), state))
-    return runs
-
-
-def _segments(n_steps: int) -> list[slice]:
-    return [slice(start, start + SEGMENT_STEPS) for start in range(0, n_steps, SEGMENT_STEPS)]
-
-
-def _zero_states(stack: Stack, n_examples: int) -> list[State]:
-    return [tuple(np.zeros((2, _width(matrix), n_examples))) for matrix in stack[:-1]]
-
-
-def _width(matrix: np.ndarray) -> int:
-    return matrix.shape[1] // 4
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    """From ``logits``, the logarithm of each class's probability."""
+    shifted = scores - scores.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))

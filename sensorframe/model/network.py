@@ -1,4 +1,4 @@
-"""The network's weights, and their form as a table.
+"""The network's weights.
 
 At each step the channels pass a linear layer (``dense1``), batch normalization (``norm``) and three LSTM
 layers. A linear layer (``dense2``) turns the last step's output into one logit per class.
@@ -14,16 +14,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
 
-from sensorframe import storage
 from sensorframe.model.lstm import Stack
-from sensorframe.schemas import CHANNELS, TABLES
+from sensorframe.schemas import CHANNELS
 
 LSTM_LAYERS = ("lstm1", "lstm2", "lstm3")
 NORM_EPSILON = 1e-3
 
-# A network travels to every task, so a stored one beyond this size (80 MB) is refused.
+# A network travels to every task, so one beyond this size (80 MB) is refused.
 MAX_WEIGHTS = 10_000_000
 
 # Arrays by "<layer>.<tensor>".
@@ -45,6 +43,9 @@ class Network:
     input_steps: int
     tensors: Tensors
 
+    def __post_init__(self) -> None:
+        check_size(self.n_weights)
+
     @classmethod
     def random(cls, input_steps: int, widths: Sequence[int], n_classes: int, seed: int) -> Network:
         """A fresh network: Glorot-uniform kernels, orthogonal recurrent kernels and open forget gates."""
@@ -69,14 +70,17 @@ class Network:
 
     @property
     def n_channels(self) -> int:
+        """The number of values that the network takes at each step."""
         return len(self["dense1.kernel"])
 
     @property
     def n_classes(self) -> int:
+        """The number of logits that it gives."""
         return len(self["dense2.bias"])
 
     @property
     def n_weights(self) -> int:
+        """The number of values in all its tensors, the normalization statistics included."""
         return sum(tensor.size for tensor in self.tensors.values())
 
     def updated(self, changes: Tensors) -> Network:
@@ -143,40 +147,7 @@ class Network:
         return self["dense1.kernel"] * scale, offset
 
 
-def to_table(spark: SparkSession, network: Network, model_version: int = 0) -> DataFrame:
-    """The network as ``model_weights`` rows, one per tensor."""
-    rows = (
-        {
-            "model_version": model_version,
-            **dict(zip(("layer", "tensor"), name.split(".", 1))),
-            "input_steps": network.input_steps,
-            "dims": tensor.shape,
-            "weights": tensor.ravel(),
-        }
-        for name, tensor in network.tensors.items()
-    )
-    return storage.small_table(spark, rows, TABLES["model_weights"]).coalesce(1)
-
-
-def from_table(weights: DataFrame, model_version: int | None = None) -> Network:
-    """One network of a ``model_weights`` table; by default that with the greatest version."""
-    chosen = weights if model_version is None else weights.where(f"model_version = {int(model_version)}")
-    sizes = chosen.selectExpr("model_version", "aggregate(dims, 1L, (n, side) -> n * side) AS n")
-    found = sizes.groupBy("model_version").sum("n").orderBy("model_version", ascending=False).first()
-    if found is None:
-        raise LookupError("the table holds no such network")
-    if found[1] > MAX_WEIGHTS:
-        raise ValueError(f"network {found[0]} has {found[1]} weights; at most {MAX_WEIGHTS} can be sent to tasks")
-    rows = weights.where(f"model_version = {found[0]}").collect()
-    tensors = {f"{row.layer}.{row.tensor}": np.reshape(row.weights, row.dims) for row in rows}
-    return Network(rows[0].input_steps, tensors)
-
-
-def save_network(spark: SparkSession, network: Network, path: str) -> None:
-    """Write the network as a table of its own, which appears all at once."""
-    storage.write_whole(to_table(spark, network), path)
-
-
-def load_network(spark: SparkSession, path: str) -> Network:
-    """Read what ``save_network`` wrote."""
-    return from_table(spark.read.schema(TABLES["model_weights"]).parquet(path))
+def check_size(n_weights: int) -> None:
+    """Refuse a network that is too large to send to every task."""
+    if n_weights > MAX_WEIGHTS:
+        raise ValueError(f"the network has {n_weights} weights; at most {MAX_WEIGHTS} can be sent to tasks")

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from sensorframe.functions import arrow_lists
 from sensorframe.model import lstm
-from sensorframe.model.example_cache import Examples, cached
+from sensorframe.model.example_set import ExampleSet
 from sensorframe.model.network import Network
 from sensorframe.model.scoring import extract_features
 from sensorframe.model.sums import sum_over_rows
@@ -20,7 +20,7 @@ MAX_PASSES = 200
 
 
 def refit_output_layer(
-    examples: Examples, network: Network, penalty: float = 0.005, tolerance: float = 1e-9
+    examples: ExampleSet, network: Network, penalty: float = 0.005, tolerance: float = 1e-9
 ) -> Network:
     """Minimise mean cross-entropy plus ``penalty`` times the squares of the layer's kernel and bias.
 
@@ -30,32 +30,31 @@ def refit_output_layer(
     network.require_input(examples.window_size)
     layer = np.zeros((len(network["dense2.kernel"]) + 1, examples.n_classes))
     features = extract_features(examples.rows.select("label", *CHANNELS), network)
-    with cached(replace(examples, rows=features)) as inputs:
+    with replace(examples, rows=features).cached() as inputs:
         loss, step = np.inf, np.zeros_like(layer)
         for _ in range(MAX_PASSES):
-            new_loss, gradient, hessian = _objective(inputs, layer - step, penalty)
+            candidate = layer - step
+            new_loss, gradient, hessian = _objective(inputs, candidate, penalty)
             if np.abs(gradient).max() <= tolerance:
-                layer -= step
-                return network.updated({"dense2.kernel": layer[:-1], "dense2.bias": layer[-1]})
+                return network.updated({"dense2.kernel": candidate[:-1], "dense2.bias": candidate[-1]})
             # Near the minimum the loss changes by less than its rounding error, which must not halve the step.
             if new_loss > loss + 1e-12:
                 step /= 2
             else:
-                layer, loss = layer - step, new_loss
+                layer, loss = candidate, new_loss
                 step = np.linalg.solve(hessian, gradient.ravel()).reshape(layer.shape)
     raise ArithmeticError(f"the output layer did not converge in {MAX_PASSES} passes")
 
 
-def _objective(inputs: Examples, layer: np.ndarray, penalty: float) -> tuple[float, np.ndarray, np.ndarray]:
+def _objective(inputs: ExampleSet, layer: np.ndarray, penalty: float) -> tuple[float, np.ndarray, np.ndarray]:
     """The penalized loss at ``layer``, its gradient and its Hessian."""
-    n_inputs, n_classes = layer.shape
+    identity = np.eye(layer.shape[1])
 
     def differentiate(batch: pa.RecordBatch) -> Iterator[list]:
-        features = arrow_lists.flatten(batch["features"])[0].reshape(len(batch), n_inputs - 1)
-        rows = np.column_stack([features, np.ones(len(batch))])
-        log_shares, truth = lstm.log_softmax(rows @ layer), np.eye(n_classes)[batch["label"].to_numpy()]
+        rows = lstm.with_ones(arrow_lists.flatten(batch["features"])[0].reshape(len(batch), len(layer) - 1))
+        log_shares, truth = lstm.log_softmax(rows @ layer), identity[batch["label"].to_numpy()]
         shares = np.exp(log_shares)
-        curvature = shares[:, :, None] * (np.eye(n_classes) - shares[:, None, :])
+        curvature = shares[:, :, None] * (identity - shares[:, None, :])
         hessian = np.einsum("nicd,nj->icjd", rows[:, :, None, None] * curvature[:, None], rows, optimize=True)
         yield [len(batch), -(log_shares * truth).sum(), rows.T @ (shares - truth), hessian]
 

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from sensorframe.functions import arrow_lists
 from sensorframe.functions.logits import argmax
 from sensorframe.model import lstm
 from sensorframe.model.network import Network
-from sensorframe.operators.frames import extend, project, summarize
+from sensorframe.model.weights import StoredModel
 from sensorframe.operators.metrics import loss_and_accuracy
 from sensorframe.schemas import CHANNELS
 
 # Examples that a task takes through the network together: enough to vectorize, few enough to stay in cache.
-SLICE_ROWS = 32
+SLICE_ROWS = 64
 
 
 def slices(n_rows: int) -> Iterator[slice]:
     """Cut ``n_rows`` into nearly equal slices of at most ``SLICE_ROWS``."""
-    count = -(-n_rows // SLICE_ROWS)
+    count = math.ceil(n_rows / SLICE_ROWS)
     return (slice(n_rows * number // count, n_rows * (number + 1) // count) for number in range(count))
 
 
@@ -37,8 +40,7 @@ def predict(windows: DataFrame, network: Network) -> DataFrame:
 
     Both are null for a window of another length or with a missing value.
     """
-    scored = _apply(windows, lstm.logits, {"logits": network})
-    return extend(scored, prediction=argmax("logits", network.n_classes))
+    return _apply(windows, lstm.logits, {"logits": network}).withColumn("prediction", argmax(F.col("logits")))
 
 
 def extract_features(windows: DataFrame, network: Network) -> DataFrame:
@@ -46,31 +48,34 @@ def extract_features(windows: DataFrame, network: Network) -> DataFrame:
     return _apply(windows, lstm.features, {"features": network})
 
 
-def logit_columns(n_classes: int) -> list[str]:
-    """SQL: ``logits`` spread over the columns ``logit_0``, ``logit_1`` and so on."""
-    return [f"get(logits, {label}) AS logit_{label}" for label in range(n_classes)]
-
-
-def evaluate(examples: DataFrame, networks: Mapping[int, Network], n_classes: int) -> DataFrame:
+def evaluate(examples: DataFrame, models: Sequence[StoredModel], n_classes: int) -> DataFrame:
     """``n_scored``, ``loss`` and ``accuracy`` of several networks by ``model_version``, in one pass."""
-    columns = {f"logits_{number}": network for number, network in enumerate(networks.values())}
-    side_by_side = _apply(project(examples, "label", *CHANNELS), lstm.logits, columns)
-    cells = ", ".join(f"{version}L, {column}" for version, column in zip(networks, columns))
-    scored = project(side_by_side, "label", f"stack({len(columns)}, {cells}) AS (model_version, logits)")
-    return loss_and_accuracy(extend(scored, prediction=argmax("logits", n_classes)), ["model_version"], n_classes)
+    networks = {str(version): network for version, network in models}
+    scored = (
+        _apply(examples.select("label", *CHANNELS), lstm.logits, networks)
+        .unpivot("label", None, "model_version", "logits")
+        .withColumns({"model_version": F.col("model_version").cast("bigint"), "prediction": argmax(F.col("logits"))})
+    )
+    return loss_and_accuracy(scored, ["model_version"], n_classes)
 
 
 def infer_signature(examples: DataFrame, network: Network) -> DataFrame:
     """The type and observed lengths of each input channel and of the logits, over the examples that get some."""
-    measured = project(examples, *CHANNELS, **{f"{name}_length": f"size({name})" for name in CHANNELS})
-    scored = extend(predict(measured, network).where("logits IS NOT NULL"), logits_length="size(logits)")
+    measured = examples.select(*CHANNELS, *(F.size(name).alias(f"{name}_length") for name in CHANNELS))
+    scored = predict(measured, network).where("logits IS NOT NULL").withColumn("logits_length", F.size("logits"))
     types = dict(examples.dtypes + scored.dtypes)
-    entries = ", ".join(
-        f"struct('{direction}' AS direction, '{name}' AS column_name, '{types[name]}' AS data_type,"
-        f" min({name}_length) AS min_length, max({name}_length) AS max_length, count(*) AS n_examples)"
-        for name, direction in {**dict.fromkeys(CHANNELS, "input"), "logits": "output"}.items()
-    )
-    return project(summarize(scored, [], entries=f"array({entries})"), "inline(entries)")
+    entries = [
+        F.struct(
+            F.lit("input" if name in CHANNELS else "output").alias("direction"),
+            F.lit(name).alias("column_name"),
+            F.lit(types[name]).alias("data_type"),
+            F.min(f"{name}_length").alias("min_length"),
+            F.max(f"{name}_length").alias("max_length"),
+            F.count("*").alias("n_examples"),
+        )
+        for name in (*CHANNELS, "logits")
+    ]
+    return scored.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
 def _apply(
@@ -88,8 +93,9 @@ def _apply(
                 result = result.append_column(name, _where_possible(part, n_steps, compute))
             yield result
 
-    columns = [f"`{name}` {kind}" for name, kind in windows.dtypes if name not in CHANNELS]
-    return windows.mapInArrow(apply_networks, ", ".join([*columns, *(f"{name} array<double>" for name in jobs)]))
+    kept = [field for field in windows.schema if field.name not in CHANNELS]
+    added = [StructField(name, ArrayType(DoubleType())) for name in networks]
+    return windows.mapInArrow(apply_networks, StructType(kept + added))
 
 
 def _where_possible(windows: pa.RecordBatch, n_steps: int, compute: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
@@ -102,4 +108,4 @@ def _where_possible(windows: pa.RecordBatch, n_steps: int, compute: Callable[[np
         finite = np.isfinite(signals).all(axis=(0, 1))
         if finite.any():
             results = dict(zip(shaped[finite], compute(signals[..., finite])))
-    return pa.array([results.get(row) for row in range(len(windows))], pa.list_(pa.float64()))
+    return arrow_lists.from_rows([results.get(row) for row in range(len(windows))])

@@ -9,27 +9,29 @@ from functools import reduce
 from itertools import batched
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.model.example_cache import Examples, cached, usable_examples
-from sensorframe.model.network import Network, from_table
+from sensorframe.model.example_set import ExampleSet
+from sensorframe.model.network import Network
 from sensorframe.model.scoring import evaluate, predict
 from sensorframe.model.training import DEFAULT_SEED, Score, measure, train, train_epochs
-from sensorframe.operators.examples import example_key, is_usable
-from sensorframe.operators.frames import extend, project
-from sensorframe.operators.model_checks import network_shapes
-from sensorframe.operators.ordering import with_rank
+from sensorframe.model.weights import from_table
+from sensorframe.operators.examples import example_key, is_usable, select_keyed
+from sensorframe.operators.model_checks import network_shapes, takes_windows
+from sensorframe.operators.ordering import with_row_number
 from sensorframe.operators.skew import lookup_join
-from sensorframe.schemas import CHANNELS, CLASSES
+from sensorframe.schemas import CLASSES
 from sensorframe.settings import TrainingSettings, Windowing
-from sensorframe.storage import checkpoint
+from sensorframe.storage import checkpoint, small_table
 
 # Networks trained at the same time. While one waits for its slowest task, the others keep the cluster busy.
 CONCURRENT_TRAININGS = 4
 # Saved networks that are sent to the tasks together.
 NETWORKS_PER_PASS = 8
 
+_SCORES = "model_version bigint, n_scored bigint, loss double, accuracy double"
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -41,14 +43,14 @@ class Trial:
     validation: Score
 
 
-def sweep(examples: Examples, candidates: Sequence[TrainingSettings], seed: int = DEFAULT_SEED) -> list[Trial]:
+def sweep(examples: ExampleSet, candidates: Sequence[TrainingSettings], seed: int = DEFAULT_SEED) -> list[Trial]:
     """Train each candidate on the train split and measure it on the validation split."""
 
-    def attempt(settings: TrainingSettings) -> Trial:
-        *_, (network, score) = train_epochs(examples.split("train"), settings, seed)
-        return Trial(settings, network, score, measure(examples.split("validation"), network))
+    def attempt(share: ExampleSet, settings: TrainingSettings) -> Trial:
+        *_, (network, score) = train_epochs(share.split("train"), settings, seed)
+        return Trial(settings, network, score, measure(share.split("validation"), network))
 
-    return _concurrently(examples.rows.sparkSession, attempt, candidates)
+    return _side_by_side(examples, attempt, candidates)
 
 
 def best_trial(trials: Iterable[Trial]) -> Trial:
@@ -57,50 +59,55 @@ def best_trial(trials: Iterable[Trial]) -> Trial:
 
 
 def cross_validate(
-    examples: DataFrame,
-    settings: TrainingSettings = TrainingSettings(),
-    n_folds: int = 3,
-    seed: int = DEFAULT_SEED,
+    examples: DataFrame, settings: TrainingSettings = TrainingSettings(), n_folds: int = 3, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Predict every usable example with a network that never saw its subject's ``fold``.
 
     Subjects are dealt into the folds in order of their ids. A fold without others to learn from gets nulls.
     """
     window_size, n_classes = settings.window_size or Windowing.size, len(settings.classes or CLASSES)
-    key = example_key(examples)
-    subjects = project(examples.where(is_usable(window_size, n_classes)), "subject_id").distinct()
-    folds = project(with_rank(subjects, "turn", ["subject_id"]), "subject_id", fold=f"int(turn % {n_folds})")
-    dealt = lookup_join(examples, folds, ["subject_id"], "inner", spread_by=key)
-    columns = dict.fromkeys((*key, "subject_id", "fold", "label"))
-
-    with cached(usable_examples(dealt, window_size, n_classes)) as usable:
-        filled = sorted(usable.count_by("fold"))
-        if len(filled) < 2:
-            return checkpoint(project(usable.rows, *columns, prediction="int(NULL)"))
+    fold = F.col("fold")
+    subjects = examples.where(is_usable(window_size, n_classes)).select("subject_id").distinct()
+    folds = with_row_number(subjects, "fold", ["subject_id"]).withColumn("fold", (fold % n_folds).cast("int"))
+    dealt = lookup_join(examples, folds, ["subject_id"], spread_by=example_key(examples))
 
-        def hold_out(fold: int) -> DataFrame:
-            network = train(usable.where(f"fold <> {fold}"), settings, seed)
-            return project(predict(usable.rows.where(f"fold = {fold}"), network), *columns, "prediction")
+    def train_without(share: ExampleSet, number: int) -> Network:
+        return train(share.where(fold != number), settings, seed)
 
-        return checkpoint(reduce(DataFrame.union, _concurrently(examples.sparkSession, hold_out, filled)))
+    with ExampleSet.usable(dealt, window_size, n_classes).cached() as usable:
+        filled = sorted(usable.count_by("fold"))
+        if len(filled) > 1:
+            networks = _side_by_side(usable, train_without, filled)
+            parts = [predict(usable.rows.where(fold == number), network) for number, network in zip(filled, networks)]
+            predicted = reduce(DataFrame.union, parts)
+        else:
+            predicted = usable.rows.withColumn("prediction", F.lit(None).cast("int"))
+        return checkpoint(select_keyed(predicted, "subject_id", "fold", "label", "prediction"))
 
 
-def compare_networks(weights: DataFrame, examples: Examples) -> DataFrame:
+def compare_networks(weights: DataFrame, examples: ExampleSet) -> DataFrame:
     """Score every saved network that ``fits`` the examples. ``is_best`` marks the most accurate, or newest such."""
-    fits = f"input_steps = {examples.window_size} AND n_channels = {len(CHANNELS)} AND n_classes = {examples.n_classes}"
-    versions = project(network_shapes(weights), "model_version", fits=fits)
-    fitting = (row.model_version for row in versions.where("fits").toLocalIterator())
-    scores = project(versions, "model_version", n_scored="0L", loss="0D", accuracy="0D").limit(0)
-    for group in batched(fitting, NETWORKS_PER_PASS):
-        networks = {version: from_table(weights, version) for version in group}
-        scores = scores.unionByName(checkpoint(evaluate(examples.rows, networks, examples.n_classes)))
-    best = scores.where("accuracy IS NOT NULL").selectExpr("max(struct(accuracy, model_version)).model_version")
-    compared = extend(versions.join(scores, "model_version", "left"), n_scored="coalesce(n_scored, 0)")
-    compared = compared.withColumn("is_best", F.col("model_version").eqNullSafe(best.scalar()))
-    return project(compared, "model_version", "fits", "n_scored", "accuracy", "loss", "is_best")
-
-
-def _concurrently[A, B](spark: SparkSession, work: Callable[[A], B], items: Iterable[A]) -> list[B]:
-    with ThreadPoolExecutor(CONCURRENT_TRAININGS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    fits = takes_windows(examples.window_size) & (F.col("n_classes") == examples.n_classes)
+    versions = network_shapes(weights).select("model_version", fits.alias("fits"))
+    scores = small_table(weights.sparkSession, [], _SCORES)
+    for group in batched(versions.where("fits").toLocalIterator(), NETWORKS_PER_PASS):
+        models = [from_table(weights, row.model_version) for row in group]
+        scores = scores.unionByName(checkpoint(evaluate(examples.rows, models, examples.n_classes)))
+    best = scores.agg(F.max_by("model_version", F.struct("accuracy", "model_version"))).scalar()
+    return versions.join(scores, "model_version", "left").select(
+        "model_version",
+        "fits",
+        F.zeroifnull("n_scored").alias("n_scored"),
+        "accuracy",
+        "loss",
+        F.col("model_version").eqNullSafe(best).alias("is_best"),
+    )
+
+
+def _side_by_side[A, B](examples: ExampleSet, work: Callable[[ExampleSet, A], B], items: Sequence[A]) -> list[B]:
+    """Run ``work`` on the examples for each item, several at a time, each with its share of the cluster."""
+    n_jobs = min(len(items), CONCURRENT_TRAININGS)
+    share, inherit = examples.shared_among(n_jobs), inheritable_thread_target(examples.rows.sparkSession)
+    with ThreadPoolExecutor(n_jobs) as pool:
+        futures = [pool.submit(inherit(work), share, item) for item in items]
         return [future.result() for future in futures]

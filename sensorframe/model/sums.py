@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.functions.integers import div
+
 # The most partial sums that one task, or the application at the end, takes in.
 FAN_IN = 64
 
@@ -43,7 +45,7 @@ def sum_over_rows(
 
     partials = rows.mapInArrow(sum_partition, _PARTIAL_SUMS)
     while n_partitions > FAN_IN:
-        partials = partials.groupBy(F.expr(f"slot div {FAN_IN}")).applyInArrow(sum_group, _PARTIAL_SUMS)
+        partials = partials.groupBy(div(F.col("slot"), FAN_IN)).applyInArrow(sum_group, _PARTIAL_SUMS)
         n_partitions = math.ceil(n_partitions / FAN_IN)
     total = np.zeros(sum(sizes)) + _add(partials.collect())
     return [part.reshape(shape) for part, shape in zip(np.split(total, np.cumsum(sizes)), shapes)]
@@ -53,5 +55,5 @@ def _partial_sum(slot: int, total: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"slot": pa.array([slot], pa.int32()), "total": [total.tobytes()]})
 
 
-def _add(partials: Iterator[tuple[int, bytes]]) -> np.ndarray:
+def _add(partials: Iterable[tuple[int, bytes]]) -> np.ndarray:
     return sum(np.frombuffer(total) for _, total in sorted(partials))

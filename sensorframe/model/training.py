@@ -2,26 +2,26 @@
 
 Each update is one Spark job: tasks compute the gradient of their share of the batch, the shares are summed,
 and the application applies Adam to the few thousand weights. Batches and dropout are drawn from hashes of the
-example keys, so a run is repeatable, survives the loss of executors and does not depend on partitioning.
+example keys, so a run is repeatable, survives the loss of executors, and depends on partitioning only through
+rounding.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from sensorframe import storage
+from sensorframe.functions.logits import cross_entropy
 from sensorframe.model import lstm
-from sensorframe.model.example_cache import Examples
-from sensorframe.model.network import Moments, Network, Tensors, load_network, save_network
+from sensorframe.model.example_set import ExampleSet
+from sensorframe.model.network import Moments, Network, Tensors
 from sensorframe.model.scoring import predict, slices, to_signals
 from sensorframe.model.sums import sum_over_rows
-from sensorframe.operators.frames import project
-from sensorframe.operators.metrics import loss_and_accuracy
 from sensorframe.schemas import CHANNELS
 from sensorframe.settings import TrainingSettings
 
@@ -34,20 +34,31 @@ LAST_DROPOUT = 0.5
 ADAM_DECAYS = {"m": 0.9, "v": 0.999}
 ADAM_EPSILON = 1e-7
 
+_ALL_EXAMPLES = -1
+
 
 @dataclass(frozen=True)
 class Score:
-    """Mean cross-entropy and accuracy over ``n_examples``; both are None if there are none."""
+    """How a network did on some examples. The scores of batches add up."""
+
+    n_examples: int = 0
+    total_loss: float = 0.0
+    n_right: int = 0
 
-    n_examples: int
-    loss: float | None
-    accuracy: float | None
+    def __add__(self, other: Score) -> Score:
+        return Score(
+            self.n_examples + other.n_examples, self.total_loss + other.total_loss, self.n_right + other.n_right
+        )
 
-    @classmethod
-    def of_sums(cls, n_examples: float, loss: float, n_right: float) -> Score:
-        if not n_examples:
-            return cls(0, None, None)
-        return cls(int(n_examples), float(loss / n_examples), float(n_right / n_examples))
+    @property
+    def loss(self) -> float | None:
+        """The mean cross-entropy, or None without examples."""
+        return self.total_loss / self.n_examples if self.n_examples else None
+
+    @property
+    def accuracy(self) -> float | None:
+        """The share of right predictions, or None without examples."""
+        return self.n_right / self.n_examples if self.n_examples else None
 
 
 @dataclass(frozen=True)
@@ -55,24 +66,26 @@ class Adam:
     """A network in training, with the optimizer's moments by ``<tensor>.m`` and ``<tensor>.v``."""
 
     network: Network
-    moments: Tensors
+    moments: Tensors = field(default_factory=dict)
     n_updates: int = 0
 
     def step(self, gradients: Tensors, learning_rate: float) -> Adam:
         """The state after one update."""
         n_updates, moments, changes = self.n_updates + 1, {}, {}
+
+        def track(name: str, moment: str, value: np.ndarray) -> np.ndarray:
+            key, decay = f"{name}.{moment}", ADAM_DECAYS[moment]
+            moments[key] = decay * self.moments.get(key, 0.0) + (1 - decay) * value
+            return moments[key] / (1 - decay**n_updates)
+
         for name, gradient in gradients.items():
-            corrected = []
-            for (moment, decay), value in zip(ADAM_DECAYS.items(), (gradient, gradient**2)):
-                key = f"{name}.{moment}"
-                moments[key] = decay * self.moments.get(key, 0.0) + (1 - decay) * value
-                corrected.append(moments[key] / (1 - decay**n_updates))
-            changes[name] = self.network[name] - learning_rate * corrected[0] / (np.sqrt(corrected[1]) + ADAM_EPSILON)
+            mean, mean_square = track(name, "m", gradient), track(name, "v", gradient**2)
+            changes[name] = self.network[name] - learning_rate * mean / (np.sqrt(mean_square) + ADAM_EPSILON)
         return Adam(self.network.updated(changes), moments, n_updates)
 
 
 def train_epochs(
-    examples: Examples,
+    examples: ExampleSet,
     settings: TrainingSettings = TrainingSettings(),
     seed: int = DEFAULT_SEED,
     n_batches: int = BATCHES_PER_EPOCH,
@@ -82,24 +95,25 @@ def train_epochs(
     The yielded network normalizes with the exact statistics of all the examples (Ioffe and Szegedy, 2015).
     A moving average would hardly have moved after so few updates.
     """
-    network = Network.random(examples.window_size, settings.widths, examples.n_classes, seed)
+    state = Adam(Network.random(examples.window_size, settings.widths, examples.n_classes, seed))
     rates = (settings.dropout_rate, settings.dropout_rate, LAST_DROPOUT)
-    draws = [f"xxhash64(draw, {seed}L, {epoch})" for epoch in range(settings.epochs)]
-    batch_numbers = [f"{epoch * n_batches} + pmod({draw}, {n_batches})" for epoch, draw in enumerate(draws)]
-    moments = examples.moments_by(["-1L", *batch_numbers])
-    state = Adam(network, {})
+    draws = [F.xxhash64("draw", F.lit(seed), F.lit(epoch)) for epoch in range(settings.epochs)]
+    batch_numbers = [F.pmod(draw, n_batches) + epoch * n_batches for epoch, draw in enumerate(draws)]
+    moments = examples.moments_by([F.lit(_ALL_EXAMPLES), *batch_numbers])
     for epoch, (draw, batch_number) in enumerate(zip(draws, batch_numbers)):
-        totals = np.zeros(3)
-        for batch in filter(moments.__contains__, range(epoch * n_batches, (epoch + 1) * n_batches)):
-            members = examples.where(f"{batch_number} = {batch}")
-            sums, gradients = batch_gradients(members, state.network, moments[batch], rates, draw)
-            state = state.step(gradients, settings.learning_rate)
-            totals += sums
-        yield state.network.normalized_for(moments[-1]) if moments else network, Score.of_sums(*totals)
+        score = Score()
+        for number in range(epoch * n_batches, (epoch + 1) * n_batches):
+            # With very few examples a batch can be empty.
+            if number in moments:
+                batch = examples.where(batch_number == number)
+                # Dropout is far noisier than single precision, which is twice as fast.
+                batch_score, gradients = batch_gradients(batch, state.network, moments[number], rates, draw, np.float32)
+                state, score = state.step(gradients, settings.learning_rate), score + batch_score
+        yield (state.network.normalized_for(moments[_ALL_EXAMPLES]) if moments else state.network), score
 
 
 def train(
-    examples: Examples,
+    examples: ExampleSet,
     settings: TrainingSettings = TrainingSettings(),
     seed: int = DEFAULT_SEED,
     n_batches: int = BATCHES_PER_EPOCH,
@@ -109,77 +123,42 @@ def train(
     return network
 
 
-def measure(examples: Examples, network: Network) -> Score:
+def measure(examples: ExampleSet, network: Network) -> Score:
     """The network's score on the examples, without dropout."""
-    return Score(*loss_and_accuracy(predict(examples.rows, network), n_classes=examples.n_classes).first())
+    label = F.col("label")
+    sums = predict(examples.rows.select(label, *CHANNELS), network).agg(
+        F.count("*"),
+        F.zeroifnull(F.sum(cross_entropy(F.col("logits"), label, examples.n_classes))),
+        F.count_if(F.col("prediction") == label),
+    )
+    return Score(*sums.first())
 
 
 def batch_gradients(
-    batch: Examples, network: Network, moments: Moments, rates: Sequence[float] = (), draw: str = "draw"
-) -> tuple[np.ndarray, Tensors]:
-    """A batch's sums (examples, loss, right predictions) and the gradient of its mean loss.
-
-    ``moments`` are the batch's own. With dropout ``rates``, the SQL expression ``draw`` seeds each example.
+    batch: ExampleSet,
+    network: Network,
+    moments: Moments,
+    dropout_rates: Sequence[float] = (),
+    draw: Column | None = None,
+    precision: type[np.floating] = np.float64,
+) -> tuple[Score, Tensors]:
+    """A batch's score and the gradient of its mean loss, in one job.
+
+    ``moments`` are the batch's own. ``draw`` seeds each example's dropout in place of the column of that name.
     """
     network = network.normalized_for(moments)
-    stack = network.stack()
+    stack = [matrix.astype(precision) for matrix in network.stack()]
 
     def differentiate(rows: pa.RecordBatch) -> Iterator[list]:
         for part in (rows[span] for span in slices(len(rows))):
             signals = to_signals([part[name] for name in CHANNELS])
-            seeds = part["seed"].to_numpy()
-            dropout = lstm.Dropout.draw(stack, rates, len(signals), seeds) if rates else lstm.NO_DROPOUT
+            dropout = lstm.Dropout.draw(stack, dropout_rates, len(signals), part["draw"].to_numpy())
             loss, n_right, d_stack = lstm.loss_and_gradient(stack, signals, part["label"].to_numpy(), dropout)
-            yield [(len(part), loss, n_right), *d_stack]
-
-    inputs = project(batch.rows, "label", *CHANNELS, seed=draw)
-    shapes = [(3,), *(matrix.shape for matrix in stack)]
-    sums, *d_stack = sum_over_rows(inputs, differentiate, shapes, batch.n_partitions)
-    return sums, network.tensor_gradients([d_matrix / sums[0] for d_matrix in d_stack], moments)
-
-
-def continue_training(
-    examples: Examples, network: Network, state_dir: str, n_updates: int = 5, learning_rate: float = 0.001
-) -> tuple[Network, list[Score]]:
-    """Improve a network by updates from the whole set, without dropout, and so without any randomness.
-
-    Returns the final network and the scores after 0 to ``n_updates`` updates, none if there are no examples.
-    The state is saved in ``state_dir`` after each update, and a restart goes on from there.
-    """
-    network.require_input(examples.window_size)
-    moments = examples.moments()
-    if moments is None:
-        return network, []
-    saved = _SavedStates(examples.rows.sparkSession, state_dir)
-    state, scores = saved.latest(n_updates) or (Adam(network, {}), [])
-    while state.n_updates < n_updates:
-        sums, gradients = batch_gradients(examples, state.network, moments)
-        state, scores = state.step(gradients, learning_rate), [*scores, Score.of_sums(*sums)]
-        saved.add(state, scores)
-    final = state.network.normalized_for(moments)
-    return final, [*scores, measure(examples, final)]
-
-
-@dataclass(frozen=True)
-class _SavedStates:
-    """Per update a table of the weights and Adam's moments, and a note that names it and holds the scores."""
-
-    spark: SparkSession
-    folder: str
-
-    def add(self, state: Adam, scores: Sequence[Score]) -> None:
-        table = storage.unique_name("tensors")
-        save_network(self.spark, state.network.updated(state.moments), f"{self.folder}/{table}")
-        note = {"table": table, "moments": list(state.moments), "scores": [astuple(score) for score in scores]}
-        storage.write_note(self.spark, f"{self.folder}/update={state.n_updates}", note)
-
-    def latest(self, at_most: int) -> tuple[Adam, list[Score]] | None:
-        updates = [n for n in storage.numbered_entries(self.spark, self.folder, "update") if n <= at_most]
-        if not updates:
-            return None
-        note = storage.read_note(self.spark, f"{self.folder}/update={updates[-1]}")
-        stored = load_network(self.spark, f"{self.folder}/{note['table']}")
-        weights = dict(stored.tensors)
-        moments = {name: weights.pop(name) for name in note["moments"]}
-        state = Adam(Network(stored.input_steps, weights), moments, updates[-1])
-        return state, [Score(*score) for score in note["scores"]]
+            yield [len(part), loss, n_right, *d_stack]
+
+    rows = batch.rows if draw is None else batch.rows.withColumn("draw", draw)
+    shapes = [(), (), (), *(matrix.shape for matrix in stack)]
+    sums = sum_over_rows(rows.select("label", "draw", *CHANNELS), differentiate, shapes, batch.n_partitions)
+    n_examples, loss, n_right, *d_stack = sums
+    gradients = network.tensor_gradients([d_matrix / n_examples for d_matrix in d_stack], moments)
+    return Score(int(n_examples), float(loss), int(n_right)), gradients

@@ -7,37 +7,46 @@ with that label and ``M`` its greatest such number. Nothing is random. ``window_
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from sensorframe.errors import fail_on
-from sensorframe.operators.frames import extend, over, per_class, project, summarize
-from sensorframe.operators.ordering import with_rank, with_sum_before
+from sensorframe.functions.integers import div, explode_below
+from sensorframe.operators.ordering import with_sum_before
 from sensorframe.operators.skew import explode_range, lookup_join
 from sensorframe.operators.splits import listed_subjects
-from sensorframe.schemas import CLASSES, WINDOW_KEY
+from sensorframe.schemas import N_CLASSES, WINDOW_KEY
 
 _CLASS_KEY = ("subject_id", "label")
-
-
-def balance_plan(window_counts: DataFrame, n_classes: int = len(CLASSES)) -> DataFrame:
-    """Per subject and class: ``n_windows``, the copy ``factor`` (null if absent) and ``n_balanced``."""
-    counts = per_class(window_counts, ["subject_id"], n_classes, n_windows="sum(n_windows)")
-    counts = extend(counts, n_windows="coalesce(n_windows, 0)")
-    plan = extend(counts, factor=f"max(n_windows) {over(['subject_id'])} div nullif(n_windows, 0)")
-    return extend(plan, n_balanced="coalesce(n_windows * factor, 0)")
+_SPAN_ORDER = ("record_id", "first_window")
+
+
+def balance_plan(window_counts: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """Per subject and class: ``n_windows``, the copy ``factor`` (null if the class is absent) and ``n_balanced``."""
+    n_windows = F.col("n_windows")
+    return (
+        window_counts.select("subject_id", F.col("label").alias("own_label"), n_windows)
+        .withColumn("label", explode_below(n_classes))
+        .groupBy(*_CLASS_KEY)
+        .agg(F.sum(F.when(F.col("label") == F.col("own_label"), n_windows).otherwise(0)).alias("n_windows"))
+        .withColumn("factor", _balancing_factor())
+        .withColumn("n_balanced", F.zeroifnull(n_windows * F.col("factor")))
+    )
 
 
 def check_majority(window_counts: DataFrame, *, strict: bool = False) -> DataFrame:
     """Per subject, whether class 0 (rest) is a largest one. ``strict`` fails if it is not."""
-    counts = summarize(window_counts, _CLASS_KEY, n="sum(n_windows)")
-    subjects = summarize(
-        counts,
-        ["subject_id"],
-        n_rest="sum(IF(label = 0, n, 0))",
-        n_largest="max(n)",
-        largest_label="min(IF(n > 0, struct(-n, label), NULL)).label",
+    n_windows = F.col("n_windows")
+    report = (
+        _class_sizes(window_counts)
+        .groupBy("subject_id")
+        .agg(
+            F.sum(F.when(F.col("label") == 0, n_windows).otherwise(0)).alias("n_rest"),
+            F.max(n_windows).alias("n_largest"),
+            F.min_by("label", F.when(n_windows > 0, F.struct(-n_windows, "label"))).alias("largest_label"),
+        )
+        .withColumn("passed", F.col("n_rest") == F.col("n_largest"))
     )
-    report = extend(subjects, passed="n_rest = n_largest")
     if strict:
         fail_on(report.where("NOT passed"), "rest is not every subject's largest class")
     return report
@@ -48,49 +57,82 @@ def copy_factors(window_counts: DataFrame, subject_splits: DataFrame) -> DataFra
 
     Test subjects keep their true class mix, and so do subjects that nobody has listed.
     """
-    counts = summarize(window_counts, _CLASS_KEY, n_windows="sum(n_windows)")
-    counts = counts.join(listed_subjects(subject_splits), "subject_id", "left")
-    balanced = "split_name <> 'test' AND n_windows > 0"
-    largest = f"max(n_windows) {over(['subject_id'])}"
-    return project(counts, *_CLASS_KEY, "n_windows", factor=f"IF({balanced}, {largest} div n_windows, 1)")
-
-
-def oversample(windows: DataFrame, factors: DataFrame) -> DataFrame:
-    """Repeat each window by its factor from ``copy_factors``. ``copy_idx`` 0 is the original."""
-    copied = project(factors.where("factor > 1"), *_CLASS_KEY, "factor")
-    planned = lookup_join(windows, copied, _CLASS_KEY, "left", spread_by=["record_id", "window_idx"])
-    # One endurance recording makes its subject's factors huge, so the copying itself is spread out.
-    copies = explode_range(planned, WINDOW_KEY, "copy_idx", "0", "coalesce(factor, 1)")
-    values = [name for name in windows.columns if name not in WINDOW_KEY]
-    return project(copies, *WINDOW_KEY, "int(copy_idx) AS copy_idx", *values)
+    factor = F.coalesce(F.when(F.col("split_name") != "test", _balancing_factor()), F.lit(1))
+    return (
+        _class_sizes(window_counts)
+        .join(listed_subjects(subject_splits), "subject_id", "left")
+        .select(*_CLASS_KEY, "n_windows", factor.alias("factor"))
+    )
 
 
 def subject_index(factors: DataFrame) -> DataFrame:
     """Per subject: ``n_windows``, ``n_examples`` after balancing, and the ``first_row`` of its examples."""
-    sizes = summarize(factors, ["subject_id"], n_windows="sum(n_windows)", n_examples="sum(n_windows * factor)")
-    return with_sum_before(sizes, "first_row", "n_examples", ["subject_id"])
+    sizes = factors.groupBy("subject_id").agg(
+        F.sum("n_windows").alias("n_windows"), F.sum(F.col("n_windows") * F.col("factor")).alias("n_examples")
+    )
+    return with_sum_before(sizes, "first_row", F.col("n_examples"), ["subject_id"])
+
+
+def oversample(windows: DataFrame, subject_splits: DataFrame) -> DataFrame:
+    """Balance a stored table of windows, adding ``copy_idx``. Jobs that cut the windows use ``plan_copies``."""
+    factors = copy_factors(windows.withColumn("n_windows", F.lit(1)), subject_splits).drop("n_windows")
+    return repeat_across_tasks(lookup_join(windows, factors, _CLASS_KEY, spread_by=WINDOW_KEY))
+
+
+def repeat_in_place(windows: DataFrame) -> DataFrame:
+    """Replace each window's ``factor`` by that many rows, numbered by ``copy_idx`` from 0, the original."""
+    copy_idx = F.explode(F.sequence(F.lit(0), F.col("factor").cast("int") - 1))
+    return windows.withColumn("copy_idx", copy_idx).drop("factor")
+
 
+def repeat_across_tasks(windows: DataFrame) -> DataFrame:
+    """Like ``repeat_in_place``, for factors so large that one task should not write all of a window's copies."""
+    copies = explode_range(windows, WINDOW_KEY, "copy_idx", F.lit(0), F.col("factor"))
+    return copies.withColumn("copy_idx", F.col("copy_idx").cast("int")).drop("factor")
 
-def oversample_in_order(windows: DataFrame, factors: DataFrame, keys: DataFrame) -> DataFrame:
-    """``oversample``, plus a gapless ``row_no`` in the dataset's order.
 
-    That order is: subject, originals before copies, label, ``copy_idx``, record and window. The numbers are
-    worked out on ``keys``, the windows without their channels, so the channels are never sorted.
+def plan_copies(spans: DataFrame, subject_splits: DataFrame) -> DataFrame:
+    """Add to each span of windows the ``factor`` by which they are to be repeated."""
+    factors = copy_factors(spans, subject_splits).drop("n_windows")
+    return lookup_join(spans, factors, _CLASS_KEY, spread_by=_SPAN_ORDER)
+
+
+def plan_numbered_copies(spans: DataFrame, subject_splits: DataFrame) -> DataFrame:
+    """``plan_copies``, plus the columns from which ``row_in_dataset`` numbers the examples.
+
+    The numbers follow from the spans' sizes, so the windows themselves are never sorted.
     """
-    subject = over(["subject_id"])
-    earlier_labels = over(["subject_id"], ["label"], earlier_rows=True)
-    # A window's rank counts earlier originals. What follows adds the copies that come before it.
-    classes = with_sum_before(factors.where("n_windows > 0"), "copies_before", "n_windows * (factor - 1)", _CLASS_KEY)
-    shifts = project(
-        classes,
+    n_windows = F.col("n_windows")
+    subject = Window.partitionBy("subject_id")
+    factors = copy_factors(spans, subject_splits)
+    originals_so_far = F.sum(n_windows).over(subject.orderBy("label"))
+    classes = with_sum_before(factors, "rows_before", n_windows * F.col("factor"), _CLASS_KEY).select(
         *_CLASS_KEY,
-        "n_windows",
-        original_shift=f"min(copies_before) {subject}",
-        copy_shift=f"copies_before + sum(n_windows) {subject} - coalesce(sum(n_windows) {earlier_labels}, 0)",
+        "factor",
+        n_windows.alias("class_size"),
+        (F.min("rows_before").over(subject) + originals_so_far - n_windows).alias("first_original"),
+        (F.col("rows_before") + n_windows + F.sum(n_windows).over(subject) - originals_so_far).alias("first_copy"),
     )
-    ranks = with_rank(keys, "window_rank", WINDOW_KEY)
-    places = lookup_join(ranks, shifts, _CLASS_KEY, "inner", spread_by=["window_rank"])
-    examples = oversample(lookup_join(windows, places, WINDOW_KEY, "inner", spread_by=()), factors)
-    row_no = "window_rank + IF(copy_idx = 0, original_shift, copy_shift + (copy_idx - 1) * n_windows)"
-    values = [name for name in windows.columns if name not in WINDOW_KEY]
-    return project(examples, *WINDOW_KEY, "copy_idx", f"{row_no} AS row_no", *values)
+    ranked = with_sum_before(spans, "rank_shift", n_windows, _SPAN_ORDER, _CLASS_KEY)
+    ranked = ranked.withColumn("rank_shift", F.col("rank_shift") - F.col("first_window"))
+    return lookup_join(ranked, classes, _CLASS_KEY, spread_by=_SPAN_ORDER)
+
+
+def row_in_dataset() -> Column:
+    """The gapless row number of an example made by ``plan_numbered_copies``.
+
+    The order is: subject, originals before copies, label, ``copy_idx``, record and window.
+    """
+    copy_idx = F.col("copy_idx")
+    first_of_copy = F.col("first_copy") + (copy_idx - 1) * F.col("class_size")
+    rank_in_class = F.col("window_idx") + F.col("rank_shift")
+    return F.when(copy_idx == 0, F.col("first_original")).otherwise(first_of_copy) + rank_in_class
+
+
+def _class_sizes(window_counts: DataFrame) -> DataFrame:
+    return window_counts.groupBy(*_CLASS_KEY).agg(F.sum("n_windows").alias("n_windows"))
+
+
+def _balancing_factor() -> Column:
+    # A subject has one row per class here, so this window is tiny even for the largest subject.
+    return div(F.max("n_windows").over(Window.partitionBy("subject_id")), F.nullifzero("n_windows"))

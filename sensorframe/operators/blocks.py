@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sensorframe.functions.integers import div, explode_below
 from sensorframe.functions.signals import finite
-from sensorframe.operators.frames import extend, project, summarize
 from sensorframe.settings import Windowing
 
 BLOCK_SAMPLES = 4800
@@ -32,72 +33,97 @@ class BlockLayout:
     @classmethod
     def for_windows(cls, windowing: Windowing) -> BlockLayout:
         """A layout in which every window lies whole in the block that owns its first sample."""
-        strides = max(1, BLOCK_SAMPLES // windowing.stride, math.ceil(windowing.overlap / windowing.stride))
-        return cls(length=strides * windowing.stride, after=max(windowing.overlap, 0))
+        return cls(length=windows_per_block(windowing) * windowing.stride, after=max(windowing.overlap, 0))
+
+
+def windows_per_block(windowing: Windowing) -> int:
+    """How many windows start in a block: enough to fill it, and to keep its margin shorter than itself."""
+    return max(1, BLOCK_SAMPLES // windowing.stride, math.ceil(windowing.overlap / windowing.stride))
 
 
 def assign_blocks(samples: DataFrame, layout: BlockLayout) -> DataFrame:
     """Add each sample's ``block`` and ``position``, repeating the samples that lie in a margin."""
-    block = f"(sample_idx + {layout.before}) div {layout.length}"
+    index = F.col("sample_idx")
+    block = div(index + layout.before, layout.length)
     if layout.before or layout.after:
-        block = f"explode(sequence(greatest(sample_idx - {layout.after}, 0) div {layout.length}, {block}))"
-    return extend(extend(samples, block=block), position=f"int(sample_idx - block * {layout.length})")
+        first_block = div(F.greatest(index - layout.after, F.lit(0)), layout.length)
+        block = F.explode(F.sequence(first_block, block))
+    position = (index - F.col("block") * layout.length).cast("int")
+    return samples.withColumn("block", block).withColumn("position", position)
 
 
 def pack_blocks(feeds: Sequence[DataFrame], keys: Sequence[str], layout: BlockLayout) -> DataFrame:
     """Gather feeds of ``keys``, ``sample_idx`` and channel columns into blocks, in one shuffle.
 
     Repeated rows collapse before the shuffle, and NaN and infinite values become null. ``positions`` are
-    those of the first feed, so with several feeds keep only blocks in which they agree.
+    those of the first feed, so with several feeds use only the blocks of recordings in which they agree.
     """
-    channels = {
-        f"feed_{number}": [name for name in feed.columns if name not in (*keys, "sample_idx")]
-        for number, feed in enumerate(feeds)
-    }
-    parts = []
-    for feed, (column, names) in zip(feeds, channels.items()):
-        values = ", ".join(f"{finite(name)} AS {name}" for name in names)
-        sample = f"struct(position, {values}) AS {column}"
-        parts.append(project(assign_blocks(feed, layout), *keys, "block", sample))
+    parts, sample_sets, arrays = [], [], []
+    for number, feed in enumerate(feeds):
+        column = f"feed_{number}"
+        channels = [name for name in feed.columns if name not in (*keys, "sample_idx")]
+        sample = F.struct("position", *(finite(F.col(name)).alias(name) for name in channels))
+        parts.append(assign_blocks(feed, layout).select(*keys, "block", sample.alias(column)))
+        sample_sets.append(F.sort_array(F.collect_set(column)).alias(column))
+        arrays += [f"{column}.{name}" for name in channels]
     samples = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    sets = {column: f"sort_array(collect_set({column}))" for column in channels}
-    arrays = {name: f"{column}.{name}" for column, names in channels.items() for name in names}
-    blocks = summarize(samples, [*keys, "block"], **sets)
-    return project(blocks, *keys, "block", positions="feed_0.position", **arrays)
+    blocks = samples.groupBy(*keys, "block").agg(*sample_sets)
+    return blocks.select(*keys, "block", F.col("feed_0.position").alias("positions"), *arrays)
 
 
 def unpack_blocks(blocks: DataFrame, keys: Sequence[str], layout: BlockLayout) -> DataFrame:
     """One row per sample that a block owns, with its ``sample_idx``."""
     channels = _channels(blocks, keys)
-    names = ", ".join(channels)
-    samples = project(blocks, *keys, "block", f"inline(arrays_zip(positions, {names})) AS (position, {names})")
-    owned = samples.where(f"position >= 0 AND position < {layout.length}")
-    return project(owned, *keys, f"block * {layout.length} + position AS sample_idx", *channels)
+    position = F.col("position")
+    return (
+        blocks.select(*keys, "block", F.inline(F.arrays_zip("positions", *channels)).alias("position", *channels))
+        .where(position.between(0, layout.length - 1))
+        .select(*keys, (F.col("block") * layout.length + position).alias("sample_idx"), *channels)
+    )
+
+
+def segment(
+    samples: DataFrame, keys: Sequence[str], channels: Sequence[str], windowing: Windowing = Windowing()
+) -> DataFrame:
+    """Cut a row-per-sample table with any keys and channels into windows that span no hole.
+
+    Returns the keys, ``window_idx`` and an array per channel.
+    """
+    feed = samples.select(*keys, "sample_idx", *channels)
+    return cut_windows(pack_blocks([feed], keys, BlockLayout.for_windows(windowing)), keys, windowing)
 
 
 def cut_windows(blocks: DataFrame, keys: Sequence[str], windowing: Windowing) -> DataFrame:
-    """One row per window that has all its samples, from blocks laid out by ``BlockLayout.for_windows``.
+    """One row per window that has all its samples, from blocks laid out by ``BlockLayout.for_windows``."""
+    channels, per_block = _channels(blocks, keys), windows_per_block(windowing)
+    slots = blocks.withColumn("slot", explode_below(per_block))
+    named = slots.withColumn("window_idx", F.col("block") * per_block + F.col("slot"))
+    return slice_windows(named, [*keys, "window_idx"], channels, windowing)
+
+
+def cut_listed_windows(blocks: DataFrame, wanted: DataFrame, keys: Sequence[str], windowing: Windowing) -> DataFrame:
+    """Add the channels to each row of ``wanted``, which names a window by ``keys`` and ``window_idx``.
 
-    A block with a ``slots`` column gives only the windows at those places, counted from its first.
+    The list goes to the blocks, on the key that they were just grouped by, so the blocks stay in place.
     """
-    size, stride = windowing.size, windowing.stride
-    per_block = BlockLayout.for_windows(windowing).length // stride
-    wanted = "slots" if "slots" in blocks.columns else f"sequence(0, {per_block - 1})"
-    slots = extend(blocks, slot=f"explode({wanted})")
-    slots = extend(slots, start=f"int(array_position(positions, slot * {stride}))")
-    # Positions are distinct and sorted, so a window with both ends in their places has no hole.
-    whole = slots.where(f"start > 0 AND get(positions, start + {size - 2}) = slot * {stride} + {size - 1}")
-    slices = {name: f"slice({name}, start, {size})" for name in _channels(blocks, keys)}
-    return project(whole, *keys, window_idx=f"block * {per_block} + slot", **slices)
+    placed = wanted.withColumn("block", div(F.col("window_idx"), windows_per_block(windowing)))
+    named = blocks.join(placed.hint("shuffle_hash"), [*keys, "block"])
+    return slice_windows(named, wanted.columns, _channels(blocks, keys), windowing)
 
 
-def segment(
-    samples: DataFrame, keys: Sequence[str], channels: Sequence[str], windowing: Windowing = Windowing()
-) -> DataFrame:
-    """Cut a row-per-sample table with any keys and channels into windows that span no hole."""
-    feed = project(samples, *keys, "sample_idx", *channels)
-    return cut_windows(pack_blocks([feed], keys, BlockLayout.for_windows(windowing)), keys, windowing)
+def slice_windows(blocks: DataFrame, kept: Sequence[str], channels: Sequence[str], windowing: Windowing) -> DataFrame:
+    """From blocks that each name a ``window_idx``, the ``kept`` columns and that window, if it is whole."""
+    slot = F.col("window_idx") % windows_per_block(windowing)
+    first_position = (slot * windowing.stride).cast("int")
+    start = F.col("_start")
+    # Positions are distinct and sorted, so a window with both ends in their places has no hole.
+    ends_in_place = F.get("positions", start + (windowing.size - 2)) == first_position + (windowing.size - 1)
+    return (
+        blocks.withColumn("_start", F.array_position("positions", first_position).cast("int"))
+        .where((start > 0) & ends_in_place)
+        .select(*kept, *(F.slice(name, start, windowing.size).alias(name) for name in channels))
+    )
 
 
 def _channels(blocks: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [name for name in blocks.columns if name not in (*keys, "block", "positions", "slots")]
+    return [name for name in blocks.columns if name not in (*keys, "block", "positions")]

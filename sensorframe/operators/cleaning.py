@@ -1,20 +1,25 @@
-"""Repair and normalization of windows. Each window is treated on its own, so nothing is shuffled."""
+"""Repair and normalization of windows. Each window is treated on its own, so nothing is shuffled.
+
+A window row has an ``array<double>`` per channel, in which null marks a missing value.
+"""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sensorframe.functions import signals
 from sensorframe.functions.repairs import SPIKE_THRESHOLD, dropout_rule, spike_rule, window_repair
-from sensorframe.operators.frames import extend, project, summarize
 from sensorframe.schemas import ACC_CHANNELS, CHANNELS, PPG_CHANNELS
 
 
 def repair_missing(windows: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Fill single missing values from their two neighbours. Runs of them stay missing."""
-    return extend(windows, **{name: signals.fill_gaps(name) for name in channels})
+    return _map_channels(windows, channels, signals.fill_gaps)
 
 
 def repair_zeros(windows: DataFrame, channels: Sequence[str] = PPG_CHANNELS) -> DataFrame:
@@ -31,61 +36,79 @@ def repair_spikes(
 
 def clean(windows: DataFrame) -> DataFrame:
     """Fill missing values, then repair pulse dropouts and accelerometer spikes."""
-    return project(repair_spikes(repair_zeros(repair_missing(windows))), *windows.columns)
+    return windows.transform(repair_missing).transform(repair_zeros).transform(repair_spikes).select(*windows.columns)
 
 
 def center(windows: DataFrame, channels: Sequence[str] = ACC_CHANNELS) -> DataFrame:
     """Remove gravity and offset by subtracting each channel's window mean."""
-    return extend(windows, **{name: signals.centered(name) for name in channels})
+    return _map_channels(windows, channels, signals.centered)
 
 
 def standardize(windows: DataFrame, channels: Sequence[str] = PPG_CHANNELS) -> DataFrame:
     """Scale each channel to mean 0 and deviation 1, adding its former ``<channel>_mean`` and ``<channel>_sd``."""
-    scaled = extend(windows, **{name: signals.standardized(name) for name in channels})
-    moments = {f"{name}_{field}": f"{name}.{field}" for name in channels for field in ("mean", "sd")}
-    return extend(scaled, **{name: f"{name}.scores" for name in channels}, **moments)
+    scores = {name: F.col(f"{name}.scores") for name in channels}
+    moments = {f"{name}_{field}": F.col(f"{name}.{field}") for name in channels for field in ("mean", "sd")}
+    return _map_channels(windows, channels, signals.standardized).withColumns(scores | moments)
 
 
 def normalize(windows: DataFrame) -> DataFrame:
     """Centre the accelerometer axes and standardize the pulse."""
-    return project(standardize(center(windows)), *windows.columns)
+    return windows.transform(center).transform(standardize).select(*windows.columns)
 
 
 def prepare(windows: DataFrame) -> DataFrame:
     """Clean and normalize raw windows, as the network expects them."""
-    return normalize(clean(windows))
+    return windows.transform(clean).transform(normalize)
 
 
 def flag_usable(windows: DataFrame) -> DataFrame:
     """Add ``usable``: whether no channel has a missing value."""
-    return extend(windows, usable=" AND ".join(map(signals.all_finite, CHANNELS)))
+    return windows.withColumn("usable", reduce(operator.and_, (signals.all_finite(F.col(name)) for name in CHANNELS)))
 
 
 def summarize_repairs(windows: DataFrame) -> DataFrame:
     """Clean raw windows and count, per subject and channel, what each rule did and what stayed missing."""
+    missing = {name: signals.count_missing(F.col(name)) for name in CHANNELS}
 
     def note_missing(rows: DataFrame, stage: str) -> DataFrame:
-        return extend(rows, **{f"{name}_{stage}": signals.count_missing(name) for name in CHANNELS})
-
-    filled = note_missing(repair_missing(note_missing(windows, "raw")), "unfilled")
-    cleaned = note_missing(repair_spikes(repair_zeros(filled)), "final")
+        return rows.withColumns({f"{name}_{stage}": count for name, count in missing.items()})
+
+    cleaned = (
+        windows.transform(note_missing, "raw")
+        .transform(repair_missing)
+        .transform(note_missing, "unfilled")
+        .transform(repair_zeros)
+        .transform(repair_spikes)
+        .transform(note_missing, "final")
+    )
     stages = ("raw", "unfilled", "repairs", "final")
-    cells = ", ".join(f"'{name}', " + ", ".join(f"{name}_{stage}" for stage in stages) for name in CHANNELS)
-    counts = project(cleaned, "subject_id", f"stack({len(CHANNELS)}, {cells}) AS (channel, {', '.join(stages)})")
-    return summarize(
-        counts,
-        ["subject_id", "channel"],
-        n_windows="count(*)",
-        n_missing="sum(raw)",
-        n_filled="sum(raw - unfilled)",
-        n_zeros="sum(IF(channel = 'ppg', repairs, 0))",
-        n_spikes="sum(IF(channel = 'ppg', 0, repairs))",
-        n_left_missing="sum(final)",
-        n_spoiled_windows="count_if(final > 0)",
+    by_channel = F.array(
+        *(
+            F.struct(F.lit(name).alias("channel"), *(F.col(f"{name}_{stage}").alias(stage) for stage in stages))
+            for name in CHANNELS
+        )
     )
+    is_pulse, repairs = F.col("channel").isin(*PPG_CHANNELS), F.col("repairs")
+    return (
+        cleaned.select("subject_id", F.inline(by_channel))
+        .groupBy("subject_id", "channel")
+        .agg(
+            F.count("*").alias("n_windows"),
+            F.sum("raw").alias("n_missing"),
+            (F.sum("raw") - F.sum("unfilled")).alias("n_filled"),
+            F.sum(F.when(is_pulse, repairs).otherwise(0)).alias("n_zeros"),
+            F.sum(F.when(is_pulse, 0).otherwise(repairs)).alias("n_spikes"),
+            F.sum("final").alias("n_left_missing"),
+            F.count_if(F.col("final") > 0).alias("n_spoiled_windows"),
+        )
+    )
+
+
+def _map_channels(windows: DataFrame, channels: Sequence[str], function: Callable[[Column], Column]) -> DataFrame:
+    return windows.withColumns({name: function(F.col(name)) for name in channels})
 
 
-def _repair(windows: DataFrame, channels: Sequence[str], repair: Callable[[str], Column]) -> DataFrame:
-    results = windows.withColumns({name: repair(name) for name in channels})
-    counts = {f"{name}_repairs": f"{name}.n_repairs" for name in channels}
-    return extend(results, **{name: f"{name}.repaired" for name in channels}, **counts)
+def _repair(windows: DataFrame, channels: Sequence[str], repair: Callable[[Column], Column]) -> DataFrame:
+    repaired = {name: F.col(f"{name}.repaired") for name in channels}
+    counts = {f"{name}_repairs": F.col(f"{name}.n_repairs") for name in channels}
+    return _map_channels(windows, channels, repair).withColumns(repaired | counts)

@@ -1,183 +1,81 @@
-"""Stored examples and their versions: choosing a version, checking it and comparing two."""
+"""Stored examples: their keys, their order, and whether a network can use them.
+
+An example has a ``subject_id``, a ``label`` and one array per channel. It is keyed by an ``example_id``, or
+in a freshly preprocessed dataset by its window and ``copy_idx``.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.functions.logits import is_class
+from sensorframe.functions.labels import is_class
 from sensorframe.functions.signals import all_finite, finite_elements
-from sensorframe.operators.frames import extend, project, summarize
-from sensorframe.operators.skew import lookup_join, task_count
 from sensorframe.schemas import CHANNELS, WINDOW_KEY
-from sensorframe.settings import LATEST, DatasetSettings
-
-EXAMPLE_FAULTS = ("bad_shape", "bad_label", "not_finite")
-
-
-class UnknownVersion(LookupError):
-    """The dataset version that was asked for has not been published."""
-
-
-@dataclass(frozen=True)
-class DatasetVersion:
-    """One published version. ``number`` is None, and there are no examples, before the first is published."""
-
-    number: int | None
-    settings: DatasetSettings
-    examples: DataFrame
-
+from sensorframe.session import task_count
 
-def open_version(commits: DataFrame, examples: DataFrame, version: int | str | datetime = LATEST) -> DatasetVersion:
-    """Choose a committed version: ``"latest"``, a number, or the latest as of a UTC time.
 
-    The choice becomes a constant filter, which reaches the scan of ``examples``.
-    """
-    if isinstance(version, datetime):
-        commits = commits.where(f"committed_at <= TIMESTAMP_NTZ '{version.isoformat()}'")
-    elif version != LATEST:
-        commits = commits.where(f"data_version = {int(version)}")
-    commit = commits.orderBy(F.desc("data_version")).first()
-    if commit is None and (version == LATEST or isinstance(version, datetime)):
-        return DatasetVersion(None, DatasetSettings(), examples.where("false"))
-    if commit is None:
-        raise UnknownVersion(f"dataset version {version} is not committed")
-    return committed_version(commit, examples)
+def example_key(examples: DataFrame) -> list[str]:
+    """The columns that identify an example."""
+    return ["example_id"] if "example_id" in examples.columns else [*WINDOW_KEY, "copy_idx"]
 
 
-def committed_version(commit: Row, examples: DataFrame) -> DatasetVersion:
-    """The version that one row of ``dataset_commits`` describes."""
-    settings = DatasetSettings(commit.window_size, commit.overlap, tuple(commit.classes))
-    return DatasetVersion(commit.data_version, settings, examples.where(f"data_version = {commit.data_version}"))
-
-
-def example_key(examples: DataFrame) -> tuple[str, ...]:
-    """The columns that identify an example: its id, or in a freshly preprocessed dataset its window and copy."""
-    return ("example_id",) if "example_id" in examples.columns else (*WINDOW_KEY, "copy_idx")
+def example_order(examples: DataFrame) -> list[Column]:
+    """What puts one subject's examples in stored order."""
+    if "example_id" in examples.columns:
+        return [F.col("example_id")]
+    return [F.col("copy_idx") > 0, *map(F.col, ("label", "copy_idx", "record_id", "window_idx"))]
 
 
-def example_order(examples: DataFrame) -> tuple[str, ...]:
-    """The expressions that put one subject's examples in stored order."""
-    if "example_id" in examples.columns:
-        return ("example_id",)
-    return ("copy_idx > 0", "label", "copy_idx", "record_id", "window_idx")
+def select_keyed(examples: DataFrame, *columns: str) -> DataFrame:
+    """The example key, followed by those of ``columns`` that are not part of it."""
+    return examples.select(*dict.fromkeys([*example_key(examples), *columns]))
 
 
 def spread(examples: DataFrame) -> DataFrame:
     """Deal the examples evenly to all tasks. A network's work on a row far outweighs the row's shuffle."""
-    return examples.repartition(task_count(examples), *example_key(examples))
+    return examples.repartition(task_count(examples.sparkSession), *example_key(examples))
 
 
-def has_shape(window_size: int | str) -> str:
-    """SQL: whether every channel is there and has ``window_size`` elements."""
-    return "(" + " AND ".join(f"array_size({name}) <=> {window_size}" for name in CHANNELS) + ")"
+def channel_lengths() -> Column:
+    """The distinct lengths of an example's channels; null stands for an absent channel."""
+    return F.array_distinct(F.array(*map(F.array_size, CHANNELS)))
 
 
-def is_usable(window_size: int, n_classes: int) -> str:
-    """SQL: whether a network can learn from the example: a known label, the right shape, finite values."""
-    return " AND ".join([is_class("label", n_classes), has_shape(window_size), *map(all_finite, CHANNELS)])
+def has_shape(window_size: int) -> Column:
+    """Whether every channel is there and has ``window_size`` elements."""
+    return channel_lengths() == F.lit([window_size])
+
+
+def is_usable(window_size: int, n_classes: int) -> Column:
+    """Whether a network can learn from the example: a known label, the right shape and finite values."""
+    finite_channels = (all_finite(F.col(name)) for name in CHANNELS)
+    return reduce(operator.and_, finite_channels, is_class(F.col("label"), n_classes) & has_shape(window_size))
 
 
 def with_finite_channels(examples: DataFrame) -> DataFrame:
     """Put null in place of the channels' NaN and infinite elements."""
-    return extend(examples, **{name: finite_elements(name) for name in CHANNELS})
+    return examples.withColumns({name: finite_elements(F.col(name)) for name in CHANNELS})
 
 
-def split_features_labels(examples: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
-    """The channels and the labels as two tables, both with the example key and the ``carried`` columns."""
-    key = (*example_key(examples), *carried)
-    return project(examples, *key, *CHANNELS), project(examples, *dict.fromkeys((*key, "label")))
+def describe_shape(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What a network for the examples must be built for: their number, classes, channels and range of lengths."""
+    return examples.groupBy(*by).agg(
+        F.count("*").alias("n_examples"),
+        F.count_distinct("label").alias("n_classes"),
+        F.max(sum(F.isnotnull(name).cast("int") for name in CHANNELS)).alias("n_channels"),
+        F.min(F.array_min(channel_lengths())).alias("min_steps"),
+        F.max(F.array_max(channel_lengths())).alias("max_steps"),
+    )
 
 
 def count_by_subject(examples: DataFrame, subjects: DataFrame | None = None) -> DataFrame:
     """The subject index: ``n_examples`` per subject, with 0 for those of ``subjects`` that have none."""
-    rows = project(examples, "subject_id", n="1")
+    rows = examples.select("subject_id", F.lit(1).alias("n"))
     if subjects is not None:
-        rows = rows.unionByName(project(subjects, "subject_id", n="0"))
-    return summarize(rows, ["subject_id"], n_examples="sum(n)")
-
-
-def describe_versions(commits: DataFrame, examples: DataFrame) -> DataFrame:
-    """Every version with its settings and size. One that has examples but no commit is an unfinished write."""
-    counts = {"n_examples": "sum(n)", "n_subjects": "count(DISTINCT subject_id)", "n_labels": "count(DISTINCT label)"}
-    classes = summarize(examples, ["data_version", "subject_id", "label"], n="count(*)")
-    versions = commits.join(summarize(classes, ["data_version"], **counts), "data_version", "full")
-    latest = commits.selectExpr("max(data_version)").scalar()
-    return project(
-        versions.withColumn("is_latest", F.col("data_version").eqNullSafe(latest)),
-        "data_version",
-        "committed_at IS NOT NULL AS committed",
-        "committed_at",
-        "window_size",
-        "overlap",
-        "is_latest",
-        **{name: f"coalesce({name}, 0)" for name in counts},
-    )
-
-
-def flag_faults(commits: DataFrame, examples: DataFrame) -> DataFrame:
-    """The id and version of every committed example, with a flag for each of ``EXAMPLE_FAULTS``."""
-    sizes = ", ".join(f"array_size({name})" for name in CHANNELS)
-    facts = project(
-        examples,
-        "example_id",
-        "data_version",
-        "label",
-        sizes=f"array_distinct(array({sizes}))",
-        not_finite=" OR ".join(f"({name} IS NOT NULL AND NOT {all_finite(name)})" for name in CHANNELS),
-    )
-    declared = project(commits, "data_version", "window_size", n_classes="size(classes)")
-    return project(
-        lookup_join(facts, declared, ["data_version"], "inner", spread_by=["example_id"]),
-        "example_id",
-        "data_version",
-        bad_shape="NOT sizes <=> array(window_size)",
-        bad_label=f"NOT {is_class('label', 'n_classes')}",
-        not_finite="not_finite",
-    )
-
-
-def count_faults(commits: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Per committed version, the counts of ``flag_faults``. Missing values alone do not fail a version."""
-    versions = project(commits, "data_version").unionByName(flagged, allowMissingColumns=True)
-    counts = summarize(
-        versions,
-        ["data_version"],
-        n_examples="count(example_id)",
-        **{f"n_{fault}": f"count_if({fault})" for fault in EXAMPLE_FAULTS},
-        n_sound=f"count_if(NOT ({' OR '.join(EXAMPLE_FAULTS)}))",
-    )
-    return extend(counts, passed="n_bad_shape = 0 AND n_bad_label = 0")
-
-
-def diff_examples(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per subject, how many examples ``new`` kept, removed and added. Content counts; ids do not.
-
-    Examples are compared by a 128-bit fingerprint of their channels, so that only it is shuffled.
-    """
-    # The hash skips nulls, so each channel's length and the places of its nulls go in too.
-    content = ", ".join(
-        f"coalesce(array_size({name}), -1), {name}, IF({all_finite(name)}, NULL, transform({name}, x -> x IS NULL))"
-        for name in CHANNELS
-    )
-    fingerprint = {"high": f"xxhash64(1, {content})", "low": f"xxhash64(2, {content})"}
-    both = project(old, "subject_id", "label", **fingerprint, is_new="false").unionByName(
-        project(new, "subject_id", "label", **fingerprint, is_new="true")
-    )
-    keys = ["subject_id", "label", *fingerprint]
-    subjects = summarize(
-        summarize(both, keys, n_old="count_if(NOT is_new)", n_new="count_if(is_new)"),
-        ["subject_id"],
-        n_kept="sum(least(n_old, n_new))",
-        n_removed="sum(greatest(n_old - n_new, 0))",
-        n_added="sum(greatest(n_new - n_old, 0))",
-    )
-    status = """
-        CASE WHEN n_kept + n_removed = 0 THEN 'joined'
-             WHEN n_kept + n_added = 0 THEN 'left'
-             WHEN n_removed + n_added = 0 THEN 'unchanged'
-             ELSE 'changed' END"""
-    return extend(subjects, status=status)
+        rows = rows.union(subjects.select("subject_id", F.lit(0)))
+    return rows.groupBy("subject_id").agg(F.sum("n").alias("n_examples"))

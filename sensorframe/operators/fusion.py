@@ -9,26 +9,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sensorframe.functions.integers import div
+from sensorframe.functions.labels import label_of
+from sensorframe.operators.alignment import position_words
 from sensorframe.operators.blocks import BlockLayout, cut_windows, pack_blocks, unpack_blocks
-from sensorframe.operators.coverage import labelled, position_words
-from sensorframe.operators.frames import extend, project, summarize
+from sensorframe.operators.ranges import WORD_BITS
 from sensorframe.operators.skew import with_group_totals
-from sensorframe.schemas import ACC_CHANNELS, CLASSES, PPG_CHANNELS, RAW_RECORDING_KEY, RECORDING_KEY
+from sensorframe.schemas import BLOCK_KEY, CLASSES, RECORDING_KEY, SENSOR_CHANNELS
 from sensorframe.settings import Windowing
 
-BLOCK_KEY = (*RECORDING_KEY, "block")
 
+def labelled(rows: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Keep the rows whose ``activity`` is exactly one of ``classes``, and add its ``label``."""
+    activity = F.col("activity")
+    return rows.where(activity.isin(*classes)).withColumn("label", label_of(activity, classes))
 
-def fuse_blocks(
-    acc: DataFrame, ppg: DataFrame, layout: BlockLayout, classes: Sequence[str] = CLASSES
-) -> DataFrame:
+
+def labelled_channels(feed: DataFrame, sensor: str, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """The ``labelled`` samples of one sensor's feed, with only their key and channels."""
+    return labelled(feed, classes).select(*RECORDING_KEY, "sample_idx", *SENSOR_CHANNELS[sensor])
+
+
+def fuse_blocks(acc: DataFrame, ppg: DataFrame, layout: BlockLayout, classes: Sequence[str] = CLASSES) -> DataFrame:
     """The kept recordings as blocks with all four channels."""
-    acc = project(labelled(acc, classes), *RECORDING_KEY, "sample_idx", *ACC_CHANNELS)
-    ppg = project(labelled(ppg, classes), *RECORDING_KEY, "sample_idx", *PPG_CHANNELS)
+    feeds = [labelled_channels(acc, "acc", classes), labelled_channels(ppg, "ppg", classes)]
+    kept = _kept_blocks(position_words(*feeds, RECORDING_KEY), layout)
     # The verdicts join on the key that the blocks were just grouped by, so the blocks stay in place.
-    kept = _kept_blocks(position_words(acc, ppg, RECORDING_KEY), layout).hint("shuffle_hash")
-    return pack_blocks([acc, ppg], RECORDING_KEY, layout).join(kept, list(BLOCK_KEY), "left_semi")
+    return pack_blocks(feeds, RECORDING_KEY, layout).join(kept.hint("shuffle_hash"), list(BLOCK_KEY), "left_semi")
 
 
 def fuse_samples(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -41,18 +50,18 @@ def fuse_windows(
     acc: DataFrame, ppg: DataFrame, windowing: Windowing = Windowing(), classes: Sequence[str] = CLASSES
 ) -> DataFrame:
     """One row per whole window of a kept recording, unrepaired."""
-    blocks = fuse_blocks(acc, ppg, BlockLayout.for_windows(windowing), classes)
-    return cut_windows(blocks, RECORDING_KEY, windowing)
-
-
-def dropped_recordings(recordings: DataFrame) -> DataFrame:
-    """The rows of ``measure_recordings`` that fusion leaves out, each with its ``reason``."""
-    counts = (*RAW_RECORDING_KEY, "n_acc", "n_ppg", "n_shared")
-    return project(recordings.where("NOT kept"), *counts, reason="IF(label IS NULL, 'other_activity', status)")
+    return cut_windows(fuse_blocks(acc, ppg, BlockLayout.for_windows(windowing), classes), RECORDING_KEY, windowing)
 
 
 def _kept_blocks(words: DataFrame, layout: BlockLayout) -> DataFrame:
-    touched = f"explode(sequence((word * 64) div {layout.length}, (word * 64 + 63) div {layout.length}))"
-    blocks = summarize(extend(words, block=touched), BLOCK_KEY, shared="every(acc_bits = ppg_bits)")
-    judged = with_group_totals(blocks, RECORDING_KEY, spread_by=["block"], kept="every(shared)")
-    return project(judged.where("shared AND kept"), *BLOCK_KEY)
+    """The key of every block of the recordings in which both feeds hold the same positions."""
+    first_idx = F.col("word") * WORD_BITS
+    touched = F.sequence(div(first_idx, layout.length), div(first_idx + (WORD_BITS - 1), layout.length))
+    blocks = (
+        words.withColumn("block", F.explode(touched))
+        .groupBy(*BLOCK_KEY)
+        .agg(F.every(F.col("acc_bits") == F.col("ppg_bits")).alias("shared"))
+    )
+    judged = with_group_totals(blocks, RECORDING_KEY, F.every("shared").alias("kept"), spread_by=["block"])
+    # Reading the same columns on both sides of that join lets Spark compute the words once.
+    return judged.where("shared AND kept").select(*BLOCK_KEY)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sensorframe.functions.text import activity_of, recording_path_fields, subject_of_folder
-from sensorframe.operators.frames import extend, per_class, project, summarize
+from sensorframe.functions.labels import label_of
+from sensorframe.functions.parsing import recording_path_fields, subject_of_folder
 from sensorframe.operators.ordering import with_max_before
-from sensorframe.schemas import CLASSES, RAW_RECORDING_KEY
+from sensorframe.schemas import CLASSES, RAW_RECORDING_KEY, SENSOR_CHANNELS
 
 
 def identify_files(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """Add the recording and ``sensor`` that each path names; null for a stray file."""
-    return extend(files, **recording_path_fields("file_path", classes))
+    """Add the recording, ``label`` and ``sensor`` that each path names; null for a stray file."""
+    parsed = files.withColumns(recording_path_fields(F.col("file_path"), classes))
+    return parsed.withColumn("label", label_of(F.col("activity"), classes))
 
 
 def recording_files(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -24,56 +26,66 @@ def recording_files(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataF
 
 def list_files(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Every file with its size, its upload time and the recording that it belongs to, if any."""
-    return project(files, "file_path", "size_bytes", "modified_at", **recording_path_fields("file_path", classes))
+    recording = ("subject_id", "activity", "label", "record_id", "sensor")
+    return identify_files(files, classes).select("file_path", "size_bytes", "modified_at", *recording)
 
 
 def subjects_with_files(files: DataFrame) -> DataFrame:
     """The ``subject_id`` of every subject folder that holds a file, of whatever kind."""
-    nested = files.where("contains(file_path, '/')")
-    subjects = project(nested, subject_id=subject_of_folder("substring_index(file_path, '/', 1)"))
-    return subjects.where("subject_id IS NOT NULL").distinct()
+    return (
+        files.where(F.col("file_path").contains("/"))
+        .select(subject_of_folder(F.substring_index("file_path", "/", 1)).alias("subject_id"))
+        .dropna()
+        .distinct()
+    )
 
 
 def describe_subjects(files: DataFrame) -> DataFrame:
     """Per subject folder: its files, bytes and last upload, and how many ids were skipped just before it."""
-    subjects = summarize(
-        extend(files, subject_id=subject_of_folder("folder")).where("subject_id IS NOT NULL"),
-        ["subject_id"],
-        n_files="count(*)",
-        total_bytes="sum(size_bytes)",
-        last_upload="max(modified_at)",
+    subject_id = F.col("subject_id")
+    subjects = (
+        files.groupBy(subject_of_folder(F.col("folder")).alias("subject_id"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.max("modified_at").alias("last_upload"),
+        )
+        .where(subject_id.isNotNull())
+    )
+    return (
+        with_max_before(subjects, "expected_id", subject_id + 1, ["subject_id"])
+        .withColumn("n_skipped_before", subject_id - F.zeroifnull("expected_id"))
+        .drop("expected_id")
     )
-    subjects = with_max_before(subjects, "previous_id", "subject_id", ["subject_id"])
-    return extend(subjects, n_skipped_before="subject_id - coalesce(previous_id + 1, 0)").drop("previous_id")
 
 
 def pair_recordings(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """One row per recording with a file: both paths, whether it is ``paired``, and since when."""
-    return summarize(
-        recording_files(files, classes),
-        [*RAW_RECORDING_KEY, "label"],
-        acc_path="max(IF(sensor = 'acc', file_path, NULL))",
-        ppg_path="max(IF(sensor = 'ppg', file_path, NULL))",
-        paired="count(*) = 2",
-        complete_at="IF(count(*) = 2, max(modified_at), NULL)",
+    paths = [
+        F.max(F.when(F.col("sensor") == sensor, F.col("file_path"))).alias(f"{sensor}_path")
+        for sensor in SENSOR_CHANNELS
+    ]
+    paired = F.count("*") == len(SENSOR_CHANNELS)
+    return (
+        recording_files(files, classes)
+        .groupBy(*RAW_RECORDING_KEY)
+        .agg(*paths, paired.alias("paired"), F.when(paired, F.max("modified_at")).alias("complete_at"))
     )
 
 
 def count_recordings(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Per subject and class: its paired and unpaired recordings, and whether the pairs are numbered 1 to n."""
-    counts = per_class(
-        pair_recordings(files, classes),
-        ["subject_id"],
-        len(classes),
-        n_recordings="count_if(paired)",
-        n_unpaired="count_if(NOT paired)",
-        last_record="max(IF(paired, record_id, NULL))",
-    )
-    return project(
-        counts,
-        "subject_id",
-        f"{activity_of('label', classes)} AS activity",
-        "n_recordings",
-        "n_unpaired",
-        numbered_from_one="coalesce(last_record, 0) = n_recordings",
+    belongs, paired = F.col("activity") == F.col("own_activity"), F.col("paired")
+    n_recordings = F.count_if(belongs & paired)
+    last_record = F.max(F.when(belongs & paired, F.col("record_id")).otherwise(0))
+    return (
+        pair_recordings(files, classes)
+        .withColumnRenamed("activity", "own_activity")
+        .withColumn("activity", F.explode(F.lit(list(classes))))
+        .groupBy("subject_id", "activity")
+        .agg(
+            n_recordings.alias("n_recordings"),
+            F.count_if(belongs & ~paired).alias("n_unpaired"),
+            (last_record == n_recordings).alias("numbered_from_one"),
+        )
     )

@@ -8,37 +8,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from sensorframe.functions import logits
-from sensorframe.functions.text import activity_of
-from sensorframe.operators.frames import extend, over, project, summarize
-from sensorframe.operators.ordering import with_rank
-from sensorframe.operators.skew import lookup_join, with_group_totals
-from sensorframe.schemas import CLASSES
+from sensorframe.functions.integers import div
+from sensorframe.functions.labels import activity_of, is_class
+from sensorframe.operators.ordering import with_sum_before
+from sensorframe.operators.skew import lookup_join
+from sensorframe.schemas import CLASSES, N_CLASSES
+from sensorframe.storage import checkpoint
 
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 PREDICTION_KEY = ("run_id", "example_no")
-N_CLASSES = len(CLASSES)
 
 
-def is_right(n_classes: int = N_CLASSES) -> str:
-    """SQL: whether an outcome's prediction is its label; null if it is not scorable."""
-    return f"IF({logits.is_class('label', n_classes)}, prediction = label, NULL)"
+def is_right(n_classes: int = N_CLASSES) -> Column:
+    """Whether an outcome's prediction is its label; null if it is not scorable."""
+    label = F.col("label")
+    return F.when(is_class(label, n_classes), F.col("prediction") == label)
 
 
-def logged_outcomes(predictions: DataFrame, *carried: str, n_classes: int = N_CLASSES) -> DataFrame:
+def with_prediction(predictions: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """Add the ``prediction`` of logged ``logits``. Both become null unless there is one finite logit per class."""
+    scores = F.col("logits")
+    checked = predictions.withColumn("logits", logits.sound(scores, n_classes))
+    return checked.withColumn("prediction", logits.argmax(scores))
+
+
+def logged_outcomes(predictions: DataFrame, *carried: Column | str, n_classes: int = N_CLASSES) -> DataFrame:
     """The outcome of each logged example, once however often it was delivered, with the ``carried`` columns."""
-    prediction = logits.argmax("logits", n_classes)
-    return project(predictions, *PREDICTION_KEY, *carried, "label", prediction=prediction).distinct()
+    return with_prediction(predictions, n_classes).select(*PREDICTION_KEY, "label", "prediction", *carried).distinct()
 
 
 def explain_predictions(predictions: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Each logged example's predicted class, its name, its softmax ``confidence`` and whether it is right."""
-    confidence = f"{logits.confidence('logits', len(classes))} AS confidence"
-    outcomes = logged_outcomes(predictions, confidence, n_classes=len(classes))
-    activity = f"{activity_of('prediction', classes)} AS activity"
-    return project(outcomes, *PREDICTION_KEY, "prediction", activity, "confidence", is_right=is_right(len(classes)))
+    confidence = logits.confidence(F.col("logits"), len(classes)).alias("confidence")
+    return logged_outcomes(predictions, confidence, n_classes=len(classes)).select(
+        *PREDICTION_KEY,
+        "prediction",
+        activity_of(F.col("prediction"), classes).alias("activity"),
+        "confidence",
+        is_right(len(classes)).alias("is_right"),
+    )
 
 
 def classification_metrics(outcomes: DataFrame, by: Sequence[str] = (), n_classes: int = N_CLASSES) -> DataFrame:
@@ -46,80 +58,108 @@ def classification_metrics(outcomes: DataFrame, by: Sequence[str] = (), n_classe
 
     A class that is never predicted has precision 0.
     """
-    counts = {"n_scored": "count(is_right)", "n_skipped": "count_if(is_right IS NULL)"}
+    right = F.col("is_right")
+    n_scored = F.count(right)
+    precisions, f1_scores = [], []
     for label in range(n_classes):
-        counts[f"support_{label}"] = f"count(is_right) FILTER (WHERE label = {label})"
-        counts[f"predicted_{label}"] = f"count(is_right) FILTER (WHERE prediction = {label})"
-        counts[f"hits_{label}"] = f"count_if(is_right AND label = {label})"
-
-    def weighted(term: str) -> str:
-        terms = (f"coalesce({term.format(label)}, 0D)" for label in range(n_classes))
-        return f"try_divide({' + '.join(terms)}, n_scored)"
-
-    return project(
-        summarize(extend(outcomes, is_right=is_right(n_classes)), by, **counts),
-        *by,
-        "n_scored",
-        "n_skipped",
-        accuracy=weighted("hits_{0}"),
-        weighted_precision=weighted("support_{0} * try_divide(hits_{0}, predicted_{0})"),
-        # Weighting hits / support by support leaves the hits, so this always equals accuracy.
-        weighted_recall=weighted("hits_{0}"),
-        weighted_f1=weighted("support_{0} * try_divide(2 * hits_{0}, support_{0} + predicted_{0})"),
+        of_class = F.when(F.col("label") == label, right)
+        support, hits = F.count(of_class), F.count_if(of_class)
+        predicted = F.count(F.when(F.col("prediction") == label, right))
+        precisions.append(support * F.zeroifnull(F.try_divide(hits, predicted)))
+        f1_scores.append(support * F.zeroifnull(F.try_divide(hits * 2, support + predicted)))
+    accuracy = F.try_divide(F.count_if(right), n_scored)
+    return (
+        outcomes.withColumn("is_right", is_right(n_classes))
+        .groupBy(*by)
+        .agg(
+            n_scored.alias("n_scored"),
+            (F.count("*") - n_scored).alias("n_skipped"),
+            accuracy.alias("accuracy"),
+            F.try_divide(sum(precisions), n_scored).alias("weighted_precision"),
+            # Weighting hits / support by support leaves the hits, so this always equals accuracy.
+            accuracy.alias("weighted_recall"),
+            F.try_divide(sum(f1_scores), n_scored).alias("weighted_f1"),
+        )
     )
 
 
 def run_accuracy(predictions: DataFrame) -> DataFrame:
     """The ``accuracy`` of each run with logged predictions."""
-    return project(classification_metrics(logged_outcomes(predictions), ["run_id"]), "run_id", "accuracy")
+    return logged_outcomes(predictions).groupBy("run_id").agg(F.avg(is_right().cast("int")).alias("accuracy"))
 
 
 def run_loss(predictions: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """The mean cross-entropy of each run's scorable examples, finite even for huge logits."""
-    losses = project(predictions, *PREDICTION_KEY, loss=logits.cross_entropy("logits", "label", n_classes))
-    return summarize(
-        losses.distinct(), ["run_id"], n_scored="count(loss)", n_skipped="count_if(loss IS NULL)", loss="avg(loss)"
+    loss = logits.cross_entropy(F.col("logits"), F.col("label"), n_classes).alias("loss")
+    return (
+        logged_outcomes(predictions, loss, n_classes=n_classes)
+        .groupBy("run_id")
+        .agg(
+            F.count("loss").alias("n_scored"),
+            F.count_if(F.isnull("loss")).alias("n_skipped"),
+            F.avg("loss").alias("loss"),
+        )
     )
 
 
 def loss_and_accuracy(scored: DataFrame, by: Sequence[str] = (), n_classes: int = N_CLASSES) -> DataFrame:
     """``n_scored``, mean cross-entropy ``loss`` and ``accuracy`` of outcomes that also have their ``logits``."""
-    loss = logits.cross_entropy("logits", "label", n_classes)
-    measured = project(scored, *by, loss=loss, is_right=is_right(n_classes))
-    return summarize(measured, by, n_scored="count(is_right)", loss="avg(loss)", accuracy="avg(int(is_right))")
+    right = is_right(n_classes)
+    return scored.groupBy(*by).agg(
+        F.count(right).alias("n_scored"),
+        F.avg(logits.cross_entropy(F.col("logits"), F.col("label"), n_classes)).alias("loss"),
+        F.avg(right.cast("int")).alias("accuracy"),
+    )
 
 
 def confusion_matrix(outcomes: DataFrame, by: Sequence[str], n_classes: int = N_CLASSES) -> DataFrame:
     """A count for every label and prediction, zeros included, with its share of that label and prediction."""
-    cells = ", ".join(
-        f"struct({label} AS label, {guess} AS prediction,"
-        f" count_if(label = {label} AND prediction = {guess}) AS n_examples)"
-        for label in range(n_classes)
-        for guess in range(n_classes)
-    )
-    matrices = summarize(outcomes.where(f"{is_right(n_classes)} IS NOT NULL"), by, cells=f"array({cells})")
-    shares = {
-        f"share_of_{side}": f"try_divide(n_examples, sum(n_examples) {over([*by, side])})"
+    label, cell = F.col("label"), F.col("cell")
+    shares = [
+        F.try_divide("n_examples", F.sum("n_examples").over(Window.partitionBy(*by, side))).alias(f"share_of_{side}")
         for side in ("label", "prediction")
-    }
-    return extend(project(matrices, *by, "inline(cells)"), **shares)
+    ]
+    return (
+        outcomes.withColumn("cell", F.when(is_class(label, n_classes), label * n_classes + F.col("prediction")))
+        .groupBy(*by)
+        .agg(F.array(*(F.count_if(cell == number) for number in range(n_classes**2))).alias("counts"))
+        .where(F.array_max("counts") > 0)
+        .select(*by, F.posexplode("counts").alias("cell", "n_examples"))
+        .withColumns({"label": div(cell, n_classes).cast("int"), "prediction": cell % n_classes})
+        .select(*by, "label", "prediction", "n_examples", *shares)
+    )
 
 
 def accuracy_by_subject(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Each model's accuracy on each subject over all its runs. ``worst_rank`` 1 marks its hardest subject."""
-    outcomes = extend(logged_outcomes(predictions, "subject_id"), is_right=is_right()).where("is_right IS NOT NULL")
-    tallies = summarize(outcomes, ["run_id", "subject_id"], n_scored="count(*)", n_right="count_if(is_right)")
-    named = lookup_join(tallies, project(runs, "run_id", "model_name"), ["run_id"], "inner", spread_by=["subject_id"])
-    share = "sum(n_right) / sum(n_scored)"
-    subjects = summarize(
-        named,
-        ["model_name", "subject_id"],
-        n_runs="count(*)",
-        accuracy=share,
-        n_scored="sum(n_scored)",
-        n_right="sum(n_right)",
+    right, share_right = is_right(), F.sum("n_right") / F.sum("n_scored")
+    tallies = (
+        logged_outcomes(predictions, "subject_id")
+        .groupBy("run_id", "subject_id")
+        .agg(F.count(right).alias("n_scored"), F.count_if(right).alias("n_right"))
+        .where("n_scored > 0")
+    )
+    subjects = checkpoint(
+        lookup_join(tallies, runs.select("run_id", "model_name"), ["run_id"], spread_by=["subject_id"])
+        .groupBy("model_name", "subject_id")
+        .agg(
+            F.count("*").alias("n_runs"),
+            share_right.alias("accuracy"),
+            F.sum("n_scored").alias("n_scored"),
+            F.sum("n_right").alias("n_right"),
+        )
+    )
+    # Many subjects can tie, so the distinct accuracies are ranked, each weighing as much as its subjects.
+    level_key = ["model_name", "accuracy"]
+    levels = with_sum_before(subjects.groupBy(*level_key).count(), "n_worse", F.col("count"), ["accuracy"], ["model_name"])
+    models = subjects.groupBy("model_name").agg(share_right.alias("model_accuracy"))
+    ranked = lookup_join(subjects, levels, level_key, spread_by=["subject_id"])
+    return lookup_join(ranked, models, ["model_name"], spread_by=["subject_id"]).select(
+        "model_name",
+        "subject_id",
+        "n_runs",
+        "n_scored",
+        "accuracy",
+        "model_accuracy",
+        (F.col("n_worse") + 1).alias("worst_rank"),
     )
-    ranked = with_rank(subjects, "n_worse", ["accuracy"], ["model_name"])
-    ranked = with_group_totals(ranked, ["model_name"], spread_by=["subject_id"], model_accuracy=share)
-    measures = ("n_runs", "n_scored", "accuracy", "model_accuracy")
-    return project(ranked, "model_name", "subject_id", *measures, worst_rank="n_worse + 1")

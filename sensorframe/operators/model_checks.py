@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from sensorframe.operators.examples import has_shape
-from sensorframe.operators.frames import extend, project, summarize
 from sensorframe.operators.splits import listed_subjects
 from sensorframe.schemas import CHANNELS
 
+# The names under which the checks' outcomes are logged.
 CHECK_NAMES = (
     "test_shape_input",
     "test_shape_output",
@@ -24,18 +25,25 @@ PROBE_SIZE = 3
 def network_shapes(weights: DataFrame) -> DataFrame:
     """Each saved network's ``input_steps``, ``n_channels`` and ``n_classes``. No weight is read."""
 
-    def kernel_side(layer: str, axis: int) -> str:
-        return f"max(IF(layer = '{layer}' AND tensor = 'kernel', get(dims, {axis}), NULL))"
+    def kernel_side(layer: str, axis: int) -> Column:
+        return F.max(F.when(F.col("layer") == layer, F.get("dims", axis)))
 
-    return summarize(
-        weights,
-        ["model_version"],
-        input_steps="max(input_steps)",
-        n_channels=kernel_side("dense1", 0),
-        n_classes=kernel_side("dense2", 1),
+    return (
+        weights.where("tensor = 'kernel'")
+        .groupBy("model_version")
+        .agg(
+            F.max("input_steps").alias("input_steps"),
+            kernel_side("dense1", 0).alias("n_channels"),
+            kernel_side("dense2", 1).alias("n_classes"),
+        )
     )
 
 
+def takes_windows(window_size: int) -> Column:
+    """Whether a row of ``network_shapes`` takes windows of this size with all channels."""
+    return (F.col("input_steps") == window_size) & (F.col("n_channels") == len(CHANNELS))
+
+
 def check_networks(weights: DataFrame, examples: DataFrame, subject_splits: DataFrame, window_size: int) -> DataFrame:
     """One row per network and check, with its ``n_violations`` and an ``outcome`` of Passed or Failed.
 
@@ -43,26 +51,30 @@ def check_networks(weights: DataFrame, examples: DataFrame, subject_splits: Data
     logit per label in the data. It then answers a probe in the right shape, provided that the test subjects
     have enough well-shaped examples for one.
     """
-    classes = summarize(
-        examples, ["subject_id", "label"], n="count(*)", n_shaped=f"count_if({has_shape(window_size)})"
+    data = _measure_examples(examples, subject_splits, window_size)
+    takes_input, gives_output = takes_windows(window_size), F.col("n_classes") == data.n_labels
+    answers_probe = takes_input & gives_output & F.lit(data.n_probes >= PROBE_SIZE)
+    violations = (F.lit(data.n_misshapen), F.lit(data.n_unlabelled), ~takes_input, ~gives_output, ~answers_probe)
+    checks = [count.cast("bigint").alias(name) for name, count in zip(CHECK_NAMES, violations)]
+    return (
+        network_shapes(weights)
+        .unpivot("model_version", checks, "check_name", "n_violations")
+        .withColumn("outcome", F.when(F.col("n_violations") == 0, "Passed").otherwise("Failed"))
     )
-    facts = summarize(
-        classes.join(listed_subjects(subject_splits), "subject_id", "left"),
-        [],
-        n_misshapen="coalesce(sum(n - n_shaped), 0)",
-        n_unlabelled="coalesce(sum(n) FILTER (WHERE label IS NULL), 0)",
-        n_labels="count(DISTINCT label)",
-        n_probes="coalesce(sum(n_shaped) FILTER (WHERE split_name = 'test'), 0)",
-    ).first()
-    takes_input = f"input_steps = {window_size} AND n_channels = {len(CHANNELS)}"
-    gives_output = f"n_classes = {facts.n_labels}"
-    violations = (
-        f"{facts.n_misshapen}L",
-        f"{facts.n_unlabelled}L",
-        f"IF({takes_input}, 0L, 1L)",
-        f"IF({gives_output}, 0L, 1L)",
-        f"IF({takes_input} AND {gives_output} AND {facts.n_probes} >= {PROBE_SIZE}, 0L, 1L)",
+
+
+def _measure_examples(examples: DataFrame, subject_splits: DataFrame, window_size: int) -> Row:
+    n_examples, n_shaped = F.col("n_examples"), F.col("n_shaped")
+    return (
+        examples.groupBy("subject_id", "label")
+        .agg(F.count("*").alias("n_examples"), F.count_if(has_shape(window_size)).alias("n_shaped"))
+        .join(listed_subjects(subject_splits), "subject_id", "left")
+        .agg(
+            F.sum(n_examples - n_shaped).alias("n_misshapen"),
+            F.sum(F.when(F.isnull("label"), n_examples)).alias("n_unlabelled"),
+            F.count_distinct("label").alias("n_labels"),
+            F.sum(F.when(F.col("split_name") == "test", n_shaped)).alias("n_probes"),
+        )
+        .fillna(0)
+        .first()
     )
-    counts = project(network_shapes(weights), "model_version", **dict(zip(CHECK_NAMES, violations)))
-    report = counts.unpivot("model_version", list(CHECK_NAMES), "check_name", "n_violations")
-    return extend(report, outcome="IF(n_violations = 0, 'Passed', 'Failed')")

@@ -1,58 +1,60 @@
-"""Ranks and running aggregates over orders too long for one task.
+"""Row numbers and running aggregates over orders too long for one task.
 
 A window function sends each partition, or without one the whole table, to a single task. Here the order is
 cut into range slices instead. Each slice works on its own and adds what the earlier slices carry over.
-Partition columns must not be null.
+``order_by`` must have no ties within a partition, and partition columns must not be null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from sensorframe.operators.frames import extend, over, project, summarize
 from sensorframe.storage import checkpoint
 
 
-def with_rank(
+def with_row_number(
     rows: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the number of rows that sort strictly before each row: a row number from 0 if there are no ties."""
-    sliced = _with_carry(rows, "sum", "1L", order_by, partition_by)
-    within = f"rank() {over([*partition_by, '_slice'], order_by)} - 1"
-    return _finish(sliced, name, f"coalesce(_carry, 0) + {within}")
+    """Number the rows from 0 without gaps."""
+    return with_sum_before(rows, name, F.lit(1), order_by, partition_by)
 
 
 def with_sum_before(
-    rows: DataFrame, name: str, value: str, order_by: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame, name: str, value: Column, order_by: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the sum of ``value`` over all earlier rows, 0 for the first."""
-    sliced = _with_carry(rows, "sum", value, order_by, partition_by)
-    within = f"sum({value}) {over([*partition_by, '_slice'], order_by, earlier_rows=True)}"
-    return _finish(sliced, name, f"coalesce(_carry, 0) + coalesce({within}, 0)")
+    parts = _with_earlier(rows, F.sum, value, order_by, partition_by)
+    total = F.zeroifnull("_earlier_slices") + F.zeroifnull("_earlier_rows")
+    return parts.select(*rows.columns, total.alias(name))
 
 
-def with_max_before(rows: DataFrame, name: str, value: str, order_by: Sequence[str]) -> DataFrame:
+def with_max_before(rows: DataFrame, name: str, value: Column, order_by: Sequence[str]) -> DataFrame:
     """Add the greatest ``value`` of all earlier rows, null if they have none."""
-    sliced = _with_carry(rows, "max", value, order_by, ())
-    within = f"max({value}) {over(['_slice'], order_by, earlier_rows=True)}"
-    return _finish(sliced, name, f"greatest(_carry, {within})")
+    parts = _with_earlier(rows, F.max, value, order_by, ())
+    return parts.select(*rows.columns, F.greatest("_earlier_slices", "_earlier_rows").alias(name))
 
 
-def _with_carry(
-    rows: DataFrame, function: str, value: str, order_by: Sequence[str], partition_by: Sequence[str]
+def _with_earlier(
+    rows: DataFrame,
+    aggregate: Callable[[Column], Column],
+    value: Column,
+    order_by: Sequence[str],
+    partition_by: Sequence[str],
 ) -> DataFrame:
+    """Add ``aggregate`` of ``value`` over the earlier slices, and over the earlier rows of the row's own slice."""
     # Range borders come from a sample, so the slices are stored before two branches rely on them.
-    ranged = rows.repartitionByRange(*partition_by, *order_by)
-    sliced = checkpoint(extend(ranged, _slice="spark_partition_id()"))
-    keys = [*partition_by, "_slice"]
-    totals = summarize(sliced, keys, _total=f"{function}({value})")
+    sliced = checkpoint(rows.repartitionByRange(*partition_by, *order_by).withColumn("_slice", F.spark_partition_id()))
+    slice_key = [*partition_by, "_slice"]
     # This window sees one row per slice, however many rows the table has.
-    earlier = over(partition_by, ["_slice"], earlier_rows=True)
-    carries = project(totals, *keys, _carry=f"{function}(_total) {earlier}")
-    return sliced.join(carries.hint("shuffle_hash"), keys)
+    carried = aggregate(F.col("_total")).over(_earlier(partition_by, ["_slice"]))
+    totals = sliced.groupBy(*slice_key).agg(aggregate(value).alias("_total"))
+    carries = totals.select(*slice_key, carried.alias("_earlier_slices"))
+    within = aggregate(value).over(_earlier(slice_key, order_by))
+    return sliced.join(carries.hint("shuffle_hash"), slice_key).withColumn("_earlier_rows", within)
 
 
-def _finish(sliced: DataFrame, name: str, value: str) -> DataFrame:
-    return extend(sliced, **{name: value}).drop("_slice", "_carry")
+def _earlier(partition_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)

@@ -4,113 +4,134 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from sensorframe.functions.labels import activity_of
 from sensorframe.functions.repairs import SPIKE_THRESHOLD
 from sensorframe.functions.signals import finite
-from sensorframe.functions.text import activity_of
 from sensorframe.operators import ranges
 from sensorframe.operators.blocks import BlockLayout, pack_blocks
-from sensorframe.operators.coverage import labelled
-from sensorframe.operators.frames import extend, over, project, summarize
-from sensorframe.schemas import ACC_CHANNELS, CLASSES, PPG_CHANNELS, RAW_RECORDING_KEY, RECORDING_KEY
+from sensorframe.operators.fusion import labelled_channels
+from sensorframe.operators.ordering import with_sum_before
+from sensorframe.schemas import ACC_CHANNELS, CLASSES, PPG_CHANNELS, RAW_RECORDING_KEY, RECORDING_KEY, SENSOR_CHANNELS
+from sensorframe.storage import checkpoint
 
 VALUE_PERCENTS = (1, 25, 50, 75, 99)
 JUMP_TEN_THOUSANDTHS = (9900, 9990, 9999)
 
-# A quantile sketch is off by at most 1 / accuracy in rank.
-VALUE_ACCURACY = 2_500
-JUMP_ACCURACY = 50_000
-
-# 2 ** 15 registers give a distinct count a standard error of about 0.6 percent.
-HLL_BITS = 15
+# 2 ** 14 registers give a distinct count a standard error of about 0.8 percent.
+HLL_BITS = 14
 
 
 def dropout_stretches(acc: DataFrame, ppg: DataFrame) -> DataFrame:
     """Maximal runs of two or more missing values, or of pulse zeros, per recording and channel."""
-    keys = [*RAW_RECORDING_KEY, "channel", "kind"]
-
-    def faults(feed: DataFrame, channels: Sequence[str]) -> DataFrame:
-        values = feed.unpivot([*RAW_RECORDING_KEY, "sample_idx"], list(channels), "channel", "value")
-        faulty = values.where(f"{finite('value')} IS NULL OR (channel = 'ppg' AND value = 0)")
-        return extend(faulty, kind="IF(value = 0, 'zero', 'missing')", word=ranges.WORD)
-
-    both = faults(acc, ACC_CHANNELS).unionByName(faults(ppg, PPG_CHANNELS))
-    words = summarize(both, [*keys, "word"], bits=f"bit_or({ranges.BIT})")
-    runs = ranges.merge_ranges(ranges.word_ranges(words, "bits"), keys).where("last_idx > first_idx")
-    return project(runs, *RAW_RECORDING_KEY, "channel", "first_idx", "last_idx", "kind", n_samples=ranges.LENGTH)
+    sample_key, run_key = [*RAW_RECORDING_KEY, "sample_idx"], [*RAW_RECORDING_KEY, "channel", "kind"]
+    is_missing, is_zero = finite(F.col("value")).isNull(), F.col("value") == 0
+    acc_faults = acc.unpivot(sample_key, list(ACC_CHANNELS), "channel", "value").where(is_missing)
+    ppg_faults = ppg.unpivot(sample_key, list(PPG_CHANNELS), "channel", "value").where(is_missing | is_zero)
+    words = (
+        acc_faults.union(ppg_faults)
+        .withColumn("kind", F.when(is_zero, "zero").otherwise("missing"))
+        .groupBy(*run_key, ranges.word_of_sample())
+        .agg(F.bit_or(ranges.bit_of_sample()).alias("bits"))
+    )
+    return (
+        ranges.merge_ranges(ranges.word_ranges(words), run_key)
+        .where("last_idx > first_idx")
+        .select(*RAW_RECORDING_KEY, "channel", "first_idx", "last_idx", "kind")
+        .withColumn("n_samples", ranges.range_length())
+    )
 
 
 def channel_quantiles(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """Sketched percentiles of each channel's finite values per activity. Repeated rows count once."""
-
-    def profile(feed: DataFrame, channels: Sequence[str]) -> DataFrame:
-        values = {name: finite(name) for name in channels}
-        samples = project(labelled(feed, classes), *RECORDING_KEY, "sample_idx", **values).distinct()
-        return _quantiles(samples, channels, VALUE_PERCENTS, 100, VALUE_ACCURACY, classes)
-
-    both = profile(acc, ACC_CHANNELS).unionByName(profile(ppg, PPG_CHANNELS))
-    return project(both, "activity", "channel", "point AS pct", "n AS n_values", "estimate")
+    """Percentiles of each channel's finite values per activity. Repeated rows count once."""
+    acc_values, ppg_values = (
+        labelled_channels(feed, sensor, classes).distinct().unpivot("label", list(channels), "channel", "value")
+        for feed, (sensor, channels) in zip((acc, ppg), SENSOR_CHANNELS.items())
+    )
+    values = acc_values.union(ppg_values).withColumn("value", finite(F.col("value")))
+    return _quantiles(values, VALUE_PERCENTS, 100).select(
+        activity_of(F.col("label"), classes).alias("activity"),
+        "channel",
+        F.col("point").alias("pct"),
+        F.col("total").alias("n_values"),
+        F.col("value").alias("estimate"),
+    )
 
 
 def jump_quantiles(acc: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """The sketched upper tail of jumps per activity and axis, and the exact number that look like spikes.
+    """The upper tail of jumps per activity and axis, and the number of jumps that look like spikes.
 
-    A sample's jump is its smaller distance to its two raw neighbours, which the spike threshold is held
-    against.
+    A sample's jump is its smaller distance to its two raw neighbours, which the spike threshold is held against.
     """
-    feed = project(labelled(acc, classes), *RECORDING_KEY, "sample_idx", *ACC_CHANNELS)
-    blocks = pack_blocks([feed], RECORDING_KEY, BlockLayout(before=1, after=1))
+    blocks = pack_blocks([labelled_channels(acc, "acc", classes)], RECORDING_KEY, BlockLayout(before=1, after=1))
+    # Zipping each array with itself, shifted by one and by two, puts every sample between its neighbours.
     shifted = {
-        f"{name}_{side}": f"slice({name}, {start}, size({name}))"
+        f"{name}_{side}": F.slice(name, start, F.size(name))
         for name in ("positions", *ACC_CHANNELS)
         for start, side in enumerate(("left", "own", "right"), start=1)
     }
-    triples = project(project(blocks, "label", **shifted), "label", f"inline(arrays_zip({', '.join(shifted)}))")
 
-    def jump(name: str) -> str:
-        left, right = (f"abs({name}_own - {name}_{side})" for side in ("left", "right"))
-        return f"CASE WHEN {left} <= {right} THEN {left} WHEN {left} > {right} THEN {right} END"
+    def jump(name: str) -> Column:
+        to_left, to_right = (F.abs(F.col(f"{name}_own") - F.col(f"{name}_{side}")) for side in ("left", "right"))
+        return F.when((to_left + to_right).isNotNull(), F.least(to_left, to_right)).alias(name)
 
-    adjacent = triples.where("positions_right - positions_left = 2")
-    jumps = project(adjacent, "label", **{name: jump(name) for name in ACC_CHANNELS})
-    tails = _quantiles(jumps, ACC_CHANNELS, JUMP_TEN_THOUSANDTHS, 10_000, JUMP_ACCURACY, classes)
-    counts = ("n AS n_jumps", f"n_over_threshold AS n_over_{SPIKE_THRESHOLD:.0f}")
-    return project(tails, "activity", "channel", "point AS q", *counts, "estimate")
+    jumps = (
+        blocks.select("label", F.inline(F.arrays_zip(*shifted.values())).alias(*shifted))
+        .where("positions_right - positions_left = 2")
+        .unpivot("label", [jump(name) for name in ACC_CHANNELS], "channel", "value")
+    )
+    n_spikes = F.sum(F.when(F.col("value") > SPIKE_THRESHOLD, F.col("count")).otherwise(0)).alias("n_spikes")
+    return _quantiles(jumps, JUMP_TEN_THOUSANDTHS, 10_000, n_spikes).select(
+        activity_of(F.col("label"), classes).alias("activity"),
+        "channel",
+        F.col("point").alias("q"),
+        F.col("total").alias("n_jumps"),
+        F.col("n_spikes").alias(f"n_over_{SPIKE_THRESHOLD:.0f}"),
+        F.col("value").alias("estimate"),
+    )
 
 
 def daily_coverage(feed: DataFrame) -> DataFrame:
-    """Sketched numbers of distinct subjects, recordings and samples per day received, in a single scan."""
+    """Estimated numbers of distinct subjects, recordings and samples per day received, from a single scan.
+
+    The estimates come from HyperLogLog sketches, and merging the days' sketches gives the subjects to date.
+    """
     identities = {
-        "subjects": "subject_id",
-        "recordings": f"xxhash64({', '.join(RAW_RECORDING_KEY)})",
-        "samples": f"xxhash64({', '.join(RAW_RECORDING_KEY)}, sample_idx)",
+        "subjects": F.col("subject_id"),
+        "recordings": F.xxhash64(*RAW_RECORDING_KEY),
+        "samples": F.xxhash64(*RAW_RECORDING_KEY, "sample_idx"),
     }
-    rows = project(feed, received_on="date(received_at)", **identities)
-    sketches = {name: f"hll_sketch_agg({name}, {HLL_BITS})" for name in identities}
-    days = summarize(rows, ["received_on"], n_rows="count(*)", **sketches)
-    estimates = {f"n_{name}": f"hll_sketch_estimate({name})" for name in identities}
+    days = feed.groupBy(F.to_date("received_at").alias("received_on")).agg(
+        F.count("*").alias("n_rows"),
+        *(F.hll_sketch_agg(identity, HLL_BITS).alias(name) for name, identity in identities.items()),
+    )
     # This window sees one row per calendar day.
-    to_date = f"hll_sketch_estimate(hll_union_agg(subjects) {over([], ['received_on'])})"
-    return project(days, "received_on", "n_rows", **estimates, n_subjects_to_date=to_date)
-
-
-def _quantiles(
-    samples: DataFrame,
-    channels: Sequence[str],
-    points: Sequence[int],
-    scale: int,
-    accuracy: int,
-    classes: Sequence[str],
-) -> DataFrame:
-    """One row per label, channel with a value, and quantile ``point / scale``."""
-    shares = ", ".join(f"{point / scale}D" for point in points)
-    cells = ", ".join(
-        f"struct('{name}' AS channel, count({name}) AS n, count_if({name} > {SPIKE_THRESHOLD}) AS n_over_threshold,"
-        f" percentile_approx({name}, array({shares}), {accuracy}) AS estimates)"
-        for name in channels
+    subjects_to_date = F.hll_union_agg("subjects").over(Window.orderBy("received_on"))
+    return days.select(
+        "received_on",
+        "n_rows",
+        *(F.hll_sketch_estimate(name).alias(f"n_{name}") for name in identities),
+        F.hll_sketch_estimate(subjects_to_date).alias("n_subjects_to_date"),
+    )
+
+
+def _quantiles(values: DataFrame, points: Sequence[int], scale: int, *extra_totals: Column) -> DataFrame:
+    """Per ``label``, ``channel`` and ``point``, the least ``value`` with ``point / scale`` of the ``total`` up to it.
+
+    Sensors report whole counts, so a histogram of their values is tiny, cheaper than a sketch and exact. Its
+    running sum is distributed, so finer values only cost a sort. A sketch precise enough for the far tail is
+    megabytes in every task, and all of a group's would have to be merged by one.
+    """
+    group, count = ["label", "channel"], F.col("count")
+    histogram = checkpoint(values.groupBy(*group, "value").count().where("value IS NOT NULL"))
+    totals = histogram.groupBy(*group).agg(F.sum(count).alias("total"), *extra_totals)
+    rank, n_smaller = F.col("point") * F.col("total"), F.col("n_smaller")
+    # There is one target for each class, channel and point, however large the feeds are.
+    targets = F.broadcast(totals.withColumn("point", F.explode(F.lit(list(points)))))
+    return (
+        with_sum_before(histogram, "n_smaller", count, ["value"], group)
+        .join(targets, group)
+        .where((n_smaller * scale < rank) & (rank <= (n_smaller + count) * scale))
     )
-    profiles = summarize(samples, ["label"], cells=f"array({cells})")
-    profiles = project(profiles, f"{activity_of('label', classes)} AS activity", "inline(cells)").where("n > 0")
-    by_point = f"explode(map_from_arrays(array({', '.join(map(str, points))}), estimates)) AS (point, estimate)"
-    return project(profiles, "*", by_point)

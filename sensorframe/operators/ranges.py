@@ -1,71 +1,90 @@
-"""Sets of sample positions, kept as 64-bit words and as ranges.
+"""Sets of sample positions, kept as 64-bit words and as ranges from ``first_idx`` to ``last_idx``.
 
 Setting a bit twice changes nothing, so grouping positions into words removes repeated deliveries and shrinks
-the data 64-fold before anything is shuffled. Ranges are ordered only within regions of ``REGION`` positions;
-at most two per region go on to the step that sees a whole recording.
+the data 64-fold before anything is shuffled. Ranges are ordered only within regions of ``REGION`` positions,
+and at most two per region go on to the step that sees a whole recording.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sensorframe.operators.frames import extend, over, project, summarize
+from sensorframe.functions.integers import div
 
+WORD_BITS = 64
 REGION = 1 << 20
 
-WORD = "shiftright(sample_idx, 6)"
-BIT = "shiftleft(1L, int(sample_idx & 63))"
-LENGTH = "(last_idx - first_idx + 1)"
 
+def word_of_sample() -> Column:
+    """The ``word`` that holds ``sample_idx``."""
+    return div(F.col("sample_idx"), WORD_BITS).alias("word")
 
-def word_ranges(words: DataFrame, bits: str) -> DataFrame:
-    """Repeat each row of ``words`` for every run of ones in ``bits``, with its ``first_idx`` and ``last_idx``."""
 
-    def ones(edges: str, if_full: int) -> str:
-        return f"IF({bits} = -1, array({if_full}), filter(sequence(0, 63), i -> bit_get({edges}, i) = 1))"
+def bit_of_sample() -> Column:
+    """A word in which only the bit of ``sample_idx`` is set."""
+    return F.expr("shiftleft(1L, int(sample_idx % 64))")
 
-    starts = ones(f"{bits} & ~shiftleft({bits}, 1)", 0)
-    ends = ones(f"{bits} & ~shiftrightunsigned({bits}, 1)", 63)
-    run = "struct(word * 64 + low AS first_idx, word * 64 + high AS last_idx)"
-    return project(words, "*", f"inline(zip_with({starts}, {ends}, (low, high) -> {run}))")
 
+def range_length() -> Column:
+    """The number of positions in a range."""
+    return F.expr("last_idx - first_idx + 1")
 
-def ones_in_range(bits: str) -> str:
-    """For a row of ``word_ranges``, the number of ones that ``bits`` has within the range."""
-    from_first = f"shiftrightunsigned({bits}, int(first_idx & 63))"
-    return f"bigint(bit_count(shiftleft({from_first}, int(64 - {LENGTH}))))"
+
+def word_ranges(words: DataFrame) -> DataFrame:
+    """Repeat each row of ``word`` and ``bits`` for every run of ones, with its ``first_idx`` and ``last_idx``."""
+    runs = """
+        inline(IF(
+            bits = -1,
+            array(struct(word * 64 AS first_idx, word * 64 + 63 AS last_idx)),
+            zip_with(
+                filter(sequence(0, 63), i -> bit_get(bits & ~shiftleft(bits, 1), i) = 1),
+                filter(sequence(0, 63), i -> bit_get(bits & ~shiftrightunsigned(bits, 1), i) = 1),
+                (low, high) -> struct(word * 64 + low AS first_idx, word * 64 + high AS last_idx))))"""
+    return words.selectExpr("*", runs)
+
+
+def ones_in_range(bits: str) -> Column:
+    """For a row of ``word_ranges``, the number of ones that the word in column ``bits`` has within the range."""
+    from_first = f"shiftrightunsigned({bits}, int(first_idx % 64))"
+    return F.expr(f"bigint(bit_count(shiftleft({from_first}, int(63 - (last_idx - first_idx)))))")
 
 
 def merge_ranges(ranges: DataFrame, keys: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """Join each key's touching ``word_ranges`` into maximal ones, adding up the ``summed`` columns."""
-    merged = _merge_within(extend(ranges, region=f"first_idx div {REGION}"), [*keys, "region"], summed)
-    at_border = f"first_idx % {REGION} = 0 OR last_idx % {REGION} = {REGION - 1}"
-    merged = _merge_within(extend(merged, region=f"IF({at_border}, -1, region)"), [*keys, "region"], summed)
-    return merged.drop("region")
+    by_region = [*keys, "region"]
+    # The number of positions skipped so far stays the same exactly as long as ranges touch.
+    skipped = F.col("last_idx") - F.sum(range_length()).over(Window.partitionBy(*by_region).orderBy("first_idx"))
+    totals = [F.min("first_idx").alias("first_idx"), F.max("last_idx").alias("last_idx")]
+    totals += [F.sum(name).alias(name) for name in summed]
+
+    def merge_by(pieces: DataFrame, region: Column) -> DataFrame:
+        islands = pieces.withColumn("region", region).withColumn("skipped", skipped)
+        return islands.groupBy(*by_region, "skipped").agg(*totals).drop("region", "skipped")
+
+    # In the second pass the ranges at the borders of regions share the null region, and so meet.
+    is_inside = F.expr(f"first_idx % {REGION} > 0 AND last_idx % {REGION} < {REGION - 1}")
+    return merge_by(merge_by(ranges, _region()), F.when(is_inside, _region()))
 
 
 def gaps_between(ranges: DataFrame, ends: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The maximal ranges from 0 to each key's ``last_idx`` in ``ends`` that its ``word_ranges`` leave out."""
     by_region = [*keys, "region"]
-    ranges = extend(ranges, region=f"first_idx div {REGION}")
-    spans = summarize(ranges, by_region, first_idx="min(first_idx)", last_idx="max(last_idx)")
-    stops = project(ends, *keys, "last_idx", first_idx="last_idx + 1")
-    inner = _gaps_within(ranges, by_region, before_first="NULL").drop("region")
-    outer = _gaps_within(spans.drop("region").unionByName(stops), keys, before_first="-1")
-    return inner.unionByName(outer)
+    ranges = ranges.withColumn("region", _region())
+    spans = ranges.groupBy(*by_region).agg(F.min("first_idx").alias("first_idx"), F.max("last_idx").alias("last_idx"))
+    stops = ends.select(*keys, "last_idx", (F.col("last_idx") + 1).alias("first_idx"))
+    within_regions = _gaps(ranges, by_region, before_first=None).drop("region")
+    between_regions = _gaps(spans.drop("region").unionByName(stops), keys, before_first=-1)
+    return within_regions.unionByName(between_regions)
 
 
-def _merge_within(ranges: DataFrame, keys: Sequence[str], summed: Sequence[str]) -> DataFrame:
-    # The number of positions skipped so far stays the same exactly as long as ranges touch.
-    islands = extend(ranges, skipped=f"last_idx - sum({LENGTH}) {over(keys, ['first_idx'])}")
-    sums = {name: f"sum({name})" for name in summed}
-    bounds = {"first_idx": "min(first_idx)", "last_idx": "max(last_idx)"}
-    return summarize(islands, [*keys, "skipped"], **bounds, **sums).drop("skipped")
+def _region() -> Column:
+    return div(F.col("first_idx"), REGION)
 
 
-def _gaps_within(ranges: DataFrame, keys: Sequence[str], before_first: str) -> DataFrame:
-    previous = f"lag(last_idx, 1, {before_first}) {over(keys, ['first_idx'])}"
-    gaps = project(ranges, *keys, gap_first=f"{previous} + 1", gap_last="first_idx - 1")
-    return project(gaps.where("gap_first <= gap_last"), *keys, first_idx="gap_first", last_idx="gap_last")
+def _gaps(ranges: DataFrame, keys: Sequence[str], before_first: int | None) -> DataFrame:
+    previous_end = F.lag("last_idx", 1, before_first).over(Window.partitionBy(*keys).orderBy("first_idx"))
+    gaps = ranges.select(*keys, (previous_end + 1).alias("first_idx"), (F.col("first_idx") - 1).alias("last_idx"))
+    return gaps.where("first_idx <= last_idx")

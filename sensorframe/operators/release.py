@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sensorframe.functions.text import parse_number, quote, quote_all
-from sensorframe.operators.frames import extend, project, summarize
+from sensorframe.functions.parsing import parse_number
 from sensorframe.operators.model_checks import CHECK_NAMES
-from sensorframe.operators.ordering import with_rank
+from sensorframe.operators.ordering import with_row_number
 from sensorframe.operators.runs import with_defaults
-from sensorframe.operators.skew import with_group_totals
+from sensorframe.operators.skew import lookup_join, with_group_totals
 from sensorframe.settings import check_environment
 
 # These environments give their name to a stage. A run in any other changes no stage.
 LIVE_STAGES = ("Staging", "Production")
+NO_STAGE = "None"
+ARCHIVED = "Archived"
 
 
 def gate_runs(runs: DataFrame, accuracies: DataFrame, checks: DataFrame) -> DataFrame:
@@ -21,32 +23,33 @@ def gate_runs(runs: DataFrame, accuracies: DataFrame, checks: DataFrame) -> Data
 
     All five checks must be logged and none may ever have failed. A missing figure never passes.
     """
-    verdicts = summarize(
-        checks,
-        ["run_id"],
-        checks_passed=f"count(DISTINCT check_name) >= {len(CHECK_NAMES)} AND every(outcome <=> 'Passed')",
+    all_logged = F.count_distinct("check_name") >= len(CHECK_NAMES)
+    none_failed = F.every(F.col("outcome").eqNullSafe("Passed"))
+    verdicts = checks.groupBy("run_id").agg((all_logged & none_failed).alias("checks_passed"))
+    return (
+        with_defaults(runs)
+        .join(accuracies, "run_id", "left")
+        .join(verdicts, "run_id", "left")
+        .withColumn("threshold", parse_number(F.col("accuracy_threshold")))
+        .withColumn("passed", F.col("checks_passed") & (F.col("accuracy") >= F.col("threshold")))
+        .fillna(False, ["checks_passed", "passed"])
     )
-    gated = extend(
-        with_defaults(runs).join(accuracies, "run_id", "left").join(verdicts, "run_id", "left"),
-        threshold=parse_number("accuracy_threshold"),
-        checks_passed="checks_passed IS TRUE",
-    )
-    return extend(gated, passed="(checks_passed AND accuracy >= threshold) IS TRUE")
 
 
 def refusals(gated: DataFrame) -> DataFrame:
     """The runs that did not pass ``gate_runs``, each with the first ``reason`` that applies."""
-    reason = """
-        CASE WHEN NOT checks_passed THEN 'checks_not_passed'
-             WHEN threshold IS NULL THEN 'malformed_threshold'
-             WHEN accuracy IS NULL THEN 'nothing_scored'
-             ELSE 'accuracy_below_threshold' END"""
-    return project(gated.where("NOT passed"), "run_id", "model_name", "accuracy", "threshold", reason=reason)
+    reason = (
+        F.when(~F.col("checks_passed"), "checks_not_passed")
+        .when(F.isnull("threshold"), "malformed_threshold")
+        .when(F.isnull("accuracy"), "nothing_scored")
+        .otherwise("accuracy_below_threshold")
+    )
+    return gated.where("NOT passed").select("run_id", "model_name", "accuracy", "threshold", reason.alias("reason"))
 
 
 def unregistered(runs: DataFrame, versions: DataFrame) -> DataFrame:
     """The runs that no model version came from."""
-    return runs.join(project(versions, "run_id"), "run_id", "left_anti")
+    return runs.join(versions.select("run_id").distinct(), "run_id", "left_anti")
 
 
 def register_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
@@ -56,31 +59,30 @@ def register_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
     and, in a live environment, takes that stage and archives its holders. So in the end only a name's last
     release into a stage holds it, which needs no loop.
     """
-    released = project(
-        with_rank(runs, "turn", ["started_at", "run_id"], ["model_name"]),
+    environment, stage, turn = F.col("environment"), F.col("stage"), F.col("turn")
+    released = with_row_number(runs, "turn", ["started_at", "run_id"], ["model_name"]).select(
         "model_name",
         "run_id",
-        "turn",
-        stage=f"IF(environment IN ({quote_all(LIVE_STAGES)}), environment, 'None')",
-        created_at="convert_timezone('UTC', localtimestamp())",
+        (turn + 1).alias("turn"),
+        F.when(environment.isin(*LIVE_STAGES), environment).otherwise(NO_STAGE).alias("stage"),
+        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("created_at"),
     )
-    last_turns = {f"last_to_{stage}": f"max(IF(stage = '{stage}', turn, NULL))" for stage in LIVE_STAGES}
+    is_new = turn > 0
+    last_turns = [F.max(F.when(stage == name, turn)) for name in LIVE_STAGES]
     entries = with_group_totals(
-        versions.unionByName(released, allowMissingColumns=True),
+        versions.withColumn("turn", F.lit(0)).unionByName(released, allowMissingColumns=True),
         ["model_name"],
+        F.zeroifnull(F.max("model_version")).alias("newest"),
+        F.map_from_arrays(F.lit(list(LIVE_STAGES)), F.array(*last_turns)).alias("last_turns"),
         spread_by=["model_version", "turn"],
-        newest="coalesce(max(model_version), 0)",
-        **last_turns,
     )
-    replaced = " OR ".join(f"(stage = '{stage}' AND coalesce(turn, -1) < last_to_{stage})" for stage in LIVE_STAGES)
-    return project(
-        entries,
+    return entries.select(
         "model_name",
-        "coalesce(model_version, newest + turn + 1) AS model_version",
-        f"IF({replaced}, 'Archived', stage) AS stage",
+        F.when(is_new, F.col("newest") + turn).otherwise(F.col("model_version")).alias("model_version"),
+        F.when(turn < F.try_element_at("last_turns", stage), ARCHIVED).otherwise(stage).alias("stage"),
         "run_id",
         "created_at",
-        is_new="turn IS NOT NULL",
+        is_new.alias("is_new"),
     )
 
 
@@ -89,31 +91,31 @@ def promote_latest(versions: DataFrame, environment: str) -> DataFrame:
     check_environment(environment)
     if environment not in LIVE_STAGES:
         return versions
-    target = quote(environment)
-    entries = with_group_totals(versions, ["model_name"], spread_by=["model_version"], newest="max(model_version)")
-    stage = f"CASE WHEN model_version = newest THEN {target} WHEN stage = {target} THEN 'Archived' ELSE stage END"
-    return project(extend(entries, stage=stage), *versions.columns)
+    stage = (
+        F.when(F.col("model_version") == F.col("newest"), environment)
+        .when(F.col("stage") == environment, ARCHIVED)
+        .otherwise(F.col("stage"))
+    )
+    newest = F.max("model_version").alias("newest")
+    entries = with_group_totals(versions, ["model_name"], newest, spread_by=["model_version"])
+    return entries.withColumn("stage", stage).select(*versions.columns)
 
 
 def compare_latest_with_production(versions: DataFrame, accuracies: DataFrame) -> DataFrame:
     """Per name, its newest and its production version with their runs' accuracy, and whether the newest is worse."""
-    entry = "struct(model_version, stage, run_id)"
-    names = summarize(
-        versions, ["model_name"], latest=f"max({entry})", production=f"max(IF(stage = 'Production', {entry}, NULL))"
+    entry = F.struct(F.col("model_version").alias("version"), "stage", "run_id")
+    roles = ["latest", "production"]
+    candidates = (
+        versions.groupBy("model_name")
+        .agg(F.max(entry).alias("latest"), F.max(F.when(F.col("stage") == "Production", entry)).alias("production"))
+        .unpivot("model_name", roles, "role", "entry")
+        .select("model_name", "role", "entry.*")
     )
-    roles = names.unpivot("model_name", ["latest", "production"], "role", "entry").where("entry IS NOT NULL")
-    measured = project(roles, "model_name", "role", "entry.*").join(accuracies, "run_id", "left")
-
-    def of(role: str, column: str) -> str:
-        return f"max(IF(role = '{role}', {column}, NULL))"
-
-    compared = summarize(
-        measured,
-        ["model_name"],
-        latest_version=of("latest", "model_version"),
-        latest_stage=of("latest", "stage"),
-        production_version=of("production", "model_version"),
-        latest_accuracy=of("latest", "accuracy"),
-        production_accuracy=of("production", "accuracy"),
+    return (
+        lookup_join(candidates, accuracies, ["run_id"], "left", spread_by=["model_name"])
+        .groupBy("model_name")
+        .pivot("role", roles)
+        .agg(*(F.max(name).alias(name) for name in ("version", "stage", "accuracy")))
+        .select("model_name", "latest_version", "latest_stage", "production_version", *(f"{r}_accuracy" for r in roles))
+        .withColumn("latest_is_worse", F.col("latest_accuracy") < F.col("production_accuracy"))
     )
-    return extend(compared, latest_is_worse="latest_accuracy < production_accuracy")

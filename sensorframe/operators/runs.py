@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
-from sensorframe.functions.text import parse_id, parse_int, quote
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sensorframe.functions.parsing import parse_id, parse_int
 from sensorframe.operators.examples import count_by_subject
-from sensorframe.operators.frames import extend, project, summarize
 from sensorframe.operators.ordering import with_max_before
 from sensorframe.operators.skew import lookup_join
 from sensorframe.schemas import RUN_SETTING_DEFAULTS, SPLITS
@@ -20,7 +22,7 @@ def with_defaults(runs: DataFrame) -> DataFrame:
 
 def tried_windowings(runs: DataFrame) -> DataFrame:
     """The distinct ``window_size`` and ``overlap`` pairs of the runs in which both are integers."""
-    pairs = project(with_defaults(runs), window_size=parse_int("window_size"), overlap=parse_int("overlap"))
+    pairs = with_defaults(runs).select(*(parse_int(F.col(name)).alias(name) for name in ("window_size", "overlap")))
     return pairs.dropna().distinct()
 
 
@@ -29,87 +31,94 @@ def with_latest_version(runs: DataFrame, commits: DataFrame) -> DataFrame:
 
     This as-of join is a running maximum over runs and commits in time order, so it compares no pairs.
     """
-    events = project(runs, "*", moment="started_at", is_run="true").unionByName(
-        project(commits, committed="data_version", moment="committed_at", is_run="false"), allowMissingColumns=True
-    )
-    seen = with_max_before(events, "latest_version", "committed", ["moment", "is_run", "run_id"])
-    return project(seen.where("is_run"), *runs.columns, "latest_version")
+    arrivals = commits.select(F.col("data_version").alias("committed"), F.col("committed_at").alias("started_at"))
+    events = runs.unionByName(arrivals, allowMissingColumns=True)
+    # A commit has a null run_id, and so sorts before a run that starts at the same moment.
+    seen = with_max_before(events, "latest_version", F.col("committed"), ["started_at", "run_id", "committed"])
+    return seen.where("run_id IS NOT NULL").drop("committed")
 
 
 def pin_data_versions(runs: DataFrame, commits: DataFrame) -> DataFrame:
     """Fill in defaults, and replace a ``data_version`` of "latest" by the number that it stood for."""
-    pinned = f"IF(data_version = {quote(LATEST)}, string(latest_version), data_version)"
-    return extend(with_latest_version(with_defaults(runs), commits), data_version=pinned).drop("latest_version")
+    typed = F.col("data_version")
+    pinned = F.when(typed == LATEST, F.col("latest_version").cast("string")).otherwise(typed)
+    return with_latest_version(with_defaults(runs), commits).withColumn("data_version", pinned).drop("latest_version")
 
 
 def settings_as_rows(runs: DataFrame) -> DataFrame:
     """One ``param_name`` and ``param_value`` per run and setting. The environment names the ``experiment``."""
-    tagged = extend(runs, experiment="environment")
-    rows = tagged.unpivot(["run_id", "experiment"], list(RUN_SETTING_DEFAULTS), "param_name", "param_value")
-    return project(rows, "run_id", "param_name", "experiment", "param_value")
+    return (
+        runs.withColumn("experiment", F.col("environment"))
+        .unpivot(["run_id", "experiment"], list(RUN_SETTING_DEFAULTS), "param_name", "param_value")
+        .select("run_id", "param_name", "experiment", "param_value")
+    )
 
 
 def resolve_data_versions(runs: DataFrame, commits: DataFrame) -> DataFrame:
     """The version that each run asked for, and whether its window, overlap and class order agree with it."""
-    typed = project(with_defaults(runs), "run_id", "started_at", "data_version", "window_size", "overlap", "classes")
-    asked = extend(
-        with_latest_version(typed, commits),
-        asked=f"IF(data_version = {quote(LATEST)}, latest_version, {parse_id('data_version')})",
-    )
-    versions = project(
-        commits,
+    typed = with_defaults(runs).select("run_id", "started_at", "data_version", "window_size", "overlap", "classes")
+    wants_latest = F.col("data_version") == LATEST
+    asked = F.when(wants_latest, F.col("latest_version")).otherwise(parse_id(F.col("data_version")))
+    asking = with_latest_version(typed, commits).withColumn("asked", asked)
+    versions = commits.select(
+        F.col("data_version").alias("asked"),
         "committed_at",
-        asked="data_version",
-        its_window="string(window_size)",
-        its_overlap="string(overlap)",
-        its_classes="array_join(classes, '-')",
+        F.col("window_size").cast("string").alias("its_window"),
+        F.col("overlap").cast("string").alias("its_overlap"),
+        F.array_join("classes", "-").alias("its_classes"),
     )
-    status = f"""
-        CASE WHEN asked IS NULL AND data_version <> {quote(LATEST)} THEN 'malformed'
-             WHEN committed_at <= started_at THEN 'ok'
-             ELSE 'not_found' END"""
-    resolved = extend(lookup_join(asked, versions, ["asked"], "left", spread_by=["run_id"]), status=status)
-    return _report(
-        resolved,
-        resolved_version="asked",
-        window_matches="trim(window_size) = its_window",
-        overlap_matches="trim(overlap) = its_overlap",
-        classes_match="trim(classes) = its_classes",
+    status = (
+        F.when(~wants_latest & F.isnull("asked"), "malformed")
+        .when(F.col("committed_at") <= F.col("started_at"), "ok")
+        .otherwise("not_found")
     )
+    findings = {
+        "resolved_version": F.col("asked"),
+        "window_matches": F.trim("window_size") == F.col("its_window"),
+        "overlap_matches": F.trim("overlap") == F.col("its_overlap"),
+        "classes_match": F.trim("classes") == F.col("its_classes"),
+    }
+    resolved = lookup_join(asking, versions, ["asked"], "left", spread_by=["run_id"])
+    return _report(resolved.withColumn("status", status), findings)
 
 
 def size_splits(runs: DataFrame, examples: DataFrame) -> DataFrame:
     """Check each run's three subject lists against ``examples``, and size the splits that a rerun would get."""
-    lists = {name: f"transform(split({name}_subjects, '-'), id -> {parse_id('id')})" for name in SPLITS}
     entries = (
-        project(with_defaults(runs), "run_id", **lists)
-        .unpivot("run_id", list(SPLITS), "split_name", "ids")
-        .selectExpr("run_id", "split_name", "explode(ids) AS subject_id")
+        with_defaults(runs)
+        .unpivot("run_id", [F.col(f"{name}_subjects").alias(name) for name in SPLITS], "split_name", "list")
+        .withColumn("entry", F.explode(F.split("list", "-")))
+        .select("run_id", "split_name", parse_id(F.col("entry")).alias("subject_id"))
     )
     subjects = count_by_subject(examples)
-    sized = summarize(
-        lookup_join(entries, subjects, ["subject_id"], "left", spread_by=["run_id"]),
-        ["run_id"],
-        status="""
-            CASE WHEN count(subject_id) < count(*) THEN 'malformed'
-                 WHEN count(DISTINCT subject_id) < count(*) THEN 'repeated'
-                 WHEN count(n_examples) < count(*) THEN 'unknown_subject'
-                 ELSE 'ok' END""",
-        n_listed="count(*)",
-        in_validation="sum(IF(split_name = 'validation', n_examples, 0))",
-        in_test="sum(IF(split_name = 'test', n_examples, 0))",
+    n_listed = F.count("*")
+    status = (
+        F.when(F.count("subject_id") < n_listed, "malformed")
+        .when(F.count_distinct("subject_id") < n_listed, "repeated")
+        .when(F.count("n_examples") < n_listed, "unknown_subject")
+        .otherwise("ok")
     )
-    dataset = subjects.selectExpr("struct(count(*) AS n_subjects, sum(n_examples) AS n_examples)").scalar()
-    return _report(
-        sized.withColumn("dataset", dataset),
-        n_train="dataset.n_examples - in_validation - in_test",
-        n_validation="in_validation",
-        n_test="in_test",
-        n_new_subjects="dataset.n_subjects - n_listed",
+    held_out = [
+        F.sum(F.when(F.col("split_name") == name, F.col("n_examples"))).alias(f"in_{name}")
+        for name in ("validation", "test")
+    ]
+    dataset = subjects.agg(F.struct(F.count("*").alias("n_subjects"), F.sum("n_examples").alias("n_examples")))
+    sized = (
+        lookup_join(entries, subjects, ["subject_id"], "left", spread_by=["run_id"])
+        .groupBy("run_id")
+        .agg(status.alias("status"), n_listed.alias("n_listed"), *held_out)
+        .withColumn("dataset", dataset.scalar())
     )
+    findings = {
+        "n_train": F.col("dataset.n_examples") - F.col("in_validation") - F.col("in_test"),
+        "n_validation": F.col("in_validation"),
+        "n_test": F.col("in_test"),
+        "n_new_subjects": F.col("dataset.n_subjects") - F.col("n_listed"),
+    }
+    return _report(sized, findings)
 
 
-def _report(runs: DataFrame, **findings: str) -> DataFrame:
+def _report(runs: DataFrame, findings: Mapping[str, Column]) -> DataFrame:
     """Each run's status, with findings that are null unless it is ok."""
-    guarded = {name: f"IF(status = 'ok', {value}, NULL)" for name, value in findings.items()}
-    return project(runs, "run_id", "status", **guarded)
+    is_ok = F.col("status") == "ok"
+    return runs.select("run_id", "status", *(F.when(is_ok, value).alias(name) for name, value in findings.items()))

@@ -4,72 +4,86 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.operators.frames import extend, summarize
+from sensorframe.session import task_count
 from sensorframe.storage import checkpoint
 
-# Lookups have a few short columns, so this many rows make a broadcast of some tens of megabytes.
-BROADCAST_ROWS_SETTING = "spark.sensorframe.broadcastRows"
-BROADCAST_ROWS = 500_000
+# The session setting for the largest lookup that is broadcast, in bytes, and its default.
+BROADCAST_BYTES_SETTING = "spark.sensorframe.broadcastBytes"
+BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Both are powers of two.
-LOOKUP_SALTS = 64
+# With several salts for every task, a hot key loads all tasks about equally.
+SALTS_PER_TASK = 16
+# A group's salts are gathered in one row, so their number must not grow with the cluster.
 GROUP_SALTS = 1024
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join ``rows`` with a narrow table that grows more slowly, such as one with a row per subject.
+    """Join ``rows`` with a narrow table of scalar columns that grows more slowly, such as one row per subject.
 
-    The lookup is counted and, if small, broadcast, which leaves ``rows`` where they are. Otherwise the rows
-    of each key are salted by their ``spread_by`` columns and every salt gets a copy of the lookup. Pass no
-    such columns if ``on`` is unique in ``rows``. ``how`` is an inner or any left join.
+    The lookup is stored and measured. If it is small it is broadcast, which leaves ``rows`` where they are.
+    Otherwise this is a ``salted_join``, or a plain one if ``spread_by`` is empty because ``on`` is unique in
+    ``rows``. ``how`` is an inner or any left join.
     """
     lookup = checkpoint(lookup)
-    if lookup.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))):
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    if _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(on), how)
     if spread_by:
-        rows = extend(rows, _salt=_salt(spread_by, LOOKUP_SALTS))
-        lookup = extend(lookup, _salt=f"explode(sequence(0, {LOOKUP_SALTS - 1}))")
-        on = [*on, "_salt"]
-    return rows.join(lookup.hint("shuffle_hash"), list(on), how).drop("_salt")
+        return salted_join(rows, lookup, on, how, spread_by=spread_by)
+    return rows.join(lookup.hint("shuffle_hash"), list(on), how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Join ``rows`` with one ``lookup`` row per key, scattering each key's rows by their ``spread_by`` columns.
+
+    A lookup row is copied only to the salts that its key uses, so rare keys cost few copies. Finding those
+    salts takes a second pass over the key columns of ``rows``.
+    """
+    salted = rows.withColumn("_salt", _salt(spread_by, SALTS_PER_TASK * task_count(rows.sparkSession)))
+    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    return salted.join(copies.hint("shuffle_hash"), [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], /, *, spread_by: Sequence[str], **aggregates: str
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[str]
 ) -> DataFrame:
     """Add aggregates of each row's group, as a window over ``keys`` would, but without gathering the group.
 
-    Totals are pre-aggregated and sent back to just the salts that the group uses, so small groups cost no
-    copies. Keys must not be null.
+    The totals are pre-aggregated, then sent back to the salts that the group uses. Keys must not be null.
     """
-    salted = extend(rows, _salt=_salt(spread_by, GROUP_SALTS))
-    totals = summarize(salted, keys, _salt="collect_set(_salt)", **aggregates)
-    return salted.join(extend(totals, _salt="explode(_salt)"), [*keys, "_salt"]).drop("_salt")
+    salted = rows.withColumn("_salt", _salt(spread_by, GROUP_SALTS))
+    totals = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *aggregates)
+    return salted.join(totals.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
-def explode_range(rows: DataFrame, keys: Sequence[str], name: str, first: str, count: str) -> DataFrame:
+def explode_range(rows: DataFrame, keys: Sequence[str], name: str, first: Column, count: Column) -> DataFrame:
     """Repeat each row ``count`` times, with the column ``name`` counting up from ``first``.
 
-    A row is first split into about ``sqrt(count)`` pieces, which are shuffled and then expanded, so no task
-    produces all the repeats of one row. ``keys`` identify a row.
+    A row is first split into about ``sqrt(count)`` pieces, which are shuffled by ``keys`` and then expanded, so
+    no task produces all the repeats of one row.
     """
-    pieces = extend(rows.where(f"{count} > 0"), _size=f"ceil(sqrt({count}))", _last=f"{first} + {count} - 1")
-    pieces = extend(pieces, _start=f"explode(sequence(bigint({first}), _last, _size))")
-    pieces = pieces.repartition(task_count(rows), *keys, "_start")
-    numbers = "explode(sequence(_start, least(_start + _size - 1, _last)))"
-    return extend(pieces, **{name: numbers}).drop("_size", "_last", "_start")
+    last, size, start = first + count - 1, F.ceil(F.sqrt(count)), F.col("_start")
+    return (
+        rows.where(count > 0)
+        .withColumn("_start", F.explode(F.sequence(first.cast("bigint"), last, size)))
+        .repartition(task_count(rows.sparkSession), *keys, start)
+        .withColumn(name, F.explode(F.sequence(start, F.least(start + size - 1, last))))
+        .drop("_start")
+    )
 
 
-def task_count(rows: DataFrame) -> int:
-    """A partition count for shuffles that precede heavy work, which Spark must not merge by input size."""
-    spark = rows.sparkSession
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
+def _salt(columns: Sequence[str], n_salts: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), n_salts)
 
 
-def _salt(columns: Sequence[str], n_salts: int) -> str:
-    return f"int(xxhash64({', '.join(columns)}) & {n_salts - 1})"
+def _size_in_bytes(rows: DataFrame) -> int:
+    # In memory a row takes a word per column, a few more for its header, and the bytes of its strings.
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    return rows.agg(F.sum(sum(texts, F.lit(8 * (len(rows.columns) + 3))))).first()[0] or 0

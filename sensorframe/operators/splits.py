@@ -8,29 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.errors import fail_on
-from sensorframe.functions.text import quote, quote_all
-from sensorframe.operators.examples import example_order
-from sensorframe.operators.frames import extend, over, project, summarize
-from sensorframe.operators.ordering import with_rank
+from sensorframe.operators.examples import example_key, example_order
+from sensorframe.operators.ordering import with_row_number
 from sensorframe.operators.skew import lookup_join
-from sensorframe.schemas import SPLITS, TABLES
+from sensorframe.schemas import CHANNELS, SPLITS, TABLES
 from sensorframe.storage import small_table
 
 # Within a split, listed subjects come first in list order, then new ones by id.
 _SUBJECT_ORDER = ("is_new", "list_pos", "subject_id")
 
 
-def split_lists(
-    spark: SparkSession, train: Sequence[int], validation: Sequence[int], test: Sequence[int]
-) -> DataFrame:
+def split_lists(spark: SparkSession, train: Sequence[int], validation: Sequence[int], test: Sequence[int]) -> DataFrame:
     """A ``subject_splits`` table from three lists of subject ids. An id that occurs twice is an error."""
-    ids = [*train, *validation, *test]
-    if len(set(ids)) < len(ids):
-        raise ValueError("a subject may be listed only once, and in only one list")
+    _check_distinct([*train, *validation, *test])
     entries = (
         {"subject_id": subject_id, "split_name": name, "list_pos": position}
         for name, subjects in zip(SPLITS, (train, validation, test))
@@ -39,44 +33,57 @@ def split_lists(
     return small_table(spark, entries, TABLES["subject_splits"])
 
 
+def select_subjects(examples: DataFrame, subjects: Sequence[int]) -> DataFrame:
+    """The examples of some subjects, with the subject's ``list_pos``. The filter reaches the scan."""
+    _check_distinct(subjects)
+    subject_id = F.col("subject_id")
+    list_pos = F.array_position(F.lit(list(subjects)).cast("array<bigint>"), subject_id) - 1
+    return examples.where(subject_id.isin(*subjects)).withColumn("list_pos", list_pos)
+
+
 def listed_subjects(subject_splits: DataFrame) -> DataFrame:
     """One row per validly listed subject: the ``split_name`` that wins, and its first ``list_pos`` there."""
-    firsts = {f"in_{name}": f"min(IF(split_name = {quote(name)}, list_pos, NULL))" for name in SPLITS}
-    subjects = summarize(subject_splits.where(f"split_name IN ({quote_all(SPLITS)})"), ["subject_id"], **firsts)
-    return project(
-        subjects,
-        "subject_id",
-        split_name="nvl2(in_test, 'test', nvl2(in_validation, 'validation', 'train'))",
-        list_pos="coalesce(in_test, in_validation, in_train)",
+    precedence = F.array_position(F.lit(list(reversed(SPLITS))), F.col("split_name"))
+    return (
+        subject_splits.where(F.col("split_name").isin(*SPLITS))
+        .groupBy("subject_id")
+        .agg(F.min(F.struct(precedence, "list_pos", "split_name")).alias("winner"))
+        .select("subject_id", "winner.split_name", "winner.list_pos")
     )
 
 
 def with_split(examples: DataFrame, subject_splits: DataFrame) -> DataFrame:
     """Add each example's ``split_name``, and its subject's ``list_pos`` and ``is_new``."""
     listed = listed_subjects(subject_splits)
-    return _new_subjects_train(lookup_join(examples, listed, ["subject_id"], "left", spread_by=example_order(examples)))
+    return _new_subjects_train(lookup_join(examples, listed, ["subject_id"], "left", spread_by=example_key(examples)))
 
 
 def assign_subjects(examples: DataFrame, subject_splits: DataFrame) -> DataFrame:
     """One row per subject with examples: its split, whether it ``is_new``, and its ``split_pos`` from 0."""
-    subjects = project(examples, "subject_id").distinct()
+    subjects = examples.select("subject_id").distinct()
     assigned = _new_subjects_train(subjects.join(listed_subjects(subject_splits), "subject_id", "left"))
-    numbered = with_rank(assigned, "split_pos", _SUBJECT_ORDER, ["split_name"])
-    return project(numbered, "subject_id", "split_name", "is_new", "split_pos")
+    numbered = with_row_number(assigned, "split_pos", _SUBJECT_ORDER, ["split_name"])
+    return numbered.select("subject_id", "split_name", "is_new", "split_pos")
 
 
 def number_split_rows(examples: DataFrame) -> DataFrame:
     """The keys and labels of examples from ``with_split``, with a gapless ``split_row`` in each split."""
-    keys = project(examples, "example_id", "label", "split_name", *_SUBJECT_ORDER)
-    numbered = with_rank(keys, "split_row", [*_SUBJECT_ORDER, "example_id"], ["split_name"])
-    return project(numbered, "example_id", "split_name", "split_row", "subject_id", "label")
+    keys = examples.drop(*CHANNELS).withColumn("place", F.struct(*example_order(examples)))
+    return with_row_number(keys, "split_row", [*_SUBJECT_ORDER, "place"], ["split_name"]).drop("place")
 
 
 def head_of_split(examples: DataFrame, split_name: str, count: int) -> DataFrame:
-    """The first ``count`` examples of one split of ``with_split``, numbered by ``split_row``."""
-    order = [*_SUBJECT_ORDER, *example_order(examples)]
-    head = examples.where(f"split_name = {quote(split_name)}").orderBy(*map(F.expr, order)).limit(count)
-    return extend(head, split_row=f"bigint(row_number() {over(['split_name'], order)} - 1)")
+    """The first ``count`` examples of one split of ``with_split``, numbered by ``split_row``.
+
+    They are picked by their keys alone, and then fetched with a filter that reaches the scan.
+    """
+    key, order = example_key(examples), [*_SUBJECT_ORDER, *example_order(examples)]
+    members = examples.where(F.col("split_name") == split_name)
+    chosen = members.orderBy(*order).select(*key).take(count)
+    for name in key:
+        members = members.where(F.col(name).isin([row[name] for row in chosen]))
+    split_row = F.row_number().over(Window.partitionBy("split_name").orderBy(*order)) - 1
+    return members.orderBy(*order).limit(count).withColumn("split_row", split_row.cast("bigint"))
 
 
 def find_list_problems(subject_splits: DataFrame, subjects: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -84,25 +91,35 @@ def find_list_problems(subject_splits: DataFrame, subjects: DataFrame, *, strict
 
     ``subjects`` is any table of the known ``subject_id`` values. ``strict`` fails on any problem.
     """
-    lists = summarize(subject_splits, ["subject_id", "split_name"], n="count(*)")
-    listed = summarize(
-        lists,
-        ["subject_id"],
-        n_entries="sum(n)",
-        split_names="array_join(sort_array(collect_list(split_name)), ',')",
-        repeated="max(n) > 1",
-        overlapping="count(*) > 1",
-        unknown_list=f"any(split_name NOT IN ({quote_all(SPLITS)}))",
+    listed = (
+        subject_splits.groupBy("subject_id", "split_name")
+        .count()
+        .groupBy("subject_id")
+        .agg(
+            F.sum("count").alias("n_entries"),
+            F.array_join(F.sort_array(F.collect_list("split_name")), ",").alias("split_names"),
+            (F.max("count") > 1).alias("repeated"),
+            (F.count("*") > 1).alias("overlapping"),
+            F.some(~F.col("split_name").isin(*SPLITS)).alias("unknown_list"),
+        )
+    )
+    known = subjects.select("subject_id").distinct().withColumn("known", F.lit(True))
+    kinds = ["repeated", "overlapping", "unknown_list", F.isnull("known").alias("unknown_subject")]
+    problems = (
+        listed.join(known, "subject_id", "left")
+        .unpivot(["subject_id", "n_entries", "split_names"], kinds, "problem", "applies")
+        .where("applies")
+        .select("subject_id", "problem", "n_entries", "split_names")
     )
-    known = project(subjects, "subject_id", known="true").distinct()
-    flags = extend(listed.join(known, "subject_id", "left"), unknown_subject="known IS NULL")
-    kinds = ["repeated", "overlapping", "unknown_list", "unknown_subject"]
-    found = flags.unpivot(["subject_id", "n_entries", "split_names"], kinds, "problem", "applies").where("applies")
-    problems = project(found, "subject_id", "problem", "n_entries", "split_names")
     if strict:
         fail_on(problems, "the subject lists are faulty")
     return problems
 
 
 def _new_subjects_train(joined: DataFrame) -> DataFrame:
-    return extend(joined, is_new="split_name IS NULL", split_name="coalesce(split_name, 'train')")
+    return joined.withColumns({"is_new": F.isnull("split_name"), "split_name": F.nvl("split_name", F.lit("train"))})
+
+
+def _check_distinct(subjects: Sequence[int]) -> None:
+    if len(set(subjects)) < len(subjects):
+        raise ValueError("a subject may be listed only once, and in only one list")

@@ -1,14 +1,18 @@
 """Repair of whole recordings, however long, in parallel blocks.
 
-A repair uses the repaired value to its left, so a block needs one number from its predecessor: the value that
-the predecessor's last sample ends up with, its *exit*. One sound sample anywhere in a block fixes its exit.
-A block without any, inside a long dropout or a long ringing, is *open*: its exit depends on its entry. It
-still has only a few possible exits, so each open block becomes a small table from entries to exits, and a
-chain of them is resolved by composing tables over doubling distances.
+A *lane* is one channel of one block. A repair uses the repaired value to its left, so a lane needs one number
+from the lane before it: the value that its last sample ends up with. That is the earlier lane's *exit* and the
+later one's *entry*.
+
+One sound sample anywhere in a lane settles its exit. A lane without any, inside a long dropout or a long
+ringing, is *open*: its exit depends on its entry. It still has only a few possible exits, so each open lane
+becomes a small table from entries to exits, and a chain of them is resolved by composing those tables over
+doubling distances.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -17,21 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.functions import arrow_lists
-from sensorframe.functions.repairs import dropout_rule, find_suspects, spike_rule, sweep
+from sensorframe.functions.repairs import SPIKE_THRESHOLD, dropout_rule, find_suspects, spike_rule, sweep
 from sensorframe.operators.blocks import BlockLayout, unpack_blocks
-from sensorframe.operators.frames import extend, project, summarize
-from sensorframe.operators.fusion import BLOCK_KEY, fuse_blocks
+from sensorframe.operators.fusion import fuse_blocks
 from sensorframe.operators.skew import lookup_join
-from sensorframe.schemas import CHANNELS, CLASSES, PPG_CHANNELS, RECORDING_KEY
+from sensorframe.schemas import BLOCK_KEY, CHANNELS, CLASSES, PPG_CHANNELS, RECORDING_KEY
 from sensorframe.storage import checkpoint
 
 # The rules look at filled neighbours, and filling a neighbour looks one sample further.
 LAYOUT = BlockLayout(before=2, after=2)
 
-# Each repair halves the influence of earlier values. After this many no double has any left.
+# Each repair halves the influence of earlier values. After this many, no double has any left.
 MEMORY = 2200
 
-_LANE_KEY = (*BLOCK_KEY, "channel")
+_CHAIN_KEY = (*RECORDING_KEY, "channel")
+_LANE_KEY = (*_CHAIN_KEY, "block")
+_LANE = ("channel", "positions", "samples")
 
 
 def clean_recordings(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -41,46 +46,51 @@ def clean_recordings(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CL
     """
     blocks = checkpoint(fuse_blocks(acc, ppg, LAYOUT, classes))
     lanes = blocks.unpivot([*BLOCK_KEY, "positions"], list(CHANNELS), "channel", "samples")
-    entries = summarize(
-        extend(_exits(lanes), block="block + 1"),
-        BLOCK_KEY,
-        entries="map_from_entries(collect_list(struct(channel, slice(exits, 1, 1))))",
+    # Here NaN stands for an exit that ends up missing, and null for a lane that needs no entry.
+    exit_value = F.nvl(F.get("exits", 0), F.lit(math.nan))
+    entries = (
+        _find_exits(lanes)
+        .withColumn("block", F.col("block") + 1)
+        .groupBy(*BLOCK_KEY)
+        .agg(*(F.max(F.when(F.col("channel") == name, exit_value)).alias(f"{name}_entry") for name in CHANNELS))
     )
     repair = _lane_function(Lane.repaired)
-    entered = lookup_join(blocks, entries, BLOCK_KEY, "left", spread_by=())
-    repaired = {name: repair(F.lit(name), "positions", name, F.col("entries")[name]) for name in CHANNELS}
-    return unpack_blocks(entered.withColumns(repaired).drop("entries"), RECORDING_KEY, LAYOUT)
+    repaired = lookup_join(blocks, entries, BLOCK_KEY, "left").withColumns(
+        {name: repair(F.lit(name), "positions", name, F.array_compact(F.array(f"{name}_entry"))) for name in CHANNELS}
+    )
+    return unpack_blocks(repaired.select(*blocks.columns), RECORDING_KEY, LAYOUT)
 
 
 class Lane:
-    """One channel of one block, with its single gaps filled."""
+    """One channel of one block inside a task, with its single gaps filled. NaN marks a missing value."""
 
     def __init__(self, channel: str, positions: np.ndarray, values: np.ndarray) -> None:
         self.rule = dropout_rule if channel in PPG_CHANNELS else spike_rule()
         self.positions = positions
-        inner = (np.roll(positions, 1) == positions - 1) & (np.roll(positions, -1) == positions + 1)
+        has_neighbours = (np.roll(positions, 1) == positions - 1) & (np.roll(positions, -1) == positions + 1)
         means = (np.roll(values, 1) + np.roll(values, -1)) / 2
-        self.values = np.where(inner & np.isnan(values), means, values)
+        self.values = np.where(has_neighbours & np.isnan(values), means, values)
         owned = (positions >= 0) & (positions < LAYOUT.length)
-        self.suspects = find_suspects(self.values, inner & owned, self.rule)
+        self.suspects = find_suspects(self.values, has_neighbours & owned, self.rule)
 
     def repaired(self, entry: Sequence[float] = ()) -> np.ndarray:
-        """The repaired values. ``entry`` holds the predecessor's exit, or nothing if that sample is sound."""
+        """The repaired values. ``entry`` holds the previous lane's exit, or nothing if that sample is sound."""
         values = self.values.copy()
         if len(entry):
             values[self.positions == -1] = entry[0]
         sweep(values, self.suspects, self.rule)
         return values
 
-    def exits_for(self, entries: np.ndarray) -> np.ndarray:
-        """The exit for each of ``entries``, or the one exit if there are none; empty if the last is sound."""
+    def exits_for(self, entries: Sequence[float] = ()) -> np.ndarray:
+        """The exit for each of ``entries``, or the one exit if there are none. Empty if the last sample is sound."""
         last = self.suspects & (self.positions == LAYOUT.length - 1)
-        return np.concatenate([self.repaired(entry)[last] for entry in entries[:, None].tolist() or [()]])
+        cases = [[entry] for entry in entries] or [[]]
+        return np.concatenate([self.repaired(case)[last] for case in cases])
 
     def possible_exits(self) -> np.ndarray:
-        """Every exit that the block can have, whatever its entry."""
+        """Every exit that the lane can have, whatever its entry."""
         if self.suspects.sum() < LAYOUT.length:
-            return self.exits_for(np.empty(0))
+            return self.exits_for()
         # An entry is missing, or lets one of the first MEMORY samples stand, or is averaged away by then.
         states, averaged = np.array([np.nan]), 0.0
         for step, at in enumerate(np.flatnonzero(self.suspects), start=1):
@@ -103,21 +113,33 @@ def _lane_function(method: Callable[..., np.ndarray]) -> Callable[..., Column]:
     return apply
 
 
-def _exits(lanes: DataFrame) -> DataFrame:
+def _find_exits(lanes: DataFrame) -> DataFrame:
     """The lanes whose last sample may change, with its final value as the first element of ``exits``."""
-    lane = ("channel", "positions", "samples")
-    possible = lanes.select(*_LANE_KEY, _lane_function(Lane.possible_exits)(*lane).alias("exits"))
-    possible = checkpoint(possible)
-    fixed, open_lanes = possible.where("size(exits) = 1"), possible.where("size(exits) > 1")
+    possible_exits = _lane_function(Lane.possible_exits)(*_LANE)
+    doubtful = checkpoint(lanes.where(_ends_in_doubt()).withColumn("exits", possible_exits))
+    settled = doubtful.where(F.size("exits") == 1).select(*_LANE_KEY, "exits")
+    open_lanes = doubtful.where(F.size("exits") > 1)
     if open_lanes.isEmpty():
-        return fixed
+        return settled
+
+    block = F.col("block")
+    offered = doubtful.select(*_CHAIN_KEY, (block + 1).alias("block"), F.col("exits").alias("entries"))
+    tables = open_lanes.join(offered, list(_LANE_KEY), "left").select(
+        *_LANE_KEY,
+        (block - 1).alias("source"),
+        "entries",
+        _lane_function(Lane.exits_for)(*_LANE, "entries").alias("exits"),
+    )
+    return settled.union(_resolve_chains(tables).select(*_LANE_KEY, "exits"))
+
 
-    offered = project(possible, *RECORDING_KEY, "channel", block="block + 1", entries="exits")
-    offered = open_lanes.drop("exits").join(offered, list(_LANE_KEY), "left")
-    tables = lookup_join(lanes, offered, _LANE_KEY, "inner", spread_by=())
-    tables = tables.withColumn("exits", _lane_function(Lane.exits_for)(*lane, "entries"))
-    resolved = _resolve_chains(project(tables, *_LANE_KEY, "entries", "exits", source="block - 1"))
-    return fixed.unionByName(project(resolved, *_LANE_KEY, "exits"))
+def _ends_in_doubt() -> Column:
+    """Whether a lane's last sample is not plainly sound. Few lanes are, and only those go to Python twice."""
+    after_last = F.array_position("positions", LAYOUT.length - 1).cast("int")
+    last, following = F.get("samples", after_last - 1), F.get("samples", after_last)
+    is_pulse = F.col("channel").isin(*PPG_CHANNELS)
+    is_sound = F.when(is_pulse, last != 0).otherwise(F.abs(last - following) <= SPIKE_THRESHOLD)
+    return (after_last > 0) & ~is_sound.eqNullSafe(True)
 
 
 def _resolve_chains(tables: DataFrame) -> DataFrame:
@@ -125,19 +147,25 @@ def _resolve_chains(tables: DataFrame) -> DataFrame:
 
     Each pass doubles the distance to the source, until every row is left with one exit.
     """
-    undecided = "size(array_distinct(exits)) > 1"
-    # A computed exit may differ from the listed one in its last bit, so the nearest entry is taken.
-    distance = "IF(entry <=> given, 0D, coalesce(abs(entry - given), double('inf')))"
-    options = f"zip_with(entries, exits, (entry, outcome) -> struct({distance} AS distance, outcome AS outcome))"
+
+    def exit_for(given: Column) -> Column:
+        # A computed exit may differ from the listed one in its last bit, so the nearest entry is taken.
+        def option(entry: Column, outcome: Column) -> Column:
+            distance = F.when(entry.eqNullSafe(given), 0.0).otherwise(F.nvl(F.abs(entry - given), F.lit(math.inf)))
+            return F.struct(distance.alias("distance"), outcome.alias("outcome"))
+
+        return F.array_min(F.zip_with("entries", "exits", option))["outcome"]
+
+    undecided = F.size(F.array_distinct("exits")) > 1
     tables = checkpoint(tables)
     while not tables.where(undecided).isEmpty():
-        sources = project(tables, *RECORDING_KEY, "channel", earlier="struct(entries, exits, source)", source="block")
-        composed = project(
-            tables.where(undecided).join(sources, [*RECORDING_KEY, "channel", "source"]),
-            *_LANE_KEY,
-            exits=f"transform(earlier.exits, given -> array_min({options}).outcome)",
-            entries="earlier.entries",
-            source="earlier.source",
+        earlier = F.struct("source", "entries", "exits").alias("earlier")
+        sources = tables.select(*_CHAIN_KEY, F.col("block").alias("source"), earlier)
+        composed = (
+            tables.where(undecided)
+            .join(sources, [*_CHAIN_KEY, "source"])
+            .withColumn("exits", F.transform("earlier.exits", exit_for))
+            .select(*_LANE_KEY, "earlier.source", "earlier.entries", "exits")
         )
-        tables = checkpoint(tables.where(f"NOT {undecided}").unionByName(composed))
+        tables = checkpoint(tables.where(~undecided).unionByName(composed).repartition(*_LANE_KEY))
     return tables

@@ -1,18 +1,19 @@
 """The wide exchange layout: columns ``0`` to ``window_size - 1``, each a vector of the channels, and ``target``.
 
-With over a thousand columns it is slow to plan and to scan, so it serves only for export and import.
+With over a thousand columns it is slow to plan and to scan, so it serves only for export and import. The step
+columns are named in SQL text, which reaches the JVM in one call instead of thousands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sensorframe.errors import DataError
-from sensorframe.functions.signals import finite_elements
+from sensorframe.functions.signals import finite
 from sensorframe.operators.examples import has_shape
-from sensorframe.operators.frames import project, summarize
 from sensorframe.operators.ordering import with_sum_before
 from sensorframe.operators.skew import explode_range, lookup_join
 from sensorframe.schemas import CHANNELS
@@ -20,23 +21,27 @@ from sensorframe.schemas import CHANNELS
 
 def to_wide(examples: DataFrame, window_size: int, keys: Sequence[str]) -> DataFrame:
     """The examples of the right shape in the wide layout, with null for NaN and infinite values."""
-    channels = {name: finite_elements(name) for name in CHANNELS}
-    shaped = project(examples.where(has_shape(window_size)), *keys, target="double(label)", **channels)
-    vector = ", ".join(f"{name}[step]" for name in CHANNELS)
-    steps = project(shaped, *keys, "target", steps=f"transform(sequence(0, {window_size - 1}), step -> array({vector}))")
-    return project(steps, *keys, *(f"steps[{step}] AS `{step}`" for step in range(window_size)), "target")
+    steps = F.transform(F.arrays_zip(*CHANNELS), lambda step: F.array(*(finite(step[name]) for name in CHANNELS)))
+    return (
+        examples.where(has_shape(window_size))
+        .select(*keys, steps.alias("steps"), F.col("label").cast("double").alias("target"))
+        .selectExpr(*keys, *(f"steps[{step}] AS `{step}`" for step in range(window_size)), "target")
+    )
 
 
 def wide_cells(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per example and step column, with its ``step_idx``, ``step_values`` and ``target``."""
-    return project(wide, *keys, f"posexplode({_steps(wide)}) AS (step_idx, step_values)", "target")
+    return wide.select(*keys, F.posexplode(_steps(wide)).alias("step_idx", "step_values"), "target")
 
 
 def from_wide(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inverse of ``to_wide``: a ``label`` and one array per channel."""
-    steps = project(wide, *keys, "target", steps=_steps(wide))
-    channels = {name: f"transform(steps, step -> get(step, {place}))" for place, name in enumerate(CHANNELS)}
-    return project(steps, *keys, label="int(target)", **channels)
+
+    def channel(place: int) -> Column:
+        return F.transform("steps", lambda step: F.get(step, place)).alias(CHANNELS[place])
+
+    gathered = wide.select(*keys, F.col("target").cast("int").alias("label"), _steps(wide).alias("steps"))
+    return gathered.select(*keys, "label", *map(channel, range(len(CHANNELS))))
 
 
 def restore_subjects(wide: DataFrame, index: DataFrame) -> DataFrame:
@@ -45,18 +50,17 @@ def restore_subjects(wide: DataFrame, index: DataFrame) -> DataFrame:
     ``index`` has each ``subject_pos`` with its ``n_examples``; the subjects' rows follow one another in that
     order. Counts that do not add up to the table would shift rows to the wrong people, so they are an error.
     """
-    n_rows = wide.count()
-    n_indexed = summarize(index, [], n="coalesce(sum(n_examples), 0)").first().n
+    n_examples = F.col("n_examples")
+    n_rows, n_indexed = wide.count(), index.agg(F.sum(n_examples)).first()[0] or 0
     if n_indexed != n_rows:
         raise DataError(f"the subject index counts {n_indexed} examples, but the wide table has {n_rows}")
-    ranges = with_sum_before(index, "first_row", "n_examples", ["subject_pos"])
-    owners = explode_range(ranges, ["subject_pos"], "row_no", "first_row", "n_examples")
-    owners = project(owners, "row_no", "subject_pos")
-    windows = lookup_join(from_wide(wide, ["row_no"]), owners, ["row_no"], "left", spread_by=())
-    return project(windows, "row_no", "subject_pos", "label", *CHANNELS)
+    ranges = with_sum_before(index, "first_row", n_examples, ["subject_pos"])
+    owners = explode_range(ranges, ["subject_pos"], "row_no", F.col("first_row"), n_examples)
+    windows = lookup_join(from_wide(wide, ["row_no"]), owners.select("row_no", "subject_pos"), ["row_no"], "left")
+    return windows.select("row_no", "subject_pos", "label", *CHANNELS)
 
 
-def _steps(wide: DataFrame) -> str:
-    # In numeric order: column 2 comes before column 10.
+def _steps(wide: DataFrame) -> Column:
+    """An array of all step columns in numeric order, so that column 2 comes before column 10."""
     names = sorted((name for name in wide.columns if name.isdecimal()), key=int)
-    return "array(" + ", ".join(f"`{name}`" for name in names) + ")"
+    return F.expr("array(" + ", ".join(f"`{name}`" for name in names) + ")").cast("array<array<double>>")

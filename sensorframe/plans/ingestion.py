@@ -1,15 +1,25 @@
-"""Ingestion: turn recording files or sensor feeds into fused samples, and set bad recordings aside."""
+"""Ingestion: turn recording files or sensor feeds into samples, and set bad recordings aside."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorframe import storage
 from sensorframe.errors import fail_on
-from sensorframe.operators import coverage, decoding, fusion, inventory
+from sensorframe.operators import alignment, fusion, inventory
 from sensorframe.schemas import CLASSES, FUSED_SAMPLES, conform
+from sensorframe.sources import decoding
+
+
+def decode_sensor_files(files: DataFrame, sensor: str, report_path: str, classes: Sequence[str] = CLASSES) -> DataFrame:
+    """Write one sensor's unreadable files with their ``reason`` to ``report_path``, and return the others' samples."""
+    identified = inventory.recording_files(files, classes)
+    unreadable = decoding.inspect_files(identified.where(F.col("sensor") == sensor)).where("fault IS NOT NULL")
+    unreadable.select("file_path", F.col("fault").alias("reason")).write.parquet(report_path)
+    return decoding.decode_samples(identified, sensor)
 
 
 def ingest_files(
@@ -20,12 +30,12 @@ def ingest_files(
     The quarantine names each unpaired, unreadable or unequal file with its reason. With ``strict`` any such
     file fails the job before a sample is written.
     """
-    judged = decoding.judge_recording_files(inventory.recording_files(files, classes))
-    quarantine = storage.write_table(decoding.rejected_files(judged), f"{output_dir}/quarantine")
+    identified = inventory.recording_files(files, classes)
+    rejected = decoding.rejected_files(decoding.judge_files(identified))
+    quarantine = storage.write_table(rejected, f"{output_dir}/quarantine")
     if strict:
         fail_on(quarantine, "some recording files cannot be fused")
-    samples = conform(decoding.fuse_file_samples(files, classes), FUSED_SAMPLES)
-    return storage.write_table(samples, f"{output_dir}/samples")
+    return storage.write_table(conform(decoding.fuse_samples(identified), FUSED_SAMPLES), f"{output_dir}/samples")
 
 
 def fuse_feeds(
@@ -35,8 +45,8 @@ def fuse_feeds(
 
     With ``strict`` the job fails if the sensors of a recording of one of the classes do not match.
     """
-    recordings = coverage.align_recordings(acc, ppg, classes)
-    dropped = storage.write_table(fusion.dropped_recordings(recordings), report_path)
+    recordings = alignment.align_recordings(acc, ppg, classes)
+    dropped = storage.write_table(alignment.dropped_recordings(recordings), report_path)
     if strict:
         fail_on(dropped.where("reason <> 'other_activity'"), "the sensors of some recordings do not match")
     return fusion.fuse_samples(acc, ppg, classes)

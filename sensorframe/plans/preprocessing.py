@@ -1,22 +1,21 @@
 """Preprocessing: from recording files or sensor feeds to a published version of the dataset.
 
-A light first pass judges the recordings and counts their windows, which settles the quarantine and the class
-balance. The second pass cuts, cleans, normalizes, copies and writes the windows without caching any.
+Each job cuts the recordings into windows, cleans and normalizes them, balances the classes of the training and
+validation subjects, and publishes the examples with their subject index and a quarantine of what was left out.
+It returns the number of the new version. To resume a stopped run, pass the same ``run_key`` again.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from sensorframe.operators import balancing, cleaning, coverage, decoding, fusion, inventory
-from sensorframe.operators.frames import project
+from sensorframe.operators import balancing, cleaning, inventory
+from sensorframe.operators.examples import example_key, select_keyed
 from sensorframe.operators.skew import lookup_join
-from sensorframe.schemas import TABLES, conform
+from sensorframe.plans.corpus import Corpus, FeedCorpus, FileCorpus
+from sensorframe.schemas import CHANNELS, TABLES, conform
 from sensorframe.settings import DatasetSettings
 from sensorframe.sources.dataset_store import QUARANTINE, SUBJECT_INDEX, DatasetStore
-from sensorframe.storage import checkpoint
 
 
 def preprocess_files(
@@ -26,11 +25,8 @@ def preprocess_files(
     settings: DatasetSettings = DatasetSettings(),
     run_key: str | None = None,
 ) -> int:
-    """Publish a new version made from recording files, and return its number. Bad files are quarantined.
-
-    To resume a stopped run where it was, pass the same ``run_key`` again.
-    """
-    return _publish(_Corpus.of_files(files, settings), subject_splits, store, settings, run_key)
+    """Publish a version made from the files of an input store. A bad file never stops the job."""
+    return _publish(FileCorpus(files, settings), subject_splits, store, run_key)
 
 
 def preprocess_feeds(
@@ -41,79 +37,51 @@ def preprocess_feeds(
     settings: DatasetSettings = DatasetSettings(),
     run_key: str | None = None,
 ) -> int:
-    """Like ``preprocess_files``, for the two row-per-sample feeds, which must have their declared schemas."""
-    corpus = _Corpus.of_feeds(conform(acc, TABLES["acc_samples"]), conform(ppg, TABLES["ppg_samples"]), settings)
-    return _publish(corpus, subject_splits, store, settings, run_key)
+    """Publish a version made from the two row-per-sample feeds, which must have their declared schemas."""
+    corpus = FeedCorpus(conform(acc, TABLES["acc_samples"]), conform(ppg, TABLES["ppg_samples"]), settings)
+    return _publish(corpus, subject_splits, store, run_key)
 
 
 def merge_files(
     files: DataFrame, new_files: DataFrame, subject_splits: DataFrame, store: DatasetStore, run_key: str | None = None
 ) -> int:
-    """Publish a version in which the subjects that ``new_files`` touch are rebuilt, and return its number.
+    """Publish a version in which the subjects that ``new_files`` touch are rebuilt.
 
     ``files`` is the whole input store, the new files included. A touched subject is rebuilt from all its
     files, since a late one can complete a pair and shift the balance. Other subjects' examples are carried
     over and their files are not decoded. The result equals a full rebuild with the same subject lists.
     """
     previous = store.open()
-    settings = previous.settings
-    touched = project(inventory.recording_files(new_files, settings.classes), "subject_id").distinct()
+    classes = previous.settings.classes
+    touched = inventory.recording_files(new_files, classes).select("subject_id").distinct()
 
-    def select(rows: DataFrame, how: str, *spread_by: str) -> DataFrame:
-        return lookup_join(rows, touched, ["subject_id"], how, spread_by=spread_by)
+    def select(rows: DataFrame, how: str, row_key: list[str]) -> DataFrame:
+        return lookup_join(rows, touched, ["subject_id"], how, spread_by=row_key)
 
-    their_files = select(inventory.recording_files(files, settings.classes), "left_semi", "file_path")
-    corpus = _Corpus.of_files(their_files, settings)
-    kept_examples = select(previous.examples, "left_anti", "record_id", "window_idx", "copy_idx")
-    kept_quarantine = store.read(QUARANTINE, previous.number).join(touched, "subject_id", "left_anti")
-    known_subjects = project(store.read(SUBJECT_INDEX, previous.number), "subject_id")
+    touched_files = select(inventory.recording_files(files, classes), "left_semi", ["file_path"])
+    kept_examples = select(previous.examples, "left_anti", example_key(previous.examples))
+    kept_quarantine = select(store.read(QUARANTINE, previous.number), "left_anti", ["file_path"])
+    known_subjects = store.read(SUBJECT_INDEX, previous.number).select("subject_id")
+    corpus = FileCorpus(touched_files, previous.settings)
     return store.publish(
-        corpus.examples(subject_splits).unionByName(kept_examples),
-        settings,
+        _balanced_examples(corpus, subject_splits).unionByName(kept_examples),
+        previous.settings,
         subjects=known_subjects.union(inventory.subjects_with_files(new_files)),
-        quarantine=corpus.quarantine.unionByName(kept_quarantine),
+        quarantine=corpus.quarantine().unionByName(kept_quarantine),
         run_key=run_key,
     )
 
 
-@dataclass(frozen=True)
-class _Corpus:
-    """What preprocessing needs from its input, whichever form that has."""
-
-    windows: DataFrame
-    window_counts: DataFrame
-    subjects: DataFrame
-    quarantine: DataFrame
-
-    @classmethod
-    def of_files(cls, files: DataFrame, settings: DatasetSettings) -> _Corpus:
-        windowing, classes = settings.windowing, settings.classes
-        judged = checkpoint(decoding.judge_recording_files(inventory.recording_files(files, classes)))
-        return cls(
-            windows=decoding.fuse_file_windows(files, windowing, classes),
-            window_counts=decoding.count_windows(judged, windowing),
-            subjects=inventory.subjects_with_files(files),
-            quarantine=decoding.rejected_files(judged),
-        )
-
-    @classmethod
-    def of_feeds(cls, acc: DataFrame, ppg: DataFrame, settings: DatasetSettings) -> _Corpus:
-        windowing, classes = settings.windowing, settings.classes
-        recordings = checkpoint(coverage.measure_recordings(coverage.find_stretches(acc, ppg), windowing, classes))
-        return cls(
-            windows=fusion.fuse_windows(acc, ppg, windowing, classes),
-            window_counts=recordings.where("n_windows > 0"),
-            subjects=recordings,
-            quarantine=fusion.dropped_recordings(recordings),
-        )
-
-    def examples(self, subject_splits: DataFrame) -> DataFrame:
-        factors = balancing.copy_factors(self.window_counts, subject_splits)
-        return balancing.oversample(cleaning.prepare(self.windows), factors)
-
-
-def _publish(
-    corpus: _Corpus, subject_splits: DataFrame, store: DatasetStore, settings: DatasetSettings, run_key: str | None
-) -> int:
-    examples = corpus.examples(subject_splits)
-    return store.publish(examples, settings, subjects=corpus.subjects, quarantine=corpus.quarantine, run_key=run_key)
+def _balanced_examples(corpus: Corpus, subject_splits: DataFrame) -> DataFrame:
+    plan = balancing.plan_copies(corpus.spans(), subject_splits)
+    return select_keyed(corpus.examples(plan, cleaning.prepare), *CHANNELS)
+
+
+def _publish(corpus: Corpus, subject_splits: DataFrame, store: DatasetStore, run_key: str | None) -> int:
+    return store.publish(
+        _balanced_examples(corpus, subject_splits),
+        corpus.settings,
+        subjects=corpus.subjects(),
+        quarantine=corpus.quarantine(),
+        run_key=run_key,
+    )

@@ -1,14 +1,18 @@
-"""Moving an existing dataset history into a store, and auditing the result."""
+"""Publishing stored examples in other forms: as versions of a store, as a wide table, or split by split."""
 
 from __future__ import annotations
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorframe import storage
-from sensorframe.operators.examples import committed_version
-from sensorframe.operators.frames import project, summarize
+from sensorframe.operators import splits, wide
+from sensorframe.operators.examples import example_key, select_keyed
+from sensorframe.operators.versions import DatasetVersion
+from sensorframe.schemas import CHANNELS
+from sensorframe.sources.catalog import register_table
 from sensorframe.sources.dataset_store import EXAMPLES, SUBJECT_INDEX, DatasetStore
 
 _AUDIT = (
@@ -20,7 +24,7 @@ _AUDIT = (
 def import_versions(commits: DataFrame, examples: DataFrame, store: DatasetStore) -> None:
     """Publish each committed version in rising order, with all its examples. A restart goes on where it was."""
     for commit in commits.orderBy("data_version").toLocalIterator():
-        source = committed_version(commit, examples)
+        source = DatasetVersion.of_commit(commit, examples)
         store.publish(source.examples, source.settings, run_key=f"import_{source.number}")
 
 
@@ -31,16 +35,46 @@ def audit_imported_versions(store: DatasetStore) -> DataFrame:
     """
     current = store.registered_version()
 
-    def audit(version: int) -> DataFrame:
-        stored = summarize(
-            store.read(EXAMPLES, version),
-            ["subject_id", "data_version"],
-            n_stored="count(*)",
-            first_example_id="min(example_id)",
-            last_example_id="max(example_id)",
+    def read_all(table: str) -> DataFrame:
+        versions = (
+            store.read(table, number).withColumn("store_version", F.lit(number).cast("bigint"))
+            for number in store.versions()
         )
-        index = project(store.read(SUBJECT_INDEX, version), "subject_id", n_indexed="n_examples")
-        both = stored.join(index, "subject_id", "full")
-        return project(both, "*", store_version=f"{version}L", is_current=str(version == current))
+        return reduce(DataFrame.union, versions)
 
-    return reduce(DataFrame.unionByName, map(audit, store.versions()), storage.small_table(store.spark, [], _AUDIT))
+    audit = storage.small_table(store.spark, [], _AUDIT)
+    if not store.versions():
+        return audit
+    stored = (
+        read_all(EXAMPLES)
+        .groupBy("store_version", "subject_id")
+        .agg(
+            F.max("data_version").alias("data_version"),
+            F.count("*").alias("n_stored"),
+            F.min("example_id").alias("first_example_id"),
+            F.max("example_id").alias("last_example_id"),
+        )
+    )
+    indexed = read_all(SUBJECT_INDEX).withColumnRenamed("n_examples", "n_indexed")
+    both = stored.join(indexed, ["store_version", "subject_id"], "full")
+    return both.withColumn("is_current", F.col("store_version").eqNullSafe(current)).select(*audit.columns)
+
+
+def export_wide(dataset: DatasetVersion, path: str, table_name: str) -> DataFrame:
+    """Write a version in the wide layout, register it as ``table_name``, and return the registered table."""
+    spark = dataset.examples.sparkSession
+    table = wide.to_wide(dataset.examples, dataset.settings.window_size, example_key(dataset.examples))
+    table.write.parquet(path)
+    register_table(spark, table_name, path, table.schema)
+    return spark.table(table_name)
+
+
+def export_splits(examples: DataFrame, subject_splits: DataFrame, output_dir: str) -> DataFrame:
+    """Write the tables ``features`` and ``labels``, keyed alike and with a folder per split. Returns the labels.
+
+    The labels also have each example's subject and its ``split_row``, its place in the order of the split's list.
+    """
+    assigned = splits.with_split(examples, subject_splits)
+    labels = select_keyed(splits.number_split_rows(assigned), "split_name", "split_row", "subject_id", "label")
+    storage.write_table(select_keyed(assigned, "split_name", *CHANNELS), f"{output_dir}/features", ["split_name"])
+    return storage.write_table(labels, f"{output_dir}/labels", ["split_name"]).select(*labels.columns)

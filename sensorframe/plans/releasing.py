@@ -3,34 +3,44 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorframe.operators import release
-from sensorframe.operators.frames import project
-from sensorframe.sources.registry import ModelRegistry
-from sensorframe.sources.run_log import RunLog
+from sensorframe.sources.workspace import Workspace
 from sensorframe.storage import checkpoint
 
 
-def release_runs(
-    runs: DataFrame, accuracies: DataFrame, checks: DataFrame, registry: ModelRegistry, log: RunLog
-) -> DataFrame:
+def release_runs(runs: DataFrame, accuracies: DataFrame, checks: DataFrame, workspace: Workspace) -> DataFrame:
     """Register and promote the runs that pass the gate, and log why the others were refused.
 
     Returns the registry, with ``is_new`` marking this call's versions. A run that is registered already is
     left alone, so the job can be restarted at any point.
     """
-    settings = project(runs, "run_id", "model_name", "started_at", "environment", "accuracy_threshold")
-    versions = registry.read()
-    gated = checkpoint(release.gate_runs(release.unregistered(settings, versions), accuracies, checks))
-    log.log_refusals(release.refusals(gated))
-    passed = gated.where("passed")
-    if passed.isEmpty():
-        return project(versions, "*", is_new="false")
-    updated = checkpoint(release.register_runs(versions, passed))
-    registry.replace(updated)
+    return register(admit(runs, accuracies, checks, workspace), workspace)
+
+
+def admit(runs: DataFrame, accuracies: DataFrame, checks: DataFrame, workspace: Workspace) -> DataFrame:
+    """The runs that pass the gate and are not registered yet. The refused ones are logged with their reason."""
+    settings = runs.select("run_id", "model_name", "started_at", "environment", "accuracy_threshold")
+    waiting = release.unregistered(settings, workspace.registry.read())
+    gated = checkpoint(release.gate_runs(waiting, accuracies, checks))
+    workspace.log.log_refusals(release.refusals(gated))
+    return gated.where("passed")
+
+
+def register(admitted: DataFrame, workspace: Workspace) -> DataFrame:
+    """Store the versions and stage changes of the admitted runs in one revision, and return the registry."""
+    versions = workspace.registry.read()
+    if admitted.isEmpty():
+        return versions.withColumn("is_new", F.lit(False))
+    updated = checkpoint(release.register_runs(versions, admitted))
+    workspace.registry.replace(updated)
     return updated
 
 
-def promote(registry: ModelRegistry, environment: str) -> DataFrame:
-    """Promote every name's newest version in the stored registry, all at once, and return the new registry."""
-    return registry.replace(release.promote_latest(registry.read(), environment))
+def promote(workspace: Workspace, environment: str) -> DataFrame:
+    """Promote every name's newest version in one revision, and return each ``old_stage`` and ``new_stage``."""
+    before = workspace.registry.read().withColumn("old_stage", F.col("stage"))
+    promoted = checkpoint(release.promote_latest(before, environment))
+    workspace.registry.replace(promoted)
+    return promoted.select("model_name", "model_version", "run_id", "old_stage", F.col("stage").alias("new_stage"))

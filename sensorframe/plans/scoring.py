@@ -1,34 +1,45 @@
-"""Batch scoring: recognise the activity in every window of the raw sensor feeds."""
+"""Batch scoring: recognise the activity in every window of the raw recordings.
+
+Each job writes and returns every window's logits and prediction, with the ``model_version`` that gave them.
+A window that cleaning cannot complete gets nulls.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorframe import storage
-from sensorframe.model.network import from_table
-from sensorframe.model.scoring import logit_columns, predict
-from sensorframe.operators import cleaning, fusion
-from sensorframe.operators.frames import project
+from sensorframe.functions.logits import logit_columns
+from sensorframe.model.scoring import predict
+from sensorframe.model.weights import StoredModel
+from sensorframe.operators import cleaning, fusion, inventory
 from sensorframe.schemas import WINDOW_KEY
 from sensorframe.settings import DatasetSettings
+from sensorframe.sources import decoding
 
 
 def score_feeds(
-    acc: DataFrame,
-    ppg: DataFrame,
-    weights: DataFrame,
-    output_path: str,
-    settings: DatasetSettings = DatasetSettings(),
-    model_version: int | None = None,
+    acc: DataFrame, ppg: DataFrame, model: StoredModel, output_path: str, settings: DatasetSettings = DatasetSettings()
+) -> DataFrame:
+    """Score the recordings of the two sensor feeds."""
+    return _score(fusion.fuse_windows(acc, ppg, settings.windowing, settings.classes), model, output_path, settings)
+
+
+def score_files(
+    files: DataFrame, model: StoredModel, output_path: str, settings: DatasetSettings = DatasetSettings()
 ) -> DataFrame:
-    """Write and return each window's logits and prediction, with the ``model_version`` that gave them.
-
-    By default that is the newest in ``weights``. A window that cleaning cannot complete gets nulls.
-    """
-    if model_version is None:
-        model_version = weights.selectExpr("max(model_version)").first()[0]
-    network = from_table(weights, model_version)
-    network.require_input(settings.window_size)
-    scored = predict(cleaning.prepare(fusion.fuse_windows(acc, ppg, settings.windowing, settings.classes)), network)
-    columns = (*WINDOW_KEY, *logit_columns(network.n_classes), "prediction")
-    return storage.write_table(project(scored, *columns, model_version=f"{model_version}L"), output_path)
+    """Score the recordings of an input store."""
+    windows = decoding.fuse_windows(inventory.recording_files(files, settings.classes), settings.windowing)
+    return _score(windows, model, output_path, settings)
+
+
+def _score(windows: DataFrame, model: StoredModel, output_path: str, settings: DatasetSettings) -> DataFrame:
+    model.network.require_input(settings.window_size)
+    predictions = predict(cleaning.prepare(windows), model.network).select(
+        *WINDOW_KEY,
+        *logit_columns(model.network.n_classes),
+        "prediction",
+        F.lit(model.version).cast("bigint").alias("model_version"),
+    )
+    return storage.write_table(predictions, output_path)

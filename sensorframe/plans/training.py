@@ -1,31 +1,32 @@
-"""The training job: split by subject, train, test, check, and release the network if it passes."""
+"""The training jobs: train, test, check and release one network, or try several settings and keep the best."""
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorframe import storage
-from sensorframe.model.example_cache import Examples, cached, usable_examples
-from sensorframe.model.network import Network, load_network, save_network, to_table
+from sensorframe.model.example_set import ExampleSet
+from sensorframe.model.network import Network
 from sensorframe.model.scoring import infer_signature, predict
 from sensorframe.model.selection import Trial, best_trial, sweep
 from sensorframe.model.training import BATCHES_PER_EPOCH, DEFAULT_SEED, train
+from sensorframe.model.weights import load_network, save_network, to_table
 from sensorframe.operators import splits
-from sensorframe.operators.examples import DatasetVersion, example_key
-from sensorframe.operators.frames import extend, project
+from sensorframe.operators.examples import select_keyed
 from sensorframe.operators.metrics import METRICS, classification_metrics
 from sensorframe.operators.model_checks import PROBE_SIZE, check_networks
-from sensorframe.plans.releasing import release_runs
+from sensorframe.operators.versions import DatasetVersion
+from sensorframe.plans import releasing
 from sensorframe.schemas import CHANNELS, SPLITS, TABLES
 from sensorframe.settings import TrainingSettings
-from sensorframe.sources.registry import ModelRegistry
 from sensorframe.sources.run_log import RunLog
+from sensorframe.sources.workspace import Workspace
 
 DEFAULT_MODEL_NAME = "rnn-model"
 
@@ -33,15 +34,19 @@ DEFAULT_MODEL_NAME = "rnn-model"
 MAX_LOGGED_SUBJECTS = 1000
 
 SUMMARY = (
-    "data_version bigint, n_train bigint, n_validation bigint, n_test bigint, n_dropped bigint, "
-    + "".join(f"{name} double, " for name in METRICS)
-    + "checks_passed boolean, registered boolean, model_version bigint, stage string"
+    "data_version bigint, n_train bigint, n_validation bigint, n_test bigint, n_dropped bigint, accuracy double, "
+    "weighted_precision double, weighted_recall double, weighted_f1 double, checks_passed boolean, "
+    "registered boolean, model_version bigint, stage string"
+)
+TRIALS = (
+    "run_id bigint, learning_rate double, widths array<int>, n_weights bigint, n_train bigint, n_validation bigint, "
+    "validation_loss double, validation_accuracy double, chosen boolean"
 )
 
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A finished run: its id in the log, its network, and a one-row summary of sizes, measures and release."""
+    """A finished run: its id in the log, its network, and a one-row ``SUMMARY`` of sizes, measures and release."""
 
     run_id: int
     network: Network
@@ -51,8 +56,7 @@ class TrainingRun:
 def train_and_release(
     dataset: DatasetVersion,
     settings: TrainingSettings,
-    log: RunLog,
-    registry: ModelRegistry,
+    workspace: Workspace,
     *,
     subject_splits: DataFrame | None = None,
     model_name: str = DEFAULT_MODEL_NAME,
@@ -65,21 +69,19 @@ def train_and_release(
     A ``subject_splits`` table takes the place of the three lists in ``settings``. Unlisted subjects train.
     A call that repeats a ``run_key`` continues that run: it neither trains nor logs nor registers twice.
     """
-    spark, run_id = log.spark, run_id_for(run_key)
+    spark, log, run_id = workspace.spark, workspace.log, run_id_for(run_key)
     weights_path, summary_path = (log.artifact_path(run_id, name) for name in ("weights", "summary"))
     if storage.exists(spark, summary_path):
         return TrainingRun(run_id, load_network(spark, weights_path), spark.read.parquet(summary_path))
 
     settings = _for_dataset(settings, dataset)
     if subject_splits is None:
-        lists = (settings.train_subjects, settings.validation_subjects, settings.test_subjects)
-        subject_splits = splits.split_lists(spark, *lists)
+        subject_splits = splits.split_lists(spark, *settings.subject_lists)
         splits.find_list_problems(subject_splits, dataset.examples, strict=True)
-    run = run_table(spark, {run_id: settings}, model_name, _describe_lists(subject_splits, log, run_id))
-    log.log_params(run)
+    run = _log_settings({run_id: settings}, model_name, subject_splits, log)
 
-    examples = splits.with_split(dataset.examples, subject_splits)
-    with cached(usable_examples(examples, settings.window_size, len(settings.classes))) as usable:
+    assigned = splits.with_split(dataset.examples, subject_splits)
+    with ExampleSet.usable(assigned, settings.window_size, len(settings.classes)).cached() as usable:
         sizes = usable.count_by("split_name")
         if storage.exists(spark, weights_path):
             network = load_network(spark, weights_path)
@@ -87,22 +89,24 @@ def train_and_release(
             network = train(usable.split("train"), settings, seed, n_batches)
             save_network(spark, network, weights_path)
         metrics = _test(usable, network, log, run_id)
-        checks = check_networks(to_table(spark, network), dataset.examples, subject_splits, dataset.settings.window_size)
-        checks = log.log_checks(extend(checks, run_id=f"{run_id}L")).where(f"run_id = {run_id}")
-        versions = release_runs(run, project(metrics, "run_id", "accuracy"), checks, registry, log)
-        entry = versions.where(f"run_id = {run_id}").select("model_version", "stage").first()
-        if entry is not None:
+        checks = _check(dataset, subject_splits, network, log, run_id)
+        admitted = releasing.admit(run, metrics.select("run_id", "accuracy"), checks, workspace)
+        if not admitted.isEmpty():
             _describe_model(usable, network, log, run_id)
 
+    versions = releasing.register(admitted, workspace)
+    entry = versions.where(F.col("run_id") == run_id).select("model_version", "stage").first()
     summary = {
         "data_version": dataset.number,
-        **_sizes(sizes, dataset),
+        **{f"n_{name}": sizes[name] for name in SPLITS},
+        "n_dropped": dataset.examples.count() - sizes.total(),
         **metrics.first().asDict(),
         "checks_passed": checks.where("outcome <> 'Passed'").isEmpty(),
         "registered": entry is not None,
         **(entry.asDict() if entry else {}),
     }
-    return TrainingRun(run_id, network, storage.write_once(storage.small_table(spark, [summary], SUMMARY), summary_path))
+    stored = storage.write_once(storage.small_table(spark, [summary], SUMMARY), summary_path)
+    return TrainingRun(run_id, network, stored)
 
 
 def sweep_and_log(
@@ -113,27 +117,26 @@ def sweep_and_log(
     *,
     model_name: str = DEFAULT_MODEL_NAME,
     seed: int = DEFAULT_SEED,
-) -> list[Trial]:
+) -> DataFrame:
     """Train each candidate, log each as a run, and save the network that is best on the validation subjects.
 
-    Test examples play no part.
+    Returns one row of ``TRIALS`` per candidate. Test examples play no part.
     """
     candidates = [_for_dataset(settings, dataset) for settings in candidates]
-    examples = splits.with_split(dataset.examples, subject_splits).where("split_name <> 'test'")
-    with cached(usable_examples(examples, candidates[0].window_size, len(candidates[0].classes))) as usable:
-        trials = {run_id_for(None): trial for trial in sweep(usable, candidates, seed)}
+    run_ids = [run_id_for(None) for _ in candidates]
+    _log_settings(dict(zip(run_ids, candidates)), model_name, subject_splits, log)
+
+    assigned = splits.with_split(dataset.examples, subject_splits).where("split_name <> 'test'")
+    with ExampleSet.usable(assigned, candidates[0].window_size, len(candidates[0].classes)).cached() as usable:
+        trials = dict(zip(run_ids, sweep(usable, candidates, seed)))
 
     best = best_trial(trials.values())
     best_id = next(run_id for run_id, trial in trials.items() if trial is best)
-    settings = {run_id: trial.settings for run_id, trial in trials.items()}
-    log.log_params(run_table(log.spark, settings, model_name, _describe_lists(subject_splits, log, best_id)))
-    scores = (
-        {"run_id": run_id, "validation_loss": trial.validation.loss, "validation_accuracy": trial.validation.accuracy}
-        for run_id, trial in trials.items()
-    )
-    log.log_metrics(storage.small_table(log.spark, scores, "run_id bigint, validation_loss double, validation_accuracy double"))
     save_network(log.spark, best.network, log.artifact_path(best_id, "weights"))
-    return list(trials.values())
+    rows = (_trial_row(run_id, trial, chosen=trial is best) for run_id, trial in trials.items())
+    report = storage.small_table(log.spark, rows, TRIALS)
+    log.log_metrics(report.select("run_id", "validation_loss", "validation_accuracy"))
+    return report
 
 
 def run_id_for(run_key: str | None) -> int:
@@ -142,59 +145,78 @@ def run_id_for(run_key: str | None) -> int:
     return int.from_bytes(digest[:8]) >> 1
 
 
-def run_table(
-    spark: SparkSession, runs: Mapping[int, TrainingSettings], model_name: str, overrides: Mapping[str, str]
-) -> DataFrame:
-    """Runs that start now as ``training_runs`` rows, their settings written as text."""
+def _for_dataset(settings: TrainingSettings, dataset: DatasetVersion) -> TrainingSettings:
+    """Pin the data version, and take from it the settings that were left open."""
+    inherited = {name: value for name, value in asdict(dataset.settings).items() if getattr(settings, name) is None}
+    return replace(settings, data_version=dataset.number, **inherited)
 
-    def as_text(value: object) -> str | None:
-        return None if value is None else "-".join(map(str, value)) if isinstance(value, tuple) else str(value)
 
-    common = {"model_name": model_name, "started_at": datetime.now(UTC), **overrides}
+def _log_settings(
+    runs: Mapping[int, TrainingSettings], model_name: str, subject_splits: DataFrame, log: RunLog
+) -> DataFrame:
+    """Log the settings of runs that start now, and return the runs as ``training_runs`` rows."""
+    lists = _describe_lists(subject_splits, log.artifact_path(min(runs), "subject_splits"))
+    common = {"model_name": model_name, "started_at": datetime.now(UTC), **lists}
     rows = (
-        {"run_id": run_id, **{name: as_text(value) for name, value in asdict(settings).items()}, **common}
+        {"run_id": run_id, **{name: _as_text(value) for name, value in asdict(settings).items()}, **common}
         for run_id, settings in runs.items()
     )
-    return storage.small_table(spark, rows, TABLES["training_runs"])
+    table = storage.small_table(log.spark, rows, TABLES["training_runs"])
+    log.log_params(table)
+    return table
 
 
-def _for_dataset(settings: TrainingSettings, dataset: DatasetVersion) -> TrainingSettings:
-    """Pin the data version, and take from it the settings that were left open."""
-    inherited = {name: value for name, value in asdict(dataset.settings).items() if getattr(settings, name) is None}
-    return replace(settings, data_version=dataset.number, **inherited)
-
-
-def _describe_lists(subject_splits: DataFrame, log: RunLog, run_id: int) -> dict[str, str]:
-    entries = subject_splits.take(MAX_LOGGED_SUBJECTS + 1)
+def _describe_lists(subject_splits: DataFrame, overflow_path: str) -> dict[str, str | None]:
+    entries = sorted(subject_splits.take(MAX_LOGGED_SUBJECTS + 1), key=lambda entry: entry.list_pos)
     if len(entries) > MAX_LOGGED_SUBJECTS:
-        path = log.artifact_path(run_id, "subject_splits")
-        storage.write_once(subject_splits, path)
-        return {f"{name}_subjects": path for name in SPLITS}
-    entries.sort(key=lambda entry: entry.list_pos)
+        storage.write_once(subject_splits, overflow_path)
+        return {f"{name}_subjects": overflow_path for name in SPLITS}
     return {
-        f"{name}_subjects": "-".join(str(entry.subject_id) for entry in entries if entry.split_name == name)
+        f"{name}_subjects": _as_text(tuple(entry.subject_id for entry in entries if entry.split_name == name))
         for name in SPLITS
     }
 
 
-def _test(usable: Examples, network: Network, log: RunLog, run_id: int) -> DataFrame:
+def _as_text(value: object) -> str | None:
+    if isinstance(value, tuple):
+        return "-".join(map(str, value))
+    return None if value is None else str(value)
+
+
+def _test(usable: ExampleSet, network: Network, log: RunLog, run_id: int) -> DataFrame:
     """Store the test predictions, and log and return their measures."""
-    columns = dict.fromkeys((*example_key(usable.rows), "subject_id", "label", "logits", "prediction"))
-    predictions = project(predict(usable.split("test").rows, network), *columns)
+    predictions = predict(select_keyed(usable.split("test").rows, "subject_id", "label", *CHANNELS), network)
     stored = storage.write_once(predictions, log.artifact_path(run_id, "predictions"))
-    metrics = classification_metrics(stored, n_classes=usable.n_classes)
-    metrics = storage.checkpoint(project(metrics, f"{run_id}L AS run_id", *METRICS))
+    measured = classification_metrics(stored, n_classes=usable.n_classes)
+    metrics = storage.checkpoint(measured.select(F.lit(run_id).cast("bigint").alias("run_id"), *METRICS))
     log.log_metrics(metrics)
     return metrics
 
 
-def _describe_model(usable: Examples, network: Network, log: RunLog, run_id: int) -> None:
+def _check(dataset: DatasetVersion, subject_splits: DataFrame, network: Network, log: RunLog, run_id: int) -> DataFrame:
+    """Run the five shape checks, and log and return their outcomes."""
+    weights = to_table(log.spark, network)
+    outcomes = check_networks(weights, dataset.examples, subject_splits, dataset.settings.window_size)
+    return log.log_checks(outcomes.withColumn("run_id", F.lit(run_id).cast("bigint"))).where(F.col("run_id") == run_id)
+
+
+def _describe_model(usable: ExampleSet, network: Network, log: RunLog, run_id: int) -> None:
     """Store what a consumer of the network needs beside the weights: its signature and an input example."""
     probe = splits.head_of_split(usable.rows, "test", PROBE_SIZE)
     storage.write_once(infer_signature(probe, network), log.artifact_path(run_id, "signature"))
-    example = project(splits.head_of_split(usable.rows, "train", 1), *CHANNELS)
+    example = splits.head_of_split(usable.rows, "train", 1).select(*CHANNELS)
     storage.write_once(example, log.artifact_path(run_id, "input_example"))
 
 
-def _sizes(usable: Counter, dataset: DatasetVersion) -> dict[str, int]:
-    return {**{f"n_{name}": usable[name] for name in SPLITS}, "n_dropped": dataset.examples.count() - usable.total()}
+def _trial_row(run_id: int, trial: Trial, *, chosen: bool) -> dict[str, object]:
+    return {
+        "run_id": run_id,
+        "learning_rate": trial.settings.learning_rate,
+        "widths": trial.settings.widths,
+        "n_weights": trial.network.n_weights,
+        "n_train": trial.train.n_examples,
+        "n_validation": trial.validation.n_examples,
+        "validation_loss": trial.validation.loss,
+        "validation_accuracy": trial.validation.accuracy,
+        "chosen": chosen,
+    }

@@ -1,54 +1,22 @@
-"""The whole workflow under one output folder: list the input store, preprocess, train and release."""
+"""The whole workflow in one workspace: list the input store, preprocess, train and release."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorframe import storage
-from sensorframe.functions.text import quote_all
 from sensorframe.model.scoring import predict
 from sensorframe.operators import inventory
 from sensorframe.operators.examples import spread
-from sensorframe.operators.frames import project, summarize
 from sensorframe.operators.splits import with_split
 from sensorframe.plans.preprocessing import preprocess_files
 from sensorframe.plans.training import TrainingRun, run_id_for, train_and_release
 from sensorframe.schemas import SPLITS
 from sensorframe.settings import DatasetSettings, TrainingSettings
-from sensorframe.sources.dataset_store import DatasetStore
-from sensorframe.sources.registry import ModelRegistry
-from sensorframe.sources.run_log import RunLog
-
-
-@dataclass(frozen=True)
-class Workspace:
-    """The stores of one project, side by side below ``root``."""
-
-    root: str
-    datasets: DatasetStore
-    log: RunLog
-    registry: ModelRegistry
-
-    @classmethod
-    def at(
-        cls, spark: SparkSession, root: str, table_name: str | None = None, model_versions: DataFrame | None = None
-    ) -> Workspace:
-        """``table_name`` prefixes the dataset's catalog tables. The registry starts as ``model_versions``."""
-        root = root.rstrip("/")
-        return cls(
-            root,
-            DatasetStore(spark, f"{root}/dataset", table_name),
-            RunLog(spark, f"{root}/runs"),
-            ModelRegistry(spark, f"{root}/registry", model_versions),
-        )
-
-    @classmethod
-    def fresh(cls, spark: SparkSession, model_versions: DataFrame | None = None) -> Workspace:
-        """An empty workspace in the cluster's shared folder, with catalog names of its own."""
-        name = storage.unique_name("activity")
-        return cls.at(spark, f"{storage.shared_folder(spark)}/{name}", name, model_versions)
+from sensorframe.sources.workspace import Workspace
 
 
 def run_workflow(
@@ -58,41 +26,39 @@ def run_workflow(
     dataset_settings: DatasetSettings = DatasetSettings(),
     training_settings: TrainingSettings = TrainingSettings(),
     run_key: str | None = None,
+    **training_options: Any,
 ) -> TrainingRun:
     """Store a listing of ``files``, publish a dataset version from them, then train on it and release.
 
-    Training sees only the published tables. With the same ``run_key`` a restart skips the jobs that finished.
+    Training sees only the published tables; ``training_options`` go to ``train_and_release``. With the same
+    ``run_key`` a restart skips the jobs that finished.
     """
-    run_key = run_key or storage.unique_name("workflow")
+    run_key, store = run_key or storage.unique_name("workflow"), workspace.datasets
     listing = inventory.list_files(files, dataset_settings.classes)
     storage.write_once(listing, workspace.log.artifact_path(run_id_for(run_key), "input_files"))
-    version = workspace.datasets.version_of_run(run_key)
+    version = store.version_of_run(run_key)
     if version is None:
-        version = preprocess_files(files, subject_splits, workspace.datasets, dataset_settings, run_key)
-    return train_and_release(
-        workspace.datasets.open(version),
-        training_settings,
-        workspace.log,
-        workspace.registry,
-        subject_splits=subject_splits,
-        run_key=run_key,
-    )
+        version = preprocess_files(files, subject_splits, store, dataset_settings, run_key)
+    else:
+        store.register()
+    options = {"subject_splits": subject_splits, "run_key": run_key, **training_options}
+    return train_and_release(store.open(version), training_settings, workspace, **options)
 
 
 def report_by_split(run: TrainingRun, workspace: Workspace, subject_splits: DataFrame) -> DataFrame:
     """One row per split, even an empty one: its size, the run's accuracy on it, and what became of the model."""
-    summary = run.summary.first()
-    examples = with_split(workspace.datasets.open(summary.data_version).examples, subject_splits)
-    scored = predict(spread(examples), run.network)
-    outcomes = project(scored, "split_name", "subject_id", is_right="int(prediction = label)")
+    dataset = workspace.datasets.open(run.summary.first().data_version)
+    outcomes = with_split(storage.checkpoint(predict(spread(dataset.examples), run.network)), subject_splits)
     release = ("registered", "model_version", "stage")
-    headers = project(run.summary, *release, split_name=f"explode(array({quote_all(SPLITS)}))")
-    return summarize(
-        outcomes.unionByName(headers, allowMissingColumns=True),
-        ["split_name"],
-        n_subjects="count(DISTINCT subject_id)",
-        n_examples="count(subject_id)",
-        n_usable="count(is_right)",
-        accuracy="avg(is_right)",
-        **{name: f"max({name})" for name in release},
+    headers = run.summary.select(*release, F.explode(F.lit(list(SPLITS))).alias("split_name"))
+    return (
+        outcomes.unionByName(headers, allowMissingColumns=True)
+        .groupBy("split_name")
+        .agg(
+            F.count_distinct("subject_id").alias("n_subjects"),
+            F.count("subject_id").alias("n_examples"),
+            F.count("prediction").alias("n_usable"),
+            F.avg((F.col("prediction") == F.col("label")).cast("int")).alias("accuracy"),
+            *(F.max(name).alias(name) for name in release),
+        )
     )

@@ -2,23 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorframe.operators import balancing, coverage, fusion, runs
-from sensorframe.operators.frames import project
-from sensorframe.schemas import RECORDING_KEY
+from sensorframe.operators import balancing, runs, window_counts
+from sensorframe.plans.corpus import FeedCorpus
+from sensorframe.schemas import CHANNELS, RECORDING_KEY, WINDOW_KEY
 from sensorframe.sources.tables import read_feeds, read_table
-from sensorframe.storage import checkpoint
 
 
 def count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that each fused recording yields, and the samples that windowing wastes."""
-    kept = _recordings(spark, data_dir).where("kept")
-    return project(kept, *RECORDING_KEY, "n_shared AS n_samples", "n_windows", "n_unused")
+    kept = _recordings(spark, data_dir).where("kept").withColumnRenamed("n_shared", "n_samples")
+    return kept.select(*RECORDING_KEY, "n_samples", "n_windows", "n_unused")
 
 
 def window_yield_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every window and overlap that runs have tried, the windows per class that the feeds would give."""
     settings = runs.tried_windowings(read_table(spark, data_dir, "training_runs"))
-    return coverage.window_yield(coverage.find_stretches(*read_feeds(spark, data_dir)), settings)
+    return window_counts.window_yield(window_counts.find_stretches(*read_feeds(spark, data_dir)), settings)
 
 
 def class_balance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,18 +25,16 @@ def class_balance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return balancing.balance_plan(_recordings(spark, data_dir).where("n_windows > 0"))
 
 
-def check_majority_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per subject, whether rest is its largest class, as the study's design assumes."""
-    return balancing.check_majority(_recordings(spark, data_dir))
+def check_majority_class(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Per subject, whether rest is its largest class, as the study assumes. ``strict`` fails where it is not."""
+    return balancing.check_majority(_recordings(spark, data_dir), strict=strict)
 
 
 def oversample_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw windows, rarer classes copied within each train and validation subject, numbered in order."""
-    acc, ppg = read_feeds(spark, data_dir)
-    stretches = checkpoint(coverage.find_stretches(acc, ppg))
-    subject_splits = read_table(spark, data_dir, "subject_splits")
-    factors = checkpoint(balancing.copy_factors(coverage.measure_recordings(stretches), subject_splits))
-    return balancing.oversample_in_order(fusion.fuse_windows(acc, ppg), factors, coverage.window_keys(stretches))
+    corpus = FeedCorpus(*read_feeds(spark, data_dir))
+    plan = balancing.plan_numbered_copies(corpus.spans(), read_table(spark, data_dir, "subject_splits"))
+    return corpus.examples(plan).select(*WINDOW_KEY, "copy_idx", balancing.row_in_dataset().alias("row_no"), *CHANNELS)
 
 
 def subject_index_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +44,4 @@ def subject_index_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage.measure_recordings(coverage.find_stretches(*read_feeds(spark, data_dir)))
+    return window_counts.measure_recordings(window_counts.find_stretches(*read_feeds(spark, data_dir)))

@@ -3,47 +3,51 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorframe import storage
-from sensorframe.functions.text import activity_of
-from sensorframe.operators import examples, splits, wide
-from sensorframe.operators.frames import project
+from sensorframe.functions.labels import activity_of
+from sensorframe.operators import splits, versions, wide
+from sensorframe.operators.examples import describe_shape, with_finite_channels
+from sensorframe.operators.model_checks import PROBE_SIZE
 from sensorframe.plans import publishing
-from sensorframe.plans.workflow import Workspace
 from sensorframe.schemas import CHANNELS
-from sensorframe.sources.catalog import register_table
-from sensorframe.sources.tables import read_dataset, read_table
+from sensorframe.sources.tables import read_dataset, read_split_examples, read_table
+from sensorframe.sources.workspace import Workspace
 
-AS_OF = datetime(2026, 3, 16)
+DEFAULT_AS_OF = datetime(2026, 3, 16)
 
 
 def dataset_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's versions with their size and number of classes, marking the latest and any unfinished one."""
-    return examples.describe_versions(*_commits_and_examples(spark, data_dir))
+    return versions.describe_versions(*_commits_and_examples(spark, data_dir))
 
 
-def read_dataset_as_of(spark: SparkSession, data_dir: str, version: int | str | datetime = AS_OF) -> DataFrame:
-    """The dataset as it stood at a UTC time, to reproduce a past run. ``version`` may also be a number or "latest"."""
+def read_dataset_as_of(spark: SparkSession, data_dir: str, version: int | str | datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The dataset as it stood at a UTC time, to reproduce a past run.
+
+    ``version`` may also be ``"latest"`` or a number. A number that was never committed is an error.
+    """
     dataset = read_dataset(spark, data_dir, version)
-    keys = ("example_id", "data_version", "subject_id", "label")
-    activity = f"{activity_of('label', dataset.settings.classes)} AS activity"
-    return project(examples.with_finite_channels(dataset.examples), *keys, activity, *CHANNELS)
+    activity = activity_of(F.col("label"), dataset.settings.classes).alias("activity")
+    examples = with_finite_channels(dataset.examples)
+    return examples.select("example_id", "data_version", "subject_id", "label", activity, *CHANNELS)
 
 
 def diff_dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject, what the latest overwrite of the dataset added, removed and kept."""
-    commits, stored = _commits_and_examples(spark, data_dir)
-    new = examples.open_version(commits, stored)
-    old = examples.open_version(commits.where(commits.data_version < new.number), stored)
-    return examples.diff_examples(old.examples, new.examples)
+    commits, examples = _commits_and_examples(spark, data_dir)
+    new = versions.open_version(commits, examples)
+    old = versions.open_version(commits.where(F.col("data_version") < new.number), examples)
+    return versions.diff_examples(old.examples, new.examples)
 
 
 def check_example_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per version, the examples with a wrong shape, an unknown label or missing values. Their ids go to a table."""
-    commits, stored = _commits_and_examples(spark, data_dir)
-    flagged = storage.checkpoint(examples.flag_faults(commits, stored))
-    flagged.where(" OR ".join(examples.EXAMPLE_FAULTS)).write.parquet(storage.fresh_folder(spark, "faulty_examples"))
-    return examples.count_faults(commits, flagged)
+    commits, examples = _commits_and_examples(spark, data_dir)
+    flagged = storage.checkpoint(versions.flag_faults(commits, examples))
+    flagged.where("NOT is_sound").drop("is_sound").write.parquet(storage.fresh_folder(spark, "faulty_examples"))
+    return versions.count_faults(commits, flagged)
 
 
 def publish_dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +59,9 @@ def publish_dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register the latest version with one column per time step, and return that table's cells."""
-    dataset = read_dataset(spark, data_dir)
     name = storage.unique_name("activity_wide")
-    path = f"{storage.shared_folder(spark)}/{name}"
-    table = wide.to_wide(dataset.examples, dataset.settings.window_size, ["example_id"])
-    table.write.parquet(path)
-    register_table(spark, name, path, table.schema)
-    return wide.wide_cells(spark.table(name), ["example_id"])
+    table = publishing.export_wide(read_dataset(spark, data_dir), f"{storage.shared_folder(spark)}/{name}", name)
+    return wide.wide_cells(table, ["example_id"])
 
 
 def assign_subject_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,31 +69,31 @@ def assign_subject_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.assign_subjects(read_dataset(spark, data_dir).examples, read_table(spark, data_dir, "subject_splits"))
 
 
-def validate_split_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults of the subject lists: repeats, overlaps between lists, unknown lists and unknown subjects."""
+def validate_split_lists(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """The faults of the subject lists: repeats, overlaps, unknown lists and unknown subjects.
+
+    ``strict`` fails if there is any.
+    """
     subject_splits = read_table(spark, data_dir, "subject_splits")
-    return splits.find_list_problems(subject_splits, read_dataset(spark, data_dir).examples)
+    return splits.find_list_problems(subject_splits, read_dataset(spark, data_dir).examples, strict=strict)
 
 
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's split and row in it. Every split's features and labels are also stored, apart."""
-    assigned = latest_with_split(spark, data_dir)
-    folder = storage.fresh_folder(spark, "splits")
-    for name, table in zip(("features", "labels"), examples.split_features_labels(assigned, "split_name")):
-        table.write.partitionBy("split_name").parquet(f"{folder}/{name}")
-    return splits.number_split_rows(assigned)
+    examples, subject_splits = read_dataset(spark, data_dir).examples, read_table(spark, data_dir, "subject_splits")
+    return publishing.export_splits(examples, subject_splits, storage.fresh_folder(spark, "splits"))
 
 
-def head_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first training example, as a model's input example, and the first three test examples, as its probe."""
-    assigned = latest_with_split(spark, data_dir)
-    heads = splits.head_of_split(assigned, "train", 1).union(splits.head_of_split(assigned, "test", 3))
-    return project(examples.with_finite_channels(heads), "split_name", "split_row", "example_id", "label", *CHANNELS)
+def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split of the latest version: its size, and the classes, channels and lengths that a network must fit."""
+    return describe_shape(read_split_examples(spark, data_dir), ["split_name"])
 
 
-def latest_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The examples of the latest version, each with the split that the current subject lists give it."""
-    return splits.with_split(read_dataset(spark, data_dir).examples, read_table(spark, data_dir, "subject_splits"))
+def head_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first training example, as a model's input example, and the first three test examples, as its probe."""
+    examples = read_split_examples(spark, data_dir)
+    heads = splits.head_of_split(examples, "train", 1).union(splits.head_of_split(examples, "test", PROBE_SIZE))
+    return with_finite_channels(heads).select("split_name", "split_row", "example_id", "label", *CHANNELS)
 
 
 def _commits_and_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

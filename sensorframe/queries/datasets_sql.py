@@ -120,6 +120,15 @@ FROM problems JOIN subjects USING (subject_id)"""
 
 SPLIT_ROWS = f"WITH {LATEST} SELECT example_id, split_name, split_row, subject_id, label FROM numbered"
 
+SPLIT_SHAPES = f"""
+WITH {LATEST}
+SELECT split_name, count(*) AS n_examples, count(DISTINCT label) AS n_classes,
+       max(list_count(lengths))::INT AS n_channels,
+       min(list_min(lengths))::INT AS min_steps,
+       max(list_max(lengths))::INT AS max_steps
+FROM (SELECT *, [len(acc_x), len(acc_y), len(acc_z), len(ppg)] AS lengths FROM assigned)
+GROUP BY split_name"""
+
 HEAD_EXAMPLES = f"""
 WITH {LATEST}
 SELECT split_name, split_row, example_id, label, {FINITE_CHANNELS}

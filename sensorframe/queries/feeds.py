@@ -3,29 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe import storage
-from sensorframe.operators import coverage, profiling, whole_recordings
+from sensorframe.operators import alignment, profiling, whole_recordings
 from sensorframe.plans import ingestion
 from sensorframe.sources.tables import read_feeds, read_table
 
 
-def fuse_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each accelerometer sample beside the pulse sample at its position. Dropped recordings go to a report."""
-    return ingestion.fuse_feeds(*read_feeds(spark, data_dir), storage.fresh_folder(spark, "dropped_recordings"))
+def fuse_sensors(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Each accelerometer sample beside the pulse sample at its position, labelled.
+
+    Recordings whose sensors do not match are dropped whole and reported in a table; ``strict`` fails on them.
+    """
+    report_path = storage.fresh_folder(spark, "dropped_recordings")
+    return ingestion.fuse_feeds(*read_feeds(spark, data_dir), report_path, strict=strict)
 
 
 def audit_sensor_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recording, whether fusing by position is safe: partners, lengths and clock differences."""
-    return coverage.audit_alignment(*read_feeds(spark, data_dir))
+    return alignment.audit_alignment(*read_feeds(spark, data_dir))
 
 
 def lost_sample_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges that each sensor must send again before its recordings can be fused in full."""
-    return coverage.lost_ranges(*read_feeds(spark, data_dir))
+    return alignment.lost_ranges(*read_feeds(spark, data_dir))
 
 
 def count_fused_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the fused corpus by subject and class, with totals."""
-    return coverage.count_samples(coverage.align_recordings(*read_feeds(spark, data_dir)))
+    return alignment.count_samples(alignment.align_recordings(*read_feeds(spark, data_dir)))
 
 
 def clean_whole_recordings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Queries over the input store. ``data_dir`` holds the ``recording_files`` table, or is a root folder of files."""
+"""Queries over the input store. ``data_dir`` holds the ``recording_files`` table, or is a root folder of files.
+
+A recording file's path is ``S<n>/<activity><r>_<sensor>.mat``: record ``r`` of subject ``n - 1``, from the
+accelerometer (``acc``) or the pulse sensor (``ppg``). Any other file is stray.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe import storage
-from sensorframe.operators import decoding, inventory
-from sensorframe.operators.frames import project
+from sensorframe.operators import inventory
 from sensorframe.plans import ingestion
+from sensorframe.sources import decoding
 from sensorframe.sources.input_store import open_input_store
 
 
@@ -21,7 +25,7 @@ def discover_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's accelerometer and pulse file, flagging a missing partner."""
-    return inventory.pair_recordings(open_input_store(spark, data_dir)).drop("label")
+    return inventory.pair_recordings(open_input_store(spark, data_dir))
 
 
 def count_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,21 +42,20 @@ def validate_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_acc_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of every readable accelerometer file. Unreadable ones are reported in a table."""
-    return _decode_files(open_input_store(spark, data_dir), "acc")
+    report_path = storage.fresh_folder(spark, "unreadable_acc_files")
+    return ingestion.decode_sensor_files(open_input_store(spark, data_dir), "acc", report_path)
 
 
 def decode_ppg_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of every readable pulse file, of two columns or more. Unreadable ones are reported in a table."""
-    return _decode_files(open_input_store(spark, data_dir), "ppg")
-
+    report_path = storage.fresh_folder(spark, "unreadable_ppg_files")
+    return ingestion.decode_sensor_files(open_input_store(spark, data_dir), "ppg", report_path)
 
-def ingest_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fused, labelled samples of all sound recordings, as stored beside a quarantine of the others."""
-    return ingestion.ingest_files(open_input_store(spark, data_dir), storage.fresh_folder(spark, "ingest"))
 
+def ingest_recording_files(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """The fused, labelled samples of all sound recordings, as stored beside a quarantine of the others.
 
-def _decode_files(files: DataFrame, sensor: str) -> DataFrame:
-    inspected = decoding.inspect_files(inventory.recording_files(files).where(f"sensor = '{sensor}'"))
-    unreadable = project(inspected.where("fault IS NOT NULL"), "file_path", reason="fault")
-    unreadable.write.parquet(storage.fresh_folder(files.sparkSession, f"unreadable_{sensor}_files"))
-    return decoding.decode_samples(files, sensor)
+    ``strict`` fails if any recording is unpaired, unreadable or of unequal length.
+    """
+    output_dir = storage.fresh_folder(spark, "ingest")
+    return ingestion.ingest_files(open_input_store(spark, data_dir), output_dir, strict=strict)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe import storage
+from sensorframe.model.weights import from_table
 from sensorframe.plans import preprocessing, scoring, training, workflow
-from sensorframe.plans.workflow import Workspace
 from sensorframe.schemas import CLASSES
 from sensorframe.settings import TrainingSettings, Windowing
 from sensorframe.sources.dataset_store import EXAMPLES
+from sensorframe.sources.input_store import open_input_store
 from sensorframe.sources.tables import read_dataset, read_feeds, read_table
+from sensorframe.sources.workspace import Workspace
 
 STAGING_RUN = TrainingSettings(environment="Staging", window_size=Windowing.size, classes=CLASSES)
 
@@ -16,14 +18,14 @@ STAGING_RUN = TrainingSettings(environment="Staging", window_size=Windowing.size
 def preprocess_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish cleaned, normalized and balanced windows from the raw files, and return the registered table."""
     store = Workspace.fresh(spark).datasets
-    preprocessing.preprocess_files(read_table(spark, data_dir, "recording_files"), _lists(spark, data_dir), store)
+    preprocessing.preprocess_files(open_input_store(spark, data_dir), _subject_splits(spark, data_dir), store)
     return store.registered(EXAMPLES)
 
 
 def preprocess_sample_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish cleaned, normalized and balanced windows from the sensor feeds, and return the registered table."""
     store = Workspace.fresh(spark).datasets
-    preprocessing.preprocess_feeds(*read_feeds(spark, data_dir, verify=True), _lists(spark, data_dir), store)
+    preprocessing.preprocess_feeds(*read_feeds(spark, data_dir, verify=True), _subject_splits(spark, data_dir), store)
     return store.registered(EXAMPLES)
 
 
@@ -31,22 +33,28 @@ def train_and_release(spark: SparkSession, data_dir: str, settings: TrainingSett
     """Train, test and check a network, release it in a copy of the registry if it passes, and summarize the run."""
     dataset = read_dataset(spark, data_dir, settings.data_version)
     workspace = Workspace.fresh(spark, read_table(spark, data_dir, "model_versions"))
-    lists = _lists(spark, data_dir)
-    return training.train_and_release(dataset, settings, workspace.log, workspace.registry, subject_splits=lists).summary
+    run = training.train_and_release(dataset, settings, workspace, subject_splits=_subject_splits(spark, data_dir))
+    return run.summary
 
 
 def files_to_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole workflow from raw files to a registered model, and report on each split."""
-    workspace, lists = Workspace.fresh(spark), _lists(spark, data_dir)
-    run = workflow.run_workflow(read_table(spark, data_dir, "recording_files"), lists, workspace)
-    return workflow.report_by_split(run, workspace, lists)
+    workspace, subject_splits = Workspace.fresh(spark), _subject_splits(spark, data_dir)
+    run = workflow.run_workflow(open_input_store(spark, data_dir), subject_splits, workspace)
+    return workflow.report_by_split(run, workspace, subject_splits)
 
 
 def score_sample_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise the activity in every window of the raw feeds with the newest saved network, and store that."""
-    weights, path = read_table(spark, data_dir, "model_weights"), storage.fresh_folder(spark, "predictions")
-    return scoring.score_feeds(*read_feeds(spark, data_dir), weights, path).drop("model_version")
+    model, path = from_table(read_table(spark, data_dir, "model_weights")), storage.fresh_folder(spark, "predictions")
+    return scoring.score_feeds(*read_feeds(spark, data_dir), model, path).drop("model_version")
 
 
-def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognise the activity in every window of the raw files with the newest saved network, and store that."""
+    model, path = from_table(read_table(spark, data_dir, "model_weights")), storage.fresh_folder(spark, "predictions")
+    return scoring.score_files(open_input_store(spark, data_dir), model, path).drop("model_version")
+
+
+def _subject_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subject_splits")

@@ -4,26 +4,27 @@ A usable example has label 0, 1 or 2 and 1200 finite values in every channel.
 """
 
 import logging
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorframe import storage
-from sensorframe.functions.logits import probability
-from sensorframe.model import refit, selection, training
-from sensorframe.model.example_cache import Examples, cached, usable_examples
-from sensorframe.model.network import Network, from_table, load_network, save_network
-from sensorframe.model.scoring import infer_signature, logit_columns, predict
+from sensorframe.functions.logits import logit_columns, probability
+from sensorframe.model import continuation, refit, selection
+from sensorframe.model.estimator import HISTORY, ActivityClassifier, ActivityModel
+from sensorframe.model.example_set import ExampleSet
+from sensorframe.model.network import Network
+from sensorframe.model.scoring import infer_signature, predict
+from sensorframe.model.training import DEFAULT_SEED
+from sensorframe.model.weights import from_table, save_network
 from sensorframe.operators import model_checks
 from sensorframe.operators.examples import spread
-from sensorframe.operators.frames import project
 from sensorframe.plans.training import sweep_and_log
-from sensorframe.plans.workflow import Workspace
-from sensorframe.queries.datasets import latest_with_split
-from sensorframe.schemas import CLASSES
+from sensorframe.schemas import CHANNELS, CLASSES, N_CLASSES
 from sensorframe.settings import TrainingSettings, Windowing
 from sensorframe.sources.run_log import append_new
-from sensorframe.sources.tables import read_dataset, read_table
+from sensorframe.sources.tables import read_dataset, read_split_examples, read_table
+from sensorframe.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -31,82 +32,69 @@ SWEEP_RATES = (0.001, 0.01)
 SWEEP_WIDTHS = (16, 32)
 
 
-def train_classifier(spark: SparkSession, data_dir: str, seed: int = training.DEFAULT_SEED) -> DataFrame:
+def train_classifier(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train a fresh network on the training subjects, save it, and predict the test subjects with the saved copy."""
-    examples = latest_with_split(spark, data_dir)
-    path = storage.fresh_folder(spark, "network")
-    with cached(usable_examples(examples)) as usable:
-        logger.info("leaving out %d unusable examples", examples.count() - usable.rows.count())
-        save_network(spark, training.train(usable.split("train"), seed=seed), path)
-        scored = predict(usable.split("test").rows, load_network(spark, path))
-        return storage.checkpoint(project(scored, "example_id", "label", *logit_columns(len(CLASSES)), "prediction"))
+    examples, path = read_split_examples(spark, data_dir), storage.fresh_folder(spark, "model")
+    model = ActivityClassifier(seed=seed).fit(examples.where("split_name = 'train'"))
+    model.save(path)
+    logger.info("left out %d unusable training examples, and saved the model to %s", model.n_dropped, path)
+    scored = ActivityModel.load(path).transform(_test_rows(examples))
+    return scored.select("example_id", "label", *logit_columns(N_CLASSES), "prediction")
 
 
-def training_history(spark: SparkSession, data_dir: str, epochs: int = 3) -> DataFrame:
+def training_history(spark: SparkSession, data_dir: str, epochs: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Loss and accuracy per epoch: on the training batches as they were trained, and on the validation subjects."""
-    rows = []
-    with cached(_usable(spark, data_dir, "split_name <> 'test'")) as usable:
-        results = training.train_epochs(usable.split("train"), TrainingSettings(epochs=epochs))
-        for epoch, (network, score) in enumerate(results, start=1):
-            scores = {"train": score, "validation": training.measure(usable.split("validation"), network)}
-            rows += [{"epoch": epoch, "split_name": name, **asdict(score)} for name, score in scores.items()]
-    return storage.small_table(spark, rows, "epoch int, split_name string, n_examples bigint, loss double, accuracy double")
+    examples = read_split_examples(spark, data_dir).where("split_name <> 'test'")
+    classifier = ActivityClassifier(epochs=epochs, seed=seed, validationIndicatorCol="is_validation")
+    model = classifier.fit(examples.withColumn("is_validation", F.col("split_name") == "validation"))
+    return storage.small_table(spark, model.history, HISTORY)
 
 
-def cross_validate_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_by_subject(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every usable example's prediction by a network that never saw its subject: three folds, two epochs each."""
-    return selection.cross_validate(read_dataset(spark, data_dir).examples, TrainingSettings(epochs=2))
+    return selection.cross_validate(read_dataset(spark, data_dir).examples, TrainingSettings(epochs=2), seed=seed)
 
 
 def sweep_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with two learning rates and two widths, log each trial, and choose on the validation subjects."""
-    base = TrainingSettings(window_size=Windowing.size, classes=CLASSES)
-    candidates = [base.varied(rate, width) for width in SWEEP_WIDTHS for rate in SWEEP_RATES]
+    candidates = [
+        TrainingSettings(learning_rate=rate, window_size=Windowing.size, classes=CLASSES).with_widths(*[width] * 4)
+        for width in SWEEP_WIDTHS
+        for rate in SWEEP_RATES
+    ]
     subject_splits = read_table(spark, data_dir, "subject_splits")
     trials = sweep_and_log(read_dataset(spark, data_dir), candidates, subject_splits, Workspace.fresh(spark).log)
-    rows = (
-        {
-            "learning_rate": trial.settings.learning_rate,
-            "width": trial.settings.num_cell_dense1,
-            "n_weights": trial.network.n_weights,
-            "n_train": trial.train.n_examples,
-            "n_validation": trial.validation.n_examples,
-            "validation_loss": trial.validation.loss,
-            "validation_accuracy": trial.validation.accuracy,
-            "chosen": trial is selection.best_trial(trials),
-        }
-        for trial in trials
-    )
-    schema = (
-        "learning_rate double, width int, n_weights bigint, n_train bigint, n_validation bigint, "
-        "validation_loss double, validation_accuracy double, chosen boolean"
-    )
-    return storage.small_table(spark, rows, schema)
+    return trials.drop("run_id").withColumnRenamed("widths", "width").withColumn("width", F.get("width", 0))
+
 
+def continue_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The training loss of the newest saved network before and after each of five whole-set updates.
 
-def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training loss of the newest saved network before and after each of five whole-set updates."""
-    folder = storage.fresh_folder(spark, "continued")
-    with cached(_usable(spark, data_dir, "split_name = 'train'")) as usable:
-        network, scores = training.continue_training(usable, _newest_network(spark, data_dir), f"{folder}/state")
-    save_network(spark, network, f"{folder}/weights")
-    rows = ({"n_updates": n_updates, **asdict(score)} for n_updates, score in enumerate(scores))
+    ``output_dir`` gets the state after each update and the final weights. Give it again to resume.
+    """
+    output_dir = output_dir or storage.fresh_folder(spark, "continued")
+    with _training_set(read_split_examples(spark, data_dir)).cached() as examples:
+        _, scores = continuation.continue_training(examples, _newest_network(spark, data_dir), output_dir)
+    rows = ({"n_updates": n, "n_examples": score.n_examples, "loss": score.loss} for n, score in enumerate(scores))
     return storage.small_table(spark, rows, "n_updates int, n_examples bigint, loss double")
 
 
 def refit_output_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit and save the newest network's last layer, and give each test example's class probabilities."""
-    usable = usable_examples(latest_with_split(spark, data_dir))
-    network = refit.refit_output_layer(usable.split("train"), _newest_network(spark, data_dir))
+    examples = read_split_examples(spark, data_dir)
+    network = refit.refit_output_layer(_training_set(examples), _newest_network(spark, data_dir))
     save_network(spark, network, storage.fresh_folder(spark, "refitted"))
-    shares = {f"prob_{label}": probability("logits", label, network.n_classes) for label in range(network.n_classes)}
-    return project(predict(usable.split("test").rows, network), "example_id", "label", **shares)
+    shares = [probability(F.col("logits"), label, N_CLASSES).alias(f"prob_{label}") for label in range(N_CLASSES)]
+    return predict(_test_rows(examples), network).select("example_id", "label", *shares)
 
 
 def recalibrate_batch_norm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per unit, the newest network's normalization statistics, and fresh ones from the whole training set."""
+    """Per unit, the newest network's normalization statistics, and fresh ones from the whole training set.
+
+    The network is saved with the fresh statistics. Without training examples there are none.
+    """
     old = _newest_network(spark, data_dir)
-    moments = _usable(spark, data_dir, "split_name = 'train'").moments()
+    moments = _training_set(read_split_examples(spark, data_dir)).moments()
     networks = {"old": old} if moments is None else {"old": old, "new": old.normalized_for(moments)}
     save_network(spark, networks.get("new", old), storage.fresh_folder(spark, "recalibrated"))
     columns = {
@@ -121,9 +109,8 @@ def recalibrate_batch_norm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest saved network's logits and prediction for every example; null for one that it cannot take."""
-    examples = spread(read_dataset(spark, data_dir).examples)
-    columns = ("example_id", "subject_id", "label", *logit_columns(len(CLASSES)), "prediction")
-    return project(predict(examples, _newest_network(spark, data_dir)), *columns)
+    scored = predict(spread(read_dataset(spark, data_dir).examples), _newest_network(spark, data_dir))
+    return scored.select("example_id", "subject_id", "label", *logit_columns(N_CLASSES), "prediction")
 
 
 def infer_model_signature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +120,8 @@ def infer_model_signature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved network on the same test subjects, to see whether the newest really is the best."""
-    weights = read_table(spark, data_dir, "model_weights")
-    return selection.compare_networks(weights, _usable(spark, data_dir, "split_name = 'test'"))
+    test_set = ExampleSet.usable(read_split_examples(spark, data_dir)).split("test")
+    return selection.compare_networks(read_table(spark, data_dir, "model_weights"), test_set)
 
 
 def model_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +133,12 @@ def model_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _newest_network(spark: SparkSession, data_dir: str) -> Network:
-    return from_table(read_table(spark, data_dir, "model_weights"))
+    return from_table(read_table(spark, data_dir, "model_weights")).network
+
+
+def _training_set(examples: DataFrame) -> ExampleSet:
+    return ExampleSet.usable(examples.where("split_name = 'train'"))
 
 
-def _usable(spark: SparkSession, data_dir: str, condition: str) -> Examples:
-    return usable_examples(latest_with_split(spark, data_dir).where(condition))
+def _test_rows(examples: DataFrame) -> DataFrame:
+    return ExampleSet.usable(examples.where("split_name = 'test'")).rows.select("example_id", "label", *CHANNELS)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.operators import metrics, release, runs
-from sensorframe.operators.frames import project
 from sensorframe.plans import releasing
-from sensorframe.plans.workflow import Workspace
 from sensorframe.sources.tables import read_dataset, read_table
+from sensorframe.sources.workspace import Workspace
 from sensorframe.storage import checkpoint
 
 
@@ -35,7 +34,7 @@ def log_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and log each run's accuracy and its support-weighted precision, recall and F1."""
     outcomes = metrics.logged_outcomes(_predictions(spark, data_dir))
     measured = checkpoint(metrics.classification_metrics(outcomes, ["run_id"]))
-    Workspace.fresh(spark).log.log_metrics(project(measured, "run_id", *metrics.METRICS))
+    Workspace.fresh(spark).log.log_metrics(measured.select("run_id", *metrics.METRICS))
     return measured
 
 
@@ -58,25 +57,20 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's model may be registered: all checks passed, and accuracy at or above its threshold."""
     checks = read_table(spark, data_dir, "run_checks")
     gated = release.gate_runs(_runs(spark, data_dir), _accuracies(spark, data_dir), checks)
-    return project(gated, "run_id", "accuracy", "threshold", "checks_passed", "passed")
+    return gated.select("run_id", "accuracy", "threshold", "checks_passed", "passed")
 
 
 def release_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate, register and promote all finished runs in a copy of the registry, and return that registry."""
     workspace = Workspace.fresh(spark, read_table(spark, data_dir, "model_versions"))
     checks = read_table(spark, data_dir, "run_checks")
-    versions = releasing.release_runs(
-        _runs(spark, data_dir), _accuracies(spark, data_dir), checks, workspace.registry, workspace.log
-    )
+    versions = releasing.release_runs(_runs(spark, data_dir), _accuracies(spark, data_dir), checks, workspace)
     return versions.drop("created_at")
 
 
 def promote_latest_versions(spark: SparkSession, data_dir: str, environment: str = "Production") -> DataFrame:
     """Promote each model's newest version in a copy of the registry, and show every stage before and after."""
-    before = read_table(spark, data_dir, "model_versions")
-    after = releasing.promote(Workspace.fresh(spark, before).registry, environment)
-    key = ["model_name", "model_version"]
-    return project(before, *key, "run_id", old_stage="stage").join(project(after, *key, new_stage="stage"), key)
+    return releasing.promote(Workspace.fresh(spark, read_table(spark, data_dir, "model_versions")), environment)
 
 
 def latest_versus_production(spark: SparkSession, data_dir: str) -> DataFrame:

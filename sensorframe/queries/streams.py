@@ -1,77 +1,72 @@
-"""The streaming jobs, each run until it has caught up with its tables.
+"""The streaming jobs. Each reads its tables as streams, and returns what its own table holds when it has caught up.
 
-Give the same ``output_dir`` again to resume: only rows that have arrived since are read.
+``output`` says where the job keeps its tables and checkpoints, by default in a new folder. Give the same folder
+again to resume: only rows that have arrived since are read. With an ``interval`` the job keeps running instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe import storage
-from sensorframe.model.network import from_table
-from sensorframe.operators.frames import summarize
-from sensorframe.plans.workflow import Workspace
-from sensorframe.schemas import CHANNELS, RAW_RECORDING_KEY, RECORDING_KEY
+from sensorframe.model.weights import from_table
+from sensorframe.schemas import RAW_RECORDING_KEY
 from sensorframe.settings import TrainingSettings
+from sensorframe.sources.input_store import stream_input_store
 from sensorframe.sources.tables import read_table, stream_feeds, stream_table
+from sensorframe.sources.workspace import Workspace
 from sensorframe.streaming import monitors, sensors, uploads
 from sensorframe.streaming.sinks import StreamOutput
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Fuse each recording once both its files are uploaded, and summarize the stored samples per recording."""
-    tables = uploads.ingest_uploads(stream_table(spark, data_dir, "recording_files"), _output(spark, output_dir))
-    recordings = summarize(
-        tables.samples.read(),
-        RECORDING_KEY,
-        n_samples="count(*)",
-        n_missing=" + ".join(f"count_if({name} IS NULL)" for name in CHANNELS),
-        n_zero_ppg="count_if(ppg = 0)",
-    )
-    return recordings.join(tables.recordings.read().drop("batch"), list(RECORDING_KEY))
-
-
-def stream_fuse_sensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return uploads.ingest_uploads(stream_input_store(spark, data_dir), output or _fresh_output(spark)).summarize()
+
+
+def stream_fuse_sensors(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Join the live accelerometer and pulse streams sample by sample."""
-    return _output(spark, output_dir).append("samples", sensors.fused_samples(*stream_feeds(spark, data_dir)))
+    samples = sensors.fused_samples(*stream_feeds(spark, data_dir))
+    return (output or _fresh_output(spark)).append("samples", samples)
 
 
-def stream_prepared_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_prepared_windows(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Emit each cleaned and normalized window as soon as both streams have delivered all its samples."""
-    return _output(spark, output_dir).append("windows", sensors.prepared_windows(*stream_feeds(spark, data_dir)))
+    windows = sensors.prepared_windows(*stream_feeds(spark, data_dir))
+    return (output or _fresh_output(spark)).append("windows", windows)
 
 
-def stream_activity_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_activity_scoring(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Score each finished window with the newest saved network, and keep a running verdict per recording."""
-    network = from_table(read_table(spark, data_dir, "model_weights"))
-    return sensors.score_live(*stream_feeds(spark, data_dir), network, _output(spark, output_dir)).read()
+    model = from_table(read_table(spark, data_dir, "model_weights"))
+    return sensors.score_live(*stream_feeds(spark, data_dir), model, output or _fresh_output(spark)).read()
 
 
-def stream_recording_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_recording_progress(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Keep a table of how far each recording has arrived, and whether it is ready for preprocessing."""
     progress = monitors.recording_progress(*stream_feeds(spark, data_dir))
-    return _output(spark, output_dir).upsert("progress", progress, RAW_RECORDING_KEY).read()
+    return (output or _fresh_output(spark)).upsert("progress", progress, RAW_RECORDING_KEY).read()
 
 
-def stream_signal_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_signal_health(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Watch the pulse stream hour by hour for missing values, dropouts and late delivery."""
     health = monitors.signal_health(stream_table(spark, data_dir, "ppg_samples"))
-    return _output(spark, output_dir).upsert("signal_health", health, monitors.HEALTH_KEY).read()
+    return (output or _fresh_output(spark)).upsert("signal_health", health, monitors.HEALTH_KEY).read()
 
 
-def stream_run_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_run_accuracy(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Keep each model's daily accuracy current as predictions are logged, flagging days below the threshold."""
     predictions, runs = stream_table(spark, data_dir, "run_predictions"), read_table(spark, data_dir, "training_runs")
     days = monitors.daily_accuracy(predictions, runs)
-    return _output(spark, output_dir).upsert("daily_accuracy", days, monitors.ACCURACY_KEY).read()
+    return (output or _fresh_output(spark)).upsert("daily_accuracy", days, monitors.ACCURACY_KEY).read()
 
 
-def stream_retrain_on_new_subjects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_retrain_on_new_subjects(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Publish, retrain and release to Staging whenever new subjects' files arrive. One row per retraining."""
-    output = _output(spark, output_dir)
-    workspace = Workspace.at(spark, output.root, model_versions=read_table(spark, data_dir, "model_versions"))
-    files, lists = stream_table(spark, data_dir, "recording_files"), read_table(spark, data_dir, "subject_splits")
+    output = output or _fresh_output(spark)
+    workspace = Workspace(spark, output.root, model_versions=read_table(spark, data_dir, "model_versions"))
+    files, subject_splits = stream_input_store(spark, data_dir), read_table(spark, data_dir, "subject_splits")
     staging = TrainingSettings(environment="Staging")
-    return uploads.retrain_on_new_subjects(files, lists, workspace, output, training_settings=staging).read()
+    return uploads.retrain_on_new_subjects(files, subject_splits, workspace, output, training_settings=staging).read()
 
 
-def _output(spark: SparkSession, output_dir: str | None) -> StreamOutput:
-    return StreamOutput(spark, output_dir or storage.fresh_folder(spark, "stream"))
+def _fresh_output(spark: SparkSession) -> StreamOutput:
+    return StreamOutput(spark, storage.fresh_folder(spark, "stream"))

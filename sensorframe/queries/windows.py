@@ -4,16 +4,22 @@ Those that need one sensor read only its feed, with every activity as written. T
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorframe.operators import blocks, cleaning, fusion
-from sensorframe.operators.frames import project
 from sensorframe.schemas import ACC_CHANNELS, RAW_RECORDING_KEY, SENSOR_CHANNELS
+from sensorframe.settings import Windowing
 from sensorframe.sources.tables import read_feeds, read_table
 
 
-def segment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw windows of the fused recordings. None spans a hole, and a partial tail is dropped."""
-    return fusion.fuse_windows(*read_feeds(spark, data_dir))
+def segment_windows(
+    spark: SparkSession, data_dir: str, window_size: int = Windowing.size, overlap: int = Windowing.overlap
+) -> DataFrame:
+    """The raw windows of the fused recordings. None spans a hole, and a partial tail is dropped.
+
+    The overlap must be below the window size. A negative one leaves gaps between windows.
+    """
+    return fusion.fuse_windows(*read_feeds(spark, data_dir), Windowing(window_size, overlap))
 
 
 def repair_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +36,8 @@ def repair_pulse_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_acc_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accelerometer windows with their spikes flattened from left to right, and the number of those."""
     windows = _sensor_windows(spark, data_dir, "acc")
-    n_spikes = " + ".join(f"{name}_repairs" for name in ACC_CHANNELS)
-    return project(cleaning.repair_spikes(windows), *windows.columns, n_spikes=n_spikes)
+    n_spikes = sum(F.col(f"{name}_repairs") for name in ACC_CHANNELS)
+    return cleaning.repair_spikes(windows).select(*windows.columns, n_spikes.alias("n_spikes"))
 
 
 def clean_windows(spark: SparkSession, data_dir: str) -> DataFrame:

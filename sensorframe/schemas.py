@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from sensorframe.errors import SchemaError
+
 # A label is the position of an activity in this list.
 CLASSES = ("rest", "squat", "step")
+N_CLASSES = len(CLASSES)
 
 ACC_CHANNELS = ("acc_x", "acc_y", "acc_z")
 PPG_CHANNELS = ("ppg",)
@@ -16,6 +19,7 @@ SPLITS = ("train", "validation", "test")
 # A recording is keyed by its activity as written until it is labelled.
 RAW_RECORDING_KEY = ("subject_id", "activity", "record_id")
 RECORDING_KEY = ("subject_id", "label", "record_id")
+BLOCK_KEY = (*RECORDING_KEY, "block")
 WINDOW_KEY = (*RECORDING_KEY, "window_idx")
 
 # The sixteen settings of a training run, with the text that a logged null stands for.
@@ -76,10 +80,6 @@ FUSED_SAMPLES = (
 )
 
 
-class SchemaError(ValueError):
-    """A table lacks a declared column or holds it with another type."""
-
-
 def conform(table: DataFrame, schema: str) -> DataFrame:
     """Select the declared columns in their declared order, failing if one is absent or of another type."""
     found = dict(table.dtypes)
@@ -91,4 +91,4 @@ def conform(table: DataFrame, schema: str) -> DataFrame:
     ]
     if faults:
         raise SchemaError("; ".join(faults))
-    return table.selectExpr(*declared)
+    return table.select(*declared)

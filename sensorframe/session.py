@@ -7,11 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark takes these from the session, not from a reader's options, so reading a table fills them in.
 SCAN_DEFAULTS = {
     # Samples compress to a few bytes each, so Spark's smallest split of 4 MB would be millions of rows.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     # A window is some 38 kB, so Spark's 4096 rows per batch would take 150 MB in every task.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 
@@ -22,6 +23,12 @@ def build_session(app_name: str = "sensorframe") -> SparkSession:
     return spark
 
 
+def task_count(spark: SparkSession) -> int:
+    """A partition count that keeps every core busy, for shuffles that Spark must not merge by their size."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
+
+
 def fill_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Apply those of ``defaults`` that the session leaves unset, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

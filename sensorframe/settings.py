@@ -26,6 +26,7 @@ class Windowing:
 
     @property
     def stride(self) -> int:
+        """The distance between the starts of neighbouring windows."""
         return self.size - self.overlap
 
 
@@ -39,6 +40,7 @@ class DatasetSettings:
 
     @property
     def windowing(self) -> Windowing:
+        """The window size and overlap, checked."""
         return Windowing(self.window_size, self.overlap)
 
 
@@ -78,14 +80,19 @@ class TrainingSettings:
         if not math.isfinite(self.accuracy_threshold):
             raise ValueError("the accuracy threshold must be a finite number")
 
+    @property
+    def subject_lists(self) -> tuple[tuple[int, ...], ...]:
+        """The training, validation and test subjects."""
+        return (self.train_subjects, self.validation_subjects, self.test_subjects)
+
     @property
     def widths(self) -> tuple[int, int, int, int]:
+        """The number of units in the first linear layer and in the three LSTM layers."""
         return (self.num_cell_dense1, self.num_cell_lstm1, self.num_cell_lstm2, self.num_cell_lstm3)
 
-    def varied(self, learning_rate: float, width: int) -> TrainingSettings:
-        """A copy with another learning rate, and one width for all four hidden layers."""
-        layers = ("num_cell_dense1", "num_cell_lstm1", "num_cell_lstm2", "num_cell_lstm3")
-        return replace(self, learning_rate=learning_rate, **dict.fromkeys(layers, width))
+    def with_widths(self, dense1: int, lstm1: int, lstm2: int, lstm3: int) -> TrainingSettings:
+        """A copy with other ``widths``."""
+        return replace(self, num_cell_dense1=dense1, num_cell_lstm1=lstm1, num_cell_lstm2=lstm2, num_cell_lstm3=lstm3)
 
 
 def check_environment(environment: str) -> None:

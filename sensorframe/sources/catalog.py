@@ -4,14 +4,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from sensorframe import storage
-from sensorframe.functions.text import quote
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Point the external table ``name`` at ``path``, creating the table if it is absent."""
     location = storage.qualified(spark, path)
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE IDENTIFIER({quote(name)}) SET LOCATION {quote(location)}")
+        spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {location}", name=name, location=location)
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=location, source="parquet", schema=schema)

@@ -16,10 +16,13 @@ from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorframe import storage
-from sensorframe.operators.examples import DatasetVersion, UnknownVersion, count_by_subject
+from sensorframe.errors import UnknownVersion
+from sensorframe.operators.examples import count_by_subject
+from sensorframe.operators.versions import DatasetVersion
 from sensorframe.schemas import TABLES
 from sensorframe.settings import LATEST, DatasetSettings
 from sensorframe.sources.catalog import register_table
@@ -63,7 +66,7 @@ class DatasetStore:
             if quarantine is not None:
                 tables[QUARANTINE] = self.write_table(run_key, QUARANTINE, quarantine, settings)
             version = self._commit(run_key, tables, settings)
-        self._register()
+        self.register()
         return version
 
     def write_table(self, run_key: str, table: str, rows: DataFrame, settings: DatasetSettings) -> dict[str, str]:
@@ -100,6 +103,15 @@ class DatasetStore:
         """One table of a version: ``EXAMPLES``, ``SUBJECT_INDEX`` or ``QUARANTINE``."""
         return self._read(self._manifest(version)["tables"][table])
 
+    def register(self) -> None:
+        """Point the catalog tables at the newest version, creating them if they are absent."""
+        if self.name is None:
+            return
+        tables = self._manifest(LATEST)["tables"]
+        for table in (EXAMPLES, SUBJECT_INDEX):
+            path, schema = f"{self.root}/{tables[table]['path']}", StructType.fromDDL(tables[table]["schema"])
+            register_table(self.spark, f"{self.name}_{table}", path, schema)
+
     def registered(self, table: str) -> DataFrame:
         """``EXAMPLES`` or ``SUBJECT_INDEX`` as users of the catalog see it."""
         return self.spark.table(f"{self.name}_{table}")
@@ -125,21 +137,13 @@ class DatasetStore:
             "data_version": version,
             "committed_at": datetime.now(UTC).isoformat(),
             **asdict(settings),
-            "n_rows": self._read(tables[SUBJECT_INDEX]).selectExpr("coalesce(sum(n_examples), 0)").first()[0],
+            "n_rows": self._read(tables[SUBJECT_INDEX]).agg(F.sum("n_examples")).first()[0] or 0,
             "run_key": run_key,
             "tables": tables,
         }
         storage.write_note(self.spark, f"{self.root}/versions/version={version}", manifest)
         return version
 
-    def _register(self) -> None:
-        if self.name is None:
-            return
-        tables = self._manifest(LATEST)["tables"]
-        for table in (EXAMPLES, SUBJECT_INDEX):
-            path, schema = f"{self.root}/{tables[table]['path']}", StructType.fromDDL(tables[table]["schema"])
-            register_table(self.spark, f"{self.name}_{table}", path, schema)
-
     def _manifest(self, version: int | str) -> dict[str, Any]:
         number = max(self.versions(), default=0) if version == LATEST else int(version)
         manifest = storage.read_note(self.spark, f"{self.root}/versions/version={number}")

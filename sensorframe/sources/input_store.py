@@ -16,17 +16,16 @@ from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorframe import storage
-from sensorframe.functions import text
-from sensorframe.operators.frames import extend, project
-from sensorframe.operators.skew import task_count
-from sensorframe.sources.tables import read_table, table_path
+from sensorframe.session import task_count
+from sensorframe.sources.tables import read_table, stream_table, table_path
 
 _ENTRIES = "file_path string, is_folder boolean, modified_at timestamp_ntz, size_bytes bigint"
-_FOLDER = "IF(contains(file_path, '/'), substring_index(file_path, '/', 1), NULL) AS folder"
 
 
 def open_input_store(spark: SparkSession, location: str) -> DataFrame:
@@ -36,6 +35,13 @@ def open_input_store(spark: SparkSession, location: str) -> DataFrame:
     return list_root(spark, location)
 
 
+def stream_input_store(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like ``open_input_store``, as a stream of uploads."""
+    if storage.exists(spark, table_path(location, "recording_files")):
+        return stream_table(spark, location, "recording_files", files_per_batch)
+    return stream_root(spark, location, files_per_batch)
+
+
 def list_root(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below ``root``, empty and hidden ones included.
 
@@ -43,58 +49,63 @@ def list_root(spark: SparkSession, root: str) -> DataFrame:
     """
     root = _as_uri(root)
 
-    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
+    def open_folders(entries: DataFrame, *, recursive: bool) -> DataFrame:
         found = entries.mapInArrow(lambda batches: _open_folders(batches, root, recursive), _ENTRIES)
-        return found.repartition(task_count(found), "file_path")
+        return found.repartition(task_count(spark), "file_path")
 
-    top = open_folders(storage.small_table(spark, [{"file_path": "", "is_folder": True}], _ENTRIES), False)
-    files = storage.checkpoint(open_folders(top, True).where("NOT is_folder"))
-    return project(files, "file_path", _FOLDER, "modified_at", "size_bytes", root_uri=text.quote(root))
+    top = open_folders(storage.small_table(spark, [{"file_path": "", "is_folder": True}], _ENTRIES), recursive=False)
+    files = storage.checkpoint(open_folders(top, recursive=True).where("NOT is_folder"))
+    return files.select("file_path", _top_folder(), "modified_at", "size_bytes", F.lit(root).alias("root_uri"))
 
 
 def stream_root(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The files below ``root`` as a stream of uploads. Empty and hidden files are not seen."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
-    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
+    # By default Spark ignores a new file whose time is a week behind the newest, as that of a copied file can be.
+    reader = reader.format("binaryFile").options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    prefix = text.quote(storage.qualified(spark, root).rstrip("/") + "/")
-    return project(
-        extend(reader.load(root), file_path=f"substring(path, length({prefix}) + 1)"),
-        "file_path",
-        _FOLDER,
-        modified_at="timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')",
-        size_bytes="length",
-        file_bytes="content",
+    prefix = storage.qualified(spark, root).rstrip("/") + "/"
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return (
+        reader.load(root)
+        .withColumn("file_path", F.substr("path", F.lit(len(prefix) + 1)))
+        .select(
+            "file_path",
+            _top_folder(),
+            F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("modified_at"),
+            F.col("length").alias("size_bytes"),
+            F.col("content").alias("file_bytes"),
+        )
     )
 
 
 def content_column(files: DataFrame) -> str:
-    """The column that ``file_contents`` needs beside ``file_path``: the bytes, or where to fetch them."""
+    """The column that ``read_contents`` needs beside ``file_path``: the bytes, or where to fetch them."""
     return "file_bytes" if "file_bytes" in files.columns else "root_uri"
 
 
-def file_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes]]:
-    """Inside a task, each file's row without its content column, and its content."""
+def read_contents(files: pa.RecordBatch) -> Iterator[bytes]:
+    """Inside a task, the content of each file in turn."""
+    if "file_bytes" in files.schema.names:
+        yield from (content.as_py() for content in files["file_bytes"])
+        return
     connect = cache(fs.FileSystem.from_uri)
-    for batch in batches:
-        inline = "file_bytes" in batch.schema.names
-        rows = batch.drop_columns("file_bytes" if inline else "root_uri")
-        for number in range(len(batch)):
-            if inline:
-                content = batch["file_bytes"][number].as_py()
-            else:
-                filesystem, base = connect(batch["root_uri"][number].as_py())
-                with filesystem.open_input_file(posixpath.join(base, batch["file_path"][number].as_py())) as file:
-                    content = file.read()
-            yield rows.slice(number, 1), content
+    for root, path in zip(files["root_uri"].to_pylist(), files["file_path"].to_pylist()):
+        filesystem, base = connect(root)
+        with filesystem.open_input_file(posixpath.join(base, path)) as file:
+            yield file.read()
+
+
+def _top_folder() -> Column:
+    return F.when(F.col("file_path").contains("/"), F.substring_index("file_path", "/", 1)).alias("folder")
 
 
 def _open_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace each folder by what it holds."""
     filesystem, base = fs.FileSystem.from_uri(root)
     for batch in batches:
-        yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
+        yield batch.filter(pc.invert(batch["is_folder"]))
         for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
             found = filesystem.get_file_info(fs.FileSelector(posixpath.join(base, folder), recursive=recursive))
             entries = [

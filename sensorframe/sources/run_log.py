@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorframe import storage
-from sensorframe.operators.frames import extend, project
 from sensorframe.operators.runs import settings_as_rows
 
 
@@ -33,7 +33,7 @@ class RunLog:
     def log_params(self, runs: DataFrame) -> DataFrame:
         """Log the sixteen settings of each run, in one folder per experiment. Returns the table."""
         # Any text may name an experiment, but not any text survives as a folder name.
-        rows = extend(settings_as_rows(runs), experiment_folder="url_encode(experiment)")
+        rows = settings_as_rows(runs).withColumn("experiment_folder", F.url_encode("experiment"))
         logged = append_new(rows, f"{self.root}/params", ["run_id", "param_name"], ["experiment_folder"])
         return logged.drop("experiment_folder")
 
@@ -44,7 +44,7 @@ class RunLog:
 
     def log_checks(self, checks: DataFrame) -> DataFrame:
         """Log the outcome of each run's checks. Returns the table."""
-        rows = project(checks, "run_id", "check_name", "n_violations", "outcome")
+        rows = checks.select("run_id", "check_name", "n_violations", "outcome")
         return append_new(rows, f"{self.root}/checks", ["run_id", "check_name"])
 
     def log_refusals(self, refusals: DataFrame) -> DataFrame:

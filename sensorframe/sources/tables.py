@@ -7,7 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorframe.operators.examples import DatasetVersion, open_version
+from sensorframe.operators.splits import with_split
+from sensorframe.operators.versions import DatasetVersion, open_version
 from sensorframe.schemas import TABLES, conform
 from sensorframe.session import SCAN_DEFAULTS, fill_settings
 from sensorframe.settings import LATEST
@@ -43,6 +44,11 @@ def read_dataset(spark: SparkSession, data_dir: str, version: int | str | dateti
     return open_version(commits, examples, version)
 
 
+def read_split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examples of the latest version, each with the split that the table ``subject_splits`` gives it."""
+    return with_split(read_dataset(spark, data_dir).examples, read_table(spark, data_dir, "subject_splits"))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of the Parquet files that it has and gains, with its declared schema."""
     fill_settings(spark, SCAN_DEFAULTS)
@@ -54,9 +60,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def stream_feeds(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-) -> tuple[DataFrame, DataFrame]:
+def stream_feeds(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The accelerometer feed and the pulse feed as streams."""
     acc = stream_table(spark, data_dir, "acc_samples", files_per_batch)
     return acc, stream_table(spark, data_dir, "ppg_samples", files_per_batch)

@@ -3,51 +3,94 @@
 Spark's own ``dropDuplicates`` and stream joins keep a state row per sample, for ever if there is no watermark.
 Here a block has one state row: a bit for each finished item, and the samples that are still waiting. Rows are
 deduplicated and packed before the shuffle, so neither a long recording nor a flood of repeats gathers anywhere.
+
+A feed has the columns ``keys``, ``sample_idx``, and any number of value columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sensorframe.operators.blocks import BlockLayout, assign_blocks, cut_windows
-from sensorframe.operators.frames import extend, project
+from sensorframe.operators.blocks import BlockLayout, assign_blocks, slice_windows
 from sensorframe.settings import Windowing
 
-# The column types that can wait in state. Only doubles may be null.
+# Counting keeps no samples, only a bit for each, so its blocks can be long.
+COUNTING_BLOCK_BITS = 16
+
+# The types that a value column can have. Only doubles may be null.
 _NUMPY_TYPES = {"double": "f8", "bigint": "i8", "int": "i4", "boolean": "?", "timestamp_ntz": "M8[us]"}
 
-# Takes a block's number, its finished flags, which it updates, and each feed's samples in order of position.
-# Returns the columns to emit, if any, and each feed's samples that must go on waiting.
-Step = Callable[[int, np.ndarray, list[np.ndarray]], tuple[Mapping[str, Sequence], list[np.ndarray]]]
 
+@dataclass
+class _Block:
+    """A block inside a task: which of its items are ``finished``, and each feed's samples in order of position."""
 
-def match_samples(feeds: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Emit each ``sample_idx`` of each key once, with all value columns, as soon as every feed has delivered it.
+    number: int
+    finished: np.ndarray
+    samples: list[np.ndarray]
 
-    For a single feed this drops repeated deliveries.
-    """
+    def delivered_by_all(self, n_positions: int) -> np.ndarray:
+        """Mark the positions for which every feed has a sample."""
+        return sum(np.bincount(feed["position"], minlength=n_positions) for feed in self.samples) == len(self.samples)
+
+
+# Finishes what it can in a block, drops the samples that need not wait any longer, and returns the new rows by column.
+_Step = Callable[[_Block], Mapping[str, Sequence]]
+
+
+def match_samples(feeds: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Emit each ``sample_idx`` of each key once, with all value columns, as soon as every feed has delivered it."""
     layout = BlockLayout()
 
-    def step(block: int, finished: np.ndarray, samples: list[np.ndarray]) -> tuple[dict, list[np.ndarray]]:
-        fresh = _delivered_by_all(samples, layout.length) & ~finished
-        finished |= fresh
-        columns = {"sample_idx": block * layout.length + np.flatnonzero(fresh)}
-        for feed in samples:
-            matched = feed[fresh[feed["position"]]]
-            columns |= {name: matched[name] for name in feed.dtype.names[1:]}
-        return columns if fresh.any() else {}, [feed[~finished[feed["position"]]] for feed in samples]
+    def step(block: _Block) -> dict:
+        fresh = block.delivered_by_all(layout.length) & ~block.finished
+        columns = {"sample_idx": block.number * layout.length + np.flatnonzero(fresh)}
+        for feed in block.samples:
+            columns |= _value_columns(feed[fresh[feed["position"]]])
+        block.finished |= fresh
+        block.samples = [feed[~block.finished[feed["position"]]] for feed in block.samples]
+        return columns
 
-    values = "".join(f", {name} {kind}" for feed in feeds for name, kind in _values(feed, keys))
+    values = "".join(f", {name} {kind}" for feed in feeds for name, kind in _value_types(feed, keys))
     return _apply_per_block(feeds, keys, layout, layout.length, step, f"sample_idx bigint{values}")
 
 
+def count_new_samples(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the samples that arrive for the first time, by key and values.
+
+    Each row stands for ``n_samples`` with equal values, the last at ``last_idx``. Summing the rows of a stream
+    thus counts every sample once, however often it is delivered.
+    """
+    layout = BlockLayout(length=1 << COUNTING_BLOCK_BITS)
+
+    def step(block: _Block) -> dict:
+        (arrived,) = block.samples
+        fresh = arrived[~block.finished[arrived["position"]]]
+        block.finished[fresh["position"]] = True
+        block.samples = [arrived[:0]]
+        # This sort is stable, so the last of equal samples has the greatest position.
+        fresh = fresh.take(np.lexsort(list(_value_columns(fresh).values())))
+        is_last = np.ones(len(fresh), bool)
+        is_last[:-1] = np.any([column[1:] != column[:-1] for column in _value_columns(fresh).values()], axis=0)
+        return {
+            "n_samples": np.diff(np.flatnonzero(is_last), prepend=-1),
+            "last_idx": block.number * layout.length + fresh["position"][is_last].astype(np.int64),
+            **_value_columns(fresh[is_last]),
+        }
+
+    values = "".join(f", {name} {kind}" for name, kind in _value_types(feed, keys))
+    return _apply_per_block([feed], keys, layout, layout.length, step, f"n_samples bigint, last_idx bigint{values}")
+
+
 def complete_windows(feeds: Sequence[DataFrame], keys: Sequence[str], windowing: Windowing) -> DataFrame:
     """Emit each window of each key once, as soon as every feed has delivered all its samples."""
     layout = BlockLayout.for_windows(windowing)
@@ -58,86 +101,84 @@ def complete_windows(feeds: Sequence[DataFrame], keys: Sequence[str], windowing:
         begun, over = (bounds[windows].searchsorted(feed["position"], "right") for bounds in (starts, ends))
         return feed[begun > over]
 
-    def step(block: int, finished: np.ndarray, samples: list[np.ndarray]) -> tuple[dict, list[np.ndarray]]:
-        delivered = np.flatnonzero(_delivered_by_all(samples, layout.length + layout.after))
-        fresh = (delivered.searchsorted(ends) - delivered.searchsorted(starts) == windowing.size) & ~finished
-        finished |= fresh
-        row = {"block": block, "slots": np.flatnonzero(fresh).tolist()}
-        for feed in (within(fresh, feed) for feed in samples):
-            row["positions"] = feed["position"].tolist()
-            row |= {name: feed[name].tolist() for name in feed.dtype.names[1:]}
-        emitted = {name: [value] for name, value in row.items()} if fresh.any() else {}
-        return emitted, [within(~finished, feed) for feed in samples]
+    def step(block: _Block) -> dict:
+        delivered = np.flatnonzero(block.delivered_by_all(layout.length + layout.after))
+        fresh = (delivered.searchsorted(ends) - delivered.searchsorted(starts) == windowing.size) & ~block.finished
+        row = {"windows": block.number * len(starts) + np.flatnonzero(fresh)}
+        for feed in (within(fresh, feed) for feed in block.samples):
+            row |= {"positions": feed["position"], **_value_columns(feed)}
+        block.finished |= fresh
+        block.samples = [within(~block.finished, feed) for feed in block.samples]
+        return {name: [values.tolist()] for name, values in row.items()}
 
-    values = "".join(f", {name} array<{kind}>" for feed in feeds for name, kind in _values(feed, keys))
-    columns = f"block bigint, slots array<int>, positions array<int>{values}"
-    return cut_windows(_apply_per_block(feeds, keys, layout, len(starts), step, columns), keys, windowing)
+    channels = dict(value for feed in feeds for value in _value_types(feed, keys))
+    arrays = "".join(f", {name} array<{kind}>" for name, kind in channels.items())
+    columns = f"windows array<bigint>, positions array<int>{arrays}"
+    blocks = _apply_per_block(feeds, keys, layout, len(starts), step, columns)
+    named = blocks.withColumn("window_idx", F.explode("windows"))
+    return slice_windows(named, [*keys, "window_idx"], list(channels), windowing)
 
 
 def _apply_per_block(
-    feeds: Sequence[DataFrame], keys: Sequence[str], layout: BlockLayout, n_items: int, step: Step, columns: str
+    feeds: Sequence[DataFrame], keys: Sequence[str], layout: BlockLayout, n_items: int, step: _Step, columns: str
 ) -> DataFrame:
     """Run ``step`` for each block that a micro-batch touches. A block has ``n_items`` things to finish."""
     records = [
-        np.dtype([("position", "i4"), *((name, _NUMPY_TYPES[kind]) for name, kind in _values(feed, keys))])
+        np.dtype([("position", "i4"), *((name, _NUMPY_TYPES[kind]) for name, kind in _value_types(feed, keys))])
         for feed in feeds
     ]
 
     def update(key: tuple, packets: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bits, *waiting = state.get if state.exists else (bytes(-(-n_items // 8)), *[b""] * len(records))
-        finished = np.unpackbits(np.frombuffer(bits, np.uint8), count=n_items).astype(bool)
-        samples = [np.frombuffer(content, record) for content, record in zip(waiting, records)]
+        bits, *waiting = state.get if state.exists else [b""] * (1 + len(records))
+        finished = np.unpackbits(np.frombuffer(bits + b"\0", np.uint8), count=n_items).astype(bool)
+        block = _Block(int(key[-1]), finished, list(map(np.frombuffer, waiting, records)))
         for frame in packets:
             origins, payloads = frame["feed"].to_numpy(), frame["payload"].to_numpy()
-            samples = [_merged(held, b"".join(payloads[origins == n])) for n, held in enumerate(samples)]
-        emitted, samples = step(int(key[-1]), finished, samples)
-        state.update((np.packbits(finished).tobytes(), *(feed.tobytes() for feed in samples)))
-        if emitted:
-            yield pd.DataFrame({**dict(zip(keys, key)), **emitted})
+            block.samples = [_merged(held, payloads[origins == n]) for n, held in enumerate(block.samples)]
+        emitted = step(block)
+        state.update((np.packbits(block.finished).tobytes().rstrip(b"\0"), *map(np.ndarray.tobytes, block.samples)))
+        yield pd.DataFrame({**dict(zip(keys, key)), **emitted})
 
-    key_columns = project(feeds[0], *keys).schema.toNullable().toDDL()
+    key_columns = feeds[0].select(*keys).schema.toNullable().toDDL()
+    state_columns = "finished binary" + "".join(f", waiting_{number} binary" for number in range(len(feeds)))
     packets = (
-        extend(_pack(feed, keys, key_columns, layout, record), feed=str(number))
+        _pack(assign_blocks(feed, layout), [*keys, "block"], record).withColumn("feed", F.lit(number))
         for number, (feed, record) in enumerate(zip(feeds, records))
     )
-    state_columns = "finished binary" + "".join(f", waiting_{number} binary" for number in range(len(feeds)))
-    return (
-        reduce(DataFrame.union, packets)
-        .groupBy(*keys, "block")
-        .applyInPandasWithState(update, f"{key_columns}, {columns}", state_columns, "append", GroupStateTimeout.NoTimeout)
+    by_block = reduce(DataFrame.union, packets).groupBy(*keys, "block")
+    return by_block.applyInPandasWithState(
+        update, f"{key_columns}, {columns}", state_columns, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def _pack(feed: DataFrame, keys: Sequence[str], key_columns: str, layout: BlockLayout, record: np.dtype) -> DataFrame:
-    """One ``payload`` of distinct samples per block and Arrow batch. A stream allows no groupBy at this point."""
-    block_key = [*keys, "block"]
+def _pack(samples: DataFrame, block_key: list[str], record: np.dtype) -> DataFrame:
+    """One ``payload`` of distinct records per block and Arrow batch. A stream allows no groupBy at this point."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
-            distinct = rows.group_by([*block_key, "position"], use_threads=False).aggregate([("row", "min")])
-            blocks = distinct.group_by(block_key, use_threads=False).aggregate([("row_min", "list")])
-            members = blocks["row_min_list"].combine_chunks()
-            chosen = batch.take(members.values)
-            samples = np.empty(len(chosen), record)
-            for name in record.names:
-                samples[name] = chosen[name].to_numpy(zero_copy_only=False)
-            buffers = [None, pa.py_buffer(members.offsets.to_numpy() * record.itemsize), pa.py_buffer(samples.tobytes())]
-            payloads = pa.Array.from_buffers(pa.binary(), len(members), buffers)
+            records = np.rec.fromarrays([batch[name].to_numpy(zero_copy_only=False) for name in record.names], record)
+            numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
+            blocks = numbered.group_by(block_key, use_threads=False).aggregate([("row", "list")])
+            members = blocks["row_list"].combine_chunks()
+            rows, owners = members.values.to_numpy(), members.value_parent_indices().to_numpy()
+            _, distinct = np.unique((owners << 32) + records["position"][rows], return_index=True)
+            offsets = owners[distinct].searchsorted(np.arange(len(blocks) + 1)).astype(np.int32) * record.itemsize
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(rows[distinct]).tobytes())]
+            payloads = pa.Array.from_buffers(pa.binary(), len(blocks), buffers)
             yield from blocks.select(block_key).append_column("payload", payloads).to_batches()
 
-    placed = project(assign_blocks(feed, layout), *block_key, *record.names)
-    return placed.mapInArrow(pack, f"{key_columns}, block bigint, payload binary")
+    key_columns = samples.select(*block_key).schema.toNullable().toDDL()
+    return samples.select(*block_key, *record.names).mapInArrow(pack, f"{key_columns}, payload binary")
 
 
-def _merged(held: np.ndarray, arrived: bytes) -> np.ndarray:
-    samples = np.frombuffer(held.tobytes() + arrived, held.dtype)
+def _merged(held: np.ndarray, payloads: Sequence[bytes]) -> np.ndarray:
+    samples = np.frombuffer(b"".join([held.tobytes(), *payloads]), held.dtype)
     return samples.take(np.unique(samples["position"], return_index=True)[1])
 
 
-def _delivered_by_all(samples: Sequence[np.ndarray], n_positions: int) -> np.ndarray:
-    return sum(np.bincount(feed["position"], minlength=n_positions) for feed in samples) == len(samples)
+def _value_columns(samples: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: samples[name] for name in samples.dtype.names if name != "position"}
 
 
-def _values(feed: DataFrame, keys: Sequence[str]) -> list[tuple[str, str]]:
+def _value_types(feed: DataFrame, keys: Sequence[str]) -> list[tuple[str, str]]:
     return [(name, kind) for name, kind in feed.dtypes if name not in (*keys, "sample_idx")]

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sensorframe.functions.logits import argmax
 from sensorframe.functions.signals import finite
-from sensorframe.operators.frames import extend, project, summarize
-from sensorframe.operators.metrics import N_CLASSES, is_right
+from sensorframe.operators.metrics import is_right, with_prediction
 from sensorframe.schemas import RAW_RECORDING_KEY
 from sensorframe.settings import TrainingSettings, Windowing
-from sensorframe.streaming.block_state import match_samples
+from sensorframe.streaming.block_state import COUNTING_BLOCK_BITS, count_new_samples
 
 HEALTH_KEY = ("subject_id", "hour_start")
 ACCURACY_KEY = ("model_name", "scored_on")
@@ -21,17 +20,20 @@ def recording_progress(acc: DataFrame, ppg: DataFrame, window_size: int = Window
 
     It is ready if both sensors are complete from 0 to the greatest position seen, and that fills a window.
     """
-    columns = (*RAW_RECORDING_KEY, "sample_idx", "received_at")
-    both = project(acc, *columns, from_acc="true").union(project(ppg, *columns, from_acc="false"))
-    progress = summarize(
-        match_samples([both], [*RAW_RECORDING_KEY, "from_acc"]),
-        RAW_RECORDING_KEY,
-        n_acc="count_if(from_acc)",
-        n_ppg="count_if(NOT from_acc)",
-        n_expected="max(sample_idx) + 1",
-        last_received_at="max(received_at)",
+    columns, from_acc = (*RAW_RECORDING_KEY, "sample_idx", "received_at"), F.col("from_acc")
+    both = acc.select(*columns, F.lit(True).alias("from_acc")).union(ppg.select(*columns, F.lit(False)))
+    n_expected = F.col("n_expected")
+    return (
+        count_new_samples(both, [*RAW_RECORDING_KEY, "from_acc"])
+        .groupBy(*RAW_RECORDING_KEY)
+        .agg(
+            _count_where(from_acc).alias("n_acc"),
+            _count_where(~from_acc).alias("n_ppg"),
+            (F.max("last_idx") + 1).alias("n_expected"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .withColumn("ready", (F.least("n_acc", "n_ppg") == n_expected) & (n_expected >= window_size))
     )
-    return extend(progress, ready=f"least(n_acc, n_ppg) = n_expected AND n_expected >= {window_size}")
 
 
 def signal_health(ppg: DataFrame, late_seconds: int = 60) -> DataFrame:
@@ -39,24 +41,21 @@ def signal_health(ppg: DataFrame, late_seconds: int = 60) -> DataFrame:
 
     A sample whose sensor clock was unset counts in the hour of its arrival, and is never late.
     """
-    samples = project(
-        ppg,
+    moment, pulse = F.coalesce("sampled_at", "received_at"), F.col("ppg")
+    deadline = F.col("sampled_at") + F.make_dt_interval(secs=F.lit(late_seconds))
+    # date_trunc would pass through the session's time zone.
+    hour_start = F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+    samples = ppg.select(
         *RAW_RECORDING_KEY,
         "sample_idx",
-        moment="coalesce(sampled_at, received_at)",
-        ppg=finite("ppg"),
-        is_late=f"(received_at > sampled_at + INTERVAL {late_seconds} SECONDS) IS TRUE",
-    )
-    # date_trunc would pass through the session's time zone.
-    hour = "make_timestamp_ntz(year(moment), month(moment), day(moment), hour(moment), 0, 0)"
-    return summarize(
-        extend(match_samples([samples], RAW_RECORDING_KEY), hour_start=hour),
-        HEALTH_KEY,
-        n_samples="count(*)",
-        n_missing="count_if(ppg IS NULL)",
-        n_zero="count_if(ppg = 0)",
-        n_late="count_if(is_late)",
+        hour_start.alias("hour_start"),
+        finite(pulse).isNull().alias("is_missing"),
+        pulse.eqNullSafe(0).alias("is_zero"),
+        (F.col("received_at") > deadline).eqNullSafe(True).alias("is_late"),
     )
+    faults = [_count_where(F.col(f"is_{fault}")).alias(f"n_{fault}") for fault in ("missing", "zero", "late")]
+    counts = count_new_samples(samples, RAW_RECORDING_KEY)
+    return counts.groupBy(*HEALTH_KEY).agg(F.sum("n_samples").alias("n_samples"), *faults)
 
 
 def daily_accuracy(
@@ -64,23 +63,32 @@ def daily_accuracy(
 ) -> DataFrame:
     """Per model and day, the accuracy of the logged predictions, and whether it is below the release threshold.
 
-    ``runs`` is a static table. Predictions of runs that it lacks are ignored.
+    ``runs`` is a static table, joined after counting so that a huge run weighs little. Predictions of runs that
+    it lacks are ignored.
     """
-    outcomes = project(
-        extend(predictions, prediction=argmax("logits", N_CLASSES)),
+    outcomes = with_prediction(predictions).select(
         "run_id",
-        "scored_at",
-        # Example numbers may be any integers, so they are split into a page and a position within it.
-        page="shiftright(example_no, 12)",
-        sample_idx="example_no & 4095",
-        is_right=f"double({is_right()})",
+        # Example numbers may be negative, so they are split into a page and a position within it.
+        F.shiftright("example_no", COUNTING_BLOCK_BITS).alias("page"),
+        F.pmod("example_no", 1 << COUNTING_BLOCK_BITS).alias("sample_idx"),
+        F.unix_date(F.to_date("scored_at")).alias("day"),
+        is_right().isNotNull().alias("is_scored"),
+        is_right().eqNullSafe(True).alias("is_right"),
     )
-    named = match_samples([outcomes], ["run_id", "page"]).join(project(runs, "run_id", "model_name"), "run_id")
-    days = summarize(
-        extend(named, scored_on="date(scored_at)"),
-        ACCURACY_KEY,
-        n_scored="count(is_right)",
-        n_skipped="count_if(is_right IS NULL)",
-        accuracy="avg(is_right)",
+    n_scored = _count_where(F.col("is_scored"))
+    return (
+        count_new_samples(outcomes, ["run_id", "page"])
+        .join(runs.select("run_id", "model_name"), "run_id")
+        .withColumn("scored_on", F.date_from_unix_date("day"))
+        .groupBy(*ACCURACY_KEY)
+        .agg(
+            n_scored.alias("n_scored"),
+            (F.sum("n_samples") - n_scored).alias("n_skipped"),
+            F.try_divide(_count_where(F.col("is_right")), n_scored).alias("accuracy"),
+        )
+        .withColumn("below_threshold", F.col("accuracy") < threshold)
     )
-    return extend(days, below_threshold=f"accuracy < {threshold}D")
+
+
+def _count_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("n_samples")).otherwise(0))

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from sensorframe.functions.logits import argmax
 from sensorframe.functions.signals import finite
-from sensorframe.model.network import Network
 from sensorframe.model.scoring import predict
+from sensorframe.model.weights import StoredModel
 from sensorframe.operators import cleaning
-from sensorframe.operators.coverage import labelled
-from sensorframe.operators.frames import project, summarize
-from sensorframe.schemas import CHANNELS, CLASSES, RECORDING_KEY, SENSOR_CHANNELS, WINDOW_KEY
+from sensorframe.operators.fusion import labelled
+from sensorframe.schemas import CHANNELS, CLASSES, RECORDING_KEY, SENSOR_CHANNELS
 from sensorframe.settings import DatasetSettings
 from sensorframe.streaming.block_state import complete_windows, match_samples
 from sensorframe.streaming.sinks import StreamOutput, UpsertTable
@@ -24,9 +25,13 @@ from sensorframe.streaming.sinks import StreamOutput, UpsertTable
 
 def fused_samples(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Each position once, when both sensors have delivered it. ``fused_at`` is the later arrival."""
-    feeds = [_feed(acc, "acc", classes, acc_at="received_at"), _feed(ppg, "ppg", classes, ppg_at="received_at")]
+    received_at = F.col("received_at")
+    feeds = [
+        _feed(acc, "acc", classes, received_at.alias("acc_at")),
+        _feed(ppg, "ppg", classes, received_at.alias("ppg_at")),
+    ]
     matched = match_samples(feeds, RECORDING_KEY)
-    return project(matched, *RECORDING_KEY, "sample_idx", *CHANNELS, fused_at="greatest(acc_at, ppg_at)")
+    return matched.select(*RECORDING_KEY, "sample_idx", *CHANNELS, F.greatest("acc_at", "ppg_at").alias("fused_at"))
 
 
 def prepared_windows(acc: DataFrame, ppg: DataFrame, settings: DatasetSettings = DatasetSettings()) -> DataFrame:
@@ -37,29 +42,31 @@ def prepared_windows(acc: DataFrame, ppg: DataFrame, settings: DatasetSettings =
 
 def recording_verdicts(predictions: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Per recording: its windows per predicted class, the commonest class, and the last window's class."""
-    votes = {f"`n_{name}`": f"count_if(prediction = {label})" for label, name in enumerate(classes)}
-    tally = f"array({', '.join(votes.values())})"
-    return summarize(
-        predictions,
-        RECORDING_KEY,
-        **votes,
-        n_unscored="count_if(prediction IS NULL)",
-        verdict=f"IF(count(prediction) > 0, int(array_position({tally}, array_max({tally})) - 1), NULL)",
-        last_prediction="max_by(prediction, nvl2(prediction, window_idx, NULL))",
+    prediction = F.col("prediction")
+    votes = [F.count_if(prediction == label) for label in range(len(classes))]
+    return predictions.groupBy(*RECORDING_KEY).agg(
+        *(count.alias(f"n_{name}") for name, count in zip(classes, votes)),
+        F.count_if(prediction.isNull()).alias("n_unscored"),
+        F.when(F.count(prediction) > 0, argmax(F.array(*votes))).alias("verdict"),
+        F.max_by(prediction, F.when(prediction.isNotNull(), F.col("window_idx"))).alias("last_prediction"),
     )
 
 
 def score_live(
-    acc: DataFrame, ppg: DataFrame, network: Network, output: StreamOutput, settings: DatasetSettings = DatasetSettings()
+    acc: DataFrame,
+    ppg: DataFrame,
+    model: StoredModel,
+    output: StreamOutput,
+    settings: DatasetSettings = DatasetSettings(),
 ) -> UpsertTable:
     """Append each finished window's prediction to ``predictions``, and keep ``verdicts`` current from there."""
-    network.require_input(settings.window_size)
-    scored = project(predict(prepared_windows(acc, ppg, settings), network), *WINDOW_KEY, "logits", "prediction")
-    output.append("predictions", scored)
-    stored = output.spark.readStream.schema(scored.schema).parquet(output.path("predictions"))
-    return output.upsert("verdicts", recording_verdicts(stored, settings.classes), RECORDING_KEY)
+    model.network.require_input(settings.window_size)
+    scored = predict(prepared_windows(acc, ppg, settings), model.network)
+    stored = output.append("predictions", scored.withColumn("model_version", F.lit(model.version).cast("bigint")))
+    arrivals = output.spark.readStream.schema(stored.schema).parquet(output.path("predictions"))
+    return output.upsert("verdicts", recording_verdicts(arrivals, settings.classes), RECORDING_KEY)
 
 
-def _feed(samples: DataFrame, sensor: str, classes: Sequence[str], **extra: str) -> DataFrame:
-    channels = {name: finite(name) for name in SENSOR_CHANNELS[sensor]}
-    return project(labelled(samples, classes), *RECORDING_KEY, "sample_idx", **channels, **extra)
+def _feed(samples: DataFrame, sensor: str, classes: Sequence[str], *extra: Column) -> DataFrame:
+    channels = [finite(F.col(name)).alias(name) for name in SENSOR_CHANNELS[sensor]]
+    return labelled(samples, classes).select(*RECORDING_KEY, "sample_idx", *channels, *extra)

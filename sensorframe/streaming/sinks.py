@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sensorframe import storage
-from sensorframe.operators.frames import project, summarize
 from sensorframe.session import filled_settings
 
 STATE_DEFAULTS = {
@@ -68,7 +68,7 @@ class UpsertTable:
         """Insert or replace the rows of a micro-batch."""
         if batch_id and batch_id % SNAPSHOT_EVERY == 0:
             earlier = self.changes.read(range(batch_id - SNAPSHOT_EVERY, batch_id))
-            rows = self._latest(earlier.unionByName(project(rows, "*", batch=f"{batch_id}L")))
+            rows = self._latest(earlier.unionByName(rows.withColumn("batch", F.lit(batch_id))))
         self.changes.add(rows, batch_id)
 
     def read(self) -> DataFrame:
@@ -78,8 +78,8 @@ class UpsertTable:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.changes.schema.names if name not in self.keys]
-        latest = summarize(rows, self.keys, latest=f"max_by(struct({', '.join(values)}), batch)")
-        return project(latest, *self.keys, "latest.*")
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+        return latest.select(*self.keys, "latest.*")
 
 
 @dataclass(frozen=True)
@@ -117,7 +117,7 @@ class StreamOutput:
         """Call ``work`` with each micro-batch and its id. After a stop it may get the last one again."""
         self._start(name, stream.writeStream.foreachBatch(work))
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         # Stateful queries fix their partition count at the first start, and Spark never merges the partitions.
@@ -126,4 +126,3 @@ class StreamOutput:
             query = writer.start()
         if self.interval is None:
             query.awaitTermination()
-        return query

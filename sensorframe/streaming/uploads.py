@@ -7,20 +7,27 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from sensorframe import storage
-from sensorframe.operators import decoding, inventory
-from sensorframe.operators.frames import project, summarize
+from sensorframe.operators import inventory
 from sensorframe.plans.preprocessing import merge_files, preprocess_files
 from sensorframe.plans.training import SUMMARY, run_id_for, train_and_release
-from sensorframe.plans.workflow import Workspace
-from sensorframe.schemas import CLASSES, FUSED_SAMPLES, RECORDING_KEY
+from sensorframe.schemas import CHANNELS, CLASSES, FUSED_SAMPLES, RECORDING_KEY
 from sensorframe.settings import DatasetSettings, TrainingSettings
+from sensorframe.sources import decoding
+from sensorframe.sources.workspace import Workspace
 from sensorframe.streaming.sinks import BatchTable, StreamOutput
 
+_UPLOAD_COLUMNS = ["file_path", "modified_at", "file_bytes"]
 _UPLOAD = "file_path string, modified_at timestamp_ntz, file_bytes binary"
+_RECORDINGS = "subject_id bigint, label int, record_id bigint, complete_at timestamp_ntz"
+_QUARANTINE = (
+    "file_path string, subject_id bigint, activity string, record_id bigint, sensor string, n_rows bigint, "
+    "n_columns int, reason string"
+)
 
 
 @dataclass(frozen=True)
@@ -31,18 +38,32 @@ class IngestedTables:
     recordings: BatchTable
     quarantine: BatchTable
 
+    def summarize(self) -> DataFrame:
+        """Per recording with samples: their number, its missing values and pulse zeros, and when it was complete."""
+        return (
+            self.samples.read()
+            .groupBy(*RECORDING_KEY)
+            .agg(
+                F.count("*").alias("n_samples"),
+                sum(F.count_if(F.isnull(name)) for name in CHANNELS).alias("n_missing"),
+                F.count_if(F.col("ppg") == 0).alias("n_zero_ppg"),
+            )
+            .join(self.recordings.read().drop("batch"), list(RECORDING_KEY))
+        )
+
 
-def release_pairs(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+def pair_uploads(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Pass on each recording file as it arrives, and with the second of a pair the first one again.
 
-    That repeat is marked ``seen_before``. A file stays in state only until its partner comes.
+    That repeat is marked ``seen_before``. A file stays in state only until its partner comes, whereas a stream
+    join without a watermark would keep every file for ever.
     """
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         arrived = [
             (path, modified_at.to_pydatetime(), content)
             for frame in frames
-            for path, modified_at, content in zip(frame["file_path"], frame["modified_at"], frame["file_bytes"])
+            for path, modified_at, content in zip(*(frame[name] for name in _UPLOAD_COLUMNS))
         ]
         waiting = [state.get] if state.exists else []
         if len(arrived) + len(waiting) == 1:
@@ -50,9 +71,9 @@ def release_pairs(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFra
         else:
             state.remove()
         rows = [(*file, False) for file in arrived] + [(*file, True) for file in waiting]
-        yield pd.DataFrame(rows, columns=["file_path", "modified_at", "file_bytes", "seen_before"])
+        yield pd.DataFrame(rows, columns=[*_UPLOAD_COLUMNS, "seen_before"])
 
-    uploads = project(inventory.recording_files(files, classes), *RECORDING_KEY, "file_path", "modified_at", "file_bytes")
+    uploads = inventory.recording_files(files, classes).select(*RECORDING_KEY, *_UPLOAD_COLUMNS)
     return uploads.groupBy(*RECORDING_KEY).applyInPandasWithState(
         update, f"{_UPLOAD}, seen_before boolean", _UPLOAD, "append", GroupStateTimeout.NoTimeout
     )
@@ -63,30 +84,22 @@ def ingest_uploads(files: DataFrame, output: StreamOutput, classes: Sequence[str
 
     An unreadable file is quarantined on arrival. Its partner, and an unequal pair, follow when the pair is whole.
     """
-
-    def judge(batch: DataFrame) -> DataFrame:
-        return decoding.judge_recording_files(inventory.recording_files(batch, classes))
-
-    def accepted(judged: DataFrame) -> DataFrame:
-        return summarize(judged.where("status = 'ok'"), RECORDING_KEY, complete_at="max(modified_at)")
-
-    def rejected(judged: DataFrame) -> DataFrame:
-        return decoding.rejected_files(judged.where("status <> 'unpaired' AND (fault IS NULL OR NOT seen_before)"))
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch = storage.checkpoint(batch)
-        judged = storage.checkpoint(judge(batch))
-        tables.quarantine.add(rejected(judged), batch_id)
-        tables.samples.add(decoding.fuse_file_samples(batch, classes), batch_id)
-        tables.recordings.add(accepted(judged), batch_id)
-
-    nothing = judge(storage.small_table(output.spark, [], f"{_UPLOAD}, seen_before boolean"))
     tables = IngestedTables(
         samples=output.batch_table("samples", StructType.fromDDL(FUSED_SAMPLES)),
-        recordings=output.batch_table("recordings", accepted(nothing).schema),
-        quarantine=output.batch_table("quarantine", rejected(nothing).schema),
+        recordings=output.batch_table("recordings", StructType.fromDDL(_RECORDINGS)),
+        quarantine=output.batch_table("quarantine", StructType.fromDDL(_QUARANTINE)),
     )
-    output.each_batch("ingest", release_pairs(files, classes), ingest)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        identified = inventory.recording_files(storage.checkpoint(batch), classes)
+        judged = storage.checkpoint(decoding.judge_files(identified))
+        newly_settled = judged.where("status <> 'unpaired' AND (fault IS NULL OR NOT seen_before)")
+        complete = judged.where("status = 'ok'").groupBy(*RECORDING_KEY).agg(F.max("modified_at").alias("complete_at"))
+        tables.quarantine.add(decoding.rejected_files(newly_settled), batch_id)
+        tables.samples.add(decoding.fuse_samples(identified), batch_id)
+        tables.recordings.add(complete, batch_id)
+
+    output.each_batch("ingest", pair_uploads(files, classes), ingest)
     return tables
 
 
@@ -105,9 +118,10 @@ def retrain_on_new_subjects(
     """
     uploads = output.batch_table("uploads", files.schema)
     retrainings = output.batch_table("retrainings", StructType.fromDDL(f"n_new_subjects bigint, {SUMMARY}"))
+    store = workspace.datasets
 
     def paired_subjects(rows: DataFrame) -> DataFrame:
-        return project(inventory.pair_recordings(rows, dataset_settings.classes).where("paired"), "subject_id")
+        return inventory.pair_recordings(rows, dataset_settings.classes).where("paired").select("subject_id")
 
     def react(batch: DataFrame, batch_id: int) -> None:
         uploads.add(batch, batch_id)
@@ -115,25 +129,20 @@ def retrain_on_new_subjects(
         if last_retraining >= batch_id:
             return
         stored = uploads.read()
-        n_new = paired_subjects(stored).subtract(paired_subjects(stored.where(f"batch < {batch_id}"))).count()
+        n_new = paired_subjects(stored).subtract(paired_subjects(stored.where(F.col("batch") < batch_id))).count()
         if not n_new:
             return
         # A replayed batch repeats this key, and so continues its own publication and training run.
         run_key = f"uploads_{run_id_for(output.root)}_{batch_id}"
         if last_retraining < 0:
-            version = preprocess_files(stored, subject_splits, workspace.datasets, dataset_settings, run_key)
+            version = preprocess_files(stored, subject_splits, store, dataset_settings, run_key)
         else:
-            waiting = stored.where(f"batch > {last_retraining}")
-            version = merge_files(stored, waiting, subject_splits, workspace.datasets, run_key)
+            waiting = stored.where(F.col("batch") > last_retraining)
+            version = merge_files(stored, waiting, subject_splits, store, run_key)
         run = train_and_release(
-            workspace.datasets.open(version),
-            training_settings,
-            workspace.log,
-            workspace.registry,
-            subject_splits=subject_splits,
-            run_key=run_key,
+            store.open(version), training_settings, workspace, subject_splits=subject_splits, run_key=run_key
         )
-        retrainings.add(project(run.summary, f"{n_new}L AS n_new_subjects", "*"), batch_id)
+        retrainings.add(run.summary.withColumn("n_new_subjects", F.lit(n_new).cast("bigint")), batch_id)
 
     output.each_batch("retrain", files, react)
     return retrainings

@@ -59,6 +59,7 @@ STATEMENTS = {
     datasets.assign_subject_splits: datasets_sql.SUBJECT_SPLITS,
     datasets.validate_split_lists: datasets_sql.LIST_PROBLEMS,
     datasets.split_examples: datasets_sql.SPLIT_ROWS,
+    datasets.split_shapes: datasets_sql.SPLIT_SHAPES,
     datasets.head_examples: datasets_sql.HEAD_EXAMPLES,
     models.recalibrate_batch_norm: models_sql.NORMALIZATION_STATISTICS,
     models.model_check_report: models_sql.MODEL_CHECKS,
