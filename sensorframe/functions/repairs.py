@@ -72,7 +72,7 @@ def repair_windows(windows: pa.ListArray, rule: Rule, wrap: bool) -> pa.StructAr
 
     counts = pa.array(np.diff(np.searchsorted(np.flatnonzero(repaired), borders)), pa.int32())
     columns = [arrow_lists.unflatten(values, borders), counts]
-    return pa.StructArray.from_arrays(columns, ["repaired", "n_repairs"])
+    return pa.StructArray.from_arrays(columns, ["repaired", "n_repairs"], mask=windows.is_null())
 
 
 def window_repair(rule: Rule, *, wrap: bool) -> Callable[[Column], Column]:

@@ -4,16 +4,17 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sensorframe.schemas import TABLES
+from sensorframe.sources.workspace import Workspace
 from tests.support import odd_study
 from tests.support.tables import add_rows
 
 
-@pytest.fixture(scope="session", autouse=True)
+@pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -27,6 +28,34 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Sets session settings for one test."""
+    before = {}
+
+    def set_value(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield set_value
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def workspace(spark):
+    return Workspace.fresh(spark)
+
+
+@pytest.fixture(scope="session")
+def large_study_dir():
+    """The given tables at a scale that has enough examples to judge a network by."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def study_dir():
     """The given tables at a small scale."""

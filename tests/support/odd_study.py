@@ -7,10 +7,13 @@ import numpy as np
 
 from sensorframe.schemas import CHANNELS
 from tests.support import mat_files
+from tests.support.plain import with_nulls
 from tests.support.tables import add_rows, day, feed_rows, file_rows
 
 NAN, INF = float("nan"), float("inf")
 BIG_ID = 2**53 + 1
+# Listed for training or validation, and never for testing.
+BALANCED_SUBJECTS = {0, 1, 2, 4}
 CHECKS = [f"test_{name}" for name in "shape_input shape_output model_input model_output prediction_shape".split()]
 
 
@@ -121,6 +124,11 @@ BAD_FILES = {
 }
 
 
+def fused_file_samples():
+    """The samples of ``FILE_RECORDINGS``, as ingesting the files should give them."""
+    return [(*key, i, *with_nulls(row)) for key, values in FILE_RECORDINGS.items() for i, row in enumerate(values)]
+
+
 def recording_files():
     variants = [{"compress": True}, {"order": ">", "stored": "i2"}, {"stored": "f4", "small": False}]
     contents = {path: content for path, (_, content) in BAD_FILES.items()}
@@ -171,6 +179,31 @@ def dataset_examples():
     return [{"example_id": example_id * 2**40, **row} for example_id, row in zip(ids, rows)]
 
 
+def short_examples(n_subjects, per_class=4, n_steps=12):
+    """Sound examples that are quick to train on, as rows of ``dataset_examples``."""
+    rows = [
+        example(subject_id, label, 100 * number, n_steps)
+        for subject_id in range(n_subjects)
+        for label in range(3)
+        for number in range(per_class)
+    ]
+    return [{"example_id": example_id, "data_version": 0, **row} for example_id, row in enumerate(rows)]
+
+
+def network_inputs(rows):
+    """Examples as an array of shape (example, step, channel), and their labels."""
+    inputs = np.array([[row[name] for name in CHANNELS] for row in rows]).swapaxes(1, 2)
+    return inputs, np.array([row["label"] for row in rows])
+
+
+def subject_files(subject_id, n_samples=60):
+    """The contents by path of one short, sound recording per class."""
+    contents = {}
+    for label, activity in enumerate(("rest", "squat", "step")):
+        contents |= mat_files.recording_pair(f"S{subject_id + 1}/{activity}1", signals(n_samples, label, subject_id))
+    return contents
+
+
 def network_tensors(widths, n_channels=4, n_classes=3, seed=0):
     """The seventeen tensors of a small network, by ``<layer>.<tensor>``."""
     generator = np.random.default_rng(seed)

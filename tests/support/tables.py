@@ -65,6 +65,10 @@ def file_rows(contents, modified_at=START):
     ]
 
 
+def channels_by_key(rows, key):
+    return {tuple(row[name] for name in key): [row[name] for name in CHANNELS] for row in rows}
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB's SQL over the tables of ``data_dir``."""
     with duckdb.connect() as connection:
