@@ -115,8 +115,9 @@ def _merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Publish a dataset version in which the subjects with new uploads are rebuilt."""
     uploads, store = open_input_store(spark, arguments.input), _workspace(spark, arguments).datasets
     new_uploads = uploads.where(F.col("modified_at") >= utc_timestamp(arguments.since))
-    preprocessing.merge_files(uploads, new_uploads, _subject_splits(spark, arguments), store, arguments.run_key)
-    return store.history()
+    subject_splits = _subject_splits(spark, arguments)
+    version = preprocessing.merge_files(uploads, new_uploads, subject_splits, store, arguments.run_key)
+    return preprocessing.report_merge(store, version - 1, version, new_uploads).where("touched")
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -207,7 +208,7 @@ def _workspace_options(parser: argparse.ArgumentParser) -> None:
 
 def _dataset_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--window-size", type=int, help=f"samples per window, normally {DatasetSettings.window_size}")
-    parser.add_argument("--overlap", type=int, help=f"samples that neighbours share, normally {DatasetSettings.overlap}")
+    parser.add_argument("--overlap", type=int, help=f"samples shared by two, normally {DatasetSettings.overlap}")
     parser.add_argument("--classes", type=_names, help=f"activities in label order, normally {'-'.join(CLASSES)}")
 
 

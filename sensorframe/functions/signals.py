@@ -13,11 +13,15 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def has_missing(values: Column) -> Column:
+    """Whether the array is null or has a null element."""
+    # A search that fails gives null if it met a null element. Unlike exists, array_contains is compiled.
+    return F.array_contains(values, -math.inf).isNull()
+
+
 def all_finite(values: Column) -> Column:
     """Whether the array exists and has no null, NaN or infinite element."""
-    # array_contains gives null when it meets a null element, and unlike forall it is compiled.
-    has_nan, has_high, has_low = (F.array_contains(values, odd) for odd in (math.nan, math.inf, -math.inf))
-    return (has_nan | has_high | has_low).eqNullSafe(False)
+    return F.array_contains(values, -math.inf).eqNullSafe(False) & (F.zeroifnull(F.array_max(values)) < math.inf)
 
 
 def finite_elements(values: Column) -> Column:
@@ -30,6 +34,11 @@ def count_missing(values: Column) -> Column:
     return F.size(values) - F.size(_present(values))
 
 
+def value_range(values: Column) -> Column:
+    """The distance between the least and the greatest value present."""
+    return F.array_max(values) - F.array_min(values)
+
+
 def fill_gaps(values: Column) -> Column:
     """Give each missing value the mean of its two neighbours, if both are there.
 
@@ -48,28 +57,24 @@ def centered(values: Column) -> Column:
     return _bind(_mean(values), lambda mean: F.transform(values, lambda value: value - mean))
 
 
-def standardized(values: Column) -> Column:
-    """A struct of the z-``scores``, and the ``mean`` and population ``sd`` of the values present.
+def moments(values: Column) -> Column:
+    """A struct of the ``mean`` and population ``sd`` of the values present; both are null if there are none."""
 
-    Missing values stay in place. Equal values all become 0.
-    """
-
-    def moments(present: Column) -> Column:
+    def of(present: Column) -> Column:
         def with_sd(mean: Column) -> Column:
-            variance = _mean(present, lambda value: (value - mean) * (value - mean))
+            variance = _mean(present, lambda value: F.pow(value - mean, 2))
             return F.struct(mean.alias("mean"), F.sqrt(variance).alias("sd"))
 
-        # Summing equal values can round, and scaling would blow that noise up.
-        least = F.array_min(present)
-        return _bind(F.when(least == F.array_max(present), least).otherwise(_mean(present)), with_sd)
+        # Summing the distances to one value gives equal values their exact mean, and so a deviation of exactly 0.
+        return _bind(_bind(F.get(present, 0), lambda base: base + _mean(present, lambda value: value - base)), with_sd)
+
+    return _bind(_present(values), of)
 
-    def scale(found: Column) -> Column:
-        mean, sd = found["mean"], found["sd"]
-        unit = F.when(sd > 0, sd).otherwise(1.0)
-        scores = _bind(unit, lambda divisor: F.transform(values, lambda value: (value - mean) / divisor))
-        return found.withField("scores", scores)
 
-    return _bind(_bind(_present(values), moments), scale)
+def z_scores(values: Column, mean: Column, sd: Column) -> Column:
+    """``(value - mean) / sd`` for each element. With a deviation of 0 the values are only shifted."""
+    unit = F.when(sd > 0, sd).otherwise(1.0)
+    return _bind(mean, lambda shift: _bind(unit, lambda scale: F.transform(values, lambda x: (x - shift) / scale)))
 
 
 def _present(values: Column) -> Column:
@@ -78,7 +83,7 @@ def _present(values: Column) -> Column:
 
 def _if_any_missing(values: Column, replacement: Column) -> Column:
     """Most windows are complete, and skip ``replacement``, whose lambda Spark would interpret for each element."""
-    return F.when(F.array_contains(values, math.nan).isNull(), replacement).otherwise(values)
+    return F.when(has_missing(values), replacement).otherwise(values)
 
 
 def _mean(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:

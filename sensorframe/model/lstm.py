@@ -152,7 +152,8 @@ class _ForwardPass:
                 d_matrices[number] += d_matrix
                 if number > 0:
                     d_outputs = self.dropout.apply(d_inputs, number - 1, steps)
-            if all(np.abs(d_state).max() < vanished for d_state in d_states):
+            d_states = [np.where(np.abs(d_state) < vanished, 0, d_state) for d_state in d_states]
+            if not any(d_state.any() for d_state in d_states):
                 break
         return d_matrices
 

@@ -5,9 +5,7 @@ A window row has an ``array<double>`` per channel, in which null marks a missing
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +22,16 @@ def repair_missing(windows: DataFrame, channels: Sequence[str] = CHANNELS) -> Da
 
 def repair_zeros(windows: DataFrame, channels: Sequence[str] = PPG_CHANNELS) -> DataFrame:
     """Replace zero dropouts from left to right, counting them in ``<channel>_repairs``."""
-    return _repair(windows, channels, window_repair(dropout_rule, wrap=True))
+    repair = window_repair(dropout_rule, wrap=True)
+    return _repair(windows, channels, repair, may_need=lambda values: F.array_contains(values, 0.0))
 
 
 def repair_spikes(
     windows: DataFrame, channels: Sequence[str] = ACC_CHANNELS, threshold: float = SPIKE_THRESHOLD
 ) -> DataFrame:
     """Flatten spikes from left to right, counting them in ``<channel>_repairs``. Both ends stay."""
-    return _repair(windows, channels, window_repair(spike_rule(threshold), wrap=False))
+    repair = window_repair(spike_rule(threshold), wrap=False)
+    return _repair(windows, channels, repair, may_need=lambda values: signals.value_range(values) > threshold)
 
 
 def clean(windows: DataFrame) -> DataFrame:
@@ -46,9 +46,11 @@ def center(windows: DataFrame, channels: Sequence[str] = ACC_CHANNELS) -> DataFr
 
 def standardize(windows: DataFrame, channels: Sequence[str] = PPG_CHANNELS) -> DataFrame:
     """Scale each channel to mean 0 and deviation 1, adding its former ``<channel>_mean`` and ``<channel>_sd``."""
-    scores = {name: F.col(f"{name}.scores") for name in channels}
-    moments = {f"{name}_{field}": F.col(f"{name}.{field}") for name in channels for field in ("mean", "sd")}
-    return _map_channels(windows, channels, signals.standardized).withColumns(scores | moments)
+    mean, sd = F.col("_moments.mean"), F.col("_moments.sd")
+    for name in channels:
+        scaled = {name: signals.z_scores(F.col(name), mean, sd), f"{name}_mean": mean, f"{name}_sd": sd}
+        windows = windows.withColumn("_moments", signals.moments(F.col(name))).withColumns(scaled).drop("_moments")
+    return windows
 
 
 def normalize(windows: DataFrame) -> DataFrame:
@@ -63,7 +65,9 @@ def prepare(windows: DataFrame) -> DataFrame:
 
 def flag_usable(windows: DataFrame) -> DataFrame:
     """Add ``usable``: whether no channel has a missing value."""
-    return windows.withColumn("usable", reduce(operator.and_, (signals.all_finite(F.col(name)) for name in CHANNELS)))
+    usable = ~F.greatest(*(signals.has_missing(F.col(name)) for name in CHANNELS))
+    # A filter cannot be pushed below the generator that makes its column. Down there it would repeat the cleaning.
+    return windows.withColumn("usable", F.explode(F.array(usable)))
 
 
 def summarize_repairs(windows: DataFrame) -> DataFrame:
@@ -108,7 +112,17 @@ def _map_channels(windows: DataFrame, channels: Sequence[str], function: Callabl
     return windows.withColumns({name: function(F.col(name)) for name in channels})
 
 
-def _repair(windows: DataFrame, channels: Sequence[str], repair: Callable[[Column], Column]) -> DataFrame:
-    repaired = {name: F.col(f"{name}.repaired") for name in channels}
-    counts = {f"{name}_repairs": F.col(f"{name}.n_repairs") for name in channels}
-    return _map_channels(windows, channels, repair).withColumns(repaired | counts)
+def _repair(
+    windows: DataFrame,
+    channels: Sequence[str],
+    repair: Callable[[Column], Column],
+    may_need: Callable[[Column], Column],
+) -> DataFrame:
+    """Apply ``repair`` to the channels that ``may_need`` it. The others never leave the JVM."""
+    results, columns = {}, {}
+    for name in channels:
+        values, result = F.col(name), f"_{name}_result"
+        results[result] = repair(F.when(may_need(values), values))
+        columns[name] = F.coalesce(f"{result}.repaired", values)
+        columns[f"{name}_repairs"] = F.zeroifnull(f"{result}.n_repairs")
+    return windows.withColumns(results).withColumns(columns).drop(*results)

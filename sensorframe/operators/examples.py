@@ -18,6 +18,8 @@ from sensorframe.functions.signals import all_finite, finite_elements
 from sensorframe.schemas import CHANNELS, WINDOW_KEY
 from sensorframe.session import task_count
 
+SPLITS_PER_CORE = 4
+
 
 def example_key(examples: DataFrame) -> list[str]:
     """The columns that identify an example."""
@@ -41,6 +43,12 @@ def spread(examples: DataFrame) -> DataFrame:
     return examples.repartition(task_count(examples.sparkSession), *example_key(examples))
 
 
+def spread_if_small(examples: DataFrame) -> DataFrame:
+    """``spread`` a stored table, unless it is read in so many splits that a single pass keeps all cores busy."""
+    n_cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples if examples.rdd.getNumPartitions() >= SPLITS_PER_CORE * n_cores else spread(examples)
+
+
 def channel_lengths() -> Column:
     """The distinct lengths of an example's channels; null stands for an absent channel."""
     return F.array_distinct(F.array(*map(F.array_size, CHANNELS)))

@@ -151,7 +151,8 @@ def accuracy_by_subject(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     )
     # Many subjects can tie, so the distinct accuracies are ranked, each weighing as much as its subjects.
     level_key = ["model_name", "accuracy"]
-    levels = with_sum_before(subjects.groupBy(*level_key).count(), "n_worse", F.col("count"), ["accuracy"], ["model_name"])
+    ties = subjects.groupBy(*level_key).count()
+    levels = with_sum_before(ties, "n_worse", F.col("count"), ["accuracy"], ["model_name"])
     models = subjects.groupBy("model_name").agg(share_right.alias("model_accuracy"))
     ranked = lookup_join(subjects, levels, level_key, spread_by=["subject_id"])
     return lookup_join(ranked, models, ["model_name"], spread_by=["subject_id"]).select(

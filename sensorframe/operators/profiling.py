@@ -14,7 +14,7 @@ from sensorframe.operators import ranges
 from sensorframe.operators.blocks import BlockLayout, pack_blocks
 from sensorframe.operators.fusion import labelled_channels
 from sensorframe.operators.ordering import with_sum_before
-from sensorframe.schemas import ACC_CHANNELS, CLASSES, PPG_CHANNELS, RAW_RECORDING_KEY, RECORDING_KEY, SENSOR_CHANNELS
+from sensorframe.schemas import ACC_CHANNELS, CHANNELS, CLASSES, PPG_CHANNELS, RAW_RECORDING_KEY, RECORDING_KEY
 from sensorframe.storage import checkpoint
 
 VALUE_PERCENTS = (1, 25, 50, 75, 99)
@@ -46,11 +46,12 @@ def dropout_stretches(acc: DataFrame, ppg: DataFrame) -> DataFrame:
 
 def channel_quantiles(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Percentiles of each channel's finite values per activity. Repeated rows count once."""
-    acc_values, ppg_values = (
-        labelled_channels(feed, sensor, classes).distinct().unpivot("label", list(channels), "channel", "value")
-        for feed, (sensor, channels) in zip((acc, ppg), SENSOR_CHANNELS.items())
+    feeds = [labelled_channels(acc, "acc", classes), labelled_channels(ppg, "ppg", classes)]
+    values = (
+        pack_blocks(feeds, RECORDING_KEY, BlockLayout())
+        .unpivot("label", list(CHANNELS), "channel", "values")
+        .select("label", "channel", F.explode("values").alias("value"))
     )
-    values = acc_values.union(ppg_values).withColumn("value", finite(F.col("value")))
     return _quantiles(values, VALUE_PERCENTS, 100).select(
         activity_of(F.col("label"), classes).alias("activity"),
         "channel",

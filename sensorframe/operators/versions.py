@@ -25,7 +25,7 @@ EXAMPLE_FAULTS = ("bad_shape", "bad_label", "not_finite")
 
 @dataclass(frozen=True)
 class DatasetVersion:
-    """One published version. Before the first is published, ``number`` is None and there are no examples."""
+    """One published version. Before the first there is no ``number``, no example, and the default settings."""
 
     number: int | None
     settings: DatasetSettings

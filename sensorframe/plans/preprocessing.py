@@ -8,14 +8,15 @@ It returns the number of the new version. To resume a stopped run, pass the same
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorframe.operators import balancing, cleaning, inventory
 from sensorframe.operators.examples import example_key, select_keyed
 from sensorframe.operators.skew import lookup_join
 from sensorframe.plans.corpus import Corpus, FeedCorpus, FileCorpus
-from sensorframe.schemas import CHANNELS, TABLES, conform
+from sensorframe.schemas import ACC_CHANNELS, CHANNELS, TABLES, conform
 from sensorframe.settings import DatasetSettings
-from sensorframe.sources.dataset_store import QUARANTINE, SUBJECT_INDEX, DatasetStore
+from sensorframe.sources.dataset_store import EXAMPLES, QUARANTINE, SUBJECT_INDEX, DatasetStore
 
 
 def preprocess_files(
@@ -53,7 +54,7 @@ def merge_files(
     """
     previous = store.open()
     classes = previous.settings.classes
-    touched = inventory.recording_files(new_files, classes).select("subject_id").distinct()
+    touched = _touched_subjects(new_files, previous.settings)
 
     def select(rows: DataFrame, how: str, row_key: list[str]) -> DataFrame:
         return lookup_join(rows, touched, ["subject_id"], how, spread_by=row_key)
@@ -72,16 +73,37 @@ def merge_files(
     )
 
 
+def report_merge(store: DatasetStore, before: int, after: int, new_files: DataFrame) -> DataFrame:
+    """Per subject and label of a merged version: whether it was ``touched``, and its size before and after.
+
+    ``sum_abs_acc`` adds up its absolute accelerometer values, as a checksum to compare with a full rebuild.
+    """
+    key, merged = ["subject_id", "label"], store.open(after)
+    magnitude = F.aggregate(F.concat(*ACC_CHANNELS), F.lit(0.0), lambda total, x: total + F.zeroifnull(F.abs(x)))
+    earlier = store.open(before).examples.groupBy(*key).agg(F.count("*").alias("n_before"))
+    touched = _touched_subjects(new_files, merged.settings).withColumn("touched", F.lit(True))
+    return (
+        merged.examples.groupBy(*key)
+        .agg(F.count("*").alias("n_after"), F.sum(magnitude).alias("sum_abs_acc"))
+        .join(earlier, key, "left")
+        .join(touched, "subject_id", "left")
+        .fillna({"touched": False, "n_before": 0})
+        .select(*key, "touched", "n_before", "n_after", "sum_abs_acc")
+    )
+
+
+def _touched_subjects(new_files: DataFrame, settings: DatasetSettings) -> DataFrame:
+    return inventory.recording_files(new_files, settings.classes).select("subject_id").distinct()
+
+
 def _balanced_examples(corpus: Corpus, subject_splits: DataFrame) -> DataFrame:
     plan = balancing.plan_copies(corpus.spans(), subject_splits)
     return select_keyed(corpus.examples(plan, cleaning.prepare), *CHANNELS)
 
 
 def _publish(corpus: Corpus, subject_splits: DataFrame, store: DatasetStore, run_key: str | None) -> int:
-    return store.publish(
-        _balanced_examples(corpus, subject_splits),
-        corpus.settings,
-        subjects=corpus.subjects(),
-        quarantine=corpus.quarantine(),
-        run_key=run_key,
-    )
+    examples = store.written_table(run_key, EXAMPLES) if run_key else None
+    if examples is None:
+        examples = _balanced_examples(corpus, subject_splits)
+    subjects, quarantine = corpus.subjects(), corpus.quarantine()
+    return store.publish(examples, corpus.settings, subjects=subjects, quarantine=quarantine, run_key=run_key)

@@ -12,6 +12,7 @@ from sensorframe.operators import splits, wide
 from sensorframe.operators.examples import example_key, select_keyed
 from sensorframe.operators.versions import DatasetVersion
 from sensorframe.schemas import CHANNELS
+from sensorframe.settings import LATEST
 from sensorframe.sources.catalog import register_table
 from sensorframe.sources.dataset_store import EXAMPLES, SUBJECT_INDEX, DatasetStore
 
@@ -28,6 +29,14 @@ def import_versions(commits: DataFrame, examples: DataFrame, store: DatasetStore
         store.publish(source.examples, source.settings, run_key=f"import_{source.number}")
 
 
+def audit_index(store: DatasetStore, version: int | str = LATEST) -> DataFrame:
+    """Per subject of one version, the count in the index beside the examples that a reader really gets."""
+    dataset = store.open(version)
+    indexed = store.read(SUBJECT_INDEX, dataset.number).withColumnRenamed("n_examples", "n_indexed")
+    stored = dataset.examples.groupBy("subject_id").agg(F.count("*").alias("n_stored"))
+    return indexed.join(stored, "subject_id", "full").fillna(0, ["n_stored"])
+
+
 def audit_imported_versions(store: DatasetStore) -> DataFrame:
     """Per version and subject, the count in the index beside the examples that are really stored.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorframe import storage
 from sensorframe.model.scoring import predict
 from sensorframe.operators import inventory
-from sensorframe.operators.examples import spread
+from sensorframe.operators.examples import spread_if_small
 from sensorframe.operators.splits import with_split
 from sensorframe.plans.preprocessing import preprocess_files
 from sensorframe.plans.training import TrainingRun, run_id_for, train_and_release
@@ -48,11 +48,12 @@ def run_workflow(
 def report_by_split(run: TrainingRun, workspace: Workspace, subject_splits: DataFrame) -> DataFrame:
     """One row per split, even an empty one: its size, the run's accuracy on it, and what became of the model."""
     dataset = workspace.datasets.open(run.summary.first().data_version)
-    outcomes = with_split(storage.checkpoint(predict(spread(dataset.examples), run.network)), subject_splits)
+    outcomes = storage.checkpoint(predict(spread_if_small(dataset.examples), run.network))
     release = ("registered", "model_version", "stage")
     headers = run.summary.select(*release, F.explode(F.lit(list(SPLITS))).alias("split_name"))
     return (
-        outcomes.unionByName(headers, allowMissingColumns=True)
+        with_split(outcomes, subject_splits)
+        .unionByName(headers, allowMissingColumns=True)
         .groupBy("split_name")
         .agg(
             F.count_distinct("subject_id").alias("n_subjects"),

@@ -18,7 +18,7 @@ from sensorframe.model.scoring import infer_signature, predict
 from sensorframe.model.training import DEFAULT_SEED
 from sensorframe.model.weights import from_table, save_network
 from sensorframe.operators import model_checks
-from sensorframe.operators.examples import spread
+from sensorframe.operators.examples import spread_if_small
 from sensorframe.plans.training import sweep_and_log
 from sensorframe.schemas import CHANNELS, CLASSES, N_CLASSES
 from sensorframe.settings import TrainingSettings, Windowing
@@ -109,13 +109,13 @@ def recalibrate_batch_norm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest saved network's logits and prediction for every example; null for one that it cannot take."""
-    scored = predict(spread(read_dataset(spark, data_dir).examples), _newest_network(spark, data_dir))
+    scored = predict(_all_examples(spark, data_dir), _newest_network(spark, data_dir))
     return scored.select("example_id", "subject_id", "label", *logit_columns(N_CLASSES), "prediction")
 
 
 def infer_model_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types and lengths of what the newest saved network takes and gives, as observed on every example."""
-    return infer_signature(spread(read_dataset(spark, data_dir).examples), _newest_network(spark, data_dir))
+    return infer_signature(_all_examples(spark, data_dir), _newest_network(spark, data_dir))
 
 
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +136,10 @@ def _newest_network(spark: SparkSession, data_dir: str) -> Network:
     return from_table(read_table(spark, data_dir, "model_weights")).network
 
 
+def _all_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_if_small(read_dataset(spark, data_dir).examples)
+
+
 def _training_set(examples: DataFrame) -> ExampleSet:
     return ExampleSet.usable(examples.where("split_name = 'train'"))
 

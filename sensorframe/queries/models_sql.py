@@ -31,8 +31,8 @@ MODEL_CHECKS = f"""
 WITH {LATEST},
 networks AS (
     SELECT model_version,
-           bool_or(layer = 'dense1' AND dims[1] = 4 AND input_steps IN (SELECT window_size FROM newest))
-               AS takes_input,
+           bool_or(layer = 'dense1' AND dims[1] = 4)
+               AND max(input_steps) = coalesce((SELECT window_size FROM newest), 1200) AS takes_input,
            bool_or(layer = 'dense2' AND dims[2] = (SELECT count(DISTINCT label) FROM latest)) AS gives_output
     FROM model_weights WHERE tensor = 'kernel' GROUP BY model_version),
 violations AS (

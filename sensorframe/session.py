@@ -8,18 +8,20 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Spark takes these from the session, not from a reader's options, so reading a table fills them in.
-SCAN_DEFAULTS = {
+READ_DEFAULTS = {
     # Samples compress to a few bytes each, so Spark's smallest split of 4 MB would be millions of rows.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     # A window is some 38 kB, so Spark's 4096 rows per batch would take 150 MB in every task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Batches this small reuse their memory on both sides of Arrow. Those of 64 MB mostly wait for fresh pages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024),
 }
 
 
 def build_session(app_name: str = "sensorframe") -> SparkSession:
     """Open the session of a command-line job. The master and the resources come from ``spark-submit``."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    fill_settings(spark, SCAN_DEFAULTS)
+    fill_settings(spark, READ_DEFAULTS)
     return spark
 
 

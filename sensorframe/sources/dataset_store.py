@@ -71,7 +71,7 @@ class DatasetStore:
 
     def write_table(self, run_key: str, table: str, rows: DataFrame, settings: DatasetSettings) -> dict[str, str]:
         """Write one unpublished table of a run, unless the run has finished it before, and describe it."""
-        folder = f"runs/{quote(run_key, safe='')}"
+        folder = _run_folder(run_key)
         receipt = f"{self.root}/{folder}/{table}.json"
         entry = storage.read_note(self.spark, receipt)
         if entry is None:
@@ -83,13 +83,18 @@ class DatasetStore:
             raise ValueError(f"run {run_key!r} was started with {entry['made_with']}, not {settings}")
         return entry
 
+    def written_table(self, run_key: str, table: str) -> DataFrame | None:
+        """A table that the run has finished, published or not; None if it has not."""
+        entry = storage.read_note(self.spark, f"{self.root}/{_run_folder(run_key)}/{table}.json")
+        return None if entry is None else self._read(entry)
+
     def versions(self) -> list[int]:
         """The published version numbers, rising from 0."""
         return storage.numbered_entries(self.spark, f"{self.root}/versions", "version")
 
     def version_of_run(self, run_key: str) -> int | None:
         """The version that a run published, or None if it has not finished."""
-        if not storage.exists(self.spark, f"{self.root}/runs/{quote(run_key, safe='')}"):
+        if not storage.exists(self.spark, f"{self.root}/{_run_folder(run_key)}"):
             return None
         return next((n for n in reversed(self.versions()) if self._manifest(n)["run_key"] == run_key), None)
 
@@ -153,3 +158,7 @@ class DatasetStore:
 
     def _read(self, entry: dict[str, str]) -> DataFrame:
         return self.spark.read.schema(entry["schema"]).parquet(f"{self.root}/{entry['path']}")
+
+
+def _run_folder(run_key: str) -> str:
+    return f"runs/{quote(run_key, safe='')}"

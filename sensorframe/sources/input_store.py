@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from sensorframe import storage
 from sensorframe.session import task_count
-from sensorframe.sources.tables import read_table, stream_table, table_path
+from sensorframe.sources.tables import read_table, stream_reader, stream_table, table_path
 
 _ENTRIES = "file_path string, is_folder boolean, modified_at timestamp_ntz, size_bytes bigint"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def open_input_store(spark: SparkSession, location: str) -> DataFrame:
@@ -60,15 +61,11 @@ def list_root(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_root(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The files below ``root`` as a stream of uploads. Empty and hidden files are not seen."""
-    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-    # By default Spark ignores a new file whose time is a week behind the newest, as that of a copied file can be.
-    reader = reader.format("binaryFile").options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, _BINARY_FILES, files_per_batch).format("binaryFile")
     prefix = storage.qualified(spark, root).rstrip("/") + "/"
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return (
-        reader.load(root)
+        reader.load(root, recursiveFileLookup=True)
         .withColumn("file_path", F.substr("path", F.lit(len(prefix) + 1)))
         .select(
             "file_path",

@@ -6,11 +6,12 @@ import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from sensorframe.operators.splits import with_split
 from sensorframe.operators.versions import DatasetVersion, open_version
 from sensorframe.schemas import TABLES, conform
-from sensorframe.session import SCAN_DEFAULTS, fill_settings
+from sensorframe.session import READ_DEFAULTS, fill_settings
 from sensorframe.settings import LATEST
 
 
@@ -25,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, verify: bool =
     Spark reads a declared column that the files lack as null. ``verify`` looks at the stored schema first and
     fails instead.
     """
-    fill_settings(spark, SCAN_DEFAULTS)
+    fill_settings(spark, READ_DEFAULTS)
     path = table_path(data_dir, name)
     if verify:
         return conform(spark.read.parquet(path), TABLES[name])
@@ -49,15 +50,19 @@ def read_split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(read_dataset(spark, data_dir).examples, read_table(spark, data_dir, "subject_splits"))
 
 
+def stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that takes at most ``files_per_batch`` at a time, and misses none."""
+    fill_settings(spark, READ_DEFAULTS)
+    # By default Spark ignores a new file whose time is a week behind the newest, as that of a copied file can be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of the Parquet files that it has and gains, with its declared schema."""
-    fill_settings(spark, SCAN_DEFAULTS)
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path only for a folder. A pattern with one choice suits a lone file too.
     folder = re.sub(r"([][{}*?\\])", r"\\\1", data_dir)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream_reader(spark, TABLES[name], files_per_batch).parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def stream_feeds(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:

@@ -52,7 +52,7 @@ def workspace(spark):
 
 @pytest.fixture(scope="session")
 def large_study_dir():
-    """The given tables at a scale that has enough examples to judge a network by."""
+    """The given tables at a scale that has enough examples to measure a network's accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -215,7 +215,9 @@ def network_tensors(widths, n_channels=4, n_classes=3, seed=0):
         shapes[f"lstm{number}.bias"] = 4 * width
     shapes |= {"dense2.kernel": (widths[-1], n_classes), "dense2.bias": n_classes}
     tensors = {name: generator.normal(0, 0.6, shape) for name, shape in shapes.items()}
-    return tensors | {"norm.moving_variance": generator.uniform(1e5, 1e6, widths[0]), "dense2.bias": np.zeros(n_classes)}
+    tensors["norm.moving_variance"] = generator.uniform(1e5, 1e6, widths[0])
+    tensors["dense2.bias"] = np.zeros(n_classes)
+    return tensors
 
 
 # The saved networks with their input steps. Versions 3 and 10 are equal.

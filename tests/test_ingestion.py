@@ -79,7 +79,8 @@ def test_unreadable_files_are_reported_with_a_reason(spark, odd_dir, tmp_path):
 
 
 def test_the_given_files_that_are_ok_are_those_that_get_ingested(spark, study_dir):
-    verdicts = files.validate_recording_files(spark, study_dir).join(files.list_input_store(spark, study_dir), "file_path")
+    listing = files.list_input_store(spark, study_dir)
+    verdicts = files.validate_recording_files(spark, study_dir).join(listing, "file_path")
     sound = rows_of(verdicts.where("status = 'ok'"), "subject_id", "label", "record_id", "n_rows")
     ingested = files.ingest_recording_files(spark, study_dir).groupBy("subject_id", "label", "record_id").count()
     assert sound and sound == sorted(rows_of(ingested) * 2)

@@ -61,9 +61,10 @@ def test_a_merge_equals_a_full_rebuild_and_decodes_only_touched_subjects(
     first = preprocessing.preprocess_files(uploads.where(~is_late), subject_splits, store)
     n_before = store.read(EXAMPLES).count()
     # Subject 0 gained only a stray file. Were its files decoded again, they would now be found empty.
-    emptied = F.when(F.col("folder") == "S1", F.lit(b"")).otherwise(F.col("file_bytes"))
+    content = F.when(F.col("folder") == "S1", F.lit(b"")).otherwise(F.col("file_bytes"))
+    emptied = uploads.withColumn("file_bytes", content)
     for _ in range(2):
-        preprocessing.merge_files(uploads.withColumn("file_bytes", emptied), uploads.where(is_late), subject_splits, store)
+        preprocessing.merge_files(emptied, uploads.where(is_late), subject_splits, store)
         assert_holds_all_files(store, expected_examples)
     assert store.read(EXAMPLES, first).count() == n_before < len(expected_examples)
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from sensorframe.queries import feeds
-from sensorframe.schemas import CLASSES, SENSOR_CHANNELS
+from sensorframe.schemas import CLASSES, RAW_RECORDING_KEY, SENSOR_CHANNELS
 from tests.support.plain import with_nulls
 from tests.support.tables import load_rows, rows_of
 
@@ -53,7 +53,7 @@ def test_jump_quantiles(spark, data_dir):
 def test_daily_coverage_is_within_five_percent(spark, data_dir):
     days = defaultdict(list)
     for row in load_rows(data_dir, "acc_samples").to_pylist():
-        days[row["received_at"].date()].append((row["subject_id"], row["activity"], row["record_id"], row["sample_idx"]))
+        days[row["received_at"].date()].append(tuple(row[name] for name in (*RAW_RECORDING_KEY, "sample_idx")))
     found = rows_of(feeds.approx_feed_coverage(spark, data_dir))
     assert [row[:2] for row in found] == sorted((day, len(rows)) for day, rows in days.items())
     subjects_to_date = set()

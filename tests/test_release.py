@@ -6,7 +6,6 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from sensorframe import storage
 from sensorframe.errors import DataError, UnknownVersion
 from sensorframe.operators import metrics, runs, splits
 from sensorframe.operators.versions import DatasetVersion
@@ -62,11 +61,11 @@ def test_a_passing_run_is_logged_described_and_promoted_once_despite_a_stop(spar
     assert [name for name, _ in params] == sorted(RUN_SETTING_DEFAULTS)
     assert {("data_version", "7"), ("window_size", "12"), ("train_subjects", "2-0")} < set(params)
     assert rows_of(log.read("metrics").drop("run_id")) == sorted((name, summary[name]) for name in metrics.METRICS)
-    assert rows_of(log.read("checks"), "check_name", "outcome") == [(name, "Passed") for name in sorted(odd_study.CHECKS)]
+    outcomes = rows_of(log.read("checks"), "check_name", "outcome")
+    assert outcomes == [(name, "Passed") for name in sorted(odd_study.CHECKS)]
 
-    predictions, signature, example = (
-        spark.read.parquet(log.artifact_path(run.run_id, name)) for name in ("predictions", "signature", "input_example")
-    )
+    artifacts = (log.artifact_path(run.run_id, name) for name in ("predictions", "signature", "input_example"))
+    predictions, signature, example = map(spark.read.parquet, artifacts)
     assert predictions.where("prediction = label").count() / 24 == summary.accuracy
     assert rows_of(signature, "direction", "max_length") == [("input", 12)] * 4 + [("output", 3)]
     assert rows_of(example) == [tuple(ROWS[24][name] for name in CHANNELS)]
@@ -175,7 +174,8 @@ def test_logging_a_run_again_adds_no_rows(spark, odd_dir, workspace):
 
 
 def test_the_measures_are_those_of_mllib(spark):
-    outcomes = frame(spark, "label int, prediction int", zip([0, 0, 0, 0, 1, 1, 1, 2, 2, 2], [0, 0, 0, 1, 1, 1, 0, 0, 1, 1]))
+    labels, predictions = [0, 0, 0, 0, 1, 1, 1, 2, 2, 2], [0, 0, 0, 1, 1, 1, 0, 0, 1, 1]
+    outcomes = frame(spark, "label int, prediction int", zip(labels, predictions))
     as_doubles = outcomes.select(*(F.col(name).cast("double") for name in outcomes.columns))
     names = ("accuracy", "weightedPrecision", "weightedRecall", "f1")
     expected = [MulticlassClassificationEvaluator(metricName=name).evaluate(as_doubles) for name in names]

@@ -110,8 +110,9 @@ def test_a_file_waits_across_a_restart_for_its_partner(spark, deliveries, output
         tables = uploads.ingest_uploads(stream_input_store(spark, data_dir), output)
     samples = odd_study.fused_file_samples()
     assert_same_table(tables.samples.read().drop("batch"), arrow_table(FUSED_SAMPLES, samples))
-    rejected = [(path, status) for path, (status, _) in odd_study.BAD_FILES.items() if status not in ("stray", "unpaired")]
-    assert rows_of(tables.quarantine.read(), "file_path", "reason") == sorted(rejected)
+    statuses = sorted((path, status) for path, (status, _) in odd_study.BAD_FILES.items())
+    rejected = [(path, status) for path, status in statuses if status not in ("stray", "unpaired")]
+    assert rows_of(tables.quarantine.read(), "file_path", "reason") == rejected
 
     expected = []
     for key in sorted({sample[:3] for sample in samples}):

@@ -120,7 +120,8 @@ def test_cross_validation_beats_the_commonest_label_on_unseen_subjects(spark, la
 
 def test_the_sweep_chooses_its_most_accurate_setting(spark, study_dir):
     trials = sorted(models.sweep_hyperparameters(spark, study_dir).collect(), key=lambda t: (t.width, t.learning_rate))
-    assert [trial[:3] for trial in trials] == [(0.001, 16, 6531), (0.01, 16, 6531), (0.001, 32, 25347), (0.01, 32, 25347)]
+    sizes = [(rate, width, n_weights) for width, n_weights in [(16, 6531), (32, 25347)] for rate in (0.001, 0.01)]
+    assert [trial[:3] for trial in trials] == sizes
     assert [trial for trial in trials if trial.chosen] == [max(trials, key=lambda t: t.validation_accuracy)]
 
 
