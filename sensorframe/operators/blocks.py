@@ -98,7 +98,7 @@ def cut_windows(blocks: DataFrame, keys: Sequence[str], windowing: Windowing) ->
     channels, per_block = _channels(blocks, keys), windows_per_block(windowing)
     slots = blocks.withColumn("slot", explode_below(per_block))
     named = slots.withColumn("window_idx", F.col("block") * per_block + F.col("slot"))
-    return slice_windows(named, [*keys, "window_idx"], channels, windowing)
+    return _slice_windows(named, [*keys, "window_idx"], channels, windowing)
 
 
 def cut_listed_windows(blocks: DataFrame, wanted: DataFrame, keys: Sequence[str], windowing: Windowing) -> DataFrame:
@@ -108,10 +108,10 @@ def cut_listed_windows(blocks: DataFrame, wanted: DataFrame, keys: Sequence[str]
     """
     placed = wanted.withColumn("block", div(F.col("window_idx"), windows_per_block(windowing)))
     named = blocks.join(placed.hint("shuffle_hash"), [*keys, "block"])
-    return slice_windows(named, wanted.columns, _channels(blocks, keys), windowing)
+    return _slice_windows(named, wanted.columns, _channels(blocks, keys), windowing)
 
 
-def slice_windows(blocks: DataFrame, kept: Sequence[str], channels: Sequence[str], windowing: Windowing) -> DataFrame:
+def _slice_windows(blocks: DataFrame, kept: Sequence[str], channels: Sequence[str], windowing: Windowing) -> DataFrame:
     """From blocks that each name a ``window_idx``, the ``kept`` columns and that window, if it is whole."""
     slot = F.col("window_idx") % windows_per_block(windowing)
     first_position = (slot * windowing.stride).cast("int")

@@ -1,4 +1,4 @@
-"""Spark settings that suit sensor tables. A value that the user or the cluster has set always wins."""
+"""Spark settings that suit sensor tables. A default gives way to a value that the user has set."""
 
 from __future__ import annotations
 
@@ -31,20 +31,28 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
 
 
-def fill_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply those of ``defaults`` that the session leaves unset, and return their names."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    return unset
+def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` that the session leaves unset."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def fill_settings(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply those of ``defaults`` that the session leaves unset."""
+    for name, value in unset_among(spark, defaults).items():
+        spark.conf.set(name, value)
 
 
 @contextmanager
-def filled_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Like ``fill_settings``, for the length of a ``with`` block."""
-    filled = fill_settings(spark, defaults)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in filled:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -4,7 +4,7 @@ Spark's own ``dropDuplicates`` and stream joins keep a state row per sample, for
 Here a block has one state row: a bit for each finished item, and the samples that are still waiting. Rows are
 deduplicated and packed before the shuffle, so neither a long recording nor a flood of repeats gathers anywhere.
 
-A feed has the columns ``keys``, ``sample_idx``, and any number of value columns.
+A feed has the columns ``keys``, ``sample_idx``, and one or more value columns.
 """
 
 from __future__ import annotations
@@ -15,20 +15,17 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sensorframe.operators.blocks import BlockLayout, assign_blocks, slice_windows
+from sensorframe.operators.blocks import BlockLayout, assign_blocks
 from sensorframe.settings import Windowing
+from sensorframe.streaming import packets
 
 # Counting keeps no samples, only a bit for each, so its blocks can be long.
 COUNTING_BLOCK_BITS = 16
 
-# The types that a value column can have. Only doubles may be null.
-_NUMPY_TYPES = {"double": "f8", "bigint": "i8", "int": "i4", "boolean": "?", "timestamp_ntz": "M8[us]"}
-
 
 @dataclass
 class _Block:
@@ -42,6 +39,11 @@ class _Block:
         """Mark the positions for which every feed has a sample."""
         return sum(np.bincount(feed["position"], minlength=n_positions) for feed in self.samples) == len(self.samples)
 
+    def values_at(self, positions: np.ndarray) -> Iterator[np.ndarray]:
+        """Each value column of each feed, at positions that all feeds have delivered."""
+        for feed in self.samples:
+            yield from _value_columns(feed.take(feed["position"].searchsorted(positions))).values()
+
 
 # Finishes what it can in a block, drops the samples that need not wait any longer, and returns the new rows by column.
 _Step = Callable[[_Block], Mapping[str, Sequence]]
@@ -50,18 +52,41 @@ _Step = Callable[[_Block], Mapping[str, Sequence]]
 def match_samples(feeds: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Emit each ``sample_idx`` of each key once, with all value columns, as soon as every feed has delivered it."""
     layout = BlockLayout()
+    sample = packets.record_type([("sample_idx", "bigint"), *_value_types(feeds, keys)])
 
     def step(block: _Block) -> dict:
-        fresh = block.delivered_by_all(layout.length) & ~block.finished
-        columns = {"sample_idx": block.number * layout.length + np.flatnonzero(fresh)}
-        for feed in block.samples:
-            columns |= _value_columns(feed[fresh[feed["position"]]])
-        block.finished |= fresh
-        block.samples = [feed[~block.finished[feed["position"]]] for feed in block.samples]
-        return columns
+        fresh = np.flatnonzero(block.delivered_by_all(layout.length) & ~block.finished)
+        matched = np.rec.fromarrays([block.number * layout.length + fresh, *block.values_at(fresh)], sample)
+        block.finished[fresh] = True
+        block.samples = [feed.compress(~block.finished[feed["position"]]) for feed in block.samples]
+        return {"payload": [matched.tobytes()]}
+
+    return packets.unpack(_apply_per_block(feeds, keys, layout, layout.length, step, "payload binary"), keys, sample)
 
-    values = "".join(f", {name} {kind}" for feed in feeds for name, kind in _value_types(feed, keys))
-    return _apply_per_block(feeds, keys, layout, layout.length, step, f"sample_idx bigint{values}")
+
+def complete_windows(feeds: Sequence[DataFrame], keys: Sequence[str], windowing: Windowing) -> DataFrame:
+    """Emit each window of each key once, as soon as every feed has delivered all its samples."""
+    layout = BlockLayout.for_windows(windowing)
+    starts = np.arange(0, layout.length, windowing.stride)
+    ends = starts + windowing.size
+    arrays = [(name, "f8", (windowing.size,)) for name, _ in _value_types(feeds, keys)]
+    window = np.dtype([("window_idx", "i8"), *arrays])
+
+    def within(windows: np.ndarray, feed: np.ndarray) -> np.ndarray:
+        begun, over = (bounds[windows].searchsorted(feed["position"], "right") for bounds in (starts, ends))
+        return feed.compress(begun > over)
+
+    def step(block: _Block) -> dict:
+        delivered = np.flatnonzero(block.delivered_by_all(layout.length + layout.after))
+        is_whole = delivered.searchsorted(ends) - delivered.searchsorted(starts) == windowing.size
+        fresh = np.flatnonzero(is_whole & ~block.finished)
+        channels = block.values_at(starts[fresh, None] + np.arange(windowing.size))
+        windows = np.rec.fromarrays([block.number * len(starts) + fresh, *channels], window)
+        block.finished[fresh] = True
+        block.samples = [within(~block.finished, feed) for feed in block.samples]
+        return {"payload": [windows.tobytes()]}
+
+    return packets.unpack(_apply_per_block(feeds, keys, layout, len(starts), step, "payload binary"), keys, window)
 
 
 def count_new_samples(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,7 +99,7 @@ def count_new_samples(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def step(block: _Block) -> dict:
         (arrived,) = block.samples
-        fresh = arrived[~block.finished[arrived["position"]]]
+        fresh = arrived.compress(~block.finished[arrived["position"]])
         block.finished[fresh["position"]] = True
         block.samples = [arrived[:0]]
         # This sort is stable, so the last of equal samples has the greatest position.
@@ -84,91 +109,39 @@ def count_new_samples(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
         return {
             "n_samples": np.diff(np.flatnonzero(is_last), prepend=-1),
             "last_idx": block.number * layout.length + fresh["position"][is_last].astype(np.int64),
-            **_value_columns(fresh[is_last]),
+            **_value_columns(fresh.compress(is_last)),
         }
 
-    values = "".join(f", {name} {kind}" for name, kind in _value_types(feed, keys))
+    values = "".join(f", {name} {data_type}" for name, data_type in _value_types([feed], keys))
     return _apply_per_block([feed], keys, layout, layout.length, step, f"n_samples bigint, last_idx bigint{values}")
 
 
-def complete_windows(feeds: Sequence[DataFrame], keys: Sequence[str], windowing: Windowing) -> DataFrame:
-    """Emit each window of each key once, as soon as every feed has delivered all its samples."""
-    layout = BlockLayout.for_windows(windowing)
-    starts = np.arange(0, layout.length, windowing.stride)
-    ends = starts + windowing.size
-
-    def within(windows: np.ndarray, feed: np.ndarray) -> np.ndarray:
-        begun, over = (bounds[windows].searchsorted(feed["position"], "right") for bounds in (starts, ends))
-        return feed[begun > over]
-
-    def step(block: _Block) -> dict:
-        delivered = np.flatnonzero(block.delivered_by_all(layout.length + layout.after))
-        fresh = (delivered.searchsorted(ends) - delivered.searchsorted(starts) == windowing.size) & ~block.finished
-        row = {"windows": block.number * len(starts) + np.flatnonzero(fresh)}
-        for feed in (within(fresh, feed) for feed in block.samples):
-            row |= {"positions": feed["position"], **_value_columns(feed)}
-        block.finished |= fresh
-        block.samples = [within(~block.finished, feed) for feed in block.samples]
-        return {name: [values.tolist()] for name, values in row.items()}
-
-    channels = dict(value for feed in feeds for value in _value_types(feed, keys))
-    arrays = "".join(f", {name} array<{kind}>" for name, kind in channels.items())
-    columns = f"windows array<bigint>, positions array<int>{arrays}"
-    blocks = _apply_per_block(feeds, keys, layout, len(starts), step, columns)
-    named = blocks.withColumn("window_idx", F.explode("windows"))
-    return slice_windows(named, [*keys, "window_idx"], list(channels), windowing)
-
-
 def _apply_per_block(
     feeds: Sequence[DataFrame], keys: Sequence[str], layout: BlockLayout, n_items: int, step: _Step, columns: str
 ) -> DataFrame:
     """Run ``step`` for each block that a micro-batch touches. A block has ``n_items`` things to finish."""
-    records = [
-        np.dtype([("position", "i4"), *((name, _NUMPY_TYPES[kind]) for name, kind in _value_types(feed, keys))])
-        for feed in feeds
-    ]
+    block_key = [*keys, "block"]
+    records = [packets.record_type([("position", "int"), *_value_types([feed], keys)]) for feed in feeds]
 
-    def update(key: tuple, packets: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         bits, *waiting = state.get if state.exists else [b""] * (1 + len(records))
         finished = np.unpackbits(np.frombuffer(bits + b"\0", np.uint8), count=n_items).astype(bool)
         block = _Block(int(key[-1]), finished, list(map(np.frombuffer, waiting, records)))
-        for frame in packets:
+        for frame in frames:
             origins, payloads = frame["feed"].to_numpy(), frame["payload"].to_numpy()
             block.samples = [_merged(held, payloads[origins == n]) for n, held in enumerate(block.samples)]
         emitted = step(block)
         state.update((np.packbits(block.finished).tobytes().rstrip(b"\0"), *map(np.ndarray.tobytes, block.samples)))
         yield pd.DataFrame({**dict(zip(keys, key)), **emitted})
 
-    key_columns = feeds[0].select(*keys).schema.toNullable().toDDL()
-    state_columns = "finished binary" + "".join(f", waiting_{number} binary" for number in range(len(feeds)))
-    packets = (
-        _pack(assign_blocks(feed, layout), [*keys, "block"], record).withColumn("feed", F.lit(number))
+    arrivals = (
+        packets.pack(assign_blocks(feed, layout), block_key, record).withColumn("feed", F.lit(number))
         for number, (feed, record) in enumerate(zip(feeds, records))
     )
-    by_block = reduce(DataFrame.union, packets).groupBy(*keys, "block")
-    return by_block.applyInPandasWithState(
-        update, f"{key_columns}, {columns}", state_columns, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _pack(samples: DataFrame, block_key: list[str], record: np.dtype) -> DataFrame:
-    """One ``payload`` of distinct records per block and Arrow batch. A stream allows no groupBy at this point."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = np.rec.fromarrays([batch[name].to_numpy(zero_copy_only=False) for name in record.names], record)
-            numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
-            blocks = numbered.group_by(block_key, use_threads=False).aggregate([("row", "list")])
-            members = blocks["row_list"].combine_chunks()
-            rows, owners = members.values.to_numpy(), members.value_parent_indices().to_numpy()
-            _, distinct = np.unique((owners << 32) + records["position"][rows], return_index=True)
-            offsets = owners[distinct].searchsorted(np.arange(len(blocks) + 1)).astype(np.int32) * record.itemsize
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(rows[distinct]).tobytes())]
-            payloads = pa.Array.from_buffers(pa.binary(), len(blocks), buffers)
-            yield from blocks.select(block_key).append_column("payload", payloads).to_batches()
-
-    key_columns = samples.select(*block_key).schema.toNullable().toDDL()
-    return samples.select(*block_key, *record.names).mapInArrow(pack, f"{key_columns}, payload binary")
+    output_schema = f"{packets.key_columns(feeds[0], keys)}, {columns}"
+    state_schema = "finished binary" + "".join(f", waiting_{number} binary" for number in range(len(feeds)))
+    by_block = reduce(DataFrame.union, arrivals).groupBy(*block_key)
+    return by_block.applyInPandasWithState(update, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
 def _merged(held: np.ndarray, payloads: Sequence[bytes]) -> np.ndarray:
@@ -180,5 +153,5 @@ def _value_columns(samples: np.ndarray) -> dict[str, np.ndarray]:
     return {name: samples[name] for name in samples.dtype.names if name != "position"}
 
 
-def _value_types(feed: DataFrame, keys: Sequence[str]) -> list[tuple[str, str]]:
-    return [(name, kind) for name, kind in feed.dtypes if name not in (*keys, "sample_idx")]
+def _value_types(feeds: Sequence[DataFrame], keys: Sequence[str]) -> list[tuple[str, str]]:
+    return [column for feed in feeds for column in feed.dtypes if column[0] not in (*keys, "sample_idx")]

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sensorframe import storage
-from sensorframe.session import filled_settings
+from sensorframe.session import temporary_settings, unset_among
 
 STATE_DEFAULTS = {
     # State grows with the recordings seen, so it belongs on disk, and only its changes are checkpointed.
@@ -21,6 +21,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stateful Python operator buffers this many rows whatever their size, and here a row can be a whole block.
+ARROW_ROWS = 128
+
 # Every so many micro-batches an upserted table is written out in full, so that readers merge only a few parts.
 SNAPSHOT_EVERY = 16
 
@@ -113,16 +116,24 @@ class StreamOutput:
         self._start(name, aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))
         return table
 
-    def each_batch(self, name: str, stream: DataFrame, work: Callable[[DataFrame, int], None]) -> None:
+    def each_batch(
+        self, name: str, stream: DataFrame, work: Callable[[DataFrame, int], None], arrow_rows: int = ARROW_ROWS
+    ) -> None:
         """Call ``work`` with each micro-batch and its id. After a stop it may get the last one again."""
-        self._start(name, stream.writeStream.foreachBatch(work))
+        self._start(name, stream.writeStream.foreachBatch(work), arrow_rows)
 
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
+    def _start(self, name: str, writer: DataStreamWriter, arrow_rows: int = ARROW_ROWS) -> None:
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         # Stateful queries fix their partition count at the first start, and Spark never merges the partitions.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with filled_settings(self.spark, STATE_DEFAULTS | partitions):
+        # With so few rows per batch the limit in bytes can go. Checking it costs more than converting a sample.
+        batches = {
+            "spark.sql.execution.arrow.maxRecordsPerBatch": str(arrow_rows),
+            "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+        }
+        # The query keeps its own copy of the settings that it starts with.
+        with temporary_settings(self.spark, unset_among(self.spark, STATE_DEFAULTS | partitions) | batches):
             query = writer.start()
         if self.interval is None:
             query.awaitTermination()

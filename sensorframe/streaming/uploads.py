@@ -21,6 +21,8 @@ from sensorframe.sources import decoding
 from sensorframe.sources.workspace import Workspace
 from sensorframe.streaming.sinks import BatchTable, StreamOutput
 
+FILES_PER_ARROW_BATCH = 16
+
 _UPLOAD_COLUMNS = ["file_path", "modified_at", "file_bytes"]
 _UPLOAD = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 _RECORDINGS = "subject_id bigint, label int, record_id bigint, complete_at timestamp_ntz"
@@ -99,7 +101,7 @@ def ingest_uploads(files: DataFrame, output: StreamOutput, classes: Sequence[str
         tables.samples.add(decoding.fuse_samples(identified), batch_id)
         tables.recordings.add(complete, batch_id)
 
-    output.each_batch("ingest", pair_uploads(files, classes), ingest)
+    output.each_batch("ingest", pair_uploads(files, classes), ingest, arrow_rows=FILES_PER_ARROW_BATCH)
     return tables
 
 

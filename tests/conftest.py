@@ -1,9 +1,11 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from sensorframe.schemas import TABLES
+from sensorframe.session import temporary_settings
 from sensorframe.sources.workspace import Workspace
 from tests.support import odd_study
 from tests.support.tables import add_rows
@@ -31,18 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Sets session settings for one test."""
-    before = {}
-
-    def set_value(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield set_value
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(temporary_settings(spark, {name: value}))
 
 
 @pytest.fixture

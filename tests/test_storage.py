@@ -39,6 +39,6 @@ def test_a_note_is_never_overwritten(spark, tmp_path):
 
 def test_default_settings_give_way_to_those_of_the_session(spark):
     defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "7"}
-    with session.filled_settings(spark, defaults):
+    with session.temporary_settings(spark, session.unset_among(spark, defaults)):
         assert [spark.conf.get(name) for name in defaults] == ["8", "7"]
     assert [spark.conf.get(name) for name in defaults] == ["8", "0"]
