@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 from sensorframe.model.example_set import ExampleSet
 from sensorframe.model.network import Network
 from sensorframe.model.scoring import predict
-from sensorframe.model.training import BATCHES_PER_EPOCH, DEFAULT_SEED, Score, measure, train_epochs
+from sensorframe.model.training import BATCHES_PER_EPOCH, DEFAULT_SEED, train
 from sensorframe.model.weights import load_network, save_network
 from sensorframe.schemas import N_CLASSES
 from sensorframe.settings import TrainingSettings, Windowing
 
-HISTORY = "epoch int, split_name string, n_examples bigint, loss double, accuracy double"
-
 
 class ActivityClassifier(Estimator, HasSeed, HasValidationIndicatorCol, DefaultParamsReadable, DefaultParamsWritable):
     """Trains the recurrent network on examples that have a key, a ``label`` and the four channels.
@@ -69,20 +67,21 @@ class ActivityClassifier(Estimator, HasSeed, HasValidationIndicatorCol, DefaultP
         ).with_widths(*param("widths"))
         validates = self.isSet("validationIndicatorCol")
         is_held_out = F.col(param("validationIndicatorCol")).eqNullSafe(True) if validates else F.lit(False)
-        history = []
         with ExampleSet.usable(dataset, param("windowSize"), param("numClasses")).cached() as usable:
-            epochs = train_epochs(usable.where(~is_held_out), settings, param("seed"), param("batchesPerEpoch"))
-            for epoch, (network, score) in enumerate(epochs, start=1):
-                history.append(_history_row(epoch, "train", score))
-                if validates:
-                    history.append(_history_row(epoch, "validation", measure(usable.where(is_held_out), network)))
-            return ActivityModel(network, history, n_dropped=dataset.count() - usable.rows.count())
+            trained = train(
+                usable.where(~is_held_out),
+                settings,
+                validation=usable.where(is_held_out) if validates else None,
+                seed=param("seed"),
+                n_batches=param("batchesPerEpoch"),
+            )
+            return ActivityModel(trained.network, trained.history(), n_dropped=dataset.count() - usable.rows.count())
 
 
 class ActivityModel(Model, MLReadable, MLWritable):
     """A trained ``network``. ``transform`` replaces each window's channels by its ``logits`` and ``prediction``.
 
-    ``history`` has rows of the schema ``HISTORY``, and ``n_dropped`` counts the examples that were left out.
+    ``history`` has rows of the schema ``training.HISTORY``, and ``n_dropped`` counts the examples left out.
     """
 
     def __init__(self, network: Network, history: Sequence[Mapping[str, Any]] = (), n_dropped: int = 0) -> None:
@@ -119,8 +118,3 @@ class _ModelReader(MLReader):
     def load(self, path: str) -> ActivityModel:
         summary = DefaultParamsReader.loadMetadata(path, self.sparkSession)["summary"]
         return ActivityModel(load_network(self.sparkSession, f"{path}/weights"), **summary)
-
-
-def _history_row(epoch: int, split_name: str, score: Score) -> dict[str, Any]:
-    measures = {"n_examples": score.n_examples, "loss": score.loss, "accuracy": score.accuracy}
-    return {"epoch": epoch, "split_name": split_name, **measures}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.functions import arrow_lists
-from sensorframe.functions.integers import explode_below
+from sensorframe.functions.integers import div, explode_below
 from sensorframe.model.network import Moments
 from sensorframe.model.scoring import slices, to_signals
 from sensorframe.operators.examples import example_key, is_usable, spread
@@ -22,6 +22,9 @@ from sensorframe.schemas import CHANNELS, N_CLASSES
 from sensorframe.session import task_count
 from sensorframe.settings import Windowing
 
+# Draws are spread evenly from 0 to below this.
+DRAWS = 1 << 62
+
 
 @dataclass(frozen=True)
 class ExampleSet:
@@ -29,6 +32,9 @@ class ExampleSet:
 
     Beside its own columns each of the ``rows`` has a ``draw``, a hash of its key that seeds its randomness, and
     its ``moments``: the means of its channels, followed by their covariance matrix.
+
+    Each partition is sorted by draw. That keeps the order of sums fixed, and since a batch is a range of
+    draws, Spark can skip the parts of the cache that hold none of it.
     """
 
     rows: DataFrame
@@ -41,8 +47,7 @@ class ExampleSet:
         """Leave out the unusable examples, and spread the others by key so that no subject weighs on one task."""
         rows = (
             spread(examples.where(is_usable(window_size, n_classes)))
-            .withColumn("draw", F.xxhash64(*example_key(examples)))
-            # A fixed order makes sums round the same way in every run.
+            .withColumn("draw", F.pmod(F.xxhash64(*example_key(examples)), DRAWS))
             .sortWithinPartitions("draw")
             .withColumn("moments", F.arrow_udf(_example_moments, "array<double>")(*CHANNELS))
         )
@@ -65,6 +70,11 @@ class ExampleSet:
         """The examples with this ``split_name``."""
         return self.where(F.col("split_name") == split_name)
 
+    def batch(self, number: int, n_batches: int) -> ExampleSet:
+        """One of ``n_batches`` random batches of about equal size, which together hold every example once."""
+        width = _batch_width(n_batches)
+        return self.where(F.col("draw").between(number * width, (number + 1) * width - 1))
+
     def shared_among(self, n_jobs: int) -> ExampleSet:
         """The same examples in fewer, fuller tasks, for one of ``n_jobs`` that run side by side."""
         n_partitions = math.ceil(self.n_partitions / n_jobs)
@@ -76,31 +86,37 @@ class ExampleSet:
 
     def moments(self) -> Moments | None:
         """The channels' moments over all examples and steps, or None if there are no examples."""
-        return self.moments_by([F.lit(0)]).get(0)
+        return self.batch_moments(1).get(0)
 
-    def moments_by(self, groups: Sequence[Column]) -> dict[int, Moments]:
-        """The moments of a few groups in one pass. Each column gives the number of a group that the example is in.
+    def batch_moments(self, n_batches: int) -> dict[int, Moments]:
+        """The moments of each batch that has examples, by its number, from one pass.
 
-        A group's covariance is the mean covariance within its examples plus the covariance of their means.
+        A batch's covariance is the mean covariance within its examples plus the covariance of their means.
         """
         n, row, column = len(CHANNELS), F.col("row"), F.col("column")
         row_mean, column_mean = F.get("moments", row), F.get("moments", column)
         covariance = F.avg(F.get("moments", (row + 1) * n + column)) + F.covar_pop(row_mean, column_mean)
         cells = (
-            self.rows.select("moments", F.explode(F.array(*groups)).alias("group"))
+            self.rows.select("moments", div(F.col("draw"), _batch_width(n_batches)).alias("batch"))
             .withColumn("row", explode_below(n))
             .withColumn("column", explode_below(n))
-            .groupBy("group", row, column)
-            .agg(F.avg(row_mean).alias("mean"), covariance.alias("covariance"))
+            .groupBy("batch", row, column)
+            .agg(F.count("*").alias("n_examples"), F.avg(row_mean).alias("mean"), covariance.alias("covariance"))
             .collect()
         )
-        found = {cell.group: Moments(np.zeros(n), np.zeros((n, n))) for cell in cells}
+        found = {cell.batch: Moments(cell.n_examples, np.zeros(n), np.zeros((n, n))) for cell in sorted(cells)}
         for cell in cells:
-            found[cell.group].mean[cell.row] = cell.mean
-            found[cell.group].covariance[cell.row, cell.column] = cell.covariance
+            found[cell.batch].mean[cell.row] = cell.mean
+            found[cell.batch].covariance[cell.row, cell.column] = cell.covariance
         return found
 
 
+def _batch_width(n_batches: int) -> int:
+    if n_batches < 1:
+        raise ValueError(f"an epoch must have at least one batch, not {n_batches}")
+    return DRAWS // n_batches + 1
+
+
 def _example_moments(*channels: pa.Array) -> pa.Array:
     rows = []
     for part in slices(len(channels[0])):

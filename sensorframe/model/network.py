@@ -32,9 +32,17 @@ Tensors = Mapping[str, np.ndarray]
 class Moments:
     """The mean and population covariance of the channels over all steps of some examples."""
 
+    n_examples: int
     mean: np.ndarray
     covariance: np.ndarray
 
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of both sets of examples together."""
+        n_examples, gap = self.n_examples + other.n_examples, other.mean - self.mean
+        share = other.n_examples / n_examples
+        within = (1 - share) * self.covariance + share * other.covariance
+        return Moments(n_examples, self.mean + share * gap, within + share * (1 - share) * np.outer(gap, gap))
+
 
 @dataclass(frozen=True)
 class Network:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from sensorframe.model.example_set import ExampleSet
 from sensorframe.model.network import Network
 from sensorframe.model.scoring import evaluate, predict
-from sensorframe.model.training import DEFAULT_SEED, Score, measure, train, train_epochs
+from sensorframe.model.training import DEFAULT_SEED, Score, train
 from sensorframe.model.weights import from_table
-from sensorframe.operators.examples import example_key, is_usable, select_keyed
+from sensorframe.operators.examples import example_key, is_usable, select_keyed, spread
 from sensorframe.operators.model_checks import network_shapes, takes_windows
 from sensorframe.operators.ordering import with_row_number
 from sensorframe.operators.skew import lookup_join
-from sensorframe.schemas import CLASSES
+from sensorframe.schemas import CLASSES, N_CLASSES
 from sensorframe.settings import TrainingSettings, Windowing
 from sensorframe.storage import checkpoint, small_table
 
@@ -47,8 +47,8 @@ def sweep(examples: ExampleSet, candidates: Sequence[TrainingSettings], seed: in
     """Train each candidate on the train split and measure it on the validation split."""
 
     def attempt(share: ExampleSet, settings: TrainingSettings) -> Trial:
-        *_, (network, score) = train_epochs(share.split("train"), settings, seed)
-        return Trial(settings, network, score, measure(share.split("validation"), network))
+        trained = train(share.split("train"), settings, validation=share.split("validation"), seed=seed)
+        return Trial(settings, trained.network, **trained.epochs[-1])
 
     return _side_by_side(examples, attempt, candidates)
 
@@ -72,7 +72,7 @@ def cross_validate(
     dealt = lookup_join(examples, folds, ["subject_id"], spread_by=example_key(examples))
 
     def train_without(share: ExampleSet, number: int) -> Network:
-        return train(share.where(fold != number), settings, seed)
+        return train(share.where(fold != number), settings, seed=seed).network
 
     with ExampleSet.usable(dealt, window_size, n_classes).cached() as usable:
         filled = sorted(usable.count_by("fold"))
@@ -85,14 +85,20 @@ def cross_validate(
         return checkpoint(select_keyed(predicted, "subject_id", "fold", "label", "prediction"))
 
 
-def compare_networks(weights: DataFrame, examples: ExampleSet) -> DataFrame:
-    """Score every saved network that ``fits`` the examples. ``is_best`` marks the most accurate, or newest such."""
-    fits = takes_windows(examples.window_size) & (F.col("n_classes") == examples.n_classes)
+def compare_networks(
+    weights: DataFrame, examples: DataFrame, window_size: int = Windowing.size, n_classes: int = N_CLASSES
+) -> DataFrame:
+    """Score every saved network that ``fits`` on the usable examples.
+
+    ``is_best`` marks the most accurate network, or the newest of those.
+    """
+    usable = spread(examples.where(is_usable(window_size, n_classes)))
+    fits = takes_windows(window_size) & (F.col("n_classes") == n_classes)
     versions = network_shapes(weights).select("model_version", fits.alias("fits"))
     scores = small_table(weights.sparkSession, [], _SCORES)
     for group in batched(versions.where("fits").toLocalIterator(), NETWORKS_PER_PASS):
         models = [from_table(weights, row.model_version) for row in group]
-        scores = scores.unionByName(checkpoint(evaluate(examples.rows, models, examples.n_classes)))
+        scores = scores.unionByName(checkpoint(evaluate(usable, models, n_classes)))
     best = scores.agg(F.max_by("model_version", F.struct("accuracy", "model_version"))).scalar()
     return versions.join(scores, "model_version", "left").select(
         "model_version",

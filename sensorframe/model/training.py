@@ -8,17 +8,18 @@ rounding.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sensorframe.functions.logits import cross_entropy
 from sensorframe.model import lstm
-from sensorframe.model.example_set import ExampleSet
+from sensorframe.model.example_set import DRAWS, ExampleSet
 from sensorframe.model.network import Moments, Network, Tensors
 from sensorframe.model.scoring import predict, slices, to_signals
 from sensorframe.model.sums import sum_over_rows
@@ -34,7 +35,7 @@ LAST_DROPOUT = 0.5
 ADAM_DECAYS = {"m": 0.9, "v": 0.999}
 ADAM_EPSILON = 1e-7
 
-_ALL_EXAMPLES = -1
+HISTORY = "epoch int, split_name string, n_examples bigint, loss double, accuracy double"
 
 
 @dataclass(frozen=True)
@@ -84,43 +85,61 @@ class Adam:
         return Adam(self.network.updated(changes), moments, n_updates)
 
 
-def train_epochs(
-    examples: ExampleSet,
-    settings: TrainingSettings = TrainingSettings(),
-    seed: int = DEFAULT_SEED,
-    n_batches: int = BATCHES_PER_EPOCH,
-) -> Iterator[tuple[Network, Score]]:
-    """Train a fresh network, and yield it after each epoch with the score of that epoch's batches.
+@dataclass(frozen=True)
+class Noise:
+    """The dropout of one update: a rate per LSTM layer, and a seed that is mixed with each example's draw."""
 
-    The yielded network normalizes with the exact statistics of all the examples (Ioffe and Szegedy, 2015).
-    A moving average would hardly have moved after so few updates.
-    """
-    state = Adam(Network.random(examples.window_size, settings.widths, examples.n_classes, seed))
-    rates = (settings.dropout_rate, settings.dropout_rate, LAST_DROPOUT)
-    draws = [F.xxhash64("draw", F.lit(seed), F.lit(epoch)) for epoch in range(settings.epochs)]
-    batch_numbers = [F.pmod(draw, n_batches) + epoch * n_batches for epoch, draw in enumerate(draws)]
-    moments = examples.moments_by([F.lit(_ALL_EXAMPLES), *batch_numbers])
-    for epoch, (draw, batch_number) in enumerate(zip(draws, batch_numbers)):
-        score = Score()
-        for number in range(epoch * n_batches, (epoch + 1) * n_batches):
-            # With very few examples a batch can be empty.
-            if number in moments:
-                batch = examples.where(batch_number == number)
-                # Dropout is far noisier than single precision, which is twice as fast.
-                batch_score, gradients = batch_gradients(batch, state.network, moments[number], rates, draw, np.float32)
-                state, score = state.step(gradients, settings.learning_rate), score + batch_score
-        yield (state.network.normalized_for(moments[_ALL_EXAMPLES]) if moments else state.network), score
+    rates: Sequence[float] = ()
+    seed: int = 0
+
+
+@dataclass(frozen=True)
+class Training:
+    """A trained network, and for each epoch its score on the ``train`` and any ``validation`` examples."""
+
+    network: Network
+    epochs: list[dict[str, Score]]
+
+    def history(self) -> list[dict[str, object]]:
+        """The scores as rows of the schema ``HISTORY``."""
+        return [
+            {"epoch": epoch, "split_name": name, "n_examples": s.n_examples, "loss": s.loss, "accuracy": s.accuracy}
+            for epoch, scores in enumerate(self.epochs, start=1)
+            for name, s in scores.items()
+        ]
 
 
 def train(
     examples: ExampleSet,
     settings: TrainingSettings = TrainingSettings(),
+    *,
+    validation: ExampleSet | None = None,
     seed: int = DEFAULT_SEED,
     n_batches: int = BATCHES_PER_EPOCH,
-) -> Network:
-    """The network after the last epoch of ``train_epochs``."""
-    *_, (network, _) = train_epochs(examples, settings, seed, n_batches)
-    return network
+) -> Training:
+    """Train a fresh network, going through the batches in a new order in each epoch.
+
+    Training examples are scored as their batch is trained, and ``validation`` examples at the epoch's end. From
+    then on the network normalizes with the exact statistics of all training examples (Ioffe and Szegedy, 2015);
+    a moving average would hardly have moved after so few updates.
+    """
+    generator = np.random.default_rng(seed)
+    state = Adam(Network.random(examples.window_size, settings.widths, examples.n_classes, seed))
+    rates = (settings.dropout_rate, settings.dropout_rate, LAST_DROPOUT)
+    moments = examples.batch_moments(n_batches)
+    epochs = []
+    for _ in range(settings.epochs):
+        scores = {"train": Score()}
+        for number in generator.permutation(list(moments)).tolist():
+            noise = Noise(rates, seed=int(generator.integers(DRAWS)))
+            score, gradients = batch_gradients(examples.batch(number, n_batches), state.network, moments[number], noise)
+            state = state.step(gradients, settings.learning_rate)
+            scores["train"] += score
+        network = state.network.normalized_for(reduce(operator.add, moments.values())) if moments else state.network
+        if validation is not None:
+            scores["validation"] = measure(validation, network)
+        epochs.append(scores)
+    return Training(network, epochs)
 
 
 def measure(examples: ExampleSet, network: Network) -> Score:
@@ -135,30 +154,22 @@ def measure(examples: ExampleSet, network: Network) -> Score:
 
 
 def batch_gradients(
-    batch: ExampleSet,
-    network: Network,
-    moments: Moments,
-    dropout_rates: Sequence[float] = (),
-    draw: Column | None = None,
-    precision: type[np.floating] = np.float64,
+    batch: ExampleSet, network: Network, moments: Moments, noise: Noise = Noise()
 ) -> tuple[Score, Tensors]:
-    """A batch's score and the gradient of its mean loss, in one job.
-
-    ``moments`` are the batch's own. ``draw`` seeds each example's dropout in place of the column of that name.
-    """
+    """A batch's score and the gradient of its mean loss, in one job. ``moments`` are the batch's own."""
     network = network.normalized_for(moments)
-    stack = [matrix.astype(precision) for matrix in network.stack()]
+    # Dropout is far noisier than single precision, which is twice as fast.
+    stack = [matrix.astype(np.float32 if noise.rates else np.float64) for matrix in network.stack()]
 
     def differentiate(rows: pa.RecordBatch) -> Iterator[list]:
         for part in (rows[span] for span in slices(len(rows))):
             signals = to_signals([part[name] for name in CHANNELS])
-            dropout = lstm.Dropout.draw(stack, dropout_rates, len(signals), part["draw"].to_numpy())
+            dropout = lstm.Dropout.draw(stack, noise.rates, len(signals), part["draw"].to_numpy() ^ noise.seed)
             loss, n_right, d_stack = lstm.loss_and_gradient(stack, signals, part["label"].to_numpy(), dropout)
             yield [len(part), loss, n_right, *d_stack]
 
-    rows = batch.rows if draw is None else batch.rows.withColumn("draw", draw)
     shapes = [(), (), (), *(matrix.shape for matrix in stack)]
-    sums = sum_over_rows(rows.select("label", "draw", *CHANNELS), differentiate, shapes, batch.n_partitions)
+    sums = sum_over_rows(batch.rows.select("label", "draw", *CHANNELS), differentiate, shapes, batch.n_partitions)
     n_examples, loss, n_right, *d_stack = sums
     gradients = network.tensor_gradients([d_matrix / n_examples for d_matrix in d_stack], moments)
     return Score(int(n_examples), float(loss), int(n_right)), gradients

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.errors import fail_on
 from sensorframe.functions import signals
 from sensorframe.functions.repairs import SPIKE_THRESHOLD, dropout_rule, spike_rule, window_repair
 from sensorframe.schemas import ACC_CHANNELS, CHANNELS, PPG_CHANNELS
@@ -34,8 +35,15 @@ def repair_spikes(
     return _repair(windows, channels, repair, may_need=lambda values: signals.value_range(values) > threshold)
 
 
-def clean(windows: DataFrame) -> DataFrame:
-    """Fill missing values, then repair pulse dropouts and accelerometer spikes."""
+def clean(windows: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Fill missing values, then repair pulse dropouts and accelerometer spikes.
+
+    A gap or dropout in a window's last place has no right neighbour and stays; ``strict`` fails on it instead.
+    """
+    if strict:
+        ends_in_gap = F.greatest(*(F.isnull(F.element_at(name, -1)) for name in CHANNELS))
+        beyond_repair = windows.where(ends_in_gap | (F.element_at("ppg", -1) == 0))
+        fail_on(beyond_repair.drop(*CHANNELS), "some windows end in a gap or dropout")
     return windows.transform(repair_missing).transform(repair_zeros).transform(repair_spikes).select(*windows.columns)
 
 

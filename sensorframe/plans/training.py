@@ -15,7 +15,7 @@ from sensorframe.model.example_set import ExampleSet
 from sensorframe.model.network import Network
 from sensorframe.model.scoring import infer_signature, predict
 from sensorframe.model.selection import Trial, best_trial, sweep
-from sensorframe.model.training import BATCHES_PER_EPOCH, DEFAULT_SEED, train
+from sensorframe.model.training import BATCHES_PER_EPOCH, DEFAULT_SEED, HISTORY, train
 from sensorframe.model.weights import load_network, save_network, to_table
 from sensorframe.operators import splits
 from sensorframe.operators.examples import select_keyed
@@ -86,7 +86,10 @@ def train_and_release(
         if storage.exists(spark, weights_path):
             network = load_network(spark, weights_path)
         else:
-            network = train(usable.split("train"), settings, seed, n_batches)
+            validation = usable.split("validation")
+            trained = train(usable.split("train"), settings, validation=validation, seed=seed, n_batches=n_batches)
+            network, history = trained.network, storage.small_table(spark, trained.history(), HISTORY)
+            storage.write_once(history, log.artifact_path(run_id, "history"))
             save_network(spark, network, weights_path)
         metrics = _test(usable, network, log, run_id)
         checks = _check(dataset, subject_splits, network, log, run_id)

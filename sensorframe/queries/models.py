@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from sensorframe import storage
 from sensorframe.functions.logits import logit_columns, probability
 from sensorframe.model import continuation, refit, selection
-from sensorframe.model.estimator import HISTORY, ActivityClassifier, ActivityModel
+from sensorframe.model.estimator import ActivityClassifier, ActivityModel
 from sensorframe.model.example_set import ExampleSet
 from sensorframe.model.network import Network
 from sensorframe.model.scoring import infer_signature, predict
-from sensorframe.model.training import DEFAULT_SEED
+from sensorframe.model.training import DEFAULT_SEED, HISTORY
 from sensorframe.model.weights import from_table, save_network
 from sensorframe.operators import model_checks
-from sensorframe.operators.examples import spread_if_small
+from sensorframe.operators.examples import is_usable, spread, spread_if_small
 from sensorframe.plans.training import sweep_and_log
-from sensorframe.schemas import CHANNELS, CLASSES, N_CLASSES
+from sensorframe.schemas import CLASSES, N_CLASSES
 from sensorframe.settings import TrainingSettings, Windowing
 from sensorframe.sources.run_log import append_new
 from sensorframe.sources.tables import read_dataset, read_split_examples, read_table
@@ -120,7 +120,7 @@ def infer_model_signature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved network on the same test subjects, to see whether the newest really is the best."""
-    test_set = ExampleSet.usable(read_split_examples(spark, data_dir)).split("test")
+    test_set = read_split_examples(spark, data_dir).where("split_name = 'test'")
     return selection.compare_networks(read_table(spark, data_dir, "model_weights"), test_set)
 
 
@@ -145,4 +145,4 @@ def _training_set(examples: DataFrame) -> ExampleSet:
 
 
 def _test_rows(examples: DataFrame) -> DataFrame:
-    return ExampleSet.usable(examples.where("split_name = 'test'")).rows.select("example_id", "label", *CHANNELS)
+    return spread(examples.where("split_name = 'test'").where(is_usable(Windowing.size, N_CLASSES)))

@@ -35,6 +35,8 @@ from sensorframe.sources.input_store import content_column, read_contents
 from sensorframe.sources.matfile import CorruptFile, read_matrix
 
 BLOCKS_PER_BATCH = 64
+# The samples of a larger file are spread over many tasks even where no pairing calls for a shuffle.
+LARGE_FILE_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,12 @@ def window_spans(judged: DataFrame, windowing: Windowing) -> DataFrame:
 def decode_samples(identified: DataFrame, sensor: str) -> DataFrame:
     """One row per sample of one sensor's readable files, paired or not, with its ``time_ms``."""
     layout, own_files = BlockLayout(), identified.where(F.col("sensor") == sensor)
-    blocks = _decode_blocks(own_files, RAW_RECORDING_KEY, FORMATS[sensor].columns, layout).drop("n_rows")
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    small, large = (
+        _decode_blocks(own_files.where(size), RAW_RECORDING_KEY, FORMATS[sensor].columns, layout).drop("n_rows")
+        for size in (~is_large, is_large)
+    )
+    blocks = small.union(large.repartition(*RAW_RECORDING_KEY, "block"))
     return unpack_blocks(_with_positions(blocks), RAW_RECORDING_KEY, layout)
 
 

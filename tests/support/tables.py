@@ -35,7 +35,9 @@ def add_rows(data_dir, name, rows):
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet", row_group_size=20_000)
+    # A running stream must never see half a file.
+    pq.write_table(table, folder / "_pending", row_group_size=20_000)
+    (folder / "_pending").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def load_rows(data_dir, name):

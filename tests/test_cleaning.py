@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sensorframe.errors import DataError
 from sensorframe.functions import repairs
 from sensorframe.operators import cleaning, whole_recordings
 from sensorframe.operators.blocks import BLOCK_SAMPLES
@@ -55,6 +56,15 @@ def test_worked_examples(spark, operator):
     assert tuple(row.signal for row in sorted(operator(windows, ["signal"]).collect())) == expected
 
 
+def test_strict_cleaning_fails_only_on_a_fault_in_the_last_place(spark):
+    sound = [1, 2, 3]
+    rows = [(0, [1, _, 3], sound, sound, [0, 2, 3]), (1, sound, sound, sound, [1, 2, 0]), (2, [1, 2, _], *[sound] * 3)]
+    windows = frame(spark, f"id int, {plain.ARRAYS}", rows)
+    cleaning.clean(windows.where("id = 0"), strict=True)
+    with pytest.raises(DataError, match="'id': 1.*'id': 2"):
+        cleaning.clean(windows, strict=True)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from([None, 0.0, 0.0, 1.0, 5000.0, 9000.0, -9000.0, 2e4]), min_size=1), min_size=1))
 def test_repairing_many_windows_at_once_equals_repairing_value_by_value(windows):

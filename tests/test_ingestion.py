@@ -9,6 +9,7 @@ from sensorframe.errors import DataError
 from sensorframe.plans import ingestion
 from sensorframe.queries import files
 from sensorframe.schemas import CLASSES, FUSED_SAMPLES
+from sensorframe.sources import decoding
 from sensorframe.sources.input_store import open_input_store
 from tests.support.odd_study import BAD_FILES, FILE_RECORDINGS, fused_file_samples, recording_files
 from tests.support.tables import arrow_table, assert_same_table, rows_of
@@ -66,7 +67,8 @@ def test_strict_ingestion_fails_before_it_writes_a_sample(spark, odd_dir, tmp_pa
     ],
     ids=["acc", "ppg"],
 )
-def test_one_sensor_is_decoded_with_or_without_its_partner(spark, odd_dir, query, channels, lone_files):
+def test_one_sensor_is_decoded_with_or_without_its_partner(spark, odd_dir, monkeypatch, query, channels, lone_files):
+    monkeypatch.setattr(decoding, "LARGE_FILE_BYTES", 20_000)
     expected = [(s, CLASSES[label], r, i, 5 * i, *values[channels]) for s, label, r, i, *values in fused_file_samples()]
     expected += [(*key, i, 1, *[1, 1, 1, 1][channels]) for key, length in lone_files.items() for i in range(length)]
     assert rows_of(query(spark, odd_dir)) == sorted(expected)

@@ -14,6 +14,11 @@ INPUTS += [300, -200, 0, 1]
 SIGNALS = INPUTS.transpose(1, 2, 0)
 
 
+def moments_of(inputs):
+    steps = np.concatenate(inputs)
+    return Moments(len(inputs), steps.mean(axis=0), np.cov(steps.T, bias=True))
+
+
 def test_logits():
     found = lstm.logits(Network(N_STEPS, TENSORS).stack(), SIGNALS)
     np.testing.assert_allclose(found, plain.logits(TENSORS, INPUTS), atol=1e-12)
@@ -21,8 +26,7 @@ def test_logits():
 
 @pytest.mark.parametrize("rates", [(0, 0, 0), (0.2, 0.3, 0.5)], ids=["plain", "dropout"])
 def test_gradients_pass_through_dropout_and_the_batch_statistics(rates):
-    steps = INPUTS.reshape(-1, 4)
-    moments = Moments(steps.mean(axis=0), np.cov(steps.T, bias=True))
+    moments = moments_of(INPUTS)
     network = Network(N_STEPS, TENSORS).normalized_for(moments)
     dropout = lstm.Dropout.draw(network.stack(), rates, N_STEPS, np.arange(len(LABELS)))
     keep = [
@@ -44,6 +48,12 @@ def test_gradients_pass_through_dropout_and_the_batch_statistics(rates):
             np.testing.assert_allclose(found[name], gradient, atol=tolerance, err_msg=name)
 
 
+def test_the_moments_of_two_batches_add_up_to_those_of_both():
+    pooled, whole = moments_of(INPUTS[:2]) + moments_of(INPUTS[2:] + 9), moments_of([*INPUTS[:2], *INPUTS[2:] + 9])
+    np.testing.assert_allclose(pooled.mean, whole.mean)
+    np.testing.assert_allclose(pooled.covariance, whole.covariance)
+
+
 def test_dropout_depends_on_the_example_and_not_on_its_company():
     stack = Network.random(500, (8, 8, 8, 8), 3, seed=0).stack()
     together, alone = (lstm.Dropout.draw(stack, (0.1, 0.1, 0.5), 500, np.array(seeds)) for seeds in ([1, -2], [-2]))

@@ -10,7 +10,8 @@ from sensorframe.schemas import FUSED_SAMPLES, WINDOW_KEY
 from sensorframe.settings import DatasetSettings, TrainingSettings
 from sensorframe.sources.dataset_store import SUBJECT_INDEX
 from sensorframe.sources.input_store import stream_input_store
-from sensorframe.streaming import sinks, uploads
+from sensorframe.sources.tables import stream_table
+from sensorframe.streaming import monitors, sinks, uploads
 from sensorframe.streaming.sinks import StreamOutput, UpsertTable
 from tests.support import odd_study, plain
 from tests.support.tables import (
@@ -105,6 +106,21 @@ def test_verdicts_follow_the_windows_as_they_finish(spark, odd_dir, deliveries,
     assert rows_of(spark.read.parquet(output.path("predictions")), *WINDOW_KEY) == sorted(windows)
 
 
+def test_with_an_interval_a_job_keeps_taking_in_what_arrives(spark, odd_dir, deliveries, tmp_path):
+    arrivals = deliveries("ppg_samples")
+    health = monitors.signal_health(stream_table(spark, next(arrivals), "ppg_samples"))
+    table = StreamOutput(spark, f"{tmp_path}/output", "100 milliseconds").upsert("health", health, monitors.HEALTH_KEY)
+    (query,) = spark.streams.active
+    try:
+        query.processAllAvailable()
+        next(arrivals)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert table.changes.batches() == [0, 1]
+    assert_same_table(table.read(), run_sql(odd_dir, streams_sql.SIGNAL_HEALTH))
+
+
 def test_a_file_waits_across_a_restart_for_its_partner(spark, deliveries, output):
     for data_dir in deliveries("recording_files"):
         tables = uploads.ingest_uploads(stream_input_store(spark, data_dir), output)

@@ -8,11 +8,10 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from sensorframe.model import continuation, refit, selection
+from sensorframe.model import continuation, refit, selection, training
 from sensorframe.model.estimator import ActivityClassifier
 from sensorframe.model.example_set import ExampleSet
 from sensorframe.model.network import Network
-from sensorframe.model.training import train, train_epochs
 from sensorframe.model.weights import load_network
 from sensorframe.queries import models
 from sensorframe.settings import TrainingSettings
@@ -59,14 +58,19 @@ def test_continued_training_equals_plain_adam_and_resumes_from_its_saved_state(s
     assert_same_weights(load_network(spark, f"{tmp_path}/weights_3"), final, 0)
 
 
-def test_a_seed_repeats_a_run_even_if_the_cache_is_lost_and_the_partitions_differ(spark, examples):
-    settings = TrainingSettings(epochs=2).with_widths(*SMALL.widths)
+def test_a_seed_repeats_a_run_even_if_the_cache_is_lost_and_the_partitions_differ(spark, examples, monkeypatch):
+    settings, step = TrainingSettings(epochs=2).with_widths(*SMALL.widths), training.Adam.step
+
+    def lose_cache_and_step(*arguments):
+        spark.catalog.clearCache()
+        return step(*arguments)
+
     with ExampleSet.usable(examples, N_STEPS).cached() as usable:
-        expected = train(usable.shared_among(8), settings, seed=7, n_batches=2)
-        for network, score in train_epochs(usable, settings, seed=7, n_batches=2):
-            assert score.n_examples == len(ROWS)
-            spark.catalog.clearCache()
-    assert_same_weights(network, expected, 1e-4)
+        expected = training.train(usable.shared_among(8), settings, seed=7, n_batches=2)
+        monkeypatch.setattr(training.Adam, "step", lose_cache_and_step)
+        found = training.train(usable, settings, seed=7, n_batches=2)
+    assert [scores["train"].n_examples for scores in found.epochs] == [len(ROWS)] * 2
+    assert_same_weights(found.network, expected.network, 1e-4)
 
 
 def test_the_estimator_learns_from_usable_training_examples_only(spark, examples):
