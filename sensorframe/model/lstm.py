@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # Only the states between segments of this many steps are kept, so a task's memory hardly grows with the window.
-SEGMENT_STEPS = 24
+SEGMENT_STEPS = 16
 
 Stack = Sequence[np.ndarray]
 # A layer's output and its cell.

@@ -1,5 +1,7 @@
 """Catalog names for Parquet tables."""
 
+import json
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,3 +16,9 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that a catalog table reads."""
+    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER({name}) AS JSON", name=name).first()[0]
+    return json.loads(description)["location"]

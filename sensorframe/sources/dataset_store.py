@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 from datetime import UTC, datetime
+from posixpath import basename
 from typing import Any
 from urllib.parse import quote
 
@@ -25,11 +26,12 @@ from sensorframe.operators.examples import count_by_subject
 from sensorframe.operators.versions import DatasetVersion
 from sensorframe.schemas import TABLES
 from sensorframe.settings import LATEST, DatasetSettings
-from sensorframe.sources.catalog import register_table
+from sensorframe.sources.catalog import register_table, table_location
 
 EXAMPLES = "examples"
 SUBJECT_INDEX = "subject_index"
 QUARANTINE = "quarantine"
+REGISTERED_TABLES = (EXAMPLES, SUBJECT_INDEX)
 
 
 class DatasetStore:
@@ -113,7 +115,7 @@ class DatasetStore:
         if self.name is None:
             return
         tables = self._manifest(LATEST)["tables"]
-        for table in (EXAMPLES, SUBJECT_INDEX):
+        for table in REGISTERED_TABLES:
             path, schema = f"{self.root}/{tables[table]['path']}", StructType.fromDDL(tables[table]["schema"])
             register_table(self.spark, f"{self.name}_{table}", path, schema)
 
@@ -123,12 +125,12 @@ class DatasetStore:
 
     def registered_version(self) -> int | None:
         """The version that both catalog tables show, or None if they show no common one."""
-
-        def is_shown(version: int, table: str) -> bool:
-            return set(self.registered(table).inputFiles()) == set(self.read(table, version).inputFiles())
-
-        shown = (n for n in reversed(self.versions()) if is_shown(n, EXAMPLES) and is_shown(n, SUBJECT_INDEX))
-        return next(shown, None)
+        locations = {table: table_location(self.spark, f"{self.name}_{table}") for table in REGISTERED_TABLES}
+        for version in reversed(self.versions()):
+            tables = self._manifest(version)["tables"]
+            if all(basename(location) == basename(tables[table]["path"]) for table, location in locations.items()):
+                return version
+        return None
 
     def history(self) -> DataFrame:
         """One row per version, with its time, settings and ``n_rows``."""
