@@ -18,7 +18,7 @@ from sensorframe.operators import inventory, metrics
 from sensorframe.operators.release import LIVE_STAGES
 from sensorframe.operators.splits import split_lists
 from sensorframe.operators.versions import utc_timestamp
-from sensorframe.plans import ingestion, preprocessing, releasing, scoring, training, workflow
+from sensorframe.plans import ingestion, preprocessing, publishing, releasing, scoring, training, workflow
 from sensorframe.queries import balance, datasets, feeds, files, jobs, models, runs, streams, windows
 from sensorframe.schemas import CLASSES, SPLITS, TABLES, conform
 from sensorframe.session import build_session
@@ -79,6 +79,11 @@ def build_parser() -> argparse.ArgumentParser:
     promote.add_argument("--environment", required=True, choices=ENVIRONMENTS)
     command("history", _history, _workspace_option)
 
+    export = command("export", _export, _workspace_option)
+    export.add_argument("--output", required=True, help="new folder for the wide table")
+    export.add_argument("--table-name", default="ppg_acc_wide", help="its name in the catalog")
+    export.add_argument("--data-version", type=_version, default=LATEST, help=f"a version number or {LATEST}")
+
     stream = command("stream", _stream, _input_option)
     stream.add_argument("name", choices=_queries_of(streams))
     stream.add_argument("--output", required=True, help="folder for tables and checkpoints; reuse it to resume")
@@ -170,6 +175,12 @@ def _history(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return Workspace(spark, arguments.workspace).datasets.history()
 
 
+def _export(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Write a dataset version in the wide layout, with one column per time step."""
+    dataset = Workspace(spark, arguments.workspace).datasets.open(arguments.data_version)
+    return publishing.export_wide(dataset, arguments.output, arguments.table_name).groupBy("target").count()
+
+
 def _stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a streaming job until it has caught up, or for good."""
     output = StreamOutput(spark, arguments.output, arguments.interval)
@@ -202,7 +213,7 @@ def _workspace_option(parser: argparse.ArgumentParser) -> None:
 
 def _workspace_options(parser: argparse.ArgumentParser) -> None:
     _workspace_option(parser)
-    parser.add_argument("--table-name", default="activity", help="prefix of the dataset's two catalog tables")
+    parser.add_argument("--table-name", default="ppg_acc", help="prefix of the dataset's two catalog tables")
     parser.add_argument("--run-key", help="a name for this run; repeat it to resume after a stop")
 
 

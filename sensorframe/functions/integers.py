@@ -3,12 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD_BITS = 64
+
 
 def div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division towards zero. The ``/`` operator would round large numbers to doubles first."""
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def word_of(number: Column) -> Column:
+    """The ``word`` of a bit set that holds ``number``.
+
+    Setting a bit twice changes nothing. So grouping rows by word, with ``bit_or`` of ``bit_of``, both removes
+    repeated deliveries and shrinks the data up to 64-fold before it is shuffled.
+    """
+    return F.shiftright(number, 6).alias("word")
+
+
+def bit_of(number: Column) -> Column:
+    """The word in which only the bit of ``number`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(WORD_BITS - 1).cast("int"))
+
+
 def explode_below(count: int) -> Column:
     """One row for each number from 0 to ``count - 1``."""
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

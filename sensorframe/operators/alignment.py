@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.functions.integers import bit_of, word_of
 from sensorframe.functions.labels import label_of
 from sensorframe.operators import ranges
 from sensorframe.schemas import CLASSES, RAW_RECORDING_KEY, RECORDING_KEY, SENSOR_CHANNELS
@@ -20,7 +21,7 @@ GRAINS = ["subject_label", "subject", "label", "total"]
 
 def position_words(acc: DataFrame, ppg: DataFrame, keys: Sequence[str] = RAW_RECORDING_KEY) -> DataFrame:
     """Per recording and ``word`` of 64 positions, those that each feed holds: ``acc_bits`` and ``ppg_bits``."""
-    word, bit, nothing = ranges.word_of_sample(), ranges.bit_of_sample(), F.lit(0)
+    word, bit, nothing = word_of(F.col("sample_idx")), bit_of(F.col("sample_idx")), F.lit(0)
     from_acc = acc.select(*keys, word, bit.alias("acc_bit"), nothing.alias("ppg_bit"))
     from_ppg = ppg.select(*keys, word, nothing.alias("acc_bit"), bit.alias("ppg_bit"))
     return (

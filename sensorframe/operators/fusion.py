@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.functions.integers import div
+from sensorframe.functions.integers import WORD_BITS, div
 from sensorframe.functions.labels import label_of
 from sensorframe.operators.alignment import position_words
 from sensorframe.operators.blocks import BlockLayout, cut_windows, pack_blocks, unpack_blocks
-from sensorframe.operators.ranges import WORD_BITS
 from sensorframe.operators.skew import with_group_totals
 from sensorframe.schemas import BLOCK_KEY, CLASSES, RECORDING_KEY, SENSOR_CHANNELS
 from sensorframe.settings import Windowing

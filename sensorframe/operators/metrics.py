@@ -1,18 +1,20 @@
 """Classification measures over predictions, for any grouping.
 
-*Outcomes* are rows with a ``label`` and a ``prediction``. One is scorable if its label is a class and it has
-a prediction; the others are counted as skipped and weigh on no measure.
+*Outcomes* are rows with a ``label`` and a ``prediction``. A row stands for one example, or for ``n_alike`` if there
+is such a column. It is scorable if its label is a class and it has a prediction; the others are counted as
+skipped and weigh on no measure.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions import logits
-from sensorframe.functions.integers import div
+from sensorframe.functions.integers import bit_of, div, word_of
 from sensorframe.functions.labels import activity_of, is_class
 from sensorframe.operators.ordering import with_sum_before
 from sensorframe.operators.skew import lookup_join
@@ -36,15 +38,22 @@ def with_prediction(predictions: DataFrame, n_classes: int = N_CLASSES) -> DataF
     return checked.withColumn("prediction", logits.argmax(scores))
 
 
-def logged_outcomes(predictions: DataFrame, *carried: Column | str, n_classes: int = N_CLASSES) -> DataFrame:
-    """The outcome of each logged example, once however often it was delivered, with the ``carried`` columns."""
-    return with_prediction(predictions, n_classes).select(*PREDICTION_KEY, "label", "prediction", *carried).distinct()
+def logged_outcomes(predictions: DataFrame, *carried: str, n_classes: int = N_CLASSES) -> DataFrame:
+    """The outcomes of logged examples, with ``run_id`` and the ``carried`` columns. Repeats count once."""
+    example_no = F.col("example_no")
+    return (
+        with_prediction(predictions, n_classes)
+        .groupBy("run_id", *carried, "label", "prediction", word_of(example_no))
+        .agg(F.bit_count(F.bit_or(bit_of(example_no))).alias("n_alike"))
+        .drop("word")
+    )
 
 
 def explain_predictions(predictions: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Each logged example's predicted class, its name, its softmax ``confidence`` and whether it is right."""
     confidence = logits.confidence(F.col("logits"), len(classes)).alias("confidence")
-    return logged_outcomes(predictions, confidence, n_classes=len(classes)).select(
+    explained = with_prediction(predictions, len(classes)).select(*PREDICTION_KEY, "label", "prediction", confidence)
+    return explained.distinct().select(
         *PREDICTION_KEY,
         "prediction",
         activity_of(F.col("prediction"), classes).alias("activity"),
@@ -59,21 +68,22 @@ def classification_metrics(outcomes: DataFrame, by: Sequence[str] = (), n_classe
     A class that is never predicted has precision 0.
     """
     right = F.col("is_right")
-    n_scored = F.count(right)
+    count_where = partial(_count_where, outcomes)
+    n_scored = count_where(right.isNotNull())
     precisions, f1_scores = [], []
     for label in range(n_classes):
-        of_class = F.when(F.col("label") == label, right)
-        support, hits = F.count(of_class), F.count_if(of_class)
-        predicted = F.count(F.when(F.col("prediction") == label, right))
+        is_labelled, is_predicted = F.col("label") == label, F.col("prediction") == label
+        support, predicted = (count_where(side & right.isNotNull()) for side in (is_labelled, is_predicted))
+        hits = count_where(is_labelled & is_predicted)
         precisions.append(support * F.zeroifnull(F.try_divide(hits, predicted)))
         f1_scores.append(support * F.zeroifnull(F.try_divide(hits * 2, support + predicted)))
-    accuracy = F.try_divide(F.count_if(right), n_scored)
+    accuracy = F.try_divide(count_where(right), n_scored)
     return (
         outcomes.withColumn("is_right", is_right(n_classes))
         .groupBy(*by)
         .agg(
             n_scored.alias("n_scored"),
-            (F.count("*") - n_scored).alias("n_skipped"),
+            count_where(right.isNull()).alias("n_skipped"),
             accuracy.alias("accuracy"),
             F.try_divide(sum(precisions), n_scored).alias("weighted_precision"),
             # Weighting hits / support by support leaves the hits, so this always equals accuracy.
@@ -85,14 +95,17 @@ def classification_metrics(outcomes: DataFrame, by: Sequence[str] = (), n_classe
 
 def run_accuracy(predictions: DataFrame) -> DataFrame:
     """The ``accuracy`` of each run with logged predictions."""
-    return logged_outcomes(predictions).groupBy("run_id").agg(F.avg(is_right().cast("int")).alias("accuracy"))
+    tallies = _tally(logged_outcomes(predictions), ["run_id"])
+    return tallies.select("run_id", F.try_divide("n_right", "n_scored").alias("accuracy"))
 
 
 def run_loss(predictions: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """The mean cross-entropy of each run's scorable examples, finite even for huge logits."""
     loss = logits.cross_entropy(F.col("logits"), F.col("label"), n_classes).alias("loss")
     return (
-        logged_outcomes(predictions, loss, n_classes=n_classes)
+        with_prediction(predictions, n_classes)
+        .select(*PREDICTION_KEY, loss)
+        .distinct()
         .groupBy("run_id")
         .agg(
             F.count("loss").alias("n_scored"),
@@ -122,7 +135,7 @@ def confusion_matrix(outcomes: DataFrame, by: Sequence[str], n_classes: int = N_
     return (
         outcomes.withColumn("cell", F.when(is_class(label, n_classes), label * n_classes + F.col("prediction")))
         .groupBy(*by)
-        .agg(F.array(*(F.count_if(cell == number) for number in range(n_classes**2))).alias("counts"))
+        .agg(F.array(*(_count_where(outcomes, cell == number) for number in range(n_classes**2))).alias("counts"))
         .where(F.array_max("counts") > 0)
         .select(*by, F.posexplode("counts").alias("cell", "n_examples"))
         .withColumns({"label": div(cell, n_classes).cast("int"), "prediction": cell % n_classes})
@@ -132,13 +145,8 @@ def confusion_matrix(outcomes: DataFrame, by: Sequence[str], n_classes: int = N_
 
 def accuracy_by_subject(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Each model's accuracy on each subject over all its runs. ``worst_rank`` 1 marks its hardest subject."""
-    right, share_right = is_right(), F.sum("n_right") / F.sum("n_scored")
-    tallies = (
-        logged_outcomes(predictions, "subject_id")
-        .groupBy("run_id", "subject_id")
-        .agg(F.count(right).alias("n_scored"), F.count_if(right).alias("n_right"))
-        .where("n_scored > 0")
-    )
+    share_right = F.sum("n_right") / F.sum("n_scored")
+    tallies = _tally(logged_outcomes(predictions, "subject_id"), ["run_id", "subject_id"]).where("n_scored > 0")
     subjects = checkpoint(
         lookup_join(tallies, runs.select("run_id", "model_name"), ["run_id"], spread_by=["subject_id"])
         .groupBy("model_name", "subject_id")
@@ -164,3 +172,17 @@ def accuracy_by_subject(predictions: DataFrame, runs: DataFrame) -> DataFrame:
         "model_accuracy",
         (F.col("n_worse") + 1).alias("worst_rank"),
     )
+
+
+def _tally(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    right = is_right()
+    return outcomes.groupBy(*by).agg(
+        _count_where(outcomes, right.isNotNull()).alias("n_scored"), _count_where(outcomes, right).alias("n_right")
+    )
+
+
+def _count_where(outcomes: DataFrame, condition: Column) -> Column:
+    """The aggregate that counts the examples behind the outcomes that meet a condition."""
+    if "n_alike" in outcomes.columns:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("n_alike"))))
+    return F.count_if(condition)

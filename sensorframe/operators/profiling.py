@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorframe.functions.integers import bit_of, word_of
 from sensorframe.functions.labels import activity_of
 from sensorframe.functions.repairs import SPIKE_THRESHOLD
 from sensorframe.functions.signals import finite
@@ -33,8 +34,8 @@ def dropout_stretches(acc: DataFrame, ppg: DataFrame) -> DataFrame:
     words = (
         acc_faults.union(ppg_faults)
         .withColumn("kind", F.when(is_zero, "zero").otherwise("missing"))
-        .groupBy(*run_key, ranges.word_of_sample())
-        .agg(F.bit_or(ranges.bit_of_sample()).alias("bits"))
+        .groupBy(*run_key, word_of(F.col("sample_idx")))
+        .agg(F.bit_or(bit_of(F.col("sample_idx"))).alias("bits"))
     )
     return (
         ranges.merge_ranges(ranges.word_ranges(words), run_key)

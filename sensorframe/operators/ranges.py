@@ -1,8 +1,7 @@
 """Sets of sample positions, kept as 64-bit words and as ranges from ``first_idx`` to ``last_idx``.
 
-Setting a bit twice changes nothing, so grouping positions into words removes repeated deliveries and shrinks
-the data 64-fold before anything is shuffled. Ranges are ordered only within regions of ``REGION`` positions,
-and at most two per region go on to the step that sees a whole recording.
+Positions are first grouped into words (see ``integers.word_of``). Ranges are then ordered only within regions of
+``REGION`` positions, and at most two per region go on to the step that sees a whole recording.
 """
 
 from __future__ import annotations
@@ -14,20 +13,9 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.integers import div
 
-WORD_BITS = 64
 REGION = 1 << 20
 
 
-def word_of_sample() -> Column:
-    """The ``word`` that holds ``sample_idx``."""
-    return div(F.col("sample_idx"), WORD_BITS).alias("word")
-
-
-def bit_of_sample() -> Column:
-    """A word in which only the bit of ``sample_idx`` is set."""
-    return F.expr("shiftleft(1L, int(sample_idx % 64))")
-
-
 def range_length() -> Column:
     """The number of positions in a range."""
     return F.expr("last_idx - first_idx + 1")

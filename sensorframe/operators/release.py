@@ -9,7 +9,7 @@ from sensorframe.functions.parsing import parse_number
 from sensorframe.operators.model_checks import CHECK_NAMES
 from sensorframe.operators.ordering import with_row_number
 from sensorframe.operators.runs import with_defaults
-from sensorframe.operators.skew import lookup_join, with_group_totals
+from sensorframe.operators.skew import lookup_join, salted_join, with_group_totals
 from sensorframe.settings import check_environment
 
 # These environments give their name to a stage. A run in any other changes no stage.
@@ -101,6 +101,32 @@ def promote_latest(versions: DataFrame, environment: str) -> DataFrame:
     return entries.withColumn("stage", stage).select(*versions.columns)
 
 
+def audit_registry(versions: DataFrame, gated: DataFrame) -> DataFrame:
+    """One row per registered version and ``problem`` that a release through the gate would have prevented.
+
+    ``unknown_run`` means that it came from none of the runs in ``gate_runs``, ``failed_gate`` that its run does
+    not pass, ``repeated_run`` that its run has an earlier version, and ``not_archived`` that a newer version of
+    its name holds the same live stage.
+    """
+    entry, spread_by = F.struct("created_at", "model_name", "model_version"), ["model_name", "model_version"]
+    firsts = versions.groupBy("run_id").agg(F.min(entry).alias("first_entry"))
+    runs = gated.select("run_id", "passed").join(firsts, "run_id", "right")
+    holder = F.max("model_version").alias("holder")
+    entries = with_group_totals(versions, ["model_name", "stage"], holder, spread_by=spread_by)
+    problems = [
+        F.isnull("passed").alias("unknown_run"),
+        (~F.col("passed")).alias("failed_gate"),
+        (entry > F.col("first_entry")).alias("repeated_run"),
+        (F.col("stage").isin(*LIVE_STAGES) & (F.col("model_version") < F.col("holder"))).alias("not_archived"),
+    ]
+    return (
+        salted_join(entries, runs, ["run_id"], "left", spread_by=spread_by)
+        .unpivot(["model_name", "model_version", "stage", "run_id"], problems, "problem", "applies")
+        .where("applies")
+        .drop("applies")
+    )
+
+
 def compare_latest_with_production(versions: DataFrame, accuracies: DataFrame) -> DataFrame:
     """Per name, its newest and its production version with their runs' accuracy, and whether the newest is worse."""
     entry = F.struct(F.col("model_version").alias("version"), "stage", "run_id")

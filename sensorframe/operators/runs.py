@@ -7,12 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.functions.parsing import parse_id, parse_int
+from sensorframe.functions.parsing import parse_id, parse_int, parse_number
 from sensorframe.operators.examples import count_by_subject
 from sensorframe.operators.ordering import with_max_before
 from sensorframe.operators.skew import lookup_join
 from sensorframe.schemas import RUN_SETTING_DEFAULTS, SPLITS
-from sensorframe.settings import LATEST
+from sensorframe.settings import ENVIRONMENTS, LATEST
+
+_SELF_CONTAINED_SETTINGS = [
+    name for name in RUN_SETTING_DEFAULTS if name not in ("data_version", "classes") and not name.endswith("_subjects")
+]
 
 
 def with_defaults(runs: DataFrame) -> DataFrame:
@@ -26,6 +30,33 @@ def tried_windowings(runs: DataFrame) -> DataFrame:
     return pairs.dropna().distinct()
 
 
+def find_setting_problems(runs: DataFrame) -> DataFrame:
+    """One row per run and setting that training would reject, with its ``problem``: malformed or out_of_range.
+
+    The subject lists and the data version depend on the dataset; see ``size_splits`` and ``resolve_data_versions``.
+    """
+    name, text, number = F.col("param_name"), F.col("param_value"), F.col("number")
+    is_count = name.isin("epochs", "window_size") | name.startswith("num_cell_")
+    in_range = (
+        F.when(is_count | (name == "learning_rate"), number > 0)
+        .when(name == "overlap", number < parse_int(F.col("typed_window")))
+        .when(name == "dropout_rate", (number >= 0) & (number < 1))
+    )
+    problem = (
+        F.when(name == "environment", F.when(~text.isin(*ENVIRONMENTS), "out_of_range"))
+        .when(number.isNull(), "malformed")
+        .when(~in_range, "out_of_range")
+    )
+    return (
+        with_defaults(runs)
+        .withColumn("typed_window", F.col("window_size"))
+        .unpivot(["run_id", "typed_window"], _SELF_CONTAINED_SETTINGS, "param_name", "param_value")
+        .withColumn("number", F.when(is_count | (name == "overlap"), parse_int(text)).otherwise(parse_number(text)))
+        .select("run_id", name, text, problem.alias("problem"))
+        .where("problem IS NOT NULL")
+    )
+
+
 def with_latest_version(runs: DataFrame, commits: DataFrame) -> DataFrame:
     """Add ``latest_version``: the greatest dataset version committed when the run started, if any.
 

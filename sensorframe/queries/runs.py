@@ -14,6 +14,11 @@ def resolve_run_data_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.resolve_data_versions(_runs(spark, data_dir), read_table(spark, data_dir, "dataset_commits"))
 
 
+def validate_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers and environments, as typed for each run, that a rerun would reject, and why."""
+    return runs.find_setting_problems(_runs(spark, data_dir))
+
+
 def run_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's subject lists suit the latest dataset, and the splits that a rerun would get."""
     return runs.size_splits(_runs(spark, data_dir), read_dataset(spark, data_dir).examples)
@@ -55,9 +60,7 @@ def subject_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's model may be registered: all checks passed, and accuracy at or above its threshold."""
-    checks = read_table(spark, data_dir, "run_checks")
-    gated = release.gate_runs(_runs(spark, data_dir), _accuracies(spark, data_dir), checks)
-    return gated.select("run_id", "accuracy", "threshold", "checks_passed", "passed")
+    return _gated_runs(spark, data_dir).select("run_id", "accuracy", "threshold", "checks_passed", "passed")
 
 
 def release_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +82,16 @@ def latest_versus_production(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.compare_latest_with_production(versions, _accuracies(spark, data_dir))
 
 
+def audit_model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered versions that bypassed the gate, repeat a run, or should have been archived."""
+    return release.audit_registry(read_table(spark, data_dir, "model_versions"), _gated_runs(spark, data_dir))
+
+
+def _gated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    checks = read_table(spark, data_dir, "run_checks")
+    return release.gate_runs(_runs(spark, data_dir), _accuracies(spark, data_dir), checks)
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_runs")
 

@@ -90,6 +90,26 @@ WITH settings AS (
 SELECT run_id, param_name, experiment, param_value
 FROM settings UNPIVOT INCLUDE NULLS (param_value FOR param_name IN (COLUMNS(* EXCLUDE (run_id, experiment))))"""
 
+SETTING_PROBLEMS = rf"""
+WITH params AS ({RUN_PARAMS}),
+numbers AS (
+    SELECT *,
+           IF(regexp_full_match(param_value, IF(param_name SIMILAR TO '.*(rate|threshold)',
+                  ' *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *', ' *-?\d{{1,9}} *')),
+              try_cast(param_value AS DOUBLE), NULL) AS number
+    FROM params
+    WHERE param_name SIMILAR TO 'epochs|num_cell.*|window_size|overlap|.*(rate|threshold)')
+SELECT run_id, param_name, param_value, IF(isfinite(number), 'out_of_range', 'malformed') AS problem
+FROM numbers JOIN (SELECT run_id, number AS size FROM numbers WHERE param_name = 'window_size') USING (run_id)
+WHERE isfinite(number) IS NOT TRUE OR CASE param_name
+    WHEN 'overlap' THEN number >= size
+    WHEN 'dropout_rate' THEN number < 0 OR number >= 1
+    WHEN 'accuracy_threshold' THEN false
+    ELSE number <= 0 END
+UNION ALL
+SELECT run_id, 'environment', environment, 'out_of_range'
+FROM training_runs WHERE environment NOT IN ('Development', 'Staging', 'Production')"""
+
 PREDICTED_CLASSES = f"""
 WITH {OUTCOMES}
 SELECT run_id, example_no, prediction, ['rest', 'squat', 'step'][prediction + 1] AS activity,
@@ -195,3 +215,17 @@ SELECT model_name, newest.model_version AS latest_version, newest.stage AS lates
        newest.accuracy AS latest_accuracy, live.accuracy AS production_accuracy,
        newest.accuracy < live.accuracy AS latest_is_worse
 FROM newest LEFT JOIN live USING (model_name)"""
+
+REGISTRY_PROBLEMS = f"""
+WITH gate AS ({QUALITY_GATE}),
+problems AS (
+    SELECT *, 'unknown_run' AS problem FROM model_versions ANTI JOIN gate USING (run_id)
+    UNION ALL
+    SELECT *, 'failed_gate' FROM model_versions WHERE run_id IN (SELECT run_id FROM gate WHERE NOT passed)
+    UNION ALL
+    SELECT *, 'repeated_run' FROM model_versions WHERE run_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY created_at, model_name, model_version) > 1
+    UNION ALL
+    SELECT *, 'not_archived' FROM model_versions WHERE stage IN ('Staging', 'Production')
+    QUALIFY row_number() OVER (PARTITION BY model_name, stage ORDER BY model_version DESC) > 1)
+SELECT * EXCLUDE (created_at) FROM problems"""

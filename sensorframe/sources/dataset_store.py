@@ -31,13 +31,15 @@ from sensorframe.sources.catalog import register_table, table_location
 EXAMPLES = "examples"
 SUBJECT_INDEX = "subject_index"
 QUARANTINE = "quarantine"
-REGISTERED_TABLES = (EXAMPLES, SUBJECT_INDEX)
+
+# The tables that the catalog shows, with the endings of their names there.
+REGISTERED_TABLES = {EXAMPLES: "dataset", SUBJECT_INDEX: "subjects_index"}
 
 
 class DatasetStore:
     """The versions below ``root``.
 
-    Given a ``name``, the catalog tables ``<name>_examples`` and ``<name>_subject_index`` follow the newest one.
+    Given a ``name``, the catalog tables ``<name>_dataset`` and ``<name>_subjects_index`` follow the newest one.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None) -> None:
@@ -117,15 +119,15 @@ class DatasetStore:
         tables = self._manifest(LATEST)["tables"]
         for table in REGISTERED_TABLES:
             path, schema = f"{self.root}/{tables[table]['path']}", StructType.fromDDL(tables[table]["schema"])
-            register_table(self.spark, f"{self.name}_{table}", path, schema)
+            register_table(self.spark, self._catalog_name(table), path, schema)
 
     def registered(self, table: str) -> DataFrame:
         """``EXAMPLES`` or ``SUBJECT_INDEX`` as users of the catalog see it."""
-        return self.spark.table(f"{self.name}_{table}")
+        return self.spark.table(self._catalog_name(table))
 
     def registered_version(self) -> int | None:
         """The version that both catalog tables show, or None if they show no common one."""
-        locations = {table: table_location(self.spark, f"{self.name}_{table}") for table in REGISTERED_TABLES}
+        locations = {table: table_location(self.spark, self._catalog_name(table)) for table in REGISTERED_TABLES}
         for version in reversed(self.versions()):
             tables = self._manifest(version)["tables"]
             if all(basename(location) == basename(tables[table]["path"]) for table, location in locations.items()):
@@ -151,6 +153,9 @@ class DatasetStore:
         storage.write_note(self.spark, f"{self.root}/versions/version={version}", manifest)
         return version
 
+    def _catalog_name(self, table: str) -> str:
+        return f"{self.name}_{REGISTERED_TABLES[table]}"
+
     def _manifest(self, version: int | str) -> dict[str, Any]:
         number = max(self.versions(), default=0) if version == LATEST else int(version)
         manifest = storage.read_note(self.spark, f"{self.root}/versions/version={number}")

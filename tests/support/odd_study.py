@@ -245,7 +245,8 @@ def logged_runs():
         "model_name": ["rnn-model", "rnn-model", "RNN-model", " rnn-model", "modèle", "new"],
         "environment": ["Development", "Staging", "Staging", "Production", "production", "", "a/b=c%", "007"],
         "started_at": [day(number) for number in (-1, 1, 5, 11, 12, 19, 25)],
-        "epochs": [None, "", " 2"],
+        "epochs": [None, "", " 2", "0"],
+        "dropout_rate": [None, "0", "1", "-.1", "1%"],
         "window_size": [None, None, "1200", " 800 ", "0800", "0", "-5", "1", "999999999", "1e3", "\t9", "9" * 10],
         "overlap": [None, None, "600", "400", "-0", "-700", "-999999999", "1200", "+1", "5\n"],
         "accuracy_threshold": [None] * 6 + [" .25 ", "3e-1", "1.", "0", "-1", "0,3", "30%", "NaN", "1e999", "1d", ""],

@@ -37,12 +37,13 @@ def test_from_uploads_to_predictions(spark, tmp_path):
     run(f"merge {source} {place} {subjects} --since 2000-01-01")
     run(f"train {place} {subjects} {network}")
     run(f"promote {place} --environment Production")
+    run(f"export {place} --data-version 0 --output {tmp_path}/wide")
     run(f"score {source} {place} {shape} --stage Staging --output {tmp_path}/predictions")
 
     workspace = Workspace(spark, f"{tmp_path}/project")
     assert workspace.datasets.open().settings == DatasetSettings(20, 10, ("step", "rest"))
     assert rows_of(workspace.datasets.history(), "data_version", "n_rows") == [(0, 30), (1, 40)]
-    assert spark.table("activity_examples").count() == 40
+    assert [spark.table(f"ppg_acc_{name}").count() for name in ("dataset", "subjects_index", "wide")] == [40, 4, 30]
     assert rows_of(workspace.registry.read(), "model_version", "stage") == [(1, "Staging"), (2, "Production")]
     assert workspace.released_model("rnn-model").network["lstm2.recurrent_kernel"].shape == (3, 12)
     predictions = spark.read.parquet(f"{tmp_path}/predictions")

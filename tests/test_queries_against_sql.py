@@ -64,6 +64,7 @@ STATEMENTS = {
     models.recalibrate_batch_norm: models_sql.NORMALIZATION_STATISTICS,
     models.model_check_report: models_sql.MODEL_CHECKS,
     runs.resolve_run_data_versions: runs_sql.RUN_DATA_VERSIONS,
+    runs.validate_run_settings: runs_sql.SETTING_PROBLEMS,
     runs.run_split_sizes: runs_sql.RUN_SPLIT_SIZES,
     runs.log_run_params: runs_sql.RUN_PARAMS,
     runs.predicted_classes: runs_sql.PREDICTED_CLASSES,
@@ -75,6 +76,7 @@ STATEMENTS = {
     runs.release_logged_runs: runs_sql.RELEASED_REGISTRY,
     runs.promote_latest_versions: runs_sql.PROMOTED_STAGES,
     runs.latest_versus_production: runs_sql.LATEST_VERSUS_PRODUCTION,
+    runs.audit_model_registry: runs_sql.REGISTRY_PROBLEMS,
     streams.stream_fuse_sensors: streams_sql.MATCHED_SAMPLES,
     streams.stream_prepared_windows: streams_sql.COMPLETED_WINDOWS,
     streams.stream_recording_progress: streams_sql.RECORDING_PROGRESS,

@@ -6,11 +6,11 @@ import pytest
 
 from sensorframe.operators import splits
 from sensorframe.queries import streams, streams_sql
-from sensorframe.schemas import FUSED_SAMPLES, WINDOW_KEY
+from sensorframe.schemas import FUSED_SAMPLES, RAW_RECORDING_KEY, WINDOW_KEY
 from sensorframe.settings import DatasetSettings, TrainingSettings
 from sensorframe.sources.dataset_store import SUBJECT_INDEX
 from sensorframe.sources.input_store import stream_input_store
-from sensorframe.sources.tables import stream_table
+from sensorframe.sources.tables import stream_feeds, stream_table
 from sensorframe.streaming import monitors, sinks, uploads
 from sensorframe.streaming.sinks import StreamOutput, UpsertTable
 from tests.support import odd_study, plain
@@ -106,6 +106,14 @@ def test_verdicts_follow_the_windows_as_they_finish(spark, odd_dir, deliveries,
     assert rows_of(spark.read.parquet(output.path("predictions")), *WINDOW_KEY) == sorted(windows)
 
 
+def test_a_backlog_can_be_taken_in_one_file_at_a_time(spark, odd_dir, deliveries, output):
+    *_, data_dir = deliveries(*FEEDS)
+    progress = monitors.recording_progress(*stream_feeds(spark, data_dir, files_per_batch=1))
+    table = output.upsert("progress", progress, RAW_RECORDING_KEY)
+    assert table.changes.batches() == [0, 1]
+    assert_same_table(table.read(), run_sql(odd_dir, streams_sql.RECORDING_PROGRESS))
+
+
 def test_with_an_interval_a_job_keeps_taking_in_what_arrives(spark, odd_dir, deliveries, tmp_path):
     arrivals = deliveries("ppg_samples")
     health = monitors.signal_health(stream_table(spark, next(arrivals), "ppg_samples"))
