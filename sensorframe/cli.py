@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,7 +107,7 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _preprocess(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Publish a dataset version of cleaned, normalized and balanced windows."""
-    settings, store = _settings(DatasetSettings, arguments), _workspace(spark, arguments).datasets
+    settings, store = _settings(DatasetSettings(), arguments), _workspace(spark, arguments).datasets
     common = (_subject_splits(spark, arguments), store, settings, arguments.run_key)
     if arguments.source == "feeds":
         preprocessing.preprocess_feeds(*read_feeds(spark, arguments.input, verify=True), *common)
@@ -127,7 +127,7 @@ def _merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _train(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Train, test and check a network, and register and promote it if it passes."""
-    settings, workspace = _settings(TrainingSettings, arguments), _workspace(spark, arguments)
+    settings, workspace = _settings(TrainingSettings(), arguments), _workspace(spark, arguments)
     if arguments.input:
         dataset = read_dataset(spark, arguments.input, settings.data_version)
     else:
@@ -139,7 +139,7 @@ def _train(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _workflow(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """List, preprocess, train and release in one go."""
-    settings = _settings(DatasetSettings, arguments), _settings(TrainingSettings, arguments)
+    settings = _settings(DatasetSettings(), arguments), _settings(TrainingSettings(), arguments)
     inputs = open_input_store(spark, arguments.input), _subject_splits(spark, arguments)
     return workflow.run_workflow(*inputs, _workspace(spark, arguments), *settings, **_run_options(arguments)).summary
 
@@ -150,7 +150,7 @@ def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
         model = Workspace(spark, arguments.workspace).released_model(arguments.model_name, arguments.stage)
     else:
         model = from_table(read_table(spark, arguments.input, "model_weights"))
-    common = (model, arguments.output, _settings(DatasetSettings, arguments))
+    common = (replace(model, settings=_settings(model.settings, arguments)), arguments.output)
     if arguments.source == "feeds":
         return scoring.score_feeds(*read_feeds(spark, arguments.input, verify=True), *common)
     return scoring.score_files(open_input_store(spark, arguments.input), *common)
@@ -240,10 +240,10 @@ def _training_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--batches-per-epoch", type=int, default=BATCHES_PER_EPOCH, dest="n_batches")
 
 
-def _settings[S](kind: type[S], arguments: Arguments) -> S:
-    """Settings of one kind from the options of the same names. Those not given keep their defaults."""
-    given = {setting.name: getattr(arguments, setting.name, None) for setting in fields(kind)}
-    return kind(**{name: value for name, value in given.items() if value is not None})
+def _settings[S](defaults: S, arguments: Arguments) -> S:
+    """A copy of a settings object, changed by those options of the same names that were given."""
+    given = {setting.name: getattr(arguments, setting.name, None) for setting in fields(defaults)}
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
 def _run_options(arguments: Arguments) -> dict[str, object]:
@@ -253,7 +253,7 @@ def _run_options(arguments: Arguments) -> dict[str, object]:
 def _subject_splits(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.subject_splits:
         return conform(spark.read.parquet(arguments.subject_splits), TABLES["subject_splits"])
-    return split_lists(spark, *_settings(TrainingSettings, arguments).subject_lists)
+    return split_lists(spark, *_settings(TrainingSettings(), arguments).subject_lists)
 
 
 def _workspace(spark: SparkSession, arguments: Arguments) -> Workspace:

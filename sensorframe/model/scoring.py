@@ -50,7 +50,7 @@ def extract_features(windows: DataFrame, network: Network) -> DataFrame:
 
 def evaluate(examples: DataFrame, models: Sequence[StoredModel], n_classes: int) -> DataFrame:
     """``n_scored``, ``loss`` and ``accuracy`` of several networks by ``model_version``, in one pass."""
-    networks = {str(version): network for version, network in models}
+    networks = {str(model.version): model.network for model in models}
     scored = (
         _apply(examples.select("label", *CHANNELS), lstm.logits, networks)
         .unpivot("label", None, "model_version", "logits")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,16 @@ from sensorframe import storage
 from sensorframe.errors import UnknownVersion
 from sensorframe.model.network import Network, check_size
 from sensorframe.schemas import TABLES
+from sensorframe.settings import DatasetSettings
 
 
-class StoredModel(NamedTuple):
-    """A saved network and the version that it is known by."""
+@dataclass(frozen=True)
+class StoredModel:
+    """A saved network, the version that it is known by, and how the windows that it learnt from were made."""
 
     version: int
     network: Network
+    settings: DatasetSettings = DatasetSettings()
 
 
 def to_table(spark: SparkSession, network: Network, model_version: int = 0) -> DataFrame:

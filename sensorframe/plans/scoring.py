@@ -1,7 +1,7 @@
 """Batch scoring: recognise the activity in every window of the raw recordings.
 
-Each job writes and returns every window's logits and prediction, with the ``model_version`` that gave them.
-A window that cleaning cannot complete gets nulls.
+Windows are made with the model's own settings. Each job writes and returns their logits and prediction, with the
+``model_version`` that gave them. A window that cleaning cannot complete gets nulls.
 """
 
 from __future__ import annotations
@@ -15,27 +15,22 @@ from sensorframe.model.scoring import predict
 from sensorframe.model.weights import StoredModel
 from sensorframe.operators import cleaning, fusion, inventory
 from sensorframe.schemas import WINDOW_KEY
-from sensorframe.settings import DatasetSettings
 from sensorframe.sources import decoding
 
 
-def score_feeds(
-    acc: DataFrame, ppg: DataFrame, model: StoredModel, output_path: str, settings: DatasetSettings = DatasetSettings()
-) -> DataFrame:
+def score_feeds(acc: DataFrame, ppg: DataFrame, model: StoredModel, output_path: str) -> DataFrame:
     """Score the recordings of the two sensor feeds."""
-    return _score(fusion.fuse_windows(acc, ppg, settings.windowing, settings.classes), model, output_path, settings)
+    return _score(fusion.fuse_windows(acc, ppg, model.settings.windowing, model.settings.classes), model, output_path)
 
 
-def score_files(
-    files: DataFrame, model: StoredModel, output_path: str, settings: DatasetSettings = DatasetSettings()
-) -> DataFrame:
+def score_files(files: DataFrame, model: StoredModel, output_path: str) -> DataFrame:
     """Score the recordings of an input store."""
-    windows = decoding.fuse_windows(inventory.recording_files(files, settings.classes), settings.windowing)
-    return _score(windows, model, output_path, settings)
+    identified = inventory.recording_files(files, model.settings.classes)
+    return _score(decoding.fuse_windows(identified, model.settings.windowing), model, output_path)
 
 
-def _score(windows: DataFrame, model: StoredModel, output_path: str, settings: DatasetSettings) -> DataFrame:
-    model.network.require_input(settings.window_size)
+def _score(windows: DataFrame, model: StoredModel, output_path: str) -> DataFrame:
+    model.network.require_input(model.settings.window_size)
     predictions = predict(cleaning.prepare(windows), model.network).select(
         *WINDOW_KEY,
         *logit_columns(model.network.n_classes),

@@ -95,7 +95,7 @@ def train_and_release(
         checks = _check(dataset, subject_splits, network, log, run_id)
         admitted = releasing.admit(run, metrics.select("run_id", "accuracy"), checks, workspace)
         if not admitted.isEmpty():
-            _describe_model(usable, network, log, run_id)
+            _describe_model(dataset, usable, network, log, run_id)
 
     versions = releasing.register(admitted, workspace)
     entry = versions.where(F.col("run_id") == run_id).select("model_version", "stage").first()
@@ -203,8 +203,11 @@ def _check(dataset: DatasetVersion, subject_splits: DataFrame, network: Network,
     return log.log_checks(outcomes.withColumn("run_id", F.lit(run_id).cast("bigint"))).where(F.col("run_id") == run_id)
 
 
-def _describe_model(usable: ExampleSet, network: Network, log: RunLog, run_id: int) -> None:
-    """Store what a consumer of the network needs beside the weights: its signature and an input example."""
+def _describe_model(dataset: DatasetVersion, usable: ExampleSet, network: Network, log: RunLog, run_id: int) -> None:
+    """Store what a consumer needs beside the weights: the dataset's settings, a signature and an input example."""
+    note_path = log.artifact_path(run_id, "dataset.json")
+    if not storage.exists(log.spark, note_path):
+        storage.write_note(log.spark, note_path, {"data_version": dataset.number, **asdict(dataset.settings)})
     probe = splits.head_of_split(usable.rows, "test", PROBE_SIZE)
     storage.write_once(infer_signature(probe, network), log.artifact_path(run_id, "signature"))
     example = splits.head_of_split(usable.rows, "train", 1).select(*CHANNELS)

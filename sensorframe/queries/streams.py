@@ -63,9 +63,9 @@ def stream_retrain_on_new_subjects(spark: SparkSession, data_dir: str, output: S
     """Publish, retrain and release to Staging whenever new subjects' files arrive. One row per retraining."""
     output = output or _fresh_output(spark)
     workspace = Workspace(spark, output.root, model_versions=read_table(spark, data_dir, "model_versions"))
-    files, subject_splits = stream_input_store(spark, data_dir), read_table(spark, data_dir, "subject_splits")
-    staging = TrainingSettings(environment="Staging")
-    return uploads.retrain_on_new_subjects(files, subject_splits, workspace, output, training_settings=staging).read()
+    subject_splits, staging = read_table(spark, data_dir, "subject_splits"), TrainingSettings(environment="Staging")
+    table = uploads.retrain_on_new_subjects(data_dir, subject_splits, workspace, output, training_settings=staging)
+    return table.read()
 
 
 def _fresh_output(spark: SparkSession) -> StreamOutput:

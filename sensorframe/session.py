@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Spark takes these from the session, not from a reader's options, so reading a table fills them in.
 READ_DEFAULTS = {
     # Samples compress to a few bytes each, so Spark's smallest split of 4 MB would be millions of rows.
@@ -15,6 +17,8 @@ READ_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Batches this small reuse their memory on both sides of Arrow. Those of 64 MB mostly wait for fresh pages.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024),
+    # A sound window sends Python next to nothing, but waits whole in the JVM until its batch comes back.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
 }
 
 
@@ -25,10 +29,16 @@ def build_session(app_name: str = "sensorframe") -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """A partition count that keeps every core busy, for shuffles that Spark must not merge by their size."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
+    # Spark's default count is too many for one machine. On a cluster it counts, as more executors may yet come.
+    n_partitions = spark.conf.get(SHUFFLE_PARTITIONS, "1") if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    return max(spark.sparkContext.defaultParallelism, int(n_partitions))
 
 
 def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Any
 
 from sensorframe.schemas import CLASSES
 
@@ -38,6 +40,11 @@ class DatasetSettings:
     overlap: int = Windowing.overlap
     classes: tuple[str, ...] = CLASSES
 
+    @classmethod
+    def from_note(cls, note: Mapping[str, Any]) -> DatasetSettings:
+        """The settings as stored in JSON, among any other entries."""
+        return cls(note["window_size"], note["overlap"], tuple(note["classes"]))
+
     @property
     def windowing(self) -> Windowing:
         """The window size and overlap, checked."""

@@ -105,7 +105,7 @@ class DatasetStore:
     def open(self, version: int | str = LATEST) -> DatasetVersion:
         """A version's examples with the settings that they were made with."""
         manifest = self._manifest(version)
-        settings = DatasetSettings(manifest["window_size"], manifest["overlap"], tuple(manifest["classes"]))
+        settings = DatasetSettings.from_note(manifest)
         return DatasetVersion(manifest["data_version"], settings, self._read(manifest["tables"][EXAMPLES]))
 
     def read(self, table: str, version: int | str = LATEST) -> DataFrame:
@@ -127,6 +127,8 @@ class DatasetStore:
 
     def registered_version(self) -> int | None:
         """The version that both catalog tables show, or None if they show no common one."""
+        if not all(self.spark.catalog.tableExists(self._catalog_name(table)) for table in REGISTERED_TABLES):
+            return None
         locations = {table: table_location(self.spark, self._catalog_name(table)) for table in REGISTERED_TABLES}
         for version in reversed(self.versions()):
             tables = self._manifest(version)["tables"]

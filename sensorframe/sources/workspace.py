@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorframe import storage
 from sensorframe.errors import UnknownVersion
 from sensorframe.model.weights import StoredModel, load_network
+from sensorframe.settings import DatasetSettings
 from sensorframe.sources.dataset_store import DatasetStore
 from sensorframe.sources.registry import ModelRegistry
 from sensorframe.sources.run_log import RunLog
@@ -42,5 +43,8 @@ class Workspace:
         entry = versions.orderBy(F.desc("model_version")).first()
         if entry is None:
             raise UnknownVersion(f"{model_name} has no {stage or 'registered'} version")
-        weights_path = self.log.artifact_path(entry.run_id, "weights")
-        return StoredModel(entry.model_version, load_network(self.spark, weights_path))
+        note = storage.read_note(self.spark, self.log.artifact_path(entry.run_id, "dataset.json"))
+        if note is None:
+            raise UnknownVersion(f"version {entry.model_version} of {model_name} was not trained in this workspace")
+        network = load_network(self.spark, self.log.artifact_path(entry.run_id, "weights"))
+        return StoredModel(entry.model_version, network, DatasetSettings.from_note(note))

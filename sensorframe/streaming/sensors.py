@@ -52,19 +52,13 @@ def recording_verdicts(predictions: DataFrame, classes: Sequence[str] = CLASSES)
     )
 
 
-def score_live(
-    acc: DataFrame,
-    ppg: DataFrame,
-    model: StoredModel,
-    output: StreamOutput,
-    settings: DatasetSettings = DatasetSettings(),
-) -> UpsertTable:
+def score_live(acc: DataFrame, ppg: DataFrame, model: StoredModel, output: StreamOutput) -> UpsertTable:
     """Append each finished window's prediction to ``predictions``, and keep ``verdicts`` current from there."""
-    model.network.require_input(settings.window_size)
-    scored = predict(prepared_windows(acc, ppg, settings), model.network)
+    model.network.require_input(model.settings.window_size)
+    scored = predict(prepared_windows(acc, ppg, model.settings), model.network)
     stored = output.append("predictions", scored.withColumn("model_version", F.lit(model.version).cast("bigint")))
     arrivals = output.spark.readStream.schema(stored.schema).parquet(output.path("predictions"))
-    return output.upsert("verdicts", recording_verdicts(arrivals, settings.classes), RECORDING_KEY)
+    return output.upsert("verdicts", recording_verdicts(arrivals, model.settings.classes), RECORDING_KEY)
 
 
 def _feed(samples: DataFrame, sensor: str, classes: Sequence[str], *extra: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sensorframe import storage
-from sensorframe.session import temporary_settings, unset_among
+from sensorframe.session import SHUFFLE_PARTITIONS, task_count, temporary_settings, unset_among
 
 STATE_DEFAULTS = {
     # State grows with the recordings seen, so it belongs on disk, and only its changes are checkpointed.
@@ -126,7 +126,7 @@ class StreamOutput:
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         # Stateful queries fix their partition count at the first start, and Spark never merges the partitions.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        partitions = {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
         # With so few rows per batch the limit in bytes can go. Checking it costs more than converting a sample.
         batches = {
             "spark.sql.execution.arrow.maxRecordsPerBatch": str(arrow_rows),

@@ -18,6 +18,7 @@ from sensorframe.plans.training import SUMMARY, run_id_for, train_and_release
 from sensorframe.schemas import CHANNELS, CLASSES, FUSED_SAMPLES, RECORDING_KEY
 from sensorframe.settings import DatasetSettings, TrainingSettings
 from sensorframe.sources import decoding
+from sensorframe.sources.input_store import open_input_store, stream_input_store
 from sensorframe.sources.workspace import Workspace
 from sensorframe.streaming.sinks import BatchTable, StreamOutput
 
@@ -106,7 +107,7 @@ def ingest_uploads(files: DataFrame, output: StreamOutput, classes: Sequence[str
 
 
 def retrain_on_new_subjects(
-    files: DataFrame,
+    location: str,
     subject_splits: DataFrame,
     workspace: Workspace,
     output: StreamOutput,
@@ -115,10 +116,12 @@ def retrain_on_new_subjects(
 ) -> BatchTable:
     """Whenever uploads complete a subject's first pair of files, publish a dataset version, retrain and release.
 
-    Other uploads wait, and go into the next version. Unlisted subjects train. Returns the table
+    The stream watches only the listing of the input store at ``location``; the batch jobs that it sets off read
+    the contents. Other uploads wait, and go into the next version. Unlisted subjects train. Returns the table
     ``retrainings``, with the summary of each training run and the number of subjects that set it off.
     """
-    uploads = output.batch_table("uploads", files.schema)
+    listing = stream_input_store(output.spark, location).select("file_path", "modified_at")
+    uploads = output.batch_table("uploads", listing.schema)
     retrainings = output.batch_table("retrainings", StructType.fromDDL(f"n_new_subjects bigint, {SUMMARY}"))
     store = workspace.datasets
 
@@ -130,21 +133,21 @@ def retrain_on_new_subjects(
         last_retraining = max(retrainings.batches(), default=-1)
         if last_retraining >= batch_id:
             return
-        stored = uploads.read()
-        n_new = paired_subjects(stored).subtract(paired_subjects(stored.where(F.col("batch") < batch_id))).count()
+        seen = uploads.read()
+        n_new = paired_subjects(seen).subtract(paired_subjects(seen.where(F.col("batch") < batch_id))).count()
         if not n_new:
             return
         # A replayed batch repeats this key, and so continues its own publication and training run.
         run_key = f"uploads_{run_id_for(output.root)}_{batch_id}"
+        files = open_input_store(output.spark, location)
         if last_retraining < 0:
-            version = preprocess_files(stored, subject_splits, store, dataset_settings, run_key)
+            version = preprocess_files(files, subject_splits, store, dataset_settings, run_key)
         else:
-            waiting = stored.where(F.col("batch") > last_retraining)
-            version = merge_files(stored, waiting, subject_splits, store, run_key)
+            version = merge_files(files, seen.where(F.col("batch") > last_retraining), subject_splits, store, run_key)
         run = train_and_release(
             store.open(version), training_settings, workspace, subject_splits=subject_splits, run_key=run_key
         )
         retrainings.add(run.summary.withColumn("n_new_subjects", F.lit(n_new).cast("bigint")), batch_id)
 
-    output.each_batch("retrain", files, react)
+    output.each_batch("retrain", listing, react)
     return retrainings

@@ -1,6 +1,7 @@
 """Building the project's tables from plain rows, and comparing results."""
 
-from datetime import datetime, timedelta
+import os
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -67,6 +68,15 @@ def file_rows(contents, modified_at=START):
     ]
 
 
+def write_files(root, rows):
+    """Write ``recording_files`` rows as real files below ``root``."""
+    for path, _, modified_at, _, content in rows:
+        file = Path(root, path)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+        os.utime(file, (0, modified_at.replace(tzinfo=UTC).timestamp()))
+
+
 def channels_by_key(rows, key):
     return {tuple(row[name] for name in key): [row[name] for name in CHANNELS] for row in rows}
 

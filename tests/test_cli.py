@@ -38,7 +38,7 @@ def test_from_uploads_to_predictions(spark, tmp_path):
     run(f"train {place} {subjects} {network}")
     run(f"promote {place} --environment Production")
     run(f"export {place} --data-version 0 --output {tmp_path}/wide")
-    run(f"score {source} {place} {shape} --stage Staging --output {tmp_path}/predictions")
+    run(f"score {source} {place} --stage Staging --output {tmp_path}/predictions")
 
     workspace = Workspace(spark, f"{tmp_path}/project")
     assert workspace.datasets.open().settings == DatasetSettings(20, 10, ("step", "rest"))

@@ -1,8 +1,5 @@
 """Recording files, from the table and from a root folder, give back the signals that were written to them."""
 
-import os
-from datetime import UTC
-
 import pytest
 
 from sensorframe.errors import DataError
@@ -12,16 +9,13 @@ from sensorframe.schemas import CLASSES, FUSED_SAMPLES
 from sensorframe.sources import decoding
 from sensorframe.sources.input_store import open_input_store
 from tests.support.odd_study import BAD_FILES, FILE_RECORDINGS, fused_file_samples, recording_files
-from tests.support.tables import arrow_table, assert_same_table, rows_of
+from tests.support.tables import arrow_table, assert_same_table, rows_of, write_files
 
 
 @pytest.fixture(scope="module")
 def root_dir(tmp_path_factory):
     root = tmp_path_factory.mktemp("uploads") / "input store"
-    for path, _, modified_at, _, content in recording_files():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content)
-        os.utime(root / path, (0, modified_at.replace(tzinfo=UTC).timestamp()))
+    write_files(root, recording_files())
     return str(root)
 
 

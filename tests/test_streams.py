@@ -20,10 +20,12 @@ from tests.support.tables import (
     assert_same_table,
     channels_by_key,
     day,
+    file_rows,
     frame,
     load_rows,
     rows_of,
     run_sql,
+    write_files,
 )
 
 FEEDS = ("acc_samples", "ppg_samples")
@@ -146,16 +148,20 @@ def test_a_file_waits_across_a_restart_for_its_partner(spark, deliveries, output
     assert rows_of(streams.stream_file_ingest(spark, data_dir, output)) == expected
 
 
+def test_a_root_folder_streams_as_its_table_does(spark, odd_dir, tmp_path):
+    write_files(tmp_path / "input store", odd_study.recording_files())
+    from_root, from_table = (streams.stream_file_ingest(spark, place) for place in (f"{tmp_path}/input store", odd_dir))
+    assert_same_table(from_root, from_table)
+
+
 def test_only_a_new_subject_sets_off_a_retraining(spark, workspace, output, tmp_path):
     first_files = odd_study.subject_files(0) | odd_study.subject_files(1)
     late_file = {"S1/step1_ppg.mat": first_files.pop("S1/step1_ppg.mat")}
     settings = TrainingSettings(environment="Production", accuracy_threshold=0).with_widths(2, 2, 2, 2)
+    root, lists = f"{tmp_path}/uploads", splits.split_lists(spark, [0], [], [1])
     for contents in (first_files, late_file, odd_study.subject_files(7)):
-        for path, content in contents.items():
-            (tmp_path / "uploads" / path).parent.mkdir(parents=True, exist_ok=True)
-            (tmp_path / "uploads" / path).write_bytes(content)
-        files, lists = stream_input_store(spark, f"{tmp_path}/uploads"), splits.split_lists(spark, [0], [], [1])
-        retrainings = uploads.retrain_on_new_subjects(files, lists, workspace, output, DatasetSettings(12, 6), settings)
+        write_files(root, file_rows(contents))
+        retrainings = uploads.retrain_on_new_subjects(root, lists, workspace, output, DatasetSettings(12, 6), settings)
 
     columns = ("data_version", "n_new_subjects", "n_train", "n_test", "model_version")
     assert rows_of(retrainings.read(), *columns) == [(0, 2, 18, 27, 1), (1, 1, 54, 27, 2)]
