@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sensorframe.functions.integers import bit_of, word_of
 from sensorframe.functions.labels import label_of
 from sensorframe.operators import ranges
+from sensorframe.operators.strips import pack_strips
 from sensorframe.schemas import CLASSES, RAW_RECORDING_KEY, RECORDING_KEY, SENSOR_CHANNELS
 
 # The names of a cube's grouping sets over subject and label, by grouping id.
@@ -33,16 +34,8 @@ def position_words(acc: DataFrame, ppg: DataFrame, keys: Sequence[str] = RAW_REC
 
 def align_recordings(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """One row per recording in either feed, with its ``n_acc``, ``n_ppg`` and ``n_shared`` positions, judged."""
-    counts = (
-        position_words(acc, ppg)
-        .groupBy(*RAW_RECORDING_KEY)
-        .agg(
-            F.sum(F.bit_count("acc_bits")).alias("n_acc"),
-            F.sum(F.bit_count("ppg_bits")).alias("n_ppg"),
-            F.sum(F.bit_count(F.col("acc_bits").bitwiseAND(F.col("ppg_bits")))).alias("n_shared"),
-        )
-    )
-    return judge_recordings(counts, classes)
+    counts = _position_counts(F.col("acc_bits"), F.col("ppg_bits"))
+    return judge_recordings(position_words(acc, ppg).groupBy(*RAW_RECORDING_KEY).agg(*counts), classes)
 
 
 def judge_recordings(counts: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -79,22 +72,20 @@ def count_samples(recordings: DataFrame) -> DataFrame:
 
 def audit_alignment(acc: DataFrame, ppg: DataFrame) -> DataFrame:
     """Per recording, how the feeds' positions agree and how far their clocks differ at a shared one."""
-    sample_key = [*RAW_RECORDING_KEY, "sample_idx"]
-    from_acc = acc.select(*sample_key, F.col("sampled_at").alias("acc_clock"), F.lit(True).alias("in_acc"))
-    from_ppg = ppg.select(*sample_key, F.col("sampled_at").alias("ppg_clock"), F.lit(True).alias("in_ppg"))
-    # Repeated rows are copies, so a position has at most one clock reading from each feed.
-    positions = (
-        from_acc.unionByName(from_ppg, allowMissingColumns=True)
-        .groupBy(*sample_key)
-        .agg(*(F.max(name).alias(name) for name in ("in_acc", "in_ppg", "acc_clock", "ppg_clock")))
-    )
-    widest_gap = F.max(F.abs(F.col("acc_clock") - F.col("ppg_clock")))
-    gap_seconds = widest_gap.cast("interval second").cast("decimal(19, 6)")
-    recordings = positions.groupBy(*RAW_RECORDING_KEY).agg(
-        F.count("in_acc").alias("n_acc"),
-        F.count("in_ppg").alias("n_ppg"),
-        F.count_if(F.col("in_acc") & F.col("in_ppg")).alias("n_shared"),
-        (gap_seconds * 1_000_000).cast("bigint").alias("max_clock_gap_us"),
+    clocks = [
+        feed.select(*RAW_RECORDING_KEY, "sample_idx", F.col("sampled_at").alias(f"{sensor}_clock"))
+        for sensor, feed in zip(SENSOR_CHANNELS, (acc, ppg))
+    ]
+    gaps = F.zip_with("acc_clock", "ppg_clock", lambda acc_time, ppg_time: F.abs(acc_time - ppg_time))
+    gap_seconds = F.max("gap").cast("interval second").cast("decimal(19, 6)")
+    recordings = (
+        pack_strips(clocks, RAW_RECORDING_KEY)
+        .withColumn("gap", F.array_max(gaps))
+        .groupBy(*RAW_RECORDING_KEY)
+        .agg(
+            *_position_counts(F.get("held", 0), F.get("held", 1)),
+            (gap_seconds * 1_000_000).cast("bigint").alias("max_clock_gap_us"),
+        )
     )
     counts = ("n_acc", "n_ppg", "n_shared")
     return recordings.select(*RAW_RECORDING_KEY, *counts, _status().alias("status"), "max_clock_gap_us")
@@ -111,6 +102,11 @@ def lost_ranges(acc: DataFrame, ppg: DataFrame) -> DataFrame:
     return ranges.gaps_between(held, ends, [*RAW_RECORDING_KEY, "sensor"]).withColumn("n_lost", ranges.range_length())
 
 
+def _position_counts(acc_bits: Column, ppg_bits: Column) -> list[Column]:
+    words = {"n_acc": acc_bits, "n_ppg": ppg_bits, "n_shared": acc_bits.bitwiseAND(ppg_bits)}
+    return [F.sum(F.bit_count(bits)).alias(name) for name, bits in words.items()]
+
+
 def _status() -> Column:
     n_acc, n_ppg = F.col("n_acc"), F.col("n_ppg")
     return (

@@ -1,8 +1,9 @@
-"""Blocks: the bounded pieces in which recordings of any length move through a shuffle.
+"""Blocks: the bounded pieces in which recordings of any length are worked on.
 
-A block row has its recording's key, its ``block`` number, the sorted ``positions`` of its samples counted
-from the block's start, and one array per channel. It also carries a margin of its neighbours' samples, so
-windows and neighbour rules need no second shuffle, and no task ever holds a whole recording.
+A block row has its recording's key, its ``block`` number, one array per channel, and the rising ``positions`` of
+their elements, counted from the block's start. A hole shows as skipped or null positions. The block also carries
+a margin of its neighbours' samples, so windows and neighbour rules need no further shuffle, and no task ever
+holds a whole recording.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.functions.integers import div, explode_below
-from sensorframe.functions.signals import finite
+from sensorframe.functions.signals import has_missing
+from sensorframe.operators.strips import STRIP_SAMPLES, channels_of, pack_strips, slot_positions
 from sensorframe.settings import Windowing
 
 BLOCK_SAMPLES = 4800
@@ -41,11 +42,14 @@ def windows_per_block(windowing: Windowing) -> int:
     return max(1, BLOCK_SAMPLES // windowing.stride, math.ceil(windowing.overlap / windowing.stride))
 
 
-def assign_blocks(samples: DataFrame, layout: BlockLayout) -> DataFrame:
-    """Add each sample's ``block`` and ``position``, repeating the samples that lie in a margin."""
+def assign_blocks(samples: DataFrame, layout: BlockLayout, n_samples: int = 1) -> DataFrame:
+    """Add the ``block`` and ``position`` of rows that each hold ``n_samples`` from ``sample_idx`` on.
+
+    A row that reaches into another block or its margin is repeated for that block.
+    """
     index = F.col("sample_idx")
-    block = div(index + layout.before, layout.length)
-    if layout.before or layout.after:
+    block = div(index + (n_samples - 1 + layout.before), layout.length)
+    if layout.before or layout.after or n_samples > 1:
         first_block = div(F.greatest(index - layout.after, F.lit(0)), layout.length)
         block = F.explode(F.sequence(first_block, block))
     position = (index - F.col("block") * layout.length).cast("int")
@@ -53,22 +57,22 @@ def assign_blocks(samples: DataFrame, layout: BlockLayout) -> DataFrame:
 
 
 def pack_blocks(feeds: Sequence[DataFrame], keys: Sequence[str], layout: BlockLayout) -> DataFrame:
-    """Gather feeds of ``keys``, ``sample_idx`` and channel columns into blocks, in one shuffle.
+    """Gather feeds of ``keys``, ``sample_idx`` and channel columns into strips, and those into blocks.
 
-    Repeated rows collapse before the shuffle, and NaN and infinite values become null. ``positions`` are
-    those of the first feed, so with several feeds use only the blocks of recordings in which they agree.
+    Repeated rows count once, and NaN and infinite values become null. ``positions`` are those of the first
+    feed, so with several feeds use only the blocks of recordings in which they agree.
     """
-    parts, sample_sets, arrays = [], [], []
-    for number, feed in enumerate(feeds):
-        column = f"feed_{number}"
-        channels = [name for name in feed.columns if name not in (*keys, "sample_idx")]
-        sample = F.struct("position", *(finite(F.col(name)).alias(name) for name in channels))
-        parts.append(assign_blocks(feed, layout).select(*keys, "block", sample.alias(column)))
-        sample_sets.append(F.sort_array(F.collect_set(column)).alias(column))
-        arrays += [f"{column}.{name}" for name in channels]
-    samples = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    blocks = samples.groupBy(*keys, "block").agg(*sample_sets)
-    return blocks.select(*keys, "block", F.col("feed_0.position").alias("positions"), *arrays)
+    strips = pack_strips(feeds, keys)
+    channels = channels_of(strips, keys)
+    strip = F.struct("position", F.get("held", 0).alias("held"), *channels)
+    positions = F.transform("strips", lambda each: slot_positions(each["position"], each["held"]))
+    arrays = [F.flatten(positions).alias("positions"), *(F.flatten(f"strips.{name}").alias(name) for name in channels)]
+    return (
+        assign_blocks(strips, layout, STRIP_SAMPLES)
+        .groupBy(*keys, "block")
+        .agg(F.sort_array(F.collect_list(strip)).alias("strips"))
+        .select(*keys, "block", *arrays)
+    )
 
 
 def unpack_blocks(blocks: DataFrame, keys: Sequence[str], layout: BlockLayout) -> DataFrame:
@@ -116,11 +120,11 @@ def _slice_windows(blocks: DataFrame, kept: Sequence[str], channels: Sequence[st
     slot = F.col("window_idx") % windows_per_block(windowing)
     first_position = (slot * windowing.stride).cast("int")
     start = F.col("_start")
-    # Positions are distinct and sorted, so a window with both ends in their places has no hole.
-    ends_in_place = F.get("positions", start + (windowing.size - 2)) == first_position + (windowing.size - 1)
+    skips_none = F.get("positions", start + (windowing.size - 2)) == first_position + (windowing.size - 1)
+    is_whole = skips_none & ~has_missing(F.slice("positions", start, windowing.size))
     return (
         blocks.withColumn("_start", F.array_position("positions", first_position).cast("int"))
-        .where((start > 0) & ends_in_place)
+        .where(F.when(start > 0, is_whole))
         .select(*kept, *(F.slice(name, start, windowing.size).alias(name) for name in channels))
     )
 

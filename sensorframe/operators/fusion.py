@@ -1,7 +1,7 @@
 """Fusion of the accelerometer and pulse feeds by position.
 
 A recording is kept only if its activity is a class and both feeds hold the same positions for it. Any other
-is dropped whole: a plain join would shorten it silently. Channel values are shuffled once, as blocks.
+is dropped whole: a plain join would shorten it silently.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.integers import WORD_BITS, div
 from sensorframe.functions.labels import label_of
-from sensorframe.operators.alignment import position_words
-from sensorframe.operators.blocks import BlockLayout, cut_windows, pack_blocks, unpack_blocks
-from sensorframe.operators.skew import with_group_totals
+from sensorframe.operators.alignment import align_recordings, dropped_recordings, position_words
+from sensorframe.operators.blocks import BlockLayout, cut_windows, pack_blocks
+from sensorframe.operators.skew import lookup_join, with_group_totals
+from sensorframe.operators.strips import pack_strips, unpack_strips
 from sensorframe.schemas import BLOCK_KEY, CLASSES, RECORDING_KEY, SENSOR_CHANNELS
 from sensorframe.settings import Windowing
 
@@ -31,18 +32,32 @@ def labelled_channels(feed: DataFrame, sensor: str, classes: Sequence[str] = CLA
     return labelled(feed, classes).select(*RECORDING_KEY, "sample_idx", *SENSOR_CHANNELS[sensor])
 
 
+def labelled_feeds(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLASSES) -> list[DataFrame]:
+    """``labelled_channels`` of both feeds."""
+    return [labelled_channels(acc, "acc", classes), labelled_channels(ppg, "ppg", classes)]
+
+
 def fuse_blocks(acc: DataFrame, ppg: DataFrame, layout: BlockLayout, classes: Sequence[str] = CLASSES) -> DataFrame:
     """The kept recordings as blocks with all four channels."""
-    feeds = [labelled_channels(acc, "acc", classes), labelled_channels(ppg, "ppg", classes)]
+    feeds = labelled_feeds(acc, ppg, classes)
     kept = _kept_blocks(position_words(*feeds, RECORDING_KEY), layout)
     # The verdicts join on the key that the blocks were just grouped by, so the blocks stay in place.
     return pack_blocks(feeds, RECORDING_KEY, layout).join(kept.hint("shuffle_hash"), list(BLOCK_KEY), "left_semi")
 
 
-def fuse_samples(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """One labelled row per position of a kept recording. NaN and infinite values become null."""
-    layout = BlockLayout()
-    return unpack_blocks(fuse_blocks(acc, ppg, layout, classes), RECORDING_KEY, layout)
+def fuse_samples(
+    acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLASSES, dropped: DataFrame | None = None
+) -> DataFrame:
+    """One labelled row per position of a kept recording. NaN and infinite values become null.
+
+    Passing the feeds' ``dropped_recordings``, if they are known already, saves a scan.
+    """
+    if dropped is None:
+        dropped = dropped_recordings(align_recordings(acc, ppg, classes))
+    strips = pack_strips(labelled_feeds(acc, ppg, classes), RECORDING_KEY)
+    unmatched = labelled(dropped, classes).select(*RECORDING_KEY)
+    kept = lookup_join(strips, unmatched, RECORDING_KEY, "left_anti", spread_by=["sample_idx"])
+    return unpack_strips(kept, RECORDING_KEY)
 
 
 def fuse_windows(

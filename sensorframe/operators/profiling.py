@@ -13,8 +13,9 @@ from sensorframe.functions.repairs import SPIKE_THRESHOLD
 from sensorframe.functions.signals import finite
 from sensorframe.operators import ranges
 from sensorframe.operators.blocks import BlockLayout, pack_blocks
-from sensorframe.operators.fusion import labelled_channels
+from sensorframe.operators.fusion import labelled_channels, labelled_feeds
 from sensorframe.operators.ordering import with_sum_before
+from sensorframe.operators.strips import pack_strips
 from sensorframe.schemas import ACC_CHANNELS, CHANNELS, CLASSES, PPG_CHANNELS, RAW_RECORDING_KEY, RECORDING_KEY
 from sensorframe.storage import checkpoint
 
@@ -47,9 +48,8 @@ def dropout_stretches(acc: DataFrame, ppg: DataFrame) -> DataFrame:
 
 def channel_quantiles(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Percentiles of each channel's finite values per activity. Repeated rows count once."""
-    feeds = [labelled_channels(acc, "acc", classes), labelled_channels(ppg, "ppg", classes)]
     values = (
-        pack_blocks(feeds, RECORDING_KEY, BlockLayout())
+        pack_strips(labelled_feeds(acc, ppg, classes), RECORDING_KEY)
         .unpivot("label", list(CHANNELS), "channel", "values")
         .select("label", "channel", F.explode("values").alias("value"))
     )
@@ -67,7 +67,8 @@ def jump_quantiles(acc: DataFrame, classes: Sequence[str] = CLASSES) -> DataFram
 
     A sample's jump is its smaller distance to its two raw neighbours, which the spike threshold is held against.
     """
-    blocks = pack_blocks([labelled_channels(acc, "acc", classes)], RECORDING_KEY, BlockLayout(before=1, after=1))
+    layout = BlockLayout(before=1, after=1)
+    blocks = pack_blocks([labelled_channels(acc, "acc", classes)], RECORDING_KEY, layout)
     # Zipping each array with itself, shifted by one and by two, puts every sample between its neighbours.
     shifted = {
         f"{name}_{side}": F.slice(name, start, F.size(name))
@@ -81,6 +82,7 @@ def jump_quantiles(acc: DataFrame, classes: Sequence[str] = CLASSES) -> DataFram
 
     jumps = (
         blocks.select("label", F.inline(F.arrays_zip(*shifted.values())).alias(*shifted))
+        .where(F.col("positions_own").between(0, layout.length - 1))
         .where("positions_right - positions_left = 2")
         .unpivot("label", [jump(name) for name in ACC_CHANNELS], "channel", "value")
     )

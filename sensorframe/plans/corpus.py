@@ -1,8 +1,8 @@
 """A corpus of recordings, read in two passes whether it comes as files or as sensor feeds.
 
 A light first pass judges the recordings and counts their windows, which settles the quarantine and the class
-balance. The second pass shuffles the channel values once, and cuts, prepares and copies the windows where
-they land.
+balance. The second pass gathers the channel values into blocks, and cuts, prepares and copies the windows where
+those land.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ class FeedCorpus(Corpus):
 
     def __init__(self, acc: DataFrame, ppg: DataFrame, settings: DatasetSettings = DatasetSettings()) -> None:
         super().__init__(settings)
-        self._feeds = {"acc": acc, "ppg": ppg}
+        self._feeds = fusion.labelled_feeds(acc, ppg, settings.classes)
         self._stretches = checkpoint(window_counts.find_stretches(acc, ppg))
 
     def spans(self) -> DataFrame:
@@ -113,7 +113,7 @@ class FeedCorpus(Corpus):
         return alignment.dropped_recordings(recordings)
 
     def blocks(self, recordings: DataFrame | None = None) -> DataFrame:
-        feeds = [fusion.labelled_channels(feed, sensor, self.settings.classes) for sensor, feed in self._feeds.items()]
+        feeds = self._feeds
         if recordings is not None:
             feeds = [
                 lookup_join(feed, recordings, RECORDING_KEY, "left_semi", spread_by=["sample_idx"]) for feed in feeds

@@ -49,4 +49,4 @@ def fuse_feeds(
     dropped = storage.write_table(alignment.dropped_recordings(recordings), report_path)
     if strict:
         fail_on(dropped.where("reason <> 'other_activity'"), "the sensors of some recordings do not match")
-    return fusion.fuse_samples(acc, ppg, classes)
+    return fusion.fuse_samples(acc, ppg, classes, dropped)
