@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe import storage
+from sensorframe.errors import SensorframeError
 from sensorframe.model.training import BATCHES_PER_EPOCH, DEFAULT_SEED
 from sensorframe.model.weights import from_table
 from sensorframe.operators import inventory, metrics
@@ -34,7 +35,10 @@ Arguments = argparse.Namespace
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the start of its result."""
     arguments = build_parser().parse_args(argv)
-    arguments.job(build_session(), arguments).show(truncate=40)
+    try:
+        arguments.job(build_session(), arguments).show(truncate=40)
+    except SensorframeError as error:
+        raise SystemExit(f"sensorframe: {error}") from error
 
 
 def build_parser() -> argparse.ArgumentParser:

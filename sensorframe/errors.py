@@ -5,15 +5,23 @@ from pyspark.sql import DataFrame
 EXAMPLES_SHOWN = 5
 
 
-class SchemaError(ValueError):
+class SensorframeError(Exception):
+    """A job cannot run with the settings or the data that it was given."""
+
+
+class SettingsError(SensorframeError, ValueError):
+    """A setting makes no sense, or does not suit the others."""
+
+
+class SchemaError(SensorframeError, ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-class DataError(ValueError):
+class DataError(SensorframeError, ValueError):
     """The data breaks a rule that the caller asked to have enforced."""
 
 
-class UnknownVersion(LookupError):
+class UnknownVersion(SensorframeError, LookupError):
     """The dataset or model version that was asked for does not exist."""
 
 

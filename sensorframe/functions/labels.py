@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sensorframe.errors import SettingsError
+
 
 def label_of(activity: Column, classes: Sequence[str]) -> Column:
     """The position of ``activity`` in ``classes``, or null. Names compare exactly."""
     if not classes or len(set(classes)) < len(classes):
-        raise ValueError(f"classes must be one or more distinct names, not {list(classes)}")
+        raise SettingsError(f"classes must be one or more distinct names, not {list(classes)}")
     return F.coalesce(*(F.when(activity == name, label) for label, name in enumerate(classes)))
 
 

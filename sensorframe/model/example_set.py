@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.errors import SettingsError
 from sensorframe.functions import arrow_lists
 from sensorframe.functions.integers import div, explode_below
 from sensorframe.model.network import Moments
@@ -113,7 +114,7 @@ class ExampleSet:
 
 def _batch_width(n_batches: int) -> int:
     if n_batches < 1:
-        raise ValueError(f"an epoch must have at least one batch, not {n_batches}")
+        raise SettingsError(f"an epoch must have at least one batch, not {n_batches}")
     return DRAWS // n_batches + 1
 
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+from sensorframe.errors import SettingsError
 from sensorframe.model.lstm import Stack
 from sensorframe.schemas import CHANNELS
 
@@ -106,7 +107,7 @@ class Network:
         """Fail unless the network takes windows of this size with all channels."""
         takes, given = (self.input_steps, self.n_channels), (window_size, len(CHANNELS))
         if takes != given:
-            raise ValueError(f"the network takes windows of shape {takes}, not {given}")
+            raise SettingsError(f"the network takes windows of shape {takes}, not {given}")
 
     def stack(self) -> Stack:
         """The matrices that tasks compute with, ``dense1`` and ``norm`` folded into the first."""
@@ -158,4 +159,4 @@ class Network:
 def check_size(n_weights: int) -> None:
     """Refuse a network that is too large to send to every task."""
     if n_weights > MAX_WEIGHTS:
-        raise ValueError(f"the network has {n_weights} weights; at most {MAX_WEIGHTS} can be sent to tasks")
+        raise SettingsError(f"the network has {n_weights} weights; at most {MAX_WEIGHTS} can be sent to tasks")

@@ -69,6 +69,8 @@ def pack_blocks(feeds: Sequence[DataFrame], keys: Sequence[str], layout: BlockLa
     arrays = [F.flatten(positions).alias("positions"), *(F.flatten(f"strips.{name}").alias(name) for name in channels)]
     return (
         assign_blocks(strips, layout, STRIP_SAMPLES)
+        # A block's strips are scattered over all tasks by now, so there is nothing to combine before the shuffle.
+        .repartition(*keys, "block")
         .groupBy(*keys, "block")
         .agg(F.sort_array(F.collect_list(strip)).alias("strips"))
         .select(*keys, "block", *arrays)
@@ -119,11 +121,14 @@ def _slice_windows(blocks: DataFrame, kept: Sequence[str], channels: Sequence[st
     """From blocks that each name a ``window_idx``, the ``kept`` columns and that window, if it is whole."""
     slot = F.col("window_idx") % windows_per_block(windowing)
     first_position = (slot * windowing.stride).cast("int")
+    # Unless the block has a hole or a margin before it, a position is its own index and needs no search.
+    is_in_place = F.get("positions", first_position) == first_position
+    found = F.when(is_in_place, first_position + 1).otherwise(F.array_position("positions", first_position))
     start = F.col("_start")
     skips_none = F.get("positions", start + (windowing.size - 2)) == first_position + (windowing.size - 1)
     is_whole = skips_none & ~has_missing(F.slice("positions", start, windowing.size))
     return (
-        blocks.withColumn("_start", F.array_position("positions", first_position).cast("int"))
+        blocks.withColumn("_start", found.cast("int"))
         .where(F.when(start > 0, is_whole))
         .select(*kept, *(F.slice(name, start, windowing.size).alias(name) for name in channels))
     )

@@ -44,9 +44,10 @@ def spread(examples: DataFrame) -> DataFrame:
 
 
 def spread_if_small(examples: DataFrame) -> DataFrame:
-    """``spread`` a stored table, unless it is read in so many splits that a single pass keeps all cores busy."""
+    """``spread`` stored examples, unless they lie in so many splits that a single pass keeps all cores busy."""
+    n_splits = examples.select(F.spark_partition_id().alias("split")).agg(F.approx_count_distinct("split")).first()[0]
     n_cores = examples.sparkSession.sparkContext.defaultParallelism
-    return examples if examples.rdd.getNumPartitions() >= SPLITS_PER_CORE * n_cores else spread(examples)
+    return examples if n_splits >= SPLITS_PER_CORE * n_cores else spread(examples)
 
 
 def channel_lengths() -> Column:

@@ -24,7 +24,9 @@ from sensorframe.settings import Windowing
 def labelled(rows: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Keep the rows whose ``activity`` is exactly one of ``classes``, and add its ``label``."""
     activity = F.col("activity")
-    return rows.where(activity.isin(*classes)).withColumn("label", label_of(activity, classes))
+    # No label is null after the filter. Unless Spark knows that, each join makes it compare the names once more.
+    label = F.zeroifnull(label_of(activity, classes))
+    return rows.where(activity.isin(*classes)).withColumn("label", label)
 
 
 def labelled_channels(feed: DataFrame, sensor: str, classes: Sequence[str] = CLASSES) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorframe.errors import fail_on
+from sensorframe.errors import SettingsError, fail_on
 from sensorframe.operators.examples import example_key, example_order
 from sensorframe.operators.ordering import with_row_number
 from sensorframe.operators.skew import lookup_join
@@ -122,4 +122,4 @@ def _new_subjects_train(joined: DataFrame) -> DataFrame:
 
 def _check_distinct(subjects: Sequence[int]) -> None:
     if len(set(subjects)) < len(subjects):
-        raise ValueError("a subject may be listed only once, and in only one list")
+        raise SettingsError("a subject may be listed only once, and in only one list")

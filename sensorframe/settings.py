@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
+from sensorframe.errors import SettingsError
 from sensorframe.schemas import CLASSES
 
 LATEST = "latest"
@@ -22,9 +23,9 @@ class Windowing:
 
     def __post_init__(self) -> None:
         if self.size < 1:
-            raise ValueError(f"the window size must be positive, not {self.size}")
+            raise SettingsError(f"the window size must be positive, not {self.size}")
         if self.overlap >= self.size:
-            raise ValueError(f"the overlap ({self.overlap}) must be below the window size ({self.size})")
+            raise SettingsError(f"the overlap ({self.overlap}) must be below the window size ({self.size})")
 
     @property
     def stride(self) -> int:
@@ -79,13 +80,13 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         check_environment(self.environment)
         if min(self.epochs, *self.widths) < 1:
-            raise ValueError("epochs and layer widths must be at least 1")
+            raise SettingsError("epochs and layer widths must be at least 1")
         if not 0 < self.learning_rate < math.inf:
-            raise ValueError(f"the learning rate must be positive, not {self.learning_rate}")
+            raise SettingsError(f"the learning rate must be positive, not {self.learning_rate}")
         if not 0 <= self.dropout_rate < 1:
-            raise ValueError(f"the dropout rate must lie in [0, 1), not {self.dropout_rate}")
+            raise SettingsError(f"the dropout rate must lie in [0, 1), not {self.dropout_rate}")
         if not math.isfinite(self.accuracy_threshold):
-            raise ValueError("the accuracy threshold must be a finite number")
+            raise SettingsError("the accuracy threshold must be a finite number")
 
     @property
     def subject_lists(self) -> tuple[tuple[int, ...], ...]:
@@ -105,4 +106,4 @@ class TrainingSettings:
 def check_environment(environment: str) -> None:
     """Reject a name that is not one of ``ENVIRONMENTS``."""
     if environment not in ENVIRONMENTS:
-        raise ValueError(f"the environment must be one of {', '.join(ENVIRONMENTS)}, not {environment!r}")
+        raise SettingsError(f"the environment must be one of {', '.join(ENVIRONMENTS)}, not {environment!r}")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorframe import storage
-from sensorframe.errors import UnknownVersion
+from sensorframe.errors import SettingsError, UnknownVersion
 from sensorframe.operators.examples import count_by_subject
 from sensorframe.operators.versions import DatasetVersion
 from sensorframe.schemas import TABLES
@@ -84,7 +84,7 @@ class DatasetStore:
             entry = {"path": path, "schema": stored.schema.toDDL(), "made_with": repr(settings)}
             storage.write_note(self.spark, receipt, entry)
         elif entry["made_with"] != repr(settings):
-            raise ValueError(f"run {run_key!r} was started with {entry['made_with']}, not {settings}")
+            raise SettingsError(f"run {run_key!r} was started with {entry['made_with']}, not {settings}")
         return entry
 
     def written_table(self, run_key: str, table: str) -> DataFrame | None:

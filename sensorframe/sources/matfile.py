@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 
 HEADER_BYTES = 128
+TAG_BYTES = 8
 # The header ends with the version 0x0100 and the letters MI, both in the file's byte order.
 BYTE_ORDERS = {b"\x00\x01IM": "<", b"\x01\x00MI": ">"}
 
@@ -51,10 +52,10 @@ def _elements(data: memoryview, order: str) -> Iterator[tuple[int, memoryview]]:
         kind, size = struct.unpack_from(order + "II", data)
         if kind >> 16:
             # A small element packs its size beside its type, and its body into the rest of the tag.
-            kind, size, room, data = kind & 0xFFFF, kind >> 16, data[4:8], data[8:]
+            kind, size, room, data = kind & 0xFFFF, kind >> 16, data[4:TAG_BYTES], data[TAG_BYTES:]
         else:
-            padding = 0 if kind == COMPRESSED else -size % 8
-            room, data = data[8:], data[8 + size + padding :]
+            padding = 0 if kind == COMPRESSED else -size % TAG_BYTES
+            room, data = data[TAG_BYTES:], data[TAG_BYTES + size + padding :]
         if size > len(room):
             raise ValueError("an element is cut off")
         yield kind, room[:size]
@@ -63,7 +64,7 @@ def _elements(data: memoryview, order: str) -> Iterator[tuple[int, memoryview]]:
 def _numeric_variable(kind: int, body: memoryview, order: str) -> tuple[bytes, np.ndarray] | None:
     """The name and values of a top-level element, or None if it holds anything but real numbers."""
     if kind == COMPRESSED:
-        ((kind, body),) = _elements(memoryview(zlib.decompress(body)), order)
+        ((kind, body),) = _elements(_inflate(body, order), order)
     if kind != MATRIX:
         raise ValueError(f"an element of type {kind} stands where a variable should")
     parts = list(_elements(body, order))
@@ -79,6 +80,16 @@ def _numeric_variable(kind: int, body: memoryview, order: str) -> tuple[bytes, n
     return bytes(name), values.reshape(shape, order="F")
 
 
+def _inflate(body: memoryview, order: str) -> memoryview:
+    """The element inside a compressed one. No more is unpacked than its tag declares, plus padding."""
+    _, size = struct.unpack(order + "II", zlib.decompressobj().decompress(body, TAG_BYTES))
+    inflater = zlib.decompressobj()
+    element = inflater.decompress(body, size + 2 * TAG_BYTES)
+    if not inflater.eof:
+        raise ValueError("a compressed element is cut off, or longer than it says")
+    return memoryview(element)
+
+
 def _numbers(kind: int, body: memoryview, order: str) -> np.ndarray:
     if kind not in NUMBER_TYPES:
         raise ValueError(f"an element of type {kind} stands where numbers should")

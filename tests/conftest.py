@@ -1,6 +1,7 @@
 import os
 from contextlib import ExitStack
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,11 @@ from sensorframe.sources.workspace import Workspace
 from tests.support import odd_study
 from tests.support.tables import add_rows
 
+hypothesis.settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, max_examples=300, suppress_health_check=["too_slow"]
+)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

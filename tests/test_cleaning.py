@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from sensorframe.errors import DataError
@@ -65,7 +65,6 @@ def test_strict_cleaning_fails_only_on_a_fault_in_the_last_place(spark):
         cleaning.clean(windows, strict=True)
 
 
-@settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from([None, 0.0, 0.0, 1.0, 5000.0, 9000.0, -9000.0, 2e4]), min_size=1), min_size=1))
 def test_repairing_many_windows_at_once_equals_repairing_value_by_value(windows):
     column = pa.array(windows, pa.list_(pa.float64()))

@@ -51,7 +51,7 @@ def test_from_uploads_to_predictions(spark, tmp_path):
 
 
 def test_an_overlap_as_long_as_the_window_is_rejected(spark, odd_dir, tmp_path):
-    with pytest.raises(ValueError, match="overlap"):
+    with pytest.raises(SystemExit, match="overlap"):
         cli.main(f"preprocess --source feeds --input {odd_dir} --workspace {tmp_path} --overlap 1200".split())
 
 

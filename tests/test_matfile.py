@@ -1,20 +1,21 @@
 """Reading MAT files. Every file here, the damaged ones too, is made up for the test."""
 
+import struct
+import zlib
 from contextlib import suppress
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
-from sensorframe.sources.matfile import CorruptFile, read_matrix
+from sensorframe.sources.matfile import COMPRESSED, CorruptFile, read_matrix
 from tests.support import mat_files
 from tests.support.mat_files import header, mat_file, variable
 
 MATRIX = np.arange(12).reshape(3, 4)
 
 
-@settings(deadline=None)
 @given(
     shape=st.tuples(st.integers(0, 9), st.integers(0, 5)),
     order=st.sampled_from("<>"),
@@ -56,7 +57,12 @@ def test_a_file_that_is_cut_off_anywhere_within_a_variable_is_corrupt(compress):
             read_matrix(content[:length], "ACC")
 
 
-@settings(deadline=None, max_examples=300)
+def test_a_compressed_variable_is_not_unpacked_beyond_its_declared_size():
+    packed = zlib.compress(variable("ACC", MATRIX) + bytes(1_000_000))
+    with pytest.raises(CorruptFile, match="longer than it says"):
+        read_matrix(header() + struct.pack("<II", COMPRESSED, len(packed)) + packed, "ACC")
+
+
 @given(st.booleans(), st.dictionaries(st.integers(124, 195), st.integers(0, 255), min_size=1, max_size=4))
 def test_damage_never_raises_anything_but_corrupt_file(compress, damage):
     content = bytearray(mat_file("ACC", MATRIX, compress=compress))

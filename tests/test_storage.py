@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from sensorframe import session, storage
+from sensorframe.errors import SettingsError
 
 
 def test_checkpoints_and_fresh_outputs_lie_in_the_shared_folder(spark):
@@ -18,7 +19,7 @@ def test_checkpoints_and_fresh_outputs_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
