@@ -45,22 +45,23 @@ class Corpus(ABC):
         """What is left out, with its ``reason``."""
 
     @abstractmethod
-    def blocks(self, recordings: DataFrame | None = None) -> DataFrame:
-        """The channel values in blocks: all of them, or those of some ``recordings``."""
+    def blocks(self) -> DataFrame:
+        """The channel values in blocks of ``layout``."""
 
     def examples(self, plan: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda raw: raw) -> DataFrame:
         """Cut the windows of spans from ``balancing.plan_copies``, ``prepare`` each once, and repeat it.
 
-        One endurance recording makes its subject's factors huge. A class with a huge factor has few windows,
-        so those recordings are read apart, and only their windows are shuffled again to spread the copying.
+        One endurance recording makes its subject's factors huge. A class with a huge factor has few windows, so
+        its blocks are picked out of the same shuffle, and only those windows move again to spread the copying.
         """
-        plan = checkpoint(plan)
+        plan, blocks = checkpoint(plan), self.blocks()
         has_few_copies = F.col("factor") <= COPIES_IN_PLACE
-        examples = balancing.repeat_in_place(prepare(self._cut(self.blocks(), plan.where(has_few_copies))))
+        examples = balancing.repeat_in_place(prepare(self._cut(blocks, plan.where(has_few_copies))))
         rare = plan.where(~has_few_copies)
         if rare.isEmpty():
             return examples
-        rare_blocks = self.blocks(rare.select(*RECORDING_KEY).distinct())
+        recordings = rare.select(*RECORDING_KEY).distinct()
+        rare_blocks = lookup_join(blocks, recordings, RECORDING_KEY, "left_semi", spread_by=["block"])
         return examples.unionByName(balancing.repeat_across_tasks(prepare(self._cut(rare_blocks, rare))))
 
     def _cut(self, blocks: DataFrame, spans: DataFrame) -> DataFrame:
@@ -87,11 +88,8 @@ class FileCorpus(Corpus):
     def quarantine(self) -> DataFrame:
         return decoding.rejected_files(self._judged)
 
-    def blocks(self, recordings: DataFrame | None = None) -> DataFrame:
-        files = self._identified
-        if recordings is not None:
-            files = lookup_join(files, recordings, RECORDING_KEY, "left_semi")
-        return decoding.fuse_blocks(files, self.layout)
+    def blocks(self) -> DataFrame:
+        return decoding.fuse_blocks(self._identified, self.layout)
 
 
 class FeedCorpus(Corpus):
@@ -112,10 +110,5 @@ class FeedCorpus(Corpus):
         recordings = window_counts.measure_recordings(self._stretches, self.settings.windowing, self.settings.classes)
         return alignment.dropped_recordings(recordings)
 
-    def blocks(self, recordings: DataFrame | None = None) -> DataFrame:
-        feeds = self._feeds
-        if recordings is not None:
-            feeds = [
-                lookup_join(feed, recordings, RECORDING_KEY, "left_semi", spread_by=["sample_idx"]) for feed in feeds
-            ]
-        return pack_blocks(feeds, RECORDING_KEY, self.layout)
+    def blocks(self) -> DataFrame:
+        return pack_blocks(self._feeds, RECORDING_KEY, self.layout)

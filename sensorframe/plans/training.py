@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe import storage
+from sensorframe.errors import SettingsError
 from sensorframe.model.example_set import ExampleSet
 from sensorframe.model.network import Network
 from sensorframe.model.scoring import infer_signature, predict
@@ -70,32 +71,27 @@ def train_and_release(
     A call that repeats a ``run_key`` continues that run: it neither trains nor logs nor registers twice.
     """
     spark, log, run_id = workspace.spark, workspace.log, run_id_for(run_key)
-    weights_path, summary_path = (log.artifact_path(run_id, name) for name in ("weights", "summary"))
+    summary_path = log.artifact_path(run_id, "summary")
     if storage.exists(spark, summary_path):
-        return TrainingRun(run_id, load_network(spark, weights_path), spark.read.parquet(summary_path))
+        network = load_network(spark, log.artifact_path(run_id, "weights"))
+        return TrainingRun(run_id, network, spark.read.parquet(summary_path))
 
     settings = _for_dataset(settings, dataset)
     if subject_splits is None:
         subject_splits = splits.split_lists(spark, *settings.subject_lists)
         splits.find_list_problems(subject_splits, dataset.examples, strict=True)
+    _start(dataset, settings, log, run_id)
     run = _log_settings({run_id: settings}, model_name, subject_splits, log)
 
     assigned = splits.with_split(dataset.examples, subject_splits)
     with ExampleSet.usable(assigned, settings.window_size, len(settings.classes)).cached() as usable:
         sizes = usable.count_by("split_name")
-        if storage.exists(spark, weights_path):
-            network = load_network(spark, weights_path)
-        else:
-            validation = usable.split("validation")
-            trained = train(usable.split("train"), settings, validation=validation, seed=seed, n_batches=n_batches)
-            network, history = trained.network, storage.small_table(spark, trained.history(), HISTORY)
-            storage.write_once(history, log.artifact_path(run_id, "history"))
-            save_network(spark, network, weights_path)
+        network = _train_once(usable, settings, log, run_id, seed=seed, n_batches=n_batches)
         metrics = _test(usable, network, log, run_id)
         checks = _check(dataset, subject_splits, network, log, run_id)
         admitted = releasing.admit(run, metrics.select("run_id", "accuracy"), checks, workspace)
         if not admitted.isEmpty():
-            _describe_model(dataset, usable, network, log, run_id)
+            _describe_model(usable, network, log, run_id)
 
     versions = releasing.register(admitted, workspace)
     entry = versions.where(F.col("run_id") == run_id).select("model_version", "stage").first()
@@ -154,6 +150,16 @@ def _for_dataset(settings: TrainingSettings, dataset: DatasetVersion) -> Trainin
     return replace(settings, data_version=dataset.number, **inherited)
 
 
+def _start(dataset: DatasetVersion, settings: TrainingSettings, log: RunLog, run_id: int) -> None:
+    """Note how the run's windows were made, for scoring. A run that is resumed must have kept its settings."""
+    path = log.artifact_path(run_id, "settings.json")
+    note = storage.read_note(log.spark, path)
+    if note is None:
+        storage.write_note(log.spark, path, {**asdict(dataset.settings), "trained_with": repr(settings)})
+    elif note["trained_with"] != repr(settings):
+        raise SettingsError(f"run {run_id} was started with {note['trained_with']}, not {settings}")
+
+
 def _log_settings(
     runs: Mapping[int, TrainingSettings], model_name: str, subject_splits: DataFrame, log: RunLog
 ) -> DataFrame:
@@ -186,6 +192,17 @@ def _as_text(value: object) -> str | None:
     return None if value is None else str(value)
 
 
+def _train_once(usable: ExampleSet, settings: TrainingSettings, log: RunLog, run_id: int, **options: int) -> Network:
+    """Train the run's network and store it with its history, unless an earlier attempt got that far."""
+    weights_path = log.artifact_path(run_id, "weights")
+    if storage.exists(log.spark, weights_path):
+        return load_network(log.spark, weights_path)
+    trained = train(usable.split("train"), settings, validation=usable.split("validation"), **options)
+    storage.write_once(storage.small_table(log.spark, trained.history(), HISTORY), log.artifact_path(run_id, "history"))
+    save_network(log.spark, trained.network, weights_path)
+    return trained.network
+
+
 def _test(usable: ExampleSet, network: Network, log: RunLog, run_id: int) -> DataFrame:
     """Store the test predictions, and log and return their measures."""
     predictions = predict(select_keyed(usable.split("test").rows, "subject_id", "label", *CHANNELS), network)
@@ -203,11 +220,8 @@ def _check(dataset: DatasetVersion, subject_splits: DataFrame, network: Network,
     return log.log_checks(outcomes.withColumn("run_id", F.lit(run_id).cast("bigint"))).where(F.col("run_id") == run_id)
 
 
-def _describe_model(dataset: DatasetVersion, usable: ExampleSet, network: Network, log: RunLog, run_id: int) -> None:
-    """Store what a consumer needs beside the weights: the dataset's settings, a signature and an input example."""
-    note_path = log.artifact_path(run_id, "dataset.json")
-    if not storage.exists(log.spark, note_path):
-        storage.write_note(log.spark, note_path, {"data_version": dataset.number, **asdict(dataset.settings)})
+def _describe_model(usable: ExampleSet, network: Network, log: RunLog, run_id: int) -> None:
+    """Store what a consumer of the network needs beside the weights: its signature and an input example."""
     probe = splits.head_of_split(usable.rows, "test", PROBE_SIZE)
     storage.write_once(infer_signature(probe, network), log.artifact_path(run_id, "signature"))
     example = splits.head_of_split(usable.rows, "train", 1).select(*CHANNELS)

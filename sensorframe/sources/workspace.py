@@ -43,7 +43,7 @@ class Workspace:
         entry = versions.orderBy(F.desc("model_version")).first()
         if entry is None:
             raise UnknownVersion(f"{model_name} has no {stage or 'registered'} version")
-        note = storage.read_note(self.spark, self.log.artifact_path(entry.run_id, "dataset.json"))
+        note = storage.read_note(self.spark, self.log.artifact_path(entry.run_id, "settings.json"))
         if note is None:
             raise UnknownVersion(f"version {entry.model_version} of {model_name} was not trained in this workspace")
         network = load_network(self.spark, self.log.artifact_path(entry.run_id, "weights"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from sensorframe.errors import DataError, UnknownVersion
+from sensorframe.errors import DataError, SettingsError, UnknownVersion
 from sensorframe.operators import metrics, runs, splits
 from sensorframe.operators.versions import DatasetVersion
 from sensorframe.plans import releasing, training, workflow
@@ -49,6 +49,8 @@ def test_a_passing_run_is_logged_described_and_promoted_once_despite_a_stop(spar
         patch.setattr(releasing, "register", stop)
         run_job()
     assert registry_of(workspace) == REGISTERED
+    with pytest.raises(SettingsError, match="was started with"):
+        training.train_and_release(replace(dataset_of(spark, ROWS), number=8), PASSING, workspace, run_key="night")
     monkeypatch.setattr(training, "train", stop)
     run_job()
     run, log = run_job(), workspace.log

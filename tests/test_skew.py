@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from sensorframe.model import sums
 from sensorframe.operators import ordering, skew
-from sensorframe.queries import balance, balance_sql, datasets, datasets_sql, runs, runs_sql
+from sensorframe.plans import corpus
+from sensorframe.queries import balance, balance_sql, datasets, datasets_sql, feeds, feeds_sql, runs, runs_sql
 from tests.support.tables import assert_same_table, frame, rows_of, run_sql
 
 
@@ -90,6 +91,7 @@ def test_partial_sums_are_combined_in_a_tree(spark, monkeypatch):
 SQL_OF_QUERIES_WITH_LOOKUPS = {
     balance.oversample_windows: balance_sql.OVERSAMPLED_WINDOWS,
     balance.window_yield_by_setting: balance_sql.WINDOW_YIELD,
+    feeds.fuse_sensors: feeds_sql.FUSED_SAMPLES,
     datasets.split_examples: datasets_sql.SPLIT_ROWS,
     runs.resolve_run_data_versions: runs_sql.RUN_DATA_VERSIONS,
     runs.run_split_sizes: runs_sql.RUN_SPLIT_SIZES,
@@ -99,5 +101,6 @@ SQL_OF_QUERIES_WITH_LOOKUPS = {
 
 
 @pytest.mark.parametrize("query", SQL_OF_QUERIES_WITH_LOOKUPS, ids=lambda query: query.__name__)
-def test_results_stay_the_same_when_nothing_can_be_broadcast(spark, large_cluster, odd_dir, query):
+def test_results_stay_the_same_when_nothing_can_be_broadcast(spark, large_cluster, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(corpus, "COPIES_IN_PLACE", 10)
     assert_same_table(query(spark, odd_dir), run_sql(odd_dir, SQL_OF_QUERIES_WITH_LOOKUPS[query]))
