@@ -25,6 +25,8 @@ from sensorframe.settings import Windowing
 
 # Draws are spread evenly from 0 to below this.
 DRAWS = 1 << 62
+# With fewer examples than this, a task's share of a batch is too small to vectorize well.
+ROWS_PER_FULL_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -77,8 +79,9 @@ class ExampleSet:
         return self.where(F.col("draw").between(number * width, (number + 1) * width - 1))
 
     def shared_among(self, n_jobs: int) -> ExampleSet:
-        """The same examples in fewer, fuller tasks, for one of ``n_jobs`` that run side by side."""
-        n_partitions = math.ceil(self.n_partitions / n_jobs)
+        """The same examples for one of ``n_jobs`` that run side by side: in fewer tasks, if those would be thin."""
+        n_full_tasks = min(self.rows.count() // ROWS_PER_FULL_TASK, self.n_partitions)
+        n_partitions = max(math.ceil(self.n_partitions / n_jobs), n_full_tasks)
         return replace(self, rows=self.rows.coalesce(n_partitions), n_partitions=n_partitions)
 
     def count_by(self, column: str) -> Counter:

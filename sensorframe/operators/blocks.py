@@ -56,13 +56,11 @@ def assign_blocks(samples: DataFrame, layout: BlockLayout, n_samples: int = 1) -
     return samples.withColumn("block", block).withColumn("position", position)
 
 
-def pack_blocks(feeds: Sequence[DataFrame], keys: Sequence[str], layout: BlockLayout) -> DataFrame:
-    """Gather feeds of ``keys``, ``sample_idx`` and channel columns into strips, and those into blocks.
+def pack_blocks(strips: DataFrame, keys: Sequence[str], layout: BlockLayout) -> DataFrame:
+    """Gather the rows of ``pack_strips`` into blocks.
 
-    Repeated rows count once, and NaN and infinite values become null. ``positions`` are those of the first
-    feed, so with several feeds use only the blocks of recordings in which they agree.
+    ``positions`` are those of the first feed, so with several feeds use only the recordings in which they agree.
     """
-    strips = pack_strips(feeds, keys)
     channels = channels_of(strips, keys)
     strip = F.struct("position", F.get("held", 0).alias("held"), *channels)
     positions = F.transform("strips", lambda each: slot_positions(each["position"], each["held"]))
@@ -95,8 +93,8 @@ def segment(
 
     Returns the keys, ``window_idx`` and an array per channel.
     """
-    feed = samples.select(*keys, "sample_idx", *channels)
-    return cut_windows(pack_blocks([feed], keys, BlockLayout.for_windows(windowing)), keys, windowing)
+    strips = pack_strips([samples.select(*keys, "sample_idx", *channels)], keys)
+    return cut_windows(pack_blocks(strips, keys, BlockLayout.for_windows(windowing)), keys, windowing)
 
 
 def cut_windows(blocks: DataFrame, keys: Sequence[str], windowing: Windowing) -> DataFrame:

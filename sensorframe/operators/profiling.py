@@ -68,7 +68,7 @@ def jump_quantiles(acc: DataFrame, classes: Sequence[str] = CLASSES) -> DataFram
     A sample's jump is its smaller distance to its two raw neighbours, which the spike threshold is held against.
     """
     layout = BlockLayout(before=1, after=1)
-    blocks = pack_blocks([labelled_channels(acc, "acc", classes)], RECORDING_KEY, layout)
+    blocks = pack_blocks(pack_strips([labelled_channels(acc, "acc", classes)], RECORDING_KEY), RECORDING_KEY, layout)
     # Zipping each array with itself, shifted by one and by two, puts every sample between its neighbours.
     shifted = {
         f"{name}_{side}": F.slice(name, start, F.size(name))

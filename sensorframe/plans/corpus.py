@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sensorframe.operators import alignment, balancing, fusion, inventory, window_counts
 from sensorframe.operators.blocks import BlockLayout, cut_listed_windows, pack_blocks
 from sensorframe.operators.skew import explode_range, lookup_join
+from sensorframe.operators.strips import pack_strips
 from sensorframe.schemas import RECORDING_KEY
 from sensorframe.settings import DatasetSettings
 from sensorframe.sources import decoding
@@ -45,23 +46,22 @@ class Corpus(ABC):
         """What is left out, with its ``reason``."""
 
     @abstractmethod
-    def blocks(self) -> DataFrame:
-        """The channel values in blocks of ``layout``."""
+    def blocks(self, recordings: DataFrame | None = None) -> DataFrame:
+        """The channel values in blocks: all of them, or those of some ``recordings``."""
 
     def examples(self, plan: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda raw: raw) -> DataFrame:
         """Cut the windows of spans from ``balancing.plan_copies``, ``prepare`` each once, and repeat it.
 
         One endurance recording makes its subject's factors huge. A class with a huge factor has few windows, so
-        its blocks are picked out of the same shuffle, and only those windows move again to spread the copying.
+        its recordings are read apart, and only their windows are shuffled again to spread the copying.
         """
-        plan, blocks = checkpoint(plan), self.blocks()
+        plan = checkpoint(plan)
         has_few_copies = F.col("factor") <= COPIES_IN_PLACE
-        examples = balancing.repeat_in_place(prepare(self._cut(blocks, plan.where(has_few_copies))))
+        examples = balancing.repeat_in_place(prepare(self._cut(self.blocks(), plan.where(has_few_copies))))
         rare = plan.where(~has_few_copies)
         if rare.isEmpty():
             return examples
-        recordings = rare.select(*RECORDING_KEY).distinct()
-        rare_blocks = lookup_join(blocks, recordings, RECORDING_KEY, "left_semi", spread_by=["block"])
+        rare_blocks = self.blocks(rare.select(*RECORDING_KEY).distinct())
         return examples.unionByName(balancing.repeat_across_tasks(prepare(self._cut(rare_blocks, rare))))
 
     def _cut(self, blocks: DataFrame, spans: DataFrame) -> DataFrame:
@@ -88,8 +88,11 @@ class FileCorpus(Corpus):
     def quarantine(self) -> DataFrame:
         return decoding.rejected_files(self._judged)
 
-    def blocks(self) -> DataFrame:
-        return decoding.fuse_blocks(self._identified, self.layout)
+    def blocks(self, recordings: DataFrame | None = None) -> DataFrame:
+        files = self._identified
+        if recordings is not None:
+            files = lookup_join(files, recordings, RECORDING_KEY, "left_semi")
+        return decoding.fuse_blocks(files, self.layout)
 
 
 class FeedCorpus(Corpus):
@@ -97,7 +100,7 @@ class FeedCorpus(Corpus):
 
     def __init__(self, acc: DataFrame, ppg: DataFrame, settings: DatasetSettings = DatasetSettings()) -> None:
         super().__init__(settings)
-        self._feeds = fusion.labelled_feeds(acc, ppg, settings.classes)
+        self._strips = pack_strips(fusion.labelled_feeds(acc, ppg, settings.classes), RECORDING_KEY)
         self._stretches = checkpoint(window_counts.find_stretches(acc, ppg))
 
     def spans(self) -> DataFrame:
@@ -110,5 +113,9 @@ class FeedCorpus(Corpus):
         recordings = window_counts.measure_recordings(self._stretches, self.settings.windowing, self.settings.classes)
         return alignment.dropped_recordings(recordings)
 
-    def blocks(self) -> DataFrame:
-        return pack_blocks(self._feeds, RECORDING_KEY, self.layout)
+    def blocks(self, recordings: DataFrame | None = None) -> DataFrame:
+        strips = self._strips
+        if recordings is not None:
+            # If the recordings are few enough to broadcast, Spark pushes this join down to the scans.
+            strips = lookup_join(strips, recordings, RECORDING_KEY, "left_semi", spread_by=["sample_idx"])
+        return pack_blocks(strips, RECORDING_KEY, self.layout)

@@ -4,10 +4,8 @@ import re
 
 import pytest
 
-from sensorframe.operators import balancing
 from sensorframe.plans import corpus
 from sensorframe.queries import balance, datasets, files, windows
-from sensorframe.sources.tables import read_feeds, read_table
 
 
 @pytest.fixture
@@ -36,20 +34,12 @@ def test_channel_values_are_read_once_and_not_shuffled_after_they_are_packed(pla
     assert any("collect_list(struct(position" in line for line in plan[:first_shuffle])
 
 
-@pytest.mark.parametrize("column", ["acc_x", "file_bytes"])
-def test_rare_classes_are_picked_out_of_the_same_shuffle_without_a_second_scan(plan_of, monkeypatch, column):
-    def balanced(spark, data_dir):
-        if column == "acc_x":
-            recordings = corpus.FeedCorpus(*read_feeds(spark, data_dir))
-        else:
-            recordings = corpus.FileCorpus(read_table(spark, data_dir, "recording_files"))
-        copies = balancing.plan_copies(recordings.spans(), read_table(spark, data_dir, "subject_splits"))
-        return recordings.examples(copies)
-
+def test_rare_classes_are_picked_out_before_their_samples_are_grouped(plan_of, monkeypatch):
     monkeypatch.setattr(corpus, "COPIES_IN_PLACE", 1)
-    plan = plan_of(balanced)
-    assert any(re.search("BroadcastHashJoin.*LeftSemi", line) for line in plan)
-    assert sum(column in scan for scan in scans(plan)) == 1
+    plan = plan_of(balance.oversample_windows)
+    joins = [number for number, line in enumerate(plan) if re.search("BroadcastHashJoin.*LeftSemi", line)]
+    below = [next(line for line in plan[number:] if re.search("Aggregate|Exchange|Scan", line)) for number in joins]
+    assert len(scans(below)) == len(joins) == 2
 
 
 def test_the_feeds_are_filtered_and_pruned_at_the_scan(plan_of):
