@@ -26,6 +26,7 @@ from sensorframe.operators.blocks import BlockLayout, unpack_blocks
 from sensorframe.operators.fusion import fuse_blocks
 from sensorframe.operators.skew import lookup_join
 from sensorframe.schemas import BLOCK_KEY, CHANNELS, CLASSES, PPG_CHANNELS, RECORDING_KEY
+from sensorframe.session import task_count
 from sensorframe.storage import checkpoint
 
 # The rules look at filled neighbours, and filling a neighbour looks one sample further.
@@ -124,6 +125,8 @@ def _find_exits(lanes: DataFrame) -> DataFrame:
 
     block = F.col("block")
     offered = doubtful.select(*_CHAIN_KEY, (block + 1).alias("block"), F.col("exits").alias("entries"))
+    # Open lanes compress so well that Spark would merge them into a few tasks, but each is much work.
+    open_lanes = open_lanes.repartition(task_count(lanes.sparkSession), *_LANE_KEY)
     tables = open_lanes.join(offered, list(_LANE_KEY), "left").select(
         *_LANE_KEY,
         (block - 1).alias("source"),

@@ -60,6 +60,8 @@ def test_an_overlap_as_long_as_the_window_is_rejected(spark, odd_dir, tmp_path):
     [
         ("list --input {tables}", "sensor"),
         ("ingest --input {tables} --output {output}", "sample_idx"),
+        ("preprocess --input {tables} --workspace {output} --subject-splits {tables}/subject_splits.parquet", "n_rows"),
+        ("score --input {tables} --source feeds --output {output}", "model_version"),
         ("release --input {tables} --workspace {output}", "is_new"),
         ("history --workspace {output}", "n_rows"),
         ("stream stream_run_accuracy --input {tables} --output {output}", "below_threshold"),

@@ -48,6 +48,19 @@ def test_gradients_pass_through_dropout_and_the_batch_statistics(rates):
             np.testing.assert_allclose(found[name], gradient, atol=tolerance, err_msg=name)
 
 
+def test_dropping_vanished_gradients_changes_nothing_over_a_whole_window():
+    inputs, labels = odd_study.network_inputs(odd_study.short_examples(1, per_class=1, n_steps=1200))
+    network = Network(1200, TENSORS).normalized_for(moments_of(inputs))
+    *_, d_stack = lstm.loss_and_gradient(network.stack(), inputs.transpose(1, 2, 0), labels)
+    gradients = network.tensor_gradients(d_stack, moments_of(inputs))
+
+    direction = odd_study.network_tensors((3, 2, 3, 2), seed=9)
+    nudged = TENSORS | {name: TENSORS[name] + 1e-30j * direction[name] for name in gradients}
+    slope = plain.mean_loss(plain.logits(nudged, inputs, batch_statistics=True), labels).imag / 1e-30
+    found = sum((gradient * direction[name]).sum() for name, gradient in gradients.items()) / len(labels)
+    assert found == pytest.approx(slope, rel=1e-11)
+
+
 def test_the_moments_of_two_batches_add_up_to_those_of_both():
     pooled, whole = moments_of(INPUTS[:2]) + moments_of(INPUTS[2:] + 9), moments_of([*INPUTS[:2], *INPUTS[2:] + 9])
     np.testing.assert_allclose(pooled.mean, whole.mean)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorframe.errors import SchemaError, UnknownVersion
-from sensorframe.plans import preprocessing
+from sensorframe.plans import preprocessing, publishing
 from sensorframe.queries import jobs
 from sensorframe.settings import DatasetSettings
 from sensorframe.sources.dataset_store import EXAMPLES, QUARANTINE, SUBJECT_INDEX, DatasetStore
@@ -86,7 +86,7 @@ def test_a_stopped_run_publishes_nothing_and_its_restart_keeps_what_it_wrote(spa
     with pytest.raises(Exception, match="stopped"):
         store.publish(examples(2, 3, 3), settings, subjects=failing, run_key="night/1")
     assert store.versions() == [0] == [store.registered_version()]
-    assert rows_of(store.read(SUBJECT_INDEX)) == [(1, 2)]
+    assert rows_of(publishing.audit_index(store)) == [(1, 2, 2)]
 
     restarted = DatasetStore(spark, store.root, store.name)
     with pytest.raises(ValueError, match="was started with"):

@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from sensorframe.errors import DataError, SettingsError, UnknownVersion
+from sensorframe.model.weights import load_network
 from sensorframe.operators import metrics, runs, splits
 from sensorframe.operators.versions import DatasetVersion
 from sensorframe.plans import releasing, training, workflow
@@ -88,6 +89,27 @@ def test_a_failing_run_leaves_the_registry_alone(spark, workspace, extra_rows, t
     assert registry_of(workspace) == REGISTERED
 
 
+def test_a_sweep_logs_every_trial_and_keeps_the_chosen_network(spark, workspace, monkeypatch):
+    monkeypatch.setattr(training, "MAX_LOGGED_SUBJECTS", 2)
+    lists, log = splits.split_lists(spark, [0], [1], [2]), workspace.log
+    candidates = [PASSING, PASSING.with_widths(2, 3, 2, 3)]
+    trials = training.sweep_and_log(dataset_of(spark, ROWS), candidates, lists, log).collect()
+
+    assert [(trial.n_train, trial.n_validation) for trial in trials] == [(72, 12)] * 2
+    for table, n_rows in [("params", 16), ("metrics", 2)]:
+        assert rows_of(log.read(table).groupBy("run_id").count()) == sorted((t.run_id, n_rows) for t in trials)
+    (chosen,) = [trial for trial in trials if trial.chosen]
+    assert load_network(spark, log.artifact_path(chosen.run_id, "weights")).n_weights == chosen.n_weights
+    stored_lists = log.read("params").where("param_name = 'test_subjects'").first().param_value
+    assert rows_of(spark.read.parquet(stored_lists)) == rows_of(lists)
+
+
+@pytest.mark.parametrize(("model_name", "message"), [("absent", "no registered version"), ("other", "not trained")])
+def test_only_a_model_trained_in_the_workspace_can_be_loaded_from_it(workspace, model_name, message):
+    with pytest.raises(UnknownVersion, match=message):
+        workspace.released_model(model_name)
+
+
 def test_unknown_versions_and_subjects_are_rejected_before_training(spark, odd_dir, workspace):
     with pytest.raises(UnknownVersion):
         jobs.train_and_release(spark, odd_dir, TrainingSettings(data_version=11))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorframe.model import sums
-from sensorframe.operators import ordering, skew
+from sensorframe.operators import examples, ordering, skew
 from sensorframe.plans import corpus
 from sensorframe.queries import balance, balance_sql, datasets, datasets_sql, feeds, feeds_sql, runs, runs_sql
 from tests.support.tables import assert_same_table, frame, rows_of, run_sql
@@ -65,6 +65,13 @@ def test_one_long_range_is_expanded_by_many_tasks(spark):
     assert largest_share(expanded) < 0.25
 
 
+def test_examples_are_shuffled_for_one_pass_only_if_they_lie_in_few_splits(spark):
+    n_splits = 2 * examples.SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    few, many = (spark.range(4000, numPartitions=n).toDF("example_id") for n in (1, n_splits))
+    assert largest_share(examples.spread_if_small(few)) < 0.25
+    assert examples.spread_if_small(many) is many
+
+
 def test_running_aggregates_carry_over_from_slice_to_slice(spark, large_cluster):
     values = random.Random(0).choices(range(-5, 1000), k=600)
     groups = ["a"] * 400 + ["b"] * 199 + ["c"]

@@ -3,11 +3,12 @@
 import pytest
 
 from sensorframe.errors import DataError
-from sensorframe.operators import blocks, window_counts
+from sensorframe.operators import blocks, fusion, window_counts
 from sensorframe.plans import ingestion
+from sensorframe.queries import feeds_sql
 from sensorframe.settings import Windowing
 from sensorframe.sources.tables import read_feeds
-from tests.support.tables import frame, rows_of
+from tests.support.tables import assert_same_table, frame, rows_of, run_sql
 
 POSITIONS = [*range(10), *range(11, 30), *range(4700, 10_000), 2**40, *range(2**40 + 2, 2**40 + 20)]
 
@@ -47,6 +48,10 @@ def test_fusion_reports_what_it_drops_and_fails_on_it_in_strict_mode(spark, odd_
     ]
 
 
+def test_fusion_finds_the_unmatched_recordings_itself_if_it_is_not_told(spark, odd_dir):
+    assert_same_table(fusion.fuse_samples(*read_feeds(spark, odd_dir)), run_sql(odd_dir, feeds_sql.FUSED_SAMPLES))
+
+
 def test_strict_fusion_lets_other_activities_pass(spark, odd_dir, tmp_path):
     acc, ppg = (feed.where("subject_id = 3") for feed in read_feeds(spark, odd_dir))
     fused = ingestion.fuse_feeds(acc, ppg, f"{tmp_path}/dropped", ["walk", "rest "], strict=True)
