@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from sensorframe.functions import arrow_lists
 
-ROWS_PER_PACKING = 32_768
+# Enough for packets of many rows even if the rows of all keys come mixed.
+ROWS_PER_PACKING = 131_072
 
 _NUMPY_TYPES = {"double": "f8", "bigint": "i8", "int": "i4", "boolean": "?", "timestamp_ntz": "M8[us]"}
 _SPARK_TYPES = {np.dtype(code): name for name, code in _NUMPY_TYPES.items()}
