@@ -10,8 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.errors import SettingsError
-from sensorframe.llm import bpe, language, mixing, quality, sharding
+from sensorframe.llm import (
+    approximate_search,
+    bpe,
+    exact_search,
+    jaccard,
+    language,
+    line_dedup,
+    mixing,
+    pii,
+    quality,
+    sharding,
+)
 from sensorframe.llm.frames import settle
+from sensorframe.llm.pii_candidates import KINDS
+from sensorframe.llm.pii_examples import made_up_examples
 from sensorframe.llm.tables import read_corpus_table
 from sensorframe.llm.words import word_count
 
@@ -19,6 +32,7 @@ SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 N_SHARDS, RECORD_HEADER_BYTES = 40, 16
 VOCABULARY_FILE = "word_bpe_49k.json"
 QUALITY_PASS_MARK = 0.3
+QUERY_EVERY, N_NEIGHBOURS, VECTOR_SCALE = 50, 5, 256
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +62,28 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that also occur earlier in the corpus, and where those were."""
+    return line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, its number of tokens and the SHA-256 digests of their ids and of their decoded text."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return bpe.encode_with_digests(docs, standard_vocabulary(tokenizer_dir)).drop("token_ids")
 
 
+def search_exactly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product, in steps of 1/256 per component."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return exact_search.top_inner_products(_query_vectors(vectors), vectors, N_NEIGHBOURS, scale=VECTOR_SCALE)
+
+
+def cluster_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of four-word shingles, and its group under links of at least 85% Jaccard similarity."""
+    return jaccard.cluster_documents(read_corpus_table(spark, data_dir, "documents"), width=4, min_percent=85)
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, by a ranker that never saw the labels of the held-out fifth."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -63,6 +93,22 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted)
 
 
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document all ``spans`` of personal data, with counts and a digest of those in the standard forms."""
+    model = pii.fit_span_model(made_up_examples(spark))
+    found = pii.with_pii_spans(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = F.sha2(listed(certain), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned without the held-out third. ``rejected`` marks a narrow margin."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(3) == 1
@@ -72,6 +118,12 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), guess, "score", "margin", rejected.alias("rejected"))
 
 
+def search_approximately(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five nearest others by cosine that an index of one-bit codes finds."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return approximate_search.build_index(vectors).search(_query_vectors(vectors), N_NEIGHBOURS)
+
+
 def standard_mix(docs: DataFrame, size: Column) -> mixing.MixPlan:
     """Sources weigh 5, 2 and 1 in turn and share one and a half times the corpus; none is used more than twice."""
 
@@ -94,5 +146,9 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary(os.path.join(folder, VOCABULARY_FILE))
 
 
+def _query_vectors(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
