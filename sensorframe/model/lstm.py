@@ -10,6 +10,7 @@ and Chen et al. (2016) for recomputing activations in place of storing them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -139,25 +140,30 @@ class _ForwardPass:
 
     def backward(self, d_features: np.ndarray) -> list[np.ndarray]:
         """From the gradient of ``features``, that of each layer's matrix."""
-        d_matrices = [np.zeros_like(layer.matrix) for layer in self.layers]
+        d_matrices = [np.zeros(layer.matrix.shape) for layer in self.layers]
         d_states = [layer.zero_state for layer in self.layers]
         d_states[-1] = (self.dropout.apply(d_features.T, -1), d_states[-1][1])
-        # Below this a gradient is lost in the rounding of the sums, and would soon turn into slow subnormal numbers.
-        vanished = np.finfo(d_features.dtype).eps ** 2
+        # Gradients fade on the way back, into slow subnormal numbers. So the states' gradients are kept near 1, and
+        # their true size is carried as a power of two, which loses nothing.
+        exponent = 0
         for segment, steps in reversed(list(enumerate(self.segments))):
             traces = self.traces(segment)
             d_outputs = np.zeros_like(traces[-1].outputs)
             for number, layer in reversed(list(enumerate(self.layers))):
                 d_matrix, d_inputs, d_states[number] = layer.backward(traces[number], d_outputs, d_states[number])
-                d_matrices[number] += d_matrix
+                d_matrices[number] += np.ldexp(d_matrix.astype(float), exponent)
                 if number > 0:
                     d_outputs = self.dropout.apply(d_inputs, number - 1, steps)
-            d_states = [np.where(np.abs(d_state) < vanished, 0, d_state) for d_state in d_states]
-            if not any(d_state.any() for d_state in d_states):
-                break
+            shift = math.frexp(max(np.abs(d_state).max() for d_state in d_states))[1]
+            d_states = [_without_subnormals(np.ldexp(d_state, -shift)) for d_state in d_states]
+            exponent += shift
         return d_matrices
 
 
+def _without_subnormals(values: np.ndarray) -> np.ndarray:
+    return np.where(np.abs(values) < np.finfo(values.dtype).tiny, 0, values)
+
+
 def features(stack: Stack, signals: np.ndarray) -> np.ndarray:
     """The last LSTM layer's last output, one row per example."""
     return _ForwardPass(stack, signals, NO_DROPOUT).features

@@ -48,17 +48,29 @@ def test_gradients_pass_through_dropout_and_the_batch_statistics(rates):
             np.testing.assert_allclose(found[name], gradient, atol=tolerance, err_msg=name)
 
 
-def test_dropping_vanished_gradients_changes_nothing_over_a_whole_window():
+@pytest.mark.parametrize(("precision", "tolerance"), [(np.float64, 1e-11), (np.float32, 1e-3)])
+@pytest.mark.parametrize("forget_bias", [0, 7], ids=["short memory", "long memory"])
+def test_the_gradient_covers_every_step_of_a_whole_window(monkeypatch, precision, tolerance, forget_bias):
     inputs, labels = odd_study.network_inputs(odd_study.short_examples(1, per_class=1, n_steps=1200))
-    network = Network(1200, TENSORS).normalized_for(moments_of(inputs))
-    *_, d_stack = lstm.loss_and_gradient(network.stack(), inputs.transpose(1, 2, 0), labels)
+    tensors, rates = TENSORS | {"lstm1.bias": TENSORS["lstm1.bias"] + np.repeat([-5, forget_bias, 0, 0], 2)}, (0.1,) * 3
+    network = Network(1200, tensors).normalized_for(moments_of(inputs))
+    stack = [matrix.astype(precision) for matrix in network.stack()]
+    dropout, steps, backward = lstm.Dropout.draw(stack, rates, 1200, np.arange(3)), [], lstm._Layer.backward
+
+    def count_steps(layer, trace, *gradients):
+        steps.append(len(trace.outputs))
+        return backward(layer, trace, *gradients)
+
+    monkeypatch.setattr(lstm._Layer, "backward", count_steps)
+    *_, d_stack = lstm.loss_and_gradient(stack, inputs.transpose(1, 2, 0), labels, dropout)
     gradients = network.tensor_gradients(d_stack, moments_of(inputs))
 
+    keep = [np.moveaxis(kept, -1, 0).reshape(3, -1, kept.shape[-2]) / 0.9 for kept in dropout.kept]
     direction = odd_study.network_tensors((3, 2, 3, 2), seed=9)
-    nudged = TENSORS | {name: TENSORS[name] + 1e-30j * direction[name] for name in gradients}
-    slope = plain.mean_loss(plain.logits(nudged, inputs, batch_statistics=True), labels).imag / 1e-30
+    nudged = tensors | {name: tensors[name] + 1e-30j * direction[name] for name in gradients}
+    slope = plain.mean_loss(plain.logits(nudged, inputs, batch_statistics=True, keep=keep), labels).imag / 1e-30
     found = sum((gradient * direction[name]).sum() for name, gradient in gradients.items()) / len(labels)
-    assert found == pytest.approx(slope, rel=1e-11)
+    assert sum(steps) == 3 * 1200 and found == pytest.approx(slope, rel=tolerance)
 
 
 def test_the_moments_of_two_batches_add_up_to_those_of_both():
