@@ -1,7 +1,7 @@
 """Blocks: the bounded pieces in which recordings of any length are worked on.
 
 A block row has its recording's key, its ``block`` number, one array per channel, and the rising ``positions`` of
-their elements, counted from the block's start. A hole shows as skipped or null positions. The block also carries
+their elements, counted from the block's start. A hole shows as skipped positions. The block also carries
 a margin of its neighbours' samples, so windows and neighbour rules need no further shuffle, and no task ever
 holds a whole recording.
 """
@@ -11,13 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.functions.integers import div, explode_below
-from sensorframe.functions.signals import has_missing
-from sensorframe.operators.strips import STRIP_SAMPLES, channels_of, pack_strips, slot_positions
+from sensorframe.functions.signals import finite
 from sensorframe.settings import Windowing
 
 BLOCK_SAMPLES = 4800
@@ -42,37 +42,33 @@ def windows_per_block(windowing: Windowing) -> int:
     return max(1, BLOCK_SAMPLES // windowing.stride, math.ceil(windowing.overlap / windowing.stride))
 
 
-def assign_blocks(samples: DataFrame, layout: BlockLayout, n_samples: int = 1) -> DataFrame:
-    """Add the ``block`` and ``position`` of rows that each hold ``n_samples`` from ``sample_idx`` on.
-
-    A row that reaches into another block or its margin is repeated for that block.
-    """
+def assign_blocks(samples: DataFrame, layout: BlockLayout) -> DataFrame:
+    """Add each sample's ``block`` and ``position``. A sample in another block's margin is repeated for that block."""
     index = F.col("sample_idx")
-    block = div(index + (n_samples - 1 + layout.before), layout.length)
-    if layout.before or layout.after or n_samples > 1:
+    block = div(index + layout.before, layout.length)
+    if layout.before or layout.after:
         first_block = div(F.greatest(index - layout.after, F.lit(0)), layout.length)
         block = F.explode(F.sequence(first_block, block))
     position = (index - F.col("block") * layout.length).cast("int")
     return samples.withColumn("block", block).withColumn("position", position)
 
 
-def pack_blocks(strips: DataFrame, keys: Sequence[str], layout: BlockLayout) -> DataFrame:
-    """Gather the rows of ``pack_strips`` into blocks.
+def pack_blocks(feeds: Sequence[DataFrame], keys: Sequence[str], layout: BlockLayout) -> DataFrame:
+    """Gather feeds of ``keys``, ``sample_idx`` and channel columns into blocks. NaN and infinite values become null.
 
-    ``positions`` are those of the first feed, so with several feeds use only the recordings in which they agree.
+    This is the only shuffle of the values. Before it, each task merges its samples of a block into a set, so no flood
+    of repeated deliveries makes a block grow. ``positions`` are those of the first feed, so with several feeds use only
+    the recordings in which they agree.
     """
-    channels = channels_of(strips, keys)
-    strip = F.struct("position", F.get("held", 0).alias("held"), *channels)
-    positions = F.transform("strips", lambda each: slot_positions(each["position"], each["held"]))
-    arrays = [F.flatten(positions).alias("positions"), *(F.flatten(f"strips.{name}").alias(name) for name in channels)]
-    return (
-        assign_blocks(strips, layout, STRIP_SAMPLES)
-        # A block's strips are scattered over all tasks by now, so there is nothing to combine before the shuffle.
-        .repartition(*keys, "block")
-        .groupBy(*keys, "block")
-        .agg(F.sort_array(F.collect_list(strip)).alias("strips"))
-        .select(*keys, "block", *arrays)
-    )
+    placed, gathered, arrays = [], [], [F.col("feed_0.position").alias("positions")]
+    for number, feed in enumerate(feeds):
+        own, channels = f"feed_{number}", feed.drop(*keys, "sample_idx").dtypes
+        values = (finite(F.col(name)).alias(name) if kind == "double" else name for name, kind in channels)
+        placed.append(assign_blocks(feed, layout).select(*keys, "block", F.struct("position", *values).alias(own)))
+        gathered.append(F.sort_array(F.collect_set(own)).alias(own))
+        arrays += [f"{own}.{name}" for name, _ in channels]
+    samples = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed)
+    return samples.groupBy(*keys, "block").agg(*gathered).select(*keys, "block", *arrays)
 
 
 def unpack_blocks(blocks: DataFrame, keys: Sequence[str], layout: BlockLayout) -> DataFrame:
@@ -93,8 +89,8 @@ def segment(
 
     Returns the keys, ``window_idx`` and an array per channel.
     """
-    strips = pack_strips([samples.select(*keys, "sample_idx", *channels)], keys)
-    return cut_windows(pack_blocks(strips, keys, BlockLayout.for_windows(windowing)), keys, windowing)
+    feed = samples.select(*keys, "sample_idx", *channels)
+    return cut_windows(pack_blocks([feed], keys, BlockLayout.for_windows(windowing)), keys, windowing)
 
 
 def cut_windows(blocks: DataFrame, keys: Sequence[str], windowing: Windowing) -> DataFrame:
@@ -123,8 +119,7 @@ def _slice_windows(blocks: DataFrame, kept: Sequence[str], channels: Sequence[st
     is_in_place = F.get("positions", first_position) == first_position
     found = F.when(is_in_place, first_position + 1).otherwise(F.array_position("positions", first_position))
     start = F.col("_start")
-    skips_none = F.get("positions", start + (windowing.size - 2)) == first_position + (windowing.size - 1)
-    is_whole = skips_none & ~has_missing(F.slice("positions", start, windowing.size))
+    is_whole = F.get("positions", start + (windowing.size - 2)) == first_position + (windowing.size - 1)
     return (
         blocks.withColumn("_start", found.cast("int"))
         .where(F.when(start > 0, is_whole))

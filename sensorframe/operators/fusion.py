@@ -42,7 +42,7 @@ def labelled_feeds(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CLAS
 def fuse_blocks(acc: DataFrame, ppg: DataFrame, layout: BlockLayout, classes: Sequence[str] = CLASSES) -> DataFrame:
     """The kept recordings as blocks with all four channels."""
     feeds = labelled_feeds(acc, ppg, classes)
-    blocks = pack_blocks(pack_strips(feeds, RECORDING_KEY), RECORDING_KEY, layout)
+    blocks = pack_blocks(feeds, RECORDING_KEY, layout)
     kept = _kept_blocks(position_words(*feeds, RECORDING_KEY), layout)
     # The verdicts join on the key that the blocks were just grouped by, so the blocks stay in place.
     return blocks.join(kept.hint("shuffle_hash"), list(BLOCK_KEY), "left_semi")

@@ -48,7 +48,7 @@ def pack_strips(feeds: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 def unpack_strips(strips: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per sample of the first feed, with its ``sample_idx`` and channels."""
     slot = F.col("slot")
-    values = [F.get(name, slot).alias(name) for name in channels_of(strips, keys)]
+    values = [F.get(name, slot).alias(name) for name in _channels(strips, keys)]
     return (
         strips.withColumn("slot", explode_below(STRIP_SAMPLES))
         .where(F.bit_get(F.get("held", 0), slot) == 1)
@@ -56,13 +56,5 @@ def unpack_strips(strips: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def slot_positions(first: Column, held: Column) -> Column:
-    """The positions of a strip's slots, counted from ``first``; null for an empty slot."""
-    every = F.sequence(first, first + (STRIP_SAMPLES - 1))
-    some = F.transform(every, lambda position, slot: F.when(F.bit_get(held, slot) == 1, position))
-    return F.when(F.bit_count(held) == STRIP_SAMPLES, every).otherwise(some)
-
-
-def channels_of(strips: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The names of the channel arrays."""
+def _channels(strips: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in strips.columns if name not in (*keys, "sample_idx", "held")]

@@ -27,7 +27,7 @@ from sensorframe.operators.fusion import fuse_blocks
 from sensorframe.operators.skew import lookup_join
 from sensorframe.schemas import BLOCK_KEY, CHANNELS, CLASSES, PPG_CHANNELS, RECORDING_KEY
 from sensorframe.session import task_count
-from sensorframe.storage import checkpoint
+from sensorframe.storage import checkpoint, reusing_shuffles
 
 # The rules look at filled neighbours, and filling a neighbour looks one sample further.
 LAYOUT = BlockLayout(before=2, after=2)
@@ -45,7 +45,7 @@ def clean_recordings(acc: DataFrame, ppg: DataFrame, classes: Sequence[str] = CL
 
     The first and last sample of a run never change. Returns one row per fused sample.
     """
-    blocks = checkpoint(fuse_blocks(acc, ppg, LAYOUT, classes))
+    blocks = reusing_shuffles(fuse_blocks(acc, ppg, LAYOUT, classes))
     lanes = blocks.unpivot([*BLOCK_KEY, "positions"], list(CHANNELS), "channel", "samples")
     # Here NaN stands for an exit that ends up missing, and null for a lane that needs no entry.
     exit_value = F.nvl(F.get("exits", 0), F.lit(math.nan))

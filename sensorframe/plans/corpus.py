@@ -1,8 +1,7 @@
-"""A corpus of recordings, read in two passes whether it comes as files or as sensor feeds.
+"""A corpus of recordings, worked on in two steps whether it comes as files or as sensor feeds.
 
-A light first pass judges the recordings and counts their windows, which settles the quarantine and the class
-balance. The second pass gathers the channel values into blocks, and cuts, prepares and copies the windows where
-those land.
+The first judges the recordings and counts their windows, which settles the quarantine and the class balance. The
+second gathers the channel values into blocks, and cuts, prepares and copies the windows where those land.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from sensorframe.operators import alignment, balancing, fusion, inventory, window_counts
 from sensorframe.operators.blocks import BlockLayout, cut_listed_windows, pack_blocks
 from sensorframe.operators.skew import explode_range, lookup_join
-from sensorframe.operators.strips import pack_strips
 from sensorframe.schemas import RECORDING_KEY
 from sensorframe.settings import DatasetSettings
 from sensorframe.sources import decoding
@@ -76,8 +74,8 @@ class FileCorpus(Corpus):
     def __init__(self, files: DataFrame, settings: DatasetSettings = DatasetSettings()) -> None:
         super().__init__(settings)
         self._files = files
-        self._identified = inventory.recording_files(files, settings.classes)
-        self._judged = checkpoint(decoding.judge_files(self._identified))
+        self._decoded = decoding.decode_files(inventory.recording_files(files, settings.classes), self.layout)
+        self._judged = checkpoint(decoding.judge_files(self._decoded.files))
 
     def spans(self) -> DataFrame:
         return decoding.window_spans(self._judged, self.settings.windowing)
@@ -89,10 +87,10 @@ class FileCorpus(Corpus):
         return decoding.rejected_files(self._judged)
 
     def blocks(self, recordings: DataFrame | None = None) -> DataFrame:
-        files = self._identified
+        blocks = self._decoded.blocks
         if recordings is not None:
-            files = lookup_join(files, recordings, RECORDING_KEY, "left_semi")
-        return decoding.fuse_blocks(files, self.layout)
+            blocks = lookup_join(blocks, recordings, RECORDING_KEY, "left_semi", spread_by=["block"])
+        return decoding.fuse_blocks(blocks)
 
 
 class FeedCorpus(Corpus):
@@ -100,7 +98,7 @@ class FeedCorpus(Corpus):
 
     def __init__(self, acc: DataFrame, ppg: DataFrame, settings: DatasetSettings = DatasetSettings()) -> None:
         super().__init__(settings)
-        self._strips = pack_strips(fusion.labelled_feeds(acc, ppg, settings.classes), RECORDING_KEY)
+        self._feeds = fusion.labelled_feeds(acc, ppg, settings.classes)
         self._stretches = checkpoint(window_counts.find_stretches(acc, ppg))
 
     def spans(self) -> DataFrame:
@@ -114,8 +112,7 @@ class FeedCorpus(Corpus):
         return alignment.dropped_recordings(recordings)
 
     def blocks(self, recordings: DataFrame | None = None) -> DataFrame:
-        strips = self._strips
+        feeds = self._feeds
         if recordings is not None:
-            # If the recordings are few enough to broadcast, Spark pushes this join down to the scans.
-            strips = lookup_join(strips, recordings, RECORDING_KEY, "left_semi", spread_by=["sample_idx"])
-        return pack_blocks(strips, RECORDING_KEY, self.layout)
+            feeds = [lookup_join(feed, recordings, RECORDING_KEY, "left_semi", spread_by=["sample_idx"]) for feed in feeds]
+        return pack_blocks(feeds, RECORDING_KEY, self.layout)

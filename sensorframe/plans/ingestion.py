@@ -16,10 +16,11 @@ from sensorframe.sources import decoding
 
 def decode_sensor_files(files: DataFrame, sensor: str, report_path: str, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Write one sensor's unreadable files with their ``reason`` to ``report_path``, and return the others' samples."""
-    identified = inventory.recording_files(files, classes)
-    unreadable = decoding.inspect_files(identified.where(F.col("sensor") == sensor)).where("fault IS NOT NULL")
+    own_files = inventory.recording_files(files, classes).where(F.col("sensor") == sensor)
+    decoded = decoding.decode_files(own_files, columns=decoding.FORMATS[sensor].columns)
+    unreadable = decoded.files.where("fault IS NOT NULL")
     unreadable.select("file_path", F.col("fault").alias("reason")).write.parquet(report_path)
-    return decoding.decode_samples(identified, sensor)
+    return decoding.sensor_samples(decoded.blocks)
 
 
 def ingest_files(
@@ -30,12 +31,12 @@ def ingest_files(
     The quarantine names each unpaired, unreadable or unequal file with its reason. With ``strict`` any such
     file fails the job before a sample is written.
     """
-    identified = inventory.recording_files(files, classes)
-    rejected = decoding.rejected_files(decoding.judge_files(identified))
+    decoded = decoding.decode_files(inventory.recording_files(files, classes))
+    rejected = decoding.rejected_files(decoding.judge_files(decoded.files))
     quarantine = storage.write_table(rejected, f"{output_dir}/quarantine")
     if strict:
         fail_on(quarantine, "some recording files cannot be fused")
-    return storage.write_table(conform(decoding.fuse_samples(identified), FUSED_SAMPLES), f"{output_dir}/samples")
+    return storage.write_table(conform(decoding.fuse_samples(decoded.blocks), FUSED_SAMPLES), f"{output_dir}/samples")
 
 
 def fuse_feeds(

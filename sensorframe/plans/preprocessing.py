@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.operators import balancing, cleaning, inventory
-from sensorframe.operators.examples import example_key, select_keyed
+from sensorframe.operators.examples import select_keyed
 from sensorframe.operators.skew import lookup_join
 from sensorframe.plans.corpus import Corpus, FeedCorpus, FileCorpus
 from sensorframe.schemas import ACC_CHANNELS, CHANNELS, TABLES, conform
 from sensorframe.settings import DatasetSettings
-from sensorframe.sources.dataset_store import EXAMPLES, QUARANTINE, SUBJECT_INDEX, DatasetStore
+from sensorframe.sources.dataset_store import EXAMPLES, QUARANTINE, DatasetStore
 
 
 def preprocess_files(
@@ -49,8 +49,8 @@ def merge_files(
     """Publish a version in which the subjects that ``new_files`` touch are rebuilt.
 
     ``files`` is the whole input store, the new files included. A touched subject is rebuilt from all its
-    files, since a late one can complete a pair and shift the balance. Other subjects' examples are carried
-    over and their files are not decoded. The result equals a full rebuild with the same subject lists.
+    files, since a late one can complete a pair and shift the balance. Other subjects' files are not decoded,
+    and their examples stay where they are. The result equals a full rebuild with the same subject lists.
     """
     previous = store.open()
     classes = previous.settings.classes
@@ -60,14 +60,12 @@ def merge_files(
         return lookup_join(rows, touched, ["subject_id"], how, spread_by=row_key)
 
     touched_files = select(inventory.recording_files(files, classes), "left_semi", ["file_path"])
-    kept_examples = select(previous.examples, "left_anti", example_key(previous.examples))
     kept_quarantine = select(store.read(QUARANTINE, previous.number), "left_anti", ["file_path"])
-    known_subjects = store.read(SUBJECT_INDEX, previous.number).select("subject_id")
     corpus = FileCorpus(touched_files, previous.settings)
-    return store.publish(
-        _balanced_examples(corpus, subject_splits).unionByName(kept_examples),
-        previous.settings,
-        subjects=known_subjects.union(inventory.subjects_with_files(new_files)),
+    return store.replace_subjects(
+        touched,
+        _balanced_examples(corpus, subject_splits),
+        subjects=inventory.subjects_with_files(new_files),
         quarantine=corpus.quarantine().unionByName(kept_quarantine),
         run_key=run_key,
     )

@@ -10,7 +10,6 @@ from sensorframe import storage
 from sensorframe.model.weights import from_table
 from sensorframe.schemas import RAW_RECORDING_KEY
 from sensorframe.settings import TrainingSettings
-from sensorframe.sources.input_store import stream_input_store
 from sensorframe.sources.tables import read_table, stream_feeds, stream_table
 from sensorframe.sources.workspace import Workspace
 from sensorframe.streaming import monitors, sensors, uploads
@@ -19,44 +18,50 @@ from sensorframe.streaming.sinks import StreamOutput
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Fuse each recording once both its files are uploaded, and summarize the stored samples per recording."""
-    return uploads.ingest_uploads(stream_input_store(spark, data_dir), output or _fresh_output(spark)).summarize()
+    return uploads.ingest_uploads(data_dir, output or _fresh_output(spark)).summarize()
 
 
 def stream_fuse_sensors(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Join the live accelerometer and pulse streams sample by sample."""
-    samples = sensors.fused_samples(*stream_feeds(spark, data_dir))
-    return (output or _fresh_output(spark)).append("samples", samples)
+    output = output or _fresh_output(spark)
+    samples = sensors.fused_samples(*stream_feeds(spark, data_dir, output.files_per_batch))
+    return output.append("samples", samples)
 
 
 def stream_prepared_windows(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Emit each cleaned and normalized window as soon as both streams have delivered all its samples."""
-    windows = sensors.prepared_windows(*stream_feeds(spark, data_dir))
-    return (output or _fresh_output(spark)).append("windows", windows)
+    output = output or _fresh_output(spark)
+    windows = sensors.prepared_windows(*stream_feeds(spark, data_dir, output.files_per_batch))
+    return output.append("windows", windows)
 
 
 def stream_activity_scoring(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Score each finished window with the newest saved network, and keep a running verdict per recording."""
+    output = output or _fresh_output(spark)
     model = from_table(read_table(spark, data_dir, "model_weights"))
-    return sensors.score_live(*stream_feeds(spark, data_dir), model, output or _fresh_output(spark)).read()
+    return sensors.score_live(*stream_feeds(spark, data_dir, output.files_per_batch), model, output).read()
 
 
 def stream_recording_progress(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Keep a table of how far each recording has arrived, and whether it is ready for preprocessing."""
-    progress = monitors.recording_progress(*stream_feeds(spark, data_dir))
-    return (output or _fresh_output(spark)).upsert("progress", progress, RAW_RECORDING_KEY).read()
+    output = output or _fresh_output(spark)
+    progress = monitors.recording_progress(*stream_feeds(spark, data_dir, output.files_per_batch))
+    return output.upsert("progress", progress, RAW_RECORDING_KEY).read()
 
 
 def stream_signal_health(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Watch the pulse stream hour by hour for missing values, dropouts and late delivery."""
-    health = monitors.signal_health(stream_table(spark, data_dir, "ppg_samples"))
-    return (output or _fresh_output(spark)).upsert("signal_health", health, monitors.HEALTH_KEY).read()
+    output = output or _fresh_output(spark)
+    health = monitors.signal_health(stream_table(spark, data_dir, "ppg_samples", output.files_per_batch))
+    return output.upsert("signal_health", health, monitors.HEALTH_KEY).read()
 
 
 def stream_run_accuracy(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:
     """Keep each model's daily accuracy current as predictions are logged, flagging days below the threshold."""
-    predictions, runs = stream_table(spark, data_dir, "run_predictions"), read_table(spark, data_dir, "training_runs")
-    days = monitors.daily_accuracy(predictions, runs)
-    return (output or _fresh_output(spark)).upsert("daily_accuracy", days, monitors.ACCURACY_KEY).read()
+    output = output or _fresh_output(spark)
+    predictions = stream_table(spark, data_dir, "run_predictions", output.files_per_batch)
+    days = monitors.daily_accuracy(predictions, read_table(spark, data_dir, "training_runs"))
+    return output.upsert("daily_accuracy", days, monitors.ACCURACY_KEY).read()
 
 
 def stream_retrain_on_new_subjects(spark: SparkSession, data_dir: str, output: StreamOutput | None = None) -> DataFrame:

@@ -24,7 +24,12 @@ READ_DEFAULTS = {
 
 def build_session(app_name: str = "sensorframe") -> SparkSession:
     """Open the session of a command-line job. The master and the resources come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     fill_settings(spark, READ_DEFAULTS)
     return spark
 

@@ -1,4 +1,4 @@
-"""Catalog names for Parquet tables."""
+"""Catalog names for Parquet tables, and for views over several of them."""
 
 import json
 
@@ -6,19 +6,42 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from sensorframe import storage
+from sensorframe.errors import SettingsError
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
-    """Point the external table ``name`` at ``path``, creating the table if it is absent."""
+    """Point the external table ``name`` at ``path``, creating the table if it is absent or has other columns."""
     location = storage.qualified(spark, path)
-    if spark.catalog.tableExists(name):
+    if _kind(spark, name) == "EXTERNAL" and spark.table(name).schema.simpleString() == schema.simpleString():
         spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {location}", name=name, location=location)
         spark.catalog.refreshTable(name)
     else:
+        _unregister(spark, name)
         spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """The folder that a catalog table reads."""
-    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER({name}) AS JSON", name=name).first()[0]
-    return json.loads(description)["location"]
+def register_view(spark: SparkSession, name: str, query: str, source: str) -> None:
+    """Make ``name`` a view of ``query``, and note in its comment the folder that ``registered_source`` gives."""
+    if _kind(spark, name) != "VIEW":
+        _unregister(spark, name)
+    body = query.replace("{", "{{").replace("}", "}}")
+    spark.sql("CREATE OR REPLACE VIEW IDENTIFIER({name}) COMMENT {source} AS " + body, name=name, source=source)
+
+
+def registered_source(spark: SparkSession, name: str) -> str:
+    """The folder that a catalog table reads, or that a view was registered for."""
+    description = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER({name}) AS JSON", name=name).first()[0])
+    return description.get("location") or description["comment"]
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
+def _unregister(spark: SparkSession, name: str) -> None:
+    """Free the name of a view or an external table, which deletes no file. A managed table is never dropped."""
+    kind = _kind(spark, name)
+    if kind not in (None, "EXTERNAL", "VIEW"):
+        raise SettingsError(f"the name {name} is taken by a table that this library did not register")
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IDENTIFIER({{name}})", name=name)

@@ -6,12 +6,17 @@
 
 Readers follow only manifests, and a manifest is written last. So the examples and their subject index appear
 together or not at all, and no version ever changes. One job at a time may write to a store.
+
+A version that replaces some subjects writes only their examples, as a patch. Its manifest names the examples of the
+version before it, and then each patch with the table of subjects that the patch supersedes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
+from functools import reduce
 from posixpath import basename
 from typing import Any
 from urllib.parse import quote
@@ -22,19 +27,24 @@ from pyspark.sql.types import StructType
 
 from sensorframe import storage
 from sensorframe.errors import SettingsError, UnknownVersion
-from sensorframe.operators.examples import count_by_subject
+from sensorframe.operators.examples import count_by_subject, example_key
+from sensorframe.operators.skew import lookup_join
 from sensorframe.operators.versions import DatasetVersion
 from sensorframe.schemas import TABLES
 from sensorframe.settings import LATEST, DatasetSettings
-from sensorframe.sources.catalog import register_table, table_location
+from sensorframe.sources.catalog import register_table, register_view, registered_source
 
 EXAMPLES = "examples"
 SUBJECT_INDEX = "subject_index"
 QUARANTINE = "quarantine"
+SUPERSEDED = "superseded"
 
 # The tables that the catalog shows, with the endings of their names there.
 REGISTERED_TABLES = {EXAMPLES: "dataset", SUBJECT_INDEX: "subjects_index"}
 
+# Stored tables by their role, each with its path and schema.
+Tables = dict[str, dict[str, str]]
+
 
 class DatasetStore:
     """The versions below ``root``.
@@ -73,6 +83,48 @@ class DatasetStore:
         self.register()
         return version
 
+    def replace_subjects(
+        self,
+        touched: DataFrame,
+        examples: DataFrame,
+        *,
+        subjects: DataFrame | None = None,
+        quarantine: DataFrame | None = None,
+        run_key: str | None = None,
+    ) -> int:
+        """Publish the newest version again with ``examples`` in place of those of the ``touched`` subjects.
+
+        No other subject's examples are read or written. The other arguments are those of ``publish``.
+        """
+        run_key = run_key or storage.unique_name("run")
+        version = self.version_of_run(run_key)
+        if version is None:
+            previous = self._manifest(LATEST)
+            settings = DatasetSettings.from_note(previous)
+            written = {SUPERSEDED: touched.select("subject_id").distinct(), EXAMPLES: examples}
+            patch = {table: self.write_table(run_key, table, rows, settings) for table, rows in written.items()}
+            before = self._read(previous["tables"][SUBJECT_INDEX])
+            index = (
+                before.join(self._read(patch[SUPERSEDED]), "subject_id", "left_anti")
+                .union(before.select("subject_id", F.lit(0)))
+                .union(count_by_subject(self._read(patch[EXAMPLES]), subjects))
+                .groupBy("subject_id")
+                .agg(F.sum("n_examples").alias("n_examples"))
+            )
+            tables = previous["tables"] | {SUBJECT_INDEX: self.write_table(run_key, SUBJECT_INDEX, index, settings)}
+            if quarantine is not None:
+                tables[QUARANTINE] = self.write_table(run_key, QUARANTINE, quarantine, settings)
+            version = self._commit(run_key, tables, settings, [*previous["patches"], patch])
+        self.register()
+        return version
+
+    def compact(self, run_key: str | None = None) -> int:
+        """Publish the newest version again without patches."""
+        dataset, tables = self.open(), self._manifest(LATEST)["tables"]
+        quarantine = self._read(tables[QUARANTINE]) if QUARANTINE in tables else None
+        subjects = self._read(tables[SUBJECT_INDEX])
+        return self.publish(dataset.examples, dataset.settings, subjects=subjects, quarantine=quarantine, run_key=run_key)
+
     def write_table(self, run_key: str, table: str, rows: DataFrame, settings: DatasetSettings) -> dict[str, str]:
         """Write one unpublished table of a run, unless the run has finished it before, and describe it."""
         folder = _run_folder(run_key)
@@ -80,7 +132,8 @@ class DatasetStore:
         entry = storage.read_note(self.spark, receipt)
         if entry is None:
             path = f"{folder}/{storage.unique_name(table)}"
-            stored = storage.write_table(rows, f"{self.root}/{path}")
+            # Sorting within tasks lets a filter on subjects skip data, and leaves a large subject in many files.
+            stored = storage.write_table(rows.sortWithinPartitions("subject_id"), f"{self.root}/{path}")
             entry = {"path": path, "schema": stored.schema.toDDL(), "made_with": repr(settings)}
             storage.write_note(self.spark, receipt, entry)
         elif entry["made_with"] != repr(settings):
@@ -106,20 +159,24 @@ class DatasetStore:
         """A version's examples with the settings that they were made with."""
         manifest = self._manifest(version)
         settings = DatasetSettings.from_note(manifest)
-        return DatasetVersion(manifest["data_version"], settings, self._read(manifest["tables"][EXAMPLES]))
+        return DatasetVersion(manifest["data_version"], settings, self._examples(manifest))
 
     def read(self, table: str, version: int | str = LATEST) -> DataFrame:
         """One table of a version: ``EXAMPLES``, ``SUBJECT_INDEX`` or ``QUARANTINE``."""
-        return self._read(self._manifest(version)["tables"][table])
+        manifest = self._manifest(version)
+        return self._examples(manifest) if table == EXAMPLES else self._read(manifest["tables"][table])
 
     def register(self) -> None:
-        """Point the catalog tables at the newest version, creating them if they are absent."""
+        """Point the catalog tables at the newest version, creating them if absent. Patched examples are a view."""
         if self.name is None:
             return
-        tables = self._manifest(LATEST)["tables"]
-        for table in REGISTERED_TABLES:
-            path, schema = f"{self.root}/{tables[table]['path']}", StructType.fromDDL(tables[table]["schema"])
-            register_table(self.spark, self._catalog_name(table), path, schema)
+        manifest = self._manifest(LATEST)
+        for table, entry in _newest_entries(manifest).items():
+            name, path = self._catalog_name(table), f"{self.root}/{entry['path']}"
+            if table == EXAMPLES and manifest["patches"]:
+                register_view(self.spark, name, self._examples_sql(manifest), path)
+            else:
+                register_table(self.spark, name, path, StructType.fromDDL(entry["schema"]))
 
     def registered(self, table: str) -> DataFrame:
         """``EXAMPLES`` or ``SUBJECT_INDEX`` as users of the catalog see it."""
@@ -129,9 +186,9 @@ class DatasetStore:
         """The version that both catalog tables show, or None if they show no common one."""
         if not all(self.spark.catalog.tableExists(self._catalog_name(table)) for table in REGISTERED_TABLES):
             return None
-        locations = {table: table_location(self.spark, self._catalog_name(table)) for table in REGISTERED_TABLES}
+        locations = {table: registered_source(self.spark, self._catalog_name(table)) for table in REGISTERED_TABLES}
         for version in reversed(self.versions()):
-            tables = self._manifest(version)["tables"]
+            tables = _newest_entries(self._manifest(version))
             if all(basename(location) == basename(tables[table]["path"]) for table, location in locations.items()):
                 return version
         return None
@@ -142,7 +199,7 @@ class DatasetStore:
         rows = ({**entry, "committed_at": datetime.fromisoformat(entry["committed_at"])} for entry in manifests)
         return storage.small_table(self.spark, rows, f"{TABLES['dataset_commits']}, n_rows bigint, run_key string")
 
-    def _commit(self, run_key: str, tables: dict[str, dict[str, str]], settings: DatasetSettings) -> int:
+    def _commit(self, run_key: str, tables: Tables, settings: DatasetSettings, patches: Sequence[Tables] = ()) -> int:
         version = max(self.versions(), default=-1) + 1
         manifest = {
             "data_version": version,
@@ -151,6 +208,7 @@ class DatasetStore:
             "n_rows": self._read(tables[SUBJECT_INDEX]).agg(F.sum("n_examples")).first()[0] or 0,
             "run_key": run_key,
             "tables": tables,
+            "patches": patches,
         }
         storage.write_note(self.spark, f"{self.root}/versions/version={version}", manifest)
         return version
@@ -163,11 +221,48 @@ class DatasetStore:
         manifest = storage.read_note(self.spark, f"{self.root}/versions/version={number}")
         if manifest is None:
             raise UnknownVersion(f"{self.root} has no published version {version}")
-        return manifest
+        return {"patches": []} | manifest
+
+    def _examples(self, manifest: dict[str, Any]) -> DataFrame:
+        """Each subject's examples from the last patch that supersedes it, or else from the first table."""
+        first, patches = self._read(manifest["tables"][EXAMPLES]), list(enumerate(manifest["patches"], start=1))
+        if not patches:
+            return first
+
+        def stacked(table: str) -> DataFrame:
+            parts = (self._read(patch[table]).withColumn("patch", F.lit(number)) for number, patch in patches)
+            return reduce(DataFrame.unionByName, parts)
+
+        owners = stacked(SUPERSEDED).groupBy("subject_id").agg(F.max("patch").alias("owner"))
+        rows = first.unionByName(stacked(EXAMPLES), allowMissingColumns=True)
+        owned = lookup_join(rows, owners, ["subject_id"], "left", spread_by=example_key(first))
+        return owned.where("patch <=> owner").select(*first.columns)
+
+    def _examples_sql(self, manifest: dict[str, Any]) -> str:
+        """``_examples`` as the text of a view."""
+        parts = [manifest["tables"], *manifest["patches"]]
+        columns = ", ".join(StructType.fromDDL(parts[0][EXAMPLES]["schema"]).names)
+
+        def source(entry: dict[str, str]) -> str:
+            path = storage.qualified(self.spark, f"{self.root}/{entry['path']}")
+            return f"parquet.`{path.replace('`', '``')}`"
+
+        def current_rows(number: int) -> str:
+            later = " UNION ALL ".join(f"SELECT * FROM {source(patch[SUPERSEDED])}" for patch in parts[number + 1 :])
+            rows = f"SELECT {columns} FROM {source(parts[number][EXAMPLES])}"
+            return f"{rows} ANTI JOIN ({later}) USING (subject_id)" if later else rows
+
+        return " UNION ALL ".join(map(current_rows, range(len(parts))))
 
     def _read(self, entry: dict[str, str]) -> DataFrame:
         return self.spark.read.schema(entry["schema"]).parquet(f"{self.root}/{entry['path']}")
 
 
+def _newest_entries(manifest: dict[str, Any]) -> Tables:
+    """The registered tables as the manifest's own run wrote them."""
+    entries = manifest["tables"] | (manifest["patches"] or [{}])[-1]
+    return {table: entries[table] for table in REGISTERED_TABLES}
+
+
 def _run_folder(run_key: str) -> str:
     return f"runs/{quote(run_key, safe='')}"

@@ -1,7 +1,7 @@
 """From recording files to verdicts, samples and windows.
 
-Tasks decode one file at a time and hand it on in blocks. The two sensors meet in a shuffle of those blocks, so
-the work on a long recording is spread out as soon as its file is decoded. A bad file gives no rows and never
+A job decodes each file once, into its verdict and its blocks. The two sensors meet in a shuffle of those blocks, so
+the work on a long recording is spread out as soon as its file is decoded. A bad file gives no blocks and never
 stops a job. ``identified`` below stands for rows of ``inventory.recording_files``.
 """
 
@@ -33,10 +33,9 @@ from sensorframe.schemas import (
 from sensorframe.settings import Windowing
 from sensorframe.sources.input_store import content_column, read_contents
 from sensorframe.sources.matfile import CorruptFile, read_matrix
+from sensorframe.storage import checkpoint
 
 BLOCKS_PER_BATCH = 64
-# The samples of a larger file are spread over many tasks even where no pairing calls for a shuffle.
-LARGE_FILE_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -47,8 +46,10 @@ class SensorFormat:
     columns: tuple[str, ...]
     allows_more_columns: bool
 
-    def load(self, content: bytes) -> tuple[np.ndarray | None, str | None]:
+    def load(self, content: bytes | None) -> tuple[np.ndarray | None, str | None]:
         """The file's matrix, if it has one, and its fault, if it has one."""
+        if content is None:
+            return None, "unavailable"
         if not content:
             return None, "empty"
         try:
@@ -68,24 +69,34 @@ FORMATS = {
 }
 
 
+@dataclass(frozen=True)
+class DecodedFiles:
+    """The stored outcome of one pass over some files: their rows of ``inspect_files``, and their ``decode_blocks``."""
+
+    files: DataFrame
+    blocks: DataFrame
+
+
 def inspect_files(identified: DataFrame) -> DataFrame:
     """Replace the content of recording files by their own ``fault``, ``n_rows`` and ``n_columns``."""
-    content = content_column(identified)
+    return _decode(identified, BlockLayout(), ()).drop("block")
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(fault, None if matrix is None else matrix.shape) for matrix, fault in _load_files(batch)]
-            faults = pa.array([fault for fault, _ in found], pa.string())
-            shapes = pa.array([shape for _, shape in found], pa.list_(pa.int64()))
-            yield batch.drop_columns(content).append_column("fault", faults).append_column("shape", shapes)
 
-    schema = f"{identified.drop(content).schema.toDDL()}, fault string, shape array<bigint>"
-    sides = {"n_rows": F.get("shape", 0), "n_columns": F.get("shape", 1).try_cast("int")}
-    return identified.mapInArrow(inspect, schema).withColumns(sides).drop("shape")
+def decode_blocks(identified: DataFrame, layout: BlockLayout) -> DataFrame:
+    """The readable files in blocks, each with its file's ``n_rows`` and the channels that its sensor has."""
+    return _blocks_of(_decode(identified, layout, CHANNELS), CHANNELS)
+
 
+def decode_files(
+    identified: DataFrame, layout: BlockLayout = BlockLayout(), columns: Sequence[str] = CHANNELS
+) -> DecodedFiles:
+    """For a job that needs both verdicts and blocks, fetch and decode every file once."""
+    decoded = checkpoint(_decode(identified, layout, columns))
+    return DecodedFiles(decoded.where("block IS NULL").drop("block", *columns), _blocks_of(decoded, columns))
 
-def judge_files(identified: DataFrame) -> DataFrame:
-    """``inspect_files``, plus a ``status`` that also weighs the other sensor's file."""
+
+def judge_files(inspected: DataFrame) -> DataFrame:
+    """Add to the rows of ``inspect_files`` a ``status`` that also weighs the other sensor's file."""
     pair, fault = Window.partitionBy(*RECORDING_KEY), F.col("fault")
     status = (
         F.when(fault.isNotNull(), fault)
@@ -94,13 +105,14 @@ def judge_files(identified: DataFrame) -> DataFrame:
         .when(F.min("n_rows").over(pair) < F.max("n_rows").over(pair), "unequal_length")
         .otherwise("ok")
     )
-    return inspect_files(identified).withColumn("status", status)
+    return inspected.withColumn("status", status)
 
 
 def validate_files(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Every file's ``status`` and matrix shape. Stray files are not opened."""
     strays = identify_files(files, classes).where("sensor IS NULL").select("file_path", F.lit("stray").alias("status"))
-    verdicts = judge_files(recording_files(files, classes)).select("file_path", "status", "n_rows", "n_columns")
+    judged = judge_files(inspect_files(recording_files(files, classes)))
+    verdicts = judged.select("file_path", "status", "n_rows", "n_columns")
     return verdicts.unionByName(strays, allowMissingColumns=True)
 
 
@@ -118,48 +130,36 @@ def window_spans(judged: DataFrame, windowing: Windowing) -> DataFrame:
     return long_enough.select(*RECORDING_KEY, F.lit(0).alias("first_window"), n_windows.alias("n_windows"))
 
 
-def decode_samples(identified: DataFrame, sensor: str) -> DataFrame:
-    """One row per sample of one sensor's readable files, paired or not, with its ``time_ms``."""
-    layout, own_files = BlockLayout(), identified.where(F.col("sensor") == sensor)
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    small, large = (
-        _decode_blocks(own_files.where(size), RAW_RECORDING_KEY, FORMATS[sensor].columns, layout).drop("n_rows")
-        for size in (~is_large, is_large)
-    )
-    blocks = small.union(large.repartition(*RAW_RECORDING_KEY, "block"))
-    return unpack_blocks(_with_positions(blocks), RAW_RECORDING_KEY, layout)
+def sensor_samples(blocks: DataFrame) -> DataFrame:
+    """One row per sample of one sensor's blocks in the default layout, with a long file spread over many tasks."""
+    spread = blocks.drop("label", "n_rows").repartition(*RAW_RECORDING_KEY, "block")
+    return unpack_blocks(_with_positions(spread), RAW_RECORDING_KEY, BlockLayout())
 
 
-def fuse_blocks(identified: DataFrame, layout: BlockLayout) -> DataFrame:
-    """The recordings whose two files are sound and equally long, as blocks with all four channels."""
+def fuse_blocks(blocks: DataFrame) -> DataFrame:
+    """From ``decode_blocks``, the recordings whose two files are sound and equally long, with all four channels."""
     # Every block knows its file's length, so an unequal pair matches in no block and is dropped whole.
     matched = (F.count("*") == len(FORMATS)) & (F.min("n_rows") == F.max("n_rows"))
-    blocks = (
-        _decode_blocks(identified, RECORDING_KEY, CHANNELS, layout)
+    fused = (
         # Nothing can be combined before the shuffle, so the aggregation is kept after it.
-        .repartition(*BLOCK_KEY)
+        blocks.repartition(*BLOCK_KEY)
         .groupBy(*BLOCK_KEY)
         .agg(matched.alias("matched"), *(F.first(name, ignorenulls=True).alias(name) for name in CHANNELS))
         .where("matched")
         .drop("matched")
     )
-    return _with_positions(blocks)
+    return _with_positions(fused)
 
 
-def fuse_samples(identified: DataFrame) -> DataFrame:
-    """One labelled row per sample of the recordings of ``fuse_blocks``."""
-    layout = BlockLayout()
-    return unpack_blocks(fuse_blocks(identified, layout), RECORDING_KEY, layout)
+def fuse_samples(blocks: DataFrame) -> DataFrame:
+    """One labelled row per sample of the recordings of ``fuse_blocks``, from blocks in the default layout."""
+    return unpack_blocks(fuse_blocks(blocks), RECORDING_KEY, BlockLayout())
 
 
 def fuse_windows(identified: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """One row per whole window of the recordings of ``fuse_blocks``, unrepaired."""
-    return cut_windows(fuse_blocks(identified, BlockLayout.for_windows(windowing)), RECORDING_KEY, windowing)
-
-
-def _load_files(files: pa.RecordBatch) -> Iterator[tuple[np.ndarray | None, str | None]]:
-    for sensor, content in zip(files["sensor"].to_pylist(), read_contents(files)):
-        yield FORMATS[sensor].load(content)
+    blocks = decode_blocks(identified, BlockLayout.for_windows(windowing))
+    return cut_windows(fuse_blocks(blocks), RECORDING_KEY, windowing)
 
 
 def _with_positions(blocks: DataFrame) -> DataFrame:
@@ -167,28 +167,35 @@ def _with_positions(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("positions", F.sequence(F.lit(0), F.size(blocks.columns[-1]) - 1))
 
 
-def _decode_blocks(
-    identified: DataFrame, keys: Sequence[str], columns: Sequence[str], layout: BlockLayout
-) -> DataFrame:
-    """The readable files in blocks, each with its file's ``n_rows`` and those of ``columns`` that its sensor has."""
-    arrays = ", ".join(f"{name} array<double>" for name in columns)
-    schema = StructType.fromDDL(f"{identified.select(*keys).schema.toDDL()}, block bigint, n_rows bigint, {arrays}")
-    block_type = pa.struct(to_arrow_schema(schema))
-
-    def blocks_of(files: pa.RecordBatch) -> Iterator[dict]:
-        for key, (matrix, fault) in zip(files.select([*keys, "sensor"]).to_pylist(), _load_files(files)):
-            if fault:
-                continue
-            names = FORMATS[key["sensor"]].columns
-            for block, start in enumerate(range(0, len(matrix), layout.length)):
+def _blocks_of(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return decoded.where("block IS NOT NULL").select(*RAW_RECORDING_KEY, "label", "block", "n_rows", *columns)
+
+
+def _decode(identified: DataFrame, layout: BlockLayout, columns: Sequence[str]) -> DataFrame:
+    """Per file a row without ``block`` and, if it is readable and any ``columns`` are wanted, a row for each block."""
+    content = content_column(identified)
+    described = ["fault string", "n_rows bigint", "n_columns int", "block bigint"]
+    added = StructType.fromDDL(", ".join([*described, *(f"{name} array<double>" for name in columns)]))
+    added_type = pa.struct(to_arrow_schema(added))
+
+    def rows_of(files: pa.RecordBatch) -> Iterator[dict]:
+        for file, (sensor, data) in enumerate(zip(files["sensor"].to_pylist(), read_contents(files))):
+            (matrix, fault), names = FORMATS[sensor].load(data), FORMATS[sensor].columns
+            facts = {"file": file, "fault": fault}
+            if matrix is not None:
+                facts |= {"n_rows": len(matrix), "n_columns": matrix.shape[1] if matrix.shape[1] < 2**31 else None}
+            yield facts
+            for block, start in enumerate(range(0, len(matrix), layout.length) if columns and not fault else ()):
                 values = matrix[start : start + layout.length + layout.after, : len(names)].T.astype(float)
                 values[np.isinf(values)] = np.nan
-                yield {**key, "block": block, "n_rows": len(matrix), **dict(zip(names, values))}
+                yield {**facts, "block": block, **dict(zip(names, values))}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for blocks in batched(blocks_of(batch), BLOCKS_PER_BATCH):
+            for rows in batched(rows_of(batch), BLOCKS_PER_BATCH):
+                files = batch.drop_columns(content).take([row["file"] for row in rows])
                 # from_pandas turns NaN into null.
-                yield pa.RecordBatch.from_struct_array(pa.array(blocks, block_type, from_pandas=True))
+                found = pa.array(rows, added_type, from_pandas=True).flatten()
+                yield pa.record_batch([*files.columns, *found], names=[*files.schema.names, *added.names])
 
-    return identified.select(*keys, "sensor", "file_path", content_column(identified)).mapInArrow(decode, schema)
+    return identified.mapInArrow(decode, StructType([*identified.drop(content).schema, *added]))

@@ -12,11 +12,13 @@ import os
 import posixpath
 import re
 from collections.abc import Iterator
-from functools import cache
+from contextlib import suppress
+from datetime import UTC, datetime
+from functools import cache, reduce
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +27,27 @@ from sensorframe import storage
 from sensorframe.session import task_count
 from sensorframe.sources.tables import read_table, stream_reader, stream_table, table_path
 
+ENTRIES_PER_BATCH = 4096
+
 _ENTRIES = "file_path string, is_folder boolean, modified_at timestamp_ntz, size_bytes bigint"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def is_root_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` holds the uploaded files themselves, rather than the ``recording_files`` table."""
+    return not storage.exists(spark, table_path(location, "recording_files"))
+
+
 def open_input_store(spark: SparkSession, location: str) -> DataFrame:
     """The ``recording_files`` table in ``location`` if there is one, else the files below ``location``."""
-    if storage.exists(spark, table_path(location, "recording_files")):
+    if not is_root_folder(spark, location):
         return read_table(spark, location, "recording_files")
     return list_root(spark, location)
 
 
 def stream_input_store(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``open_input_store``, as a stream of uploads."""
-    if storage.exists(spark, table_path(location, "recording_files")):
+    if not is_root_folder(spark, location):
         return stream_table(spark, location, "recording_files", files_per_batch)
     return stream_root(spark, location, files_per_batch)
 
@@ -46,16 +55,16 @@ def stream_input_store(spark: SparkSession, location: str, files_per_batch: int
 def list_root(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below ``root``, empty and hidden ones included.
 
-    The listing is taken once and stored, so every step of a job sees the same files while uploads go on.
+    The tree is listed level by level, with each level's folders spread over all tasks. The listing is stored, so every
+    step of a job sees the same files while uploads go on.
     """
-    root = _as_uri(root)
-
-    def open_folders(entries: DataFrame, *, recursive: bool) -> DataFrame:
-        found = entries.mapInArrow(lambda batches: _open_folders(batches, root, recursive), _ENTRIES)
-        return found.repartition(task_count(spark), "file_path")
-
-    top = open_folders(storage.small_table(spark, [{"file_path": "", "is_folder": True}], _ENTRIES), recursive=False)
-    files = storage.checkpoint(open_folders(top, recursive=True).where("NOT is_folder"))
+    root, levels = _as_uri(root), []
+    folders = storage.small_table(spark, [{"file_path": "", "is_folder": True}], _ENTRIES)
+    while not folders.isEmpty():
+        found = folders.mapInArrow(lambda batches: _open_folders(batches, root), _ENTRIES)
+        levels.append(storage.checkpoint(found.repartition(task_count(spark), "file_path")))
+        folders = levels[-1].where("is_folder")
+    files = reduce(DataFrame.union, levels).where("NOT is_folder")
     return files.select("file_path", _top_folder(), "modified_at", "size_bytes", F.lit(root).alias("root_uri"))
 
 
@@ -82,39 +91,51 @@ def content_column(files: DataFrame) -> str:
     return "file_bytes" if "file_bytes" in files.columns else "root_uri"
 
 
-def read_contents(files: pa.RecordBatch) -> Iterator[bytes]:
-    """Inside a task, the content of each file in turn."""
+def read_contents(files: pa.RecordBatch) -> Iterator[bytes | None]:
+    """Inside a task, the content of each file in turn, or None if it is gone or may not be read.
+
+    Any other error of the store may pass, so it fails the task, which Spark then tries again.
+    """
     if "file_bytes" in files.schema.names:
         yield from (content.as_py() for content in files["file_bytes"])
         return
     connect = cache(fs.FileSystem.from_uri)
     for root, path in zip(files["root_uri"].to_pylist(), files["file_path"].to_pylist()):
         filesystem, base = connect(root)
-        with filesystem.open_input_file(posixpath.join(base, path)) as file:
-            yield file.read()
+        content = None
+        with suppress(FileNotFoundError, PermissionError), filesystem.open_input_file(posixpath.join(base, path)) as file:
+            content = file.read()
+        yield content
 
 
 def _top_folder() -> Column:
     return F.when(F.col("file_path").contains("/"), F.substring_index("file_path", "/", 1)).alias("folder")
 
 
-def _open_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder by what it holds."""
+def _open_folders(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what it holds directly, in batches of bounded size."""
     filesystem, base = fs.FileSystem.from_uri(root)
     for batch in batches:
-        yield batch.filter(pc.invert(batch["is_folder"]))
-        for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
-            found = filesystem.get_file_info(fs.FileSelector(posixpath.join(base, folder), recursive=recursive))
-            entries = [
-                {
-                    "file_path": entry.path.removeprefix(base).lstrip("/"),
-                    "is_folder": entry.type == fs.FileType.Directory,
-                    "modified_at": entry.mtime,
-                    "size_bytes": entry.size,
-                }
-                for entry in found
-            ]
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+        entries = (
+            (posixpath.join(folder, name), *facts)
+            for folder in batch["file_path"].to_pylist()
+            for name, *facts in _entries(filesystem, posixpath.join(base, folder))
+        )
+        for some in batched(entries, ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=batch.schema)
+
+
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, datetime | None, int | None]]:
+    """Each entry's name, kind, time and size. Arrow lists a folder only as a whole, so a mounted one is streamed."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        for entry in filesystem.get_file_info(fs.FileSelector(folder)):
+            yield entry.base_name, entry.type == fs.FileType.Directory, entry.mtime, entry.size
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                facts = entry.stat()
+                yield entry.name, entry.is_dir(), datetime.fromtimestamp(facts.st_mtime, UTC), facts.st_size
 
 
 def _as_uri(root: str) -> str:

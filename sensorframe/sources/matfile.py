@@ -37,12 +37,14 @@ def read_matrix(content: bytes, name: str) -> np.ndarray | None:
     order = BYTE_ORDERS.get(content[HEADER_BYTES - 4 : HEADER_BYTES])
     if order is None:
         raise CorruptFile("no Level 5 header")
+    matrix = None
     try:
-        elements = _elements(memoryview(content)[HEADER_BYTES:], order)
-        variables = dict(filter(None, (_numeric_variable(kind, body, order) for kind, body in elements)))
+        for kind, body in _elements(memoryview(content)[HEADER_BYTES:], order):
+            variable = _numeric_variable(kind, body, order)
+            if variable and variable[0] == name.encode():
+                matrix = variable[1]
     except (struct.error, zlib.error, ValueError) as error:
         raise CorruptFile(str(error)) from error
-    matrix = variables.get(name.encode())
     return matrix if matrix is not None and matrix.ndim == 2 else None
 
 

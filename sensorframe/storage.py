@@ -51,6 +51,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def reusing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows for several actions, which then share the shuffles behind them instead of each doing its own.
+
+    Nothing is stored beyond the shuffle files, and a lost executor's part of those is computed again.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few rows held by the application, such as settings or a network's tensors."""
     fields = StructType.fromDDL(schema)

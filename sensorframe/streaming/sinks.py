@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sensorframe import storage
-from sensorframe.session import SHUFFLE_PARTITIONS, task_count, temporary_settings, unset_among
+from sensorframe.session import READ_DEFAULTS, SHUFFLE_PARTITIONS, task_count, temporary_settings, unset_among
 
 STATE_DEFAULTS = {
     # State grows with the recordings seen, so it belongs on disk, and only its changes are checkpointed.
@@ -21,12 +21,19 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A stateful Python operator buffers this many rows whatever their size, and here a row can be a whole block.
-ARROW_ROWS = 128
+# These take the place of the library's defaults for batch jobs, but never of a value that the user has set.
+ARROW_DEFAULTS = {
+    # A stateful Python operator buffers this many rows whatever their size, and here a row can be a whole block.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "128",
+    # With so few rows per batch the limit in bytes can go. Checking it costs more than converting a sample.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
 
 # Every so many micro-batches an upserted table is written out in full, so that readers merge only a few parts.
 SNAPSHOT_EVERY = 16
 
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -90,12 +97,14 @@ class StreamOutput:
     """A folder with the tables and checkpoints of a streaming job. Using it again resumes the job.
 
     Without an ``interval`` each query takes in what has arrived and stops, and the call waits for that. With
-    one, such as ``"1 minute"``, queries keep running in the background.
+    one, such as ``"1 minute"``, queries keep running in the background. ``files_per_batch`` only paces the work:
+    every file is still taken, and a stop during a long catch-up loses at most one micro-batch.
     """
 
     spark: SparkSession
     root: str
     interval: str | None = None
+    files_per_batch: int | None = FILES_PER_BATCH
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""
@@ -116,22 +125,17 @@ class StreamOutput:
         self._start(name, aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))
         return table
 
-    def each_batch(
-        self, name: str, stream: DataFrame, work: Callable[[DataFrame, int], None], arrow_rows: int = ARROW_ROWS
-    ) -> None:
+    def each_batch(self, name: str, stream: DataFrame, work: Callable[[DataFrame, int], None]) -> None:
         """Call ``work`` with each micro-batch and its id. After a stop it may get the last one again."""
-        self._start(name, stream.writeStream.foreachBatch(work), arrow_rows)
+        self._start(name, stream.writeStream.foreachBatch(work))
 
-    def _start(self, name: str, writer: DataStreamWriter, arrow_rows: int = ARROW_ROWS) -> None:
+    def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         # Stateful queries fix their partition count at the first start, and Spark never merges the partitions.
         partitions = {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
-        # With so few rows per batch the limit in bytes can go. Checking it costs more than converting a sample.
-        batches = {
-            "spark.sql.execution.arrow.maxRecordsPerBatch": str(arrow_rows),
-            "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-        }
+        untouched = all(self.spark.conf.get(name, None) in (None, READ_DEFAULTS[name]) for name in ARROW_DEFAULTS)
+        batches = ARROW_DEFAULTS if untouched else {}
         # The query keeps its own copy of the settings that it starts with.
         with temporary_settings(self.spark, unset_among(self.spark, STATE_DEFAULTS | partitions) | batches):
             query = writer.start()

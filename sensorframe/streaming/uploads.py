@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from sensorframe import storage
 from sensorframe.operators import inventory
+from sensorframe.operators.skew import lookup_join
 from sensorframe.plans.preprocessing import merge_files, preprocess_files
 from sensorframe.plans.training import SUMMARY, run_id_for, train_and_release
 from sensorframe.schemas import CHANNELS, CLASSES, FUSED_SAMPLES, RECORDING_KEY
 from sensorframe.settings import DatasetSettings, TrainingSettings
 from sensorframe.sources import decoding
-from sensorframe.sources.input_store import open_input_store, stream_input_store
+from sensorframe.sources.dataset_store import SUBJECT_INDEX
+from sensorframe.sources.input_store import is_root_folder, list_root, open_input_store, stream_input_store
 from sensorframe.sources.workspace import Workspace
 from sensorframe.streaming.sinks import BatchTable, StreamOutput
 
-FILES_PER_ARROW_BATCH = 16
-
-_UPLOAD_COLUMNS = ["file_path", "modified_at", "file_bytes"]
-_UPLOAD = "file_path string, modified_at timestamp_ntz, file_bytes binary"
+_RECORDING = "subject_id bigint, activity string, record_id bigint, label int"
+_WAITING = (
+    f"{_RECORDING}, file_path string, sensor string, modified_at timestamp_ntz, fault string, n_rows bigint, "
+    "n_columns int, arrived_in bigint"
+)
+_PARKED = f"{_RECORDING}, block bigint, n_rows bigint, " + ", ".join(f"{name} array<double>" for name in CHANNELS)
 _RECORDINGS = "subject_id bigint, label int, record_id bigint, complete_at timestamp_ntz"
 _QUARANTINE = (
     "file_path string, subject_id bigint, activity string, record_id bigint, sensor string, n_rows bigint, "
@@ -55,54 +57,47 @@ class IngestedTables:
         )
 
 
-def pair_uploads(files: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
-    """Pass on each recording file as it arrives, and with the second of a pair the first one again.
-
-    That repeat is marked ``seen_before``. A file stays in state only until its partner comes, whereas a stream
-    join without a watermark would keep every file for ever.
-    """
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = [
-            (path, modified_at.to_pydatetime(), content)
-            for frame in frames
-            for path, modified_at, content in zip(*(frame[name] for name in _UPLOAD_COLUMNS))
-        ]
-        waiting = [state.get] if state.exists else []
-        if len(arrived) + len(waiting) == 1:
-            state.update(arrived[0])
-        else:
-            state.remove()
-        rows = [(*file, False) for file in arrived] + [(*file, True) for file in waiting]
-        yield pd.DataFrame(rows, columns=[*_UPLOAD_COLUMNS, "seen_before"])
-
-    uploads = inventory.recording_files(files, classes).select(*RECORDING_KEY, *_UPLOAD_COLUMNS)
-    return uploads.groupBy(*RECORDING_KEY).applyInPandasWithState(
-        update, f"{_UPLOAD}, seen_before boolean", _UPLOAD, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def ingest_uploads(files: DataFrame, output: StreamOutput, classes: Sequence[str] = CLASSES) -> IngestedTables:
-    """Fuse each recording once both its files are there, however far apart they come.
+def ingest_uploads(location: str, output: StreamOutput, classes: Sequence[str] = CLASSES) -> IngestedTables:
+    """Fuse each recording of the input store at ``location`` once both its files are there, however far apart they come.
 
-    An unreadable file is quarantined on arrival. Its partner, and an unequal pair, follow when the pair is whole.
+    A file is decoded once, on arrival. If its partner is still out, its blocks go to the table ``parked``, and only
+    its path, time, shape and fault are carried from batch to batch, in ``waiting``. An unreadable file is quarantined
+    on arrival. Its partner, and an unequal pair, follow when the pair is whole.
     """
     tables = IngestedTables(
         samples=output.batch_table("samples", StructType.fromDDL(FUSED_SAMPLES)),
         recordings=output.batch_table("recordings", StructType.fromDDL(_RECORDINGS)),
         quarantine=output.batch_table("quarantine", StructType.fromDDL(_QUARANTINE)),
     )
+    waiting = output.batch_table("waiting", StructType.fromDDL(_WAITING))
+    parked = output.batch_table("parked", StructType.fromDDL(_PARKED))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        identified = inventory.recording_files(storage.checkpoint(batch), classes)
-        judged = storage.checkpoint(decoding.judge_files(identified))
-        newly_settled = judged.where("status <> 'unpaired' AND (fault IS NULL OR NOT seen_before)")
-        complete = judged.where("status = 'ok'").groupBy(*RECORDING_KEY).agg(F.max("modified_at").alias("complete_at"))
+        if is_root_folder(output.spark, location):
+            # Spark's file source starts a batch for an empty file, but gives it no row.
+            empty = list_root(output.spark, location).where("size_bytes = 0").drop("root_uri")
+            unseen = empty.join(tables.quarantine.read().where(F.col("batch") < batch_id), "file_path", "left_anti")
+            batch = batch.unionByName(unseen.withColumn("file_bytes", F.lit(b"")))
+        decoded = decoding.decode_files(inventory.recording_files(batch, classes))
+        arrived = decoded.files.withColumn("arrived_in", F.lit(batch_id)).select(*waiting.schema.names)
+        earlier = waiting.read([number for number in waiting.batches() if number < batch_id][-1:]).drop("batch")
+        alone, is_new = F.count("*").over(Window.partitionBy(*RECORDING_KEY)) == 1, F.col("arrived_in") == batch_id
+        judged = storage.checkpoint(decoding.judge_files(earlier.unionByName(arrived)).withColumn("alone", alone))
+
+        def blocks_of(files: DataFrame, blocks: DataFrame) -> DataFrame:
+            return lookup_join(blocks, files.select(*RECORDING_KEY), RECORDING_KEY, "left_semi", spread_by=["block"])
+
+        sound = judged.where("status = 'ok'")
+        parked_in = [number for (number,) in sound.where(~is_new).select("arrived_in").distinct().collect()]
+        blocks = decoded.blocks.unionByName(blocks_of(sound.where(~is_new), parked.read(parked_in).drop("batch")))
+        newly_settled = judged.where((F.col("status") != "unpaired") & (F.isnull("fault") | is_new))
         tables.quarantine.add(decoding.rejected_files(newly_settled), batch_id)
-        tables.samples.add(decoding.fuse_samples(identified), batch_id)
-        tables.recordings.add(complete, batch_id)
+        tables.samples.add(decoding.fuse_samples(blocks), batch_id)
+        tables.recordings.add(sound.groupBy(*RECORDING_KEY).agg(F.max("modified_at").alias("complete_at")), batch_id)
+        parked.add(blocks_of(judged.where("alone").where(is_new), decoded.blocks), batch_id)
+        waiting.add(judged.where("alone").select(*waiting.schema.names), batch_id)
 
-    output.each_batch("ingest", pair_uploads(files, classes), ingest, arrow_rows=FILES_PER_ARROW_BATCH)
+    output.each_batch("ingest", stream_input_store(output.spark, location, output.files_per_batch), ingest)
     return tables
 
 
@@ -114,32 +109,39 @@ def retrain_on_new_subjects(
     dataset_settings: DatasetSettings = DatasetSettings(),
     training_settings: TrainingSettings = TrainingSettings(),
 ) -> BatchTable:
-    """Whenever uploads complete a subject's first pair of files, publish a dataset version, retrain and release.
+    """Whenever a new subject gains a sound pair of files that yields a window, publish a version, retrain and release.
 
-    The stream watches only the listing of the input store at ``location``; the batch jobs that it sets off read
-    the contents. Other uploads wait, and go into the next version. Unlisted subjects train. Returns the table
-    ``retrainings``, with the summary of each training run and the number of subjects that set it off.
+    A subject is new until a version published here holds examples of it. The stream watches the listing of the input
+    store at ``location``, and opens only new subjects' recordings. Other uploads wait, and go into the next version.
+    Unlisted subjects train. Returns the table ``retrainings``, with the summary of each training run and the number
+    of subjects that set it off.
     """
-    listing = stream_input_store(output.spark, location).select("file_path", "modified_at")
+    listing = stream_input_store(output.spark, location, output.files_per_batch).select("file_path", "modified_at")
     uploads = output.batch_table("uploads", listing.schema)
     retrainings = output.batch_table("retrainings", StructType.fromDDL(f"n_new_subjects bigint, {SUMMARY}"))
     store = workspace.datasets
 
-    def paired_subjects(rows: DataFrame) -> DataFrame:
-        return inventory.pair_recordings(rows, dataset_settings.classes).where("paired").select("subject_id")
+    def count_new_subjects(arrived: DataFrame, files: DataFrame) -> int:
+        recordings = inventory.recording_files(arrived, dataset_settings.classes).select(*RECORDING_KEY).distinct()
+        published = retrainings.read().agg(F.max("data_version")).first()[0]
+        if published is not None:
+            known = store.read(SUBJECT_INDEX, published).where("n_examples > 0").select("subject_id")
+            recordings = lookup_join(recordings, known, ["subject_id"], "left_anti", spread_by=RECORDING_KEY)
+        pairs = lookup_join(inventory.recording_files(files, dataset_settings.classes), recordings, RECORDING_KEY)
+        spans = decoding.window_spans(decoding.judge_files(decoding.inspect_files(pairs)), dataset_settings.windowing)
+        return spans.select("subject_id").distinct().count()
 
     def react(batch: DataFrame, batch_id: int) -> None:
         uploads.add(batch, batch_id)
         last_retraining = max(retrainings.batches(), default=-1)
         if last_retraining >= batch_id:
             return
-        seen = uploads.read()
-        n_new = paired_subjects(seen).subtract(paired_subjects(seen.where(F.col("batch") < batch_id))).count()
+        seen, files = uploads.read(), open_input_store(output.spark, location)
+        n_new = count_new_subjects(uploads.read([batch_id]), files)
         if not n_new:
             return
         # A replayed batch repeats this key, and so continues its own publication and training run.
         run_key = f"uploads_{run_id_for(output.root)}_{batch_id}"
-        files = open_input_store(output.spark, location)
         if last_retraining < 0:
             version = preprocess_files(files, subject_splits, store, dataset_settings, run_key)
         else:

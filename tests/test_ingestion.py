@@ -1,15 +1,16 @@
 """Recording files, from the table and from a root folder, give back the signals that were written to them."""
 
+import pyarrow as pa
 import pytest
 
 from sensorframe.errors import DataError
 from sensorframe.plans import ingestion
-from sensorframe.queries import files
+from sensorframe.queries import files, jobs
 from sensorframe.schemas import CLASSES, FUSED_SAMPLES
-from sensorframe.sources import decoding
+from sensorframe.sources import decoding, input_store
 from sensorframe.sources.input_store import open_input_store
-from tests.support.odd_study import BAD_FILES, FILE_RECORDINGS, fused_file_samples, recording_files
-from tests.support.tables import arrow_table, assert_same_table, rows_of, write_files
+from tests.support.odd_study import BAD_FILES, FILE_RECORDINGS, fused_file_samples, recording_files, subject_files
+from tests.support.tables import add_rows, arrow_table, assert_same_table, file_rows, rows_of, write_files
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,37 @@ def test_sound_recordings_are_fused_and_the_others_quarantined(spark, location,
     assert dict(quarantine) == {path: status for path, (status, _) in BAD_FILES.items() if status != "stray"}
 
 
+def test_a_listed_file_that_is_gone_is_quarantined(spark, tmp_path):
+    write_files(tmp_path / "root", file_rows(subject_files(0)))
+    listing = open_input_store(spark, f"{tmp_path}/root")
+    (tmp_path / "root/S1/step1_acc.mat").unlink()
+    samples = ingestion.ingest_files(listing, str(tmp_path))
+    quarantine = rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "file_path", "reason")
+    assert quarantine == [("S1/step1_acc.mat", "unavailable"), ("S1/step1_ppg.mat", "bad_partner")]
+    assert rows_of(samples.select("label").distinct()) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize(
+    ("query", "n_files"), [(files.decode_acc_files, 3), (files.ingest_recording_files, 6), (jobs.preprocess_recording_files, 6)]
+)
+def test_each_file_is_decoded_once(spark, tmp_path, monkeypatch, query, n_files):
+    add_rows(tmp_path, "recording_files", file_rows(subject_files(0)))
+    add_rows(tmp_path, "subject_splits", [])
+    n_decoded, read_matrix = spark.sparkContext.accumulator(0), decoding.read_matrix
+    monkeypatch.setattr(decoding, "read_matrix", lambda *file: n_decoded.add(1) or read_matrix(*file))
+    query(spark, str(tmp_path)).collect()
+    assert n_decoded.value == n_files
+
+
+def test_a_task_lists_one_level_of_a_folder_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(input_store, "ENTRIES_PER_BATCH", 4)
+    write_files(tmp_path, file_rows({f"S1/{name}": b"" for name in [*range(9), "deeper/a", "deeper/b"]}))
+    folders = arrow_table(input_store._ENTRIES, [{"file_path": "S1"}]).to_batches()
+    found = list(input_store._open_folders(folders, tmp_path.as_uri()))
+    assert [len(batch) for batch in found] == [4, 4, 2]
+    assert [row["file_path"] for row in pa.Table.from_batches(found).to_pylist() if row["is_folder"]] == ["S1/deeper"]
+
+
 def test_strict_ingestion_fails_before_it_writes_a_sample(spark, odd_dir, tmp_path):
     with pytest.raises(DataError, match="cannot be fused"):
         ingestion.ingest_files(open_input_store(spark, odd_dir), str(tmp_path), strict=True)
@@ -61,8 +93,7 @@ def test_strict_ingestion_fails_before_it_writes_a_sample(spark, odd_dir, tmp_pa
     ],
     ids=["acc", "ppg"],
 )
-def test_one_sensor_is_decoded_with_or_without_its_partner(spark, odd_dir, monkeypatch, query, channels, lone_files):
-    monkeypatch.setattr(decoding, "LARGE_FILE_BYTES", 20_000)
+def test_one_sensor_is_decoded_with_or_without_its_partner(spark, odd_dir, query, channels, lone_files):
     expected = [(s, CLASSES[label], r, i, 5 * i, *values[channels]) for s, label, r, i, *values in fused_file_samples()]
     expected += [(*key, i, 1, *[1, 1, 1, 1][channels]) for key, length in lone_files.items() for i in range(length)]
     assert rows_of(query(spark, odd_dir)) == sorted(expected)

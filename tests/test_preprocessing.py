@@ -1,7 +1,9 @@
 """The preprocessing jobs and the store that they publish to."""
 
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def test_a_version_records_its_own_window_and_class_order(uploads, subject_split
     assert workspace.datasets.open().settings == settings
 
 
-def test_a_merge_equals_a_full_rebuild_and_decodes_only_touched_subjects(
+def test_a_merge_equals_a_full_rebuild_and_decodes_and_writes_only_touched_subjects(
     uploads, subject_splits, workspace, expected_examples
 ):
     store, is_late = workspace.datasets, F.day("modified_at") > 20
@@ -63,12 +65,35 @@ def test_a_merge_equals_a_full_rebuild_and_decodes_only_touched_subjects(
     # Subject 0 gained only a stray file. Were its files decoded again, they would now be found empty.
     content = F.when(F.col("folder") == "S1", F.lit(b"")).otherwise(F.col("file_bytes"))
     emptied = uploads.withColumn("file_bytes", content)
-    for _ in range(2):
-        preprocessing.merge_files(emptied, uploads.where(is_late), subject_splits, store)
+    for run_key in ("merge", "again"):
+        version = preprocessing.merge_files(emptied, uploads.where(is_late), subject_splits, store, run_key)
         assert_holds_all_files(store, expected_examples)
+        assert_same_table(store.open().examples, arrow_table(plain.EXAMPLES, expected_examples))
+        files = Path(store.root, "runs", run_key).glob("examples_*/*.parquet")
+        written = [pq.read_table(file)["subject_id"].to_pylist() for file in files]
+        assert any(written) and all(0 not in subjects and subjects == sorted(subjects) for subjects in written)
+        assert store.registered_version() == version
     assert store.read(EXAMPLES, first).count() == n_before < len(expected_examples)
 
 
+def test_patches_replace_add_and_remove_subjects_until_they_are_compacted(spark, workspace):
+    def examples(*rows):
+        return frame(spark, "example_id bigint, subject_id bigint", rows)
+
+    def touched(*subjects):
+        return frame(spark, "subject_id bigint", zip(subjects))
+
+    store = workspace.datasets
+    store.publish(examples((10, 1), (20, 2), (21, 2), (30, 3)), DatasetSettings())
+    store.replace_subjects(touched(2, 4), examples((22, 2), (40, 4)))
+    store.replace_subjects(touched(3, 4), examples())
+    assert rows_of(store.open(1).examples) == [(10, 1), (22, 2), (30, 3), (40, 4)]
+    for version in (2, 3):
+        assert rows_of(store.registered(EXAMPLES)) == rows_of(store.open().examples) == [(10, 1), (22, 2)]
+        assert rows_of(store.registered(SUBJECT_INDEX)) == [(1, 1), (2, 1), (3, 0), (4, 0)]
+        assert store.registered_version() == version == store.compact() - 1
+
+
 def test_feeds_must_have_their_declared_schemas(spark, odd_dir, subject_splits, workspace):
     acc, ppg = read_feeds(spark, odd_dir)
     misshapen = acc.drop("acc_y").withColumn("acc_x", F.col("acc_x").cast("string"))

@@ -1,16 +1,18 @@
 """Streaming jobs end with the same tables whatever the order of arrival, the batch borders and the restarts."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
+from sensorframe import storage
 from sensorframe.operators import splits
 from sensorframe.queries import streams, streams_sql
-from sensorframe.schemas import FUSED_SAMPLES, RAW_RECORDING_KEY, WINDOW_KEY
+from sensorframe.schemas import FUSED_SAMPLES, WINDOW_KEY
 from sensorframe.settings import DatasetSettings, TrainingSettings
 from sensorframe.sources.dataset_store import SUBJECT_INDEX
-from sensorframe.sources.input_store import stream_input_store
-from sensorframe.sources.tables import stream_feeds, stream_table
+from sensorframe.sources.tables import stream_table
 from sensorframe.streaming import monitors, sinks, uploads
 from sensorframe.streaming.sinks import StreamOutput, UpsertTable
 from tests.support import odd_study, plain
@@ -110,10 +112,9 @@ def test_verdicts_follow_the_windows_as_they_finish(spark, odd_dir, deliveries,
 
 def test_a_backlog_can_be_taken_in_one_file_at_a_time(spark, odd_dir, deliveries, output):
     *_, data_dir = deliveries(*FEEDS)
-    progress = monitors.recording_progress(*stream_feeds(spark, data_dir, files_per_batch=1))
-    table = output.upsert("progress", progress, RAW_RECORDING_KEY)
-    assert table.changes.batches() == [0, 1]
-    assert_same_table(table.read(), run_sql(odd_dir, streams_sql.RECORDING_PROGRESS))
+    progress = streams.stream_recording_progress(spark, data_dir, replace(output, files_per_batch=1))
+    assert storage.numbered_entries(spark, output.path("progress"), "batch") == [0, 1]
+    assert_same_table(progress, run_sql(odd_dir, streams_sql.RECORDING_PROGRESS))
 
 
 def test_with_an_interval_a_job_keeps_taking_in_what_arrives(spark, odd_dir, deliveries, tmp_path):
@@ -133,7 +134,7 @@ def test_with_an_interval_a_job_keeps_taking_in_what_arrives(spark, odd_dir, del
 
 def test_a_file_waits_across_a_restart_for_its_partner(spark, deliveries, output):
     for data_dir in deliveries("recording_files"):
-        tables = uploads.ingest_uploads(stream_input_store(spark, data_dir), output)
+        tables = uploads.ingest_uploads(data_dir, output)
     samples = odd_study.fused_file_samples()
     assert_same_table(tables.samples.read().drop("batch"), arrow_table(FUSED_SAMPLES, samples))
     statuses = sorted((path, status) for path, (status, _) in odd_study.BAD_FILES.items())
@@ -154,25 +155,43 @@ def test_a_root_folder_streams_as_its_table_does(spark, odd_dir, tmp_path):
     assert_same_table(from_root, from_table)
 
 
-def test_only_a_new_subject_sets_off_a_retraining(spark, workspace, output, tmp_path):
+def test_an_empty_upload_to_a_root_folder_is_quarantined_and_no_content_is_carried_on(spark, output, tmp_path):
+    contents, root = odd_study.subject_files(0), f"{tmp_path}/uploads"
+    for upload in ({path: contents[path] for path in ("S1/rest1_acc.mat", "S1/step1_acc.mat")}, {"S1/rest1_ppg.mat": b""}):
+        write_files(root, file_rows(upload))
+        tables = uploads.ingest_uploads(root, output)
+    write_files(root, file_rows({"S1/step1_ppg.mat": contents["S1/step1_ppg.mat"]}))
+    uploads.ingest_uploads(root, output)
+
+    quarantine = rows_of(tables.quarantine.read(), "batch", "file_path", "reason")
+    assert quarantine == [(1, "S1/rest1_acc.mat", "bad_partner"), (1, "S1/rest1_ppg.mat", "empty")]
+    assert rows_of(tables.samples.read().select("batch", "label").distinct()) == [(2, 2)]
+    waiting = spark.read.parquet(output.path("waiting"))
+    assert rows_of(waiting, "batch", "activity") == [(0, "rest"), (0, "step"), (1, "step")]
+    assert not {"binary", "array<double>"} & {kind for _, kind in waiting.dtypes}
+    assert not Path(output.root, "checkpoints/ingest/state").exists()
+
+
+def test_only_a_new_subject_s_first_sound_recording_sets_off_a_retraining(spark, workspace, output, tmp_path):
     first_files = odd_study.subject_files(0) | odd_study.subject_files(1)
     late_file = {"S1/step1_ppg.mat": first_files.pop("S1/step1_ppg.mat")}
     settings = TrainingSettings(environment="Production", accuracy_threshold=0).with_widths(2, 2, 2, 2)
     root, lists = f"{tmp_path}/uploads", splits.split_lists(spark, [0], [], [1])
-    for contents in (first_files, late_file, odd_study.subject_files(7)):
+    # Deliberately corrupt uploads.
+    corrupt_pair = {"S8/rest9_acc.mat": b"no matrix", "S8/rest9_ppg.mat": b"no matrix"}
+    for contents in (first_files, late_file | corrupt_pair, odd_study.subject_files(7)):
         write_files(root, file_rows(contents))
         retrainings = uploads.retrain_on_new_subjects(root, lists, workspace, output, DatasetSettings(12, 6), settings)
 
-    columns = ("data_version", "n_new_subjects", "n_train", "n_test", "model_version")
-    assert rows_of(retrainings.read(), *columns) == [(0, 2, 18, 27, 1), (1, 1, 54, 27, 2)]
+    columns = ("batch", "data_version", "n_new_subjects", "n_train", "n_test", "model_version")
+    assert rows_of(retrainings.read(), *columns) == [(0, 0, 2, 18, 27, 1), (2, 1, 1, 54, 27, 2)]
     assert rows_of(workspace.datasets.read(SUBJECT_INDEX)) == [(0, 27), (1, 27), (7, 27)]
     assert rows_of(workspace.registry.read(), "model_version", "stage") == [(1, "Archived"), (2, "Production")]
 
 
-def test_the_given_uploads_lead_to_one_gated_release(spark, study_dir):
-    (run,) = streams.stream_retrain_on_new_subjects(spark, study_dir).collect()
-    assert run.n_new_subjects > 0 and run.n_train > 0
-    assert run.registered == (run.checks_passed and run.accuracy >= 0.3)
+def test_the_given_uploads_lead_to_one_release(spark, large_study_dir):
+    (run,) = streams.stream_retrain_on_new_subjects(spark, large_study_dir).collect()
+    assert run.n_new_subjects > 0 and run.n_test >= 100 and run.accuracy >= 0.5 and run.stage == "Staging"
 
 
 def test_an_upserted_table_keeps_every_key_across_its_snapshots(spark, output, monkeypatch):
