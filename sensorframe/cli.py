@@ -7,19 +7,21 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe import storage
 from sensorframe.errors import SensorframeError
-from sensorframe.model.training import BATCHES_PER_EPOCH, DEFAULT_SEED
+from sensorframe.model.batches import BATCHES_PER_EPOCH
+from sensorframe.model.training import DEFAULT_SEED
 from sensorframe.model.weights import from_table
 from sensorframe.operators import inventory, metrics
 from sensorframe.operators.release import LIVE_STAGES
 from sensorframe.operators.splits import split_lists
 from sensorframe.operators.versions import utc_timestamp
-from sensorframe.plans import ingestion, preprocessing, publishing, releasing, scoring, training, workflow
+from sensorframe.plans import exchange, ingestion, preprocessing, releasing, scoring, training, workflow
 from sensorframe.queries import balance, datasets, feeds, files, jobs, models, runs, streams, windows
 from sensorframe.schemas import CLASSES, SPLITS, TABLES, conform
 from sensorframe.session import build_session
@@ -27,7 +29,7 @@ from sensorframe.settings import ENVIRONMENTS, LATEST, DatasetSettings, Training
 from sensorframe.sources.input_store import open_input_store
 from sensorframe.sources.tables import read_dataset, read_feeds, read_table
 from sensorframe.sources.workspace import Workspace
-from sensorframe.streaming.sinks import StreamOutput
+from sensorframe.streaming.sinks import FILES_PER_BATCH, StreamOutput
 
 Arguments = argparse.Namespace
 
@@ -66,10 +68,16 @@ def build_parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge, _input_option, _workspace_options, _subject_options)
     merge.add_argument("--since", required=True, type=datetime.fromisoformat, help="UTC time of the first new upload")
 
+    command("compact", _compact, _workspace_options)
+
     train = command("train", _train, *dataset_options, _training_options)
     train.add_argument("--input", help="train on this folder's dataset tables, not on the workspace's dataset")
     train.add_argument("--data-version", type=_version, help=f"a version number or {LATEST}")
 
+    repeat = command("repeat", _repeat, _workspace_options)
+    repeat.add_argument("--run-id", required=True, type=int, help="the id of the run in the workspace's log")
+    repeat.add_argument("--input", help="the folder of dataset tables, if the run was trained on one")
+
     command("workflow", _workflow, _input_option, *dataset_options, _training_options)
 
     score = command("score", _score, _input_option, _source_option, _dataset_options)
@@ -84,14 +92,20 @@ def build_parser() -> argparse.ArgumentParser:
     command("history", _history, _workspace_option)
 
     export = command("export", _export, _workspace_option)
-    export.add_argument("--output", required=True, help="new folder for the wide table")
-    export.add_argument("--table-name", default="ppg_acc_wide", help="its name in the catalog")
+    export.add_argument("--output", required=True, help="new folder for the wide table and the subject index")
+    export.add_argument("--table-name", default="ppg_acc_wide", help="prefix of their names in the catalog")
     export.add_argument("--data-version", type=_version, default=LATEST, help=f"a version number or {LATEST}")
 
+    load = command("import", _import, _workspace_options)
+    load.add_argument("--input", required=True, help="folder with the tables dataset and subjects_index")
+    load.add_argument("--overlap", type=int, default=DatasetSettings.overlap, help="samples shared by two windows")
+    load.add_argument("--classes", type=_names, default=CLASSES, help="activities in label order, joined by dashes")
+
     stream = command("stream", _stream, _input_option)
     stream.add_argument("name", choices=_queries_of(streams))
     stream.add_argument("--output", required=True, help="folder for tables and checkpoints; reuse it to resume")
     stream.add_argument("--interval", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one micro-batch")
 
     query = command("query", _query, _input_option, _result_option)
     query.add_argument("name", choices=_batch_queries(), metavar="name", help=", ".join(_batch_queries()))
@@ -129,6 +143,13 @@ def _merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return preprocessing.report_merge(store, version - 1, version, new_uploads).where("touched")
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Publish the newest dataset version again in one part, which reads faster after many merges."""
+    store = _workspace(spark, arguments).datasets
+    store.compact(arguments.run_key)
+    return store.history()
+
+
 def _train(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Train, test and check a network, and register and promote it if it passes."""
     settings, workspace = _settings(TrainingSettings(), arguments), _workspace(spark, arguments)
@@ -141,6 +162,12 @@ def _train(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return training.train_and_release(dataset, settings, workspace, subject_splits=subject_splits, **options).summary
 
 
+def _repeat(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Repeat a logged training run as a new one, from its log alone."""
+    open_dataset = partial(read_dataset, spark, arguments.input) if arguments.input else None
+    return training.repeat_run(arguments.run_id, _workspace(spark, arguments), open_dataset, arguments.run_key).summary
+
+
 def _workflow(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """List, preprocess, train and release in one go."""
     settings = _settings(DatasetSettings(), arguments), _settings(TrainingSettings(), arguments)
@@ -180,14 +207,21 @@ def _history(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Write a dataset version in the wide layout, with one column per time step."""
+    """Write a dataset version in the wide layout, with one column per time step, and its subject index."""
     dataset = Workspace(spark, arguments.workspace).datasets.open(arguments.data_version)
-    return publishing.export_wide(dataset, arguments.output, arguments.table_name).groupBy("target").count()
+    return exchange.export_pair(dataset, arguments.output, arguments.table_name)
+
+
+def _import(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Publish a wide table and its subject index as a new dataset version."""
+    store = _workspace(spark, arguments).datasets
+    exchange.import_pair(arguments.input, store, arguments.overlap, arguments.classes, arguments.run_key)
+    return store.history()
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a streaming job until it has caught up, or for good."""
-    output = StreamOutput(spark, arguments.output, arguments.interval)
+    output = StreamOutput(spark, arguments.output, arguments.interval, arguments.files_per_batch)
     result = _queries_of(streams)[arguments.name](spark, arguments.input, output)
     if arguments.interval:
         spark.streams.awaitAnyTermination()

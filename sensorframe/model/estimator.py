@@ -21,10 +21,11 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.model.batches import BATCHES_PER_EPOCH
 from sensorframe.model.example_set import ExampleSet
 from sensorframe.model.network import Network
 from sensorframe.model.scoring import predict
-from sensorframe.model.training import BATCHES_PER_EPOCH, DEFAULT_SEED, train
+from sensorframe.model.training import DEFAULT_SEED, train
 from sensorframe.model.weights import load_network, save_network
 from sensorframe.schemas import N_CLASSES
 from sensorframe.settings import TrainingSettings, Windowing

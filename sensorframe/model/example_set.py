@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.errors import SettingsError
 from sensorframe.functions import arrow_lists
-from sensorframe.functions.integers import div, explode_below
+from sensorframe.functions.integers import explode_below
+from sensorframe.model.batches import Deal
 from sensorframe.model.network import Moments
 from sensorframe.model.scoring import slices, to_signals
 from sensorframe.operators.examples import example_key, is_usable, spread
@@ -36,8 +36,7 @@ class ExampleSet:
     Beside its own columns each of the ``rows`` has a ``draw``, a hash of its key that seeds its randomness, and
     its ``moments``: the means of its channels, followed by their covariance matrix.
 
-    Each partition is sorted by draw. That keeps the order of sums fixed, and since a batch is a range of
-    draws, Spark can skip the parts of the cache that hold none of it.
+    Each partition is sorted, which keeps the order of sums fixed.
     """
 
     rows: DataFrame
@@ -52,7 +51,7 @@ class ExampleSet:
             spread(examples.where(is_usable(window_size, n_classes)))
             .withColumn("draw", F.pmod(F.xxhash64(*example_key(examples)), DRAWS))
             .sortWithinPartitions("draw")
-            .withColumn("moments", F.arrow_udf(_example_moments, "array<double>")(*CHANNELS))
+            .withColumn("moments", _moments_column())
         )
         return cls(rows, window_size, n_classes, task_count(examples.sparkSession))
 
@@ -73,10 +72,9 @@ class ExampleSet:
         """The examples with this ``split_name``."""
         return self.where(F.col("split_name") == split_name)
 
-    def batch(self, number: int, n_batches: int) -> ExampleSet:
-        """One of ``n_batches`` random batches of about equal size, which together hold every example once."""
-        width = _batch_width(n_batches)
-        return self.where(F.col("draw").between(number * width, (number + 1) * width - 1))
+    def dealt(self, deal: Deal) -> ExampleSet:
+        """The examples with their ``batch_no``, sorted by it where they lie, so that a batch is a range of the cache."""
+        return replace(self, rows=self.rows.withColumn("batch_no", deal.batch_no).sortWithinPartitions("batch_no", "draw"))
 
     def shared_among(self, n_jobs: int) -> ExampleSet:
         """The same examples for one of ``n_jobs`` that run side by side: in fewer tasks, if those would be thin."""
@@ -90,35 +88,41 @@ class ExampleSet:
 
     def moments(self) -> Moments | None:
         """The channels' moments over all examples and steps, or None if there are no examples."""
-        return self.batch_moments(1).get(0)
-
-    def batch_moments(self, n_batches: int) -> dict[int, Moments]:
-        """The moments of each batch that has examples, by its number, from one pass.
-
-        A batch's covariance is the mean covariance within its examples plus the covariance of their means.
-        """
-        n, row, column = len(CHANNELS), F.col("row"), F.col("column")
-        row_mean, column_mean = F.get("moments", row), F.get("moments", column)
-        covariance = F.avg(F.get("moments", (row + 1) * n + column)) + F.covar_pop(row_mean, column_mean)
-        cells = (
-            self.rows.select("moments", div(F.col("draw"), _batch_width(n_batches)).alias("batch"))
-            .withColumn("row", explode_below(n))
-            .withColumn("column", explode_below(n))
-            .groupBy("batch", row, column)
-            .agg(F.count("*").alias("n_examples"), F.avg(row_mean).alias("mean"), covariance.alias("covariance"))
-            .collect()
-        )
-        found = {cell.batch: Moments(cell.n_examples, np.zeros(n), np.zeros((n, n))) for cell in sorted(cells)}
-        for cell in cells:
-            found[cell.batch].mean[cell.row] = cell.mean
-            found[cell.batch].covariance[cell.row, cell.column] = cell.covariance
-        return found
-
-
-def _batch_width(n_batches: int) -> int:
-    if n_batches < 1:
-        raise SettingsError(f"an epoch must have at least one batch, not {n_batches}")
-    return DRAWS // n_batches + 1
+        return _moments_by(self.rows, F.lit(0)).get(0)
+
+    def batch_moments(self) -> dict[int, Moments]:
+        """For ``dealt`` examples, the moments of each batch that has any, in the order of their numbers."""
+        return _moments_by(self.rows, F.col("batch_no"))
+
+
+def channel_moments(examples: DataFrame, window_size: int = Windowing.size, n_classes: int = N_CLASSES) -> Moments | None:
+    """The moments of the usable examples, aggregated where they are read; None if there are none."""
+    usable = examples.where(is_usable(window_size, n_classes))
+    return _moments_by(usable.withColumn("moments", _moments_column()), F.lit(0)).get(0)
+
+
+def _moments_by(rows: DataFrame, batch: Column) -> dict[int, Moments]:
+    """A batch's covariance is the mean covariance within its examples plus the covariance of their means."""
+    n, row, column = len(CHANNELS), F.col("row"), F.col("column")
+    row_mean, column_mean = F.get("moments", row), F.get("moments", column)
+    covariance = F.avg(F.get("moments", (row + 1) * n + column)) + F.covar_pop(row_mean, column_mean)
+    cells = (
+        rows.select("moments", batch.alias("batch"))
+        .withColumn("row", explode_below(n))
+        .withColumn("column", explode_below(n))
+        .groupBy("batch", row, column)
+        .agg(F.count("*").alias("n_examples"), F.avg(row_mean).alias("mean"), covariance.alias("covariance"))
+        .collect()
+    )
+    found = {cell.batch: Moments(cell.n_examples, np.zeros(n), np.zeros((n, n))) for cell in sorted(cells)}
+    for cell in cells:
+        found[cell.batch].mean[cell.row] = cell.mean
+        found[cell.batch].covariance[cell.row, cell.column] = cell.covariance
+    return found
+
+
+def _moments_column() -> Column:
+    return F.arrow_udf(_example_moments, "array<double>")(*CHANNELS)
 
 
 def _example_moments(*channels: pa.Array) -> pa.Array:

@@ -22,6 +22,8 @@ from sensorframe.schemas import CHANNELS
 
 # Examples that a task takes through the network together: enough to vectorize, few enough to stay in cache.
 SLICE_ROWS = 64
+# Saved networks that are sent to the tasks together.
+NETWORKS_PER_PASS = 8
 
 
 def slices(n_rows: int) -> Iterator[slice]:
@@ -48,15 +50,20 @@ def extract_features(windows: DataFrame, network: Network) -> DataFrame:
     return _apply(windows, lstm.features, {"features": network})
 
 
-def evaluate(examples: DataFrame, models: Sequence[StoredModel], n_classes: int) -> DataFrame:
-    """``n_scored``, ``loss`` and ``accuracy`` of several networks by ``model_version``, in one pass."""
+def predict_with_each(windows: DataFrame, models: Sequence[StoredModel]) -> DataFrame:
+    """Like ``predict`` for several networks in one pass, with a row per window and ``model_version``."""
     networks = {str(model.version): model.network for model in models}
-    scored = (
-        _apply(examples.select("label", *CHANNELS), lstm.logits, networks)
-        .unpivot("label", None, "model_version", "logits")
+    return (
+        _apply(windows, lstm.logits, networks)
+        .unpivot(windows.drop(*CHANNELS).columns, None, "model_version", "logits")
         .withColumns({"model_version": F.col("model_version").cast("bigint"), "prediction": argmax(F.col("logits"))})
     )
-    return loss_and_accuracy(scored, ["model_version"], n_classes)
+
+
+def evaluate(examples: DataFrame, models: Sequence[StoredModel], n_classes: int, by: Sequence[str] = ()) -> DataFrame:
+    """``n_scored``, ``loss`` and ``accuracy`` of several networks by ``model_version``, in one pass."""
+    scored = predict_with_each(examples.select(*by, "label", *CHANNELS), models)
+    return loss_and_accuracy(scored, [*by, "model_version"], n_classes)
 
 
 def infer_signature(examples: DataFrame, network: Network) -> DataFrame:

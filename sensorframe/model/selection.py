@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.model.example_set import ExampleSet
 from sensorframe.model.network import Network
-from sensorframe.model.scoring import evaluate, predict
+from sensorframe.model.scoring import NETWORKS_PER_PASS, evaluate, predict
 from sensorframe.model.training import DEFAULT_SEED, Score, train
 from sensorframe.model.weights import from_table
 from sensorframe.operators.examples import example_key, is_usable, select_keyed, spread
@@ -27,8 +27,6 @@ from sensorframe.storage import checkpoint, small_table
 
 # Networks trained at the same time. While one waits for its slowest task, the others keep the cluster busy.
 CONCURRENT_TRAININGS = 4
-# Saved networks that are sent to the tasks together.
-NETWORKS_PER_PASS = 8
 
 _SCORES = "model_version bigint, n_scored bigint, loss double, accuracy double"
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.logits import cross_entropy
 from sensorframe.model import lstm
+from sensorframe.model.batches import BATCHES_PER_EPOCH, deal_epochs
 from sensorframe.model.example_set import DRAWS, ExampleSet
 from sensorframe.model.network import Moments, Network, Tensors
 from sensorframe.model.scoring import predict, slices, to_signals
@@ -27,7 +28,6 @@ from sensorframe.schemas import CHANNELS
 from sensorframe.settings import TrainingSettings
 
 DEFAULT_SEED = 0
-BATCHES_PER_EPOCH = 5
 # The dropout rate after the last LSTM layer, whatever the settings give for the other two.
 LAST_DROPOUT = 0.5
 
@@ -117,7 +117,7 @@ def train(
     seed: int = DEFAULT_SEED,
     n_batches: int = BATCHES_PER_EPOCH,
 ) -> Training:
-    """Train a fresh network, going through the batches in a new order in each epoch.
+    """Train a fresh network, dealing the examples into new batches for each epoch.
 
     Training examples are scored as their batch is trained, and ``validation`` examples at the epoch's end. From
     then on the network normalizes with the exact statistics of all training examples (Ioffe and Szegedy, 2015);
@@ -126,15 +126,16 @@ def train(
     generator = np.random.default_rng(seed)
     state = Adam(Network.random(examples.window_size, settings.widths, examples.n_classes, seed))
     rates = (settings.dropout_rate, settings.dropout_rate, LAST_DROPOUT)
-    moments = examples.batch_moments(n_batches)
     epochs = []
-    for _ in range(settings.epochs):
+    for deal in deal_epochs(examples.rows, seed, settings.epochs, n_batches):
         scores = {"train": Score()}
-        for number in generator.permutation(list(moments)).tolist():
-            noise = Noise(rates, seed=int(generator.integers(DRAWS)))
-            score, gradients = batch_gradients(examples.batch(number, n_batches), state.network, moments[number], noise)
-            state = state.step(gradients, settings.learning_rate)
-            scores["train"] += score
+        with examples.dealt(deal).cached() as dealt:
+            moments = dealt.batch_moments()
+            for number in moments:
+                batch, noise = dealt.where(F.col("batch_no") == number), Noise(rates, int(generator.integers(DRAWS)))
+                score, gradients = batch_gradients(batch, state.network, moments[number], noise)
+                state = state.step(gradients, settings.learning_rate)
+                scores["train"] += score
         network = state.network.normalized_for(reduce(operator.add, moments.values())) if moments else state.network
         if validation is not None:
             scores["validation"] = measure(validation, network)

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Iterable
+from dataclasses import dataclass
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.functions.signals import finite
+from sensorframe.model.scoring import NETWORKS_PER_PASS, predict_with_each
+from sensorframe.model.weights import StoredModel
 from sensorframe.operators.examples import has_shape
-from sensorframe.operators.splits import listed_subjects
+from sensorframe.operators.splits import head_of_split
 from sensorframe.schemas import CHANNELS
+from sensorframe.storage import small_table
 
 # The names under which the checks' outcomes are logged.
 CHECK_NAMES = (
@@ -21,6 +29,8 @@ CHECK_NAMES = (
 # The number of test examples that a network is probed with.
 PROBE_SIZE = 3
 
+OUTCOMES = "model_version bigint, check_name string, n_violations bigint, outcome string"
+
 
 def network_shapes(weights: DataFrame) -> DataFrame:
     """Each saved network's ``input_steps``, ``n_channels`` and ``n_classes``. No weight is read."""
@@ -44,37 +54,56 @@ def takes_windows(window_size: int) -> Column:
     return (F.col("input_steps") == window_size) & (F.col("n_channels") == len(CHANNELS))
 
 
-def check_networks(weights: DataFrame, examples: DataFrame, subject_splits: DataFrame, window_size: int) -> DataFrame:
-    """One row per network and check, with its ``n_violations`` and an ``outcome`` of Passed or Failed.
+@dataclass(frozen=True)
+class ShapeChecks:
+    """What the checks need to know of a dataset version, from one pass, and the ``probe`` that networks are run on.
 
-    Every example must have the window's shape, and a label. The network must take that shape and give one
-    logit per label in the data. It then answers a probe in the right shape, provided that the test subjects
-    have enough well-shaped examples for one.
+    The probe is the first well-shaped test examples. A missing value is no fault of shape, so it has zeros for those.
     """
-    data = _measure_examples(examples, subject_splits, window_size)
-    takes_input, gives_output = takes_windows(window_size), F.col("n_classes") == data.n_labels
-    answers_probe = takes_input & gives_output & F.lit(data.n_probes >= PROBE_SIZE)
-    violations = (F.lit(data.n_misshapen), F.lit(data.n_unlabelled), ~takes_input, ~gives_output, ~answers_probe)
-    checks = [count.cast("bigint").alias(name) for name, count in zip(CHECK_NAMES, violations)]
-    return (
-        network_shapes(weights)
-        .unpivot("model_version", checks, "check_name", "n_violations")
-        .withColumn("outcome", F.when(F.col("n_violations") == 0, "Passed").otherwise("Failed"))
-    )
-
 
-def _measure_examples(examples: DataFrame, subject_splits: DataFrame, window_size: int) -> Row:
-    n_examples, n_shaped = F.col("n_examples"), F.col("n_shaped")
-    return (
-        examples.groupBy("subject_id", "label")
-        .agg(F.count("*").alias("n_examples"), F.count_if(has_shape(window_size)).alias("n_shaped"))
-        .join(listed_subjects(subject_splits), "subject_id", "left")
-        .agg(
-            F.sum(n_examples - n_shaped).alias("n_misshapen"),
-            F.sum(F.when(F.isnull("label"), n_examples)).alias("n_unlabelled"),
-            F.count_distinct("label").alias("n_labels"),
-            F.sum(F.when(F.col("split_name") == "test", n_shaped)).alias("n_probes"),
-        )
-        .fillna(0)
-        .first()
-    )
+    window_size: int
+    probe: DataFrame
+    n_examples: int
+    n_misshapen: int
+    n_unlabelled: int
+    n_labels: int
+
+    @classmethod
+    def against(cls, assigned: DataFrame, window_size: int) -> ShapeChecks:
+        """Measure all the examples of ``with_split``."""
+        fits, label = has_shape(window_size), F.col("label")
+        by_label = assigned.groupBy(label).agg(F.count("*").alias("n"), F.count_if(~fits).alias("n_misshapen"))
+        counts = by_label.agg(F.sum("n"), F.sum("n_misshapen"), F.sum(F.when(label.isNull(), F.col("n"))), F.count(label))
+        filled = (F.transform(name, lambda value: F.zeroifnull(finite(value))).alias(name) for name in CHANNELS)
+        head = head_of_split(assigned.where(fits), "test", PROBE_SIZE).select("split_row", *filled)
+        probe = small_table(head.sparkSession, (row.asDict() for row in head.collect()), head.schema.toDDL())
+        return cls(window_size, probe.coalesce(1), *(count or 0 for count in counts.first()))
+
+    def run(self, models: Iterable[StoredModel]) -> list[dict[str, object]]:
+        """A row of ``OUTCOMES`` per network and check. One failed check does not stop the others.
+
+        Every example must have the window's shape, and a label. The network must take that shape and give one logit
+        per label in the data, and run on the probe it must give ``PROBE_SIZE`` rows of that many logits.
+        """
+        outcomes = []
+        for group in batched(models, NETWORKS_PER_PASS):
+            answered = self._answers([model for model in group if self._takes_input(model)])
+            for model in group:
+                gives_output = model.network.n_classes == self.n_labels
+                sound = (self._takes_input(model), gives_output, answered.count(model.version) == PROBE_SIZE)
+                violations = (self.n_misshapen, self.n_unlabelled, *(int(not passed) for passed in sound))
+                outcomes += [_outcome(model.version, name, count) for name, count in zip(CHECK_NAMES, violations)]
+        return outcomes
+
+    def _takes_input(self, model: StoredModel) -> bool:
+        return (model.network.input_steps, len(model.network["dense1.kernel"])) == (self.window_size, len(CHANNELS))
+
+    def _answers(self, models: list[StoredModel]) -> list[int]:
+        """A network's version for every probe example that it answers with the right number of logits."""
+        rows = predict_with_each(self.probe, models).collect() if models else []
+        return [row.model_version for row in rows if len(row.logits or ()) == self.n_labels]
+
+
+def _outcome(model_version: int, check_name: str, n_violations: int) -> dict[str, object]:
+    outcome = "Failed" if n_violations else "Passed"
+    return {"model_version": model_version, "check_name": check_name, "n_violations": n_violations, "outcome": outcome}

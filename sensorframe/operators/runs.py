@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,11 +76,11 @@ def pin_data_versions(runs: DataFrame, commits: DataFrame) -> DataFrame:
     return with_latest_version(with_defaults(runs), commits).withColumn("data_version", pinned).drop("latest_version")
 
 
-def settings_as_rows(runs: DataFrame) -> DataFrame:
+def settings_as_rows(runs: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """One ``param_name`` and ``param_value`` per run and setting. The environment names the ``experiment``."""
     return (
         runs.withColumn("experiment", F.col("environment"))
-        .unpivot(["run_id", "experiment"], list(RUN_SETTING_DEFAULTS), "param_name", "param_value")
+        .unpivot(["run_id", "experiment"], [*RUN_SETTING_DEFAULTS, *further], "param_name", "param_value")
         .select("run_id", "param_name", "experiment", "param_value")
     )
 
@@ -113,15 +113,19 @@ def resolve_data_versions(runs: DataFrame, commits: DataFrame) -> DataFrame:
     return _report(resolved.withColumn("status", status), findings)
 
 
-def size_splits(runs: DataFrame, examples: DataFrame) -> DataFrame:
-    """Check each run's three subject lists against ``examples``, and size the splits that a rerun would get."""
-    entries = (
+def list_entries(runs: DataFrame) -> DataFrame:
+    """A row per entry of each run's three lists, with its ``split_name``; ``subject_id`` is null if malformed."""
+    return (
         with_defaults(runs)
         .unpivot("run_id", [F.col(f"{name}_subjects").alias(name) for name in SPLITS], "split_name", "list")
         .withColumn("entry", F.explode(F.split("list", "-")))
         .select("run_id", "split_name", parse_id(F.col("entry")).alias("subject_id"))
     )
-    subjects = count_by_subject(examples)
+
+
+def size_splits(runs: DataFrame, examples: DataFrame) -> DataFrame:
+    """Check each run's three subject lists against ``examples``, and size the splits that a rerun would get."""
+    entries, subjects = list_entries(runs), count_by_subject(examples)
     n_listed = F.count("*")
     status = (
         F.when(F.count("subject_id") < n_listed, "malformed")

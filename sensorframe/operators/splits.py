@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.errors import SettingsError, fail_on
@@ -18,9 +18,6 @@ from sensorframe.operators.skew import lookup_join
 from sensorframe.schemas import CHANNELS, SPLITS, TABLES
 from sensorframe.storage import small_table
 
-# Within a split, listed subjects come first in list order, then new ones by id.
-_SUBJECT_ORDER = ("is_new", "list_pos", "subject_id")
-
 
 def split_lists(spark: SparkSession, train: Sequence[int], validation: Sequence[int], test: Sequence[int]) -> DataFrame:
     """A ``subject_splits`` table from three lists of subject ids. An id that occurs twice is an error."""
@@ -33,6 +30,23 @@ def split_lists(spark: SparkSession, train: Sequence[int], validation: Sequence[
     return small_table(spark, entries, TABLES["subject_splits"])
 
 
+def as_texts(subjects: DataFrame) -> DataFrame:
+    """From a row per subject with ``split_name`` and ``list_pos``, one row with the three lists as ids joined by dashes."""
+
+    def text(name: str) -> Column:
+        members = F.sort_array(F.collect_list(F.when(F.col("split_name") == name, _subject_order())))
+        return F.array_join(members.getField("subject_id").cast("array<string>"), "-").alias(f"{name}_subjects")
+
+    return subjects.agg(*map(text, SPLITS))
+
+
+def from_texts(lists: DataFrame) -> DataFrame:
+    """A ``subject_splits`` table from rows of a split's name and its ids joined by dashes."""
+    ids = F.regexp_extract_all("ids", F.lit("(?:^|-)(-?[0-9]+)")).cast("array<bigint>")
+    entries = lists.toDF("split_name", "ids").select("split_name", F.posexplode(ids))
+    return entries.selectExpr("col AS subject_id", "split_name", "bigint(pos) AS list_pos")
+
+
 def select_subjects(examples: DataFrame, subjects: Sequence[int]) -> DataFrame:
     """The examples of some subjects, with the subject's ``list_pos``. The filter reaches the scan."""
     _check_distinct(subjects)
@@ -42,18 +56,17 @@ def select_subjects(examples: DataFrame, subjects: Sequence[int]) -> DataFrame:
 
 
 def listed_subjects(subject_splits: DataFrame) -> DataFrame:
-    """One row per validly listed subject: the ``split_name`` that wins, and its first ``list_pos`` there."""
+    """One row per listed subject: the ``split_name`` that wins and its first ``list_pos`` there, if any list counts."""
     precedence = F.array_position(F.lit(list(reversed(SPLITS))), F.col("split_name"))
     return (
-        subject_splits.where(F.col("split_name").isin(*SPLITS))
-        .groupBy("subject_id")
-        .agg(F.min(F.struct(precedence, "list_pos", "split_name")).alias("winner"))
-        .select("subject_id", "winner.split_name", "winner.list_pos")
+        subject_splits.groupBy("subject_id")
+        .agg(F.min(F.when(precedence > 0, F.struct(precedence, "list_pos", "split_name"))).alias("winner"))
+        .select("subject_id", "winner.split_name", "winner.list_pos", F.lit(False).alias("is_new"))
     )
 
 
 def with_split(examples: DataFrame, subject_splits: DataFrame) -> DataFrame:
-    """Add each example's ``split_name``, and its subject's ``list_pos`` and ``is_new``."""
+    """Add each example's ``split_name``, its subject's ``list_pos`` there, and ``is_new`` if no list names it."""
     listed = listed_subjects(subject_splits)
     return _new_subjects_train(lookup_join(examples, listed, ["subject_id"], "left", spread_by=example_key(examples)))
 
@@ -62,14 +75,14 @@ def assign_subjects(examples: DataFrame, subject_splits: DataFrame) -> DataFrame
     """One row per subject with examples: its split, whether it ``is_new``, and its ``split_pos`` from 0."""
     subjects = examples.select("subject_id").distinct()
     assigned = _new_subjects_train(subjects.join(listed_subjects(subject_splits), "subject_id", "left"))
-    numbered = with_row_number(assigned, "split_pos", _SUBJECT_ORDER, ["split_name"])
+    numbered = with_row_number(assigned.withColumn("place", _subject_order()), "split_pos", ["place"], ["split_name"])
     return numbered.select("subject_id", "split_name", "is_new", "split_pos")
 
 
 def number_split_rows(examples: DataFrame) -> DataFrame:
     """The keys and labels of examples from ``with_split``, with a gapless ``split_row`` in each split."""
-    keys = examples.drop(*CHANNELS).withColumn("place", F.struct(*example_order(examples)))
-    return with_row_number(keys, "split_row", [*_SUBJECT_ORDER, "place"], ["split_name"]).drop("place")
+    keys = examples.drop(*CHANNELS).withColumn("place", F.struct(_subject_order(), *example_order(examples)))
+    return with_row_number(keys, "split_row", ["place"], ["split_name"]).drop("place")
 
 
 def head_of_split(examples: DataFrame, split_name: str, count: int) -> DataFrame:
@@ -77,7 +90,7 @@ def head_of_split(examples: DataFrame, split_name: str, count: int) -> DataFrame
 
     They are picked by their keys alone, and then fetched with a filter that reaches the scan.
     """
-    key, order = example_key(examples), [*_SUBJECT_ORDER, *example_order(examples)]
+    key, order = example_key(examples), [_subject_order(), *example_order(examples)]
     members = examples.where(F.col("split_name") == split_name)
     chosen = members.orderBy(*order).select(*key).take(count)
     for name in key:
@@ -117,7 +130,12 @@ def find_list_problems(subject_splits: DataFrame, subjects: DataFrame, *, strict
 
 
 def _new_subjects_train(joined: DataFrame) -> DataFrame:
-    return joined.withColumns({"is_new": F.isnull("split_name"), "split_name": F.nvl("split_name", F.lit("train"))})
+    return joined.fillna({"is_new": True, "split_name": "train"})
+
+
+def _subject_order() -> Column:
+    """Within a split, the subjects of its list come first in list order, and then the others by id."""
+    return F.struct(F.isnull("list_pos").alias("unlisted"), "list_pos", "subject_id")
 
 
 def _check_distinct(subjects: Sequence[int]) -> None:

@@ -51,9 +51,12 @@ def restore_subjects(wide: DataFrame, index: DataFrame) -> DataFrame:
     order. Counts that do not add up to the table would shift rows to the wrong people, so they are an error.
     """
     n_examples = F.col("n_examples")
-    n_rows, n_indexed = wide.count(), index.agg(F.sum(n_examples)).first()[0] or 0
+    n_rows, *numbering = wide.agg(F.count("*"), F.count_distinct("row_no"), F.min("row_no"), F.max("row_no")).first()
+    n_indexed, n_faulty = index.agg(F.zeroifnull(F.sum(n_examples)), F.count("*") - F.count_if(n_examples >= 0)).first()
     if n_indexed != n_rows:
         raise DataError(f"the subject index counts {n_indexed} examples, but the wide table has {n_rows}")
+    if n_faulty or n_rows and numbering != [n_rows, 0, n_rows - 1]:
+        raise DataError("the counts of the index must not be null or negative, and rows must be numbered from 0")
     ranges = with_sum_before(index, "first_row", n_examples, ["subject_pos"])
     owners = explode_range(ranges, ["subject_pos"], "row_no", F.col("first_row"), n_examples)
     windows = lookup_join(from_wide(wide, ["row_no"]), owners.select("row_no", "subject_pos"), ["row_no"], "left")

@@ -1,39 +1,38 @@
-"""The training jobs: train, test, check and release one network, or try several settings and keep the best."""
+"""The training jobs: train, test, check and release a network, repeat such a run, or try several settings."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe import storage
 from sensorframe.errors import SettingsError
+from sensorframe.model.batches import BATCHES_PER_EPOCH
 from sensorframe.model.example_set import ExampleSet
 from sensorframe.model.network import Network
-from sensorframe.model.scoring import infer_signature, predict
+from sensorframe.model.scoring import evaluate, infer_signature, predict
 from sensorframe.model.selection import Trial, best_trial, sweep
-from sensorframe.model.training import BATCHES_PER_EPOCH, DEFAULT_SEED, HISTORY, train
-from sensorframe.model.weights import load_network, save_network, to_table
+from sensorframe.model.training import DEFAULT_SEED, HISTORY, train
+from sensorframe.model.weights import StoredModel, load_network, save_network
 from sensorframe.operators import splits
-from sensorframe.operators.examples import select_keyed
+from sensorframe.operators.examples import example_key, is_usable, select_keyed, spread_if_small
 from sensorframe.operators.metrics import METRICS, classification_metrics
-from sensorframe.operators.model_checks import PROBE_SIZE, check_networks
+from sensorframe.operators.model_checks import OUTCOMES, ShapeChecks
+from sensorframe.operators.skew import lookup_join
 from sensorframe.operators.versions import DatasetVersion
 from sensorframe.plans import releasing
-from sensorframe.schemas import CHANNELS, SPLITS, TABLES
+from sensorframe.plans.run_settings import RunOptions, for_dataset, log_settings, read_settings
+from sensorframe.schemas import CHANNELS, SPLITS
 from sensorframe.settings import TrainingSettings
 from sensorframe.sources.run_log import RunLog
 from sensorframe.sources.workspace import Workspace
 
 DEFAULT_MODEL_NAME = "rnn-model"
 
-# Longer subject lists are logged as the path of a stored copy, not as text.
-MAX_LOGGED_SUBJECTS = 1000
-
 SUMMARY = (
     "data_version bigint, n_train bigint, n_validation bigint, n_test bigint, n_dropped bigint, accuracy double, "
     "weighted_precision double, weighted_recall double, weighted_f1 double, checks_passed boolean, "
@@ -43,6 +42,7 @@ TRIALS = (
     "run_id bigint, learning_rate double, widths array<int>, n_weights bigint, n_train bigint, n_validation bigint, "
     "validation_loss double, validation_accuracy double, chosen boolean"
 )
+_METRICS = ", ".join(["run_id bigint", *(f"{name} double" for name in METRICS)])
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,7 @@ def train_and_release(
     """Train on a dataset version, log the run, and register and promote the network if it passes the gate.
 
     A ``subject_splits`` table takes the place of the three lists in ``settings``. Unlisted subjects train.
+    A window, overlap or class order that is not the dataset's is an error, before anything is logged.
     A call that repeats a ``run_key`` continues that run: it neither trains nor logs nor registers twice.
     """
     spark, log, run_id = workspace.spark, workspace.log, run_id_for(run_key)
@@ -76,38 +77,80 @@ def train_and_release(
         network = load_network(spark, log.artifact_path(run_id, "weights"))
         return TrainingRun(run_id, network, spark.read.parquet(summary_path))
 
-    settings = _for_dataset(settings, dataset)
+    settings = for_dataset(settings, dataset)
     if subject_splits is None:
         subject_splits = splits.split_lists(spark, *settings.subject_lists)
         splits.find_list_problems(subject_splits, dataset.examples, strict=True)
     _start(dataset, settings, log, run_id)
-    run = _log_settings({run_id: settings}, model_name, subject_splits, log)
-
     assigned = splits.with_split(dataset.examples, subject_splits)
+    run = log_settings({run_id: settings}, RunOptions(model_name, seed, n_batches), assigned, log)
+
+    shape_checks = ShapeChecks.against(assigned, settings.window_size)
     with ExampleSet.usable(assigned, settings.window_size, len(settings.classes)).cached() as usable:
         sizes = usable.count_by("split_name")
         network = _train_once(usable, settings, log, run_id, seed=seed, n_batches=n_batches)
-        metrics = _test(usable, network, log, run_id)
-        checks = _check(dataset, subject_splits, network, log, run_id)
+        measures, outcomes = _test(usable, network, log, run_id), shape_checks.run([StoredModel(0, network)])
+        metrics = storage.small_table(spark, [measures | {"run_id": run_id}], _METRICS)
+        checks = storage.small_table(spark, outcomes, OUTCOMES).withColumn("run_id", F.lit(run_id).cast("bigint"))
+        log.log_metrics(metrics)
+        log.log_checks(checks)
         admitted = releasing.admit(run, metrics.select("run_id", "accuracy"), checks, workspace)
         if not admitted.isEmpty():
-            _describe_model(usable, network, log, run_id)
+            _describe_model(usable, shape_checks.probe, network, log, run_id)
 
     versions = releasing.register(admitted, workspace)
-    entry = versions.where(F.col("run_id") == run_id).select("model_version", "stage").first()
+    entries = versions.where(F.col("run_id") == run_id).select("model_version", "stage").collect()
     summary = {
         "data_version": dataset.number,
         **{f"n_{name}": sizes[name] for name in SPLITS},
-        "n_dropped": dataset.examples.count() - sizes.total(),
-        **metrics.first().asDict(),
-        "checks_passed": checks.where("outcome <> 'Passed'").isEmpty(),
-        "registered": entry is not None,
-        **(entry.asDict() if entry else {}),
+        "n_dropped": shape_checks.n_examples - sizes.total(),
+        **measures,
+        "checks_passed": not any(outcome["n_violations"] for outcome in outcomes),
+        "registered": bool(entries),
+        **(entries[0].asDict() if entries else {}),
     }
     stored = storage.write_once(storage.small_table(spark, [summary], SUMMARY), summary_path)
     return TrainingRun(run_id, network, stored)
 
 
+def repeat_run(
+    run_id: int,
+    workspace: Workspace,
+    open_dataset: Callable[[int | str], DatasetVersion] | None = None,
+    run_key: str | None = None,
+) -> TrainingRun:
+    """Do a logged run again as a new one, taking its data version, settings, seed and subjects from the log alone.
+
+    No subject is added. ``open_dataset`` finds the version, by default in the workspace's own store.
+    """
+    logged = read_settings(workspace.log, run_id)
+    dataset = (open_dataset or workspace.datasets.open)(logged.settings.data_version)
+    listed, key = logged.subject_splits.select("subject_id"), example_key(dataset.examples)
+    dataset = replace(dataset, examples=lookup_join(dataset.examples, listed, ["subject_id"], "left_semi", spread_by=key))
+    options = {"subject_splits": logged.subject_splits, "run_key": run_key, **asdict(logged.options)}
+    return train_and_release(dataset, logged.settings, workspace, **options)
+
+
+def compare_with_repeat(run: TrainingRun, repeat: TrainingRun, dataset: DatasetVersion, log: RunLog) -> DataFrame:
+    """Per subject of the run's logged lists, its accuracy and loss on the usable examples, and its repeat's loss."""
+    n_classes = len(dataset.settings.classes)
+    usable = spread_if_small(dataset.examples).where(is_usable(dataset.settings.window_size, n_classes))
+    models = [StoredModel(number, each.network) for number, each in enumerate((run, repeat))]
+    is_first = F.col("model_version") == 0
+    scores = (
+        evaluate(usable, models, n_classes, ["subject_id"])
+        .groupBy("subject_id")
+        .agg(
+            F.max("n_scored").alias("n_usable"),
+            *(F.max(F.when(is_first, F.col(name))).alias(name) for name in ("accuracy", "loss")),
+            F.max(F.when(~is_first, F.col("loss"))).alias("rerun_loss"),
+        )
+    )
+    listed = read_settings(log, run.run_id).subject_splits.withColumnRenamed("list_pos", "split_pos")
+    versioned = listed.withColumn("data_version", F.lit(dataset.number).cast("bigint"))
+    return versioned.join(scores, "subject_id", "left").fillna({"n_usable": 0})
+
+
 def sweep_and_log(
     dataset: DatasetVersion,
     candidates: Sequence[TrainingSettings],
@@ -121,12 +164,13 @@ def sweep_and_log(
 
     Returns one row of ``TRIALS`` per candidate. Test examples play no part.
     """
-    candidates = [_for_dataset(settings, dataset) for settings in candidates]
+    candidates = [for_dataset(settings, dataset) for settings in candidates]
     run_ids = [run_id_for(None) for _ in candidates]
-    _log_settings(dict(zip(run_ids, candidates)), model_name, subject_splits, log)
+    assigned = splits.with_split(dataset.examples, subject_splits)
+    log_settings(dict(zip(run_ids, candidates)), RunOptions(model_name, seed, BATCHES_PER_EPOCH), assigned, log)
 
-    assigned = splits.with_split(dataset.examples, subject_splits).where("split_name <> 'test'")
-    with ExampleSet.usable(assigned, candidates[0].window_size, len(candidates[0].classes)).cached() as usable:
+    seen = assigned.where("split_name <> 'test'")
+    with ExampleSet.usable(seen, candidates[0].window_size, len(candidates[0].classes)).cached() as usable:
         trials = dict(zip(run_ids, sweep(usable, candidates, seed)))
 
     best = best_trial(trials.values())
@@ -144,12 +188,6 @@ def run_id_for(run_key: str | None) -> int:
     return int.from_bytes(digest[:8]) >> 1
 
 
-def _for_dataset(settings: TrainingSettings, dataset: DatasetVersion) -> TrainingSettings:
-    """Pin the data version, and take from it the settings that were left open."""
-    inherited = {name: value for name, value in asdict(dataset.settings).items() if getattr(settings, name) is None}
-    return replace(settings, data_version=dataset.number, **inherited)
-
-
 def _start(dataset: DatasetVersion, settings: TrainingSettings, log: RunLog, run_id: int) -> None:
     """Note how the run's windows were made, for scoring. A run that is resumed must have kept its settings."""
     path = log.artifact_path(run_id, "settings.json")
@@ -160,38 +198,6 @@ def _start(dataset: DatasetVersion, settings: TrainingSettings, log: RunLog, run
         raise SettingsError(f"run {run_id} was started with {note['trained_with']}, not {settings}")
 
 
-def _log_settings(
-    runs: Mapping[int, TrainingSettings], model_name: str, subject_splits: DataFrame, log: RunLog
-) -> DataFrame:
-    """Log the settings of runs that start now, and return the runs as ``training_runs`` rows."""
-    lists = _describe_lists(subject_splits, log.artifact_path(min(runs), "subject_splits"))
-    common = {"model_name": model_name, "started_at": datetime.now(UTC), **lists}
-    rows = (
-        {"run_id": run_id, **{name: _as_text(value) for name, value in asdict(settings).items()}, **common}
-        for run_id, settings in runs.items()
-    )
-    table = storage.small_table(log.spark, rows, TABLES["training_runs"])
-    log.log_params(table)
-    return table
-
-
-def _describe_lists(subject_splits: DataFrame, overflow_path: str) -> dict[str, str | None]:
-    entries = sorted(subject_splits.take(MAX_LOGGED_SUBJECTS + 1), key=lambda entry: entry.list_pos)
-    if len(entries) > MAX_LOGGED_SUBJECTS:
-        storage.write_once(subject_splits, overflow_path)
-        return {f"{name}_subjects": overflow_path for name in SPLITS}
-    return {
-        f"{name}_subjects": _as_text(tuple(entry.subject_id for entry in entries if entry.split_name == name))
-        for name in SPLITS
-    }
-
-
-def _as_text(value: object) -> str | None:
-    if isinstance(value, tuple):
-        return "-".join(map(str, value))
-    return None if value is None else str(value)
-
-
 def _train_once(usable: ExampleSet, settings: TrainingSettings, log: RunLog, run_id: int, **options: int) -> Network:
     """Train the run's network and store it with its history, unless an earlier attempt got that far."""
     weights_path = log.artifact_path(run_id, "weights")
@@ -203,26 +209,15 @@ def _train_once(usable: ExampleSet, settings: TrainingSettings, log: RunLog, run
     return trained.network
 
 
-def _test(usable: ExampleSet, network: Network, log: RunLog, run_id: int) -> DataFrame:
-    """Store the test predictions, and log and return their measures."""
+def _test(usable: ExampleSet, network: Network, log: RunLog, run_id: int) -> dict[str, float | None]:
+    """Store the test predictions, and return their measures."""
     predictions = predict(select_keyed(usable.split("test").rows, "subject_id", "label", *CHANNELS), network)
     stored = storage.write_once(predictions, log.artifact_path(run_id, "predictions"))
-    measured = classification_metrics(stored, n_classes=usable.n_classes)
-    metrics = storage.checkpoint(measured.select(F.lit(run_id).cast("bigint").alias("run_id"), *METRICS))
-    log.log_metrics(metrics)
-    return metrics
-
-
-def _check(dataset: DatasetVersion, subject_splits: DataFrame, network: Network, log: RunLog, run_id: int) -> DataFrame:
-    """Run the five shape checks, and log and return their outcomes."""
-    weights = to_table(log.spark, network)
-    outcomes = check_networks(weights, dataset.examples, subject_splits, dataset.settings.window_size)
-    return log.log_checks(outcomes.withColumn("run_id", F.lit(run_id).cast("bigint"))).where(F.col("run_id") == run_id)
+    return classification_metrics(stored, n_classes=usable.n_classes).select(*METRICS).first().asDict()
 
 
-def _describe_model(usable: ExampleSet, network: Network, log: RunLog, run_id: int) -> None:
+def _describe_model(usable: ExampleSet, probe: DataFrame, network: Network, log: RunLog, run_id: int) -> None:
     """Store what a consumer of the network needs beside the weights: its signature and an input example."""
-    probe = splits.head_of_split(usable.rows, "test", PROBE_SIZE)
     storage.write_once(infer_signature(probe, network), log.artifact_path(run_id, "signature"))
     example = splits.head_of_split(usable.rows, "train", 1).select(*CHANNELS)
     storage.write_once(example, log.artifact_path(run_id, "input_example"))

@@ -10,7 +10,7 @@ from sensorframe.functions.labels import activity_of
 from sensorframe.operators import splits, versions, wide
 from sensorframe.operators.examples import describe_shape, with_finite_channels
 from sensorframe.operators.model_checks import PROBE_SIZE
-from sensorframe.plans import publishing
+from sensorframe.plans import exchange, publishing
 from sensorframe.schemas import CHANNELS
 from sensorframe.sources.tables import read_dataset, read_split_examples, read_table
 from sensorframe.sources.workspace import Workspace
@@ -64,6 +64,13 @@ def export_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.wide_cells(table, ["example_id"])
 
 
+def migrate_dataset_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move every version into an empty store as a wide table and a subject index, and sum up what arrived."""
+    workspace = Workspace.fresh(spark)
+    sources = exchange.migrate(*_commits_and_examples(spark, data_dir), f"{workspace.root}/pairs", workspace.datasets)
+    return exchange.reconcile(workspace.datasets, sources)
+
+
 def assign_subject_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of every subject in the latest version. Subjects that nobody listed join training."""
     return splits.assign_subjects(read_dataset(spark, data_dir).examples, read_table(spark, data_dir, "subject_splits"))

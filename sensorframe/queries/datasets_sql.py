@@ -18,11 +18,12 @@ listed AS (
     WHERE split_name IN ('train', 'validation', 'test')
     ORDER BY list_position(['test', 'validation', 'train'], split_name), list_pos),
 assigned AS (
-    SELECT latest.*, coalesce(listed.split_name, 'train') AS split_name, list_pos, list_pos IS NULL AS is_new
+    SELECT latest.*, coalesce(listed.split_name, 'train') AS split_name, list_pos,
+           subject_id NOT IN (SELECT subject_id FROM subject_splits) AS is_new
     FROM latest LEFT JOIN listed USING (subject_id)),
 numbered AS (
     SELECT *,
-           row_number() OVER (PARTITION BY split_name ORDER BY is_new, list_pos, subject_id, example_id) - 1
+           row_number() OVER (PARTITION BY split_name ORDER BY list_pos NULLS LAST, subject_id, example_id) - 1
                AS split_row
     FROM assigned)"""
 
@@ -99,7 +100,7 @@ FROM shaped"""
 SUBJECT_SPLITS = f"""
 WITH {LATEST}
 SELECT subject_id, split_name, is_new,
-       row_number() OVER (PARTITION BY split_name ORDER BY is_new, list_pos, subject_id) - 1 AS split_pos
+       row_number() OVER (PARTITION BY split_name ORDER BY list_pos NULLS LAST, subject_id) - 1 AS split_pos
 FROM (SELECT DISTINCT subject_id, split_name, is_new, list_pos FROM assigned)"""
 
 LIST_PROBLEMS = f"""
@@ -134,3 +135,19 @@ WITH {LATEST}
 SELECT split_name, split_row, example_id, label, {FINITE_CHANNELS}
 FROM numbered
 WHERE split_row < CASE split_name WHEN 'train' THEN 1 WHEN 'test' THEN 3 END"""
+
+_WEIGHTED_SIGNAL = " + ".join(
+    f"coalesce(list_sum([abs(x) * step FOR x, step IN {name} IF isfinite(x)]), 0)" for name in CHANNELS
+)
+
+MIGRATED_VERSIONS = f"""
+WITH exported AS (
+    SELECT *, row_number() OVER (PARTITION BY data_version ORDER BY subject_id, example_id) - 1 AS row_no
+    FROM dataset_examples
+    JOIN (SELECT *, row_number() OVER (ORDER BY data_version) - 1 AS store_version FROM dataset_commits)
+        USING (data_version)
+    WHERE {HAS_SHAPE})
+SELECT store_version, subject_id, data_version, window_size, min(row_no) AS first_row, count(*) AS n_examples,
+       coalesce(sum(label), 0)::BIGINT AS label_sum, sum({_WEIGHTED_SIGNAL}) AS signal_sum
+FROM exported
+GROUP BY ALL"""

@@ -1,18 +1,19 @@
 """The end-to-end jobs, each run with default settings in an empty workspace."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe import storage
 from sensorframe.model.weights import from_table
 from sensorframe.plans import preprocessing, scoring, training, workflow
-from sensorframe.schemas import CLASSES
-from sensorframe.settings import TrainingSettings, Windowing
+from sensorframe.settings import TrainingSettings
 from sensorframe.sources.dataset_store import EXAMPLES
 from sensorframe.sources.input_store import open_input_store
 from sensorframe.sources.tables import read_dataset, read_feeds, read_table
 from sensorframe.sources.workspace import Workspace
 
-STAGING_RUN = TrainingSettings(environment="Staging", window_size=Windowing.size, classes=CLASSES)
+STAGING_RUN = TrainingSettings(environment="Staging")
 
 
 def preprocess_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,14 @@ def train_and_release(spark: SparkSession, data_dir: str, settings: TrainingSett
     return run.summary
 
 
+def reproduce_training_run(spark: SparkSession, data_dir: str, epochs: int = 2) -> DataFrame:
+    """Train a network, train a second one from the first run's log alone, and compare them on every logged subject."""
+    dataset, workspace, lists = read_dataset(spark, data_dir), Workspace.fresh(spark), _subject_splits(spark, data_dir)
+    run = training.train_and_release(dataset, TrainingSettings(epochs=epochs), workspace, subject_splits=lists)
+    repeat = training.repeat_run(run.run_id, workspace, partial(read_dataset, spark, data_dir))
+    return training.compare_with_repeat(run, repeat, dataset, workspace.log)
+
+
 def files_to_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole workflow from raw files to a registered model, and report on each split."""
     workspace, subject_splits = Workspace.fresh(spark), _subject_splits(spark, data_dir)

@@ -4,23 +4,25 @@ A usable example has label 0, 1 or 2 and 1200 finite values in every channel.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe import storage
 from sensorframe.functions.logits import logit_columns, probability
-from sensorframe.model import continuation, refit, selection
+from sensorframe.model import batches, continuation, refit, selection
 from sensorframe.model.estimator import ActivityClassifier, ActivityModel
-from sensorframe.model.example_set import ExampleSet
+from sensorframe.model.example_set import ExampleSet, channel_moments
 from sensorframe.model.network import Network
 from sensorframe.model.scoring import infer_signature, predict
 from sensorframe.model.training import DEFAULT_SEED, HISTORY
 from sensorframe.model.weights import from_table, save_network
 from sensorframe.operators import model_checks
 from sensorframe.operators.examples import is_usable, spread, spread_if_small
+from sensorframe.operators.splits import with_split
 from sensorframe.plans.training import sweep_and_log
-from sensorframe.schemas import CLASSES, N_CLASSES
+from sensorframe.schemas import N_CLASSES
 from sensorframe.settings import TrainingSettings, Windowing
 from sensorframe.sources.run_log import append_new
 from sensorframe.sources.tables import read_dataset, read_split_examples, read_table
@@ -37,11 +39,20 @@ def train_classifier(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     examples, path = read_split_examples(spark, data_dir), storage.fresh_folder(spark, "model")
     model = ActivityClassifier(seed=seed).fit(examples.where("split_name = 'train'"))
     model.save(path)
-    logger.info("left out %d unusable training examples, and saved the model to %s", model.n_dropped, path)
+    left_out = examples.where(~is_usable(Windowing.size, N_CLASSES).eqNullSafe(True)).groupBy("split_name").count()
+    logger.info("saved the model to %s; unusable examples left out by split: %s", path, dict(left_out.collect()))
     scored = ActivityModel.load(path).transform(_test_rows(examples))
     return scored.select("example_id", "label", *logit_columns(N_CLASSES), "prediction")
 
 
+def deal_epoch_batches(spark: SparkSession, data_dir: str, seeds: Sequence[int] = (1, 2), epochs: int = 3) -> DataFrame:
+    """The batch that each usable training example is in, for every epoch of a training with each seed."""
+    examples = read_split_examples(spark, data_dir).where("split_name = 'train'")
+    keys = examples.where(is_usable(Windowing.size, N_CLASSES)).select("example_id", "subject_id", "label")
+    dealt = batches.list_batches(storage.checkpoint(keys), seeds, epochs)
+    return dealt.select("seed", "epoch", *keys.columns, "batch_no")
+
+
 def training_history(spark: SparkSession, data_dir: str, epochs: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Loss and accuracy per epoch: on the training batches as they were trained, and on the validation subjects."""
     examples = read_split_examples(spark, data_dir).where("split_name <> 'test'")
@@ -58,7 +69,7 @@ def cross_validate_by_subject(spark: SparkSession, data_dir: str, seed: int = DE
 def sweep_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with two learning rates and two widths, log each trial, and choose on the validation subjects."""
     candidates = [
-        TrainingSettings(learning_rate=rate, window_size=Windowing.size, classes=CLASSES).with_widths(*[width] * 4)
+        TrainingSettings(learning_rate=rate).with_widths(*[width] * 4)
         for width in SWEEP_WIDTHS
         for rate in SWEEP_RATES
     ]
@@ -94,7 +105,7 @@ def recalibrate_batch_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     The network is saved with the fresh statistics. Without training examples there are none.
     """
     old = _newest_network(spark, data_dir)
-    moments = _training_set(read_split_examples(spark, data_dir)).moments()
+    moments = channel_moments(read_split_examples(spark, data_dir).where("split_name = 'train'"))
     networks = {"old": old} if moments is None else {"old": old, "new": old.normalized_for(moments)}
     save_network(spark, networks.get("new", old), storage.fresh_folder(spark, "recalibrated"))
     columns = {
@@ -128,7 +139,9 @@ def model_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five shape checks for every saved network against the latest version, as logged to a table."""
     dataset = read_dataset(spark, data_dir)
     weights, subject_splits = (read_table(spark, data_dir, name) for name in ("model_weights", "subject_splits"))
-    report = model_checks.check_networks(weights, dataset.examples, subject_splits, dataset.settings.window_size)
+    checks = model_checks.ShapeChecks.against(with_split(dataset.examples, subject_splits), dataset.settings.window_size)
+    models = (from_table(weights, version) for (version,) in weights.select("model_version").distinct().toLocalIterator())
+    report = storage.small_table(spark, checks.run(models), model_checks.OUTCOMES)
     return append_new(report, storage.fresh_folder(spark, "model_checks"), ["model_version", "check_name"])
 
 

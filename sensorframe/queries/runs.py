@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorframe.operators import metrics, release, runs
+from sensorframe.operators import lineage, metrics, release, runs
 from sensorframe.plans import releasing
 from sensorframe.sources.tables import read_dataset, read_table
 from sensorframe.sources.workspace import Workspace
-from sensorframe.storage import checkpoint
+from sensorframe.storage import checkpoint, fresh_folder
 
 
 def resolve_run_data_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +92,15 @@ def _gated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.gate_runs(_runs(spark, data_dir), _accuracies(spark, data_dir), checks)
 
 
+def trace_subject_lineage(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """For every person, how many registered models learned from their data. Untraceable models go to a table."""
+    commits, examples = (read_table(spark, data_dir, name) for name in ("dataset_commits", "dataset_examples"))
+    logged = _runs(spark, data_dir)
+    traced = checkpoint(lineage.trace_models(read_table(spark, data_dir, "model_versions"), logged, commits))
+    traced.where("reason IS NOT NULL").write.parquet(report_path or fresh_folder(spark, "untraceable_models"))
+    return lineage.count_by_person(traced, logged, commits, examples)
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_runs")
 

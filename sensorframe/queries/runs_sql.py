@@ -229,3 +229,27 @@ problems AS (
     SELECT *, 'not_archived' FROM model_versions WHERE stage IN ('Staging', 'Production')
     QUALIFY row_number() OVER (PARTITION BY model_name, stage ORDER BY model_version DESC) > 1)
 SELECT * EXCLUDE (created_at) FROM problems"""
+
+SUBJECT_LINEAGE = f"""
+WITH resolved AS ({RUN_DATA_VERSIONS}),
+sizes AS ({RUN_SPLIT_SIZES}),
+models AS (
+    SELECT stage, resolved_version AS data_version,
+           [[try_cast(id AS BIGINT) FOR id IN string_split(text, '-')]
+            FOR text IN [coalesce(train_subjects, '0-1-2-3'), coalesce(validation_subjects, '4'),
+                         coalesce(test_subjects, '5-6')]] AS ids
+    FROM model_versions JOIN training_runs USING (run_id) JOIN resolved USING (run_id) JOIN sizes USING (run_id)
+    WHERE resolved.status = 'ok' AND sizes.status <> 'malformed'),
+uses AS (
+    SELECT subject_id, data_version, stage,
+           subject_id IN ids[1] OR subject_id NOT IN flatten(ids) AS trained, subject_id IN ids[3] AS tested
+    FROM (SELECT DISTINCT subject_id, data_version FROM dataset_examples JOIN dataset_commits USING (data_version))
+    LEFT JOIN models USING (data_version))
+SELECT subject_id,
+       count(*) FILTER (trained) AS n_trained,
+       count(*) FILTER (tested) AS n_tested,
+       count(*) FILTER (trained AND tested) AS n_leaked,
+       count(*) FILTER (trained AND stage = 'Production') AS n_in_production,
+       max(data_version) < (SELECT max(data_version) FROM dataset_commits) AS has_left
+FROM uses
+GROUP BY subject_id"""

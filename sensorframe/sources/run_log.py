@@ -30,10 +30,10 @@ class RunLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def log_params(self, runs: DataFrame) -> DataFrame:
-        """Log the sixteen settings of each run, in one folder per experiment. Returns the table."""
+    def log_params(self, runs: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+        """Log each run's sixteen settings and ``further`` columns, in one folder per experiment. Returns the table."""
         # Any text may name an experiment, but not any text survives as a folder name.
-        rows = settings_as_rows(runs).withColumn("experiment_folder", F.url_encode("experiment"))
+        rows = settings_as_rows(runs, further).withColumn("experiment_folder", F.url_encode("experiment"))
         logged = append_new(rows, f"{self.root}/params", ["run_id", "param_name"], ["experiment_folder"])
         return logged.drop("experiment_folder")
 

@@ -5,7 +5,7 @@ from dataclasses import fields
 import pytest
 
 from sensorframe import cli
-from sensorframe.schemas import RUN_SETTING_DEFAULTS
+from sensorframe.schemas import CHANNELS, RUN_SETTING_DEFAULTS
 from sensorframe.settings import DatasetSettings, TrainingSettings
 from sensorframe.sources.workspace import Workspace
 from tests.support import odd_study
@@ -38,12 +38,19 @@ def test_from_uploads_to_predictions(spark, tmp_path):
     run(f"train {place} {subjects} {network}")
     run(f"promote {place} --environment Production")
     run(f"export {place} --data-version 0 --output {tmp_path}/wide")
+    copy = f"--workspace {tmp_path}/copy --table-name copied"
+    run(f"import --input {tmp_path}/wide {copy} --overlap 10 --classes step-rest")
     run(f"score {source} {place} --stage Staging --output {tmp_path}/predictions")
 
     workspace = Workspace(spark, f"{tmp_path}/project")
     assert workspace.datasets.open().settings == DatasetSettings(20, 10, ("step", "rest"))
     assert rows_of(workspace.datasets.history(), "data_version", "n_rows") == [(0, 30), (1, 40)]
-    assert [spark.table(f"ppg_acc_{name}").count() for name in ("dataset", "subjects_index", "wide")] == [40, 4, 30]
+    names = ("dataset", "subjects_index", "wide_dataset", "wide_subjects_index")
+    assert [spark.table(f"ppg_acc_{name}").count() for name in names] == [40, 4, 30, 3]
+    exported, imported = workspace.datasets.open(0), Workspace(spark, f"{tmp_path}/copy").datasets.open()
+    content = ("subject_id", "label", *CHANNELS)
+    assert imported.settings == exported.settings
+    assert rows_of(imported.examples, *content) == rows_of(exported.examples, *content)
     assert rows_of(workspace.registry.read(), "model_version", "stage") == [(1, "Staging"), (2, "Production")]
     assert workspace.released_model("rnn-model").network["lstm2.recurrent_kernel"].shape == (3, 12)
     predictions = spark.read.parquet(f"{tmp_path}/predictions")

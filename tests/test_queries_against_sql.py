@@ -57,6 +57,7 @@ STATEMENTS = {
     datasets.publish_dataset_versions: datasets_sql.PUBLISHED_VERSIONS,
     datasets.export_wide_table: datasets_sql.WIDE_CELLS,
     datasets.assign_subject_splits: datasets_sql.SUBJECT_SPLITS,
+    datasets.migrate_dataset_store: datasets_sql.MIGRATED_VERSIONS,
     datasets.validate_split_lists: datasets_sql.LIST_PROBLEMS,
     datasets.split_examples: datasets_sql.SPLIT_ROWS,
     datasets.split_shapes: datasets_sql.SPLIT_SHAPES,
@@ -77,6 +78,7 @@ STATEMENTS = {
     runs.promote_latest_versions: runs_sql.PROMOTED_STAGES,
     runs.latest_versus_production: runs_sql.LATEST_VERSUS_PRODUCTION,
     runs.audit_model_registry: runs_sql.REGISTRY_PROBLEMS,
+    runs.trace_subject_lineage: runs_sql.SUBJECT_LINEAGE,
     streams.stream_fuse_sensors: streams_sql.MATCHED_SAMPLES,
     streams.stream_prepared_windows: streams_sql.COMPLETED_WINDOWS,
     streams.stream_recording_progress: streams_sql.RECORDING_PROGRESS,

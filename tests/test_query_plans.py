@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from sensorframe.model import example_set
+from sensorframe.operators import whole_recordings
 from sensorframe.plans import corpus
-from sensorframe.queries import balance, datasets, files, windows
+from sensorframe.queries import balance, datasets, feeds, files, models, windows
 
 
 @pytest.fixture
@@ -26,12 +28,39 @@ def scans(plan):
     return [line for line in plan if "FileScan" in line]
 
 
-@pytest.mark.parametrize("query", [windows.prepare_windows, balance.oversample_windows])
-def test_channel_values_are_read_once_and_not_shuffled_after_they_are_packed(plan_of, query):
+def exchanges_with_values(result):
+    """How many exchanges of the executed plan carry channel values, as columns or collected from the feeds."""
+    result.toArrow()
+    waiting, found = [result._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        children = node.children()
+        waiting += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+        if node.nodeName() == "Exchange":
+            found += "double" in node.schema().catalogString() or "feed_0" in node.child().simpleString(99)
+    return found
+
+
+@pytest.mark.parametrize("query", [windows.segment_windows, windows.prepare_windows, balance.oversample_windows])
+def test_channel_values_are_read_once_and_shuffled_once(spark, study_dir, plan_of, query):
     plan = plan_of(query)
     assert sum("acc_x" in scan for scan in scans(plan)) == 1
-    first_shuffle = next(number for number, line in enumerate(plan) if "Exchange" in line)
-    assert any("collect_list(struct(position" in line for line in plan[:first_shuffle])
+    assert any("partial_collect_set(feed_0" in line for line in plan)
+    assert exchanges_with_values(query(spark, study_dir)) == 1
+
+
+def test_recalibration_shuffles_no_window(spark, study_dir, monkeypatch):
+    counts = []
+    monkeypatch.setattr(example_set, "_moments_by", lambda rows, _: counts.append(exchanges_with_values(rows)) or {})
+    models.recalibrate_batch_norm(spark, study_dir)
+    assert counts == [0]
+
+
+def test_cleaning_whole_recordings_stores_only_doubtful_lanes(spark, study_dir, monkeypatch):
+    stored, checkpoint = [], whole_recordings.checkpoint
+    monkeypatch.setattr(whole_recordings, "checkpoint", lambda rows: stored.append(rows.columns) or checkpoint(rows))
+    feeds.clean_whole_recordings(spark, study_dir)
+    assert stored and all("exits" in columns and "acc_x" not in columns for columns in stored)
 
 
 def test_rare_classes_are_picked_out_before_their_samples_are_grouped(plan_of, monkeypatch):

@@ -1,6 +1,7 @@
 """The training job from end to end, the run log and the registry."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from sensorframe.errors import DataError, SettingsError, UnknownVersion
 from sensorframe.model.weights import load_network
-from sensorframe.operators import metrics, runs, splits
+from sensorframe.operators import metrics, model_checks, runs, splits
 from sensorframe.operators.versions import DatasetVersion
-from sensorframe.plans import releasing, training, workflow
-from sensorframe.queries import jobs, runs_sql
+from sensorframe.plans import releasing, run_settings, training, workflow
+from sensorframe.queries import datasets, jobs, runs_sql
 from sensorframe.schemas import CHANNELS, RUN_SETTING_DEFAULTS
 from sensorframe.settings import DatasetSettings, TrainingSettings
 from sensorframe.sources.tables import read_table
@@ -61,8 +62,8 @@ def test_a_passing_run_is_logged_described_and_promoted_once_despite_a_stop(spar
     newer = [("rnn-model", 3, "Archived", None), ("rnn-model", 4, "Staging", run.run_id)]
     assert registry_of(workspace) == REGISTERED[:2] + newer
     params = rows_of(log.read("params").where("experiment = 'Staging'"), "param_name", "param_value")
-    assert [name for name, _ in params] == sorted(RUN_SETTING_DEFAULTS)
-    assert {("data_version", "7"), ("window_size", "12"), ("train_subjects", "2-0")} < set(params)
+    assert [name for name, _ in params] == sorted([*RUN_SETTING_DEFAULTS, "model_name", "seed", "n_batches"])
+    assert {("data_version", "7"), ("window_size", "12"), ("train_subjects", "2-0-1-3-7")} < set(params)
     assert rows_of(log.read("metrics").drop("run_id")) == sorted((name, summary[name]) for name in metrics.METRICS)
     outcomes = rows_of(log.read("checks"), "check_name", "outcome")
     assert outcomes == [(name, "Passed") for name in sorted(odd_study.CHECKS)]
@@ -89,19 +90,61 @@ def test_a_failing_run_leaves_the_registry_alone(spark, workspace, extra_rows, t
     assert registry_of(workspace) == REGISTERED
 
 
-def test_a_sweep_logs_every_trial_and_keeps_the_chosen_network(spark, workspace, monkeypatch):
-    monkeypatch.setattr(training, "MAX_LOGGED_SUBJECTS", 2)
+def test_a_sweep_logs_every_trial_and_keeps_the_chosen_network(spark, workspace):
     lists, log = splits.split_lists(spark, [0], [1], [2]), workspace.log
     candidates = [PASSING, PASSING.with_widths(2, 3, 2, 3)]
     trials = training.sweep_and_log(dataset_of(spark, ROWS), candidates, lists, log).collect()
 
     assert [(trial.n_train, trial.n_validation) for trial in trials] == [(72, 12)] * 2
-    for table, n_rows in [("params", 16), ("metrics", 2)]:
+    for table, n_rows in [("params", 19), ("metrics", 2)]:
         assert rows_of(log.read(table).groupBy("run_id").count()) == sorted((t.run_id, n_rows) for t in trials)
     (chosen,) = [trial for trial in trials if trial.chosen]
     assert load_network(spark, log.artifact_path(chosen.run_id, "weights")).n_weights == chosen.n_weights
-    stored_lists = log.read("params").where("param_name = 'test_subjects'").first().param_value
-    assert rows_of(spark.read.parquet(stored_lists)) == rows_of(lists)
+    logged = rows_of(log.read("params").where("param_name = 'train_subjects'"), "param_value")
+    assert logged == [("0-3-4-5-6-7",)] * 2
+
+
+@pytest.mark.parametrize("n_subjects", [10, 5000])
+def test_lists_of_any_length_are_logged_in_full_and_read_back(spark, workspace, n_subjects):
+    examples = spark.range(-2, n_subjects).selectExpr("id AS example_id", "id AS subject_id")
+    train = list(range(n_subjects - 1, 2, -1))
+    assigned = splits.with_split(examples, splits.split_lists(spark, train, [], [1, 99_999, -2]))
+    settings, options = run_settings.for_dataset(PASSING, dataset_of(spark, [])), run_settings.RunOptions("m", 5, 2)
+    run_settings.log_settings({1: settings}, options, assigned, workspace.log)
+
+    texts = dict(rows_of(workspace.log.read("params"), "param_name", "param_value"))
+    assert texts["train_subjects"] == "-".join(map(str, train)) + "--1-0-2"
+    assert (texts["validation_subjects"], texts["test_subjects"]) == ("", "1--2")
+    logged = run_settings.read_settings(workspace.log, 1)
+    assert (replace(logged.settings, train_subjects=(2, 0)), logged.options) == (settings, options)
+    assert rows_of(logged.subject_splits) == rows_of(splits.split_lists(spark, [*train, -1, 0, 2], [], [1, -2]))
+
+
+@pytest.mark.parametrize("wrong", [{"window_size": 1200}, {"overlap": 99}, {"classes": ("rest", "step", "squat")}], ids=str)
+def test_settings_that_contradict_the_dataset_are_refused_before_anything_is_logged(spark, workspace, wrong):
+    with pytest.raises(SettingsError, match="the dataset was made with"):
+        training.train_and_release(dataset_of(spark, ROWS), replace(PASSING, **wrong), workspace)
+    assert not Path(workspace.log.root).exists()
+
+
+def test_a_run_is_repeated_from_its_log_without_subjects_that_joined_since(spark, workspace):
+    run = training.train_and_release(dataset_of(spark, ROWS), PASSING, workspace, seed=11, n_batches=2)
+    grown = ROWS + [{**row, "subject_id": 50, "example_id": -1 - number} for number, row in enumerate(ROWS[:12])]
+    repeat = training.repeat_run(run.run_id, workspace, {7: dataset_of(spark, grown)}.get)
+    assert repeat.run_id != run.run_id and rows_of(repeat.summary, "n_train", "model_version") == [(60, 5)]
+    assert all(repeat.network[name] == pytest.approx(tensor, abs=1e-6) for name, tensor in run.network.tensors.items())
+    with pytest.raises(UnknownVersion):
+        training.repeat_run(12345, workspace)
+
+
+def test_the_gate_refuses_a_network_whose_real_answers_have_the_wrong_shape(spark, workspace, monkeypatch):
+    predict = model_checks.predict_with_each
+    monkeypatch.setattr(
+        model_checks, "predict_with_each", lambda *given: predict(*given).withColumn("logits", F.slice("logits", 1, 2))
+    )
+    run = training.train_and_release(dataset_of(spark, ROWS), PASSING, workspace, n_batches=1)
+    assert rows_of(workspace.log.read("checks").where("outcome = 'Failed'"), "check_name") == [("test_prediction_shape",)]
+    assert rows_of(run.summary, "checks_passed", "registered") == [(False, False)]
 
 
 @pytest.mark.parametrize(("model_name", "message"), [("absent", "no registered version"), ("other", "not trained")])
@@ -127,12 +170,25 @@ def test_senseless_settings_are_rejected(setting):
         TrainingSettings(**setting)
 
 
-def test_the_default_training_job_on_the_given_tables(spark, study_dir):
-    (summary,) = jobs.train_and_release(spark, study_dir).collect()
-    versions = load_rows(study_dir, "dataset_examples")["data_version"].to_pylist()
+def test_the_default_training_job_releases_a_model_on_the_given_tables(spark, large_study_dir):
+    (summary,) = jobs.train_and_release(spark, large_study_dir).collect()
+    versions = load_rows(large_study_dir, "dataset_examples")["data_version"].to_pylist()
     assert sum(summary[1:5]) == versions.count(summary.data_version)
-    assert summary.weighted_recall == summary.accuracy
-    assert summary.registered == (summary.checks_passed and summary.accuracy >= 0.3) == (summary.stage == "Staging")
+    assert summary.n_test >= 100 and summary.weighted_recall == summary.accuracy >= 0.5
+    assert (summary.checks_passed, summary.registered, summary.stage) == (True, True, "Staging")
+
+
+def test_the_workflow_registers_a_model_from_the_given_files(spark, large_study_dir):
+    tested = jobs.files_to_registered_model(spark, large_study_dir).where("split_name = 'test'").first()
+    assert tested.n_usable >= 100 and tested.accuracy >= 0.5 and (tested.registered, tested.model_version) == (True, 1)
+
+
+def test_a_run_on_the_given_tables_is_reproduced_for_every_logged_subject(spark, study_dir):
+    report, columns = jobs.reproduce_training_run(spark, study_dir), ("subject_id", "split_name", "split_pos")
+    rows = report.collect()
+    assert sorted(row[:3] for row in rows) == rows_of(datasets.assign_subject_splits(spark, study_dir), *columns)
+    assert report.columns[3:] == ["data_version", "n_usable", "accuracy", "loss", "rerun_loss"]
+    assert all(row.rerun_loss == pytest.approx(row.loss, abs=1e-4) for row in rows) and any(row.loss for row in rows)
 
 
 def test_the_workflow_reports_on_every_split(spark, odd_dir):

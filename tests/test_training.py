@@ -1,5 +1,6 @@
 """Distributed training: against a plain optimizer where that is exact, and by held-out accuracy elsewhere."""
 
+import itertools
 import math
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from sensorframe.model import continuation, refit, selection, training
+from sensorframe.model import batches, continuation, refit, selection, training
 from sensorframe.model.estimator import ActivityClassifier
 from sensorframe.model.example_set import ExampleSet
 from sensorframe.model.network import Network
@@ -16,7 +17,7 @@ from sensorframe.model.weights import load_network
 from sensorframe.queries import models
 from sensorframe.settings import TrainingSettings
 from tests.support import odd_study, plain
-from tests.support.tables import assert_same_table, frame, rows_of
+from tests.support.tables import START, add_rows, assert_same_table, frame, rows_of
 
 N_STEPS = 12
 ROWS = odd_study.short_examples(4, n_steps=N_STEPS)
@@ -73,6 +74,63 @@ def test_a_seed_repeats_a_run_even_if_the_cache_is_lost_and_the_partitions_diffe
     assert_same_weights(found.network, expected.network, 1e-4)
 
 
+@pytest.mark.parametrize(("n", "sizes"), [(0, []), (3, [1, 1, 1]), (11, [3, 3, 3, 2]), (1003, [201] * 4 + [199])])
+def test_batches_fill_in_turn_and_every_deal_is_a_fresh_one(spark, configure, n, sizes):
+    dealt = rows_of(batches.list_batches(spark.range(n).toDF("example_id"), [1, 2], 2))
+    configure("spark.sql.shuffle.partitions", "37")
+    assert dealt == rows_of(batches.list_batches(spark.range(n - 1, -1, -1, 3).toDF("example_id"), [1, 2], 2))
+    deals = [[row[3] for row in dealt if row[1:3] == deal] for deal in itertools.product((1, 2), repeat=2)]
+    assert all(Counter(deal) == dict(enumerate(sizes)) for deal in deals)
+    for one, other in itertools.combinations([*deals, sorted(deals[0])], 2) if n > 100 else ():
+        shared = Counter(zip(one, other))
+        assert len(shared) == 25 and all(abs(count - n / 25) <= math.sqrt(n) for count in shared.values())
+
+
+def test_training_uses_the_batches_that_are_listed_for_its_seed(examples, monkeypatch):
+    used = []
+
+    def note_batch(batch, *_):
+        used.append(rows_of(batch.rows, "example_id"))
+        return training.Score(), {}
+
+    monkeypatch.setattr(training, "batch_gradients", note_batch)
+    training.train(ExampleSet.usable(examples, N_STEPS), TrainingSettings(epochs=2), seed=4, n_batches=2)
+    listed = batches.list_batches(examples, [4], 2, 2).groupBy("epoch", "batch_no").agg(F.collect_list("example_id"))
+    assert used == [sorted(zip(ids)) for *_, ids in rows_of(listed)] and used[0] not in used[2:]
+
+
+def test_held_out_labels_never_reach_the_classifier(spark, tmp_path):
+    def logits(name, changed_subjects):
+        rows = [
+            {**row, "label": (row["label"] + (row["subject_id"] in changed_subjects)) % 3}
+            for row in odd_study.short_examples(3, per_class=1, n_steps=1200)
+        ]
+        add_rows(tmp_path / name, "dataset_examples", rows)
+        add_rows(tmp_path / name, "dataset_commits", [(rows[0]["data_version"], START, 1200, 600, ["a", "b", "c"])])
+        add_rows(tmp_path / name, "subject_splits", [(1, "validation", 0), (2, "test", 0)])
+        return np.array(rows_of(models.train_classifier(spark, str(tmp_path / name)).drop("label")))
+
+    expected = logits("as given", ())
+    assert logits("held out changed", (1, 2)) == pytest.approx(expected, abs=1e-9)
+    assert logits("training changed", (0,)) != pytest.approx(expected, abs=1e-3)
+
+
+def test_a_fold_s_own_labels_never_reach_the_network_that_predicts_it(examples, monkeypatch):
+    networks, predict = [], selection.predict
+    monkeypatch.setattr(selection, "predict", lambda rows, network: networks.append(network) or predict(rows, network))
+    changed = examples.withColumn("label", F.expr("int((label + 1 - subject_id % 2) % 3)"))
+    for rows in (examples, changed):
+        selection.cross_validate(rows, SMALL, n_folds=2)
+    assert_same_weights(networks[2], networks[0], 1e-9)
+    assert networks[3]["dense2.kernel"] != pytest.approx(networks[1]["dense2.kernel"], abs=1e-3)
+
+
+def test_continued_training_lowers_the_loss_on_the_given_examples(spark, study_dir):
+    n_updates, n_examples, losses = zip(*rows_of(models.continue_training(spark, study_dir)))
+    n_usable = models.deal_epoch_batches(spark, study_dir).count() // 6
+    assert n_updates == tuple(range(6)) and n_examples == (n_usable,) * 6 and 0 < losses[-1] < losses[0]
+
+
 def test_the_estimator_learns_from_usable_training_examples_only(spark, examples):
     params = {"windowSize": N_STEPS, "widths": SMALL.widths, "batchesPerEpoch": 2}
     unusable = [{**ROWS[0], "example_id": -1, "label": 3}, {**ROWS[0], "example_id": -2, "ppg": [math.nan] * N_STEPS}]
@@ -133,6 +191,7 @@ def test_the_sweep_chooses_its_most_accurate_setting(spark, study_dir):
     ("query", "n_rows"),
     [
         (models.train_classifier, 0),
+        (models.deal_epoch_batches, 0),
         (models.training_history, 6),
         (models.cross_validate_by_subject, 0),
         (models.sweep_hyperparameters, 4),
