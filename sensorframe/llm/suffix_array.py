@@ -1,15 +1,18 @@
 """A distributed suffix array over sequences of integers, with its common prefixes and the repeats that they reveal.
 
-``sequences`` is a stored table of ``seq``, a unique number from 0 up, and ``symbols``, an array without nulls. A suffix
-is named by ``seq`` and ``offset``, and is earlier than another if that pair is smaller. No match runs from one sequence
-into the next. All work is dealt by sequence or by ranges of the array, so no frequent symbol gathers in one task.
+``sequences`` is a stored table of ``seq``, a unique number from 0 up, and ``symbols``, an array of such numbers. A
+suffix is named by ``seq`` and ``offset``, and is earlier than another if that pair is smaller. No match runs from one
+sequence into the next. Work is dealt by sequence or by ranges of the array, so no frequent symbol gathers in one task.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -20,54 +23,63 @@ from sensorframe.llm.frames import settle
 from sensorframe.session import task_count
 
 SUFFIXES_PER_TASK = 1 << 19
+# Doubling starts from prefixes of this many symbols, which are sorted as they are (Flick and Aluru, 2015).
+FIRST_LENGTH = 8
 
 SUFFIX = ("seq", "offset", "symbol")
-RANKED = "seq bigint, offset int, symbol bigint, rank bigint, parted_at int, tied boolean"
-RANGE_ENDS = "part int, first array<bigint>, last array<bigint>, n_rows bigint, tails array<bigint>, has_ties boolean"
+RANKED_IN_RANGE = (
+    "seq bigint, offset int, symbol bigint, rank bigint, matched int, live boolean, part int, "
+    "row int, rank_start int, key_start int, agreeing int, tied boolean, end_key array<bigint>"
+)
 
 
 def build_suffix_array(sequences: DataFrame, n_suffixes: int) -> DataFrame:
-    """Sort all suffixes by prefix doubling: ``seq``, ``offset``, first ``symbol``, ``rank`` from 0 and ``parted_at``.
+    """Sort all suffixes by prefix doubling: ``seq``, ``offset``, first ``symbol``, ``rank`` from 0 and ``matched``.
 
-    In each round, suffixes of equal rank are ordered by the rank of their second half. ``parted_at`` is the prefix
-    length, a power of two, at which a suffix first differed from the one ranked before it. A sequence leaves as soon
-    as none of its suffixes is tied, so late rounds see only the sequences with long repeats.
+    In each round, suffixes of equal rank are ordered by the rank of their second half. ``matched`` is how far a suffix
+    was known to agree with the one ranked before it when they parted: exact below ``FIRST_LENGTH``, and else more than
+    half. A sequence leaves as soon as none of its suffixes is tied, so late rounds see only long repeats.
     """
     spark, in_sequence = sequences.sparkSession, Window.partitionBy("seq")
-    unranked = {"rank": F.lit(0).cast("bigint"), "second": F.col("symbol"), "parted_at": F.lit(1), "live": F.lit(True)}
-    suffixes = sequences.select("seq", F.posexplode("symbols").alias("offset", "symbol")).withColumns(unranked)
-    finished, length, n_live = [], 1, n_suffixes
+    # Every sequence ends in a mark of its own, below all symbols and ranks.
+    end_mark = -1 - F.col("seq")
+    head = F.concat(F.slice("symbols", F.col("offset") + 1, FIRST_LENGTH), F.array_repeat(end_mark, FIRST_LENGTH))
+    unranked = {"rank": F.lit(0).cast("bigint"), "matched": F.lit(0), "live": F.lit(True)}
+    suffixes = (
+        sequences.select("seq", "symbols", F.posexplode("symbols").alias("offset", "symbol"))
+        .select(*SUFFIX, F.slice(head, 1, FIRST_LENGTH).alias("rest"))
+        .withColumns(unranked)
+    )
+    finished, length, n_live = [], 0, n_suffixes
     while True:
-        ordered = settle(
-            suffixes.repartitionByRange(_n_ranges(spark, n_live), "rank", "second", "seq", "offset")
-            .sortWithinPartitions("rank", "second")
+        in_ranges = settle(
+            suffixes.repartitionByRange(_n_ranges(spark, n_live), "rank", "rest", "seq", "offset")
+            .sortWithinPartitions(F.desc("live"), "rank", "rest")
             .withColumn("part", F.spark_partition_id())
+            .mapInArrow(_rank_range, RANKED_IN_RANGE)
         )
-        finished.append(ordered.where("NOT live"))
-        ranked, n_live, has_ties = _refine(ordered.where("live"), length)
+        finished.append(in_ranges.where("NOT live"))
+        ranked, n_live, has_ties = _join_ranges(in_ranges.where("live"), length)
         if not has_ties:
-            parts = [part.select(*SUFFIX, "rank", "parted_at") for part in [*finished, ranked]]
+            parts = [part.select(*SUFFIX, "rank", "matched") for part in [*finished, ranked]]
             return reduce(DataFrame.union, parts).coalesce(max(task_count(spark), _n_ranges(spark, n_suffixes)))
-        # Every sequence ends in a mark of its own, below all ranks.
-        second = F.coalesce(F.lead("rank", length).over(in_sequence.orderBy("offset")), -1 - F.col("seq"))
-        suffixes = ranked.withColumns({"second": second, "live": F.max("tied").over(in_sequence)}).drop("tied")
-        length *= 2
+        length = 2 * length or FIRST_LENGTH
+        second_half = F.coalesce(F.lead("rank", length).over(in_sequence.orderBy("offset")), end_mark)
+        suffixes = ranked.withColumns({"rest": F.array(second_half), "live": F.max("tied").over(in_sequence)})
 
 
 def with_common_prefixes(suffix_array: DataFrame, sequences: DataFrame) -> DataFrame:
-    """Replace ``parted_at`` with ``lcp``, the length of the longest prefix shared with the suffix ranked before.
+    """Replace ``matched`` with ``lcp``, the length of the longest prefix shared with the suffix ranked before.
 
-    The first half of ``parted_at`` is known to match. Neighbours from the same two sequences, at the same distance
-    and within one such half of each other, run into the same mismatch. So one comparison of two slices serves them
-    all, and a long copy costs its length rather than its square.
+    Pairs of neighbours from the same two sequences and at the same distance, whose known matches overlap, run into the
+    same mismatch. So one comparison of two slices serves them all, and a long copy costs its length, not its square.
     """
-    entries = settle(suffix_array.withColumn("half", F.shiftright("parted_at", 1)).drop("parted_at"))
-    # A match of at least half and less than all of 1 or 2 symbols needs no comparing.
-    known = entries.where("half <= 1").withColumnRenamed("half", "lcp")
+    entries = settle(suffix_array.withColumnRenamed("matched", "half"))
+    known = entries.where(F.col("half") < FIRST_LENGTH).withColumnRenamed("half", "lcp")
     previous = entries.selectExpr("rank + 1 AS rank", "seq AS other_seq", "offset AS other_offset")
     start, shift = F.expr("int(offset div half + 1) * half"), F.col("other_offset") - F.col("offset")
     comparisons = (
-        entries.where("half > 1")
+        entries.where(F.col("half") >= FIRST_LENGTH)
         .join(previous, "rank")
         .groupBy("seq", "other_seq", "half", start.alias("start"), shift.alias("shift"))
         .agg(F.collect_list(F.struct("offset", "symbol", "rank")).alias("suffixes"))
@@ -107,54 +119,74 @@ def _n_ranges(spark: SparkSession, n_suffixes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_suffixes / SUFFIXES_PER_TASK))
 
 
-def _refine(ordered: DataFrame, length: int) -> tuple[DataFrame, int, bool]:
-    """Raise each rank by the suffixes of that rank with a smaller second half; also the count, and if ties remain."""
-    ends = sorted(ordered.select("part", "rank", "second").mapInArrow(_range_ends, RANGE_ENDS).collect())
-    heads, runs_on = _across_borders(ends)
-
-    def rank_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in _whole_range(batches):
-            part = rows["part"][0].as_py()
-            rank_start, pair_start = (np.where(start, start, -head) for start, head in zip(starts, heads[part]))
-            step = pair_start - rank_start
-            ties_next = np.append(pair_start[1:] == pair_start[:-1], part in runs_on)
-            refined = {
-                "rank": rows["rank"].to_numpy() + step,
-                "parted_at": np.where(step > 0, length, rows["parted_at"].to_numpy()),
-                "tied": ties_next | (pair_start < np.arange(len(rows))),
-            }
-            yield pa.record_batch({name: rows[name] for name in SUFFIX} | refined)
-
-    has_ties = bool(runs_on) or any(end.has_ties for end in ends)
-    return ordered.mapInArrow(rank_range, RANKED), sum(end.n_rows for end in ends), has_ties
-
-
-def _whole_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """A task's sorted rows, if any, and for each the row at which its rank starts and that at which its pair does."""
-    if held := list(batches):
-        rows = pa.concat_batches(held)
-        new_rank, new_second = (np.diff(rows[name].to_numpy(), prepend=0) != 0 for name in ("rank", "second"))
-        yield rows, [np.maximum.accumulate(np.arange(len(rows)) * new) for new in (new_rank, new_rank | new_second)]
-
-
-def _range_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, starts in _whole_range(batches):
-        first, last = ([rows["rank"][place].as_py(), rows["second"][place].as_py()] for place in (0, -1))
-        tails = [len(rows) - start[-1] for start in starts]
-        has_ties = (starts[1] < np.arange(len(rows))).any()
-        summary = {"first": [first], "last": [last], "n_rows": [len(rows)], "tails": [tails], "has_ties": [has_ties]}
-        yield pa.record_batch({"part": rows["part"][:1]} | summary)
-
-
-def _across_borders(ends: list[Row]) -> tuple[dict[int, list[int]], set[int]]:
-    """Per range, how many earlier rows have its first rank and its first pair; and the ranges whose last pair runs on."""
-    heads, runs_on, tails = {}, set(), [0, 0]
-    for previous, end in zip([None, *ends], ends):
-        heads[end.part] = [tails[n] if previous and previous.last[: n + 1] == end.first[: n + 1] else 0 for n in (0, 1)]
-        if heads[end.part][1]:
-            runs_on.add(previous.part)
-        tails = [tail + head * (tail == end.n_rows) for tail, head in zip(end.tails, heads[end.part])]
-    return heads, runs_on
+def _rank_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each row of a sorted range, the rows at which its rank and its whole key start, and if the key is tied.
+
+    ``agreeing`` counts the elements of ``rest`` that the key shares with the one before it. The first and last live
+    rows also get their ``end_key``, followed by the number of ties in the range.
+    """
+    if not (held := list(batches)):
+        return
+    rows = pa.concat_batches(held)
+    numbers, live = np.arange(len(rows), dtype=np.int32), rows["live"].to_numpy(zero_copy_only=False)
+    keys = np.column_stack([rows["rank"].to_numpy(), rows["rest"].flatten().to_numpy().reshape(len(rows), -1)])
+    differs = np.diff(keys, axis=0, prepend=keys[:1] - 1) != 0
+    is_new = differs.any(axis=1)
+    key_start, tied = np.maximum.accumulate(numbers * is_new), ~(is_new & np.append(is_new[1:], True))
+    end_keys: list[list[int] | None] = [None] * len(rows)
+    for row in (0, live.sum() - 1) if live.any() else ():
+        end_keys[row] = [*keys[row], tied.sum()]
+    found = {
+        "row": numbers,
+        "rank_start": np.maximum.accumulate(numbers * differs[:, 0]),
+        "key_start": key_start,
+        "agreeing": differs[key_start, 1:].argmax(axis=1).astype(np.int32),
+        "tied": tied,
+        "end_key": pa.array(end_keys, pa.list_(pa.int64())),
+    }
+    yield pa.record_batch({name: rows[name] for name in (*SUFFIX, "rank", "matched", "live", "part")} | found)
+
+
+def _join_ranges(in_ranges: DataFrame, length: int) -> tuple[DataFrame, int, bool]:
+    """Raise each rank by the suffixes of that rank with a smaller key. Also their number, and whether ties remain."""
+    ends = sorted(in_ranges.where("end_key IS NOT NULL").collect(), key=lambda end: (end.part, end.row))
+    by_part = [list(rows) for _, rows in groupby(ends, lambda end: end.part)]
+    borders = _across_borders([(rows[0], rows[-1]) for rows in by_part])
+    listed = json.dumps([borders.get(part) for part in range(max(borders, default=0) + 1)])
+    schema = "array<struct<same_rank: bigint, same_key: bigint, agreeing: int, runs_on: int>>"
+    border, row = F.from_json(F.lit(listed), schema)[F.col("part")], F.col("row")
+
+    def start(name: str, n_before: Column) -> Column:
+        return F.when(F.col(name) == 0, -n_before).otherwise(F.col(name))
+
+    step = start("key_start", border.same_key) - start("rank_start", border.same_rank)
+    agreeing = F.when(F.col("key_start") == 0, border.agreeing).otherwise(F.col("agreeing"))
+    ranked = in_ranges.select(
+        *SUFFIX,
+        (F.col("rank") + step).alias("rank"),
+        F.when(step > 0, length + agreeing).otherwise(F.col("matched")).alias("matched"),
+        (F.col("tied") | (row == 0) & (border.same_key > 0) | (row == border.runs_on)).alias("tied"),
+    )
+    has_ties = any(end.end_key[-1] for end in ends) or any(each["same_key"] for each in borders.values())
+    return ranked, sum(rows[-1].row + 1 for rows in by_part), has_ties
+
+
+def _across_borders(ranges: list[tuple[Row, Row]]) -> dict[int, dict[str, int]]:
+    """From the first and last row of each range: how many earlier rows have its first rank and its first key, how far
+    that key agrees with the one before it, and the number of its last row if that row's key runs on.
+    """
+    borders, last_key, before, tails = {}, [], {}, (0, 0)
+    for first, last in ranges:
+        key = first.end_key[:-1]
+        n_equal = len(commonprefix([key, last_key]))
+        border = {"same_rank": tails[0] * (n_equal > 0), "same_key": 0, "agreeing": max(n_equal - 1, 0), "runs_on": -1}
+        if n_equal == len(key):
+            border |= {"same_key": tails[1], "agreeing": before["agreeing"]}
+            borders[before["part"]]["runs_on"] = before["row"]
+        starts = last.rank_start or -border["same_rank"], last.key_start or -border["same_key"]
+        borders[first.part], last_key, tails = border, last.end_key[:-1], [last.row + 1 - start for start in starts]
+        before = {"part": last.part, "row": last.row, "agreeing": last.agreeing if last.key_start else border["agreeing"]}
+    return borders
 
 
 def _close_intervals(table: pa.Table, whole: bool) -> pa.Table:
