@@ -6,14 +6,17 @@ the stage before it kept. All but the last return the columns that they were giv
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorframe import storage
 from sensorframe.llm import bpe, jaccard, line_dedup
 from sensorframe.llm.queries import QUALITY_PASS_MARK, standard_mix, standard_ranker, standard_vocabulary
-from sensorframe.llm.tables import read_corpus_table
+from sensorframe.llm.tables import read_corpus_table, read_documents
 from sensorframe.llm.words import word_count
-from sensorframe.storage import fresh_folder, write_table
+from sensorframe.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,15 +65,26 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the table ``documents``, and return the last one's result.
 
     Each result is written as Parquet below ``output_dir``, by default a new path in the cluster's shared folder, and
-    read back for the next stage.
+    read back for the next stage. Give the same folder again to go on after a stop: finished stages are not repeated.
     """
-    folder = output_dir or fresh_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    folder = output_dir or storage.fresh_folder(spark, "corpus")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if not storage.exists(spark, f"{folder}/{name}"):
+            storage.write_whole(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and show the size of its result."""
+    parser = argparse.ArgumentParser(description="Turn a table of documents into token ids for training.")
+    parser.add_argument("--input", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage; reuse it to resume")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.input, arguments.output).agg(F.count("*"), F.sum("n_tokens")).show()
+
+
 def _aliases(docs: DataFrame) -> list[str]:
     own = ("doc_id", "text", "source", "n_chars")
     return [name if name in own else f"extra_{place}" for place, name in enumerate(docs.columns)]
@@ -83,3 +97,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select(*_aliases(docs)).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()

@@ -69,9 +69,10 @@ class BitIndex:
             .where(F.size("candidates") > 0)
             .join(asking.rows, "vec_id")
         )
-        # A block that many queries ask for is copied, so that no task gets more than a block's worth of requests.
-        n_values = requests.agg(F.sum(F.size("candidates") + n_dims)).first()[0] or 1
-        return self._rerank(requests, math.ceil(n_values / n_blocks / BLOCK_VALUES), n_dims, n_blocks, k)
+        # The blocks are copied so often that no task gets more than a block's worth of requests.
+        loads = requests.groupBy("data_block").agg(F.sum(F.size("candidates") + n_dims).alias("load"))
+        n_copies = math.ceil((loads.agg(F.max("load")).first()[0] or 1) / BLOCK_VALUES)
+        return self._rerank(requests, n_copies, n_dims, n_blocks, k)
 
     def measure_recall(self, queries: DataFrame, k: int, *, n_errors: float = N_ERRORS) -> float | None:
         """The share of the neighbours by brute force that ``search`` finds, or None if there are none."""

@@ -72,8 +72,10 @@ class Codebook:
         bits = [row.tobytes() for row in np.packbits(rotated > 0, axis=1)]
         return [bits, nearest.astype(np.int32), *np.float32([gains, shifts, spreads])]
 
-    def bounds(self, queries: np.ndarray, codes: pa.Table, n_errors: float) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For slices of the unit ``queries``, the estimates with all codes less and plus ``n_errors`` standard errors."""
+    def bounds(
+        self, queries: np.ndarray, codes: pa.Table, n_errors: float
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Per slice of the unit ``queries``, the estimates for all codes less and plus ``n_errors`` errors."""
         nearest, gains, shifts, spreads = (codes[name].to_numpy() for name in ("centroid", "gain", "shift", "spread"))
         packed = np.frombuffer(b"".join(codes["bits"].to_pylist()), np.uint8).reshape(len(codes), -1)
         centroids, back = np.float32(self.centroids), np.float32(self.rotation.T)

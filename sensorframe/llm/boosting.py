@@ -1,4 +1,4 @@
-"""Gradient-boosted trees on a few small integer features, fitted on a bounded sample and applied as a SQL expression."""
+"""Gradient-boosted trees on small integer features, fitted on a bounded sample and applied as a SQL expression."""
 
 from __future__ import annotations
 
@@ -73,10 +73,10 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
 
 def _grow(features: np.ndarray, pulls: np.ndarray, weights: np.ndarray, depth: int) -> Split | float:
     pull, weight = pulls.sum(), weights.sum()
-    best_gain, best = MIN_GAIN + pull**2 / (weight + LEAF_PENALTY), None
+    best_gain, best = MIN_GAIN + _gain(pull, weight), None
     for feature, values in enumerate(features.T if depth and len(features) else ()):
         low_pull, low_weight = np.bincount(values, pulls).cumsum(), np.bincount(values, weights).cumsum()
-        gains = low_pull**2 / (low_weight + LEAF_PENALTY) + (pull - low_pull) ** 2 / (weight - low_weight + LEAF_PENALTY)
+        gains = _gain(low_pull, low_weight) + _gain(pull - low_pull, weight - low_weight)
         if gains.max() > best_gain:
             best_gain, best = gains.max(), (feature, int(gains.argmax()))
     if best is None:
@@ -85,6 +85,10 @@ def _grow(features: np.ndarray, pulls: np.ndarray, weights: np.ndarray, depth: i
     return Split(*best, *(_grow(features[side], pulls[side], weights[side], depth - 1) for side in (is_low, ~is_low)))
 
 
+def _gain(pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    return pull**2 / (weight + LEAF_PENALTY)
+
+
 def _leaves(node: Split | float, features: np.ndarray) -> np.ndarray | float:
     if not isinstance(node, Split):
         return node

@@ -131,8 +131,8 @@ class Vocabulary:
         """The ids of each text."""
         chunks, chunk_borders = _chunks(texts)
         coded = chunks.dictionary_encode()
-        known = self._cache.get
-        packed = [known(chunk) or self._encode_chunk(chunk) for chunk in coded.dictionary.to_numpy(zero_copy_only=False)]
+        known, wanted = self._cache.get, coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = [ids if (ids := known(chunk)) is not None else self._encode_chunk(chunk) for chunk in wanted]
         n_ids = np.fromiter(map(len, packed), np.int64) // np.dtype(np.intc).itemsize
         distinct = to_lists(np.frombuffer(b"".join(packed), np.intc), borders_of(n_ids))
         ids, id_borders = from_lists(distinct.take(coded.indices))

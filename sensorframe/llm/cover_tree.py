@@ -125,9 +125,9 @@ class DualTreeSearch:
         queries, data = self._queries, self._data
         center = queries.points[queries.pivot[group]]
         at_pivots = data.points[data.pivot[nodes]] @ center
-        by_radii = at_pivots + np.linalg.norm(center) * data.radius[nodes] + queries.radius[group] * data.max_norm[nodes]
+        leeway = np.linalg.norm(center) * data.radius[nodes] + queries.radius[group] * data.max_norm[nodes]
         by_norms = queries.max_norm[group] * data.max_norm[nodes]
-        hopeful = np.minimum(by_radii, by_norms) + ROUNDING * by_norms >= self._floors[members].min()
+        hopeful = np.minimum(at_pivots + leeway, by_norms) + ROUNDING * by_norms >= self._floors[members].min()
         return nodes[hopeful][np.argsort(-at_pivots[hopeful])]
 
     def _score(self, members: np.ndarray, rows: np.ndarray) -> np.ndarray:

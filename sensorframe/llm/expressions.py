@@ -23,12 +23,13 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     Appending to an array copies it, so the work goes chunk by chunk, which keeps long arrays cheap.
     """
 
-    def scan(chunk: Column, start: Column) -> Column:
-        return F.aggregate(chunk, F.array(start), lambda so_far, value: F.concat(so_far, F.array(combine(_last(so_far), value))))
+    def append(so_far: Column, value: Column) -> Column:
+        return F.concat(so_far, F.array(combine(_last(so_far), value)))
 
     def by_chunks(bound: Column) -> Column:
         def extend(so_far: Column, first: Column) -> Column:
-            return F.concat(so_far, F.slice(scan(F.slice(bound, first + 1, CHUNK), _last(so_far)), 2, CHUNK))
+            scanned = F.aggregate(F.slice(bound, first + 1, CHUNK), F.array(_last(so_far)), append)
+            return F.concat(so_far, F.slice(scanned, 2, CHUNK))
 
         return F.aggregate(F.sequence(F.lit(0), F.size(bound), F.lit(CHUNK)), F.array(F.lit(0)), extend)
 
@@ -53,7 +54,8 @@ def matches(text: Column, pattern: str, possible: Column) -> Column:
             )
 
         steps = F.transform(values, lambda value, n: F.length(gaps[n]) + F.length(value))
-        return let(running(steps, operator.add), lambda ends: F.transform(values, lambda value, n: describe(ends, value, n)))
+        offsets = running(steps, operator.add)
+        return let(offsets, lambda ends: F.transform(values, lambda value, n: describe(ends, value, n)))
 
     def if_any(values: Column) -> Column:
         placed = let(F.split(text, pattern), lambda gaps: place(values, gaps))

@@ -58,8 +58,9 @@ def build_dictionaries(
         .groupBy("lang")
         .agg(F.collect_set("excerpt").alias("excerpts"), F.max("rank").alias("n"), F.max("draw").alias("last_draw"))
     )
+    found = collect_at_most(samples, max_languages, "languages")
     # The more documents a language has, the lower are the draws that fill its sample.
-    found = sorted(collect_at_most(samples, max_languages, "languages"), key=lambda row: (-row.n, row.last_draw, row.lang))
+    found.sort(key=lambda row: (-row.n, row.last_draw, row.lang))
     return {row.lang: b"".join(_letters(pa.array(sorted(row.excerpts)))) for row in found}
 
 

@@ -31,7 +31,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = MIN_LINES, min_ch
 
     Lines end at line feeds and compare exactly. A run must have ``min_lines`` lines and ``min_chars`` characters, not
     counting white space at the ends of lines, so blank and short lines go only as part of a larger repeat. Adds or
-    replaces ``removed_runs``, the maximal such runs as line numbers from 0 with exclusive ends, and ``n_removed_lines``.
+    replaces ``n_removed_lines`` and ``removed_runs``, the maximal runs as line numbers from 0 with exclusive ends.
 
     Every row stays, and a document that loses all its lines has an empty text. A null text or ``doc_id`` leaves its row
     unchanged and out of the comparison. Rows with the same id and text are one document and get the same result.
@@ -56,7 +56,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = MIN_LINES, min_ch
 
 
 def _shared_stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The maximal stretches of lines that each occur more than once, if large enough for a run, as ids in ``symbols``."""
+    """The maximal stretches of lines that each occur more than once, if large enough for a run, as line ids."""
     lines = settle(
         docs.where("doc_id IS NOT NULL")
         .select("doc_id", F.xxhash64("text").alias("edition"), "text")
@@ -100,7 +100,7 @@ def _repeated_runs(stretches: DataFrame) -> DataFrame:
     return copies.unionByName(maximal).groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))))
 
 
-def _cut(text: str, runs: list[dict[str, int]], min_lines: int, min_chars: int) -> tuple[str, list[dict[str, int]], int]:
+def _cut(text: str, runs: list[dict], min_lines: int, min_chars: int) -> tuple[str, list[dict], int]:
     lines = text.split("\n")
     chars_before = [0, *accumulate(len(line.strip()) for line in lines)]
     kept, removed, position = [], [], 0

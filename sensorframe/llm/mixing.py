@@ -99,17 +99,14 @@ def plan_mix(
     routed: Counter[Source] = Counter()
     for shares in flow.values():
         routed.update(shares)
-    quotas = small_table(
-        docs.sparkSession,
-        ({"source": name, "source_size": sizes[name], "target": targets[name], "routed": routed[name]} for name in sizes),
-        "source string, source_size bigint, target double, routed bigint",
-    )
+    rows = ({"source": key, "source_size": sizes[key], "target": targets[key], "routed": routed[key]} for key in sizes)
+    quotas = small_table(docs.sparkSession, rows, "source string, source_size bigint, target double, routed bigint")
     stretches = {name: list(_stretches(flow[names], totals[name])) for name, names in zip(totals, pools)}
     return MixPlan(quotas, _draw_ranges(sized, stretches, totals), pattern, draw)
 
 
 def _stretches(shares: Mapping[Source, int], pool_size: int) -> Iterator[tuple[Source, int, int]]:
-    """Lay the shares end to end around the pool: a source with the token positions where its stretch starts and ends."""
+    """Lay the shares end to end around the pool: each stretch's source, and the tokens where it starts and ends."""
     position = 0
     for source, left in shares.items():
         while left:

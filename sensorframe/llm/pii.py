@@ -68,7 +68,8 @@ def fit_span_model(
     margins, labels, kinds = trees.margins(features[held_out]), labels[held_out], kinds[held_out]
     slope, intercept = platt_scaling(margins, labels)
     chances = sigmoid(slope * margins + intercept)
-    thresholds = [_threshold(chances[kinds == kind], labels[kinds == kind], min_precision) for kind in range(len(KINDS))]
+    of_each_kind = (kinds == kind for kind in range(len(KINDS)))
+    thresholds = [_threshold(chances[own], labels[own], min_precision) for own in of_each_kind]
     return SpanModel(trees, slope, intercept, thresholds)
 
 
@@ -118,11 +119,9 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 def _entry(span: Column, certain: bool, probability: Column) -> Column:
     """A span whose fields sort it before every span that it contains, and a certain one before its equal."""
-    fields = {"start": span.start, "shortness": -span.end, "proposed": F.lit(not certain), "doubt": -probability}
-    return let(
-        F.struct(*(value.alias(name) for name, value in fields.items()), span.kind.alias("kind"), span.end.alias("end")),
-        lambda entry: entry.withField("probability", -entry.doubt),
-    )
+    fields = {"start": span.start, "shortness": -span.end, "proposed": F.lit(not certain), "kind": span.kind}
+    fields |= {"end": span.end, "probability": probability}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _reach(spans: Column) -> Column:
@@ -131,6 +130,8 @@ def _reach(spans: Column) -> Column:
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, min_precision: float) -> float:
-    levels = [LEAST_THRESHOLD, *np.unique(chances[chances > LEAST_THRESHOLD])]
-    selections = ((level, labels[chances >= level]) for level in levels)
-    return next((float(level) for level, chosen in selections if len(chosen) and chosen.mean() >= min_precision), np.inf)
+    for level in [LEAST_THRESHOLD, *np.unique(chances[chances > LEAST_THRESHOLD])]:
+        selected = labels[chances >= level]
+        if len(selected) and selected.mean() >= min_precision:
+            return float(level)
+    return np.inf

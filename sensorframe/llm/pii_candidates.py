@@ -21,8 +21,9 @@ STANDARD_FORMS = {
 # Loose forms, which overlap and match much that is harmless.
 SPELLED_AT = r"(?: ?[\[({]at[\])}] ?| at | @ )"
 SPELLED_DOT = r"(?: ?[\[({](?:dot|\.)[\])}] ?| dot |\.)"
+HOST_PART = r"[a-z0-9-]{1,63}+"
 LOOSE_FORMS = (
-    ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{SPELLED_AT}[a-z0-9-]{{1,63}}+(?:{SPELLED_DOT}[a-z0-9-]{{1,63}}+){{1,4}}"),
+    ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{SPELLED_AT}{HOST_PART}(?:{SPELLED_DOT}{HOST_PART}){{1,4}}"),
     ("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     ("ip", rf"(?<![\w.])[0-9]{{1,3}}(?:(?:{SPELLED_DOT}|[,-])[0-9]{{1,3}}){{3}}(?!\.?\w)"),
     ("card", r"(?<!\w)[0-9]{13,19}(?!\w)"),
@@ -36,15 +37,20 @@ SPELLED_SIGN = r"(?i)[\[({ ](?:dot|@|\.)[\])} ]|[\[({]at[\])}]"
 # Words that announce each kind, and words that announce harmless numbers, in English, German, French and Spanish.
 CUES = {
     "email": "e-?mail|mail|write|contact|reach|schreib|courriel|écri|correo|escrib",
-    "ip": "ip|host|server|client|address|login|ping|adresse|serveur|servidor",
+    "ip": r"ip(?:v[46])?\b|host|server|client|address|login|ping|adresse|serveur|servidor",
     "card": "card|visa|mastercard|amex|credit|debit|kreditkarte|karte|carte|tarjeta",
-    "phone": "phone|tel|call|mobile|cell|fax|dial|handy|ruf|tél|appel|portable|móvil|llam",
+    "phone": r"phone|t[eé]l(?:\b|[eé](?:ph|f))|call|mobile|cell|fax|dial|handy|ruf|appel|portable|móvil|llam",
 }
-HARMLESS_CUES = "order|invoice|isbn|version|serial|ref|track|ticket|item|build|total|bestell|rechnung|commande|factur|pedido"
+HARMLESS_CUES = (
+    r"order|invoice|isbn|version|serial|ref\b|reference|track|ticket|item|build|total|"
+    "bestell|rechnung|commande|factur|pedido"
+)
 UNITS = r"(?i)^ ?(?:[%$€£]|(?:usd|eur|euros?|dollars?|km|kg|ms|bytes|items|people)\b)"
 DATE = r"^(?:(?:19|20)\d\d[./-][01]?\d[./-][0-3]?\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d|(?:(?:1\d|20)\d\d[ -]*)+$)"
 COMMON_DOMAIN_END = r"(?i)\W(?:com|org|net|edu|gov|info|io|uk|de|fr|es)$"
 
+_TEXT_FIELDS = ("value", "before", "after")
+
 
 def certain_spans(text: Column) -> Column:
     """The valid matches of the standard forms, as ``kind`` (a place in ``KINDS``), ``start`` and ``end``.
@@ -55,14 +61,14 @@ def certain_spans(text: Column) -> Column:
     is_valid = {
         "email": lambda match: F.lit(True),
         "ip": lambda match: _fits_in_bytes(match.value),
-        "card": lambda match: let(_digits(match.value), lambda digits: F.length(digits).between(12, 19) & _luhn(digits)),
+        "card": lambda match: F.length(_digits(match.value)).between(12, 19) & _luhn(_digits(match.value)),
         "phone": lambda match: F.length(_digits(match.value)).between(9, 15),
     }
 
     def of_kind(kind: str, has_digit: Column) -> Column:
         possible = {"email": text.contains("@"), "phone": text.contains("+")}.get(kind, has_digit)
         valid = F.filter(matches(text, STANDARD_FORMS[kind], possible), is_valid[kind])
-        return F.transform(valid, lambda match: _of_kind(kind, match).dropFields("value", "before", "after"))
+        return F.transform(valid, lambda match: _of_kind(kind, match).dropFields(*_TEXT_FIELDS))
 
     return let(text.rlike("[0-9]"), lambda has_digit: F.concat(*(of_kind(kind, has_digit) for kind in KINDS)))
 
@@ -75,7 +81,7 @@ def candidate_spans(text: Column) -> Column:
         return F.transform(matches(text, pattern, possible), lambda match: _of_kind(kind, match))
 
     spans = let(text.rlike("[0-9]"), lambda has_digit: F.concat(*(proposed(*form, has_digit) for form in LOOSE_FORMS)))
-    return F.transform(spans, lambda span: span.withField("features", _features(span)).dropFields("value", "before", "after"))
+    return F.transform(spans, lambda span: span.withField("features", _features(span)).dropFields(*_TEXT_FIELDS))
 
 
 def _of_kind(kind: str, match: Column) -> Column:
@@ -115,4 +121,5 @@ def _luhn(digits: Column) -> Column:
         weighted = (F.ascii(digit) - ord("0")) * (1 + place % 2)
         return F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda total, part: total + part) % 10 == 0
+    terms = F.transform(F.split(F.reverse(digits), ""), term)
+    return F.aggregate(terms, F.lit(0), lambda total, part: total + part) % 10 == 0

@@ -43,10 +43,10 @@ DOUBTFUL_FORMS = {
 }
 HARMLESS_FORMS = (
     "20##-0N-1#", "1#.0N.19##", "0N/2#/20##", "19##-20##", "19## 19## 20##", "20##-1#-0N 1#", "1#:3#:0#", "N:4#:1#",
-    "HH:HH:HH:HH:HH:H#", "978-#-###-#####-#", "978##########", "1#########", "1############", "N.#.1#.N###", "N#.#.####",
-    "N,###,###,###", "N######", "N#####.##", "#.########", "N## - N###", "N#### ####", "# # # # # #", "N# N# N# N#",
-    "9##.B.B.B", "B.B.7##.B", "##################", "N###-N###", "N####-####", "# # # # # # # # # # # #",
-    "# ## # ### # ## #", "N#.# N#.# N#.#",
+    "HH:HH:HH:HH:HH:H#", "978-#-###-#####-#", "978##########", "1#########", "1############", "N.#.1#.N###",
+    "N#.#.####", "N,###,###,###", "N######", "N#####.##", "#.########", "N## - N###", "N#### ####", "# # # # # #",
+    "N# N# N# N#", "9##.B.B.B", "B.B.7##.B", "##################", "N###-N###", "N####-####",
+    "# # # # # # # # # # # #", "# ## # ### # ## #", "N#.# N#.# N#.#",
 )
 
 ANNOUNCEMENTS = {

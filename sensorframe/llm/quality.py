@@ -114,7 +114,7 @@ def fit_to_labels(
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled = lookup_join(docs.select("doc_id", "text"), marks, ["doc_id"])
     by_draw = labelled.select("doc_id", "quality").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    poor, good = ([row.doc_id for row in by_draw.where(F.col("quality") == mark).take(max_per_label)] for mark in (0, 1))
+    poor, good = ([row.doc_id for row in by_draw.where(f"quality = {mark}").take(max_per_label)] for mark in (0, 1))
     n_possible = len(good) * len(poor)
     chosen = np.random.default_rng(seed).choice(n_possible, min(max_pairs, n_possible), replace=False).tolist()
     pairs = ({"winner_id": good[number // len(poor)], "loser_id": poor[number % len(poor)]} for number in chosen)

@@ -25,7 +25,7 @@ from sensorframe.llm import (
 from sensorframe.llm.frames import settle
 from sensorframe.llm.pii_candidates import KINDS
 from sensorframe.llm.pii_examples import made_up_examples
-from sensorframe.llm.tables import read_corpus_table
+from sensorframe.llm.tables import read_corpus_table, read_documents
 from sensorframe.llm.words import word_count
 
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (5, 2, 1), 1.5, 2
@@ -37,7 +37,7 @@ QUERY_EVERY, N_NEIGHBOURS, VECTOR_SCALE = 50, 5, 256
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its words and how many of them the standard mix takes, beside its source's size and target."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sized = settle(docs.select("doc_id", "source", word_count("text").alias("size")))
     plan = standard_mix(sized, F.col("size"))
     quotas = plan.quotas.withColumnRenamed("source", "quota_source")
@@ -55,7 +55,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     size = F.length(content).cast("bigint") + RECORD_HEADER_BYTES
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     records = settle(docs.select("doc_id", size.alias("size"), F.crc32(content).alias("text_crc32")))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     placed = sharding.assign_shards(records, N_SHARDS, F.col("size"))
@@ -64,12 +64,12 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that also occur earlier in the corpus, and where those were."""
-    return line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return line_dedup.remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, its number of tokens and the SHA-256 digests of their ids and of their decoded text."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return bpe.encode_with_digests(docs, standard_vocabulary(tokenizer_dir)).drop("token_ids")
 
 
@@ -81,12 +81,12 @@ def search_exactly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of four-word shingles, and its group under links of at least 85% Jaccard similarity."""
-    return jaccard.cluster_documents(read_corpus_table(spark, data_dir, "documents"), width=4, min_percent=85)
+    return jaccard.cluster_documents(read_documents(spark, data_dir), width=4, min_percent=85)
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, by a ranker that never saw the labels of the held-out fifth."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     ranker = standard_ranker(docs, read_corpus_table(spark, data_dir, "labels"))
     scored = ranker.with_score(docs, QUALITY_PASS_MARK, keep_text=False)
     predicted = F.col("kept").cast("int").alias("predicted")
@@ -96,7 +96,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document all ``spans`` of personal data, with counts and a digest of those in the standard forms."""
     model = pii.fit_span_model(made_up_examples(spark))
-    found = pii.with_pii_spans(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    found = pii.with_pii_spans(read_documents(spark, data_dir).select("doc_id", "text"), model)
     certain = F.filter("spans", lambda span: span.certain)
 
     def count(kind: str) -> Column:
@@ -111,7 +111,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned without the held-out third. ``rejected`` marks a narrow margin."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(3) == 1
+    docs, held_out = read_documents(spark, data_dir), _fold(3) == 1
     dictionaries = language.build_dictionaries(docs.where(~held_out))
     found = language.identify_languages(docs.select("doc_id", "text"), dictionaries, keep_text=False)
     guess, rejected = F.col("best_guess").alias("lang_pred"), F.col("language") != F.col("best_guess")

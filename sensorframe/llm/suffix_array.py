@@ -185,7 +185,9 @@ def _across_borders(ranges: list[tuple[Row, Row]]) -> dict[int, dict[str, int]]:
             borders[before["part"]]["runs_on"] = before["row"]
         starts = last.rank_start or -border["same_rank"], last.key_start or -border["same_key"]
         borders[first.part], last_key, tails = border, last.end_key[:-1], [last.row + 1 - start for start in starts]
-        before = {"part": last.part, "row": last.row, "agreeing": last.agreeing if last.key_start else border["agreeing"]}
+        before = {
+            "part": last.part, "row": last.row, "agreeing": last.agreeing if last.key_start else border["agreeing"]
+        }
     return borders
 
 
@@ -210,4 +212,6 @@ def _close_intervals(table: pa.Table, whole: bool) -> pa.Table:
             factors[staying.pop()], lcp[row] = max(lcp[top], lcp[row]), min(lcp[top], lcp[row])
         staying.append(row)
     kept = table.select([*SUFFIX, "rank"])
-    return kept.append_column("lcp", pa.array(lcp[:-1], pa.int32())).append_column("factor", pa.array(factors, pa.int32()))
+    return kept.append_column("lcp", pa.array(lcp[:-1], pa.int32())).append_column(
+        "factor", pa.array(factors, pa.int32())
+    )

@@ -1,4 +1,9 @@
-"""The corpus tables, each kept as ``<data_dir>/<name>.parquet``."""
+"""The corpus tables, each kept as ``<data_dir>/<name>.parquet``: one file or a folder of them.
+
+    documents     doc_id, text, lang, source, n_chars
+    labels        doc_id, quality (0 or 1), for some of the documents
+    embeddings    vec_id, embedding
+"""
 
 from __future__ import annotations
 
@@ -6,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.session import READ_DEFAULTS, fill_settings
 from sensorframe.sources.tables import table_path
+from sensorframe.storage import file_size
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
+ROW_GROUP_BYTES = 128 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in ``SCHEMAS``, with any further columns that it has."""
+    """Read one of the tables, with any further columns that it has."""
     fill_settings(spark, READ_DEFAULTS)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. A lone file too small for Spark to split is dealt to all cores."""
+    docs, size = read_corpus_table(spark, data_dir, "documents"), file_size(spark, table_path(data_dir, "documents"))
+    if size is None or size > ROW_GROUP_BYTES:
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")

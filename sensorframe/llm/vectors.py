@@ -38,7 +38,7 @@ class VectorSet:
 
     @classmethod
     def usable(cls, rows: DataFrame, *, nonzero: bool = False) -> VectorSet:
-        """The rows with an id and a vector of finite components. Of rows that share an id the greatest vector counts."""
+        """The rows with an id and only finite components. Of rows that share an id the greatest vector counts."""
         vectors = rows.select(F.col("vec_id").cast("bigint"), "embedding").where("vec_id IS NOT NULL")
         # Spark orders NaN above infinity, and a null component makes the whole test null.
         vectors = vectors.where(F.forall("embedding", lambda value: F.abs(value) < math.inf))
@@ -77,9 +77,12 @@ def map_tiles(queries: DataFrame, data: DataFrame, n_query_blocks: int, work: Ti
         if len(asking) and len(answering):
             yield from work(asking, answering)
 
-    both, tile_key = query_side.unionByName(data_side, allowMissingColumns=True), ("query_block", "data_block")
-    # A tile is much work for its bytes, so Spark must not merge the partitions by size.
-    return both.repartition(task_count(both.sparkSession), *tile_key).groupBy(*tile_key).applyInArrow(split_sides, schema)
+    # A tile is much work for its bytes, so tiles are dealt to the tasks in turn, not by hash or by size.
+    n_tasks, tile_no = task_count(data.sparkSession), F.col("data_block").cast("bigint") * n_query_blocks
+    both = query_side.unionByName(data_side, allowMissingColumns=True)
+    dealt = both.withColumn("task", ((tile_no + F.col("query_block")) % n_tasks).cast("int"))
+    tiles = dealt.repartitionById(n_tasks, "task").groupBy("task", "query_block", "data_block")
+    return tiles.applyInArrow(split_sides, schema)
 
 
 def in_every_block(rows: DataFrame, name: str, n_blocks: int) -> DataFrame:

@@ -16,7 +16,9 @@ from sensorframe.llm.merges import BacktrackingEncoder
 from tests.llm import corpus
 
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "'s", "'", ".", ",", "é", "́"]
-FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "ΟΔΟΣ", "İ", "ß", "the", "12", "😀", "日本", "\0"]
+FRAGMENTS += [
+    "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "ΟΔΟΣ", "İ", "ß", "the", "12", "😀", "日本", "\0"
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=12).map("".join)
 
 
@@ -61,7 +63,9 @@ def test_a_very_long_word_and_a_full_cache(both, monkeypatch):
 def test_a_table_makes_the_round_trip(spark):
     vocabulary = bpe.Vocabulary(path_of("byte_bpe_50k.json"))
     rows = [(1, " Grüße,\n\n  😀<|endoftext|> "), (2, None), (3, ""), (None, "twice"), (None, "twice")]
-    docs = corpus.table(spark, [(*row, "old", "old") for row in rows], f"{corpus.TEXTS}, token_ids string, decoded string")
+    docs = corpus.table(
+        spark, [(*row, "old", "old") for row in rows], f"{corpus.TEXTS}, token_ids string, decoded string"
+    )
     found = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).collect()
     assert sorted((row.decoded, row.doc_id) for row in found) == sorted((text or "", key) for key, text in rows)
     damaged = corpus.table(spark, [(None,), ([64, None, -1, 10**6, 127],)], "token_ids array<int>")

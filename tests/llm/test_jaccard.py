@@ -95,7 +95,9 @@ def test_odd_documents(spark):
     docs = table(spark, [(*row, "e", "c") for row in rows], f"{TEXTS}, edition string, component_id string")
     found = jaccard.cluster_documents(docs, 4, 85).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
-    assert {row.doc_id: row.component_id for row in found if row.doc_id != row.component_id} == {5: 4, 7: 4, 9: 8, 12: 11, 13: 4}
+    assert {row.doc_id: row.component_id for row in found if row.doc_id != row.component_id} == {
+        5: 4, 7: 4, 9: 8, 12: 11, 13: 4
+    }
     assert {row.doc_id: row.n_shingles for row in found if row.doc_id in (1, 3, 5, 9)} == {1: 0, 3: 0, 5: 1, 9: 20}
 
 
@@ -103,7 +105,9 @@ def test_components_of_a_graph_that_takes_several_rounds(spark):
     draws = random.Random(8)
     links = [(n, n + 1) for n in range(120)] + [(999, n) for n in range(200, 320)] + [(999, 200)] * 30
     links += [(draws.randint(400, 600), draws.randint(601, 700)) for _ in range(100)]
-    found = connected_components(table(spark, [*links, (5000, 5000), (1, None)], "x bigint, y bigint"), links_per_slice=100)
+    found = connected_components(
+        table(spark, [*links, (5000, 5000), (1, None)], "x bigint, y bigint"), links_per_slice=100
+    )
     assert dict(found.collect()) == plain_components({node for link in links for node in link}, links)
 
 

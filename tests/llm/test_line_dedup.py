@@ -25,8 +25,8 @@ def plain_dedup(texts, min_lines, min_chars):
 
 def test_the_suffix_array_and_its_common_prefixes_equal_a_plain_sort(spark):
     draws = random.Random(3)
-    rows = [(seq, draws.choices([-5, 0, 7], [8, 1, 1], k=draws.randint(1, 25))) for seq in range(30)]
-    rows += [(30, rows[0][1]), (31, [-5] * 40)]
+    rows = [(seq, draws.choices([5, 0, 7], [20, 1, 1], k=draws.randint(1, 35))) for seq in range(30)]
+    rows += [(30, rows[0][1]), (31, [5] * 150)]
     sequences = table(spark, rows, "seq bigint, symbols array<bigint>")
     suffixes = sorted((own[offset:] + [-99 - seq], seq, offset) for seq, own in rows for offset in range(len(own)))
     ordered = suffix_array.build_suffix_array(sequences, len(suffixes))
@@ -62,9 +62,13 @@ def test_runs_are_maximal_and_odd_rows_have_defined_results(spark):
         (6, long_text),
         (7, long_text),
     ]
-    docs = table(spark, [(*row, "e", "r", "old") for row in rows], f"{TEXTS}, edit string, runs string, removed_runs string")
+    docs = table(
+        spark, [(*row, "e", "r", "old") for row in rows], f"{TEXTS}, edit string, runs string, removed_runs string"
+    )
     found = sorted(remove_repeated_lines(docs).collect(), key=lambda row: row.doc_id or 2.5)
-    assert [row.text for row in found] == [rows[0][1], rows[0][1], "three\nfour\nok", passage, None, "", "", long_text, ""]
+    assert [row.text for row in found] == [
+        rows[0][1], rows[0][1], "three\nfour\nok", passage, None, "", "", long_text, ""
+    ]
     assert {row.doc_id: [*map(tuple, row.removed_runs)] for row in found if row.n_removed_lines} == {
         2: [(1, 3)],
         7: [(0, 30_000)],

@@ -32,7 +32,9 @@ def test_the_excess_of_a_capped_source_is_shared_again():
 )
 def test_no_flow_is_larger_or_as_large_and_cheaper(pools, quotas):
     def merit(used):
-        steps = (-(-STEPS_PER_EPOCH * token // pools[pool]) for pool, n in zip(pools, used) for token in range(1, n + 1))
+        steps = (
+            -(-STEPS_PER_EPOCH * token // pools[pool]) for pool, n in zip(pools, used) for token in range(1, n + 1)
+        )
         return sum(used), -sum(steps)
 
     def fits(used):
@@ -52,7 +54,9 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     memberships = [["web"]] * 200 + [["web", "code"]] * 100 + [["code"]] * 100
     docs = table(spark, [(n, names, 10) for n, names in enumerate(memberships)], MEMBERS)
     mix = plan(docs, {"web": 1, "code": 1}).select(docs).collect()
-    assert sorted((row.doc_id, row.picked_for) for row in mix) == [(n, "web" if n < 200 else "code") for n in range(400)]
+    assert sorted((row.doc_id, row.picked_for) for row in mix) == [
+        (n, "web" if n < 200 else "code") for n in range(400)
+    ]
 
 
 def test_the_seed_alone_decides_which_documents_are_taken(spark, configure):
@@ -76,7 +80,9 @@ def test_the_seed_alone_decides_which_documents_are_taken(spark, configure):
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, [None], 10), (2, None, 10), (3, [], 10), (4, ["a", "a"], 5), (4, ["a"], 5), (None, ["b"], 10)]
     rows += [(5, ["a"], None), (6, ["unweighted"], 0)]
-    docs = table(spark, [(*row, "p", "r", "c") for row in rows], f"{MEMBERS}, pattern string, ranges string, picks string")
+    docs = table(
+        spark, [(*row, "p", "r", "c") for row in rows], f"{MEMBERS}, pattern string, ranges string, picks string"
+    )
     mix = plan(docs, {None: 1, "a": 1, "b": 1}, budget_share=5).select(docs).collect()
     assert Counter(row.doc_id for row in mix) == {1: 2, 4: 4, 5: 2, None: 2}
     assert {(row.pattern, row.ranges, row.picks) for row in mix} == {("p", "r", "c")}
@@ -90,4 +96,6 @@ def test_every_given_source_comes_near_its_target(spark, study_dir):
     for source in {row.source for row in found}:
         own = [row for row in found if row.source == source]
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2 + 1
-    assert sum({row.source: row.target for row in found}.values()) == pytest.approx(1.5 * sum(row.size for row in found))
+    assert sum({row.source: row.target for row in found}.values()) == pytest.approx(
+        1.5 * sum(row.size for row in found)
+    )

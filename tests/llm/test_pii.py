@@ -33,7 +33,9 @@ def is_valid(kind, value):
 
 def plain_spans(text):
     found = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text))
-    return sorted(((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1])
+    return sorted(
+        ((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +62,9 @@ def test_format_and_context_decide_what_else_is_redacted(spark, model):
         "+1 (202) 555-0100 jo@192.0.2.1": "<PHONE> <EMAIL>",
     }
     harmless = ["order no. 2025550143", "the figure 4111111111111112 again", "on 2024-03-15 at 12:30:45", "1999-2004"]
-    harmless += ["version 10.4.2 costs 1,234,567 EUR", "ISBN 978-3-16-148410-0", "we met at noon.Then left", "999.1.1.1"]
+    harmless += [
+        "version 10.4.2 costs 1,234,567 EUR", "ISBN 978-3-16-148410-0", "we met at noon.Then left", "999.1.1.1"
+    ]
     expected = changed | {text: text for text in harmless}
     docs = table(spark, [(text, text) for text in expected], "original string, text string")
     assert {row.original: row.text for row in pii.redact(docs, model).collect()} == expected
@@ -85,7 +89,9 @@ def test_odd_and_very_long_texts(spark, model):
 
 def test_a_model_without_examples_adds_nothing(spark):
     untaught = pii.fit_span_model(made_up_examples(spark, 0))
-    assert pii.redact(table(spark, [(1, "a@b.c, Phone: 2025550143")]), untaught).first().text == "<EMAIL>, Phone: 2025550143"
+    assert pii.redact(
+        table(spark, [(1, "a@b.c, Phone: 2025550143")]), untaught
+    ).first().text == "<EMAIL>, Phone: 2025550143"
 
 
 def test_trees_give_the_same_margins_in_sql_and_calibration_finds_the_odds(spark):
@@ -100,7 +106,9 @@ def test_trees_give_the_same_margins_in_sql_and_calibration_finds_the_odds(spark
     assert platt_scaling(margins, draws.random(20_000) < sigmoid(margins / 2 - 1)) == pytest.approx((0.5, -1), abs=0.06)
 
 
-def test_the_given_documents_need_neither_python_nor_a_shuffle(spark, study_dir):
+def test_the_given_documents_need_neither_python_nor_a_shuffle(spark, study_dir, monkeypatch):
+    # Read the small table as a large one is read, without dealing it to the cores first.
+    monkeypatch.setattr("sensorframe.llm.tables.ROW_GROUP_BYTES", 0)
     texts = {row["doc_id"]: row["text"] for row in given(study_dir, "documents")}
     result = queries.find_personal_data(spark, study_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()

@@ -17,7 +17,13 @@ def store(spark, folder, **tables):
 
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
-    return store(spark, tmp_path_factory.mktemp("corpus"), documents=([], DOCUMENTS), labels=([], LABELS), embeddings=([], VECTORS))
+    return store(
+        spark,
+        tmp_path_factory.mktemp("corpus"),
+        documents=([], DOCUMENTS),
+        labels=([], LABELS),
+        embeddings=([], VECTORS),
+    )
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -27,10 +33,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts |= {90: texts[0], 91: f"{prose(91, 60)}.\n{texts[1].splitlines()[1]}", 92: texts[2].replace(".", " end.")}
     rows = [(n, text, None, [None, "a", "b"][n % 3], len(text), "k", "s") for n, text in texts.items()]
     labels = [(n, int(n < 60)) for n in range(90)]
-    folder = store(spark, tmp_path, documents=(rows, f"{DOCUMENTS}, kept string, score string"), labels=(labels, LABELS))
+    folder = store(
+        spark, tmp_path, documents=(rows, f"{DOCUMENTS}, kept string, score string"), labels=(labels, LABELS)
+    )
 
     tokens = corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
-    good, edited, distinct, mixed = (spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
+    good, edited, distinct, mixed = (
+        spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
+    )
     given = spark.read.parquet(f"{folder}/documents.parquet")
     assert all(stage.dtypes == given.dtypes for stage in (good, edited, distinct, mixed))
     assert {row.doc_id for row in good.collect()} == {*range(60), 90, 91, 92}
@@ -44,26 +54,35 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(len(row.token_ids) == row.n_tokens > 60 and (row.kept, row.score) == ("k", "s") for row in tokens)
 
 
-def test_null_blank_and_repeated_rows_pass_without_labels(spark, tmp_path):
+def test_null_blank_and_repeated_rows_pass_and_a_restart_repeats_no_stage(spark, tmp_path, monkeypatch):
     rows = [(1, None, None, None, None), (2, "", "en", None, 0), (None, prose(1, 30), "en", None, 1)]
     rows += [(3, prose(2, 30), "en", "a", 1)] * 2
     folder = store(spark, tmp_path, documents=(rows, DOCUMENTS), labels=([], LABELS))
     tokens = corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
     assert Counter(map(tuple, spark.read.parquet(f"{folder}/out/drop_near_duplicates").collect())) == Counter(rows)
     assert sum(row.doc_id == 3 for row in tokens) == 4
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == len(tokens)
 
 
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
         (queries.mix_sources, "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"),
-        (queries.shard_documents, "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int"),
+        (
+            queries.shard_documents,
+            "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int",
+        ),
         (queries.deduplicate_lines, "doc_id bigint, text string"),
         (queries.tokenize_documents, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"),
         (queries.search_exactly, "query_id bigint, rank int, vec_id bigint, score bigint"),
         (queries.cluster_similar_documents, "doc_id bigint, n_shingles bigint, component_id bigint"),
         (queries.score_quality, "doc_id bigint, held_out boolean, score double, predicted int"),
-        (queries.find_personal_data, "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string"),
+        (
+            queries.find_personal_data,
+            "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, "
+            "spans string",
+        ),
         (queries.predict_languages, "doc_id bigint, held_out boolean, lang_pred string, score double"),
         (queries.search_approximately, "query_id bigint, rank int, vec_id bigint, score double"),
         (corpus_pipeline.run, "doc_id bigint"),

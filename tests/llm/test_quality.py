@@ -17,7 +17,9 @@ def with_noise(seed, n_marked):
 
 def test_preferences_between_neighbouring_grades_order_unseen_texts(spark):
     docs = table(spark, [(n, with_noise(n, 10 * (n % 5))) for n in range(400)])
-    pairs = [(n, (n + 1 + 5 * step) % 400) for n in range(400) for step in range(4) if n % 5 < 4] + [(1, None), (0, 999)]
+    pairs = [
+        (n, (n + 1 + 5 * step) % 400) for n in range(400) for step in range(4) if n % 5 < 4
+    ] + [(1, None), (0, 999)]
     ranker = quality.fit_ranker(docs, table(spark, pairs, "winner_id bigint, loser_id bigint"))
     unseen = table(spark, [(n, with_noise(1000 + n, 10 * (n % 5))) for n in range(50)])
     found = ranker.rejecting(unseen, 0.4).with_score(unseen, 0.3).collect()

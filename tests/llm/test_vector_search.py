@@ -8,8 +8,10 @@ from sensorframe.llm.approximate_search import build_index
 from sensorframe.llm.bit_codes import Codebook, unit_rows
 from sensorframe.llm.cover_tree import BASE, CoverTree, DualTreeSearch
 from sensorframe.llm.exact_search import top_inner_products
-from sensorframe.llm.queries import search_approximately
+from sensorframe.llm.queries import search_approximately, search_exactly
+from sensorframe.llm.queries_sql import TOP_INNER_PRODUCTS
 from tests.llm.corpus import VECTORS, given, table
+from tests.support.tables import assert_same_table, run_sql
 
 UNUSABLE = [(20, None), (21, [1.0, None]), (22, [math.nan, 1.0]), (23, [-math.inf, 1.0]), (None, [9.0, 9.0])]
 
@@ -65,7 +67,13 @@ def test_exact_search_on_odd_vectors(spark):
     rows += [(5, [1e30, 0.0, 7.0]), *UNUSABLE]
     data = table(spark, [(*row, "s", "b") for row in rows], f"{VECTORS}, score string, data_block string")
     found = neighbours(top_inner_products(data.where("vec_id IN (0, 20, 21, 22)"), data, 9))
-    assert found == [(0, 1, 5, 2**63 - 1), (0, 2, 2, 2**60 + 2), (0, 3, 1, 2**60 + 1), (0, 4, 3, 0), (0, 5, 4, -(2**30))]
+    assert found == [
+        (0, 1, 5, 2**63 - 1), (0, 2, 2, 2**60 + 2), (0, 3, 1, 2**60 + 1), (0, 4, 3, 0), (0, 5, 4, -(2**30))
+    ]
+
+
+def test_exact_search_on_the_given_vectors_gives_what_its_sql_states(spark, study_dir):
+    assert_same_table(search_exactly(spark, study_dir), run_sql(study_dir, TOP_INNER_PRODUCTS))
 
 
 def test_estimates_are_unbiased_and_their_bounds_hold_as_often_as_stated():
@@ -80,7 +88,9 @@ def test_estimates_are_unbiased_and_their_bounds_hold_as_often_as_stated():
 
 
 def test_approximate_search_on_odd_vectors(spark):
-    rows = [(0, [1.0, 0.0]), (1, [3e30, 4e30]), (2, [1e-30]), (2, [1e-30]), (3, [0.0, 0.0]), (4, []), (5, [-2.0, 0.0, 0.0])]
+    rows = [
+        (0, [1.0, 0.0]), (1, [3e30, 4e30]), (2, [1e-30]), (2, [1e-30]), (3, [0.0, 0.0]), (4, []), (5, [-2.0, 0.0, 0.0])
+    ]
     rows += [(6, [1.0, 0.0]), *UNUSABLE]
     data = table(spark, [(*row, "b", "r") for row in rows], f"{VECTORS}, bits string, rank string")
     found = neighbours(build_index(data).search(data.where("vec_id IN (0, 3, 4, 22)"), 9))
