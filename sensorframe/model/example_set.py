@@ -73,8 +73,9 @@ class ExampleSet:
         return self.where(F.col("split_name") == split_name)
 
     def dealt(self, deal: Deal) -> ExampleSet:
-        """The examples with their ``batch_no``, sorted by it where they lie, so that a batch is a range of the cache."""
-        return replace(self, rows=self.rows.withColumn("batch_no", deal.batch_no).sortWithinPartitions("batch_no", "draw"))
+        """The examples with their ``batch_no``, sorted by it in place, so that a batch is a range of the cache."""
+        numbered = self.rows.withColumn("batch_no", deal.batch_no)
+        return replace(self, rows=numbered.sortWithinPartitions("batch_no", "draw"))
 
     def shared_among(self, n_jobs: int) -> ExampleSet:
         """The same examples for one of ``n_jobs`` that run side by side: in fewer tasks, if those would be thin."""
@@ -95,7 +96,9 @@ class ExampleSet:
         return _moments_by(self.rows, F.col("batch_no"))
 
 
-def channel_moments(examples: DataFrame, window_size: int = Windowing.size, n_classes: int = N_CLASSES) -> Moments | None:
+def channel_moments(
+    examples: DataFrame, window_size: int = Windowing.size, n_classes: int = N_CLASSES
+) -> Moments | None:
     """The moments of the usable examples, aggregated where they are read; None if there are none."""
     usable = examples.where(is_usable(window_size, n_classes))
     return _moments_by(usable.withColumn("moments", _moments_column()), F.lit(0)).get(0)

@@ -73,7 +73,8 @@ class ShapeChecks:
         """Measure all the examples of ``with_split``."""
         fits, label = has_shape(window_size), F.col("label")
         by_label = assigned.groupBy(label).agg(F.count("*").alias("n"), F.count_if(~fits).alias("n_misshapen"))
-        counts = by_label.agg(F.sum("n"), F.sum("n_misshapen"), F.sum(F.when(label.isNull(), F.col("n"))), F.count(label))
+        n_unlabelled = F.sum(F.when(label.isNull(), F.col("n")))
+        counts = by_label.agg(F.sum("n"), F.sum("n_misshapen"), n_unlabelled, F.count(label))
         filled = (F.transform(name, lambda value: F.zeroifnull(finite(value))).alias(name) for name in CHANNELS)
         head = head_of_split(assigned.where(fits), "test", PROBE_SIZE).select("split_row", *filled)
         probe = small_table(head.sparkSession, (row.asDict() for row in head.collect()), head.schema.toDDL())

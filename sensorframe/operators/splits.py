@@ -31,7 +31,7 @@ def split_lists(spark: SparkSession, train: Sequence[int], validation: Sequence[
 
 
 def as_texts(subjects: DataFrame) -> DataFrame:
-    """From a row per subject with ``split_name`` and ``list_pos``, one row with the three lists as ids joined by dashes."""
+    """From each subject's ``split_name`` and ``list_pos``, one row with the three lists as ids joined by dashes."""
 
     def text(name: str) -> Column:
         members = F.sort_array(F.collect_list(F.when(F.col("split_name") == name, _subject_order())))

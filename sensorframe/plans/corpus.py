@@ -114,5 +114,7 @@ class FeedCorpus(Corpus):
     def blocks(self, recordings: DataFrame | None = None) -> DataFrame:
         feeds = self._feeds
         if recordings is not None:
-            feeds = [lookup_join(feed, recordings, RECORDING_KEY, "left_semi", spread_by=["sample_idx"]) for feed in feeds]
+            feeds = [
+                lookup_join(feed, recordings, RECORDING_KEY, "left_semi", spread_by=["sample_idx"]) for feed in feeds
+            ]
         return pack_blocks(feeds, RECORDING_KEY, self.layout)

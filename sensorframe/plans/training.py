@@ -126,9 +126,9 @@ def repeat_run(
     logged = read_settings(workspace.log, run_id)
     dataset = (open_dataset or workspace.datasets.open)(logged.settings.data_version)
     listed, key = logged.subject_splits.select("subject_id"), example_key(dataset.examples)
-    dataset = replace(dataset, examples=lookup_join(dataset.examples, listed, ["subject_id"], "left_semi", spread_by=key))
+    examples = lookup_join(dataset.examples, listed, ["subject_id"], "left_semi", spread_by=key)
     options = {"subject_splits": logged.subject_splits, "run_key": run_key, **asdict(logged.options)}
-    return train_and_release(dataset, logged.settings, workspace, **options)
+    return train_and_release(replace(dataset, examples=examples), logged.settings, workspace, **options)
 
 
 def compare_with_repeat(run: TrainingRun, repeat: TrainingRun, dataset: DatasetVersion, log: RunLog) -> DataFrame:

@@ -139,8 +139,9 @@ def model_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five shape checks for every saved network against the latest version, as logged to a table."""
     dataset = read_dataset(spark, data_dir)
     weights, subject_splits = (read_table(spark, data_dir, name) for name in ("model_weights", "subject_splits"))
-    checks = model_checks.ShapeChecks.against(with_split(dataset.examples, subject_splits), dataset.settings.window_size)
-    models = (from_table(weights, version) for (version,) in weights.select("model_version").distinct().toLocalIterator())
+    assigned, versions = with_split(dataset.examples, subject_splits), weights.select("model_version").distinct()
+    checks = model_checks.ShapeChecks.against(assigned, dataset.settings.window_size)
+    models = (from_table(weights, version) for (version,) in versions.toLocalIterator())
     report = storage.small_table(spark, checks.run(models), model_checks.OUTCOMES)
     return append_new(report, storage.fresh_folder(spark, "model_checks"), ["model_version", "check_name"])
 

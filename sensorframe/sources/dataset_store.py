@@ -122,8 +122,8 @@ class DatasetStore:
         """Publish the newest version again without patches."""
         dataset, tables = self.open(), self._manifest(LATEST)["tables"]
         quarantine = self._read(tables[QUARANTINE]) if QUARANTINE in tables else None
-        subjects = self._read(tables[SUBJECT_INDEX])
-        return self.publish(dataset.examples, dataset.settings, subjects=subjects, quarantine=quarantine, run_key=run_key)
+        index = self._read(tables[SUBJECT_INDEX])
+        return self.publish(dataset.examples, dataset.settings, subjects=index, quarantine=quarantine, run_key=run_key)
 
     def write_table(self, run_key: str, table: str, rows: DataFrame, settings: DatasetSettings) -> dict[str, str]:
         """Write one unpublished table of a run, unless the run has finished it before, and describe it."""

@@ -102,8 +102,8 @@ def read_contents(files: pa.RecordBatch) -> Iterator[bytes | None]:
     connect = cache(fs.FileSystem.from_uri)
     for root, path in zip(files["root_uri"].to_pylist(), files["file_path"].to_pylist()):
         filesystem, base = connect(root)
-        content = None
-        with suppress(FileNotFoundError, PermissionError), filesystem.open_input_file(posixpath.join(base, path)) as file:
+        location, content = posixpath.join(base, path), None
+        with suppress(FileNotFoundError, PermissionError), filesystem.open_input_file(location) as file:
             content = file.read()
         yield content
 

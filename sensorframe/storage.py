@@ -116,6 +116,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of the file at ``path``, or None if no single file is there."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.getFileStatus(target).getLen() if filesystem.isFile(target) else None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and in absolute form, as a catalog needs it."""
     filesystem, target = _resolve(spark, path)

@@ -58,7 +58,7 @@ class IngestedTables:
 
 
 def ingest_uploads(location: str, output: StreamOutput, classes: Sequence[str] = CLASSES) -> IngestedTables:
-    """Fuse each recording of the input store at ``location`` once both its files are there, however far apart they come.
+    """Fuse each recording uploaded to ``location`` once both its files are there, however far apart they come.
 
     A file is decoded once, on arrival. If its partner is still out, its blocks go to the table ``parked``, and only
     its path, time, shape and fault are carried from batch to batch, in ``waiting``. An unreadable file is quarantined

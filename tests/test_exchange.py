@@ -39,7 +39,9 @@ def test_a_pair_without_keys_is_imported_by_the_order_of_its_rows(workspace, tmp
     ("row_numbers", "counts"), [([0, 1, 2], None), ([0, 1, 2], [1, 1]), ([0, 1, 2], [4, -1]), ([0, 2, 2], [1, 2])]
 )
 def test_a_pair_that_does_not_add_up_publishes_nothing(workspace, tmp_path, row_numbers, counts):
-    folder = write_pair(tmp_path, WIDE | {"row_no": row_numbers}, counts and {"subject_id": [5, 8], "subjects_index": counts})
+    folder = write_pair(
+        tmp_path, WIDE | {"row_no": row_numbers}, counts and {"subject_id": [5, 8], "subjects_index": counts}
+    )
     with pytest.raises(DataError):
         exchange.import_pair(folder, workspace.datasets, 1, ["a", "b"])
     assert workspace.datasets.versions() == []
@@ -49,7 +51,9 @@ def test_an_export_reports_what_it_leaves_out_and_never_mixes_versions(spark, tm
     sound, short = [[1.0, math.inf]] * 4, [[1.0]] * 4
     rows = [(3, 1, 8, 0, *sound), (2, 1, 8, 1, *short), (9, 1, 5, 2, *sound), (1, 1, 8, None, *sound)]
     examples, settings = frame(spark, "dataset_examples", rows), DatasetSettings(2, 1)
-    assert rows_of(exchange.export_pair(DatasetVersion(1, settings, examples), str(tmp_path), "sent")) == [(5, 1), (8, 2)]
+    assert rows_of(
+        exchange.export_pair(DatasetVersion(1, settings, examples), str(tmp_path), "sent")
+    ) == [(5, 1), (8, 2)]
     assert rows_of(spark.table("sent_dataset"), "row_no", "target", "1") == [
         (row_no, target, [None] * 4) for row_no, target in enumerate([2, None, 0])
     ]

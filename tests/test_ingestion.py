@@ -59,7 +59,9 @@ def test_a_listed_file_that_is_gone_is_quarantined(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("query", "n_files"), [(files.decode_acc_files, 3), (files.ingest_recording_files, 6), (jobs.preprocess_recording_files, 6)]
+    ("query", "n_files"), [
+        (files.decode_acc_files, 3), (files.ingest_recording_files, 6), (jobs.preprocess_recording_files, 6)
+    ]
 )
 def test_each_file_is_decoded_once(spark, tmp_path, monkeypatch, query, n_files):
     add_rows(tmp_path, "recording_files", file_rows(subject_files(0)))

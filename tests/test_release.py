@@ -120,7 +120,9 @@ def test_lists_of_any_length_are_logged_in_full_and_read_back(spark, workspace,
     assert rows_of(logged.subject_splits) == rows_of(splits.split_lists(spark, [*train, -1, 0, 2], [], [1, -2]))
 
 
-@pytest.mark.parametrize("wrong", [{"window_size": 1200}, {"overlap": 99}, {"classes": ("rest", "step", "squat")}], ids=str)
+@pytest.mark.parametrize(
+    "wrong", [{"window_size": 1200}, {"overlap": 99}, {"classes": ("rest", "step", "squat")}], ids=str
+)
 def test_settings_that_contradict_the_dataset_are_refused_before_anything_is_logged(spark, workspace, wrong):
     with pytest.raises(SettingsError, match="the dataset was made with"):
         training.train_and_release(dataset_of(spark, ROWS), replace(PASSING, **wrong), workspace)
@@ -143,7 +145,9 @@ def test_the_gate_refuses_a_network_whose_real_answers_have_the_wrong_shape(spar
         model_checks, "predict_with_each", lambda *given: predict(*given).withColumn("logits", F.slice("logits", 1, 2))
     )
     run = training.train_and_release(dataset_of(spark, ROWS), PASSING, workspace, n_batches=1)
-    assert rows_of(workspace.log.read("checks").where("outcome = 'Failed'"), "check_name") == [("test_prediction_shape",)]
+    assert rows_of(
+        workspace.log.read("checks").where("outcome = 'Failed'"), "check_name"
+    ) == [("test_prediction_shape",)]
     assert rows_of(run.summary, "checks_passed", "registered") == [(False, False)]
 
 

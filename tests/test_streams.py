@@ -157,7 +157,9 @@ def test_a_root_folder_streams_as_its_table_does(spark, odd_dir, tmp_path):
 
 def test_an_empty_upload_to_a_root_folder_is_quarantined_and_no_content_is_carried_on(spark, output, tmp_path):
     contents, root = odd_study.subject_files(0), f"{tmp_path}/uploads"
-    for upload in ({path: contents[path] for path in ("S1/rest1_acc.mat", "S1/step1_acc.mat")}, {"S1/rest1_ppg.mat": b""}):
+    for upload in (
+        {path: contents[path] for path in ("S1/rest1_acc.mat", "S1/step1_acc.mat")}, {"S1/rest1_ppg.mat": b""}
+    ):
         write_files(root, file_rows(upload))
         tables = uploads.ingest_uploads(root, output)
     write_files(root, file_rows({"S1/step1_ppg.mat": contents["S1/step1_ppg.mat"]}))
