@@ -52,15 +52,20 @@ def unregistered(runs: DataFrame, versions: DataFrame) -> DataFrame:
     return runs.join(versions.select("run_id").distinct(), "run_id", "left_anti")
 
 
+def with_turns(runs: DataFrame) -> DataFrame:
+    """Number each name's runs from 0 in order of start, as their ``turn``."""
+    return with_row_number(runs, "turn", ["started_at", "run_id"], ["model_name"])
+
+
 def register_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """The registry after releasing ``runs``, with ``is_new`` marking their versions.
 
-    The result is that of releasing one run at a time in order of start: each becomes its name's next version
+    The result is that of releasing one run at a time by their ``turn``: each becomes its name's next version
     and, in a live environment, takes that stage and archives its holders. So in the end only a name's last
     release into a stage holds it, which needs no loop.
     """
     environment, stage, turn = F.col("environment"), F.col("stage"), F.col("turn")
-    released = with_row_number(runs, "turn", ["started_at", "run_id"], ["model_name"]).select(
+    released = runs.select(
         "model_name",
         "run_id",
         (turn + 1).alias("turn"),

@@ -16,7 +16,10 @@ def release_runs(runs: DataFrame, accuracies: DataFrame, checks: DataFrame, work
     Returns the registry, with ``is_new`` marking this call's versions. A run that is registered already is
     left alone, so the job can be restarted at any point.
     """
-    return register(admit(runs, accuracies, checks, workspace), workspace)
+    admitted = admit(runs, accuracies, checks, workspace)
+    if admitted.isEmpty():
+        return workspace.registry.read().withColumn("is_new", F.lit(False))
+    return register(release.with_turns(admitted), workspace)
 
 
 def admit(runs: DataFrame, accuracies: DataFrame, checks: DataFrame, workspace: Workspace) -> DataFrame:
@@ -29,11 +32,8 @@ def admit(runs: DataFrame, accuracies: DataFrame, checks: DataFrame, workspace:
 
 
 def register(admitted: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store the versions and stage changes of the admitted runs in one revision, and return the registry."""
-    versions = workspace.registry.read()
-    if admitted.isEmpty():
-        return versions.withColumn("is_new", F.lit(False))
-    updated = checkpoint(release.register_runs(versions, admitted))
+    """Store the changes of the admitted runs, each with its ``turn``, in one revision, and return the registry."""
+    updated = checkpoint(release.register_runs(workspace.registry.read(), admitted))
     workspace.registry.replace(updated)
     return updated
 

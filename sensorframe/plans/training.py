@@ -42,7 +42,7 @@ TRIALS = (
     "run_id bigint, learning_rate double, widths array<int>, n_weights bigint, n_train bigint, n_validation bigint, "
     "validation_loss double, validation_accuracy double, chosen boolean"
 )
-_METRICS = ", ".join(["run_id bigint", *(f"{name} double" for name in METRICS)])
+_METRICS = ", ".join(f"{name} double" for name in METRICS)
 
 
 @dataclass(frozen=True)
@@ -90,16 +90,15 @@ def train_and_release(
         sizes = usable.count_by("split_name")
         network = _train_once(usable, settings, log, run_id, seed=seed, n_batches=n_batches)
         measures, outcomes = _test(usable, network, log, run_id), shape_checks.run([StoredModel(0, network)])
-        metrics = storage.small_table(spark, [measures | {"run_id": run_id}], _METRICS)
-        checks = storage.small_table(spark, outcomes, OUTCOMES).withColumn("run_id", F.lit(run_id).cast("bigint"))
+        metrics, checks = _rows_of_run(log, run_id, [measures], _METRICS), _rows_of_run(log, run_id, outcomes, OUTCOMES)
         log.log_metrics(metrics)
         log.log_checks(checks)
         admitted = releasing.admit(run, metrics.select("run_id", "accuracy"), checks, workspace)
-        if not admitted.isEmpty():
+        if admitted.collect():
             _describe_model(usable, shape_checks.probe, network, log, run_id)
+            releasing.register(admitted.withColumn("turn", F.lit(0)), workspace)
 
-    versions = releasing.register(admitted, workspace)
-    entries = versions.where(F.col("run_id") == run_id).select("model_version", "stage").collect()
+    entries = workspace.registry.read().where(F.col("run_id") == run_id).select("model_version", "stage").collect()
     summary = {
         "data_version": dataset.number,
         **{f"n_{name}": sizes[name] for name in SPLITS},
@@ -198,6 +197,12 @@ def _start(dataset: DatasetVersion, settings: TrainingSettings, log: RunLog, run
         raise SettingsError(f"run {run_id} was started with {note['trained_with']}, not {settings}")
 
 
+def _rows_of_run(log: RunLog, run_id: int, rows: Sequence[dict], schema: str) -> DataFrame:
+    """A few rows with their ``run_id``, in one partition, which is grouped and written without a shuffle."""
+    keyed = (row | {"run_id": run_id} for row in rows)
+    return storage.small_table(log.spark, keyed, f"run_id bigint, {schema}").coalesce(1)
+
+
 def _train_once(usable: ExampleSet, settings: TrainingSettings, log: RunLog, run_id: int, **options: int) -> Network:
     """Train the run's network and store it with its history, unless an earlier attempt got that far."""
     weights_path = log.artifact_path(run_id, "weights")
