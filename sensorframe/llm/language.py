@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.llm.frames import collect_at_most, with_computed
+from sensorframe.session import temporary_settings
 
 UNDETERMINED = "und"
 
@@ -49,7 +50,6 @@ def build_dictionaries(
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
     excerpt = F.substring("text", start.cast("int"), excerpt_chars)
-    # Spark applies the limit on the rank in every task before the shuffle, so a large language stays small.
     samples = (
         docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
@@ -58,7 +58,10 @@ def build_dictionaries(
         .groupBy("lang")
         .agg(F.collect_set("excerpt").alias("excerpts"), F.max("rank").alias("n"), F.max("draw").alias("last_draw"))
     )
-    found = collect_at_most(samples, max_languages, "languages")
+    # Up to this setting, Spark limits the rank in every task before the shuffle, so a large language stays small.
+    early_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(excerpts_per_language)}
+    with temporary_settings(docs.sparkSession, early_limit):
+        found = collect_at_most(samples, max_languages, "languages")
     # The more documents a language has, the lower are the draws that fill its sample.
     found.sort(key=lambda row: (-row.n, row.last_draw, row.lang))
     return {row.lang: b"".join(_letters(pa.array(sorted(row.excerpts)))) for row in found}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -38,7 +38,8 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = MIN_LINES, min_ch
     Different texts under one id are separate documents, ordered by their hash. An empty table gives no rows.
     """
     doc_id, edition, runs, edit = (free_name(docs, name) for name in ("run_doc", "edition", "runs", "edit"))
-    found = _repeated_runs(_shared_stretches(docs, min_lines, min_chars)).toDF(doc_id, edition, runs)
+    # Storing the runs lets Spark split the last join's partition of a row that is repeated very often.
+    found = settle(_repeated_runs(_shared_stretches(docs, min_lines, min_chars))).toDF(doc_id, edition, runs)
     same_document = (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64("text") == F.col(edition))
     edit_type = to_arrow_type(StructType.fromDDL(EDIT))
 
@@ -66,13 +67,15 @@ def _shared_stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFr
     repeated = lines.groupBy("high", "low").count().where("count > 1")
     # Both sides of the join are stored, which lets Spark split the partition of a frequent line.
     line_ids = settle(repeated.select("high", "low", F.monotonically_increasing_id().alias("symbol")))
-    stretch = F.col("line_no") - F.dense_rank().over(Window.partitionBy(*DOCUMENT).orderBy("line_no"))
-    symbols = F.sort_array(F.collect_set(F.struct("line_no", "symbol"))).getField("symbol")
+    symbols = F.sort_array(F.collect_list("line")).getField("symbol")
+    # A document's lines are gathered as a set, so the repeats of a row merge before the shuffle.
     return settle(
         lines.join(line_ids, ["high", "low"])
-        .withColumn("stretch", stretch)
-        .groupBy(*DOCUMENT, "stretch")
-        .agg(F.min("line_no").alias("start"), symbols.alias("symbols"), F.sum("size").alias("size"))
+        .groupBy(*DOCUMENT)
+        .agg(F.sort_array(F.collect_set(F.struct("line_no", "symbol", "size"))).alias("lines"))
+        .select(*DOCUMENT, F.posexplode("lines").alias("n_before", "line"))
+        .groupBy(*DOCUMENT, F.expr("line.line_no - n_before").alias("stretch"))
+        .agg(F.min("line.line_no").alias("start"), symbols.alias("symbols"), F.sum("line.size").alias("size"))
         .where((F.size("symbols") >= min_lines) & (F.col("size") >= min_chars))
         .select(*PLACE, "symbols")
     )

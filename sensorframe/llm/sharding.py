@@ -33,9 +33,11 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, order_by: Sequen
         raise SettingsError("there must be at least one shard")
     weight, tie, part = (free_name(rows, name) for name in ("weight", "tie", "part"))
     hashable = [F.col(f"`{name}`") for name, kind in rows.dtypes if "map<" not in kind]
+    # Equal rows may take each other's places, so a flood of them is split by the partitions that they came from.
     ordered = settle(
         rows.withColumns({weight: F.greatest(size.cast("bigint"), F.lit(0)), tie: F.xxhash64(*hashable)})
-        .repartitionByRange(task_count(rows.sparkSession), *order_by, tie)
+        .withColumn(part, F.spark_partition_id())
+        .repartitionByRange(task_count(rows.sparkSession), *order_by, tie, part)
         .sortWithinPartitions(*order_by, tie)
         .withColumn(part, F.spark_partition_id())
         .drop(tie, "shard", "slot")
