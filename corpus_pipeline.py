@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe import storage
+from sensorframe.errors import SettingsError
 from sensorframe.llm import bpe, jaccard, line_dedup
 from sensorframe.llm.queries import QUALITY_PASS_MARK, standard_mix, standard_ranker, standard_vocabulary
 from sensorframe.llm.tables import read_corpus_table, read_documents
@@ -66,9 +67,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each result is written as Parquet below ``output_dir``, by default a new path in the cluster's shared folder, and
     read back for the next stage. Give the same folder again to go on after a stop: finished stages are not repeated.
+    A folder that was begun on another input is refused.
     """
     folder = output_dir or storage.fresh_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
+    _claim(spark, folder, storage.qualified(spark, sf_dir))
     for name, stage in STAGES:
         if not storage.exists(spark, f"{folder}/{name}"):
             storage.write_whole(stage(spark, docs, sf_dir), f"{folder}/{name}")
@@ -85,6 +88,15 @@ def main() -> None:
     run(build_session("corpus pipeline"), arguments.input, arguments.output).agg(F.count("*"), F.sum("n_tokens")).show()
 
 
+def _claim(spark: SparkSession, folder: str, source: str) -> None:
+    """Record which input ``folder`` is for, so that a restart cannot take another corpus's stages for its own."""
+    claimed = storage.read_note(spark, f"{folder}/input.json")
+    if claimed is None:
+        storage.write_note(spark, f"{folder}/input.json", {"input": source})
+    elif claimed["input"] != source:
+        raise SettingsError(f"{folder} holds the stages of {claimed['input']}, not of {source}")
+
+
 def _aliases(docs: DataFrame) -> list[str]:
     own = ("doc_id", "text", "source", "n_chars")
     return [name if name in own else f"extra_{place}" for place, name in enumerate(docs.columns)]

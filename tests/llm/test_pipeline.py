@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from sensorframe.errors import SettingsError
 from sensorframe.llm import queries
 from tests.llm.corpus import DOCUMENTS, VECTORS, prose, table
 
@@ -65,6 +66,15 @@ def test_null_blank_and_repeated_rows_pass_and_a_restart_repeats_no_stage(spark,
     assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == len(tokens)
 
 
+def test_a_restart_on_another_input_is_refused(spark, tmp_path, empty_corpus, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    folder = store(spark, tmp_path, documents=([(1, "one", "en", "a", 3)], DOCUMENTS))
+    corpus_pipeline.run(spark, folder, f"{folder}/out")
+    assert corpus_pipeline.run(spark, f"{folder}/", f"{folder}/out").count() == 1
+    with pytest.raises(SettingsError, match="holds the stages of"):
+        corpus_pipeline.run(spark, empty_corpus, f"{folder}/out")
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
