@@ -11,6 +11,7 @@ and Chen et al. (2016) for recomputing activations in place of storing them.
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ import numpy as np
 
 # Only the states between segments of this many steps are kept, so a task's memory hardly grows with the window.
 SEGMENT_STEPS = 16
+# For a gradient, the last segments' activations are kept up to this size too, and only the others are computed again.
+KEPT_BYTES = 32 << 20
 
 Stack = Sequence[np.ndarray]
 # A layer's output and its cell.
@@ -71,6 +74,7 @@ class _Layer:
         self.matrix = matrix
         self.n_inputs = len(matrix) - width - 1
         self.zero_state = tuple(np.zeros((2, width, n_examples), matrix.dtype))
+        self.trace_bytes = (SEGMENT_STEPS + 1) * (sum(matrix.shape) + width) * max(n_examples, 1) * matrix.itemsize
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one call of tanh serves all four gates.
         halves = np.array([0.5, 0.5, 1, 0.5], matrix.dtype).repeat(width)[:, None]
         self.halved_matrix = np.ascontiguousarray(matrix.T * halves)
@@ -121,13 +125,15 @@ class _Layer:
 class _ForwardPass:
     """The LSTM layers run over whole windows. ``states[k]`` has each layer's state before segment ``k``."""
 
-    def __init__(self, stack: Stack, signals: np.ndarray, dropout: Dropout) -> None:
+    def __init__(self, stack: Stack, signals: np.ndarray, dropout: Dropout, kept_bytes: int = 0) -> None:
         self.signals, self.dropout = signals, dropout
         self.layers = [_Layer(matrix, signals.shape[-1]) for matrix in stack[:-1]]
         self.segments = [slice(start, start + SEGMENT_STEPS) for start in range(0, len(signals), SEGMENT_STEPS)]
         self.states = [[layer.zero_state for layer in self.layers]]
+        self.kept = deque(maxlen=kept_bytes // sum(layer.trace_bytes for layer in self.layers))
         for segment in range(len(self.segments)):
-            self.states.append([(trace.outputs[-1].copy(), trace.cells[-1].copy()) for trace in self.traces(segment)])
+            self.kept.append(traces := self.traces(segment))
+            self.states.append([(trace.outputs[-1].copy(), trace.cells[-1].copy()) for trace in traces])
         self.features = dropout.apply(self.states[-1][-1][0], -1).T
 
     def traces(self, segment: int) -> list[_Trace]:
@@ -147,7 +153,7 @@ class _ForwardPass:
         # their true size is carried as a power of two, which loses nothing.
         exponent = 0
         for segment, steps in reversed(list(enumerate(self.segments))):
-            traces = self.traces(segment)
+            traces = self.kept.pop() if self.kept else self.traces(segment)
             d_outputs = np.zeros_like(traces[-1].outputs)
             for number, layer in reversed(list(enumerate(self.layers))):
                 d_matrix, d_inputs, d_states[number] = layer.backward(traces[number], d_outputs, d_states[number])
@@ -178,7 +184,7 @@ def loss_and_gradient(
     stack: Stack, signals: np.ndarray, labels: np.ndarray, dropout: Dropout = NO_DROPOUT
 ) -> tuple[float, int, list[np.ndarray]]:
     """The examples' summed cross-entropy, their number of right predictions, and the sum's gradient."""
-    forward = _ForwardPass(stack, signals, dropout)
+    forward = _ForwardPass(stack, signals, dropout, KEPT_BYTES)
     rows = with_ones(forward.features)
     log_shares = log_softmax(rows @ stack[-1])
     truth = labels[:, None] == np.arange(log_shares.shape[1])

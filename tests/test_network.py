@@ -73,6 +73,17 @@ def test_the_gradient_covers_every_step_of_a_whole_window(monkeypatch, precision
     assert sum(steps) == 3 * 1200 and found == pytest.approx(slope, rel=tolerance)
 
 
+@pytest.mark.parametrize("kept_bytes", [0, 60_000], ids=["none kept", "some kept"])
+def test_the_gradient_is_the_same_whichever_activations_are_computed_again(monkeypatch, kept_bytes):
+    stack = Network(100, TENSORS).stack()
+    signals, labels = np.random.default_rng(0).standard_normal((100, 4, 3)), np.arange(3)
+    dropout = lstm.Dropout.draw(stack, (0.2, 0.3, 0.5), 100, labels)
+    *_, all_kept = lstm.loss_and_gradient(stack, signals, labels, dropout)
+    monkeypatch.setattr(lstm, "KEPT_BYTES", kept_bytes)
+    *_, found = lstm.loss_and_gradient(stack, signals, labels, dropout)
+    assert all(map(np.array_equal, found, all_kept))
+
+
 def test_the_moments_of_two_batches_add_up_to_those_of_both():
     pooled, whole = moments_of(INPUTS[:2]) + moments_of(INPUTS[2:] + 9), moments_of([*INPUTS[:2], *INPUTS[2:] + 9])
     np.testing.assert_allclose(pooled.mean, whole.mean)
