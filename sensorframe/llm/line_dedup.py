@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from sensorframe.llm.frames import free_name, settle
 from sensorframe.llm.suffix_array import longest_previous_factors
 
-MIN_LINES, MIN_CHARS = 1, 20
+MIN_LINES, MIN_CHARS = 1, 1
 
 # The edition is a hash of the text. It tells different texts under one id apart.
 DOCUMENT = ("doc_id", "edition")
@@ -30,7 +30,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = MIN_LINES, min_ch
     """Delete from ``text`` every run of lines that also starts earlier in the corpus, by ``doc_id`` and then line.
 
     Lines end at line feeds and compare exactly. A run must have ``min_lines`` lines and ``min_chars`` characters, not
-    counting white space at the ends of lines, so blank and short lines go only as part of a larger repeat. Adds or
+    counting white space at the ends of lines, so by default every repeated run goes that has a non-blank line. Adds or
     replaces ``n_removed_lines`` and ``removed_runs``, the maximal runs as line numbers from 0 with exclusive ends.
 
     Every row stays, and a document that loses all its lines has an empty text. A null text or ``doc_id`` leaves its row

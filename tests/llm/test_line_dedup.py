@@ -1,6 +1,7 @@
 import os
 import random
 
+import corpus_pipeline
 from sensorframe.llm import suffix_array
 from sensorframe.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import TEXTS, prose, table
@@ -49,6 +50,14 @@ def test_deletions_equal_a_comparison_with_every_earlier_line(spark):
     assert {row.doc_id: row.text for row in found} == plain_dedup(texts, 3, 12)
 
 
+def test_a_short_line_stays_only_where_it_first_occurs(spark):
+    texts = {n: f"title {n}\n\nbody {n}\nShare\nend {n}" for n in range(40)} | {40: "x\nmiddle\nx", 41: "Share"}
+    expected = {n: f"title {n}\n\nbody {n}\nend {n}" for n in range(1, 40)} | {0: texts[0], 40: "x\nmiddle"}
+    docs = table(spark, texts.items())
+    assert {row.doc_id: row.text for row in remove_repeated_lines(docs).collect()} == expected | {41: ""}
+    assert dict(corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()) == expected
+
+
 def test_runs_are_maximal_and_odd_rows_have_defined_results(spark):
     passage, long_text = prose(1, 60), "\n".join(f"line {number} of a long text" for number in range(30_000))
     rows = [
@@ -67,10 +76,10 @@ def test_runs_are_maximal_and_odd_rows_have_defined_results(spark):
     )
     found = sorted(remove_repeated_lines(docs).collect(), key=lambda row: row.doc_id or 2.5)
     assert [row.text for row in found] == [
-        rows[0][1], rows[0][1], "three\nfour\nok", passage, None, "", "", long_text, ""
+        rows[0][1], rows[0][1], "three\nfour", passage, None, "", "", long_text, ""
     ]
     assert {row.doc_id: [*map(tuple, row.removed_runs)] for row in found if row.n_removed_lines} == {
-        2: [(1, 3)],
+        2: [(1, 3), (4, 5)],
         7: [(0, 30_000)],
     }
     assert {(row.edit, row.runs) for row in found} == {("e", "r")}
