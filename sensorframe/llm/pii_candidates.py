@@ -22,8 +22,11 @@ STANDARD_FORMS = {
 SPELLED_AT = r"(?: ?[\[({]at[\])}] ?| at | @ )"
 SPELLED_DOT = r"(?: ?[\[({](?:dot|\.)[\])}] ?| dot |\.)"
 HOST_PART = r"[a-z0-9-]{1,63}+"
+SPELLED_ADDRESS = rf"[\w.%+-]{{1,64}}+{SPELLED_AT}{HOST_PART}(?:{SPELLED_DOT}{HOST_PART}){{1,4}}"
 LOOSE_FORMS = (
-    ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{SPELLED_AT}{HOST_PART}(?:{SPELLED_DOT}{HOST_PART}){{1,4}}"),
+    ("email", rf"(?i)(?<![\w.%+-]){SPELLED_ADDRESS}"),
+    # In "me at jo.doe at example.com", the form above uses up the mailbox as a host.
+    ("email", rf"(?i)(?<= at ){SPELLED_ADDRESS}"),
     ("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     ("ip", rf"(?<![\w.])[0-9]{{1,3}}(?:(?:{SPELLED_DOT}|[,-])[0-9]{{1,3}}){{3}}(?!\.?\w)"),
     ("card", r"(?<!\w)[0-9]{13,19}(?!\w)"),
@@ -31,8 +34,8 @@ LOOSE_FORMS = (
     ("phone", r"(?<![\w.+/-])\(?[0-9][0-9 ()./-]{5,18}[0-9](?![./-]?\w)"),
     ("phone", r"(?<![\w.-])(?:\+[0-9]{1,3} )?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?!-?\w)"),
 )
-# Every loose form but that of an address has a digit. An address has one of these.
-SPELLED_SIGN = r"(?i)[\[({ ](?:dot|@|\.)[\])} ]|[\[({]at[\])}]"
+# Every loose form but that of an address has a digit. Every address has this part.
+SPELLED_SIGN = f"(?i){SPELLED_AT}"
 
 # Words that announce each kind, and words that announce harmless numbers, in English, German, French and Spanish.
 CUES = {
@@ -49,6 +52,15 @@ UNITS = r"(?i)^ ?(?:[%$€£]|(?:usd|eur|euros?|dollars?|km|kg|ms|bytes|items|pe
 DATE = r"^(?:(?:19|20)\d\d[./-][01]?\d[./-][0-3]?\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d|(?:(?:1\d|20)\d\d[ -]*)+$)"
 COMMON_DOMAIN_END = r"(?i)\W(?:com|org|net|edu|gov|info|io|uk|de|fr|es)$"
 
+# A plain "at" also leads to web sites, times and prices. These tell such phrases from addresses.
+PLAIN_AT = "(?i) at "
+WORD_AT = "(?i)^[a-z-]+ at "
+SITE_PHRASE = (
+    "(?i)^(?:me|us|you|him|her|them|it|is|are|or|and|here|now|more|online|available|found|hosted|published|look|"
+    r"works?|site|website|page|form) at | at www\."
+)
+DOMAIN_END = r"\W(?:[a-z]{2,}|[A-Z]{2,})$"
+
 _TEXT_FIELDS = ("value", "before", "after")
 
 
@@ -97,6 +109,7 @@ def _features(span: Column) -> Column:
         F.length(F.regexp_extract(value, "[0-9]+$", 0)),
         *(F.regexp_count(value, F.lit(part)) for part in ("[0-9]+", " ", r"\.", "-", "/", ":", ",", r"[\[({]")),
         *(value.rlike(form) for form in (r"^\(?0", "^[2-6]", "::", "(?i)dot", DATE, COMMON_DOMAIN_END)),
+        *(value.rlike(form) for form in (PLAIN_AT, WORD_AT, SITE_PHRASE, DOMAIN_END)),
         _luhn(digits) & (span.kind == KINDS.index("card")),
         _fits_in_bytes(value) & (span.kind == KINDS.index("ip")),
     ]

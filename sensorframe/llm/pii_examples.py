@@ -19,7 +19,7 @@ N_EXAMPLES = 6000
 TELLING_FORMS = {
     "email": (
         "W at W dot com", "W.W at W dot co dot uk", "W [at] W [dot] org", "W##[at]W.net", "W(at)W(dot)de",
-        "W {at} W {dot} W", "W_W @ W.fr",
+        "W {at} W {dot} W", "W_W @ W.fr", "W.W at W.com", "W_W at W.org", "W## at W.net", "W.W at W.co.uk",
     ),
     "ip": (
         "2###:HHHH:HHHH:HHHH:HHH:HHHH:HH:HHHH", "2###:HHH::HHH", "fe80::HHHH:HHHH:HHHH:HHHH", "2###:HHH:HHHH::H:HH",
@@ -36,7 +36,7 @@ TELLING_FORMS = {
 }
 # Forms that are personal data only if they are announced as such.
 DOUBTFUL_FORMS = {
-    "email": ("W at W dot W",),
+    "email": ("W at W dot W", "W at W.com", "W at W.W.edu", "W at W.nl", "W.W at W.W"),
     "ip": ("B-B-B-B",),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "9##############L", "1##############L"),
     "phone": ("N#########", "N## ####", "N##-####", "N## ### ###", "0N#########", "N## ## ## ##"),
@@ -48,6 +48,11 @@ HARMLESS_FORMS = (
     "N# N# N# N#", "9##.B.B.B", "B.B.7##.B", "##################", "N###-N###", "N####-####",
     "# # # # # # # # # # # #", "# ## # ### # ## #", "N#.# N#.# N#.#",
 )
+# Prose that has the shape of a spelled-out address: web sites, times, prices and a missing space after a full stop.
+HARMLESS_PHRASES = (
+    "us at W.com", "available at W.W.org", "online at W.W", "W at www.W.com", "W at N.##", "W at 1#.3#pm",
+    "W## at N#.#", "W at N.#.#", "W at W.Then", "W.W at W.It", "N# at W.The",
+)
 
 ANNOUNCEMENTS = {
     "email": ("Email: ", "write to ", "contact me via ", "courriel : ", "correo "),
@@ -71,12 +76,13 @@ def made_up_examples(spark: SparkSession, n_examples: int = N_EXAMPLES, seed: in
 
 def _example(draws: random.Random) -> dict:
     kind = draws.choice(list(TELLING_FORMS))
-    forms = draws.choice([TELLING_FORMS[kind], DOUBTFUL_FORMS[kind], HARMLESS_FORMS])
+    harmless = [HARMLESS_FORMS, HARMLESS_PHRASES] if kind == "email" else [HARMLESS_FORMS]
+    forms = draws.choice([TELLING_FORMS[kind], DOUBTFUL_FORMS[kind], *harmless])
     setting = draws.choices(["plain", "announced", "harmless", "measured"], [5, 3, 1, 1])[0]
     before = draws.choice({"announced": ANNOUNCEMENTS[kind], "harmless": HARMLESS_ANNOUNCEMENTS}.get(setting, ("",)))
     after = draws.choice(UNITS if setting == "measured" else ("", ".", ","))
     lead, value = f"{draws.choice(WORDS)} {before}", _fill(draws.choice(forms), draws)
-    is_personal = forms is not HARMLESS_FORMS and setting == "announced"
+    is_personal = forms not in harmless and setting == "announced"
     is_personal |= forms is TELLING_FORMS[kind] and (setting == "plain" or kind in ("email", "ip"))
     spans = [{"kind": kind, "start": len(lead), "end": len(lead) + len(value)}] if is_personal else []
     return {"text": f"{lead}{value}{after} {draws.choice(WORDS)}", "spans": spans}

@@ -70,6 +70,23 @@ def test_format_and_context_decide_what_else_is_redacted(spark, model):
     assert {row.original: row.text for row in pii.redact(docs, model).collect()} == expected
 
 
+def test_an_address_with_a_plain_at_is_told_from_prose(spark, model):
+    # The addresses are made up for the test.
+    changed = {
+        "write to jane.doe at example.com today": "write to <EMAIL> today",
+        "write to jane.doe at example.com today . Bye": "write to <EMAIL> today . Bye",
+        "Email: jane AT example.org": "Email: <EMAIL>",
+        "ask jane_doe at mail.example.net": "ask <EMAIL>",
+        "reach me at jane.doe at example.com": "reach me at <EMAIL>",
+        "write to jane at example.com at 10.30": "write to <EMAIL> at 10.30",
+    }
+    harmless = ["the manual is available at example.com", "contact us at example.com", "prices at www.example.org"]
+    harmless += ["the mail arrives at 10.30", "write when we meet at noon.Then leave", "she shops at example.com"]
+    expected = changed | {text: text for text in harmless}
+    docs = table(spark, [(text, text) for text in expected], "original string, text string")
+    assert {row.original: row.text for row in pii.redact(docs, model).collect()} == expected
+
+
 def test_fresh_examples_are_found_with_few_false_alarms(spark, model):
     examples = made_up_examples(spark, 1500, seed=1).withColumnRenamed("spans", "truth")
     rows = pii.with_pii_spans(examples, model).collect()
