@@ -30,14 +30,10 @@ def split_lists(spark: SparkSession, train: Sequence[int], validation: Sequence[
     return small_table(spark, entries, TABLES["subject_splits"])
 
 
-def as_texts(subjects: DataFrame) -> DataFrame:
-    """From each subject's ``split_name`` and ``list_pos``, one row with the three lists as ids joined by dashes."""
-
-    def text(name: str) -> Column:
-        members = F.sort_array(F.collect_list(F.when(F.col("split_name") == name, _subject_order())))
-        return F.array_join(members.getField("subject_id").cast("array<string>"), "-").alias(f"{name}_subjects")
-
-    return subjects.agg(*map(text, SPLITS))
+def number_subjects(subjects: DataFrame) -> DataFrame:
+    """From each subject's ``split_name`` and ``list_pos``, its gapless ``split_pos`` from 0 within the split."""
+    numbered = with_row_number(subjects.withColumn("place", _subject_order()), "split_pos", ["place"], ["split_name"])
+    return numbered.select("split_name", "split_pos", "subject_id")
 
 
 def from_texts(lists: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import UTC, datetime
@@ -19,6 +18,8 @@ from sensorframe.settings import LATEST, TrainingSettings
 from sensorframe.sources.run_log import RunLog
 
 _LISTS = [f"{name}_subjects" for name in SPLITS]
+# What ``params`` holds for a list whose ids are rows of the log's table ``subjects``.
+_IN_TABLE = "table:subjects"
 
 
 @dataclass(frozen=True)
@@ -54,14 +55,17 @@ def log_settings(
     """Log runs that start now on the examples of ``with_split``, and return them as ``training_runs`` without lists.
 
     The lists name exactly the subjects that were used, so an unlisted one shows as training. They are stored as the
-    artifact ``subjects`` of the first run, and go from there into the log without passing through the application.
+    artifact ``subjects`` of the first run, and go from there into the log's table ``subjects``, a row per run and
+    subject. The three list settings in ``params`` point to that table.
     """
     subjects = assigned.select("subject_id", "split_name", "list_pos").distinct()
-    lists = splits.as_texts(storage.write_once(subjects, log.artifact_path(min(runs), "subjects")))
+    lists = splits.number_subjects(storage.write_once(subjects, log.artifact_path(min(runs), "subjects")))
+    # The lists go first, so that a run whose settings can be read has all its subjects.
+    log.log_subjects(lists.withColumn("run_id", F.explode(F.lit(list(runs)).cast("array<bigint>"))))
     rows = [{"run_id": run_id, **_as_texts(asdict(settings) | asdict(options))} for run_id, settings in runs.items()]
-    schema = ", ".join(f"{name} {'bigint' if name == 'run_id' else 'string'}" for name in rows[0])
-    others = F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>"))
-    log.log_params(lists.select("*", others), list(asdict(options)))
+    params = [row | dict.fromkeys(_LISTS, _IN_TABLE) for row in rows]
+    schema = ", ".join(f"{name} {'bigint' if name == 'run_id' else 'string'}" for name in params[0])
+    log.log_params(storage.small_table(log.spark, params, schema).coalesce(1), list(asdict(options)))
     started = {"started_at": datetime.now(UTC)}
     return storage.small_table(log.spark, (row | started for row in rows), TABLES["training_runs"])
 
@@ -79,8 +83,15 @@ def read_settings(log: RunLog, run_id: int) -> LoggedRun:
     kinds["data_version"] = lambda text: LATEST if text is None else int(text)
     settings = TrainingSettings(**{name: parse(texts[name]) for name, parse in kinds.items()})
     options = RunOptions(texts["model_name"], int(texts["seed"]), int(texts["n_batches"]))
-    lists = params.where(is_list).select(F.substring_index("param_name", "_", 1), "param_value")
-    return LoggedRun(settings, options, splits.from_texts(lists))
+    return LoggedRun(settings, options, _read_lists(log, run_id, params.where(is_list)))
+
+
+def _read_lists(log: RunLog, run_id: int, lists: DataFrame) -> DataFrame:
+    """A run's ``subject_splits``. Older logs have no table for them, but the ids themselves in ``params``."""
+    if lists.where(F.col("param_value") == _IN_TABLE).isEmpty():
+        return splits.from_texts(lists.select(F.substring_index("param_name", "_", 1), "param_value"))
+    subjects = log.read("subjects").where(F.col("run_id") == run_id)
+    return subjects.select("subject_id", "split_name", F.col("split_pos").alias("list_pos"))
 
 
 def _as_texts(values: Mapping[str, object]) -> dict[str, str | None]:

@@ -24,7 +24,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Se
 
 
 class RunLog:
-    """The tables ``params``, ``metrics``, ``checks`` and ``refusals`` below ``root``, and a folder per run."""
+    """Below ``root``: ``params``, ``subjects``, ``metrics``, ``checks`` and ``refusals``, and a folder per run."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -37,6 +37,11 @@ class RunLog:
         logged = append_new(rows, f"{self.root}/params", ["run_id", "param_name"], ["experiment_folder"])
         return logged.drop("experiment_folder")
 
+    def log_subjects(self, subjects: DataFrame) -> DataFrame:
+        """Log each run's three subject lists, as one row per subject. Returns the table."""
+        rows = subjects.select("run_id", "split_name", "split_pos", "subject_id")
+        return append_new(rows, f"{self.root}/subjects", ["run_id", "split_name", "split_pos"])
+
     def log_metrics(self, metrics: DataFrame) -> DataFrame:
         """Log each column beside ``run_id`` as a ``metric_name`` and ``metric_value``. Returns the table."""
         rows = metrics.unpivot("run_id", None, "metric_name", "metric_value")

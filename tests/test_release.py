@@ -39,6 +39,13 @@ def registry_of(workspace):
     return rows_of(workspace.registry.read().drop("created_at"))
 
 
+def logged_list(log, run_id, split_name):
+    members = log.read("subjects").where((F.col("run_id") == run_id) & (F.col("split_name") == split_name))
+    entries = sorted(members.select("split_pos", "subject_id").collect())
+    assert [entry.split_pos for entry in entries] == list(range(len(entries)))
+    return [entry.subject_id for entry in entries]
+
+
 def stop(*_):
     raise InterruptedError
 
@@ -63,7 +70,8 @@ def test_a_passing_run_is_logged_described_and_promoted_once_despite_a_stop(spar
     assert registry_of(workspace) == REGISTERED[:2] + newer
     params = rows_of(log.read("params").where("experiment = 'Staging'"), "param_name", "param_value")
     assert [name for name, _ in params] == sorted([*RUN_SETTING_DEFAULTS, "model_name", "seed", "n_batches"])
-    assert {("data_version", "7"), ("window_size", "12"), ("train_subjects", "2-0-1-3-7")} < set(params)
+    assert {("data_version", "7"), ("window_size", "12"), ("train_subjects", "table:subjects")} < set(params)
+    assert logged_list(log, run.run_id, "train") == [2, 0, 1, 3, 7]
     assert rows_of(log.read("metrics").drop("run_id")) == sorted((name, summary[name]) for name in metrics.METRICS)
     outcomes = rows_of(log.read("checks"), "check_name", "outcome")
     assert outcomes == [(name, "Passed") for name in sorted(odd_study.CHECKS)]
@@ -100,8 +108,7 @@ def test_a_sweep_logs_every_trial_and_keeps_the_chosen_network(spark, workspace)
         assert rows_of(log.read(table).groupBy("run_id").count()) == sorted((t.run_id, n_rows) for t in trials)
     (chosen,) = [trial for trial in trials if trial.chosen]
     assert load_network(spark, log.artifact_path(chosen.run_id, "weights")).n_weights == chosen.n_weights
-    logged = rows_of(log.read("params").where("param_name = 'train_subjects'"), "param_value")
-    assert logged == [("0-3-4-5-6-7",)] * 2
+    assert [logged_list(log, trial.run_id, "train") for trial in trials] == [[0, 3, 4, 5, 6, 7]] * 2
 
 
 @pytest.mark.parametrize("n_subjects", [10, 5000])
@@ -112,14 +119,27 @@ def test_lists_of_any_length_are_logged_in_full_and_read_back(spark, workspace,
     settings, options = run_settings.for_dataset(PASSING, dataset_of(spark, [])), run_settings.RunOptions("m", 5, 2)
     run_settings.log_settings({1: settings}, options, assigned, workspace.log)
 
-    texts = dict(rows_of(workspace.log.read("params"), "param_name", "param_value"))
-    assert texts["train_subjects"] == "-".join(map(str, train)) + "--1-0-2"
-    assert (texts["validation_subjects"], texts["test_subjects"]) == ("", "1--2")
+    assert workspace.log.read("params").where("length(param_value) > 20").isEmpty()
+    assert logged_list(workspace.log, 1, "train") == [*train, -1, 0, 2]
+    assert (logged_list(workspace.log, 1, "validation"), logged_list(workspace.log, 1, "test")) == ([], [1, -2])
     logged = run_settings.read_settings(workspace.log, 1)
     assert (replace(logged.settings, train_subjects=(2, 0)), logged.options) == (settings, options)
     assert rows_of(logged.subject_splits) == rows_of(splits.split_lists(spark, [*train, -1, 0, 2], [], [1, -2]))
 
 
+def test_lists_logged_as_texts_and_empty_lists_are_read_back_from_one_log(spark, workspace):
+    older = RUN_SETTING_DEFAULTS | {"model_name": "m", "seed": "5", "n_batches": "2"}
+    run = spark.range(1).toDF("run_id").withColumns({name: F.lit(text) for name, text in older.items()})
+    workspace.log.log_params(run.withColumn("data_version", F.lit("7")), ["model_name", "seed", "n_batches"])
+    nobody = splits.split_lists(spark, [], [], [])
+    settings = run_settings.for_dataset(PASSING, dataset_of(spark, []))
+    run_settings.log_settings({1: settings}, run_settings.RunOptions("m", 5, 2), nobody, workspace.log)
+
+    as_texts, empty = (run_settings.read_settings(workspace.log, run_id).subject_splits for run_id in (0, 1))
+    assert rows_of(as_texts) == rows_of(splits.split_lists(spark, [0, 1, 2, 3], [4], [5, 6]))
+    assert rows_of(empty) == []
+
+
 @pytest.mark.parametrize(
     "wrong", [{"window_size": 1200}, {"overlap": 99}, {"classes": ("rest", "step", "squat")}], ids=str
 )
