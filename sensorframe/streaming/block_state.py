@@ -59,7 +59,7 @@ def match_samples(feeds: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
         matched = np.rec.fromarrays([block.number * layout.length + fresh, *block.values_at(fresh)], sample)
         block.finished[fresh] = True
         block.samples = [feed.compress(~block.finished[feed["position"]]) for feed in block.samples]
-        return {"payload": [matched.tobytes()]}
+        return {"payload": packets.to_payloads(matched)}
 
     return packets.unpack(_apply_per_block(feeds, keys, layout, layout.length, step, "payload binary"), keys, sample)
 

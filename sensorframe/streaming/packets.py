@@ -17,6 +17,10 @@ from sensorframe.functions import arrow_lists
 
 # Enough for packets of many rows even if the rows of all keys come mixed.
 ROWS_PER_PACKING = 131_072
+# A stateful operator batches packets by their number and copies each batch several times, so this sets its memory.
+PACKET_BYTES = 32 << 10
+# The rows of this many packets go back to Spark as one batch.
+PACKETS_PER_OPENING = 16
 
 _NUMPY_TYPES = {"double": "f8", "bigint": "i8", "int": "i4", "boolean": "?", "timestamp_ntz": "M8[us]"}
 _SPARK_TYPES = {np.dtype(code): name for name, code in _NUMPY_TYPES.items()}
@@ -41,15 +45,27 @@ def pack(samples: DataFrame, keys: Sequence[str], record: np.dtype) -> DataFrame
             members = groups["row_list"].combine_chunks()
             rows, owners = members.values.to_numpy(), members.value_parent_indices().to_numpy()
             _, distinct = np.unique((owners << 32) + records["position"][rows], return_index=True)
-            offsets = owners[distinct].searchsorted(np.arange(len(groups) + 1)).astype(np.int32) * record.itemsize
+            owners = owners[distinct]
+            ranks = np.arange(len(owners)) - owners.searchsorted(np.arange(len(groups)))[owners]
+            starts = np.flatnonzero(ranks % _records_per_packet(record) == 0)
+            offsets = np.append(starts, len(owners)).astype(np.int32) * record.itemsize
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(rows[distinct]).tobytes())]
-            payloads = pa.Array.from_buffers(pa.binary(), len(groups), buffers)
-            yield from groups.select(keys).append_column("payload", payloads).to_batches()
+            payloads = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+            yield from groups.select(keys).take(owners[starts]).append_column("payload", payloads).to_batches()
 
     schema = f"{key_columns(samples, keys)}, payload binary"
     return samples.select(*keys, *record.names).mapInArrow(make_packets, schema)
 
 
+def to_payloads(records: np.ndarray) -> list[bytes]:
+    """Cut records into payloads of at most ``PACKET_BYTES``, or of one record each if that is larger.
+
+    No records give one empty payload: a stateful operator holds on to its new states until it has rows to send.
+    """
+    size = _records_per_packet(records.dtype)
+    return [records[start : start + size].tobytes() for start in range(0, max(len(records), 1), size)]
+
+
 def unpack(packets: DataFrame, keys: Sequence[str], record: np.dtype) -> DataFrame:
     """One row per record, after its packet's ``keys``. A field of several doubles becomes an array."""
 
@@ -58,9 +74,12 @@ def unpack(packets: DataFrame, keys: Sequence[str], record: np.dtype) -> DataFra
 
     def open_packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, payload in enumerate(batch["payload"]):
-                records = np.frombuffer(payload.as_buffer(), record)
-                columns = [pa.repeat(batch[name][number], len(records)) for name in keys]
+            for start in range(0, len(batch), PACKETS_PER_OPENING):
+                part = batch.slice(start, PACKETS_PER_OPENING)
+                payloads = [payload.as_buffer() for payload in part["payload"]]
+                records = np.frombuffer(b"".join(payloads), record)
+                owners = np.arange(len(part)).repeat([len(payload) // record.itemsize for payload in payloads])
+                columns = [part[name].take(owners) for name in keys]
                 columns += [as_column(records[name]) for name in record.names]
                 yield pa.record_batch(columns, names=[*keys, *record.names])
 
@@ -74,6 +93,10 @@ def key_columns(rows: DataFrame, keys: Sequence[str]) -> str:
     return rows.select(*keys).schema.toNullable().toDDL()
 
 
+def _records_per_packet(record: np.dtype) -> int:
+    return max(1, PACKET_BYTES // record.itemsize)
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting, n_rows = [], 0
     for batch in batches:

@@ -23,7 +23,7 @@ STATE_DEFAULTS = {
 
 # These take the place of the library's defaults for batch jobs, but never of a value that the user has set.
 ARROW_DEFAULTS = {
-    # A stateful Python operator buffers this many rows whatever their size, and here a row can be a whole block.
+    # A stateful Python operator buffers this many rows whatever their size, and here a row is a whole packet.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "128",
     # With so few rows per batch the limit in bytes can go. Checking it costs more than converting a sample.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
