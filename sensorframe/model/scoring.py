@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -32,6 +32,21 @@ def slices(n_rows: int) -> Iterator[slice]:
     return (slice(n_rows * number // count, n_rows * (number + 1) // count) for number in range(count))
 
 
+def full_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup a task's batches, whatever their sizes, into slices of ``SLICE_ROWS``, keeping the order of the rows.
+
+    A thin slice takes as many steps as a full one, so a rest of up to half a slice joins the last.
+    """
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        while len(held) > SLICE_ROWS + SLICE_ROWS // 2:
+            yield held[:SLICE_ROWS]
+            held = held[SLICE_ROWS:]
+    if held:
+        yield held
+
+
 def to_signals(channels: Sequence[pa.ListArray]) -> np.ndarray:
     """Equally long channel columns as one (step, channel, example) array."""
     return np.stack([arrow_lists.flatten(channel)[0].reshape(len(channel), -1).T for channel in channels], axis=1)
@@ -94,7 +109,7 @@ def _apply(
     jobs = {name: (network.input_steps, partial(function, network.stack())) for name, network in networks.items()}
 
     def apply_networks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(len(batch))):
+        for part in full_slices(batches):
             result = part.drop_columns(CHANNELS)
             for name, (n_steps, compute) in jobs.items():
                 result = result.append_column(name, _where_possible(part, n_steps, compute))
