@@ -24,17 +24,18 @@ def sum_over_rows(
     measure: Callable[[pa.RecordBatch], Iterator[Sequence[np.ndarray | float]]],
     shapes: Sequence[tuple[int, ...]],
     n_partitions: int,
+    regroup: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> list[np.ndarray]:
     """Add up all the lists of arrays that ``measure`` yields for the batches of ``rows``.
 
     Each of the ``n_partitions`` tasks gives one partial sum, and these are combined in a tree. They are added
-    in the order of their partitions, so a rerun gives the same bits.
+    in the order of their partitions, so a rerun gives the same bits. ``regroup`` may cut a task's batches anew.
     """
     sizes = [math.prod(shape) for shape in shapes]
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(sum(sizes))
-        for batch in batches:
+        for batch in regroup(batches):
             for arrays in measure(batch):
                 total += np.concatenate([np.ravel(array) for array in arrays])
         yield _partial_sum(TaskContext.get().partitionId(), total)

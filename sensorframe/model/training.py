@@ -22,7 +22,7 @@ from sensorframe.model import lstm
 from sensorframe.model.batches import BATCHES_PER_EPOCH, deal_epochs
 from sensorframe.model.example_set import DRAWS, ExampleSet
 from sensorframe.model.network import Moments, Network, Tensors
-from sensorframe.model.scoring import predict, slices, to_signals
+from sensorframe.model.scoring import full_slices, predict, to_signals
 from sensorframe.model.sums import sum_over_rows
 from sensorframe.schemas import CHANNELS
 from sensorframe.settings import TrainingSettings
@@ -162,15 +162,14 @@ def batch_gradients(
     # Dropout is far noisier than single precision, which is twice as fast.
     stack = [matrix.astype(np.float32 if noise.rates else np.float64) for matrix in network.stack()]
 
-    def differentiate(rows: pa.RecordBatch) -> Iterator[list]:
-        for part in (rows[span] for span in slices(len(rows))):
-            signals = to_signals([part[name] for name in CHANNELS])
-            dropout = lstm.Dropout.draw(stack, noise.rates, len(signals), part["draw"].to_numpy() ^ noise.seed)
-            loss, n_right, d_stack = lstm.loss_and_gradient(stack, signals, part["label"].to_numpy(), dropout)
-            yield [len(part), loss, n_right, *d_stack]
+    def differentiate(part: pa.RecordBatch) -> Iterator[list]:
+        signals = to_signals([part[name] for name in CHANNELS])
+        dropout = lstm.Dropout.draw(stack, noise.rates, len(signals), part["draw"].to_numpy() ^ noise.seed)
+        loss, n_right, d_stack = lstm.loss_and_gradient(stack, signals, part["label"].to_numpy(), dropout)
+        yield [len(part), loss, n_right, *d_stack]
 
     shapes = [(), (), (), *(matrix.shape for matrix in stack)]
-    sums = sum_over_rows(batch.rows.select("label", "draw", *CHANNELS), differentiate, shapes, batch.n_partitions)
-    n_examples, loss, n_right, *d_stack = sums
+    rows = batch.rows.select("label", "draw", *CHANNELS)
+    n_examples, loss, n_right, *d_stack = sum_over_rows(rows, differentiate, shapes, batch.n_partitions, full_slices)
     gradients = network.tensor_gradients([d_matrix / n_examples for d_matrix in d_stack], moments)
     return Score(int(n_examples), float(loss), int(n_right)), gradients
