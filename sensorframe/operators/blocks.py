@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.integers import div, explode_below
 from sensorframe.functions.signals import finite
+from sensorframe.operators.bundles import bundle, can_bundle, collect_samples
 from sensorframe.settings import Windowing
 
 BLOCK_SAMPLES = 4800
@@ -53,20 +54,31 @@ def assign_blocks(samples: DataFrame, layout: BlockLayout) -> DataFrame:
     return samples.withColumn("block", block).withColumn("position", position)
 
 
-def pack_blocks(feeds: Sequence[DataFrame], keys: Sequence[str], layout: BlockLayout) -> DataFrame:
+def pack_blocks(
+    feeds: Sequence[DataFrame], keys: Sequence[str], layout: BlockLayout, *, bundled: bool = False
+) -> DataFrame:
     """Gather feeds of ``keys``, ``sample_idx`` and channel columns into blocks. NaN and infinite values become null.
 
     This is the only shuffle of the values. Before it, each task merges its samples of a block into a set, so no flood
     of repeated deliveries makes a block grow. ``positions`` are those of the first feed, so with several feeds use only
     the recordings in which they agree.
+
+    ``bundled`` gives the same blocks, but sorts and shuffles each run of samples as one row. That takes a pass through
+    Python, which is cheap only if the plan runs under ``session.SAMPLE_BATCHES``.
     """
     placed, gathered, arrays = [], [], [F.col("feed_0.position").alias("positions")]
     for number, feed in enumerate(feeds):
         own, channels = f"feed_{number}", feed.drop(*keys, "sample_idx").dtypes
         values = (finite(F.col(name)).alias(name) if kind == "double" else name for name, kind in channels)
-        placed.append(assign_blocks(feed, layout).select(*keys, "block", F.struct("position", *values).alias(own)))
-        gathered.append(F.sort_array(F.collect_set(own)).alias(own))
-        arrays += [f"{own}.{name}" for name, _ in channels]
+        names = [name for name, _ in channels]
+        assigned = assign_blocks(feed, layout).select(*keys, "block", "position", *values)
+        if bundled and can_bundle(assigned):
+            placed.append(bundle(assigned, [*keys, "block"], own, f"{own}_bundle"))
+            gathered.append(collect_samples(own, f"{own}_bundle", names).alias(own))
+        else:
+            placed.append(assigned.select(*keys, "block", F.struct("position", *names).alias(own)))
+            gathered.append(F.sort_array(F.collect_set(own)).alias(own))
+        arrays += [f"{own}.{name}" for name in names]
     samples = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed)
     return samples.groupBy(*keys, "block").agg(*gathered).select(*keys, "block", *arrays)
 

@@ -94,10 +94,13 @@ class FileCorpus(Corpus):
 
 
 class FeedCorpus(Corpus):
-    """The recordings of the two row-per-sample feeds."""
+    """The recordings of the two row-per-sample feeds. See ``pack_blocks`` for ``bundled``."""
 
-    def __init__(self, acc: DataFrame, ppg: DataFrame, settings: DatasetSettings = DatasetSettings()) -> None:
+    def __init__(
+        self, acc: DataFrame, ppg: DataFrame, settings: DatasetSettings = DatasetSettings(), *, bundled: bool = False
+    ) -> None:
         super().__init__(settings)
+        self._bundled = bundled
         self._feeds = fusion.labelled_feeds(acc, ppg, settings.classes)
         self._stretches = checkpoint(window_counts.find_stretches(acc, ppg))
 
@@ -117,4 +120,4 @@ class FeedCorpus(Corpus):
             feeds = [
                 lookup_join(feed, recordings, RECORDING_KEY, "left_semi", spread_by=["sample_idx"]) for feed in feeds
             ]
-        return pack_blocks(feeds, RECORDING_KEY, self.layout)
+        return pack_blocks(feeds, RECORDING_KEY, self.layout, bundled=self._bundled)

@@ -15,9 +15,13 @@ from sensorframe.operators.examples import select_keyed
 from sensorframe.operators.skew import lookup_join
 from sensorframe.plans.corpus import Corpus, FeedCorpus, FileCorpus
 from sensorframe.schemas import ACC_CHANNELS, CHANNELS, TABLES, conform
+from sensorframe.session import SAMPLE_BATCH_ROWS, SAMPLE_BATCHES, in_place_of_defaults, temporary_settings
 from sensorframe.settings import DatasetSettings
 from sensorframe.sources.dataset_store import EXAMPLES, QUARANTINE, DatasetStore
 
+# Arrow batches do without a limit in bytes only if a full batch of windows has at most this many values (32 MB).
+VALUES_PER_BATCH = 4 << 20
+
 
 def preprocess_files(
     files: DataFrame,
@@ -39,8 +43,10 @@ def preprocess_feeds(
     run_key: str | None = None,
 ) -> int:
     """Publish a version made from the two row-per-sample feeds, which must have their declared schemas."""
-    corpus = FeedCorpus(conform(acc, TABLES["acc_samples"]), conform(ppg, TABLES["ppg_samples"]), settings)
-    return _publish(corpus, subject_splits, store, run_key)
+    feeds = conform(acc, TABLES["acc_samples"]), conform(ppg, TABLES["ppg_samples"])
+    windows_fit = SAMPLE_BATCH_ROWS * settings.window_size * len(CHANNELS) <= VALUES_PER_BATCH
+    with temporary_settings(store.spark, in_place_of_defaults(store.spark, SAMPLE_BATCHES) if windows_fit else {}):
+        return _publish(FeedCorpus(*feeds, settings, bundled=True), subject_splits, store, run_key)
 
 
 def merge_files(

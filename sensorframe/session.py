@@ -21,6 +21,13 @@ READ_DEFAULTS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
 }
 
+SAMPLE_BATCH_ROWS = 512
+# Spark checks any lower limit on an Arrow batch's bytes after every row, which costs more than converting a sample.
+SAMPLE_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(SAMPLE_BATCH_ROWS),
+}
+
 
 def build_session(app_name: str = "sensorframe") -> SparkSession:
     """Open the session of a command-line job. The master and the resources come from ``spark-submit``."""
@@ -51,6 +58,12 @@ def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, s
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+def in_place_of_defaults(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """``settings`` that replace some ``READ_DEFAULTS`` together, or none of them if the user has set one."""
+    untouched = all(spark.conf.get(name, None) in (None, READ_DEFAULTS[name]) for name in settings)
+    return dict(settings) if untouched else {}
+
+
 def fill_settings(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     """Apply those of ``defaults`` that the session leaves unset."""
     for name, value in unset_among(spark, defaults).items():

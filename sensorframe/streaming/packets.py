@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sensorframe.functions import arrow_lists
+from sensorframe.functions.arrow_batches import distinct_positions, gathered
 
-# Enough for packets of many rows even if the rows of all keys come mixed.
-ROWS_PER_PACKING = 131_072
 # A stateful operator batches packets by their number and copies each batch several times, so this sets its memory.
 PACKET_BYTES = 32 << 10
 # The rows of this many packets go back to Spark as one batch.
@@ -38,20 +37,15 @@ def pack(samples: DataFrame, keys: Sequence[str], record: np.dtype) -> DataFrame
     """
 
     def make_packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _gathered(batches):
+        for table in gathered(batches):
             records = np.rec.fromarrays([table[name].to_numpy() for name in record.names], record)
-            numbered = table.select(keys).combine_chunks().append_column("row", pa.array(np.arange(len(table))))
-            groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
-            members = groups["row_list"].combine_chunks()
-            rows, owners = members.values.to_numpy(), members.value_parent_indices().to_numpy()
-            _, distinct = np.unique((owners << 32) + records["position"][rows], return_index=True)
-            owners = owners[distinct]
+            groups, rows, owners = distinct_positions(table, keys)
             ranks = np.arange(len(owners)) - owners.searchsorted(np.arange(len(groups)))[owners]
             starts = np.flatnonzero(ranks % _records_per_packet(record) == 0)
             offsets = np.append(starts, len(owners)).astype(np.int32) * record.itemsize
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(rows[distinct]).tobytes())]
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(rows).tobytes())]
             payloads = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-            yield from groups.select(keys).take(owners[starts]).append_column("payload", payloads).to_batches()
+            yield from groups.take(owners[starts]).append_column("payload", payloads).to_batches()
 
     schema = f"{key_columns(samples, keys)}, payload binary"
     return samples.select(*keys, *record.names).mapInArrow(make_packets, schema)
@@ -95,15 +89,3 @@ def key_columns(rows: DataFrame, keys: Sequence[str]) -> str:
 
 def _records_per_packet(record: np.dtype) -> int:
     return max(1, PACKET_BYTES // record.itemsize)
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    waiting, n_rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_rows += len(batch)
-        if n_rows >= ROWS_PER_PACKING:
-            yield pa.Table.from_batches(waiting)
-            waiting, n_rows = [], 0
-    if n_rows:
-        yield pa.Table.from_batches(waiting)

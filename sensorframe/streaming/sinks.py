@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sensorframe import storage
-from sensorframe.session import READ_DEFAULTS, SHUFFLE_PARTITIONS, task_count, temporary_settings, unset_among
+from sensorframe.session import SHUFFLE_PARTITIONS, in_place_of_defaults, task_count, temporary_settings, unset_among
 
 STATE_DEFAULTS = {
     # State grows with the recordings seen, so it belongs on disk, and only its changes are checkpointed.
@@ -134,8 +134,7 @@ class StreamOutput:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         # Stateful queries fix their partition count at the first start, and Spark never merges the partitions.
         partitions = {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
-        untouched = all(self.spark.conf.get(name, None) in (None, READ_DEFAULTS[name]) for name in ARROW_DEFAULTS)
-        batches = ARROW_DEFAULTS if untouched else {}
+        batches = in_place_of_defaults(self.spark, ARROW_DEFAULTS)
         # The query keeps its own copy of the settings that it starts with.
         with temporary_settings(self.spark, unset_among(self.spark, STATE_DEFAULTS | partitions) | batches):
             query = writer.start()
