@@ -84,7 +84,7 @@ def complete_windows(feeds: Sequence[DataFrame], keys: Sequence[str], windowing:
         windows = np.rec.fromarrays([block.number * len(starts) + fresh, *channels], window)
         block.finished[fresh] = True
         block.samples = [within(~block.finished, feed) for feed in block.samples]
-        return {"payload": [windows.tobytes()]}
+        return {"payload": packets.to_payloads(windows)}
 
     return packets.unpack(_apply_per_block(feeds, keys, layout, len(starts), step, "payload binary"), keys, window)
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sensorframe.settings import Windowing
 from sensorframe.streaming import block_state, packets
 from sensorframe.streaming.sinks import StreamOutput
 
@@ -37,3 +38,9 @@ def test_a_long_key_is_packed_into_small_packets_that_hold_each_row_once(spark):
 def test_matched_samples_leave_in_small_packets(feeds, packet_sizes):
     sizes = packet_sizes(block_state.match_samples(feeds, ["key"]))
     assert max(sizes) <= LARGEST_PACKET and sum(sizes) == N_SAMPLES * 3 * 8
+
+
+def test_windows_larger_than_a_packet_leave_one_by_one(feeds, packet_sizes):
+    three_axes = feeds[0].selectExpr("*", "x AS u", "x AS v")
+    sizes = packet_sizes(block_state.complete_windows([three_axes, feeds[1]], ["key"], Windowing()))
+    assert sizes == [8 + 4 * 1200 * 8] * 15
