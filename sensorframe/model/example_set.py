@@ -73,9 +73,8 @@ class ExampleSet:
         return self.where(F.col("split_name") == split_name)
 
     def dealt(self, deal: Deal) -> ExampleSet:
-        """The examples with their ``batch_no``, sorted by it in place, so that a batch is a range of the cache."""
-        numbered = self.rows.withColumn("batch_no", deal.batch_no)
-        return replace(self, rows=numbered.sortWithinPartitions("batch_no", "draw"))
+        """The examples with their ``batch_no``. They stay where they are, so all epochs share one cache."""
+        return replace(self, rows=self.rows.withColumn("batch_no", deal.batch_no))
 
     def shared_among(self, n_jobs: int) -> ExampleSet:
         """The same examples for one of ``n_jobs`` that run side by side: in fewer tasks, if those would be thin."""

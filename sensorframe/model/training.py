@@ -117,7 +117,7 @@ def train(
     seed: int = DEFAULT_SEED,
     n_batches: int = BATCHES_PER_EPOCH,
 ) -> Training:
-    """Train a fresh network, dealing the examples into new batches for each epoch.
+    """Train a fresh network, dealing the examples, which should be ``cached``, into new batches for each epoch.
 
     Training examples are scored as their batch is trained, and ``validation`` examples at the epoch's end. From
     then on the network normalizes with the exact statistics of all training examples (Ioffe and Szegedy, 2015);
@@ -128,14 +128,13 @@ def train(
     rates = (settings.dropout_rate, settings.dropout_rate, LAST_DROPOUT)
     epochs = []
     for deal in deal_epochs(examples.rows, seed, settings.epochs, n_batches):
-        scores = {"train": Score()}
-        with examples.dealt(deal).cached() as dealt:
-            moments = dealt.batch_moments()
-            for number in moments:
-                batch, noise = dealt.where(F.col("batch_no") == number), Noise(rates, int(generator.integers(DRAWS)))
-                score, gradients = batch_gradients(batch, state.network, moments[number], noise)
-                state = state.step(gradients, settings.learning_rate)
-                scores["train"] += score
+        scores, dealt = {"train": Score()}, examples.dealt(deal)
+        moments = dealt.batch_moments()
+        for number in moments:
+            batch, noise = dealt.where(F.col("batch_no") == number), Noise(rates, int(generator.integers(DRAWS)))
+            score, gradients = batch_gradients(batch, state.network, moments[number], noise)
+            state = state.step(gradients, settings.learning_rate)
+            scores["train"] += score
         network = state.network.normalized_for(reduce(operator.add, moments.values())) if moments else state.network
         if validation is not None:
             scores["validation"] = measure(validation, network)
@@ -161,11 +160,13 @@ def batch_gradients(
     network = network.normalized_for(moments)
     # Dropout is far noisier than single precision, which is twice as fast.
     stack = [matrix.astype(np.float32 if noise.rates else np.float64) for matrix in network.stack()]
+    # Each task gets a copy of its own, which is empty until its first slice.
+    scratch = lstm.Scratch()
 
     def differentiate(part: pa.RecordBatch) -> Iterator[list]:
         signals = to_signals([part[name] for name in CHANNELS])
         dropout = lstm.Dropout.draw(stack, noise.rates, len(signals), part["draw"].to_numpy() ^ noise.seed)
-        loss, n_right, d_stack = lstm.loss_and_gradient(stack, signals, part["label"].to_numpy(), dropout)
+        loss, n_right, d_stack = lstm.loss_and_gradient(stack, signals, part["label"].to_numpy(), dropout, scratch)
         yield [len(part), loss, n_right, *d_stack]
 
     shapes = [(), (), (), *(matrix.shape for matrix in stack)]
